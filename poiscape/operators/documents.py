@@ -1,0 +1,58 @@
+"""Flatten and check parsed cluster documents."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from poiscape.functions.categories import collect_union
+
+
+def document_entries(documents: DataFrame, key: str) -> DataFrame:
+    """One POI row per entry, with the document's ``key``, ``cluster_pos`` and ``entry_pos``.
+
+    A cluster is known by its position, since the ``cluster_id`` in a file may repeat or be absent.
+    """
+    clusters = documents.select(key, F.posexplode("clusters").alias("cluster_pos", "cluster"))
+    entries = clusters.select(
+        key,
+        "cluster_pos",
+        F.posexplode("cluster.entries").alias("entry_pos", "entry"),
+        "cluster.cluster_id",
+    )
+    return entries.select(key, "cluster_pos", "entry_pos", "cluster_id", "entry.*")
+
+
+def document_pois(entries: DataFrame, key: str) -> DataFrame:
+    """Each document's distinct POIs, with the union of the ``categories`` of their entries."""
+    return (
+        entries.where(F.col("poi_id").isNotNull())
+        .groupBy(key, "poi_id")
+        .agg(collect_union(F.col("categories")).alias("categories"))
+    )
+
+
+def validate_documents(documents: DataFrame, key: str) -> DataFrame:
+    """Each document's real ``n_clusters`` and ``n_entries``, and its first fault as ``status``."""
+    entries = F.col("clusters.entries")
+    listed = documents.withColumns(
+        {
+            "sizes": F.transform(entries, lambda cluster: F.size(cluster)),
+            "ids": F.flatten(entries)["poi_id"],
+        }
+    )
+    sizes, known_ids = F.col("sizes"), F.array_compact("ids")
+    status = (
+        F.when(~F.col("readable"), "unreadable")
+        .when(~F.col("declared_count").eqNullSafe(F.array_size(sizes)), "wrong_count")
+        .when(F.col("declared_sizes") != sizes, "wrong_sizes")
+        .when(F.size(F.array_distinct(known_ids)) < F.size(known_ids), "repeated_poi")
+        .when(sizes != F.sort_array(sizes), "unsorted")
+        .otherwise("ok")
+    )
+    return listed.select(
+        key,
+        F.array_size(sizes).cast("long").alias("n_clusters"),
+        F.array_size("ids").cast("long").alias("n_entries"),
+        status.alias("status"),
+    )

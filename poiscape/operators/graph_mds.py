@@ -1,0 +1,141 @@
+"""Classical multidimensional scaling of a sparse table of distances.
+
+If every missing pair has the same distance, the matrix that scaling decomposes is a sparse matrix,
+centred. Its leading eigenvectors are found by LOBPCG (Knyazev 2001) on DataFrames: an iteration is
+one join of the edges with a few numbers per vertex, and only their inner products are collected.
+"""
+
+from __future__ import annotations
+
+from itertools import combinations_with_replacement
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from poiscape.operators.encoders import SEED
+from poiscape.operators.graphs import both_ways
+from poiscape.operators.mds import DIMENSIONS, MIN_EIGENVALUE
+from poiscape.workspace import materialize
+
+MAX_ITERATIONS = 40
+TOLERANCE = 2e-3
+
+
+class _Solution(NamedTuple):
+    """The best eigenpairs within the current search directions."""
+
+    values: np.ndarray
+    mixes: np.ndarray
+    image_means: np.ndarray
+
+
+def mds_from_pairs(
+    pairs: DataFrame,
+    dimensions: int = DIMENSIONS,
+    *,
+    missing_distance: float = 1.0,
+    tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
+    seed: int = SEED,
+) -> DataFrame:
+    """``poi_id`` and ``coordinates`` for both ends of distinct ``src``, ``dst``, ``distance`` rows.
+
+    Stops once an iteration adds less than the share ``tolerance`` to the variance of every axis.
+    """
+    diagonal = missing_distance**2 / 2
+    weight = (diagonal - F.pow("distance", 2) / 2).alias("weight")
+    links = materialize(both_ways(pairs.select("src", "dst", weight)))
+
+    def extend(rows: DataFrame) -> DataFrame:
+        return materialize(_with_images(rows, links, diagonal, dimensions))
+
+    state = extend(_random_start(links, dimensions, seed))
+    solution = _solve(state, dimensions, dimensions)
+    for _ in range(max_iterations):
+        state = extend(_next_directions(state, solution))
+        earlier, solution = solution.values, _solve(state, 3 * dimensions, dimensions)
+        if np.all(solution.values - earlier <= tolerance * np.abs(solution.values)):
+            break
+    lengths = np.sqrt(np.where(solution.values > MIN_EIGENVALUE, solution.values, 0.0))
+    coordinates = _mix(solution.mixes * lengths, "directions")
+    return state.select(F.col("src").alias("poi_id"), coordinates.alias("coordinates"))
+
+
+def _mix(matrix: np.ndarray, column: str) -> Column:
+    """An array column times a matrix."""
+    sums = (" + ".join(f"{c!r}D * {column}[{i}]" for i, c in enumerate(m)) for m in matrix.T.tolist())
+    return F.expr(f"array({', '.join(sums)})")
+
+
+def _random_start(links: DataFrame, width: int, seed: int) -> DataFrame:
+    vertices = materialize(links.select("src").distinct())
+    noise = [F.xxhash64("src", F.lit(seed), F.lit(i)) / 2.0**63 for i in range(width)]
+    means = vertices.agg(*map(F.avg, noise)).first()
+    nothing = F.array().cast("array<double>")
+    fresh = F.array(*(value - (mean or 0.0) for value, mean in zip(noise, means)))
+    return vertices.withColumns({"directions": nothing, "images": nothing, "fresh": fresh})
+
+
+def _with_images(rows: DataFrame, links: DataFrame, diagonal: float, width: int) -> DataFrame:
+    """Append the ``fresh`` directions to ``directions``, and the matrix times them to ``images``."""
+    fresh = F.col("fresh")
+    sums = [F.sum(F.col("weight") * fresh[i]) for i in range(width)]
+    neighbours = (
+        links.join(rows.select(F.col("src").alias("dst"), fresh), "dst")
+        .groupBy("src")
+        .agg(F.array(*sums).alias("sums"))
+    )
+    images = F.array(*(F.col("sums")[i] + diagonal * fresh[i] for i in range(width)))
+    return rows.join(neighbours, "src").select(
+        "src",
+        F.concat("directions", fresh).alias("directions"),
+        F.concat("images", images).alias("images"),
+    )
+
+
+def _solve(state: DataFrame, count: int, width: int) -> _Solution:
+    """The ``width`` greatest eigenpairs within the span of ``count`` directions (Rayleigh-Ritz)."""
+    upper = list(combinations_with_replacement(range(count), 2))
+    sums = state.selectExpr(
+        *(
+            "array(" + ", ".join(f"sum(directions[{i}] * {other}[{j}])" for i, j in upper) + ")"
+            for other in ("directions", "images")
+        ),
+        "array(" + ", ".join(f"avg(images[{i}])" for i in range(count)) + ")",
+    ).first()
+    *triangles, image_means = (np.nan_to_num(np.array(part, dtype=float)) for part in sums)
+    gram, projected = np.zeros((2, count, count))
+    for matrix, triangle in zip((gram, projected), triangles):
+        matrix[np.triu_indices(count)] = triangle
+        matrix += np.triu(matrix, 1).T
+
+    # Directions that have vanished, or that repeat others, are left out of the basis.
+    squares = gram.diagonal()
+    scale = np.divide(1, np.sqrt(squares), out=np.zeros(count), where=squares > 1e-18)
+    spans, rotation = np.linalg.eigh(gram * np.outer(scale, scale))
+    independent = spans > MIN_EIGENVALUE
+    basis = scale[:, None] * rotation[:, independent] / np.sqrt(spans[independent])
+    values, vectors = np.linalg.eigh(basis.T @ projected @ basis)
+    missing = max(width - len(values), 0)
+    return _Solution(
+        values=np.pad(values[::-1][:width], (0, missing)),
+        mixes=np.pad((basis @ vectors)[:, ::-1][:, :width], ((0, 0), (0, missing))),
+        image_means=image_means,
+    )
+
+
+def _next_directions(state: DataFrame, solution: _Solution) -> DataFrame:
+    """Keep the best vectors and the step that led to them; their centred residuals are fresh."""
+    values, mixes, image_means = solution
+    step = mixes.copy()
+    step[: len(values)] = 0.0
+    kept = np.hstack([mixes, step])
+    residuals = np.vstack([mixes, -mixes * values, -image_means @ mixes])
+    return state.withColumn("terms", F.concat("images", "directions", F.array(F.lit(1.0)))).select(
+        "src",
+        _mix(kept, "directions").alias("directions"),
+        _mix(kept, "images").alias("images"),
+        _mix(residuals, "terms").alias("fresh"),
+    )
