@@ -1,0 +1,45 @@
+"""Jobs that describe the surroundings of sites from a dump of an open map."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from poiscape.operators.map_pois import count_map_pois
+from poiscape.operators.neighbourhoods import FIGURES, RADIUS_M, AmenityMap, site_report
+from poiscape.sources.ntriples import read_ntriples
+from poiscape.sources.tables import SCHEMAS
+from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
+
+
+def neighbourhood_report(
+    spark: SparkSession,
+    map_path: str,
+    *,
+    lon: float,
+    lat: float,
+    amenity: str,
+    radius_m: float = RADIUS_M,
+    strict: bool = False,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+) -> DataFrame:
+    """Report density, diversity and competition around one planned business."""
+    map_pois = count_map_pois(read_ntriples(spark, map_path, strict=strict), vocabulary)
+    return site_report(map_pois, lat, lon, amenity, radius_m)
+
+
+def target_reports(
+    spark: SparkSession,
+    map_path: str,
+    targets_path: str,
+    *,
+    radius_m: float = RADIUS_M,
+    strict: bool = False,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+) -> DataFrame:
+    """Report density, diversity and competition for a whole table of candidate sites.
+
+    ``targets_path`` is a Parquet table with ``target_id``, ``lon``, ``lat`` and ``amenity``.
+    """
+    map_pois = count_map_pois(read_ntriples(spark, map_path, strict=strict), vocabulary)
+    targets = spark.read.schema(SCHEMAS["site_targets"]).parquet(targets_path)
+    return AmenityMap(map_pois, radius_m).report(targets).select("target_id", *FIGURES)

@@ -1,0 +1,54 @@
+"""Unpack dumps that are archived as tables, for the jobs that take folders of files."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from poiscape.sources.files import FileSystem, percent_decode
+from poiscape.workspace import scratch_path
+
+_HIDING_PREFIXES = ("_", ".")
+
+
+def unpack_lines(lines: DataFrame) -> str:
+    """Lay ``file_name`` and ``line`` rows out as text files, and return their new folder.
+
+    Each task writes its own share of a file, into a subfolder of its own, so a huge file is
+    neither shuffled nor funnelled through one task. Characters that would break a path or hide
+    the file from Spark are escaped; :func:`archived_name` restores them.
+    """
+    spark = lines.sparkSession
+    root = scratch_path(spark, "lines")
+    lines.select("file_name", "line").write.partitionBy("file_name").text(
+        f"{root}/parts", compression="none"
+    )
+    files = FileSystem(spark, root)
+    parts = files.glob(f"{root}/parts/file_name=*/part-*")
+    for part in parts:
+        _, partition, task = part.rsplit("/", 2)
+        name = partition.removeprefix("file_name=")
+        if name.startswith(_HIDING_PREFIXES):
+            name = f"%{ord(name[0]):02X}{name[1:]}"
+        files.move(part, f"{root}/files/{task}/{name}")
+    return f"{root}/files" if parts else f"{root}/parts"
+
+
+def archived_name(file_name: Column) -> Column:
+    """The name that a file of :func:`unpack_lines` has in the table."""
+    return percent_decode(file_name)
+
+
+def unpack_documents(documents: DataFrame) -> str:
+    """Write each ``body`` as a file in a folder named for its ``doc_id``; return their parent."""
+    spark = documents.sparkSession
+    root = scratch_path(spark, "documents")
+    bodies = documents.select("doc_id", "body")
+    tasks = max(spark.sparkContext.defaultParallelism, bodies.rdd.getNumPartitions())
+    bodies.repartition(tasks, "doc_id").write.partitionBy("doc_id").text(root)
+    return root
+
+
+def archived_doc_id(document: Column) -> Column:
+    """The ``doc_id`` of a file of :func:`unpack_documents`, from its path."""
+    return F.regexp_extract(document, "doc_id=(-?[0-9]+)/", 1).cast("long")
