@@ -1,0 +1,39 @@
+"""Streams over folders that files arrive in, and replay of stored tables as such streams."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from poiscape.sources.ntriples import read_lines
+from poiscape.workspace import scratch_path
+
+FILES_PER_BATCH = 1_000
+
+
+def watch_lines(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A stream of ``file_name`` and ``line`` from the text files that arrive in a folder."""
+    return read_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path)
+
+
+def watch_parquet(
+    spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A stream of the rows of the Parquet files that arrive in a folder."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def replay(table: DataFrame, arrival: str, batches: int) -> DataFrame:
+    """Feed a stored table through a streaming job, as for a backfill.
+
+    The table is cut into files by ranges of its ``arrival`` column. Their number grows with the
+    table, and they are read in ``batches`` micro-batches.
+    """
+    spark = table.sparkSession
+    inbox = scratch_path(spark, "inbox")
+    files_per_batch = max(table.rdd.getNumPartitions(), 1)
+    table.repartitionByRange(batches * files_per_batch, arrival).write.parquet(inbox)
+    return watch_parquet(spark, inbox, table.schema, files_per_batch)

@@ -1,0 +1,30 @@
+"""A streaming job that answers candidate sites as they are submitted."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from poiscape.operators.neighbourhoods import FIGURES, AmenityMap
+from poiscape.streaming.job import StreamingJob
+from poiscape.streaming.tables import StoredTable
+
+
+class TargetReports(StreamingJob):
+    """Append each arriving target's density, diversity and competition on a fixed, indexed map."""
+
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, folder: str, amenities: AmenityMap) -> None:
+        super().__init__(spark, folder)
+        self._amenities = amenities
+        schema = ", ".join(f"{name} long" for name in ("target_id", *FIGURES))
+        self._reports = StoredTable(spark, f"{folder}/reports", schema)
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return stream.select("target_id", "lat", "lon", "amenity")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._reports.write(self._amenities.report(batch), batch_id)
+
+    def result(self) -> DataFrame:
+        return self._reports.read()
