@@ -1,0 +1,78 @@
+"""The tables of a data folder, cleaned the way that most queries want them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from poiscape.functions.geo import Box, is_located
+from poiscape.operators.clusters import attach_clusters
+from poiscape.operators.documents import document_entries
+from poiscape.operators.graphs import similarity_edges
+from poiscape.operators.map_pois import count_map_pois
+from poiscape.operators.pois import clean_venues
+from poiscape.operators.triples import merge_reviews
+from poiscape.operators.visits import long_visits, usable_visits
+from poiscape.sources.archive import unpack_documents, unpack_lines
+from poiscape.sources.cluster_json import parse_documents
+from poiscape.sources.ntriples import parse_dump
+from poiscape.sources.tables import read_table
+
+# The subject of the single-city queries: its bounds, a site in its centre, and planned businesses
+# in the words of the map and of the catalogue (which spells the restaurant label this way).
+CITY = Box(west=16.192851, east=16.593533, south=48.104194, north=48.316388)
+SITE_LON, SITE_LAT = 16.3738346, 48.20817324
+PLANNED_AMENITY = "bar"
+PLANNED_CATEGORY = "Indian Resturant"
+
+
+class DataFolder:
+    """Lazy views of the tables in one folder."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self._spark = spark
+        self._data_dir = data_dir
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._data_dir, name)
+
+    def triples(self, name: str) -> DataFrame:
+        return parse_dump(self.table(name))
+
+    def merged_graph(self) -> DataFrame:
+        return merge_reviews(self.triples("poi_lines"), self.triples("review_lines"))
+
+    def unpacked(self, name: str) -> str:
+        """A table of lines as a folder of files, for the jobs that take paths."""
+        return unpack_lines(self.table(name))
+
+    def unpacked_documents(self) -> str:
+        return unpack_documents(self.table("cluster_docs"))
+
+    def documents(self) -> DataFrame:
+        return parse_documents(self.table("cluster_docs"))
+
+    def document_entries(self) -> DataFrame:
+        return document_entries(self.documents(), "doc_id")
+
+    def map_pois(self) -> DataFrame:
+        return count_map_pois(self.triples("map_lines"))
+
+    def long_visits(self) -> DataFrame:
+        return long_visits(usable_visits(self.table("visits")))
+
+    def targets(self) -> DataFrame:
+        return self.table("site_targets").where(is_located())
+
+    def venues(self) -> DataFrame:
+        return clean_venues(self.table("venues"))
+
+    def members(self, run_name: str | None = None) -> DataFrame:
+        """The members of all stored clusterings of the venues, or of one."""
+        assignments = self.table("venue_clusters")
+        if run_name is not None:
+            assignments = assignments.where(F.col("run_name") == run_name)
+        return attach_clusters(assignments, self.venues())
+
+    def edges(self) -> DataFrame:
+        return similarity_edges(self.table("venue_pairs"))
