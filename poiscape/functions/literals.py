@@ -54,9 +54,3 @@ def parse_time(text: Column) -> Column:
     """An ISO time in UTC, cut down to whole seconds, whatever the session's time zone."""
     in_utc = F.concat(F.substring(text, 1, len("YYYY-MM-DDThh:mm:ss")), F.lit("Z"))
     return F.when(text.rlike(whole(_TIME)), in_utc.try_cast("timestamp"))
-
-
-def number_array(values: list[int] | list[float]) -> Column:
-    """A constant array of longs or doubles, built in one call to the JVM however long it is."""
-    numbers = (f"{value}L" if isinstance(value, int) else f"{value!r}D" for value in values)
-    return F.expr(f"array({', '.join(numbers)})")

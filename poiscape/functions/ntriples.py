@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,42 +40,40 @@ def line_kind(line: Column) -> Column:
 
 def is_side_file(file_name: Column) -> Column:
     """Whether a file is a success marker or a checksum rather than data."""
-    return file_name.contains("SUCCESS") | (
-        F.translate(F.substring(file_name, -4, 4), "CR", "cr") == ".crc"
-    )
+    checksum_endings = ["".join(letters) for letters in product(".", "cC", "rR", "cC")]
+    return file_name.contains("SUCCESS") | F.substring(file_name, -4, 4).isin(checksum_endings)
 
 
-def triple_fields(line: Column) -> list[Column]:
-    """A select list that turns a well-formed line into its six fields and drops other lines.
-
-    Subject and predicate are cut out with plain string functions, and only the object needs the
-    full pattern. Spark therefore applies a later filter on subject or predicate first, and runs
-    the pattern once on each line that is left.
-    """
+def subject_and_predicate(line: Column) -> list[Column]:
+    """``subject`` and ``predicate`` if the line is well-formed, by plain string functions."""
     blank_subject = F.btrim(F.substring_index(line, "<", 1), F.lit(" \t"))
-    has_iri_subject = blank_subject == ""
+    has_iri_subject = line.startswith("<") | (blank_subject == "")
 
     def iri(number: int) -> Column:
         return F.substring_index(F.substring_index(line, ">", number), "<", -1)
 
-    object_term = F.regexp_extract_all(line, F.lit(_TRIPLE_LINE), 1)
     return [
         F.when(has_iri_subject, iri(1)).otherwise(blank_subject).alias("subject"),
         F.when(has_iri_subject, iri(2)).otherwise(iri(1)).alias("predicate"),
-        F.inline(F.transform(object_term, _object_fields)),
     ]
 
 
-def _object_fields(term: Column) -> Column:
+def object_term(line: Column) -> Column:
+    """A generator of a well-formed line's unescaped object. Any other line gives no row."""
+    return F.explode(F.transform(F.regexp_extract_all(line, F.lit(_TRIPLE_LINE), 1), _unescape))
+
+
+def object_fields(term: Column) -> list[Column]:
+    """``object``, ``object_kind``, ``datatype`` and ``lang`` of an unescaped object term."""
     is_literal, is_iri = term.startswith('"'), term.startswith("<")
     tail = F.substring_index(term, '"', -1)
-    text = _unescape(_inner(term, 1, F.length(tail) + 1))
-    return F.struct(
+    text = _inner(term, 1, F.length(tail) + 1)
+    return [
         F.when(is_literal, text).when(is_iri, _inner(term, 1, 1)).otherwise(term).alias("object"),
         F.when(is_literal, "literal").when(is_iri, "iri").otherwise("blank").alias("object_kind"),
         F.when(is_literal & tail.startswith("^"), _inner(tail, 3, 1)).alias("datatype"),
         F.when(is_literal & tail.startswith("@"), _inner(tail, 1, 0)).alias("lang"),
-    )
+    ]
 
 
 def _inner(text: Column, skip_first: int, skip_last: int | Column) -> Column:

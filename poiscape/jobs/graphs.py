@@ -62,7 +62,7 @@ def extract_region_subgraph(
 ) -> DataFrame:
     """Cut the POIs inside a box, and the category terms they use, out of a POI dump."""
     triples = read_ntriples(spark, pois_path, strict=strict)
-    inside = poi_coordinates(poi_facts(triples, vocabulary)).where(in_box(box))
+    inside = poi_coordinates(poi_facts(triples, vocabulary, ["location"])).where(in_box(box))
     return _written(extract_subgraph(triples, inside, vocabulary), output_path)
 
 

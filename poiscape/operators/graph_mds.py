@@ -11,16 +11,17 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from poiscape.functions.columns import number_array, once
 from poiscape.operators.encoders import SEED
 from poiscape.operators.graphs import both_ways
 from poiscape.operators.mds import DIMENSIONS, MIN_EIGENVALUE
 from poiscape.workspace import materialize
 
 MAX_ITERATIONS = 40
-TOLERANCE = 2e-3
+TOLERANCE = 0.01
 
 
 class _Solution(NamedTuple):
@@ -42,7 +43,7 @@ def mds_from_pairs(
 ) -> DataFrame:
     """``poi_id`` and ``coordinates`` for both ends of distinct ``src``, ``dst``, ``distance`` rows.
 
-    Stops once an iteration adds less than the share ``tolerance`` to the variance of every axis.
+    Stops once an iteration adds less than the share ``tolerance`` to the variance of the points.
     """
     diagonal = missing_distance**2 / 2
     weight = (diagonal - F.pow("distance", 2) / 2).alias("weight")
@@ -56,17 +57,36 @@ def mds_from_pairs(
     for _ in range(max_iterations):
         state = extend(_next_directions(state, solution))
         earlier, solution = solution.values, _solve(state, 3 * dimensions, dimensions)
-        if np.all(solution.values - earlier <= tolerance * np.abs(solution.values)):
+        if (solution.values - earlier).sum() <= tolerance * np.abs(solution.values).sum():
             break
     lengths = np.sqrt(np.where(solution.values > MIN_EIGENVALUE, solution.values, 0.0))
-    coordinates = _mix(solution.mixes * lengths, "directions")
-    return state.select(F.col("src").alias("poi_id"), coordinates.alias("coordinates"))
+    directions = _elements("directions", len(solution.mixes))
+    placed = _times(state, directions, coordinates=solution.mixes * lengths)
+    return placed.withColumnRenamed("src", "poi_id")
 
 
-def _mix(matrix: np.ndarray, column: str) -> Column:
-    """An array column times a matrix."""
-    sums = (" + ".join(f"{c!r}D * {column}[{i}]" for i, c in enumerate(m)) for m in matrix.T.tolist())
-    return F.expr(f"array({', '.join(sums)})")
+def _times(rows: DataFrame, terms: list[str], **matrices: np.ndarray) -> DataFrame:
+    """Multiply the row vector of SQL ``terms`` by each matrix, into an array column of its name.
+
+    The factors are passed as data, so that all iterations share one piece of generated code.
+    """
+    factors: list[float] = []
+
+    def product(column: list[float]) -> str:
+        start = len(factors)
+        factors.extend(column)
+        return " + ".join(f"factors[{start + i}] * {term}" for i, term in enumerate(terms))
+
+    products = [
+        f"array({', '.join(map(product, matrix.T.tolist()))}) AS {name}"
+        for name, matrix in matrices.items()
+    ]
+    with_factors = rows.select("*", once(number_array(factors).alias("factors")))
+    return with_factors.selectExpr("src", *products)
+
+
+def _elements(column: str, count: int) -> list[str]:
+    return [f"{column}[{i}]" for i in range(count)]
 
 
 def _random_start(links: DataFrame, width: int, seed: int) -> DataFrame:
@@ -132,10 +152,11 @@ def _next_directions(state: DataFrame, solution: _Solution) -> DataFrame:
     step = mixes.copy()
     step[: len(values)] = 0.0
     kept = np.hstack([mixes, step])
-    residuals = np.vstack([mixes, -mixes * values, -image_means @ mixes])
-    return state.withColumn("terms", F.concat("images", "directions", F.array(F.lit(1.0)))).select(
-        "src",
-        _mix(kept, "directions").alias("directions"),
-        _mix(kept, "images").alias("images"),
-        _mix(residuals, "terms").alias("fresh"),
+    unused, no_offset = np.zeros_like(kept), np.zeros(kept.shape[1])
+    return _times(
+        state,
+        [*_elements("directions", len(mixes)), *_elements("images", len(mixes)), "1"],
+        directions=np.vstack([kept, unused, no_offset]),
+        images=np.vstack([unused, kept, no_offset]),
+        fresh=np.vstack([-mixes * values, mixes, -image_means @ mixes]),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard_of_sizes
 from poiscape.operators.encoders import SEED
+from poiscape.operators.skew import shuffle_partitions
 
 DIMENSIONS = 2
 LANDMARKS = 600
@@ -56,7 +57,7 @@ def encode_mds(
     nearness = (1 + constant) ** 2 - distance * distance
     pulls = [F.sum(nearness * F.col("axes")[axis]) for axis in range(dimensions)]
     placed = (
-        sets.repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "set_id")
+        sets.repartition(shuffle_partitions(sets), "categories")
         .withColumn("label", F.explode("categories"))
         .join(F.broadcast(guides), "label", "left")
         .groupBy(*sets.columns, "landmark", "size", "axes")

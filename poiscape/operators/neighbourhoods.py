@@ -5,20 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poiscape.functions.categories import labels_and_total
-from poiscape.functions.geo import degree_cell, distance_m, is_located
-from poiscape.operators.overlaps import OverlapSums
+from poiscape.functions.geo import distance_m, is_located
 from poiscape.operators.point_tree import PointTree
 from poiscape.operators.skew import lookup, top_k
-from poiscape.operators.visits import dwell_seconds
-from poiscape.workspace import as_table, materialize
 
 RADIUS_M = 200.0
 COUNTS = ("n_neighbours", "n_kinds", "n_competitors")
 FIGURES = (*COUNTS, "competitor_pct")
 
 
-def _with_share(counts: DataFrame) -> DataFrame:
+def with_share(counts: DataFrame) -> DataFrame:
     """Add the whole percentage of competitors, which is null without neighbours."""
     share = F.expr("100 * n_competitors div nullif(n_neighbours, 0)")
     return counts.fillna(0, COUNTS).withColumn("competitor_pct", share)
@@ -47,7 +43,7 @@ def site_report(
     counts = kinds.withColumn("n", F.when(F.col("amenity").isNotNull(), F.col("n_pois"))).agg(
         F.coalesce(F.sum("n_pois"), F.lit(0)).alias("n_pois"), *_amenity_counts(F.lit(amenity))
     )
-    return _with_share(counts)
+    return with_share(counts)
 
 
 class AmenityMap:
@@ -63,7 +59,7 @@ class AmenityMap:
         question = ["lat", "lon", "planned"]
         kinds = self._tree.totals(sites.select(*question).distinct(), ["n"], by=["amenity"])
         counts = kinds.groupBy(*question).agg(*_amenity_counts(F.col("planned")))
-        return _with_share(lookup(sites, counts, question, "left")).drop("planned")
+        return with_share(lookup(sites, counts, question, "left")).drop("planned")
 
 
 def rank_sites(reports: DataFrame, k: int) -> DataFrame:
@@ -71,97 +67,3 @@ def rank_sites(reports: DataFrame, k: int) -> DataFrame:
     viable = reports.where((F.col("n_neighbours") > 0) & F.col("amenity").isNotNull())
     order = ["competitor_pct", F.desc("n_neighbours"), F.desc("n_kinds"), "target_id"]
     return top_k(viable, ["amenity"], order, k)
-
-
-def venue_neighbourhoods(venues: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
-    """The figures for every located venue, among the other venues.
-
-    Kinds are labels here, and a competitor is a neighbour that shares a label.
-    """
-    question = ["lat", "lon", "categories"]
-    venues = venues.where(is_located()).select("poi_id", *question)
-    places = materialize(venues.groupBy(*question).agg(F.count("*").alias("n")))
-    tree = PointTree(places.withColumnRenamed("categories", "other_categories"), radius_m)
-    points, boxes = tree.cover(places.select(*question))
-
-    label = F.col("label")
-    competes = F.arrays_overlap("categories", "other_categories")
-    parts = points.withColumn("rivals", F.when(competes, F.col("n"))).select(
-        *question, labels_and_total(F.col("other_categories")).alias("label"), "n", "rivals"
-    )
-    if boxes is not None:
-        parts = parts.unionByName(_box_parts(tree, boxes))
-    per_label = parts.groupBy(*question, label).agg(
-        F.sum("n").alias("n"), F.sum("rivals").alias("rivals")
-    )
-    # Each venue was found as its own neighbour, and is taken out again here.
-    own_label = F.array_contains("categories", label).cast("long")
-    own_rival = (F.size("categories") > 0).cast("long")
-    counts = per_label.groupBy(*question).agg(
-        (F.sum(F.when(label.isNull(), F.col("n"))) - 1).alias("n_neighbours"),
-        F.count_if(F.col("n") > own_label).alias("n_kinds"),
-        (F.sum(F.when(label.isNull(), F.col("rivals"))) - own_rival).alias("n_competitors"),
-    )
-    return _with_share(lookup(venues, counts, question).drop(*question))
-
-
-def _box_parts(tree: PointTree, boxes: DataFrame) -> DataFrame:
-    """What whole boxes add to a venue's neighbourhood: venues per label, and rivals in total."""
-    box = tree.address
-    held = materialize(
-        tree.contents()
-        .groupBy(*box, F.col("other_categories").alias("categories"))
-        .agg(F.sum("n").alias("n"))
-    )
-    labels = (
-        held.withColumn("label", labels_and_total(F.col("categories")))
-        .groupBy(*box, "label")
-        .agg(F.sum("n").alias("n"))
-    )
-    asked = materialize(boxes.select(*box, "categories").distinct())
-    rivals = OverlapSums(asked, held, kernel=lambda *_: 1, on=box).of(held, F.col("n"))
-    return (
-        boxes.join(as_table(labels), box)
-        .unionByName(
-            lookup(boxes, rivals.withColumnRenamed("total", "rivals"), [*box, "categories"]),
-            allowMissingColumns=True,
-        )
-        .drop(*box)
-    )
-
-
-def interesting_venues(
-    venues: DataFrame, stay_points: DataFrame, min_rating: float, k: int, radius_m: float = RADIUS_M
-) -> DataFrame:
-    """Per one-degree region, the ``k`` well-rated venues with the most stay point support nearby."""
-    spots = stay_points.groupBy("lat", "lon").agg(
-        F.count("*").alias("n_stay_points"), F.sum("support").alias("total_support")
-    )
-    rated = venues.where(is_located() & (F.col("rating") > min_rating))
-    nearby = PointTree(spots, radius_m).totals(
-        rated.select("lat", "lon").distinct(), ["n_stay_points", "total_support"]
-    )
-    cell = degree_cell()
-    candidates = lookup(rated, nearby, ["lat", "lon"]).withColumns(cell)
-    best = top_k(candidates, list(cell), [F.desc("total_support"), F.desc("rating"), "poi_id"], k)
-    return best.select("poi_id", *cell, "rank", "rating", "n_stay_points", "total_support")
-
-
-def venue_footfall(visits: DataFrame, venues: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
-    """Credit each visit to the nearest venue in the radius: visits, users and dwell per venue."""
-    stays = materialize(
-        visits.groupBy("lat", "lon", "user_id").agg(
-            F.count("*").alias("n_visits"), F.sum(dwell_seconds()).alias("dwell_seconds")
-        )
-    )
-    doors = venues.where(is_located()).groupBy("lat", "lon").agg(F.min("poi_id").alias("poi_id"))
-    nearest = PointTree(doors, radius_m).nearest(stays.select("lat", "lon").distinct(), ["poi_id"])
-    return (
-        lookup(stays, nearest.drop("distance_m"), ["lat", "lon"])
-        .groupBy("poi_id")
-        .agg(
-            F.sum("n_visits").alias("n_visits"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.sum("dwell_seconds").alias("dwell_seconds"),
-        )
-    )

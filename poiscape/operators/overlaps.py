@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard_of_sizes
-from poiscape.functions.literals import number_array
+from poiscape.functions.columns import number_array
 from poiscape.operators.skew import tiled_join
 from poiscape.workspace import materialize
 
@@ -30,14 +30,20 @@ def is_narrow(categories: str = "categories") -> Column:
     return F.size(categories) <= NARROW_LABELS
 
 
+def _full_mask(categories: str) -> Column:
+    return F.pow(F.lit(2), F.size(categories)).cast("int") - 1
+
+
+def _masked(categories: str) -> Column:
+    return F.filter(categories, lambda _, i: F.bit_get("mask", i) == 1)
+
+
 def with_subsets(sets: DataFrame, categories: str = "categories") -> DataFrame:
     """The narrow sets, each once for every non-empty ``subset`` of its labels."""
-    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size(categories)).cast("int") - 1)
-    subset = F.filter(categories, lambda _, i: F.bit_get("mask", i) == 1)
     return (
         sets.where(is_narrow(categories) & (F.size(categories) > 0))
-        .withColumn("mask", F.explode(masks))
-        .select(*sets.columns, subset.alias("subset"))
+        .withColumn("mask", F.explode(F.sequence(F.lit(1), _full_mask(categories))))
+        .select(*sets.columns, _masked(categories).alias("subset"))
     )
 
 
@@ -87,38 +93,54 @@ class OverlapSums:
     Weights are therefore added up per subset, and each asked set reads the totals of its own
     subsets. With a constant kernel this is inclusion and exclusion.
 
-    The structure is built once, and can then be applied to any number of weightings.
+    The structure is built once, and can then be applied to any number of weightings. ``on`` keeps
+    groups of sets apart. ``own_share`` is added to the kernel between a set and itself.
     """
 
     def __init__(
-        self, asked: DataFrame, held: DataFrame, kernel: Kernel, on: Sequence[str] = ()
+        self,
+        asked: DataFrame,
+        held: DataFrame,
+        kernel: Kernel,
+        on: Sequence[str] = (),
+        own_share: Column | None = None,
     ) -> None:
         self._kernel = kernel
         self._on = list(on)
-        asked = asked.select(*on, "categories")
+        self._asked_columns = asked.columns
         held = held.select(*on, F.col("categories").alias("other_categories"))
+        # A direct link leads to one whole set, and brings its own factor.
         direct = wide_pairs(asked, held, on).select(
             *asked.columns,
             F.col("other_categories").alias("subset"),
             pair_value(kernel).alias("factor"),
         )
+        if own_share is not None:
+            direct = direct.union(asked.select("*", F.col("categories").alias("subset"), own_share))
         links = with_subsets(asked).unionByName(direct, allowMissingColumns=True)
         self._links = materialize(links.withColumn("is_direct", F.col("factor").isNotNull()))
 
-    def of(self, held: DataFrame, weight: Column) -> DataFrame:
-        """``total`` for each asked set that overlaps any of ``held``, under the given weighting."""
-        held = held.select(*self._on, "categories", weight.alias("weight"))
-        offers = with_subsets(held).withColumn("is_direct", F.lit(False))
-        offers = offers.union(held.select("*", F.col("categories").alias("subset"), F.lit(True)))
-        link = [*self._on, "subset", "is_direct"]
-        totals = offers.groupBy(*link, F.size("categories").alias("other_size")).agg(
-            F.sum("weight").alias("weight")
+    def of(self, held: DataFrame, **weights: Column) -> DataFrame:
+        """The asked rows that overlap any of ``held``, with one sum for each named weighting."""
+        held = held.select(*self._on, "categories", *(w.alias(name) for name, w in weights.items()))
+        # Mask 0 stands for the whole set, as the end of direct links.
+        last_mask = F.when(is_narrow(), _full_mask("categories")).otherwise(0)
+        is_direct = F.col("mask") == 0
+        totals = (
+            held.withColumn("mask", F.explode(F.sequence(F.lit(0), last_mask)))
+            .groupBy(
+                *self._on,
+                F.when(is_direct, F.col("categories")).otherwise(_masked("categories")).alias("subset"),
+                is_direct.alias("is_direct"),
+                F.size("categories").alias("other_size"),
+            )
+            .agg(*(F.sum(name).alias(name) for name in weights))
         )
         factor = F.coalesce("factor", self._subset_factor())
         return (
-            self._links.join(totals, link)
-            .groupBy(*self._on, "categories")
-            .agg(F.sum(factor * F.col("weight")).alias("total"))
+            self._links.join(totals, [*self._on, "subset", "is_direct"])
+            .groupBy(*self._asked_columns)
+            .agg(*(F.sum(factor * F.col(name)).alias(name) for name in weights))
         )
 
     def _subset_factor(self) -> Column:

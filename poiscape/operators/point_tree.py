@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poiscape.functions.geo import cartesian, chord_m
+from poiscape.operators.skew import shuffle_partitions
 from poiscape.operators.spatial import OTHER_POSITION, Grid, distance_to_other
 from poiscape.workspace import as_table, materialize
 
@@ -52,7 +53,7 @@ class PointTree:
         # A box is named by its grid cell and a path with one character per level.
         self.address = [*on, "cell", "path"]
         self._levels: list[DataFrame] = []
-        self._leaves = self._split(self._grid.with_cell(points).withColumn("path", F.lit("")))
+        self.points = self._split(self._grid.with_cell(points).withColumn("path", F.lit("")))
 
     def _split(self, points: DataFrame) -> DataFrame:
         """Fill the levels, and return the points with the path of their leaf."""
@@ -66,7 +67,7 @@ class PointTree:
             points = materialize(moved.withColumn("path", _child_path()).select(*points.columns))
             self._levels.append(as_table(self._boxes(points)))
             crowded = self._levels[-1].where(is_full & (_longest_side() > _TOLERANCE_M))
-        return reduce(DataFrame.unionByName, leaves, points).withColumnsRenamed(OTHER_POSITION)
+        return reduce(DataFrame.unionByName, leaves, points)
 
     def _boxes(self, points: DataFrame) -> DataFrame:
         return points.groupBy(*self.address).agg(
@@ -94,11 +95,12 @@ class PointTree:
 
     def _roots(self, sites: DataFrame) -> DataFrame:
         unbounded = {"path": F.lit(""), "least_m": F.lit(0.0), "most_m": F.lit(math.inf)}
-        return self._grid.with_cells_in_reach(sites.withColumns(cartesian())).withColumns(unbounded)
+        sites = sites.repartition(shuffle_partitions(sites), *sites.columns).withColumns(cartesian())
+        return self._grid.with_cells_in_reach(sites).withColumns(unbounded)
 
     def _points_in_reach(self, frontier: DataFrame) -> DataFrame:
         return (
-            frontier.join(self._leaves, self.address)
+            frontier.join(self.points.withColumnsRenamed(OTHER_POSITION), self.address)
             .where(F.abs(F.col("lat") - F.col("other_lat")) <= self._grid.reach)
             .withColumn("distance_m", distance_to_other())
             .where(F.col("distance_m") < self._radius_m)
@@ -120,7 +122,7 @@ class PointTree:
     def contents(self) -> DataFrame:
         """Each point once for every box that holds it, under that box's ``address``."""
         depths = F.explode(F.sequence(F.lit(1), F.length("path")))
-        boxed = self._leaves.where(F.col("path") != "").withColumn("depth", depths)
+        boxed = self.points.where(F.col("path") != "").withColumn("depth", depths)
         return boxed.withColumn("path", F.left("path", "depth")).drop("depth")
 
     def totals(

@@ -7,11 +7,15 @@ once, into the narrow typed rows of :func:`poi_facts`; everything else is built
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import category_set, collect_labels, collect_union
+from poiscape.functions.columns import once
 from poiscape.functions.geo import is_located
 from poiscape.functions.literals import equals_ignoring_case, parse_id, parse_number, parse_point
 from poiscape.functions.ntriples import literal_text, object_iri
@@ -22,6 +26,10 @@ from poiscape.workspace import materialize
 POI_COLUMNS = ("poi_id", "lon", "lat", "categories", "rating")
 UNRATED = 0.0
 
+PROVIDER_KINDS = ("link", "location", "term_label")
+REVIEW_KINDS = ("review_category", "rating")
+KINDS = (*PROVIDER_KINDS, *REVIEW_KINDS)
+
 
 def _predicate_tests(vocabulary: Vocabulary) -> dict[str, Column]:
     predicate = F.col("predicate")
@@ -40,8 +48,7 @@ def _typed(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     kind, subject, text = F.col("kind"), F.col("subject"), literal_text()
     poi, term = vocabulary.poi_prefix, vocabulary.term_prefix
     kinds = F.coalesce(*(F.when(test, name) for name, test in tests.items()))
-    return triples.withColumn("kind", kinds).select(
-        kind,
+    values = once(
         F.when(kind == "location", parse_id(subject, poi, vocabulary.poi_geometry_suffix))
         .when(kind != "term_label", parse_id(subject, poi))
         .alias("poi_id"),
@@ -53,16 +60,21 @@ def _typed(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.when(kind == "review_category", text).alias("review_category"),
         F.when(kind == "rating", parse_number(text)).alias("rating"),
     )
+    return triples.select("*", once(kinds.alias("kind"))).select(kind, values)
 
 
-def poi_facts(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+def poi_facts(
+    triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY, kinds: Sequence[str] = KINDS
+) -> DataFrame:
     """The triples that describe POIs and their category terms, as typed columns.
 
     A row links a ``poi_id`` to a ``point``, ``term_id``, ``review_category`` or ``rating``, or a
     ``term_id`` to a ``label``; ``kind`` says which. Ids and values that do not parse are null.
-    Materialize the result when more than one table is built from it.
+    Naming fewer ``kinds`` spares the parsing of the others. Materialize the result when more than
+    one table is built from it.
     """
-    return _typed(triples, vocabulary).where(F.col("kind").isNotNull())
+    tests = _predicate_tests(vocabulary)
+    return _typed(triples.where(reduce(or_, (tests[kind] for kind in kinds))), vocabulary)
 
 
 def _facts_of(facts: DataFrame, kind: str, key: str, value: str) -> DataFrame:
@@ -111,9 +123,7 @@ def build_pois(facts: DataFrame) -> DataFrame:
 
 def partial_reviews(facts: DataFrame) -> DataFrame:
     """Each POI's review ``categories`` and highest ``rating``, even if it lacks one of the two."""
-    reviews = facts.where(
-        F.col("kind").isin("review_category", "rating") & F.col("poi_id").isNotNull()
-    )
+    reviews = facts.where(F.col("kind").isin(*REVIEW_KINDS) & F.col("poi_id").isNotNull())
     return reviews.groupBy("poi_id").agg(
         collect_labels(F.col("review_category")).alias("categories"),
         F.max("rating").alias("rating"),

@@ -8,17 +8,21 @@ and can work on the category graph without ever building its edges.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard_of_sizes
+from poiscape.functions.columns import once
 from poiscape.operators.graphs import both_ways
 from poiscape.operators.overlaps import OverlapSums
 from poiscape.workspace import materialize
 
 ITERATIONS = 5
 
+_ITERATIONS_PER_PLAN = 5
 # Differences below this relative size are floating-point noise.
 _NOISE = 1e-9
 # Scores are binned this finely per standard deviation, and more coarsely far from the mean.
@@ -28,16 +32,15 @@ _BINS_PER_UNIT = 64
 def graph_scores(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """``poi_id``, ``degree`` and ``score`` for each vertex. Scores add up to 1 unless all are 0."""
     links = materialize(both_ways(edges))
-    degree = F.sum("weight")
-    scores = links.groupBy("src").agg(degree.alias("degree"), degree.alias("score"))
-    for _ in range(iterations):
-        neighbours = materialize(scores.select(F.col("src").alias("dst"), "score"))
-        mean = F.try_divide(F.sum(F.col("weight") * F.col("score")), degree)
-        scores = (
-            links.join(neighbours, "dst")
-            .groupBy("src")
-            .agg(degree.alias("degree"), F.coalesce(mean, F.lit(0.0)).alias("score"))
-        )
+    degree = F.sum("weight").alias("degree")
+
+    def sum_neighbours(scores: DataFrame) -> DataFrame:
+        # Made by a generator, the key is shuffled afresh, so adaptive execution can split a hub.
+        neighbours = scores.select(once(F.col("src").alias("dst")), "score")
+        total = F.sum(F.col("weight") * F.col("score")).alias("total")
+        return links.join(neighbours, "dst").groupBy("src").agg(degree, total)
+
+    scores = _iterate(links.groupBy("src").agg(degree), sum_neighbours, iterations)
     return _normalized(scores.withColumnRenamed("src", "poi_id").withColumn("n", F.lit(1)))
 
 
@@ -47,19 +50,28 @@ def category_scores(sets: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     In that graph every two POIs are joined by their Jaccard similarity. The POIs of one set are
     interchangeable, so a set carries one score, weighs ``n``, and leaves out one POI: itself.
     """
-    sums = OverlapSums(sets, sets, jaccard_of_sizes)
-    n, score, degree = F.col("n"), F.col("score"), F.col("degree")
-    others = F.col("total") - 1
-    scores = sets.join(sums.of(sets, n), "categories").select(
-        *sets.columns, F.when(others > _NOISE, others).otherwise(0.0).alias("degree")
-    )
-    scores = scores.withColumn("score", degree)
-    for _ in range(iterations):
-        scores = materialize(scores)
-        mean = F.coalesce(F.try_divide(F.col("total") - score, degree), F.lit(0.0))
-        scores = scores.join(sums.of(scores, n * score), "categories")
-        scores = scores.withColumn("score", mean).drop("total")
-    return _normalized(scores)
+    n = F.col("n")
+    sums = OverlapSums(sets, sets, jaccard_of_sizes, own_share=-1 / n)
+    degree = F.when(F.col("degree") > _NOISE, F.col("degree")).otherwise(0.0)
+
+    def sum_neighbours(scores: DataFrame) -> DataFrame:
+        return sums.of(scores, degree=n, total=n * F.col("score")).withColumn("degree", degree)
+
+    degrees = sums.of(sets, degree=n).withColumn("degree", degree)
+    return _normalized(_iterate(degrees, sum_neighbours, iterations))
+
+
+def _iterate(
+    degrees: DataFrame, sum_neighbours: Callable[[DataFrame], DataFrame], iterations: int
+) -> DataFrame:
+    """Several iterations form one plan, in which the edges are shuffled only once."""
+    scores = degrees.withColumn("score", F.col("degree"))
+    mean = F.coalesce(F.try_divide("total", "degree"), F.lit(0.0))
+    for done in range(iterations):
+        if done and done % _ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores)
+        scores = sum_neighbours(scores).withColumn("score", mean).drop("total")
+    return scores
 
 
 def _normalized(scores: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from poiscape.operators.overlaps import (
     wide_pairs,
     with_subsets,
 )
-from poiscape.operators.skew import lookup, tiled_join, top_k
+from poiscape.operators.skew import lookup, shuffle_partitions, tiled_join, top_k
 from poiscape.operators.spatial import radius_join
 from poiscape.workspace import materialize
 
@@ -40,7 +40,7 @@ def category_sets(pois: DataFrame) -> DataFrame:
     The result is materialized, since every operator on sets reads it several times.
     """
     sets = pois.groupBy("categories").agg(F.min("poi_id").alias("set_id"), F.count("*").alias("n"))
-    return materialize(categorized(sets))
+    return materialize(categorized(sets).repartition(shuffle_partitions(sets), "categories"))
 
 
 def spread_to_pois(pois: DataFrame, per_set: DataFrame) -> DataFrame:

@@ -8,14 +8,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poiscape.functions.literals import number_array
+from poiscape.functions.columns import number_array
 from poiscape.workspace import as_table, materialize
 
 # A join key that would give more pairs than this is split into tiles.
 TILE_PAIRS = 250_000
 TILES_PER_PARTITION = 8
 # The table of split keys has three longs per row; it is broadcast up to this many rows.
-BROADCAST_KEYS = 500_000
+BROADCAST_KEYS = 100_000
 # Neighbouring rows are compared in blocks of this many.
 BLOCK_ROWS = 4_096
 
@@ -23,6 +23,17 @@ BLOCK_ROWS = 4_096
 _ROW_BITS = 33
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of stored rows that are few but costly. Large inputs are left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Repartition to this number where small input is about to grow, so that it is not coalesced."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a derived table that has few rows per key. Null keys match each other.
 
@@ -44,14 +55,16 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     side and is copied to every part of the other (Okcan and Riedewald 2011). Each pair meets in
     exactly one tile. Both sides are read twice, so materialize those that are costly.
     """
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left)
     left, right = (side.withColumn("_key", F.xxhash64(*on)) for side in (left, right))
-    grids = materialize(_tile_grids(left, right, TILES_PER_PARTITION * partitions))
-    n_split = grids.count()
-    if n_split == 0:
+    grids = _tile_grids(left, right, TILES_PER_PARTITION * partitions)
+    first_grids = grids.limit(BROADCAST_KEYS + 1).toArrow()
+    if first_grids.num_rows == 0:
         return left.drop("_key").join(right.drop("_key"), list(on))
-    if n_split <= BROADCAST_KEYS:
-        grids = F.broadcast(grids)
+    if first_grids.num_rows <= BROADCAST_KEYS:
+        grids = F.broadcast(left.sparkSession.createDataFrame(first_grids))
+    else:
+        grids = as_table(grids)
     tile = [*on, "_left", "_right"]
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:

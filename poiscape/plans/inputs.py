@@ -11,6 +11,7 @@ from poiscape.operators.documents import document_entries
 from poiscape.operators.graphs import similarity_edges
 from poiscape.operators.map_pois import count_map_pois
 from poiscape.operators.pois import clean_venues
+from poiscape.operators.skew import spread
 from poiscape.operators.triples import merge_reviews
 from poiscape.operators.visits import long_visits, usable_visits
 from poiscape.sources.archive import unpack_documents, unpack_lines
@@ -36,8 +37,11 @@ class DataFolder:
     def table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
 
+    def lines(self, name: str) -> DataFrame:
+        return spread(self.table(name))
+
     def triples(self, name: str) -> DataFrame:
-        return parse_dump(self.table(name))
+        return parse_dump(self.lines(name))
 
     def merged_graph(self) -> DataFrame:
         return merge_reviews(self.triples("poi_lines"), self.triples("review_lines"))
@@ -50,7 +54,7 @@ class DataFolder:
         return unpack_documents(self.table("cluster_docs"))
 
     def documents(self) -> DataFrame:
-        return parse_documents(self.table("cluster_docs"))
+        return parse_documents(spread(self.table("cluster_docs")))
 
     def document_entries(self) -> DataFrame:
         return document_entries(self.documents(), "doc_id")

@@ -10,17 +10,17 @@ from poiscape.plans.inputs import CITY, DataFolder
 from poiscape.workspace import materialize
 
 
-def _provider_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pois.poi_facts(DataFolder(spark, data_dir).triples("poi_lines"))
+def _provider_facts(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+    return pois.poi_facts(DataFolder(spark, data_dir).triples("poi_lines"), kinds=kinds)
 
 
-def _merged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pois.poi_facts(DataFolder(spark, data_dir).merged_graph())
+def _merged_facts(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+    return pois.poi_facts(DataFolder(spark, data_dir).merged_graph(), kinds=kinds)
 
 
 def poi_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One position for each POI with a usable geometry."""
-    return pois.poi_coordinates(_provider_facts(spark, data_dir))
+    return pois.poi_coordinates(_provider_facts(spark, data_dir, "location"))
 
 
 def pois_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,37 +30,37 @@ def pois_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which POI points to which category term."""
-    return pois.category_links(_provider_facts(spark, data_dir))
+    return pois.category_links(_provider_facts(spark, data_dir, "link"))
 
 
 def term_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of each category term."""
-    return pois.term_labels(_provider_facts(spark, data_dir))
+    return pois.term_labels(_provider_facts(spark, data_dir, "term_label"))
 
 
 def poi_term_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category terms of each POI that has a position."""
-    return pois.poi_term_ids(_provider_facts(spark, data_dir))
+    return pois.poi_term_ids(_provider_facts(spark, data_dir, "location", "link"))
 
 
 def build_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """POIs with position and labels, from the provider's dump alone."""
-    return pois.build_pois(materialize(_provider_facts(spark, data_dir)))
+    return pois.build_pois(materialize(_provider_facts(spark, data_dir, *pois.PROVIDER_KINDS)))
 
 
 def poi_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review categories and best rating of each reviewed POI."""
-    return pois.poi_reviews(_merged_facts(spark, data_dir))
+    return pois.poi_reviews(_merged_facts(spark, data_dir, *pois.REVIEW_KINDS))
 
 
 def enrich_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviewed POI table that clustering starts from."""
-    return pois.reviewed_pois(materialize(_merged_facts(spark, data_dir)))
+    return pois.reviewed_pois(materialize(_merged_facts(spark, data_dir, *pois.KINDS)))
 
 
 def poi_build_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each POI of the dumps does or does not reach the reviewed POI table."""
-    return pois.audit_pois(materialize(_merged_facts(spark, data_dir)))
+    return pois.audit_pois(materialize(_merged_facts(spark, data_dir, *pois.KINDS)))
 
 
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def _tagged_union(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
 
 def read_ntriples(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Every well-formed review line as a triple, with its ``line_id``, whatever file it is in."""
-    lines = DataFolder(spark, data_dir).table("review_lines")
+    lines = DataFolder(spark, data_dir).lines("review_lines")
     return ntriples.parse_lines(lines, strict=strict, keep=["line_id"])
 
 
@@ -46,7 +46,7 @@ def validate_ntriples(
     The malformed lines of rejected files go to a Parquet table at ``quarantine_path``.
     """
     data = DataFolder(spark, data_dir)
-    lines = _tagged_union("source", {name: data.table(name) for name in LINE_TABLES})
+    lines = _tagged_union("source", {name: data.lines(name) for name in LINE_TABLES})
     report, malformed = triples.check_files(lines)
     quarantine_path = quarantine_path or scratch_path(spark, "quarantine")
     publish(spark, malformed.write.format("parquet"), quarantine_path)
@@ -82,7 +82,7 @@ def match_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each triple of the POI dump once, with the line it first came in and its ``copies``."""
-    graph = ntriples.parse_dump(DataFolder(spark, data_dir).table("poi_lines"), keep=["line_id"])
+    graph = ntriples.parse_dump(DataFolder(spark, data_dir).lines("poi_lines"), keep=["line_id"])
     distinct = triples.distinct_triples(graph, F.min("line_id").alias("first_line_id"))
     return distinct.select("first_line_id", *TRIPLE_FIELDS, "copies")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from poiscape.functions.geo import is_located
 from poiscape.jobs import mobility as mobility_jobs
 from poiscape.jobs import neighbourhoods as neighbourhood_jobs
-from poiscape.operators import label_search, neighbourhoods, sites
+from poiscape.operators import label_search, neighbourhoods, sites, venues
 from poiscape.operators.neighbourhoods import FIGURES, RADIUS_M, AmenityMap
 from poiscape.operators.spatial import radius_join
 from poiscape.operators.stay_points import ROUTE, stay_points
@@ -58,21 +58,21 @@ def stay_point_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def venue_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density, diversity and competition around every existing venue."""
-    return neighbourhoods.venue_neighbourhoods(DataFolder(spark, data_dir).venues())
+    return venues.venue_neighbourhoods(DataFolder(spark, data_dir).venues())
 
 
 def venues_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """The venues within walking distance of each candidate site."""
     data = DataFolder(spark, data_dir)
     targets = data.targets().select("target_id", "lat", "lon")
-    venues = data.table("venues").where(is_located()).select("poi_id", "lat", "lon")
-    return radius_join(targets, venues, RADIUS_M).select("target_id", "poi_id", "distance_m")
+    places = data.table("venues").where(is_located()).select("poi_id", "lat", "lon")
+    return radius_join(targets, places, RADIUS_M).select("target_id", "poi_id", "distance_m")
 
 
 def interesting_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's ten well-rated venues that people linger around the most."""
     data = DataFolder(spark, data_dir)
-    return neighbourhoods.interesting_venues(
+    return venues.interesting_venues(
         data.venues(), stay_points(data.long_visits()), MIN_INTERESTING_RATING, SHORTLIST
     )
 
@@ -80,7 +80,7 @@ def interesting_venues(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long visits, users and dwell that each venue attracts."""
     data = DataFolder(spark, data_dir)
-    return neighbourhoods.venue_footfall(data.long_visits(), data.table("venues"))
+    return venues.venue_footfall(data.long_visits(), data.table("venues"))
 
 
 def match_category(spark: SparkSession, data_dir: str) -> DataFrame:

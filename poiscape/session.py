@@ -10,6 +10,7 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _SQL_DEFAULTS = {
@@ -34,7 +35,13 @@ def build_session(
         builder = builder.master(master)
     spark = builder.getOrCreate()
     given = spark.sparkContext.getConf()
-    for name, value in _SQL_DEFAULTS.items():
+    # Left alone, Spark lists a folder of many small subfolders with one task for each.
+    listing_tasks = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            4 * spark.sparkContext.defaultParallelism
+        )
+    }
+    for name, value in {**_SQL_DEFAULTS, **listing_tasks}.items():
         if not given.contains(name):
             spark.conf.set(name, value)
     return spark

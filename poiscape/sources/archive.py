@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from poiscape.operators.skew import spread
 from poiscape.sources.files import FileSystem, percent_decode
 from poiscape.workspace import scratch_path
 
@@ -41,11 +42,8 @@ def archived_name(file_name: Column) -> Column:
 
 def unpack_documents(documents: DataFrame) -> str:
     """Write each ``body`` as a file in a folder named for its ``doc_id``; return their parent."""
-    spark = documents.sparkSession
-    root = scratch_path(spark, "documents")
-    bodies = documents.select("doc_id", "body")
-    tasks = max(spark.sparkContext.defaultParallelism, bodies.rdd.getNumPartitions())
-    bodies.repartition(tasks, "doc_id").write.partitionBy("doc_id").text(root)
+    root = scratch_path(documents.sparkSession, "documents")
+    spread(documents.select("doc_id", "body")).write.partitionBy("doc_id").text(root)
     return root
 
 

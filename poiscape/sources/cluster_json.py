@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import category_set
+from poiscape.functions.columns import once
 from poiscape.operators.clusters import clusters_by_size
 from poiscape.operators.skew import lookup
 from poiscape.sources.files import FileSystem, percent_decode, publish
@@ -79,8 +80,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     Null clusters and entries are left out. An unreadable document has null ``clusters``.
     """
     wrapped = F.concat(F.lit(_ENVELOPE[0]), F.col("body"), F.lit(_ENVELOPE[1]))
-    # Coming from a generator, the parse is not copied into every expression that uses it.
-    parsed = F.explode(F.array(F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON)))
+    parsed = F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON)
     envelope = F.col("envelope")
     document = F.get(envelope["documents"], 0)
     clusters = _present(document["clusters"])
@@ -91,13 +91,16 @@ def parse_documents(documents: DataFrame) -> DataFrame:
         & (F.size(envelope["documents"]) == 1)
         & F.forall(clusters, lambda c: F.forall(_present(c["poi_in_cluster"]), _has_text_labels))
     )
-    checked = documents.withColumn("envelope", parsed).withColumn("readable", readable)
-    return checked.select(
-        *(name for name in documents.columns if name != "body"),
-        "readable",
+    contents = once(
         document["numOfClusters"].alias("declared_count"),
         F.coalesce(document["clusterSizes"], F.array()).alias("declared_sizes"),
-        F.when(F.col("readable"), F.transform(clusters, _as_cluster)).alias("clusters"),
+        F.when(readable, F.transform(clusters, _as_cluster)).alias("clusters"),
+    )
+    kept = documents.drop("body").columns
+    return (
+        documents.select(*kept, once(parsed.alias("envelope")))
+        .select(*kept, contents)
+        .withColumn("readable", F.col("clusters").isNotNull())
     )
 
 

@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from poiscape.functions.ntriples import is_side_file, line_kind, triple_fields, triple_line
+from poiscape.functions.columns import once
+from poiscape.functions.ntriples import (
+    is_side_file,
+    line_kind,
+    object_fields,
+    object_term,
+    subject_and_predicate,
+    triple_line,
+)
 from poiscape.sources.files import percent_decode, publish
 
 
@@ -32,7 +40,13 @@ def parse_lines(lines: DataFrame, *, strict: bool = False, keep: Sequence[str] =
         malformed = lines.where(line_kind(line) == "malformed").first()
         if malformed is not None:
             raise MalformedLineError(f"malformed N-Triples line: {malformed.asDict()}")
-    return lines.select(*keep, *triple_fields(line))
+    # Only the object needs the full grammar. With the steps in this order, Spark applies a later
+    # filter on subject or predicate first, and matches just the lines that are left.
+    return (
+        lines.select(*keep, line, once(*subject_and_predicate(line)))
+        .withColumn("term", object_term(line))
+        .select(*keep, "subject", "predicate", once(*object_fields(F.col("term"))))
+    )
 
 
 def parse_dump(lines: DataFrame, *, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:

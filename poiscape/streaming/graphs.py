@@ -22,7 +22,7 @@ from poiscape.sources.ntriples import parse_dump
 from poiscape.streaming.job import StreamingJob, first_arrivals
 from poiscape.streaming.tables import StoredTable
 from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
-from poiscape.workspace import materialize
+from poiscape.workspace import as_table, materialize
 
 
 class TripleIngest(StreamingJob):
@@ -112,7 +112,7 @@ class ReviewUpsert(StreamingJob):
         return partial_reviews(poi_facts(triples, self._vocabulary))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
+        batch = as_table(batch, self.spark)
         pois, initial_reviews = self._initial()
         reviews = (
             batch.unionByName(initial_reviews.join(batch, "poi_id", "left_semi"))

@@ -38,7 +38,11 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch of changes. Running it again must give the same tables."""
+        """Apply one batch of changes. Running it again must give the same tables.
+
+        Write ``batch`` out before joining it. That evaluates it once, and moves the work from the
+        stream's own session, which has no adaptive execution to split hot keys, to ``self.spark``.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -12,7 +12,7 @@ from poiscape.operators.stay_points import MAX_STEP_M, ROUTE, count_pairs, suppo
 from poiscape.operators.visits import MIN_DWELL_MINUTES, long_visits, usable_deliveries
 from poiscape.streaming.job import StreamingJob, first_arrivals
 from poiscape.streaming.tables import StoredTable
-from poiscape.workspace import materialize
+from poiscape.workspace import as_table, materialize
 
 _DAY_SECONDS = 86_400
 
@@ -105,7 +105,7 @@ class TargetFootfall(StreamingJob):
         return visits.select("user_id", "lat", "lon", F.date_from_unix_date(day).alias("visit_date"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stays = materialize(batch.groupBy(batch.columns).count())
+        stays = as_table(batch.groupBy(batch.columns).count(), self.spark)
         first_day, last_day = stays.agg(F.min("visit_date"), F.max("visit_date")).first()
         is_touched = F.col("visit_date").between(F.lit(first_day), F.lit(last_day))
         seen = self._seen.read(before=batch_id).where(is_touched)

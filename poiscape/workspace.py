@@ -46,13 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_table(rows: DataFrame) -> DataFrame:
+def as_table(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Like :func:`materialize`, but through Parquet, so that the planner knows the true size.
 
     Spark then broadcasts the result in a join only if the files are below
-    ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
+    ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise. The table is read back in
+    ``spark``, if that is given, and else in the session of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
