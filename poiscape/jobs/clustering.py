@@ -118,14 +118,14 @@ def compare_clusterings(
 
 
 def cluster_json_to_csv(
-    spark: SparkSession, documents_path: str, output_path: str, *, cluster_pos: int = 0
+    spark: SparkSession, clusters_path: str, output_path: str, *, cluster_pos: int = 0
 ) -> DataFrame:
     """Convert one cluster of every readable cluster document to CSV.
 
     By default that is the first listed, which is the smallest in a well-formed document. Each
     document gets a subfolder. Returns the written rows, with the ``document`` they came from.
     """
-    entries = document_entries(read_documents(spark, documents_path), "document")
+    entries = document_entries(read_documents(spark, clusters_path), "document")
     chosen = entries.where(F.col("cluster_pos") == cluster_pos)
     write_poi_csv(chosen, output_path, folder_per="document")
     return read_poi_csv(spark, output_path, "document string")

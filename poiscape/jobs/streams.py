@@ -1,0 +1,114 @@
+"""The streaming jobs, wired to the folders that their input arrives in.
+
+Each keeps its tables and its checkpoint below ``output_path`` and resumes from there. By default it
+processes what has arrived and returns the stored result, which suits a scheduler. With ``every``
+it keeps running at that interval.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from poiscape.operators.map_pois import count_map_pois
+from poiscape.operators.neighbourhoods import RADIUS_M, AmenityMap
+from poiscape.operators.stay_points import MAX_STEP_M
+from poiscape.operators.visits import MIN_DWELL_MINUTES
+from poiscape.sources.ntriples import read_ntriples
+from poiscape.sources.tables import SCHEMAS
+from poiscape.streaming.graphs import ReviewUpsert, TripleIngest, VisitAssembly
+from poiscape.streaming.inputs import FILES_PER_BATCH, watch_lines, watch_parquet
+from poiscape.streaming.mobility import StayPointUpdates, TargetFootfall
+from poiscape.streaming.neighbourhoods import TargetReports
+from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
+
+
+def ingest_triples(
+    spark: SparkSession,
+    pois_path: str,
+    output_path: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Load arriving N-Triples files into a table without repeats."""
+    lines = watch_lines(spark, pois_path, files_per_batch)
+    return TripleIngest(spark, output_path).run(lines, every)
+
+
+def assemble_visits(
+    spark: SparkSession,
+    visits_path: str,
+    output_path: str,
+    *,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Assemble visits from arriving N-Triples files."""
+    lines = watch_lines(spark, visits_path, files_per_batch)
+    return VisitAssembly(spark, output_path, vocabulary).run(lines, every)
+
+
+def upsert_reviews(
+    spark: SparkSession,
+    pois_path: str,
+    reviews_path: str,
+    output_path: str,
+    *,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Build a POI table from a dump on the first run, and merge arriving review files into it."""
+    job = ReviewUpsert(spark, output_path, vocabulary)
+    job.initialize(read_ntriples(spark, pois_path))
+    return job.run(watch_lines(spark, reviews_path, files_per_batch), every)
+
+
+def update_stay_points(
+    spark: SparkSession,
+    feed_path: str,
+    output_path: str,
+    *,
+    min_minutes: float = MIN_DWELL_MINUTES,
+    max_metres: float = MAX_STEP_M,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep the stay points of arriving Parquet files of visits up to date."""
+    feed = watch_parquet(spark, feed_path, SCHEMAS["visits"], files_per_batch)
+    return StayPointUpdates(spark, output_path, min_minutes, max_metres).run(feed, every)
+
+
+def count_footfall(
+    spark: SparkSession,
+    feed_path: str,
+    targets_path: str,
+    output_path: str,
+    *,
+    min_minutes: float = MIN_DWELL_MINUTES,
+    radius_m: float = RADIUS_M,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Count daily visits and visitors near fixed sites, from arriving Parquet files of visits."""
+    targets = spark.read.schema(SCHEMAS["site_targets"]).parquet(targets_path)
+    feed = watch_parquet(spark, feed_path, SCHEMAS["visits"], files_per_batch)
+    return TargetFootfall(spark, output_path, targets, min_minutes, radius_m).run(feed, every)
+
+
+def answer_targets(
+    spark: SparkSession,
+    map_path: str,
+    targets_path: str,
+    output_path: str,
+    *,
+    radius_m: float = RADIUS_M,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Describe the surroundings of arriving Parquet files of sites, from a fixed map."""
+    amenities = AmenityMap(count_map_pois(read_ntriples(spark, map_path), vocabulary), radius_m)
+    targets = watch_parquet(spark, targets_path, SCHEMAS["site_targets"], files_per_batch)
+    return TargetReports(spark, output_path, amenities).run(targets, every)

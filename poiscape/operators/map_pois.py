@@ -5,40 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from poiscape.functions.columns import once
 from poiscape.functions.literals import equals_ignoring_case, parse_id, parse_point
 from poiscape.functions.ntriples import literal_text
 from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from poiscape.workspace import materialize
 
 
-def _node_facts(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def node_facts(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """``poi_id`` with either a ``point`` or an ``amenity``. Ways and relations are left out."""
     subject, predicate, node = F.col("subject"), F.col("predicate"), vocabulary.node_prefix
     is_amenity = predicate.contains(vocabulary.amenity)
     is_location = equals_ignoring_case(predicate, vocabulary.geometry)
-    return triples.where(subject.startswith(node) & (is_amenity | is_location)).select(
+    values = once(
         F.when(is_amenity, parse_id(subject, node))
         .otherwise(parse_id(subject, node, vocabulary.node_geometry_suffix))
         .alias("poi_id"),
         F.when(~is_amenity, parse_point(literal_text())).alias("point"),
         F.when(is_amenity, literal_text()).alias("amenity"),
     )
+    stated = triples.where(subject.startswith(node) & (is_amenity | is_location))
+    return stated.select(values).where(F.col("poi_id").isNotNull())
 
 
-def _paired(facts: DataFrame) -> DataFrame:
-    facts = materialize(facts)
-    locations = facts.where(F.col("point").isNotNull()).select(
-        "poi_id", "point.lon", "point.lat", F.col("count").alias("n_locations")
-    )
-    amenities = facts.where(F.col("amenity").isNotNull()).select("poi_id", "amenity", "count")
-    return locations.join(amenities, "poi_id").select(
-        "poi_id", "lon", "lat", "amenity", (F.col("n_locations") * F.col("count")).alias("n")
-    )
+def node_coordinates(facts: DataFrame) -> DataFrame:
+    """``poi_id``, ``lon`` and ``lat`` for every location triple of a node. Repeats stay."""
+    located = facts.where(F.col("point").isNotNull())
+    return located.select("*", "point.*").drop("point", "amenity")
+
+
+def node_amenities(facts: DataFrame) -> DataFrame:
+    """``poi_id`` and ``amenity`` for every amenity triple of a node. Repeats stay."""
+    return facts.where(F.col("amenity").isNotNull()).drop("point")
 
 
 def build_map_pois(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """One row for every pair of a node's location triples and its amenity triples."""
-    return _paired(_node_facts(triples, vocabulary).withColumn("count", F.lit(1))).drop("n")
+    facts = materialize(node_facts(triples, vocabulary))
+    return node_coordinates(facts).join(node_amenities(facts), "poi_id")
 
 
 def count_map_pois(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
@@ -46,5 +50,9 @@ def count_map_pois(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULA
 
     Repeats are counted before the join and multiplied, so they are never paired.
     """
-    facts = _node_facts(triples, vocabulary)
-    return _paired(facts.groupBy(facts.columns).count())
+    facts = node_facts(triples, vocabulary)
+    facts = materialize(facts.groupBy(facts.columns).count())
+    locations = node_coordinates(facts).withColumnRenamed("count", "n_locations")
+    return locations.join(node_amenities(facts), "poi_id").select(
+        "poi_id", "lon", "lat", "amenity", (F.col("n_locations") * F.col("count")).alias("n")
+    )

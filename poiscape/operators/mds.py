@@ -18,7 +18,7 @@ from poiscape.operators.encoders import SEED
 from poiscape.operators.skew import shuffle_partitions
 
 DIMENSIONS = 2
-LANDMARKS = 600
+LANDMARKS = 400
 
 # An eigenvalue below this is noise or negative, and its axis stays at zero.
 MIN_EIGENVALUE = 1e-10

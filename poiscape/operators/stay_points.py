@@ -127,6 +127,11 @@ def _routes_per_user(pairs: DataFrame) -> DataFrame:
     return routes.where(F.col("n_pairs") > 0)
 
 
+def visit_pairs(visits: DataFrame, max_metres: float = MAX_STEP_M) -> DataFrame:
+    """All pairs of long visits, stated once per user and route, with their number ``n_pairs``."""
+    return _routes_per_user(_pairs_of(visits, max_metres))
+
+
 def supported(routes: DataFrame) -> DataFrame:
     """The stay points among routes with their ``support``, with the midpoint as ``lat``, ``lon``."""
     return routes.where(F.col("support") > 1).select(
@@ -151,7 +156,7 @@ def by_support() -> list[Column]:
 def top_stay_points(visits: DataFrame, k: int, max_metres: float = MAX_STEP_M) -> DataFrame:
     """The ``k`` best-supported stay points, with their ``rank`` and the ``n_users`` behind each."""
     routes = (
-        _routes_per_user(_pairs_of(visits, max_metres))
+        visit_pairs(visits, max_metres)
         .groupBy(*ROUTE)
         .agg(F.sum("n_pairs").alias("support"), F.count("*").alias("n_users"))
     )

@@ -19,7 +19,8 @@ _NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 IS_WELL_FORMED = f"regexp_matches(line, '{_LINE}')"
 IS_EMPTY = r"regexp_full_match(line, '[ \t]*(#(?s:.*))?')"
 IS_SIDE_FILE = r"(contains(file_name, 'SUCCESS') OR regexp_matches(file_name, '\.[cC][rR][cC]$'))"
-IS_LOCATED = "(lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90)"
+# Parquet statistics leave out NaN, so DuckDB may skip a range test alone as always true.
+IS_LOCATED = "(isfinite(lon + lat) AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90)"
 FIELDS = "subject, predicate, object, object_kind, datatype, lang"
 REVIEW_PREDICATES = "('http://poi.example/hasReviewCategory', 'http://poi.example/hasRating')"
 

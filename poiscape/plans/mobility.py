@@ -35,6 +35,11 @@ def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.dwell_quantiles(visits.usable_visits(DataFolder(spark, data_dir).table("visits")))
 
 
+def visit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's routes between nearby places, and how many pairs of long visits took each."""
+    return stays.visit_pairs(DataFolder(spark, data_dir).long_visits())
+
+
 def visit_pairs_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each user contributes to the stay points."""
     return stays.pairs_per_user(DataFolder(spark, data_dir).long_visits())

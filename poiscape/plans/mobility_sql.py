@@ -56,6 +56,10 @@ SELECT floor(lat)::INTEGER AS cell_lat, floor(lon)::INTEGER AS cell_lon,
        list(dwell ORDER BY dwell) AS dwells
 FROM usable WHERE dwell >= 0 GROUP BY ALL"""
 
+VISIT_PAIRS = f"""WITH {VISITS}, {STAY_POINT_TABLES}
+SELECT user_id, lat1, lon1, lat2, lon2, count(*) AS n_pairs, max(distance_m) AS distance_m
+FROM pairs GROUP BY ALL"""
+
 VISIT_PAIRS_PER_USER = f"""WITH {VISITS}, {STAY_POINT_TABLES}
 SELECT user_id, n_long_visits, coalesce(n_pairs, 0) AS n_pairs, coalesce(n_routes, 0) AS n_routes,
        mean_distance_m

@@ -68,6 +68,18 @@ def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pois.dataset_counts(DataFolder(spark, data_dir).merged_graph())
 
 
+def node_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions of the map's nodes, with or without an amenity."""
+    facts = map_pois.node_facts(DataFolder(spark, data_dir).triples("map_lines"))
+    return map_pois.node_coordinates(facts)
+
+
+def node_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amenities of the map's nodes, with or without a position."""
+    facts = map_pois.node_facts(DataFolder(spark, data_dir).triples("map_lines"))
+    return map_pois.node_amenities(facts)
+
+
 def build_map_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's nodes that have a position and an amenity."""
     return map_pois.build_map_pois(DataFolder(spark, data_dir).triples("map_lines"))

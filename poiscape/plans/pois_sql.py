@@ -57,12 +57,12 @@ clustering_input AS (
 
 MAP_TABLES = f"""
 map_graph AS MATERIALIZED {triples("map_lines")},
-map_pois AS MATERIALIZED (
-    SELECT poi_id, lon, lat, amenity
-    FROM ({locations("map_graph", _NODE, "/geom")})
-    JOIN (SELECT {id_in("subject", _NODE)} AS poi_id, object AS amenity FROM map_graph
-          WHERE contains(predicate, 'http://map.example/wiki/Key:amenity')
-            AND object_kind = 'literal') USING (poi_id))"""
+node_locations AS ({locations("map_graph", _NODE, "/geom")}),
+node_amenities AS (
+    SELECT {id_in("subject", _NODE)} AS poi_id, object AS amenity FROM map_graph
+    WHERE contains(predicate, 'http://map.example/wiki/Key:amenity') AND object_kind = 'literal'
+      AND poi_id IS NOT NULL),
+map_pois AS MATERIALIZED (SELECT * FROM node_locations JOIN node_amenities USING (poi_id))"""
 
 POI_COORDINATES = f"WITH {POI_TABLES} SELECT * FROM coordinates"
 
@@ -105,4 +105,8 @@ SELECT count(*) AS n_triples, count(*) FILTER ({_IS_REVIEW_CATEGORY}) AS n_revie
        (SELECT count(*) FROM clustering_input) AS n_pois
 FROM merged"""
 
+NODE_COORDINATES = f"WITH {MAP_TABLES} SELECT * FROM node_locations"
+
+NODE_AMENITIES = f"WITH {MAP_TABLES} SELECT * FROM node_amenities"
+
 BUILD_MAP_POIS = f"WITH {MAP_TABLES} SELECT * FROM map_pois"

@@ -10,7 +10,7 @@ links AS (
     SELECT src, dst, max(similarity) AS weight
     FROM (SELECT src, dst, similarity FROM venue_pairs
           UNION ALL SELECT dst, src, similarity FROM venue_pairs)
-    WHERE src <> dst AND similarity BETWEEN 0 AND 1 GROUP BY src, dst)"""
+    WHERE src <> dst AND isfinite(similarity) AND similarity BETWEEN 0 AND 1 GROUP BY src, dst)"""
 
 JACCARD_PAIRS = f"""WITH {VENUES},
 sets AS (SELECT categories, min(poi_id) AS id, count(*) AS n FROM catalogue GROUP BY categories)

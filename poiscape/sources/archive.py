@@ -2,42 +2,42 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.operators.skew import spread
-from poiscape.sources.files import FileSystem, percent_decode
+from poiscape.sources.files import FileSystem
 from poiscape.workspace import scratch_path
 
-_HIDING_PREFIXES = ("_", ".")
+# The places in a name where a guard keeps Spark from hiding or decompressing the file.
+_NEEDS_GUARD = r"\A(?=[_.]|\z)|(?i)(?<=\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_))\z"
+_GUARD = "~"
 
 
 def unpack_lines(lines: DataFrame) -> str:
     """Lay ``file_name`` and ``line`` rows out as text files, and return their new folder.
 
     Each task writes its own share of a file, into a subfolder of its own, so a huge file is
-    neither shuffled nor funnelled through one task. Characters that would break a path or hide
-    the file from Spark are escaped; :func:`archived_name` restores them.
+    neither shuffled nor funnelled through one task. Ordinary names stay as they are. Others are
+    escaped so that Spark can read them, and :func:`archived_name` restores them.
     """
     spark = lines.sparkSession
     root = scratch_path(spark, "lines")
-    lines.select("file_name", "line").write.partitionBy("file_name").text(
-        f"{root}/parts", compression="none"
-    )
+    name = F.regexp_replace(F.url_encode("file_name"), _NEEDS_GUARD, _GUARD).alias("name")
+    lines.select(name, "line").write.partitionBy("name").text(f"{root}/parts", compression="none")
     files = FileSystem(spark, root)
-    parts = files.glob(f"{root}/parts/file_name=*/part-*")
+    parts = files.glob(f"{root}/parts/name=*/part-*")
     for part in parts:
         _, partition, task = part.rsplit("/", 2)
-        name = partition.removeprefix("file_name=")
-        if name.startswith(_HIDING_PREFIXES):
-            name = f"%{ord(name[0]):02X}{name[1:]}"
-        files.move(part, f"{root}/files/{task}/{name}")
+        files.move(part, f"{root}/files/{task}/{unquote(partition.removeprefix('name='))}")
     return f"{root}/files" if parts else f"{root}/parts"
 
 
 def archived_name(file_name: Column) -> Column:
     """The name that a file of :func:`unpack_lines` has in the table."""
-    return percent_decode(file_name)
+    return F.url_decode(F.btrim(file_name, F.lit(_GUARD)))
 
 
 def unpack_documents(documents: DataFrame) -> str:

@@ -25,6 +25,8 @@ from poiscape.workspace import materialize
 PAGE_ENTRIES = 1_000
 MAX_DOCUMENT_ENTRIES = 100_000
 
+_MAX_FOLDER_NAME = 100
+
 
 def _entries_type(label_type: str) -> str:
     return f"""array<struct<
@@ -150,16 +152,16 @@ def write_export(members: DataFrame, path: str) -> None:
     sized = lookup(members, clusters_by_size(members), ["run_name", "cluster_id"])
     page = F.pmod(F.xxhash64("poi_id"), F.ceil(F.col("cluster_size") / PAGE_ENTRIES))
     pages = sized.groupBy(
-        F.col("run_name").alias("run"),
+        "run_name",
         (F.col("size_rank") - 1).alias("cluster_pos"),
         page.alias("page"),
         "cluster_id",
         "cluster_size",
         "n_clusters",
-    ).agg(_collect_entries())
-    lines = pages.orderBy("run", "cluster_pos", "page").select(
+    ).agg(_collect_entries(), _run_folder())
+    lines = pages.orderBy("run", "run_name", "cluster_pos", "page").select(
         "run",
-        F.col("run").alias("run_name"),
+        "run_name",
         F.col("n_clusters").alias("numOfClusters"),
         F.array("cluster_size").alias("clusterSizes"),
         F.array(F.struct("cluster_pos", "cluster_id", "poi_in_cluster")).alias("clusters"),
@@ -195,14 +197,21 @@ def write_documents(members: DataFrame, path: str, max_entries: int = MAX_DOCUME
         F.struct("cluster_id", "poi_in_cluster").alias("cluster"),
     )
     ordered = F.sort_array(F.collect_list(by_size))
-    documents = clusters.groupBy(F.col("run_name").alias("run")).agg(
+    documents = clusters.groupBy("run_name").agg(
+        _run_folder(),
         F.count("*").alias("numOfClusters"),
         ordered["size"].alias("clusterSizes"),
         ordered["cluster"].alias("clusters"),
     )
-    _write_runs(documents, path)
+    _write_runs(documents.drop("run_name"), path, maxRecordsPerFile=1)
+
+
+def _run_folder() -> Column:
+    """A run's name, reduced to what every file system accepts."""
+    plain = F.regexp_replace("run_name", "[^A-Za-z0-9-]+", "_")
+    return F.substring(plain, 1, _MAX_FOLDER_NAME).alias("run")
 
 
-def _write_runs(lines: DataFrame, path: str) -> None:
-    writer = lines.write.format("json").option("ignoreNullFields", False).partitionBy("run")
-    publish(lines.sparkSession, writer, path)
+def _write_runs(lines: DataFrame, path: str, **options: int) -> None:
+    writer = lines.write.format("json").options(ignoreNullFields=False, **options)
+    publish(lines.sparkSession, writer.partitionBy("run"), path)

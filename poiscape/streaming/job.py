@@ -61,9 +61,9 @@ class StreamingJob(ABC):
         with _state_defaults(self.spark):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process everything that has arrived so far, and return the result."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Start the job, wait until it stops, and return the result."""
+        self.start(stream, every).awaitTermination()
         return self.result()
 
 

@@ -41,10 +41,13 @@ TWINS = {
     pois.enrich_pois: pois_sql.ENRICH_POIS,
     pois.poi_build_audit: pois_sql.POI_BUILD_AUDIT,
     pois.dataset_counts: pois_sql.DATASET_COUNTS,
+    pois.node_coordinates: pois_sql.NODE_COORDINATES,
+    pois.node_amenities: pois_sql.NODE_AMENITIES,
     pois.build_map_pois: pois_sql.BUILD_MAP_POIS,
     mobility.visits_from_triples: mobility_sql.VISITS_FROM_TRIPLES,
     mobility.detect_stay_points: mobility_sql.DETECT_STAY_POINTS,
     mobility.long_visits: mobility_sql.LONG_VISITS,
+    mobility.visit_pairs: mobility_sql.VISIT_PAIRS,
     mobility.visit_pairs_per_user: mobility_sql.VISIT_PAIRS_PER_USER,
     mobility.consecutive_visit_pairs: mobility_sql.CONSECUTIVE_VISIT_PAIRS,
     mobility.stay_points: mobility_sql.STAY_POINTS,
