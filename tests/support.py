@@ -3,19 +3,58 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from poiscape.operators import overlaps, point_tree, skew, stay_points
+from poiscape.sources import cluster_json
 from poiscape.sources.tables import SCHEMAS, table_path
 
 
+@contextmanager
+def everything_crowded() -> Iterator[None]:
+    """Lower every size limit, so that small inputs take the paths that are meant for hot keys."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "TILE_PAIRS", 50)
+        patch.setattr(skew, "BLOCK_ROWS", 7)
+        patch.setattr(point_tree, "LEAF_POINTS", 4)
+        patch.setattr(stay_points, "BUSY_EVENTS", 100)
+        patch.setattr(overlaps, "NARROW_LABELS", 3)
+        patch.setattr(cluster_json, "PAGE_ENTRIES", 5)
+        yield
+
+
+@contextmanager
+def sql_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def write_lines(path: Path, lines: Iterable[str]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The lines of all part files below a folder, in the order of their paths."""
+    texts = (path.read_bytes().decode() for path in sorted(folder.rglob("part-*")))
+    return [line for text in texts for line in text.split("\n")[:-1]]
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
