@@ -16,6 +16,9 @@ from poiscape.operators.skew import numbered
 
 WORD_VECTOR_SIZE = 100
 SEED = 1
+# Word2Vec counts words in 32 bits. A larger catalogue is learned from a sample of this size plus
+# every distinct set, so that no label is lost; all of its POIs are still encoded.
+MAX_SENTENCES = 10**9
 
 _EPOCHS = 3
 _STEP_SIZE = 0.1
@@ -61,7 +64,11 @@ class LabelVectors:
         n_sentences = self._sentences.count()
         if n_sentences == 0:
             return None
-        cores = self._sentences.sparkSession.sparkContext.defaultParallelism
+        sentences = self._sentences
+        if n_sentences > MAX_SENTENCES:
+            thinned = sentences.sample(MAX_SENTENCES / n_sentences, seed)
+            sentences = thinned.union(sentences.distinct())
+        cores = sentences.sparkSession.sparkContext.defaultParallelism
         return Word2Vec(
             inputCol="categories",
             outputCol="features",
@@ -71,7 +78,7 @@ class LabelVectors:
             stepSize=_STEP_SIZE,
             numPartitions=min(cores, math.ceil(n_sentences / _MIN_SENTENCES_PER_PARTITION)),
             seed=seed,
-        ).fit(self._sentences)
+        ).fit(sentences)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``features``: the mean of the vectors of each row's ``categories``."""

@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     parents: list[DataFrame] = []
     while not parents or not edges.isEmpty():
         ranges = both_ways(edges.select("src", "dst")).repartitionByRange("src", "dst")
-        groups = ranges.sortWithinPartitions("src").mapInArrow(
+        # In a fixed order, a task that is run again forms the same groups.
+        groups = ranges.sortWithinPartitions("src", "dst").mapInArrow(
             _merge_locally(salt=len(parents)), "vertex long, root long"
         )
         roots = as_table(groups.groupBy("vertex").agg(F.collect_set("root").alias("roots")))

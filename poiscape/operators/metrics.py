@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import set_label
-from poiscape.operators.skew import lookup
+from poiscape.operators.skew import lookup, tiled_join
 from poiscape.workspace import materialize
 
 # The F-score counts recall this many times as much as precision.
@@ -181,5 +181,5 @@ def run_agreement(members: DataFrame) -> DataFrame:
     first = assignments.toDF("poi_id", "run_a", "cluster_id")
     second = assignments.toDF("poi_id", "run_b", "label")
     per = ["run_a", "run_b"]
-    shared = first.join(second, "poi_id").where(F.col("run_a") < F.col("run_b"))
+    shared = tiled_join(first, second, ["poi_id"]).where(F.col("run_a") < F.col("run_b"))
     return scores(shared.groupBy(*per, "cluster_id", "label").agg(F.count("*").alias("n")), per)

@@ -105,51 +105,53 @@ class OverlapSums:
         on: Sequence[str] = (),
         own_share: Column | None = None,
     ) -> None:
-        self._kernel = kernel
         self._on = list(on)
         self._asked_columns = asked.columns
         held = held.select(*on, F.col("categories").alias("other_categories"))
-        # A direct link leads to one whole set, and brings its own factor.
-        direct = wide_pairs(asked, held, on).select(
-            *asked.columns,
-            F.col("other_categories").alias("subset"),
-            pair_value(kernel).alias("factor"),
+        # A link has one factor for each size of held set. A link to one whole set has just one.
+        links = with_subsets(asked).withColumn("factors", _newton_factors(kernel))
+        links = links.union(
+            wide_pairs(asked, held, on).select(
+                *asked.columns, _whole_set("other_categories"), F.array(pair_value(kernel))
+            )
         )
         if own_share is not None:
-            direct = direct.union(asked.select("*", F.col("categories").alias("subset"), own_share))
-        links = with_subsets(asked).unionByName(direct, allowMissingColumns=True)
-        self._links = materialize(links.withColumn("is_direct", F.col("factor").isNotNull()))
+            links = links.union(asked.select("*", _whole_set("categories"), F.array(own_share)))
+        self._links = materialize(links.hint("rebalance"))
 
     def of(self, held: DataFrame, **weights: Column) -> DataFrame:
         """The asked rows that overlap any of ``held``, with one sum for each named weighting."""
-        held = held.select(*self._on, "categories", *(w.alias(name) for name, w in weights.items()))
-        # Mask 0 stands for the whole set, as the end of direct links.
-        last_mask = F.when(is_narrow(), _full_mask("categories")).otherwise(0)
-        is_direct = F.col("mask") == 0
+        masks = F.sequence(F.lit(0), F.when(is_narrow(), _full_mask("categories")).otherwise(0))
+        is_part = F.col("mask") > 0
+        subset = F.when(is_part, _masked("categories")).otherwise(_whole_set("categories"))
+        size = F.when(is_part, F.size("categories")).otherwise(0)
         totals = (
-            held.withColumn("mask", F.explode(F.sequence(F.lit(0), last_mask)))
-            .groupBy(
-                *self._on,
-                F.when(is_direct, F.col("categories")).otherwise(_masked("categories")).alias("subset"),
-                is_direct.alias("is_direct"),
-                F.size("categories").alias("other_size"),
-            )
-            .agg(*(F.sum(name).alias(name) for name in weights))
+            held.select("*", F.explode(masks).alias("mask"))
+            .groupBy(*self._on, subset.alias("subset"), size.alias("size"))
+            .agg(F.struct(*(F.sum(w).alias(name) for name, w in weights.items())).alias("totals"))
         )
-        factor = F.coalesce("factor", self._subset_factor())
+        factor = F.col("factors")[F.col("size")]
         return (
-            self._links.join(totals, [*self._on, "subset", "is_direct"])
+            self._links.join(totals, [*self._on, "subset"])
             .groupBy(*self._asked_columns)
-            .agg(*(F.sum(factor * F.col(name)).alias(name) for name in weights))
+            .agg(*(F.sum(factor * F.col("totals")[name]).alias(name) for name in weights))
         )
 
-    def _subset_factor(self) -> Column:
-        def difference(order: int, size: int, other_size: int) -> float:
-            return sum(
-                (-1) ** (order - shared) * comb(order, shared) * self._kernel(shared, size, other_size)
-                for shared in range(1, min(order, size, other_size) + 1)
-            )
 
-        base = NARROW_LABELS + 1
-        table = number_array([difference(*sizes) for sizes in product(range(base), repeat=3)])
-        return table[(F.size("subset") * base + F.size("categories")) * base + F.col("other_size")]
+def _whole_set(categories: str) -> Column:
+    """A key for just this set. The null keeps it apart from the subset with the same labels."""
+    return F.concat(categories, F.array(F.lit(None).cast("string")))
+
+
+def _newton_factors(kernel: Kernel) -> Column:
+    """The factors of a row of :func:`with_subsets`, indexed by the size of the other set."""
+
+    def difference(order: int, size: int, other_size: int) -> float:
+        return sum(
+            (-1) ** (order - shared) * comb(order, shared) * kernel(shared, size, other_size)
+            for shared in range(1, min(order, size, other_size) + 1)
+        )
+
+    base = NARROW_LABELS + 1
+    table = number_array([difference(*sizes) for sizes in product(range(base), repeat=3)])
+    return F.slice(table, (F.size("subset") * base + F.size("categories")) * base + 1, base)

@@ -130,30 +130,35 @@ def partial_reviews(facts: DataFrame) -> DataFrame:
     )
 
 
-def is_complete_review() -> Column:
-    """A review counts once it has both a category and a rating."""
-    return (F.size("categories") > 0) & F.col("rating").isNotNull()
+def _is_complete(categories: str, rating: str) -> Column:
+    return (F.size(categories) > 0) & F.col(rating).isNotNull()
 
 
 def poi_reviews(facts: DataFrame) -> DataFrame:
     """The review ``categories`` and highest ``rating`` of each POI that has both."""
-    return partial_reviews(facts).where(is_complete_review())
+    return partial_reviews(facts).where(_is_complete("categories", "rating"))
 
 
-def enrich_pois(pois: DataFrame, reviews: DataFrame, keep_unreviewed: bool = False) -> DataFrame:
-    """Add the reviews' categories to POIs and take their rating; ``reviewed`` marks those."""
-    renamed = reviews.select("poi_id", F.struct("categories", "rating").alias("review"))
+def apply_review(pois: DataFrame) -> DataFrame:
+    """Where the struct ``review`` is complete, add its categories and take its rating."""
+    reviewed = _is_complete("review.categories", "review.rating")
     both = F.sort_array(F.array_union("categories", "review.categories"))
-    return pois.join(renamed, "poi_id", "left" if keep_unreviewed else "inner").select(
-        "poi_id",
-        "lon",
-        "lat",
-        F.coalesce(both, "categories").alias("categories"),
-        F.coalesce("review.rating", "rating").alias("rating"),
-        F.col("review").isNotNull().alias("reviewed"),
+    return pois.withColumns(
+        {
+            "categories": F.when(reviewed, both).otherwise(F.col("categories")),
+            "rating": F.when(reviewed, F.col("review.rating")).otherwise(F.col("rating")),
+            "reviewed": reviewed,
+        }
     )
 
 
+def enrich_pois(pois: DataFrame, reviews: DataFrame, keep_unreviewed: bool = False) -> DataFrame:
+    """Add the reviews' categories to POIs and take their rating; ``reviewed`` marks those."""
+    reviews = reviews.select("poi_id", F.struct("categories", "rating").alias("review"))
+    joined = pois.join(reviews, "poi_id", "left" if keep_unreviewed else "inner")
+    return apply_review(joined).drop("review")
+
+
 def reviewed_pois(facts: DataFrame) -> DataFrame:
     """The POIs that clustering starts from: the reviewed ones, or all if there is no review."""
     reviews = materialize(poi_reviews(facts))

@@ -23,8 +23,9 @@ from poiscape.workspace import materialize
 ITERATIONS = 5
 
 _ITERATIONS_PER_PLAN = 5
-# Differences below this relative size are floating-point noise.
-_NOISE = 1e-9
+# A degree, or a relative spread of the scores, below these sizes is floating-point noise.
+_MIN_DEGREE = 1e-9
+_MIN_SPREAD = 1e-12
 # Scores are binned this finely per standard deviation, and more coarsely far from the mean.
 _BINS_PER_UNIT = 64
 
@@ -52,7 +53,7 @@ def category_scores(sets: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """
     n = F.col("n")
     sums = OverlapSums(sets, sets, jaccard_of_sizes, own_share=-1 / n)
-    degree = F.when(F.col("degree") > _NOISE, F.col("degree")).otherwise(0.0)
+    degree = F.when(F.col("degree") > _MIN_DEGREE, F.col("degree")).otherwise(0.0)
 
     def sum_neighbours(scores: DataFrame) -> DataFrame:
         return sums.of(scores, degree=n, total=n * F.col("score")).withColumn("degree", degree)
@@ -92,7 +93,7 @@ def cluster_scores(scores: DataFrame, k: int) -> DataFrame:
     weight = F.sum(n)
     mean = scores.agg(F.sum(n * score) / weight).first()[0] or 0.0
     spread = scores.agg(F.sqrt(F.sum(n * F.pow(score - mean, 2)) / weight)).first()[0] or 0.0
-    if spread <= _NOISE * abs(mean):
+    if spread <= _MIN_SPREAD * abs(mean):
         return scores.withColumn("cluster_id", F.lit(0))
     standard = (score - mean) / spread
     bin_ = F.floor(F.asinh(standard) * _BINS_PER_UNIT)

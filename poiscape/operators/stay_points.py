@@ -26,43 +26,42 @@ MAX_STEP_M = 1_500
 # Steps between visits are measured on a slightly larger sphere than other distances.
 STEP_EARTH_RADIUS_M = 6_372_800.0
 
-# The timeline of a user with more starts and ends than this is cut into days.
-BUSY_EVENTS = 8_192
+# The timeline of a user with more visits than this is cut into days.
+BUSY_VISITS = 4_096
+# A user with more places than this makes it worthwhile to look for places that are visited once.
+MANY_PLACES = 512
+
+_PER_USER = ("user_id",)
 _DAY_SECONDS = 86_400
 _ALL_TIME = -(2**62)
 
 
-def visit_events(visits: DataFrame, per: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Two rows per visit: one that ``starts`` and one that ``ends`` at the second ``tick``."""
-
-    def event(time: str, ends: int) -> Column:
-        return F.struct(
-            F.unix_seconds(time).alias("tick"),
-            F.lit(ends).cast("long").alias("ends"),
-            F.lit(1 - ends).cast("long").alias("starts"),
-        )
-
-    both = F.inline(F.array(event("start_ts", ends=0), event("end_ts", ends=1)))
-    return visits.select(*per, "lat", "lon", both)
-
-
 def count_pairs(
-    events: DataFrame, max_metres: float = MAX_STEP_M, per: Sequence[str] = ("user_id",)
+    visits: DataFrame,
+    max_metres: float = MAX_STEP_M,
+    *,
+    per: Sequence[str] = _PER_USER,
+    weight: Column | int = 1,
+    involving: Column | None = None,
 ) -> DataFrame:
     """Count the pairs on each route without listing them.
 
     The work is done per place rather than per visit: nearby places of a user are joined, and one
     pass over their merged timelines counts the ends at the first that precede each start at the
     second. Rows hold ``per``, the route, ``distance_m`` and ``n_pairs``. A route can have several
-    rows, some with no pairs, so sum them. ``events`` is read more than once.
+    rows, some with no pairs, so sum them.
+
+    A row of ``visits`` stands for ``weight`` visits, and is read more than once. With
+    ``involving``, only pairs in which at least one visit meets that condition are counted.
     """
-    timelines = materialize(_timelines(events, per))
-    block = [*per, "period"]
+    busy = as_table(visits.groupBy(*per).count().where(F.col("count") > BUSY_VISITS).select(*per))
+    events = visits.select(*per, "lat", "lon", _events(F.lit(weight), involving))
+    timelines = materialize(_timelines(events, busy))
     routes = radius_join(
         timelines.where(F.size("ends") > 0).drop("starts"),
         timelines.where(F.size("starts") > 0).drop("ends"),
         max_metres,
-        on=block,
+        on=[*per, "lane", "period"],
         inclusive=True,
         earth_radius=STEP_EARTH_RADIUS_M,
     ).withColumnsRenamed(dict(zip(("lat", "lon", "other_lat", "other_lon"), ROUTE)))
@@ -71,35 +70,56 @@ def count_pairs(
     )
 
 
-def _timelines(events: DataFrame, per: Sequence[str]) -> DataFrame:
+def _events(weight: Column, involving: Column | None) -> Column:
+    """A generator of a visit's ``starts`` and ``ends``, each at the second ``tick``.
+
+    Events only meet within a ``lane``. An involved visit ends in lane 0, where all visits start.
+    Any other visit ends in lane 1, where only the involved ones start.
+    """
+
+    def event(lane: int, time: str, ends: Column | int, starts: Column | int) -> Column:
+        return F.struct(
+            F.lit(lane).alias("lane"),
+            F.unix_seconds(time).alias("tick"),
+            F.lit(ends).cast("long").alias("ends"),
+            F.lit(starts).cast("long").alias("starts"),
+        )
+
+    start = [event(lane, "start_ts", 0, weight) for lane in (0, 1)]
+    end = [event(lane, "end_ts", weight, 0) for lane in (0, 1)]
+    if involving is None:
+        return F.inline(F.array(start[0], end[0]))
+    return F.inline(F.when(involving, F.array(*start, end[0])).otherwise(F.array(start[0], end[1])))
+
+
+def _timelines(events: DataFrame, busy: DataFrame) -> DataFrame:
     """The sorted ``ends`` and ``starts`` of each user, place and ``period``, of bounded length.
 
     Most users have one period. A busy user has one per day, with events counted by the second,
     which finds the pairs within a day; and one more with events counted by the day, which finds
     the pairs across days. So no array grows with the number of visits.
     """
-    per = list(per)
-    busy = as_table(events.groupBy(*per).count().where(F.col("count") > BUSY_EVENTS).select(*per))
     day, all_time = F.floor(F.col("tick") / _DAY_SECONDS), F.lit(_ALL_TIME)
     clocks = F.array(
         F.struct(day.alias("period"), F.col("tick")),
         F.struct(all_time.alias("period"), day.alias("tick")),
     )
-    place = [*per, "period", "lat", "lon"]
+    place = [*busy.columns, "lane", "lat", "lon"]
+    single = events.join(busy, busy.columns, "left_anti").withColumn("period", all_time)
     counted = (
-        events.join(busy, per, "left_semi")
-        .select(*per, "lat", "lon", "ends", "starts", F.inline(clocks))
-        .groupBy(*place, "tick", (F.col("ends") > 0).alias("is_end"))
+        events.join(busy, busy.columns, "left_semi")
+        .select(*place, "ends", "starts", F.inline(clocks))
+        .groupBy(*place, "period", "tick", (F.col("ends") > 0).alias("is_end"))
         .agg(F.sum("ends").alias("ends"), F.sum("starts").alias("starts"))
         .drop("is_end")
     )
-    ticks = events.join(busy, per, "left_anti").withColumn("period", all_time).unionByName(counted)
 
     def timeline(kind: str) -> Column:
         event = F.when(F.col(kind) > 0, F.struct("tick", "ends", "starts"))
         return F.sort_array(F.collect_list(event)).alias(kind)
 
-    return ticks.groupBy(*place).agg(timeline("ends"), timeline("starts"))
+    ticks = single.unionByName(counted)
+    return ticks.groupBy(*place, "period").agg(timeline("ends"), timeline("starts"))
 
 
 def _ends_before_starts() -> Column:
@@ -116,8 +136,25 @@ def _ends_before_starts() -> Column:
     return F.aggregate(F.sort_array(F.concat("ends", "starts")), nothing, step)["pairs"]
 
 
-def _pairs_of(visits: DataFrame, max_metres: float) -> DataFrame:
-    return count_pairs(visit_events(materialize(visits.select(*VISIT_COLUMNS))), max_metres)
+def _stored(visits: DataFrame) -> DataFrame:
+    return materialize(visits.select(*VISIT_COLUMNS))
+
+
+def _repeatable_pairs(
+    visits: DataFrame, max_metres: float, per: Sequence[str] = _PER_USER
+) -> DataFrame:
+    """Count at least the pairs on routes that can become stay points.
+
+    A route between two positions that are each visited once has at most one pair. Leaving those
+    out keeps a long raw GPS track, whose positions never repeat, from being paired with itself.
+    """
+    n_places = F.approx_count_distinct(F.xxhash64("lat", "lon"), rsd=0.2).alias("n_places")
+    if visits.groupBy("user_id").agg(n_places).where(F.col("n_places") > MANY_PLACES).isEmpty():
+        return count_pairs(visits, max_metres, per=per)
+    place = [name for name in (*per, "lat", "lon") if name != "user_id"]
+    repeated = visits.groupBy(*place).count().where(F.col("count") > 1)
+    marked = materialize(lookup(visits, repeated, place, "left"))
+    return count_pairs(marked, max_metres, per=per, involving=F.col("count").isNotNull())
 
 
 def _routes_per_user(pairs: DataFrame) -> DataFrame:
@@ -129,7 +166,7 @@ def _routes_per_user(pairs: DataFrame) -> DataFrame:
 
 def visit_pairs(visits: DataFrame, max_metres: float = MAX_STEP_M) -> DataFrame:
     """All pairs of long visits, stated once per user and route, with their number ``n_pairs``."""
-    return _routes_per_user(_pairs_of(visits, max_metres))
+    return _routes_per_user(count_pairs(_stored(visits), max_metres))
 
 
 def supported(routes: DataFrame) -> DataFrame:
@@ -144,7 +181,7 @@ def supported(routes: DataFrame) -> DataFrame:
 
 def stay_points(visits: DataFrame, max_metres: float = MAX_STEP_M) -> DataFrame:
     """Stay points from pairing each long visit with every later one of its user."""
-    pairs = _pairs_of(visits, max_metres)
+    pairs = _repeatable_pairs(_stored(visits), max_metres)
     return supported(pairs.groupBy(*ROUTE).agg(F.sum("n_pairs").alias("support")))
 
 
@@ -156,7 +193,7 @@ def by_support() -> list[Column]:
 def top_stay_points(visits: DataFrame, k: int, max_metres: float = MAX_STEP_M) -> DataFrame:
     """The ``k`` best-supported stay points, with their ``rank`` and the ``n_users`` behind each."""
     routes = (
-        visit_pairs(visits, max_metres)
+        _routes_per_user(_repeatable_pairs(_stored(visits), max_metres))
         .groupBy(*ROUTE)
         .agg(F.sum("n_pairs").alias("support"), F.count("*").alias("n_users"))
     )
@@ -166,10 +203,10 @@ def top_stay_points(visits: DataFrame, k: int, max_metres: float = MAX_STEP_M) -
 
 def pairs_per_user(visits: DataFrame, max_metres: float = MAX_STEP_M) -> DataFrame:
     """Per user: long visits, pairs, distinct routes and the mean distance over the pairs."""
-    visits = materialize(visits.select(*VISIT_COLUMNS))
+    visits = _stored(visits)
     n_pairs = F.col("n_pairs")
     moves = (
-        _routes_per_user(count_pairs(visit_events(visits), max_metres))
+        _routes_per_user(count_pairs(visits, max_metres))
         .groupBy("user_id")
         .agg(
             F.sum(n_pairs).alias("n_pairs"),
@@ -187,12 +224,10 @@ def threshold_sweep(visits: DataFrame, minutes: Sequence[int], metres: Sequence[
     Pairs are counted once per dwell, at the largest distance; smaller distances are filters.
     """
     minutes, metres = sorted(set(minutes)), sorted(set(metres))
-    visits = materialize(long_visits(visits, minutes[0]).select(*VISIT_COLUMNS))
-    per_dwell = visits.withColumn("min_minutes", F.explode(F.lit(minutes)))
-    per = ["min_minutes", "user_id"]
-    events = visit_events(long_visits(per_dwell, F.col("min_minutes")), per)
+    per_dwell = _stored(visits).withColumn("min_minutes", F.explode(F.lit(minutes)))
+    per_dwell = long_visits(per_dwell, F.col("min_minutes"))
     routes = (
-        count_pairs(events, metres[-1], per)
+        _repeatable_pairs(per_dwell, metres[-1], ["min_minutes", "user_id"])
         .groupBy("min_minutes", *ROUTE)
         .agg(F.sum("n_pairs").alias("support"), F.max("distance_m").alias("distance_m"))
     )

@@ -16,6 +16,7 @@ from poiscape.workspace import materialize
 
 # A sketch counts exactly up to 2**14 values, and with a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
+_SKETCH_MERGERS = 512
 
 
 def match_triples(
@@ -70,15 +71,21 @@ def profile_predicates(triples: DataFrame, per: Sequence[str] = ()) -> DataFrame
     Only sketches are shuffled. A theta sketch depends on the set of values alone, so neither
     repeats nor the order or partitioning of the input move an estimate.
     """
-
-    def estimate(field: str) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(field), _SKETCH_BITS))
-
-    return triples.groupBy(*per, "predicate").agg(
-        F.count("*").alias("n_triples"),
-        estimate("subject").alias("approx_subjects"),
-        estimate("object").alias("approx_objects"),
+    fields = ("subject", "object")
+    # Merging in two steps keeps one task from reading every task's sketch of a common predicate.
+    partial = (
+        triples.withColumn("share", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy(*per, "predicate", "share")
+        .agg(
+            F.count("*").alias("n_triples"),
+            *(F.theta_sketch_agg(F.xxhash64(field), _SKETCH_BITS).alias(field) for field in fields),
+        )
     )
+    estimates = [
+        F.theta_sketch_estimate(F.theta_union_agg(field, _SKETCH_BITS)).alias(f"approx_{field}s")
+        for field in fields
+    ]
+    return partial.groupBy(*per, "predicate").agg(F.sum("n_triples").alias("n_triples"), *estimates)
 
 
 def check_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

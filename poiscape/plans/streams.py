@@ -20,13 +20,13 @@ BATCHES = 3
 
 def stream_ingest_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The POI dump, loaded as it arrives into a table without repeats."""
-    lines = replay(DataFolder(spark, data_dir).table("poi_lines"), "line_id", BATCHES)
+    lines = replay(DataFolder(spark, data_dir).table("poi_lines"), BATCHES)
     return TripleIngest(spark, scratch_path(spark, "ingest")).run(lines)
 
 
 def stream_visit_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit dump's visits, assembled as their triples arrive."""
-    lines = replay(DataFolder(spark, data_dir).table("visit_lines"), "line_id", BATCHES)
+    lines = replay(DataFolder(spark, data_dir).table("visit_lines"), BATCHES)
     return VisitAssembly(spark, scratch_path(spark, "assembly")).run(lines)
 
 
@@ -35,12 +35,12 @@ def stream_review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     job = ReviewUpsert(spark, scratch_path(spark, "reviews"))
     job.initialize(data.triples("poi_lines"))
-    return job.run(replay(data.table("review_lines"), "line_id", BATCHES))
+    return job.run(replay(data.table("review_lines"), BATCHES))
 
 
 def stream_stay_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit feed's stay points, updated batch by batch."""
-    feed = replay(DataFolder(spark, data_dir).table("visits"), "received_ts", BATCHES)
+    feed = replay(DataFolder(spark, data_dir).table("visits"), BATCHES)
     return StayPointUpdates(spark, scratch_path(spark, "stay-points")).run(feed)
 
 
@@ -48,11 +48,11 @@ def stream_target_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily visits and visitors near each candidate site, updated batch by batch."""
     data = DataFolder(spark, data_dir)
     job = TargetFootfall(spark, scratch_path(spark, "footfall"), data.targets())
-    return job.run(replay(data.table("visits"), "received_ts", BATCHES))
+    return job.run(replay(data.table("visits"), BATCHES))
 
 
 def stream_neighbourhood_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surroundings of each candidate site, answered as it is submitted."""
     data = DataFolder(spark, data_dir)
     job = TargetReports(spark, scratch_path(spark, "reports"), AmenityMap(data.map_pois()))
-    return job.run(replay(data.table("site_targets"), "target_id", BATCHES))
+    return job.run(replay(data.table("site_targets"), BATCHES))

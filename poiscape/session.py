@@ -15,6 +15,7 @@ _STARTUP_SETTINGS = {
 
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

@@ -5,22 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poiscape.functions.categories import collect_union
+from poiscape.functions.categories import category_set, no_labels
 from poiscape.functions.geo import is_located
 from poiscape.functions.ntriples import TRIPLE_FIELDS
 from poiscape.operators.pois import (
+    REVIEW_KINDS,
+    apply_review,
     build_pois,
-    enrich_pois,
-    is_complete_review,
     partial_reviews,
     poi_facts,
 )
 from poiscape.operators.triples import review_triples
 from poiscape.operators.visits import partial_visits
-from poiscape.sources.files import FileSystem, publish
 from poiscape.sources.ntriples import parse_dump
 from poiscape.streaming.job import StreamingJob, first_arrivals
-from poiscape.streaming.tables import StoredTable
+from poiscape.streaming.tables import INITIAL_BATCH
 from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from poiscape.workspace import as_table, materialize
 
@@ -31,7 +30,7 @@ class TripleIngest(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = ", ".join(f"{field} string" for field in TRIPLE_FIELDS)
-        self._triples = StoredTable(spark, f"{folder}/triples", schema)
+        self._triples = self.table("triples", schema)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(parse_dump(stream))
@@ -60,7 +59,7 @@ class VisitAssembly(StreamingJob):
     ) -> None:
         super().__init__(spark, folder)
         self._vocabulary = vocabulary
-        self._visits = StoredTable(spark, f"{folder}/visits", self._SCHEMA, key=["subject"])
+        self._visits = self.table("visits", self._SCHEMA, key=["subject"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return partial_visits(parse_dump(stream), self._vocabulary).dropna()
@@ -75,57 +74,51 @@ class VisitAssembly(StreamingJob):
 class ReviewUpsert(StreamingJob):
     """Merge arriving review categories and ratings into a stored POI table.
 
-    Call :meth:`initialize` once, before the first start. The stream's state holds each POI's review
-    so far, so a batch only rewrites the POIs it has news about. Unreviewed POIs stay as they are.
+    Call :meth:`initialize` before the first start. Each stored POI carries its review so far, which
+    takes effect once it has both a category and a rating. Reviews of unknown POIs are ignored.
     """
 
-    _REVIEW = "poi_id long, categories array<string>, rating double"
-    _POI = "poi_id long, lon double, lat double, categories array<string>, rating double"
+    output_mode = "append"
+
+    _SCHEMA = (
+        "poi_id long, lon double, lat double, categories array<string>, rating double, "
+        "reviewed boolean, review struct<categories: array<string>, rating: double>"
+    )
 
     def __init__(
         self, spark: SparkSession, folder: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
     ) -> None:
         super().__init__(spark, folder)
         self._vocabulary = vocabulary
-        self._pois_path = f"{folder}/initial_pois"
-        self._reviews_path = f"{folder}/initial_reviews"
-        self._reviewed = StoredTable(
-            spark, f"{folder}/reviewed_pois", f"{self._POI}, reviewed boolean", key=["poi_id"]
-        )
+        self._pois = self.table("pois", self._SCHEMA, key=["poi_id"])
 
     def initialize(self, poi_triples: DataFrame) -> None:
-        """Store the POIs of a dump, and any review facts in it, unless that was done before."""
-        if FileSystem(self.spark, self.folder).exists(f"{self._pois_path}/_SUCCESS"):
+        """Store the POIs of a dump, with any review facts in it, unless that was done before."""
+        if self._pois.exists():
             return
         facts = materialize(poi_facts(poi_triples, self._vocabulary))
-        publish(self.spark, partial_reviews(facts).write.format("parquet"), self._reviews_path)
-        publish(self.spark, build_pois(facts).write.format("parquet"), self._pois_path)
-
-    def _initial(self) -> tuple[DataFrame, DataFrame]:
-        return (
-            self.spark.read.schema(self._POI).parquet(self._pois_path),
-            self.spark.read.schema(self._REVIEW).parquet(self._reviews_path),
-        )
+        no_review = F.struct(no_labels().alias("categories"), F.lit(None).alias("rating"))
+        pois = build_pois(facts).withColumn("review", no_review)
+        self._pois.write(self._merged(pois, partial_reviews(facts)), INITIAL_BATCH)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         triples = review_triples(parse_dump(stream), self._vocabulary)
-        return partial_reviews(poi_facts(triples, self._vocabulary))
+        return poi_facts(triples, self._vocabulary, REVIEW_KINDS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch = as_table(batch, self.spark)
-        pois, initial_reviews = self._initial()
-        reviews = (
-            batch.unionByName(initial_reviews.join(batch, "poi_id", "left_semi"))
-            .groupBy("poi_id")
-            .agg(
-                collect_union(F.col("categories")).alias("categories"),
-                F.max("rating").alias("rating"),
-            )
+        news = as_table(partial_reviews(batch), self.spark)
+        touched = self._pois.read(batch_id, news.select("poi_id"))
+        self._pois.write(self._merged(touched, news), batch_id)
+
+    @staticmethod
+    def _merged(pois: DataFrame, news: DataFrame) -> DataFrame:
+        news = news.select("poi_id", F.struct("categories", "rating").alias("news"))
+        labels = F.concat("review.categories", F.coalesce("news.categories", no_labels()))
+        review = F.struct(
+            category_set(labels).alias("categories"),
+            F.greatest("review.rating", "news.rating").alias("rating"),
         )
-        self._reviewed.write(enrich_pois(pois, reviews.where(is_complete_review())), batch_id)
+        return apply_review(pois.join(news, "poi_id", "left").withColumn("review", review))
 
     def result(self) -> DataFrame:
-        pois, initial_reviews = self._initial()
-        initial = enrich_pois(pois, initial_reviews.where(is_complete_review()), True)
-        updated = self._reviewed.read()
-        return initial.join(updated, "poi_id", "left_anti").unionByName(updated)
+        return self._pois.read().drop("review")

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from poiscape.sources.files import FileSystem
 from poiscape.sources.ntriples import read_lines
 from poiscape.workspace import scratch_path
 
 FILES_PER_BATCH = 1_000
 
+_MIN_FILES_PER_BATCH = 4
+
 
 def watch_lines(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
@@ -26,14 +31,14 @@ def watch_parquet(
     return reader.parquet(path)
 
 
-def replay(table: DataFrame, arrival: str, batches: int) -> DataFrame:
-    """Feed a stored table through a streaming job, as for a backfill.
+def replay(table: DataFrame, batches: int) -> DataFrame:
+    """Feed a stored table through a streaming job in about ``batches`` steps, as for a backfill.
 
-    The table is cut into files by ranges of its ``arrival`` column. Their number grows with the
-    table, and they are read in ``batches`` micro-batches.
+    Each task cuts its own part of the table into files, so nothing is shuffled.
     """
     spark = table.sparkSession
     inbox = scratch_path(spark, "inbox")
-    files_per_batch = max(table.rdd.getNumPartitions(), 1)
-    table.repartitionByRange(batches * files_per_batch, arrival).write.parquet(inbox)
-    return watch_parquet(spark, inbox, table.schema, files_per_batch)
+    n_files = batches * max(table.rdd.getNumPartitions(), _MIN_FILES_PER_BATCH)
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(inbox)
+    n_written = len(FileSystem(spark, inbox).glob(f"{inbox}/part-*"))
+    return watch_parquet(spark, inbox, table.schema, max(math.ceil(n_written / batches), 1))

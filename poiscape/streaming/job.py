@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from poiscape.streaming.tables import StoredTable
+
 # No input is ever too late for these jobs, so their state has no watermark and must live on disk.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,6 +34,10 @@ class StreamingJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
+        """One of the job's tables."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
+
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming part: from input rows to what each batch has to store."""

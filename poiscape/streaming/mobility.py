@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from poiscape.functions.geo import is_located
 from poiscape.operators.neighbourhoods import RADIUS_M
 from poiscape.operators.spatial import radius_join
-from poiscape.operators.stay_points import MAX_STEP_M, ROUTE, count_pairs, supported, visit_events
+from poiscape.operators.stay_points import MAX_STEP_M, ROUTE, count_pairs, supported
 from poiscape.operators.visits import MIN_DWELL_MINUTES, long_visits, usable_deliveries
 from poiscape.streaming.job import StreamingJob, first_arrivals
-from poiscape.streaming.tables import StoredTable
 from poiscape.workspace import as_table, materialize
 
 _DAY_SECONDS = 86_400
@@ -20,12 +19,14 @@ _DAY_SECONDS = 86_400
 class StayPointUpdates(StreamingJob):
     """Keep a stay point table up to date as visits arrive.
 
-    Support only grows, so a batch adds just the pairs that involve one of its visits: a new visit
-    before any visit of its user, or an older visit before a new one.
+    Support only grows, so a batch adds just the pairs that involve one of its visits. It reads
+    single visits only as far back as its own earliest one. All that ended before then precede the
+    whole batch, and are known from a running count per user and place.
     """
 
-    _ROUTE = ", ".join(f"{name} double" for name in ROUTE)
-    _VISIT = "user_id string, lat double, lon double, start_ts timestamp, end_ts timestamp"
+    _PLACE = ("user_id", "lat", "lon")
+    _PLACE_SCHEMA = "user_id string, lat double, lon double"
+    _ROUTE_SCHEMA = ", ".join(f"{name} double" for name in ROUTE)
 
     def __init__(
         self,
@@ -37,50 +38,56 @@ class StayPointUpdates(StreamingJob):
         super().__init__(spark, folder)
         self._min_minutes = min_minutes
         self._max_metres = max_metres
-        self._visits = StoredTable(spark, f"{folder}/visits", self._VISIT)
+        times = "start_ts timestamp, end_ts timestamp, end_second long"
+        self._visits = self.table("visits", f"{self._PLACE_SCHEMA}, {times}")
+        self._places = self.table("places", f"{self._PLACE_SCHEMA}, n long", self._PLACE)
         # Routes with a single pair are stored too, as the next pair makes them stay points.
-        self._routes = StoredTable(spark, f"{folder}/routes", f"{self._ROUTE}, support long", ROUTE)
+        self._points = self.table("stay_points", f"{self._ROUTE_SCHEMA}, support long", ROUTE)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(long_visits(usable_deliveries(stream), self._min_minutes))
+        visits = first_arrivals(long_visits(usable_deliveries(stream), self._min_minutes))
+        # Spark's Parquet timestamps have no statistics, so old files are skipped by this number.
+        return visits.withColumn("end_second", F.unix_seconds("end_ts"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._visits.write(batch, batch_id)
-        old = self._visits.read(before=batch_id, matching=new.select("user_id").distinct())
-        events = visit_events(
-            new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False))),
-            ["user_id", "is_new"],
+        new = self._visits.write(batch, batch_id).withColumn("n", F.lit(1))
+        visits = new.withColumn("is_new", F.lit(True)).unionByName(
+            self._history(new, batch_id), allowMissingColumns=True
         )
-        # The two kinds of new pair are counted as if they belonged to different users.
-        kinds = (
-            F.when(F.col("ends") > 0, F.array("is_new"))
-            .when(F.col("is_new"), F.lit([True, False]))
-            .otherwise(F.lit([True]))
+        pairs = count_pairs(
+            materialize(visits), self._max_metres, weight=F.col("n"), involving=F.col("is_new")
         )
-        events = materialize(events.withColumn("first_is_new", F.explode(kinds)).drop("is_new"))
-        gained = materialize(
-            count_pairs(events, self._max_metres, ["user_id", "first_is_new"])
-            .groupBy(*ROUTE)
-            .agg(F.sum("n_pairs").alias("support"))
-            .where(F.col("support") > 0)
+        gained = pairs.groupBy(*ROUTE).agg(F.sum("n_pairs").alias("support"))
+        self._points.add(materialize(gained.where(F.col("support") > 0)), batch_id)
+        self._places.add(new, batch_id)
+
+    def _history(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier visits of the batch's users: recent ones singly, the rest ``n`` at a time."""
+        users = new.select("user_id").distinct()
+        since = new.agg(F.min(F.unix_seconds("start_ts"))).first()[0] or 0
+        recent = self._visits.read(batch_id, users).where(F.col("end_second") >= since)
+        long_ago = F.timestamp_seconds(F.lit(since - 1))
+        settled = (
+            self._places.read(batch_id, users)
+            .union(recent.select(*self._PLACE, F.lit(-1)))
+            .groupBy(*self._PLACE)
+            .agg(F.sum("n").alias("n"), long_ago.alias("start_ts"), long_ago.alias("end_ts"))
+            .where(F.col("n") > 0)
         )
-        earlier = self._routes.read(before=batch_id, matching=gained.select(*ROUTE))
-        totals = gained.union(earlier).groupBy(*ROUTE).agg(F.sum("support").alias("support"))
-        self._routes.write(totals, batch_id)
+        return settled.unionByName(recent.withColumn("n", F.lit(1)).drop("end_second"))
 
     def result(self) -> DataFrame:
-        return supported(self._routes.read())
+        return supported(self._points.read())
 
 
 class TargetFootfall(StreamingJob):
     """Count, per candidate site and UTC day, the long visits nearby and their distinct users.
 
-    Distinct users are exact: a second table remembers who was seen at which site on which day, and
-    a batch reads only the days it touches.
+    Distinct users are exact: a second table remembers who was seen near which position on which
+    day, and a batch reads only the days it touches. Targets at one position share that work.
     """
 
-    _DAY = ("target_id", "visit_date")
-    _DAY_SCHEMA = "target_id long, visit_date date"
+    _SITE_DAY = ("lat", "lon", "visit_date")
 
     def __init__(
         self,
@@ -92,39 +99,38 @@ class TargetFootfall(StreamingJob):
     ) -> None:
         super().__init__(spark, folder)
         self._targets = targets.where(is_located()).select("target_id", "lat", "lon")
+        self._sites = as_table(self._targets.select("lat", "lon").distinct())
         self._min_minutes = min_minutes
         self._radius_m = radius_m
-        self._seen = StoredTable(spark, f"{folder}/seen", f"{self._DAY_SCHEMA}, user_id string")
-        self._days = StoredTable(
-            spark, f"{folder}/days", f"{self._DAY_SCHEMA}, n_visits long, n_users long", self._DAY
+        self._seen = self.table("seen", "lat double, lon double, visit_date date, user_id string")
+        self._days = self.table(
+            "days",
+            "target_id long, visit_date date, n_visits long, n_users long",
+            key=["target_id", "visit_date"],
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         visits = first_arrivals(long_visits(usable_deliveries(stream), self._min_minutes))
-        day = F.floor(F.unix_seconds("start_ts") / _DAY_SECONDS).cast("int")
-        return visits.select("user_id", "lat", "lon", F.date_from_unix_date(day).alias("visit_date"))
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("start_ts") / _DAY_SECONDS).cast("int"))
+        return visits.select("user_id", "lat", "lon", day.alias("visit_date"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         stays = as_table(batch.groupBy(batch.columns).count(), self.spark)
-        first_day, last_day = stays.agg(F.min("visit_date"), F.max("visit_date")).first()
-        is_touched = F.col("visit_date").between(F.lit(first_day), F.lit(last_day))
-        seen = self._seen.read(before=batch_id).where(is_touched)
+        first_day = stays.agg(F.min("visit_date")).first()[0]
+        is_recent = F.col("visit_date") >= F.lit(first_day)
+        seen = self._seen.read(batch_id).where(is_recent)
         presence = materialize(
-            radius_join(self._targets, stays, self._radius_m)
+            radius_join(self._sites, stays, self._radius_m)
             .groupBy(*seen.columns)
             .agg(F.sum("count").alias("n_visits"))
-            .join(seen.withColumn("n_users", F.lit(0)), seen.columns, "left")
-            .fillna({"n_users": 1})
+            .join(seen.withColumn("is_known", F.lit(True)), seen.columns, "left")
         )
-        self._seen.write(presence.where(F.col("n_users") > 0), batch_id)
-        earlier = self._days.read(before=batch_id, matching=presence.select(*self._DAY).distinct())
-        totals = (
-            presence.drop("user_id")
-            .unionByName(earlier.where(is_touched))
-            .groupBy(*self._DAY)
-            .agg(F.sum("n_visits").alias("n_visits"), F.sum("n_users").alias("n_users"))
+        is_new = F.col("is_known").isNull()
+        gained = presence.groupBy(*self._SITE_DAY).agg(
+            F.sum("n_visits").alias("n_visits"), F.count_if(is_new).alias("n_users")
         )
-        self._days.write(totals, batch_id)
+        self._seen.write(presence.where(is_new), batch_id)
+        self._days.add(gained.join(self._targets, ["lat", "lon"]), batch_id, within=is_recent)
 
     def result(self) -> DataFrame:
         return self._days.read()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poiscape.operators.neighbourhoods import FIGURES, AmenityMap
 from poiscape.streaming.job import StreamingJob
-from poiscape.streaming.tables import StoredTable
 
 
 class TargetReports(StreamingJob):
@@ -18,7 +17,7 @@ class TargetReports(StreamingJob):
         super().__init__(spark, folder)
         self._amenities = amenities
         schema = ", ".join(f"{name} long" for name in ("target_id", *FIGURES))
-        self._reports = StoredTable(spark, f"{folder}/reports", schema)
+        self._reports = self.table("reports", schema)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.select("target_id", "lat", "lon", "amenity")

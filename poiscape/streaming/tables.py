@@ -14,8 +14,10 @@ from poiscape.sources.files import FileSystem, publish
 
 # After this many batches a keyed table is folded into a snapshot, so reads do not slow down.
 BATCHES_PER_SNAPSHOT = 32
+# The id under which a table's contents from before the stream are written.
+INITIAL_BATCH = -1
 
-_COMMITTED = re.compile(r"(?P<folder>.*/(?P<kind>batch|snapshot)-(?P<batch_id>[0-9]+))/_SUCCESS")
+_COMMITTED = re.compile(r"(?P<folder>.*/(?P<kind>batch|snapshot)-(?P<batch_id>-?[0-9]+))/_SUCCESS")
 
 
 class StoredTable:
@@ -46,6 +48,16 @@ class StoredTable:
             publish(self._spark, current.write.format("parquet"), snapshot)
         return self._scan([folder]).drop("batch_id")
 
+    def add(self, gains: DataFrame, batch_id: int, within: Column | bool = True) -> None:
+        """Add ``gains`` onto the stored counts, which are all the columns outside the key.
+
+        ``within`` is a condition on the key that all the gains meet; it lets old files be skipped.
+        """
+        earlier = self.read(batch_id, gains.select(*self._key).distinct()).where(F.lit(within))
+        sums = [F.sum(name).alias(name) for name in self._columns if name not in self._key]
+        both = gains.select(*self._columns).union(earlier)
+        self.write(both.groupBy(*self._key).agg(*sums), batch_id)
+
     def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` a batch.
 
@@ -57,6 +69,10 @@ class StoredTable:
             rows = rows.join(matching, matching.columns, "left_semi")
         return (self._latest(rows) if self._key else rows).select(*self._columns)
 
+    def exists(self) -> bool:
+        """Whether anything has been written yet, even if it had no rows."""
+        return bool(self._folders(before=math.inf))
+
     def _folders(self, before: float) -> list[str]:
         """The latest snapshot, if there is one, and the complete batches after it."""
         markers = FileSystem(self._spark, self._path).glob(f"{self._path}/[bs]*/_SUCCESS")

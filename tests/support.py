@@ -27,7 +27,8 @@ def everything_crowded() -> Iterator[None]:
         patch.setattr(skew, "TILE_PAIRS", 50)
         patch.setattr(skew, "BLOCK_ROWS", 7)
         patch.setattr(point_tree, "LEAF_POINTS", 4)
-        patch.setattr(stay_points, "BUSY_EVENTS", 100)
+        patch.setattr(stay_points, "BUSY_VISITS", 50)
+        patch.setattr(stay_points, "MANY_PLACES", 5)
         patch.setattr(overlaps, "NARROW_LABELS", 3)
         patch.setattr(cluster_json, "PAGE_ENTRIES", 5)
         yield

@@ -81,6 +81,19 @@ def test_simultaneous_visits_of_a_busy_user_are_counted_not_collected(spark):
     assert_same_rows(stays.stay_points(visits).select("support"), [(30_000**2,)])
 
 
+def test_a_track_of_positions_that_never_repeat_is_not_paired_with_itself(spark):
+    """Two visits at home are followed by 50,000 at distinct positions, all within reach."""
+    visits = spark.range(-1, 50_001).selectExpr(
+        "'courier' AS user_id",
+        "greatest(id, 0) * 1e-7 AS lat",
+        "0e0 AS lon",
+        "timestamp_seconds(id * 400) AS start_ts",
+        "timestamp_seconds(id * 400 + 301) AS end_ts",
+    )
+    points = stays.stay_points(visits).groupBy("lat1", "support").count()
+    assert_same_rows(points, [(0.0, 2, 50_000)])
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_dwell_percentiles_are_real_dwells_of_about_the_right_rank(spark, request, data):
     data_dir = request.getfixturevalue(data)
