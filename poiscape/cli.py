@@ -167,7 +167,13 @@ def build_parser() -> argparse.ArgumentParser:
         "--pois --output",
         f"--ids --ids-file {rdf}",
     )
-    add("extract-region", _extract_region, "cut a region out of a dump", "--pois --box --output", rdf)
+    add(
+        "extract-region",
+        _extract_region,
+        "cut the POIs inside a box out of a dump",
+        "--pois --box --output",
+        rdf,
+    )
     add(
         "clusters-to-csv",
         clustering.cluster_json_to_csv,

@@ -50,7 +50,9 @@ class ClusteringSettings:
 DEFAULT_SETTINGS = ClusteringSettings()
 
 
-def cluster_four_ways(pois: DataFrame, settings: ClusteringSettings = DEFAULT_SETTINGS) -> DataFrame:
+def cluster_four_ways(
+    pois: DataFrame, settings: ClusteringSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each category set with its count ``n``, once per ``run_name``, with its ``cluster_id``."""
     sets = category_sets(pois)
 

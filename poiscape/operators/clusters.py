@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from poiscape.functions.categories import labels_and_total
 from poiscape.operators.similarity import categorized, spread_to_pois
-from poiscape.operators.skew import lookup, numbered, tiled_join, top_k
+from poiscape.operators.skew import lookup, numbered, top_k
 from poiscape.workspace import materialize
 
 CLUSTER = ("run_name", "cluster_id")
@@ -88,39 +88,33 @@ def assign_new_pois(pois: DataFrame, members: DataFrame) -> DataFrame:
     newcomers = materialize(
         categorized(pois).select("poi_id", "categories").join(members, "poi_id", "left_anti")
     )
-    label, carriers = F.col("label"), F.col("n_venues")
+    sets = newcomers.select("categories").distinct()
+    labelled = sets.withColumn("label", labels_and_total(F.col("categories")))
+    distances = (
+        lookup(labelled, _centres(members), ["label"])
+        .groupBy("categories", "cluster_id")
+        .agg((F.size("categories") - 2 * F.sum("share") + F.max("sq_length")).alias("sq_distance"))
+    )
+    least = F.min("sq_distance").over(Window.partitionBy("categories"))
+    tied = distances.withColumn("gap", F.col("sq_distance") - least).where(F.col("gap") <= _TIE)
+    nearest = top_k(tied, ["categories"], ["cluster_id"], 1).select(*distances.columns)
+    return spread_to_pois(newcomers, nearest).drop("categories")
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """Each centre's non-zero coordinates as ``label`` and ``share``, with its ``sq_length``.
+
+    The shortest centres also have a row for the null label, through which every set meets them.
+    """
+    has_label, carriers = F.col("label").isNotNull(), F.col("n_venues")
+    coordinate = F.when(has_label, carriers).otherwise(0)
     counts = materialize(_label_counts(members))
-    squares = F.coalesce(F.sum(F.when(label.isNotNull(), F.pow(carriers, 2))), F.lit(0.0))
     lengths = counts.groupBy("cluster_id").agg(
-        F.max(carriers).alias("size"), (squares / F.pow(F.max(carriers), 2)).alias("sq_length")
+        F.max(carriers).alias("size"),
+        (F.sum(F.pow(coordinate, 2)) / F.pow(F.max(carriers), 2)).alias("sq_length"),
     )
     centres = lookup(counts, lengths, ["cluster_id"])
     shortest = centres.agg(F.min("sq_length")).first()[0] or 0.0
-    centres = centres.where(label.isNotNull() | (F.col("sq_length") <= shortest + 2 * _TIE))
-
-    sets = newcomers.select("categories").distinct()
-    # Wrapped in an array, the null label joins like any other.
-    meetings = tiled_join(
-        sets.withColumn("label", labels_and_total(F.col("categories"))).withColumn(
-            "label", F.array(label)
-        ),
-        centres.withColumn("share", F.when(label.isNotNull(), carriers / F.col("size"))).withColumn(
-            "label", F.array(label)
-        ),
-        ["label"],
-    )
-    overlap = F.coalesce(F.sum("share"), F.lit(0.0))
-    distances = meetings.groupBy("categories", "cluster_id").agg(
-        (F.size("categories") - 2 * overlap + F.max("sq_length")).alias("sq_distance")
+    return centres.where(has_label | (F.col("sq_length") <= shortest + 2 * _TIE)).select(
+        "cluster_id", "label", (coordinate / F.col("size")).alias("share"), "sq_length"
     )
-    least = distances.groupBy("categories").agg(F.min("sq_distance").alias("least"))
-    nearest = (
-        distances.join(least, "categories")
-        .where(F.col("sq_distance") <= F.col("least") + _TIE)
-        .groupBy("categories")
-        .agg(
-            F.min("cluster_id").alias("cluster_id"),
-            F.min_by("sq_distance", "cluster_id").alias("sq_distance"),
-        )
-    )
-    return spread_to_pois(newcomers, nearest).drop("categories")

@@ -99,7 +99,7 @@ def _random_start(links: DataFrame, width: int, seed: int) -> DataFrame:
 
 
 def _with_images(rows: DataFrame, links: DataFrame, diagonal: float, width: int) -> DataFrame:
-    """Append the ``fresh`` directions to ``directions``, and the matrix times them to ``images``."""
+    """Append the ``fresh`` vectors to ``directions``, and the matrix times them to ``images``."""
     fresh = F.col("fresh")
     sums = [F.sum(F.col("weight") * fresh[i]) for i in range(width)]
     neighbours = (

@@ -10,12 +10,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard_of_sizes
 from poiscape.operators.encoders import SEED
-from poiscape.operators.skew import shuffle_partitions
 
 DIMENSIONS = 2
 LANDMARKS = 400
@@ -57,9 +56,9 @@ def encode_mds(
     nearness = (1 + constant) ** 2 - distance * distance
     pulls = [F.sum(nearness * F.col("axes")[axis]) for axis in range(dimensions)]
     placed = (
-        sets.repartition(shuffle_partitions(sets), "categories")
+        sets.repartition(sets.rdd.getNumPartitions(), "categories")
         .withColumn("label", F.explode("categories"))
-        .join(F.broadcast(guides), "label", "left")
+        .join(guides, "label", "left")
         .groupBy(*sets.columns, "landmark", "size", "axes")
         .agg(F.count("*").alias("n_shared"))
         .groupBy(*sets.columns)
@@ -69,7 +68,7 @@ def encode_mds(
     return _with_coordinates(placed, coordinates).drop("pulls")
 
 
-def _with_coordinates(sets: DataFrame, coordinates: list) -> DataFrame:
+def _with_coordinates(sets: DataFrame, coordinates: list[Column]) -> DataFrame:
     placed = sets.withColumn("coordinates", F.array(*coordinates))
     return placed.withColumn("features", array_to_vector("coordinates"))
 

@@ -67,7 +67,7 @@ class PointTree:
             points = materialize(moved.withColumn("path", _child_path()).select(*points.columns))
             self._levels.append(as_table(self._boxes(points)))
             crowded = self._levels[-1].where(is_full & (_longest_side() > _TOLERANCE_M))
-        return reduce(DataFrame.unionByName, leaves, points)
+        return materialize(reduce(DataFrame.unionByName, leaves, points)) if leaves else points
 
     def _boxes(self, points: DataFrame) -> DataFrame:
         return points.groupBy(*self.address).agg(
@@ -95,8 +95,8 @@ class PointTree:
 
     def _roots(self, sites: DataFrame) -> DataFrame:
         unbounded = {"path": F.lit(""), "least_m": F.lit(0.0), "most_m": F.lit(math.inf)}
-        sites = sites.repartition(shuffle_partitions(sites), *sites.columns).withColumns(cartesian())
-        return self._grid.with_cells_in_reach(sites).withColumns(unbounded)
+        sites = sites.repartition(shuffle_partitions(sites), *sites.columns)
+        return self._grid.with_cells_in_reach(sites.withColumns(cartesian())).withColumns(unbounded)
 
     def _points_in_reach(self, frontier: DataFrame) -> DataFrame:
         return (

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard, jaccard_of_sizes
@@ -21,7 +21,7 @@ from poiscape.operators.overlaps import (
     wide_pairs,
     with_subsets,
 )
-from poiscape.operators.skew import lookup, shuffle_partitions, tiled_join, top_k
+from poiscape.operators.skew import leaves_cores_idle, lookup, spread, tiled_join, top_k
 from poiscape.operators.spatial import radius_join
 from poiscape.workspace import materialize
 
@@ -35,12 +35,13 @@ def categorized(pois: DataFrame) -> DataFrame:
 
 
 def category_sets(pois: DataFrame) -> DataFrame:
-    """Each distinct non-empty set, with the least id of its POIs as ``set_id`` and their count ``n``.
+    """Each distinct non-empty set, with its least POI id as ``set_id`` and its POI count ``n``.
 
     The result is materialized, since every operator on sets reads it several times.
     """
     sets = pois.groupBy("categories").agg(F.min("poi_id").alias("set_id"), F.count("*").alias("n"))
-    return materialize(categorized(sets).repartition(shuffle_partitions(sets), "categories"))
+    sets = materialize(categorized(sets))
+    return materialize(spread(sets)) if leaves_cores_idle(sets) else sets
 
 
 def spread_to_pois(pois: DataFrame, per_set: DataFrame) -> DataFrame:
@@ -108,45 +109,67 @@ def similar_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def most_similar(pois: DataFrame, k: int) -> DataFrame:
-    """For each POI, the ``k`` others with the highest positive similarity; ties by least id.
-
-    Among the POIs whose sets have a given size and hold a given subset, only the ``k + 1`` least
-    ids can ever be chosen on the strength of that subset. Those short lists are the candidates,
-    which makes the result exact.
-    """
-    pois = categorized(pois).select("poi_id", "categories")
-
-    def least_ids(rows: DataFrame, per: Sequence[str]) -> DataFrame:
-        first = top_k(rows.select(*per, "poi_id"), per, ["poi_id"], k + 1)
-        return first.groupBy(*per).agg(F.collect_list("poi_id").alias("ids"))
-
-    sets = materialize(least_ids(pois, ["categories"]))
-    asking = sets.where(F.size("ids") <= k).select("categories")
-    offers = with_subsets(sets).select(
-        "subset", F.size("categories").alias("other_size"), F.explode("ids").alias("poi_id")
-    )
-    at_least = jaccard_of_sizes(F.size("subset"), F.size("categories"), F.col("other_size"))
-    narrow = with_subsets(asking).join(least_ids(offers, ["subset", "other_size"]), "subset")
-    wide = wide_pairs(asking, sets.withColumnRenamed("categories", "other_categories"))
+    """For each POI, the ``k`` others with the highest positive similarity; ties by least id."""
+    pois = pois.select("poi_id", "categories")
+    # A set's short list has one place to spare, since a POI will find itself on it.
+    length = k + 1
     candidates = (
-        sets.select("categories", "ids", F.lit(1.0).alias("similarity"))
-        .union(narrow.select("categories", "ids", at_least))
-        .union(wide.select("categories", "ids", pair_value()))
+        _candidate_lists(materialize(categorized(_least_ids(pois, ["categories"], length))), length)
         .select("categories", "similarity", F.explode("ids").alias("other_id"))
         .groupBy("categories", "other_id")
         .agg(F.max("similarity").alias("similarity"))
     )
-    best = (
-        top_k(candidates, ["categories"], [F.desc("similarity"), "other_id"], k + 1)
+    short_lists = (
+        top_k(candidates, ["categories"], [F.desc("similarity"), "other_id"], length)
         .groupBy("categories")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "other_id", "similarity"))).alias("best"))
     )
-    others = F.slice(F.filter("best", lambda other: other["other_id"] != F.col("poi_id")), 1, k)
+    own_rank = F.array_position(F.col("best.other_id"), F.col("poi_id"))
+    rank = F.col("rank") - F.col("own_rank").between(1, F.col("rank")).cast("int")
     return (
-        spread_to_pois(pois, best)
-        .select("poi_id", F.posexplode(others))
-        .select("poi_id", (F.col("pos") + 1).alias("rank"), "col.other_id", "col.similarity")
+        spread_to_pois(pois, short_lists)
+        .withColumn("own_rank", own_rank)
+        .select("poi_id", "own_rank", F.inline("best"))
+        .select("poi_id", rank.alias("rank"), "other_id", "similarity")
+        .where((F.col("other_id") != F.col("poi_id")) & (F.col("rank") <= k))
+    )
+
+
+def _least_ids(pois: DataFrame, per: Sequence[str], length: int) -> DataFrame:
+    least = top_k(pois, per, ["poi_id"], length)
+    return least.groupBy(*per).agg(F.collect_list("poi_id").alias("ids"))
+
+
+def _candidate_lists(sets: DataFrame, length: int) -> DataFrame:
+    """For each set, lists of ``ids`` with a lower bound on their ``similarity``.
+
+    Among the POIs whose sets have a given size and hold a given subset, only the least ids can be
+    chosen on the strength of that subset. So each of a set's best ``length`` POIs is on one of
+    these lists, with a bound that is exact.
+    """
+    is_full = F.size("ids") >= length
+    asking = spread(sets).where(~is_full).select("categories")
+    offers = with_subsets(sets).select(
+        "subset", F.size("categories").alias("other_size"), F.explode("ids").alias("poi_id")
+    )
+    bound = jaccard_of_sizes(F.size("subset"), F.size("categories"), F.col("other_size"))
+    narrow = (
+        with_subsets(asking)
+        .join(_least_ids(offers, ["subset", "other_size"], length), "subset")
+        .select("categories", "ids", bound.alias("similarity"))
+    )
+    wide = wide_pairs(asking, sets.toDF("other_categories", "ids"))
+    best_wide = top_k(
+        wide.select("categories", "ids", pair_value().alias("similarity")),
+        ["categories"],
+        [F.desc("similarity"), F.array_min("ids")],
+        length,
     )
+    lists = narrow.union(best_wide.drop("rank")).union(sets.select("*", F.lit(1.0)))
+    # One full list rules out everything that is less similar.
+    assured = F.max(F.when(is_full, F.col("similarity")).otherwise(0.0))
+    lists = lists.withColumn("assured", assured.over(Window.partitionBy("categories")))
+    return lists.where(F.col("similarity") >= F.col("assured"))
 
 
 def similar_nearby(pois: DataFrame, radius_m: float, min_similarity: float) -> DataFrame:
@@ -157,7 +180,8 @@ def similar_nearby(pois: DataFrame, radius_m: float, min_similarity: float) -> D
     """
     _check_threshold(min_similarity)
     size = F.size("categories")
-    prefix = F.slice("categories", 1, (size - F.ceil(size * min_similarity - _SLACK) + 1).cast("int"))
+    must_share = F.ceil(size * min_similarity - _SLACK).cast("int")
+    prefix = F.slice("categories", 1, size - must_share + 1)
     tagged = pois.where(is_located()).select(
         "poi_id", "lat", "lon", "categories", F.explode(prefix).alias("label")
     )
@@ -169,15 +193,15 @@ def similar_nearby(pois: DataFrame, radius_m: float, min_similarity: float) -> D
     )
 
 
-def distance_matrices(pois: DataFrame, per: Sequence[str]) -> DataFrame:
+def distance_matrices(pois: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The full upper triangle of ``similarity`` and ``distance`` within each group, zeros included.
 
     The result is quadratic in the size of a group by its nature; a large group is spread over
     tiles. Two empty sets give null. Use :func:`jaccard_pairs` where zeros can stay implicit.
     """
-    pois = materialize(pois.select(*per, "poi_id", "categories"))
+    pois = materialize(pois.select(*per, F.lit(0).alias("everyone"), "poi_id", "categories"))
     return (
-        tiled_join(*_sides(pois, "poi_id"), per)
+        tiled_join(*_sides(pois, "poi_id"), per or ["everyone"])
         .where(_is_ordered())
         .select(*per, "src", "dst", _similarity().alias("similarity"))
         .withColumn("distance", 1 - F.col("similarity"))

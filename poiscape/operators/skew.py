@@ -23,14 +23,19 @@ BLOCK_ROWS = 4_096
 _ROW_BITS = 33
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of stored rows that are few but costly. Large inputs are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+def leaves_cores_idle(stored: DataFrame) -> bool:
+    """Whether a table or checkpoint has so few partitions that half the cores would get none."""
+    return 2 * stored.rdd.getNumPartitions() <= stored.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Give every core a share of rows that are few but costly. Large inputs are left alone."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if leaves_cores_idle(stored) else stored
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    """Repartition to this number where small input is about to grow, so that it is not coalesced."""
+    """Repartition to this number where small input is about to grow, to keep it uncoalesced."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

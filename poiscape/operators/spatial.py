@@ -35,14 +35,15 @@ class Grid:
 
     def with_cells_in_reach(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``cell`` that the circle around its position may touch."""
-        lat, lon, band = F.col("lat"), F.col("lon"), F.col("_band")
+        lat, lon, span, band = map(F.col, ("lat", "lon", "_span", "_band"))
         sideways = F.degrees(F.asin(math.sin(math.radians(self.reach)) / F.cos(F.radians(lat))))
-        span = F.when(F.abs(lat) + self.reach < 90, F.nanvl(sideways, F.lit(180.0))).otherwise(180.0)
+        holds_pole = (F.abs(lat) + self.reach >= 90) | F.isnan(sideways)
         west = self._slot(band, lon - span)
         east = F.least(self._slot(band, lon + span), west + self._slots(band) - 1)
         bands = F.sequence(self._band(lat - self.reach), self._band(lat + self.reach))
         return (
-            rows.withColumn("_band", F.explode(bands))
+            rows.withColumn("_span", F.when(holds_pole, 180.0).otherwise(sideways))
+            .withColumn("_band", F.explode(bands))
             .withColumn("_slot", F.explode(F.sequence(west, east)))
             .select(*rows.columns, self._cell(band, F.col("_slot")).alias("cell"))
         )

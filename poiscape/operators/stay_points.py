@@ -170,7 +170,7 @@ def visit_pairs(visits: DataFrame, max_metres: float = MAX_STEP_M) -> DataFrame:
 
 
 def supported(routes: DataFrame) -> DataFrame:
-    """The stay points among routes with their ``support``, with the midpoint as ``lat``, ``lon``."""
+    """The routes whose ``support`` makes them stay points, with the midpoint ``lat``, ``lon``."""
     return routes.where(F.col("support") > 1).select(
         *ROUTE,
         ((F.col("lat1") + F.col("lat2")) / 2).alias("lat"),

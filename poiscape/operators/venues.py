@@ -27,15 +27,15 @@ def venue_neighbourhoods(venues: DataFrame, radius_m: float = RADIUS_M) -> DataF
         venues.groupBy(*spot).agg(F.min("poi_id").alias("place"), F.count("*").alias("n"))
     )
     tree = PointTree(lookup(places, _label_bitmaps(places), ["categories"]), radius_m)
-    own = F.struct("place", "categories", "bitmap", *tree.address).alias("own")
-    points, boxes = tree.cover(tree.points.select("lat", "lon", own))
+    own = {name: f"own_{name}" for name in ("place", "categories", "bitmap", *tree.address)}
+    points, boxes = tree.cover(tree.points.select("lat", "lon", *own).withColumnsRenamed(own))
 
     parts = _point_parts(points)
     if boxes is not None:
         parts = parts.unionByName(_box_parts(tree, boxes))
     # Every bitmap has word 0, so counts are taken from that word alone.
     counts = (
-        parts.groupBy("place", "word")
+        parts.groupBy(F.col("own_place").alias("place"), "word")
         .agg(F.sum("n").alias("n"), F.sum("rivals").alias("rivals"), F.bit_or("bits").alias("bits"))
         .groupBy("place")
         .agg(
@@ -73,12 +73,12 @@ def _label_bitmaps(places: DataFrame) -> DataFrame:
 
 def _point_parts(points: DataFrame) -> DataFrame:
     """What each single place adds to a neighbourhood. A venue is not its own neighbour."""
-    n = F.col("n") - (F.col("place") == F.col("own.place")).cast("long")
-    rivals = F.when(F.arrays_overlap("categories", "own.categories"), n)
+    n = F.col("n") - (F.col("place") == F.col("own_place")).cast("long")
+    rivals = F.when(F.arrays_overlap("categories", "own_categories"), n)
     return (
         points.where(n > 0)
-        .select("own.place", n.alias("n"), rivals.alias("rivals"), "bitmap")
-        .select("place", "n", "rivals", F.inline("bitmap"))
+        .select("own_place", n.alias("n"), rivals.alias("rivals"), "bitmap")
+        .select("own_place", "n", "rivals", F.inline("bitmap"))
     )
 
 
@@ -88,8 +88,27 @@ def _box_parts(tree: PointTree, boxes: DataFrame) -> DataFrame:
     held = materialize(
         tree.contents().groupBy(*box, "categories", "bitmap").agg(F.sum("n").alias("n"))
     )
+    is_home = (F.col("own_cell") == F.col("cell")) & F.col("own_path").startswith(F.col("path"))
+    own_bits = F.when(is_home, F.map_from_entries("own_bitmap")[F.col("word")])
+    only_own = F.coalesce(own_bits, F.lit(0)).bitwiseAND(F.col("carried_once"))
+    others = F.col("n") - is_home.cast("long")
+    neighbours = boxes.join(as_table(_box_bitmaps(held, box)), box).select(
+        "own_place", others.alias("n"), "word", F.col("bits").bitwiseXOR(only_own).alias("bits")
+    )
+
+    asking = boxes.withColumn("categories", F.col("own_categories"))
+    questions = materialize(asking.select(*box, "categories").distinct())
+    sharing = OverlapSums(questions, held, kernel=lambda *_: 1, on=box).of(held, n=F.col("n"))
+    rivals = lookup(asking, sharing, questions.columns).select(
+        "own_place", F.lit(0).alias("word"), others.alias("rivals")
+    )
+    return neighbours.unionByName(rivals, allowMissingColumns=True)
+
+
+def _box_bitmaps(held: DataFrame, box: list[str]) -> DataFrame:
+    """Per box and word: the ``bits`` set, those ``carried_once``, and the ``n`` venues with it."""
     single_bits = "filter(transform(sequence(0, 63), i -> bits & shiftleft(1L, i)), b -> b != 0)"
-    words = (
+    return (
         held.select(*box, "n", F.inline("bitmap"))
         .withColumn("bit", F.explode(F.array_append(F.expr(single_bits), 0)))
         .groupBy(*box, "word", "bit")
@@ -101,29 +120,12 @@ def _box_parts(tree: PointTree, boxes: DataFrame) -> DataFrame:
             F.bit_or(F.when(F.col("n") == 1, F.col("bit")).otherwise(0)).alias("carried_once"),
         )
     )
-    is_home = (F.col("own.cell") == F.col("cell")) & F.col("own.path").startswith(F.col("path"))
-    own_bits = F.when(is_home, F.map_from_entries("own.bitmap")[F.col("word")])
-    only_own = F.coalesce(own_bits, F.lit(0)).bitwiseAND(F.col("carried_once"))
-    neighbours = boxes.join(as_table(words), box).select(
-        "own.place",
-        (F.col("n") - is_home.cast("long")).alias("n"),
-        "word",
-        F.col("bits").bitwiseXOR(only_own).alias("bits"),
-    )
-
-    asking = boxes.select(*box, "own.place", "own.categories", is_home.cast("long").alias("itself"))
-    questions = materialize(asking.select(*box, "categories").distinct())
-    sharing = OverlapSums(questions, held, kernel=lambda *_: 1, on=box).of(held, n=F.col("n"))
-    rivals = lookup(asking, sharing, questions.columns).select(
-        "place", F.lit(0).alias("word"), (F.col("n") - F.col("itself")).alias("rivals")
-    )
-    return neighbours.unionByName(rivals, allowMissingColumns=True)
 
 
 def interesting_venues(
     venues: DataFrame, stay_points: DataFrame, min_rating: float, k: int, radius_m: float = RADIUS_M
 ) -> DataFrame:
-    """Per one-degree region, the ``k`` well-rated venues with the most stay point support nearby."""
+    """Per one-degree region, the ``k`` well-rated venues with the most stay point support."""
     spots = stay_points.groupBy("lat", "lon").agg(
         F.count("*").alias("n_stay_points"), F.sum("support").alias("total_support")
     )

@@ -1,4 +1,4 @@
-"""Visits: a ``user_id`` at ``lat`` and ``lon`` from ``start_ts`` to ``end_ts``, in whole seconds."""
+"""Visits: a ``user_id`` at ``lat``, ``lon`` from ``start_ts`` to ``end_ts``, in whole seconds."""
 
 from __future__ import annotations
 

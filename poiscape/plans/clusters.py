@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from poiscape.jobs import clustering as jobs
 from poiscape.operators import clusters, triples
 from poiscape.operators.documents import validate_documents
-from poiscape.plans.inputs import DataFolder
+from poiscape.plans.inputs import LOCAL_RUN, SECTOR_RUN, DataFolder
 from poiscape.sources import cluster_json, csv_files
 from poiscape.sources.archive import archived_doc_id
 from poiscape.sources.ntriples import write_ntriples
 from poiscape.workspace import materialize, scratch_path
 
-SECTOR_RUN = "sector"
-LOCAL_RUN = "trade_area"
 PROFILE_LABELS = 5
 
 
@@ -70,10 +68,7 @@ def write_clusters_json(
     """Export every run as JSON, and return the export as read back."""
     output_path = output_path or scratch_path(spark, "json")
     cluster_json.write_export(DataFolder(spark, data_dir).members(), output_path)
-    return cluster_json.read_export(spark, output_path).select(
-        *("run_name", "poi_id", "n_clusters", "cluster_pos", "cluster_id", "cluster_size"),
-        *("lon", "lat", "categories", "rating"),
-    )
+    return cluster_json.read_export(spark, output_path)
 
 
 def write_clusters_csv(

@@ -26,6 +26,10 @@ SITE_LON, SITE_LAT = 16.3738346, 48.20817324
 PLANNED_AMENITY = "bar"
 PLANNED_CATEGORY = "Indian Resturant"
 
+# The stored clusterings by line of business and by locality.
+SECTOR_RUN = "sector"
+LOCAL_RUN = "trade_area"
+
 
 class DataFolder:
     """Lazy views of the tables in one folder."""

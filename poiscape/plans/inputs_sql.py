@@ -34,7 +34,7 @@ def triples(table: str, condition: str = f"NOT {IS_SIDE_FILE}") -> str:
                lambda piece: CASE
                    WHEN piece[1] <> '\' THEN piece
                    WHEN piece[2] IN ('u', 'U') THEN chr(try_cast('0x' || piece[3:] AS INTEGER))
-                   ELSE translate(piece[2], 'tbnrf', chr(9) || chr(8) || chr(10) || chr(13) || chr(12))
+                   ELSE translate(piece[2], 'tbnrf', E'\t\b\n\r\f')
                END), ''), '') AS object,
            CASE WHEN m.object_iri <> '' THEN 'iri' WHEN m.object_blank <> '' THEN 'blank'
                 ELSE 'literal' END AS object_kind,
@@ -51,7 +51,8 @@ def predicate_is(iri: str) -> str:
 
 
 def id_in(text: str, prefix: str, suffix: str = "") -> str:
-    return rf"try_cast(regexp_extract({text}, '^\Q{prefix}\E([0-9]{{1,18}}){suffix}$', 1) AS BIGINT)"
+    pattern = rf"^\Q{prefix}\E([0-9]{{1,18}}){suffix}$"
+    return f"try_cast(regexp_extract({text}, '{pattern}', 1) AS BIGINT)"
 
 
 NUMBER = f"""CASE WHEN object_kind = 'literal' AND regexp_full_match(object, '{_NUMBER}')
@@ -147,7 +148,8 @@ _WELL_TYPED = " AND ".join(
 DOCUMENTS = f"""
 documents AS (
     SELECT doc_id, doc,
-           list_filter(json_extract(doc, '$.clusters[*]'), lambda c: json_type(c) = 'OBJECT') AS listed
+           list_filter(json_extract(doc, '$.clusters[*]'),
+                       lambda c: json_type(c) = 'OBJECT') AS listed
     FROM (SELECT doc_id, CASE WHEN json_valid(body) THEN body END AS doc FROM cluster_docs)
     WHERE json_type(doc) = 'OBJECT' AND {_WELL_TYPED}),
 document_clusters AS (

@@ -64,7 +64,8 @@ VISIT_PAIRS_PER_USER = f"""WITH {VISITS}, {STAY_POINT_TABLES}
 SELECT user_id, n_long_visits, coalesce(n_pairs, 0) AS n_pairs, coalesce(n_routes, 0) AS n_routes,
        mean_distance_m
 FROM (SELECT user_id, count(*) AS n_long_visits FROM lingering GROUP BY user_id)
-LEFT JOIN (SELECT user_id, count(*) AS n_pairs, count(DISTINCT (lat1, lon1, lat2, lon2)) AS n_routes,
+LEFT JOIN (SELECT user_id, count(*) AS n_pairs,
+                  count(DISTINCT (lat1, lon1, lat2, lon2)) AS n_routes,
                   favg(distance_m) AS mean_distance_m
            FROM pairs GROUP BY user_id) USING (user_id)"""
 

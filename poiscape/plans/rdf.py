@@ -63,7 +63,7 @@ def write_ntriples(
 
 
 def match_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw triples behind node positions, amenities and reviews, tagged with their ``pattern``."""
+    """The raw triples behind node positions, amenities and reviews, each with its ``pattern``."""
     data, words = DataFolder(spark, data_dir), DEFAULT_VOCABULARY
     nodes = data.triples("map_lines")
     patterns = {

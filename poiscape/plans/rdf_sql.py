@@ -34,7 +34,7 @@ SELECT concat_ws(' ',
     '<' || predicate || '>',
     CASE object_kind WHEN 'iri' THEN '<' || object || '>' WHEN 'blank' THEN object
     ELSE concat('"',
-        replace(replace(replace(replace(object, '\', '\\'), '"', '\"'), chr(10), '\n'), chr(13), '\r'),
+        object.replace('\', '\\').replace('"', '\"').replace(chr(10), '\n').replace(chr(13), '\r'),
         '"', '@' || lang, '^^<' || datatype || '>') END,
     '.') AS line
 FROM {triples("poi_lines")}"""

@@ -39,10 +39,9 @@ def cluster_nmi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each run keeps alike venues together and unlike ones apart."""
+    counts = _as_longs("tp", "fp", "fn", "tn")
     return metrics.scores(_cells(spark, data_dir)).select(
-        "run_name",
-        *_as_longs("tp", "fp", "fn", "tn"),
-        *("rand_index", "pair_precision", "pair_recall", "f_score"),
+        "run_name", *counts, "rand_index", "pair_precision", "pair_recall", "f_score"
     )
 
 

@@ -21,7 +21,8 @@ def _score_tables(items: str) -> str:
                (sum(n) FILTER (leads))::BIGINT AS n_majority,
                fsum(n / n_pois * ln(n_pois / cluster_size)) AS cluster_entropy,
                fsum(n / n_pois * ln(n_pois / label_total)) AS label_entropy,
-               fsum(n / n_pois * ln(n_pois * n / (cluster_size * label_total))) AS mutual_information,
+               fsum(n / n_pois * ln(n_pois * n / (cluster_size * label_total)))
+                   AS mutual_information,
                (sum(n * (n - 1)) // 2)::BIGINT AS tp,
                (sum(n * (cluster_size - n)) // 2)::BIGINT AS fp,
                (sum(n * (label_total - n)) // 2)::BIGINT AS fn,
@@ -60,7 +61,8 @@ SELECT *, {_F_SCORE} FROM (
 WRITE_METRICS_CSV = f"""WITH {_RUNS}
 SELECT run_name AS algorithm, purity, nmi, rand_index, f_score FROM scores"""
 
-_ENTRIES = f"SELECT doc_id AS run_name, cluster_pos AS cluster_id, {SET_LABEL} AS label FROM entries"
+_ENTRIES = f"""
+    SELECT doc_id AS run_name, cluster_pos AS cluster_id, {SET_LABEL} AS label FROM entries"""
 
 SCORE_CLUSTER_DOCS = f"""WITH {DOCUMENTS}, {_score_tables(_ENTRIES)}
 SELECT run_name AS doc_id, n_pois, n_clusters, purity, nmi, rand_index, f_score FROM scores"""

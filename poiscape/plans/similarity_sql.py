@@ -30,7 +30,8 @@ FROM pois a JOIN pois b USING (doc_id) WHERE a.poi_id < b.poi_id"""
 SIMILAR_VENUES_TOP_K = f"""WITH {VENUES},
 carried AS (SELECT poi_id, len(categories) AS size, unnest(categories) AS label FROM catalogue)
 SELECT poi_id,
-       (row_number() OVER (PARTITION BY poi_id ORDER BY similarity DESC, other_id))::INTEGER AS rank,
+       (row_number() OVER (
+           PARTITION BY poi_id ORDER BY similarity DESC, other_id))::INTEGER AS rank,
        other_id, similarity
 FROM (SELECT a.poi_id, b.poi_id AS other_id, count(*) / (a.size + b.size - count(*)) AS similarity
       FROM carried a JOIN carried b ON a.label = b.label AND a.poi_id <> b.poi_id

@@ -12,11 +12,17 @@ from poiscape.operators import label_search, neighbourhoods, sites, venues
 from poiscape.operators.neighbourhoods import FIGURES, RADIUS_M, AmenityMap
 from poiscape.operators.spatial import radius_join
 from poiscape.operators.stay_points import ROUTE, stay_points
-from poiscape.plans.inputs import PLANNED_AMENITY, PLANNED_CATEGORY, SITE_LAT, SITE_LON, DataFolder
+from poiscape.plans.inputs import (
+    LOCAL_RUN,
+    PLANNED_AMENITY,
+    PLANNED_CATEGORY,
+    SITE_LAT,
+    SITE_LON,
+    DataFolder,
+)
 from poiscape.sources.tables import table_path
 from poiscape.workspace import materialize
 
-LOCAL_RUN = "trade_area"
 SHORTLIST = 10
 MIN_INTERESTING_RATING = 3.0
 SEARCHES = {

@@ -7,8 +7,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from poiscape.filesystem import FileSystem
 from poiscape.operators.skew import spread
-from poiscape.sources.files import FileSystem
 from poiscape.workspace import scratch_path
 
 # The places in a name where a guard keeps Spark from hiding or decompressing the file.

@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poiscape.filesystem import FileSystem
 from poiscape.functions.categories import category_set
 from poiscape.functions.columns import once
 from poiscape.operators.clusters import clusters_by_size
 from poiscape.operators.skew import lookup
-from poiscape.sources.files import FileSystem, percent_decode, publish
+from poiscape.sources.files import percent_decode, publish
 from poiscape.workspace import materialize
 
 PAGE_ENTRIES = 1_000
@@ -116,18 +117,18 @@ def _has_text_labels(entry: Column) -> Column:
 
 
 def _as_cluster(cluster: Column) -> Column:
-    entries = F.transform(_present(cluster["poi_in_cluster"]), _as_poi)
+    entries = F.transform(_present(cluster["poi_in_cluster"]), lambda e: F.struct(_poi_columns(e)))
     return F.struct(cluster["cluster_id"].alias("cluster_id"), entries.alias("entries"))
 
 
-def _as_poi(entry: Column) -> Column:
-    return F.struct(
+def _poi_columns(entry: Column) -> list[Column]:
+    return [
         entry["poi_id"].alias("poi_id"),
         entry["coordinate"]["longitude"].alias("lon"),
         entry["coordinate"]["latitude"].alias("lat"),
         category_set(entry["categories"]["categories"].cast("array<string>")).alias("categories"),
         entry["review"].alias("rating"),
-    )
+    ]
 
 
 def _collect_entries() -> Column:
@@ -178,8 +179,10 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         F.col("clusterSizes")[0].alias("cluster_size"),
         F.inline("clusters"),
     )
-    members = pages.select("*", F.inline(F.transform("poi_in_cluster", _as_poi)))
-    return members.drop("poi_in_cluster")
+    members = pages.withColumn("entry", F.explode("poi_in_cluster"))
+    poi_id, *details = _poi_columns(F.col("entry"))
+    cluster = ["n_clusters", "cluster_pos", "cluster_id", "cluster_size"]
+    return members.select("run_name", poi_id, *cluster, *details)
 
 
 def write_documents(members: DataFrame, path: str, max_entries: int = MAX_DOCUMENT_ENTRIES) -> None:

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from poiscape.sources.files import FileSystem
+from poiscape.filesystem import FileSystem
 from poiscape.sources.ntriples import read_lines
 from poiscape.workspace import scratch_path
 

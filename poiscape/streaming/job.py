@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from poiscape.streaming.tables import StoredTable
+from poiscape.workspace import temporary_tables
 
 # No input is ever too late for these jobs, so their state has no watermark and must live on disk.
 _STATE_DEFAULTS = {
@@ -55,18 +56,22 @@ class StreamingJob(ABC):
         """The stored table as of the last complete batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and then stop, or keep going at an interval like ``1 minute``."""
+        """Process what has arrived and stop, or keep going at an interval like ``1 minute``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .trigger(**trigger)
         )
         with _state_defaults(self.spark):
             return writer.start()
 
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(self.spark):
+            self.store(batch, batch_id)
+
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Start the job, wait until it stops, and return the result."""
         self.start(stream, every).awaitTermination()

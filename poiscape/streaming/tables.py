@@ -6,11 +6,12 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from poiscape.sources.files import FileSystem, publish
+from poiscape.filesystem import FileSystem
+from poiscape.sources.files import publish
 
 # After this many batches a keyed table is folded into a snapshot, so reads do not slow down.
 BATCHES_PER_SNAPSHOT = 32

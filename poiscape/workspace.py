@@ -5,15 +5,21 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from poiscape.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_TABLES_MADE: ContextVar[list[str]] = ContextVar("tables_made")
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -40,6 +46,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that :func:`as_table` made in this block on this thread."""
+    made: list[str] = []
+    outer = _TABLES_MADE.set(made)
+    try:
+        yield
+    finally:
+        _TABLES_MADE.reset(outer)
+        for path in made:
+            FileSystem(spark, path).delete(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
@@ -56,6 +75,7 @@ def as_table(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
+    _TABLES_MADE.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

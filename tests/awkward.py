@@ -142,7 +142,8 @@ class AwkwardData:
             subject = WORDS.poi_prefix + self._id(poi)
             triples += [(f"{subject}/{part}", "has", '"x"') for part in ("name", "hours")]
             for _ in self._times(0, 1, 1, 1, 2, 3):
-                triples.append((f"{subject}/geometry", self._spelled(WORDS.geometry), self._point()))
+                predicate = self._spelled(WORDS.geometry)
+                triples.append((f"{subject}/geometry", predicate, self._point()))
             for _ in self._times(0, 1, 2, 3, 4):
                 term = WORDS.term_prefix + self._id(self.random.randrange(15))
                 link = self.pick([f"<{term}>"] * 9 + [f'"{term}"'])
@@ -150,7 +151,8 @@ class AwkwardData:
         for term in range(14):
             for _ in self._times(1, 1, 2, 3):
                 label = self._literal(self.pick(LABELS))
-                triples.append((f"{WORDS.term_prefix}{term}", self._spelled(WORDS.term_label), label))
+                predicate = self._spelled(WORDS.term_label)
+                triples.append((f"{WORDS.term_prefix}{term}", predicate, label))
         return self._dump(triples)
 
     def review_lines(self) -> list[tuple]:
@@ -183,7 +185,12 @@ class AwkwardData:
         return stays
 
     def visit_lines(self) -> list[tuple]:
-        predicates = (WORDS.visit_latitude, WORDS.visit_longitude, WORDS.visit_start, WORDS.visit_end)
+        predicates = (
+            WORDS.visit_latitude,
+            WORDS.visit_longitude,
+            WORDS.visit_start,
+            WORDS.visit_end,
+        )
         strays = ["95", "n/a", "2024-02-30T00:00:00", "2024-03-01T24:00:00", "2025-01-01T00:00:00"]
         triples = []
         for number, (user, lat, lon, *times) in enumerate(self._stays(500)):
@@ -215,7 +222,10 @@ class AwkwardData:
         sizes = sorted(self.pick([0, 1, 2, 3, 6]) for _ in self._times(1, 1, 2, 3))
         sizes = self.pick([sizes, sizes, sizes[::-1]])
         clusters = [
-            {"cluster_id": self.pick([0, 1, None]), "poi_in_cluster": [entry() for _ in range(size)]}
+            {
+                "cluster_id": self.pick([0, 1, None]),
+                "poi_in_cluster": [entry() for _ in range(size)],
+            }
             for size in sizes
         ]
         document = {"numOfClusters": len(sizes), "clusterSizes": sizes, "clusters": clusters}
@@ -226,10 +236,12 @@ class AwkwardData:
         return [(number - 1, "same name.json", body) for number, body in enumerate(bodies)]
 
     def poi_requests(self) -> list[tuple]:
-        return list(enumerate([None, "", "x", " 3", "4\n", "0", "007", "7", "12", "555", "2147483648"]))
+        entries = [None, "", "x", " 3", "4\n", "0", "007", "7", "12", "555", "2147483648"]
+        return list(enumerate(entries))
 
     def site_targets(self) -> list[tuple]:
-        categories = [None, "", "Bar", "ar", "a", "Indian Resturant", ";", "o\nl", "\U0001f37a", "None"]
+        categories = [None, "", "Bar", "ar", "a", "Indian Resturant"]
+        categories += [";", "o\nl", "\U0001f37a", "Unknown"]
         return [
             (number, *self._position()[::-1], self.pick([*AMENITIES, None]), self.pick(categories))
             for number in range(150)
@@ -261,8 +273,9 @@ class AwkwardData:
         ]
 
     def embeddings(self) -> list[tuple]:
-        vectors = [[self.random.gauss(number % 12, 0.3) for _ in range(64)] for number in range(150)]
-        unusable = [None, [], [1.0] * 63, *([bad] + [1.0] * 63 for bad in (None, math.nan, math.inf))]
+        vectors = [[self.random.gauss(i % 12, 0.3) for _ in range(64)] for i in range(150)]
+        unusable = [None, [], [1.0] * 63]
+        unusable += [[bad] + [1.0] * 63 for bad in (None, math.nan, math.inf)]
         return list(enumerate(vectors + vectors[:5] + unusable))
 
 

@@ -84,7 +84,8 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
         return value
 
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    return [tuple(map(plain, row)) for row in zip(*(column.to_pylist() for column in table.columns))]
+    columns = [column.to_pylist() for column in table.columns]
+    return [tuple(map(plain, row)) for row in zip(*columns)]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | Iterable[tuple]) -> None:

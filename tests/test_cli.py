@@ -91,7 +91,9 @@ def test_clusters_feed_the_site_advice_and_the_csv_tool(run):
         "compare-clusterings --pois @pois --reviews @reviews --vocabulary @words.json "
         "--pic 2 1 --mds 2 2 --mds-dimensions 1"
     )
-    advise = "recommend-sites --visits @visits --category Curry --report @out --vocabulary @words.json"
+    advise = (
+        "recommend-sites --visits @visits --category Curry --report @out --vocabulary @words.json"
+    )
     run(f"{cluster} --output @export")
     assert run(f"{advise} --clusters @export/clusters/run=MDS_KM --from-export")[1].endswith(
         ",2,3,4.0,false"

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from poiscape.operators import mds
+from poiscape.operators import encoders, mds
 from poiscape.operators.encoders import LabelVectors, multi_hot
 from poiscape.operators.graph_mds import mds_from_pairs
 from poiscape.operators.kmeans import as_points, kmeans
@@ -37,9 +37,14 @@ def groups(rows: pd.DataFrame) -> set[frozenset]:
     return {frozenset(ids) for _, ids in rows.groupby("cluster_id").poi_id}
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def venues(spark, sample_dir) -> pd.DataFrame:
-    return in_order(categorized(DataFolder(spark, sample_dir).venues()))
+def venues(spark, data_dir) -> pd.DataFrame:
+    return in_order(categorized(DataFolder(spark, data_dir).venues()))
 
 
 def assert_good_kmeans(points, clusters, k=10):
@@ -59,13 +64,23 @@ class TestEncoders:
         (row,) = LabelVectors(frame(spark, POIS, [(1, ["only"])])).table().collect()
         assert row[:2] == ("only", 1) and len(row.vector) == 100 and any(row.vector)
 
-    def test_labels_that_appear_together_lie_closer(self, spark, sample_dir, venues):
-        labels = in_order(clustering.category_word_vectors(spark, sample_dir), "label")
+    def test_every_label_gets_a_vector(self, spark, data_dir, venues):
+        labels = in_order(clustering.category_word_vectors(spark, data_dir), "label")
         assert list(labels.n_venues) == list(dense.multi_hot(venues.categories).sum(axis=0))
-        assert dense.cosine_gap(venues.categories, np.stack(labels.vector)) > 0.3
+        assert np.isfinite(np.stack(labels.vector)).all()
+
+    def test_labels_that_appear_together_lie_closer(self, spark, sample_dir):
+        sets = in_order(DataFolder(spark, sample_dir).venues()).categories
+        labels = in_order(clustering.category_word_vectors(spark, sample_dir), "label")
+        assert dense.cosine_gap(sets, np.stack(labels.vector)) > 0.3
 
-    def test_a_venue_is_the_mean_of_one_vector_per_label(self, spark, sample_dir, venues):
-        encoded = in_order(clustering.encode_word2vec(spark, sample_dir))
+    def test_no_label_is_lost_when_a_huge_catalogue_is_thinned(self, spark, monkeypatch):
+        monkeypatch.setattr(encoders, "MAX_SENTENCES", 5)
+        pois = frame(spark, POIS, [(i, ["common", f"rare {i}"]) for i in range(100)])
+        assert all(any(row.vector) for row in LabelVectors(pois).table().collect())
+
+    def test_a_venue_is_the_mean_of_one_vector_per_label(self, spark, data_dir, venues):
+        encoded = in_order(clustering.encode_word2vec(spark, data_dir))
         features = np.stack(encoded.features)
         shares = dense.multi_hot(venues.categories) / encoded.n_labels.to_numpy()[:, None]
         assert features.shape == (len(venues), 100) and features.any(axis=1).all()
@@ -97,6 +112,12 @@ class TestScaling:
         points = in_order(clustering.encode_mds(spark, awkward_dir))[["x", "y"]].to_numpy()
         assert dense.category_scaling_quality(venues.categories, points) == pytest.approx(1)
 
+    def test_landmarks_come_close_to_scaling_all_sets(self, spark, sample_dir):
+        venues = in_order(categorized(DataFolder(spark, sample_dir).venues()))
+        points = in_order(clustering.encode_mds(spark, sample_dir))[["x", "y"]].to_numpy()
+        assert len({*map(tuple, venues.categories)}) > 2 * mds.LANDMARKS
+        assert dense.category_scaling_quality(venues.categories, points) > 0.95
+
     def test_the_added_constant_makes_distances_euclidean(self, spark):
         sets = [list(labels) for size in (1, 2, 3, 4) for labels in combinations("abcd", size)]
         encoded = mds.encode_mds(
@@ -128,25 +149,24 @@ class TestKMeans:
         assert list(clustered.vec_id) == list(range(155))
         assert_good_kmeans(np.stack(vectors.embedding[:155]), clustered.cluster_id)
 
-    def test_multi_hot(self, spark, sample_dir, venues):
-        clustered = in_order(clustering.kmeans_multi_hot(spark, sample_dir))
+    def test_multi_hot(self, spark, data_dir, venues):
+        clustered = in_order(clustering.kmeans_multi_hot(spark, data_dir))
         assert list(clustered.poi_id) == list(venues.poi_id)
         assert_good_kmeans(dense.multi_hot(venues.categories), clustered.cluster_id)
 
-    def test_word2vec(self, spark, sample_dir, venues):
-        clustered = in_order(clustering.kmeans_word2vec(spark, sample_dir))
+    def test_word2vec(self, spark, data_dir, venues):
+        clustered = in_order(clustering.kmeans_word2vec(spark, data_dir))
         assert list(clustered.poi_id) == list(venues.poi_id)
         assert_good_kmeans(np.stack(clustered.features), clustered.cluster_id)
 
-    def test_landmark_scaling(self, spark, sample_dir, venues):
-        clustered = in_order(clustering.kmeans_mds(spark, sample_dir))
+    def test_landmark_scaling(self, spark, data_dir, venues):
+        clustered = in_order(clustering.kmeans_mds(spark, data_dir))
         points = clustered[["x", "y"]].to_numpy()
-        assert len({*map(tuple, venues.categories)}) > 2 * mds.LANDMARKS
         assert dense.category_scaling_quality(venues.categories, points) > 0.95
         assert_good_kmeans(points, clustered.cluster_id)
 
-    def test_the_cost_is_that_of_the_clusters_returned(self, spark, sample_dir, venues):
-        fits = in_order(clustering.kmeans_choose_k(spark, sample_dir)).groupby("k")
+    def test_the_cost_is_that_of_the_clusters_returned(self, spark, data_dir, venues):
+        fits = in_order(clustering.kmeans_choose_k(spark, data_dir)).groupby("k")
         points = dense.multi_hot(venues.categories)
         assert list(fits.groups) == [5, 10, 20, 40]
         for k, fit in fits:
@@ -181,8 +201,8 @@ class TestPowerIteration:
         best = min(dense.unexplained_share(values, split) for split in every_split)
         assert dense.unexplained_share(values, found) == pytest.approx(best)
 
-    def test_category_graph(self, spark, sample_dir, venues):
-        clusters = in_order(clustering.pic_jaccard(spark, sample_dir)).cluster_id.to_numpy()
+    def test_category_graph(self, spark, data_dir, venues):
+        clusters = in_order(clustering.pic_jaccard(spark, data_dir)).cluster_id.to_numpy()
         scores = dense.power_iteration(dense.jaccard_matrix(venues.categories))
         assert {*clusters} == {*range(10)} and dense.unexplained_share(scores, clusters) < 0.05
 

@@ -42,9 +42,11 @@ def csv_rows(folder, header):
 
 
 def test_poi_lists_are_standard_csv(spark, tmp_path):
-    rows = [("r", 3, i, 1e-7, 48.123456789012345, [label], None) for i, label in enumerate(ODD_LABELS)]
+    lon, lat = 1e-7, 48.123456789012344
+    rows = [("r", 3, i, lon, lat, [label], None) for i, label in enumerate(ODD_LABELS)]
     csv_files.write_clusters_csv(frame(spark, MEMBERS, rows), str(tmp_path / "csv"))
-    found = csv_rows(tmp_path / "csv/cluster_id=3", ["PoiID", "Latitude", "Longitude", "Categories"])
+    header = ["PoiID", "Latitude", "Longitude", "Categories"]
+    found = csv_rows(tmp_path / "csv/cluster_id=3", header)
     assert found == sorted(
         [str(i), "48.123456789012344", "1.0E-7", label] for i, label in enumerate(ODD_LABELS)
     )
@@ -90,7 +92,8 @@ def test_an_export_pages_large_clusters_in_order_of_size(spark, crowded, tmp_pat
     cluster_json.write_export(frame(spark, MEMBERS, rows), str(tmp_path))
     pages = [json.loads(line) for line in written_lines(tmp_path)]
     assert {page["numOfClusters"] for page in pages} == {3}
-    assert [size for size, _ in groupby(page["clusterSizes"] for page in pages)] == [[3], [27], [170]]
+    sizes = [size for size, _ in groupby(page["clusterSizes"] for page in pages)]
+    assert sizes == [[3], [27], [170]]
     lengths = [len(page["clusters"][0]["poi_in_cluster"]) for page in pages]
     assert sum(lengths) == 200 and max(lengths) < 20
 
@@ -98,4 +101,5 @@ def test_an_export_pages_large_clusters_in_order_of_size(spark, crowded, tmp_pat
 def test_only_one_well_typed_object_is_readable(spark):
     bodies = dict.fromkeys(UNREADABLE_DOCUMENTS, False) | dict.fromkeys(SPARSE_DOCUMENTS, True)
     documents = frame(spark, "text string, body string", zip(bodies, bodies))
-    assert_same_rows(cluster_json.parse_documents(documents).select("text", "readable"), bodies.items())
+    parsed = cluster_json.parse_documents(documents)
+    assert_same_rows(parsed.select("text", "readable"), bodies.items())

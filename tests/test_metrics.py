@@ -6,7 +6,11 @@ from poiscape.operators import metrics
 from tests.support import frame
 
 # The worked example in Manning, Raghavan and Schütze, Introduction to Information Retrieval, 16.3.
-TEXTBOOK = [(1, "x", 5), (1, "o", 1), (2, "x", 1), (2, "o", 4), (2, "d", 1), (3, "x", 2), (3, "d", 3)]
+TEXTBOOK = [
+    (cluster, label, members.count(label))
+    for cluster, members in enumerate(["xxxxxo", "xooood", "xxddd"])
+    for label in set(members)
+]
 HUGE = 10**11
 
 CASES = {
@@ -31,7 +35,10 @@ CASES = {
         {"purity": 1, "nmi": 1, "mutual_information": 0, "rand_index": 1, "f_score": 1},
     ),
     "one cluster of two classes": ([(1, "a", 3), (1, "b", 7)], {"mutual_information": 0, "nmi": 0}),
-    "one item": ([(1, "a", 1)], {"nmi": 1, "rand_index": None, "pair_recall": None, "f_score": None}),
+    "one item": (
+        [(1, "a", 1)],
+        {"nmi": 1, "rand_index": None, "pair_recall": None, "f_score": None},
+    ),
     "singletons": ([(1, "a", 1), (2, "a", 1)], {"pair_precision": None, "pair_recall": 0}),
     "more pairs than a long holds": (
         [(1, "a", HUGE), (2, "b", HUGE + 1)],

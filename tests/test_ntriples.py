@@ -7,9 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from poiscape.functions.ntriples import TRIPLE_FIELDS
+from poiscape.operators.triples import profile_predicates
 from poiscape.plans import rdf
 from poiscape.plans.rdf_sql import EXACT_GRAPH_PROFILE
-from poiscape.operators.triples import profile_predicates
 from poiscape.sources.ntriples import MalformedLineError, parse_lines, read_ntriples, write_ntriples
 from tests.awkward import BROKEN_LINES, write_tables
 from tests.support import assert_same_rows, frame, run_sql, tuples, write_lines, written_lines
@@ -24,7 +24,8 @@ PARSED = {
     '<s> <p> "x"@de-AT . # "y"@en .': ("s", "p", "x", "literal", None, "de-AT"),
     '<s> <p> "a\\"^^<t> . #" .': ("s", "p", 'a"^^<t> . #', "literal", None, None),
     r'<s> <p> "\\n\n\\\t\'" .': ("s", "p", "\\n\n\\\t'", "literal", None, None),
-    r'<s> <p> "\u005Cn\U0001F600\uFEFF" .': ("s", "p", "\\n\U0001f600\ufeff", "literal", None, None),
+    r'<s> <p> "\u005Cn\uFEFF" .': ("s", "p", "\\n\ufeff", "literal", None, None),
+    r'<s> <p> "\U0001F600" .': ("s", "p", "\U0001f600", "literal", None, None),
 }
 
 

@@ -38,7 +38,7 @@ def started(request, spark: SparkSession, data_dir: str) -> Iterator[dict[Callab
     items = [item for item in request.session.items if item.cls is request.cls]
     queries = [item.callspec.params["query"] for item in items]
     with ThreadPoolExecutor(6) as pool:
-        yield {query: pool.submit(lambda q: q(spark, data_dir).toArrow(), query) for query in queries}
+        yield {each: pool.submit(lambda q: q(spark, data_dir).toArrow(), each) for each in queries}
         pool.shutdown(cancel_futures=True)
 
 
@@ -72,7 +72,11 @@ def on_sample(request, spark, sample_dir):
 
 @pytest.fixture(scope="class")
 def on_awkward(request, spark, awkward_dir):
-    with everything_crowded(), plans_checked(spark), started(request, spark, awkward_dir) as results:
+    with (
+        everything_crowded(),
+        plans_checked(spark),
+        started(request, spark, awkward_dir) as results,
+    ):
         yield results
 
 

@@ -22,15 +22,16 @@ def jaccard(one, other):
 def sets():
     """Distinct sets on both sides of the limit between narrow and wide."""
     chance = random.Random(3)
-    drawn = {tuple(sorted(chance.sample("abcdefghijkl", chance.randint(1, 11)))) for _ in range(120)}
+    sizes = (chance.randint(1, 11) for _ in range(120))
+    drawn = {tuple(sorted(chance.sample("abcdefghijkl", size))) for size in sizes}
     return list(enumerate(map(list, sorted(drawn))))
 
 
 def test_distances_include_zeros_and_two_empty_sets_give_null(spark):
     pois = frame(spark, SCHEMA, [(1, ["a", "b"]), (2, ["b", "c", "d"]), (3, []), (4, [])])
-    matrix = similarity.distance_matrices(pois.withColumn("town", F.col("poi_id") > 0), ["town"])
+    matrix = similarity.distance_matrices(pois)
     zeros = [(src, dst, 0.0, 1.0) for src in (1, 2) for dst in (3, 4)]
-    assert_same_rows(matrix.drop("town"), [(1, 2, 0.25, 0.75), (3, 4, None, None), *zeros])
+    assert_same_rows(matrix, [(1, 2, 0.25, 0.75), (3, 4, None, None), *zeros])
 
 
 @pytest.mark.parametrize("threshold", [0.1, 1 / 3, 0.8])
@@ -61,7 +62,7 @@ def test_overlap_sums_equal_the_sum_over_all_pairs(spark, sets, kernel):
     sums = OverlapSums(asked, held, kernel).of(held, total=F.col("poi_id"))
 
     def total(labels):
-        overlaps = ((weight, len({*labels} & {*theirs}), len(theirs)) for weight, theirs in sets[40:])
+        overlaps = ((poi, len({*labels} & {*theirs}), len(theirs)) for poi, theirs in sets[40:])
         return sum(weight * kernel(n, len(labels), size) for weight, n, size in overlaps if n)
 
     expected = [(poi, total(labels)) for poi, labels in sets[:80] if total(labels)]

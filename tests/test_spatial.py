@@ -30,7 +30,7 @@ def scattered(seed: int, count: int, spread: float) -> list[tuple[int, float, fl
 
 
 def within(sites, points, radius):
-    pairs = ((site[0], point[0], haversine(site[1:], point[1:])) for site in sites for point in points)
+    pairs = ((site, point, haversine(a, b)) for site, *a in sites for point, *b in points)
     return [pair for pair in pairs if pair[2] < radius]
 
 
@@ -113,7 +113,8 @@ def test_verdicts(spark):
     ]
     sites = [(10.0005, 10.0, wanted) for wanted in ("Bar", "Bakery", "bar", None)] + [(0, 0, "Bar")]
     verdicts = site_verdicts(
-        frame(spark, "lat double, lon double, category string", sites), frame(spark, MEMBERS, members)
+        frame(spark, "lat double, lon double, category string", sites),
+        frame(spark, MEMBERS, members),
     )
     assert_same_rows(
         verdicts.select("site_lat", "category", "n_competitors", "best_rating", "good_site"),

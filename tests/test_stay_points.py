@@ -11,7 +11,9 @@ from poiscape.plans.mobility import approx_dwell_quantiles
 from poiscape.plans.mobility_sql import DWELLS_PER_REGION
 from tests.support import assert_same_rows, frame, run_sql, tuples
 
-SCHEMA = "visit_id long, user_id string, lat double, lon double, start_ts timestamp, end_ts timestamp"
+SCHEMA = (
+    "visit_id long, user_id string, lat double, lon double, start_ts timestamp, end_ts timestamp"
+)
 PLACES = {"A": (48.2, 0.0), "B": (48.21, 0.0), "same latitude": (48.2, 0.005), "far": (48.3, 0.0)}
 
 

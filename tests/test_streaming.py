@@ -39,7 +39,7 @@ JOBS = {
     TargetFootfall: (
         "visits",
         streams_sql.TARGET_FOOTFALL,
-        lambda spark, fixed, inbox, out: streams.count_footfall(spark, inbox, fixed["targets"], out),
+        lambda spark, fixed, feed, out: streams.count_footfall(spark, feed, fixed["targets"], out),
     ),
     TargetReports: (
         "site_targets",
@@ -115,5 +115,6 @@ def test_a_keyed_table_reads_the_same_through_snapshots(spark, tmp_path, monkeyp
 
     assert table.read(before=0).isEmpty()
     assert_same_rows(table.read(before=3), [(-1, 2), (0, 0), (1, 1), (2, 2)])
-    assert_same_rows(table.read(matching=frame(spark, "key long", [(-1,), (0,)])), [(-1, 4), (0, 0)])
+    keys = frame(spark, "key long", [(-1,), (0,)])
+    assert_same_rows(table.read(matching=keys), [(-1, 4), (0, 0)])
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot-3", "batch-4"}

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,14 @@ def test_stored_rows_live_in_the_shared_folder_and_not_in_their_source(spark, tm
     assert set(shared.glob("*/*")) - earlier
 
 
+def test_temporary_tables_are_removed_and_others_stay(spark):
+    lasting = workspace.as_table(spark.range(3))
+    with workspace.temporary_tables(spark):
+        files = workspace.as_table(lasting).inputFiles()
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert lasting.count() == 3
+
+
 def text_writer(spark, value):
     return spark.range(1).select(F.lit(value).cast("string")).write.format("text")
 
