@@ -32,5 +32,8 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), destination):
             raise OSError(f"cannot move {source} to {target}")
 
+    def set_modified(self, path: str, milliseconds: int) -> None:
+        self._hadoop.setTimes(self._path(path), milliseconds, -1)
+
     def delete(self, path: str) -> None:
         self._hadoop.delete(self._path(path), True)

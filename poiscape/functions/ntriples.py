@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from itertools import product
 
 from pyspark.sql import Column
@@ -11,14 +12,17 @@ from poiscape.functions.literals import whole
 
 TRIPLE_FIELDS = ("subject", "predicate", "object", "object_kind", "datatype", "lang")
 
-# Every repetition is possessive: backtracking over a long literal would overflow the JVM's stack.
+# No group is repeated with backtracking, which would overflow the JVM's stack on a long literal.
 _SPACE = r"[ \t]*+"
 _COMMENT = r"(?:#(?s:.*+))?"
-_IRI = r'<[^\x00-\x20<>"{}|^`\\]++>'
+_NOT_IN_IRI = r'\x00-\x20<>"{}|^`\\'
+# Java matches a class that lists its characters much faster, so plain ASCII is tried first.
+_USUAL_IN_IRI = f"{string.ascii_letters}{string.digits}:/#._-"
+_IRI = rf"<(?>[{_USUAL_IN_IRI}]+>|[^{_NOT_IN_IRI}]++>)"
 _BLANK = r"_:[A-Za-z0-9_]++"
 _NO_SURROGATE = "(?![dD][89a-fA-F])"
 _CODE_POINT = rf"(?:(?:u|U0000){_NO_SURROGATE}|U000[1-9a-fA-F]|U0010)[0-9a-fA-F]{{4}}"
-_QUOTED = rf'"(?:[^"\\\n\r]++|\\[tbnrf"\'\\]|\\{_CODE_POINT})*+"'
+_QUOTED = rf'"(?>[^"\\\n\r]+|\\[tbnrf"\'\\]|\\{_CODE_POINT})*+"'
 _LITERAL = rf"{_QUOTED}(?:@[A-Za-z]++(?:-[A-Za-z0-9]++)*+|\^\^{_IRI})?"
 _TERMS = [f"(?:{_IRI}|{_BLANK})", _IRI, f"({_IRI}|{_BLANK}|{_LITERAL})", r"\.", _COMMENT]
 _TRIPLE_LINE = whole(_SPACE + _SPACE.join(_TERMS))
@@ -63,21 +67,27 @@ def object_term(line: Column) -> Column:
     return F.explode(F.transform(F.regexp_extract_all(line, F.lit(_TRIPLE_LINE), 1), _unescape))
 
 
-def object_fields(term: Column) -> list[Column]:
-    """``object``, ``object_kind``, ``datatype`` and ``lang`` of an unescaped object term."""
+def object_and_kind(term: Column) -> list[Column]:
+    """``object`` and ``object_kind`` of an unescaped object term."""
     is_literal, is_iri = term.startswith('"'), term.startswith("<")
-    tail = F.substring_index(term, '"', -1)
-    text = _inner(term, 1, F.length(tail) + 1)
+    text = F.substr(term, F.lit(2), F.length(term) - F.length(F.substring_index(term, '"', -1)) - 2)
     return [
-        F.when(is_literal, text).when(is_iri, _inner(term, 1, 1)).otherwise(term).alias("object"),
+        F.when(is_literal, text).when(is_iri, _last_iri(term)).otherwise(term).alias("object"),
         F.when(is_literal, "literal").when(is_iri, "iri").otherwise("blank").alias("object_kind"),
-        F.when(is_literal & tail.startswith("^"), _inner(tail, 3, 1)).alias("datatype"),
-        F.when(is_literal & tail.startswith("@"), _inner(tail, 1, 0)).alias("lang"),
     ]
 
 
-def _inner(text: Column, skip_first: int, skip_last: int | Column) -> Column:
-    return F.substr(text, F.lit(skip_first + 1), F.length(text) - skip_first - skip_last)
+def datatype_and_lang(term: Column) -> list[Column]:
+    """``datatype`` and ``lang`` of an unescaped object term."""
+    has_tail, is_typed = term.startswith('"') & ~term.endswith('"'), term.endswith(">")
+    return [
+        F.when(has_tail & is_typed, _last_iri(term)).alias("datatype"),
+        F.when(has_tail & ~is_typed, F.substring_index(term, "@", -1)).alias("lang"),
+    ]
+
+
+def _last_iri(term: Column) -> Column:
+    return F.substring_index(F.substring_index(term, "<", -1), ">", 1)
 
 
 def _unescape(text: Column) -> Column:

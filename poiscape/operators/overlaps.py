@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard_of_sizes
-from poiscape.functions.columns import number_array
+from poiscape.functions.columns import number_array, once
 from poiscape.operators.skew import tiled_join
 from poiscape.workspace import materialize
 
@@ -60,14 +60,34 @@ def label_pairs(
     shuffle to be made distinct. ``where`` is a cheap condition to try before that test.
     """
     pairs = tiled_join(
-        left.withColumn("label", F.explode("categories")),
-        right.withColumn("label", F.explode("other_categories")),
+        _per_label(left, "categories", "rest"),
+        _per_label(right, "other_categories", "other_rest"),
         [*on, "label"],
     )
     if where is not None:
         pairs = pairs.where(where)
-    first = pairs.where(F.get(shared_labels(), 0) == F.col("label")).drop("label")
-    return first.withColumn("n_shared", F.size(shared_labels()))
+    may_share_more = F.col("rest").bitwiseAND(F.col("other_rest")) != 0
+    shared = F.col("shared")
+    return (
+        pairs.select("*", once(F.when(may_share_more, shared_labels()).alias("shared")))
+        .where(shared.isNull() | (shared[0] == F.col("label")))
+        .withColumn("n_shared", F.coalesce(F.array_size(shared), F.lit(1)))
+        .drop("label", "rest", "other_rest", "shared")
+    )
+
+
+def _per_label(sets: DataFrame, categories: str, rest: str) -> DataFrame:
+    """Each set once per ``label``, with its other labels hashed into the 64 bits of ``rest``.
+
+    Most pairs share one label only, and bits that do not overlap prove it without comparing text.
+    """
+
+    def add(bits: Column, label: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(label), 64))
+        return F.when(label == F.col("label"), bits).otherwise(bits.bitwiseOR(bit))
+
+    labelled = sets.withColumn("label", F.explode(categories))
+    return labelled.withColumn(rest, F.aggregate(categories, F.lit(0).cast("long"), add))
 
 
 def wide_pairs(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:

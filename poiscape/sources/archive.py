@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from urllib.parse import quote_plus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from poiscape.filesystem import FileSystem
 from poiscape.operators.skew import spread
 from poiscape.workspace import scratch_path
 
-# The places in a name where a guard keeps Spark from hiding or decompressing the file.
-_NEEDS_GUARD = r"\A(?=[_.]|\z)|(?i)(?<=\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_))\z"
+# Spark hides or decompresses files with such names, unless a guard is put before or after them.
+_HIDDEN_STARTS = ("_", ".")
+_SPECIAL_ENDINGS = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd", "_")
 _GUARD = "~"
 
 
@@ -25,16 +26,23 @@ def unpack_lines(lines: DataFrame) -> str:
     """
     spark = lines.sparkSession
     root = scratch_path(spark, "lines")
-    name = F.regexp_replace(F.url_encode("file_name"), _NEEDS_GUARD, _GUARD).alias("name")
+    name = F.concat(F.lit(_GUARD), F.hex("file_name")).alias("name")
     lines.select(name, "line").write.partitionBy("name").text(f"{root}/parts", compression="none")
     files = FileSystem(spark, root)
     parts = files.glob(f"{root}/parts/name=*/part-*")
     for part in parts:
         _, partition, task = part.rsplit("/", 2)
-        files.move(part, f"{root}/files/{task}/{unquote(partition.removeprefix('name='))}")
+        escaped = quote_plus(bytes.fromhex(partition.partition(_GUARD)[2])).replace(_GUARD, "%7E")
+        files.move(part, f"{root}/files/{task}/{_guarded(escaped)}")
     return f"{root}/files" if parts else f"{root}/parts"
 
 
+def _guarded(name: str) -> str:
+    if not name or name.startswith(_HIDDEN_STARTS):
+        name = _GUARD + name
+    return name + _GUARD if name.lower().endswith(_SPECIAL_ENDINGS) else name
+
+
 def archived_name(file_name: Column) -> Column:
     """The name that a file of :func:`unpack_lines` has in the table."""
     return F.url_decode(F.btrim(file_name, F.lit(_GUARD)))

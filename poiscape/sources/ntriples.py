@@ -15,9 +15,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from poiscape.functions.columns import once
 from poiscape.functions.ntriples import (
+    datatype_and_lang,
     is_side_file,
     line_kind,
-    object_fields,
+    object_and_kind,
     object_term,
     subject_and_predicate,
     triple_line,
@@ -35,17 +36,18 @@ def parse_lines(lines: DataFrame, *, strict: bool = False, keep: Sequence[str] =
     Malformed lines are skipped. With ``strict``, all lines are checked first and
     :class:`MalformedLineError` is raised at once, before a job has written anything.
     """
-    line = F.col("line")
+    line, term = F.col("line"), F.col("term")
     if strict:
         malformed = lines.where(line_kind(line) == "malformed").first()
         if malformed is not None:
             raise MalformedLineError(f"malformed N-Triples line: {malformed.asDict()}")
+    tails = datatype_and_lang(term)
     # Only the object needs the full grammar. With the steps in this order, Spark applies a later
     # filter on subject or predicate first, and matches just the lines that are left.
     return (
         lines.select(*keep, line, once(*subject_and_predicate(line)))
         .withColumn("term", object_term(line))
-        .select(*keep, "subject", "predicate", once(*object_fields(F.col("term"))))
+        .select(*keep, "subject", "predicate", once(*object_and_kind(term)), *tails)
     )
 
 

@@ -78,8 +78,6 @@ class ReviewUpsert(StreamingJob):
     takes effect once it has both a category and a rating. Reviews of unknown POIs are ignored.
     """
 
-    output_mode = "append"
-
     _SCHEMA = (
         "poi_id long, lon double, lat double, categories array<string>, rating double, "
         "reviewed boolean, review struct<categories: array<string>, rating: double>"
@@ -106,7 +104,7 @@ class ReviewUpsert(StreamingJob):
         return poi_facts(triples, self._vocabulary, REVIEW_KINDS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        news = as_table(partial_reviews(batch), self.spark)
+        news = as_table(partial_reviews(batch))
         touched = self._pois.read(batch_id, news.select("poi_id"))
         self._pois.write(self._merged(touched, news), batch_id)
 

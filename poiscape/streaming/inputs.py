@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,5 +41,9 @@ def replay(table: DataFrame, batches: int) -> DataFrame:
     inbox = scratch_path(spark, "inbox")
     n_files = batches * max(table.rdd.getNumPartitions(), _MIN_FILES_PER_BATCH)
     table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(inbox)
-    n_written = len(FileSystem(spark, inbox).glob(f"{inbox}/part-*"))
-    return watch_parquet(spark, inbox, table.schema, max(math.ceil(n_written / batches), 1))
+    files = FileSystem(spark, inbox)
+    parts = sorted(files.glob(f"{inbox}/part-*"))
+    # A stream takes files in the order of their times, and that should be the table's own order.
+    for arrival, part in enumerate(parts, start=time.time_ns() // 10**6):
+        files.set_modified(part, arrival)
+    return watch_parquet(spark, inbox, table.schema, max(math.ceil(len(parts) / batches), 1))

@@ -19,6 +19,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -29,8 +30,6 @@ class StreamingJob(ABC):
     it, and the result does not depend on the order of arrival, on batch sizes or on restarts.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -47,8 +46,8 @@ class StreamingJob(ABC):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of changes. Running it again must give the same tables.
 
-        Write ``batch`` out before joining it. That evaluates it once, and moves the work from the
-        stream's own session, which has no adaptive execution to split hot keys, to ``self.spark``.
+        If the stream has state, ``batch`` belongs to a session without adaptive execution, so write
+        it out before joining it.
         """
 
     @abstractmethod
@@ -60,7 +59,7 @@ class StreamingJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes(stream)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .foreachBatch(self._store_and_tidy)
             .trigger(**trigger)

@@ -1,4 +1,8 @@
-"""Streaming jobs over a feed of visits that come late, out of order and more than once."""
+"""Streaming jobs over a feed of visits that come late, out of order and more than once.
+
+A second delivery has the same times as the first. So repeats are found in the stored visits of the
+batch's own time span, however late they come, and the stream itself needs no state.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +13,13 @@ from poiscape.functions.geo import is_located
 from poiscape.operators.neighbourhoods import RADIUS_M
 from poiscape.operators.spatial import radius_join
 from poiscape.operators.stay_points import MAX_STEP_M, ROUTE, count_pairs, supported
-from poiscape.operators.visits import MIN_DWELL_MINUTES, long_visits, usable_deliveries
-from poiscape.streaming.job import StreamingJob, first_arrivals
+from poiscape.operators.visits import (
+    MIN_DWELL_MINUTES,
+    VISIT_COLUMNS,
+    long_visits,
+    usable_deliveries,
+)
+from poiscape.streaming.job import StreamingJob
 from poiscape.workspace import as_table, materialize
 
 _DAY_SECONDS = 86_400
@@ -39,20 +48,23 @@ class StayPointUpdates(StreamingJob):
         self._min_minutes = min_minutes
         self._max_metres = max_metres
         times = "start_ts timestamp, end_ts timestamp, end_second long"
-        self._visits = self.table("visits", f"{self._PLACE_SCHEMA}, {times}")
+        self._visits = self.table("visits", f"visit_id long, {self._PLACE_SCHEMA}, {times}")
         self._places = self.table("places", f"{self._PLACE_SCHEMA}, n long", self._PLACE)
         # Routes with a single pair are stored too, as the next pair makes them stay points.
         self._points = self.table("stay_points", f"{self._ROUTE_SCHEMA}, support long", ROUTE)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        visits = first_arrivals(long_visits(usable_deliveries(stream), self._min_minutes))
+        visits = long_visits(usable_deliveries(stream), self._min_minutes)
         # Spark's Parquet timestamps have no statistics, so old files are skipped by this number.
         return visits.withColumn("end_second", F.unix_seconds("end_ts"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._visits.write(batch, batch_id).withColumn("n", F.lit(1))
+        since = batch.agg(F.min(F.unix_seconds("start_ts"))).first()[0] or 0
+        recent = self._visits.read(batch_id).where(F.col("end_second") >= since)
+        unseen = batch.distinct().join(recent, "visit_id", "left_anti")
+        new = self._visits.write(unseen, batch_id).withColumn("n", F.lit(1))
         visits = new.withColumn("is_new", F.lit(True)).unionByName(
-            self._history(new, batch_id), allowMissingColumns=True
+            self._history(new, recent, since, batch_id), allowMissingColumns=True
         )
         pairs = count_pairs(
             materialize(visits), self._max_metres, weight=F.col("n"), involving=F.col("is_new")
@@ -61,11 +73,10 @@ class StayPointUpdates(StreamingJob):
         self._points.add(materialize(gained.where(F.col("support") > 0)), batch_id)
         self._places.add(new, batch_id)
 
-    def _history(self, new: DataFrame, batch_id: int) -> DataFrame:
+    def _history(self, new: DataFrame, recent: DataFrame, since: int, batch_id: int) -> DataFrame:
         """The earlier visits of the batch's users: recent ones singly, the rest ``n`` at a time."""
         users = new.select("user_id").distinct()
-        since = new.agg(F.min(F.unix_seconds("start_ts"))).first()[0] or 0
-        recent = self._visits.read(batch_id, users).where(F.col("end_second") >= since)
+        recent = recent.join(users, "user_id", "left_semi").select(*VISIT_COLUMNS)
         long_ago = F.timestamp_seconds(F.lit(since - 1))
         settled = (
             self._places.read(batch_id, users)
@@ -74,7 +85,7 @@ class StayPointUpdates(StreamingJob):
             .agg(F.sum("n").alias("n"), long_ago.alias("start_ts"), long_ago.alias("end_ts"))
             .where(F.col("n") > 0)
         )
-        return settled.unionByName(recent.withColumn("n", F.lit(1)).drop("end_second"))
+        return settled.unionByName(recent.withColumn("n", F.lit(1)))
 
     def result(self) -> DataFrame:
         return supported(self._points.read())
@@ -102,6 +113,9 @@ class TargetFootfall(StreamingJob):
         self._sites = as_table(self._targets.select("lat", "lon").distinct())
         self._min_minutes = min_minutes
         self._radius_m = radius_m
+        self._visits = self.table(
+            "visits", "visit_id long, user_id string, lat double, lon double, visit_date date"
+        )
         self._seen = self.table("seen", "lat double, lon double, visit_date date, user_id string")
         self._days = self.table(
             "days",
@@ -110,19 +124,20 @@ class TargetFootfall(StreamingJob):
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        visits = first_arrivals(long_visits(usable_deliveries(stream), self._min_minutes))
+        visits = long_visits(usable_deliveries(stream), self._min_minutes)
         day = F.date_from_unix_date(F.floor(F.unix_seconds("start_ts") / _DAY_SECONDS).cast("int"))
-        return visits.select("user_id", "lat", "lon", day.alias("visit_date"))
+        return visits.select("visit_id", "user_id", "lat", "lon", day.alias("visit_date"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stays = as_table(batch.groupBy(batch.columns).count(), self.spark)
-        first_day = stays.agg(F.min("visit_date")).first()[0]
-        is_recent = F.col("visit_date") >= F.lit(first_day)
+        first_day = batch.agg(F.min(F.unix_date("visit_date"))).first()[0] or 0
+        is_recent = F.col("visit_date") >= F.date_from_unix_date(F.lit(first_day))
+        recent = self._visits.read(batch_id).where(is_recent)
+        new = self._visits.write(batch.distinct().join(recent, "visit_id", "left_anti"), batch_id)
         seen = self._seen.read(batch_id).where(is_recent)
         presence = materialize(
-            radius_join(self._sites, stays, self._radius_m)
+            radius_join(self._sites, new, self._radius_m)
             .groupBy(*seen.columns)
-            .agg(F.sum("count").alias("n_visits"))
+            .agg(F.count("*").alias("n_visits"))
             .join(seen.withColumn("is_known", F.lit(True)), seen.columns, "left")
         )
         is_new = F.col("is_known").isNull()

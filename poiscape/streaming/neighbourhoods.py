@@ -11,8 +11,6 @@ from poiscape.streaming.job import StreamingJob
 class TargetReports(StreamingJob):
     """Append each arriving target's density, diversity and competition on a fixed, indexed map."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str, amenities: AmenityMap) -> None:
         super().__init__(spark, folder)
         self._amenities = amenities
