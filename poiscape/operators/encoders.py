@@ -20,10 +20,11 @@ SEED = 1
 # every distinct set, so that no label is lost; all of its POIs are still encoded.
 MAX_SENTENCES = 10**9
 
-_EPOCHS = 3
-_STEP_SIZE = 0.1
-# The models of all partitions are averaged after an epoch, so each needs enough to learn from.
+# The models of all partitions are averaged, so each needs enough sentences to learn from.
 _MIN_SENTENCES_PER_PARTITION = 1_000
+# The usual step size suits partitions up to this size. Longer passes take smaller steps.
+_STEP_SIZE = 0.025
+_SENTENCES_AT_FULL_STEP = 10_000
 
 
 def multi_hot(sets: DataFrame) -> DataFrame:
@@ -67,16 +68,17 @@ class LabelVectors:
         sentences = self._sentences
         if n_sentences > MAX_SENTENCES:
             thinned = sentences.sample(MAX_SENTENCES / n_sentences, seed)
-            sentences = thinned.union(sentences.distinct())
+            sentences, n_sentences = thinned.union(sentences.distinct()), MAX_SENTENCES
         cores = sentences.sparkSession.sparkContext.defaultParallelism
+        partitions = min(cores, math.ceil(n_sentences / _MIN_SENTENCES_PER_PARTITION))
+        damping = math.sqrt(min(_SENTENCES_AT_FULL_STEP * partitions / n_sentences, 1))
         return Word2Vec(
             inputCol="categories",
             outputCol="features",
             vectorSize=size,
             minCount=1,
-            maxIter=_EPOCHS,
-            stepSize=_STEP_SIZE,
-            numPartitions=min(cores, math.ceil(n_sentences / _MIN_SENTENCES_PER_PARTITION)),
+            stepSize=_STEP_SIZE * damping,
+            numPartitions=partitions,
             seed=seed,
         ).fit(sentences)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import quote_plus
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +26,13 @@ def unpack_lines(lines: DataFrame) -> str:
     """
     spark = lines.sparkSession
     root = scratch_path(spark, "lines")
-    name = F.concat(F.lit(_GUARD), F.hex("file_name")).alias("name")
+    name = F.concat(F.lit(_GUARD), F.url_encode("file_name")).alias("name")
     lines.select(name, "line").write.partitionBy("name").text(f"{root}/parts", compression="none")
     files = FileSystem(spark, root)
     parts = files.glob(f"{root}/parts/name=*/part-*")
     for part in parts:
         _, partition, task = part.rsplit("/", 2)
-        escaped = quote_plus(bytes.fromhex(partition.partition(_GUARD)[2])).replace(_GUARD, "%7E")
+        escaped = unquote(partition.removeprefix(f"name={_GUARD}"))
         files.move(part, f"{root}/files/{task}/{_guarded(escaped)}")
     return f"{root}/files" if parts else f"{root}/parts"
 
