@@ -3,10 +3,15 @@
 If every missing pair has the same distance, the matrix that scaling decomposes is a sparse matrix,
 centred. Its leading eigenvectors are found by LOBPCG (Knyazev 2001) on DataFrames: an iteration is
 one join of the edges with a few numbers per vertex, and only their inner products are collected.
+
+A vector is a column with one row per vertex. The search runs in three vectors per axis: the
+``best`` so far, the ``step`` that led to it, and a ``fresh`` one. The matrix times a vector is that
+vector's *image*, and is kept beside it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -23,10 +28,13 @@ from poiscape.workspace import materialize
 MAX_ITERATIONS = 40
 TOLERANCE = 0.01
 
+_MIN_LENGTH = 1e-9
+
 
 class _Solution(NamedTuple):
-    """The best eigenpairs within the current search directions."""
+    """The best eigenpairs found so far. Each is a column of ``mixes`` times the ``vectors``."""
 
+    vectors: list[str]
     values: np.ndarray
     mixes: np.ndarray
     image_means: np.ndarray
@@ -48,115 +56,120 @@ def mds_from_pairs(
     diagonal = missing_distance**2 / 2
     weight = (diagonal - F.pow("distance", 2) / 2).alias("weight")
     links = materialize(both_ways(pairs.select("src", "dst", weight)))
+    fresh = _block("fresh", dimensions)
+    vectors = [*_block("best", dimensions), *_block("step", dimensions), *fresh]
 
-    def extend(rows: DataFrame) -> DataFrame:
-        return materialize(_with_images(rows, links, diagonal, dimensions))
-
-    state = extend(_random_start(links, dimensions, seed))
-    solution = _solve(state, dimensions, dimensions)
+    state = _with_images(_random_start(links, fresh, seed), fresh, links, diagonal)
+    solution = _solve(state, fresh, dimensions)
     for _ in range(max_iterations):
-        state = extend(_next_directions(state, solution))
-        earlier, solution = solution.values, _solve(state, 3 * dimensions, dimensions)
+        state = _with_images(_next_vectors(state, solution), fresh, links, diagonal)
+        earlier, solution = solution.values, _solve(state, vectors, dimensions)
         if (solution.values - earlier).sum() <= tolerance * np.abs(solution.values).sum():
             break
-    lengths = np.sqrt(np.where(solution.values > MIN_EIGENVALUE, solution.values, 0.0))
-    directions = _elements("directions", len(solution.mixes))
-    placed = _times(state, directions, coordinates=solution.mixes * lengths)
-    return placed.withColumnRenamed("src", "poi_id")
 
+    lengths = np.sqrt(np.where(solution.values > MIN_EIGENVALUE, solution.values, 0.0))
+    axes = _block("axis", dimensions)
+    placed = _combine(state, solution.vectors, solution.mixes * lengths, axes)
+    return placed.select(F.col("src").alias("poi_id"), F.array(*axes).alias("coordinates"))
 
-def _times(rows: DataFrame, terms: list[str], **matrices: np.ndarray) -> DataFrame:
-    """Multiply the row vector of SQL ``terms`` by each matrix, into an array column of its name.
 
-    The factors are passed as data, so that all iterations share one piece of generated code.
-    """
-    factors: list[float] = []
+def _block(role: str, width: int) -> list[str]:
+    return [f"{role}{axis}" for axis in range(width)]
 
-    def product(column: list[float]) -> str:
-        start = len(factors)
-        factors.extend(column)
-        return " + ".join(f"factors[{start + i}] * {term}" for i, term in enumerate(terms))
 
-    products = [
-        f"array({', '.join(map(product, matrix.T.tolist()))}) AS {name}"
-        for name, matrix in matrices.items()
-    ]
-    with_factors = rows.select("*", once(number_array(factors).alias("factors")))
-    return with_factors.selectExpr("src", *products)
+def _images(vectors: Sequence[str]) -> list[str]:
+    return [f"{vector}_image" for vector in vectors]
 
 
-def _elements(column: str, count: int) -> list[str]:
-    return [f"{column}[{i}]" for i in range(count)]
+def _random_start(links: DataFrame, vectors: Sequence[str], seed: int) -> DataFrame:
+    """Centred pseudo-random vectors."""
+    vertices = materialize(links.select("src").distinct())
+    noise = {name: F.xxhash64("src", F.lit(seed), F.lit(name)) / 2.0**63 for name in vectors}
+    means = vertices.agg(*(F.avg(value).alias(name) for name, value in noise.items())).first()
+    return vertices.withColumns({name: noise[name] - (means[name] or 0.0) for name in vectors})
 
 
-def _random_start(links: DataFrame, width: int, seed: int) -> DataFrame:
-    vertices = materialize(links.select("src").distinct())
-    noise = [F.xxhash64("src", F.lit(seed), F.lit(i)) / 2.0**63 for i in range(width)]
-    means = vertices.agg(*map(F.avg, noise)).first()
-    nothing = F.array().cast("array<double>")
-    fresh = F.array(*(value - (mean or 0.0) for value, mean in zip(noise, means)))
-    return vertices.withColumns({"directions": nothing, "images": nothing, "fresh": fresh})
-
-
-def _with_images(rows: DataFrame, links: DataFrame, diagonal: float, width: int) -> DataFrame:
-    """Append the ``fresh`` vectors to ``directions``, and the matrix times them to ``images``."""
-    fresh = F.col("fresh")
-    sums = [F.sum(F.col("weight") * fresh[i]) for i in range(width)]
-    neighbours = (
-        links.join(rows.select(F.col("src").alias("dst"), fresh), "dst")
-        .groupBy("src")
-        .agg(F.array(*sums).alias("sums"))
-    )
-    images = F.array(*(F.col("sums")[i] + diagonal * fresh[i] for i in range(width)))
-    return rows.join(neighbours, "src").select(
-        "src",
-        F.concat("directions", fresh).alias("directions"),
-        F.concat("images", images).alias("images"),
+def _with_images(
+    state: DataFrame, vectors: Sequence[str], links: DataFrame, diagonal: float
+) -> DataFrame:
+    """Add the images of ``vectors``: a vertex's own share plus what its neighbours send it."""
+    images = dict(zip(vectors, _images(vectors), strict=True))
+    own = state.withColumns({image: diagonal * F.col(name) for name, image in images.items()})
+    sent = links.join(state.withColumnRenamed("src", "dst"), "dst").select(
+        "src", *((F.col("weight") * F.col(name)).alias(image) for name, image in images.items())
     )
+    sums = [F.sum(name).alias(name) for name in own.drop("src").columns]
+    return materialize(own.unionByName(sent, allowMissingColumns=True).groupBy("src").agg(*sums))
 
 
-def _solve(state: DataFrame, count: int, width: int) -> _Solution:
-    """The ``width`` greatest eigenpairs within the span of ``count`` directions (Rayleigh-Ritz)."""
+def _inner_products(state: DataFrame, vectors: list[str]) -> tuple[np.ndarray, ...]:
+    """The products of the vectors with each other and with their images, and the images' means."""
+    count, images = len(vectors), _images(vectors)
     upper = list(combinations_with_replacement(range(count), 2))
-    sums = state.selectExpr(
-        *(
-            "array(" + ", ".join(f"sum(directions[{i}] * {other}[{j}])" for i, j in upper) + ")"
-            for other in ("directions", "images")
-        ),
-        "array(" + ", ".join(f"avg(images[{i}])" for i in range(count)) + ")",
-    ).first()
-    *triangles, image_means = (np.nan_to_num(np.array(part, dtype=float)) for part in sums)
+    parts = [
+        [f"sum({vectors[i]} * {vectors[j]})" for i, j in upper],
+        [f"sum({vectors[i]} * {images[j]})" for i, j in upper],
+        [f"avg({image})" for image in images],
+    ]
+    totals = state.selectExpr(*(f"array({', '.join(part)})" for part in parts)).first()
+    *triangles, image_means = (np.nan_to_num(np.array(part, dtype=float)) for part in totals)
     gram, projected = np.zeros((2, count, count))
-    for matrix, triangle in zip((gram, projected), triangles):
+    for matrix, triangle in zip((gram, projected), triangles, strict=True):
         matrix[np.triu_indices(count)] = triangle
         matrix += np.triu(matrix, 1).T
+    return gram, projected, image_means
+
 
-    # Directions that have vanished, or that repeat others, are left out of the basis.
-    squares = gram.diagonal()
-    scale = np.divide(1, np.sqrt(squares), out=np.zeros(count), where=squares > 1e-18)
+def _solve(state: DataFrame, vectors: list[str], width: int) -> _Solution:
+    """The ``width`` greatest eigenpairs within the span of ``vectors`` (Rayleigh-Ritz)."""
+    gram, projected, image_means = _inner_products(state, vectors)
+    # Vectors that have vanished, or that repeat others, are left out of the basis.
+    lengths = np.sqrt(gram.diagonal())
+    scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > _MIN_LENGTH)
     spans, rotation = np.linalg.eigh(gram * np.outer(scale, scale))
     independent = spans > MIN_EIGENVALUE
     basis = scale[:, None] * rotation[:, independent] / np.sqrt(spans[independent])
-    values, vectors = np.linalg.eigh(basis.T @ projected @ basis)
+
+    values, mixes = np.linalg.eigh(basis.T @ projected @ basis)
     missing = max(width - len(values), 0)
     return _Solution(
+        vectors,
         values=np.pad(values[::-1][:width], (0, missing)),
-        mixes=np.pad((basis @ vectors)[:, ::-1][:, :width], ((0, 0), (0, missing))),
+        mixes=np.pad((basis @ mixes)[:, ::-1][:, :width], ((0, 0), (0, missing))),
         image_means=image_means,
     )
 
 
-def _next_directions(state: DataFrame, solution: _Solution) -> DataFrame:
-    """Keep the best vectors and the step that led to them; their centred residuals are fresh."""
-    values, mixes, image_means = solution
-    step = mixes.copy()
-    step[: len(values)] = 0.0
-    kept = np.hstack([mixes, step])
-    unused, no_offset = np.zeros_like(kept), np.zeros(kept.shape[1])
-    return _times(
-        state,
-        [*_elements("directions", len(mixes)), *_elements("images", len(mixes)), "1"],
-        directions=np.vstack([kept, unused, no_offset]),
-        images=np.vstack([unused, kept, no_offset]),
-        fresh=np.vstack([-mixes * values, mixes, -image_means @ mixes]),
+def _next_vectors(state: DataFrame, solution: _Solution) -> DataFrame:
+    """The new best vectors and steps with their images. The centred residuals become fresh."""
+    vectors, values, mixes, image_means = solution
+    width = len(values)
+    steps = mixes.copy()
+    steps[:width] = 0.0
+    kept, names = np.hstack([mixes, steps]), [*_block("best", width), *_block("step", width)]
+    nothing = np.zeros_like(kept)
+    matrix = np.block(
+        [
+            [kept, nothing, -mixes * values],
+            [nothing, kept, mixes],
+            [nothing[0], nothing[0], -image_means @ mixes],
+        ]
     )
+    terms = [*vectors, *_images(vectors), "1"]
+    return _combine(state, terms, matrix, [*names, *_images(names), *_block("fresh", width)])
+
+
+def _combine(
+    state: DataFrame, terms: Sequence[str], matrix: np.ndarray, names: Sequence[str]
+) -> DataFrame:
+    """Each vertex's ``terms`` times a matrix, with the resulting columns called ``names``.
+
+    The factors are passed as data, so that all iterations share one piece of generated code.
+    """
+    factors = once(number_array(matrix.ravel().tolist()).alias("factors"))
+
+    def column(j: int) -> str:
+        return " + ".join(f"factors[{i * len(names) + j}] * {term}" for i, term in enumerate(terms))
+
+    columns = [f"{column(j)} AS {name}" for j, name in enumerate(names)]
+    return state.select("*", factors).selectExpr("src", *columns)

@@ -47,6 +47,15 @@ def venues(spark, data_dir) -> pd.DataFrame:
     return in_order(categorized(DataFolder(spark, data_dir).venues()))
 
 
+def dense_distances(edges, sorted_ids) -> np.ndarray:
+    edges = edges.toPandas()
+    assert {*sorted_ids} == {*edges.src, *edges.dst}
+    src, dst = (np.searchsorted(sorted_ids, edges[end]) for end in ("src", "dst"))
+    distances = 1 - np.eye(len(sorted_ids))
+    distances[src, dst] = distances[dst, src] = 1 - edges.weight
+    return distances
+
+
 def assert_good_kmeans(points, clusters, k=10):
     clusters = np.asarray(clusters)
     assert {*clusters} <= {*range(k)} and len({*clusters}) >= k / 2
@@ -97,13 +106,16 @@ class TestScaling:
         placed = in_order(mds_from_pairs(frame(spark, PAIRS, [(1, 2, 0.4)])))
         assert np.allclose(np.abs(np.stack(placed.coordinates)), [[0.2, 0], [0.2, 0]])
 
+    def test_many_iterations_reach_dense_scaling_despite_a_hub(self, spark, awkward_dir):
+        edges = DataFolder(spark, awkward_dir).edges()
+        pairs = edges.withColumn("distance", 1 - F.col("weight"))
+        placed = in_order(mds_from_pairs(pairs, tolerance=-1, max_iterations=28))
+        points, distances = np.stack(placed.coordinates), dense_distances(edges, placed.poi_id)
+        assert dense.scaling_quality(distances, points, np.ones(len(placed))) == pytest.approx(1)
+
     def test_a_sparse_graph_comes_close_to_dense_scaling(self, spark, sample_dir):
         placed = in_order(clustering.mds_from_pairs(spark, sample_dir))
-        edges = DataFolder(spark, sample_dir).edges().toPandas()
-        src, dst = (np.searchsorted(placed.poi_id, edges[end]) for end in ("src", "dst"))
-        distances = 1 - np.eye(len(placed))
-        distances[src, dst] = distances[dst, src] = 1 - edges.weight
-        assert {*placed.poi_id} == {*edges.src, *edges.dst}
+        distances = dense_distances(DataFolder(spark, sample_dir).edges(), placed.poi_id)
         points = placed[["x", "y"]].to_numpy()
         assert dense.scaling_quality(distances, points, np.ones(len(placed))) > 0.9
 
