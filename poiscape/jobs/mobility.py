@@ -60,19 +60,13 @@ def recommend_sites(
     ``clusters_path`` holds cluster documents, of which unreadable ones are skipped. With
     ``from_export`` it is a JSON export instead, such as the clustering job writes.
     """
-    points = detect_stay_points(
-        spark,
-        visits_path,
-        min_minutes=min_minutes,
-        max_metres=max_metres,
-        strict=strict,
-        vocabulary=vocabulary,
-    )
+    triples = read_ntriples(spark, visits_path, strict=strict)
+    visits = long_visits(visits_from_triples(triples, vocabulary), min_minutes)
+    sites = materialize(stay_points(visits, max_metres)).withColumn("category", F.lit(category))
     if from_export:
         entries = read_export(spark, clusters_path).withColumnRenamed("run_name", "document")
     else:
         entries = document_entries(read_documents(spark, clusters_path), "document")
     members = entries.withColumn("cluster_id", F.struct("document", "cluster_pos"))
-    sites = materialize(points).withColumn("category", F.lit(category))
     verdicts = site_verdicts(sites, members, max_rival_rating, half_width)
     return verdicts.drop("lat", "lon", "category")

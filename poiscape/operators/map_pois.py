@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from poiscape.functions.columns import once
 from poiscape.functions.literals import equals_ignoring_case, parse_id, parse_point
 from poiscape.functions.ntriples import literal_text
+from poiscape.operators.skew import tiled_join
 from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from poiscape.workspace import materialize
 
@@ -41,8 +42,10 @@ def node_amenities(facts: DataFrame) -> DataFrame:
 
 def build_map_pois(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """One row for every pair of a node's location triples and its amenity triples."""
-    facts = materialize(node_facts(triples, vocabulary))
-    return node_coordinates(facts).join(node_amenities(facts), "poi_id")
+    # Numbered, even the equal copies of one triple can be dealt out to different tiles.
+    facts = node_facts(triples, vocabulary).withColumn("copy", F.monotonically_increasing_id())
+    facts = materialize(facts)
+    return tiled_join(node_coordinates(facts), node_amenities(facts), ["poi_id"]).drop("copy")
 
 
 def count_map_pois(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:

@@ -75,7 +75,7 @@ class StayPointUpdates(StreamingJob):
 
     def _history(self, new: DataFrame, recent: DataFrame, since: int, batch_id: int) -> DataFrame:
         """The earlier visits of the batch's users: recent ones singly, the rest ``n`` at a time."""
-        users = new.select("user_id").distinct()
+        users = as_table(new.select("user_id").distinct())
         recent = recent.join(users, "user_id", "left_semi").select(*VISIT_COLUMNS)
         long_ago = F.timestamp_seconds(F.lit(since - 1))
         settled = (
