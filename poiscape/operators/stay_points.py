@@ -19,7 +19,7 @@ from poiscape.operators.graphs import connected_components
 from poiscape.operators.skew import lookup, numbered, top_k, with_successor
 from poiscape.operators.spatial import radius_join
 from poiscape.operators.visits import VISIT_COLUMNS, long_visits
-from poiscape.workspace import as_table, materialize
+from poiscape.workspace import materialize
 
 ROUTE = ("lat1", "lon1", "lat2", "lon2")
 MAX_STEP_M = 1_500
@@ -32,6 +32,7 @@ BUSY_VISITS = 4_096
 MANY_PLACES = 512
 
 _PER_USER = ("user_id",)
+_USER_BUCKETS = 2**22
 _DAY_SECONDS = 86_400
 _ALL_TIME = -(2**62)
 
@@ -54,9 +55,10 @@ def count_pairs(
     A row of ``visits`` stands for ``weight`` visits, and is read more than once. With
     ``involving``, only pairs in which at least one visit meets that condition are counted.
     """
-    busy = as_table(visits.groupBy(*per).count().where(F.col("count") > BUSY_VISITS).select(*per))
-    events = visits.select(*per, "lat", "lon", _events(F.lit(weight), involving))
-    timelines = materialize(_timelines(events, busy))
+    events = _with_is_busy(visits, per).select(
+        *per, "is_busy", "lat", "lon", _events(F.lit(weight), involving)
+    )
+    timelines = materialize(_timelines(events, per))
     routes = radius_join(
         timelines.where(F.size("ends") > 0).drop("starts"),
         timelines.where(F.size("starts") > 0).drop("ends"),
@@ -70,6 +72,19 @@ def count_pairs(
     )
 
 
+def _with_is_busy(visits: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Mark the visits of busy users, without shuffling the visits by user.
+
+    Users are known by a hash bucket, so at most ``_USER_BUCKETS`` numbers are broadcast. Whoever
+    shares a bucket with a busy user is treated as busy too, which changes no result.
+    """
+    bucket = F.pmod(F.xxhash64(*per), _USER_BUCKETS).alias("bucket")
+    busy = visits.groupBy(*per).count().where(F.col("count") > BUSY_VISITS)
+    buckets = materialize(busy.select(bucket, F.lit(True).alias("is_busy")).distinct())
+    marked = visits.select("*", bucket).join(F.broadcast(buckets), "bucket", "left")
+    return marked.fillna({"is_busy": False})
+
+
 def _events(weight: Column, involving: Column | None) -> Column:
     """A generator of a visit's ``starts`` and ``ends``, each at the second ``tick``.
 
@@ -92,7 +107,7 @@ def _events(weight: Column, involving: Column | None) -> Column:
     return F.inline(F.when(involving, F.array(*start, end[0])).otherwise(F.array(start[0], end[1])))
 
 
-def _timelines(events: DataFrame, busy: DataFrame) -> DataFrame:
+def _timelines(events: DataFrame, per: Sequence[str]) -> DataFrame:
     """The sorted ``ends`` and ``starts`` of each user, place and ``period``, of bounded length.
 
     Most users have one period. A busy user has one per day, with events counted by the second,
@@ -104,10 +119,10 @@ def _timelines(events: DataFrame, busy: DataFrame) -> DataFrame:
         F.struct(day.alias("period"), F.col("tick")),
         F.struct(all_time.alias("period"), day.alias("tick")),
     )
-    place = [*busy.columns, "lane", "lat", "lon"]
-    single = events.join(busy, busy.columns, "left_anti").withColumn("period", all_time)
+    place = [*per, "lane", "lat", "lon"]
+    single = events.where("NOT is_busy").drop("is_busy").withColumn("period", all_time)
     counted = (
-        events.join(busy, busy.columns, "left_semi")
+        events.where("is_busy")
         .select(*place, "ends", "starts", F.inline(clocks))
         .groupBy(*place, "period", "tick", (F.col("ends") > 0).alias("is_end"))
         .agg(F.sum("ends").alias("ends"), F.sum("starts").alias("starts"))
