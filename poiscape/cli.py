@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import pkgutil
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,128 +102,132 @@ def _query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return pkgutil.resolve_name(f"poiscape.plans.{name}")(spark, data_dir)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("poiscape", description="POI and mobility analytics on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="job")
+class _Command(NamedTuple):
+    job: Callable
+    summary: str
+    required: str
+    optional: str
 
-    def add(name: str, job: Callable, summary: str, required: str, optional: str) -> None:
-        command = commands.add_parser(
-            name, help=summary, description=summary, argument_default=argparse.SUPPRESS
-        )
-        command.set_defaults(job=job, reports="--report" in optional)
-        for option in required.split():
-            command.add_argument(option, required=True, **_OPTIONS[option])
-        for option in optional.split():
-            command.add_argument(option, **_OPTIONS[option])
 
-    rdf, report = "--vocabulary --strict", "--report --report-format"
-    limits, batches = "--min-minutes --max-metres", f"--files-per-batch --every {report}"
-    add(
-        "compare-clusterings",
+_RDF = "--vocabulary --strict"
+_REPORT = "--report --report-format"
+_LIMITS = "--min-minutes --max-metres"
+_STREAM = f"--files-per-batch --every {_REPORT}"
+_ALGORITHMS = "--multi-hot --word2vec --pic --mds --mds-dimensions"
+
+_COMMANDS = {
+    "compare-clusterings": _Command(
         _compare_clusterings,
         "cluster POIs by category in four ways, then score and export each",
-        "--pois --output",
-        f"--reviews --multi-hot --word2vec --pic --mds --mds-dimensions --single-documents {rdf}",
-    )
-    add(
-        "detect-stay-points",
+        required="--pois --output",
+        optional=f"--reviews {_ALGORITHMS} --single-documents {_RDF}",
+    ),
+    "detect-stay-points": _Command(
         mobility.detect_stay_points,
         "find the spots where people linger repeatedly",
-        "--visits",
-        f"{limits} --consecutive {rdf} {report}",
-    )
-    add(
-        "recommend-sites",
+        required="--visits",
+        optional=f"{_LIMITS} --consecutive {_RDF} {_REPORT}",
+    ),
+    "recommend-sites": _Command(
         mobility.recommend_sites,
         "judge stay points as sites by the competitors near them",
-        "--visits --clusters --category",
-        f"{limits} --max-rival-rating --half-width --from-export {rdf} {report}",
-    )
-    add(
-        "neighbourhood",
+        required="--visits --clusters --category",
+        optional=f"{_LIMITS} --max-rival-rating --half-width --from-export {_RDF} {_REPORT}",
+    ),
+    "neighbourhood": _Command(
         neighbourhoods.neighbourhood_report,
         "describe the surroundings of one site",
-        "--map --lon --lat --amenity",
-        f"--radius {rdf} {report}",
-    )
-    add(
-        "neighbourhoods",
+        required="--map --lon --lat --amenity",
+        optional=f"--radius {_RDF} {_REPORT}",
+    ),
+    "neighbourhoods": _Command(
         neighbourhoods.target_reports,
         "describe the surroundings of a table of sites",
-        "--map --targets",
-        f"--radius {rdf} {report}",
-    )
-    add(
-        "merge-reviews",
+        required="--map --targets",
+        optional=f"--radius {_RDF} {_REPORT}",
+    ),
+    "merge-reviews": _Command(
         graphs.merge_review_graph,
         "merge review categories and ratings into a POI dump",
-        "--pois --reviews --output",
-        f"--keep-datatypes {rdf}",
-    )
-    add(
-        "extract-pois",
+        required="--pois --reviews --output",
+        optional=f"--keep-datatypes {_RDF}",
+    ),
+    "extract-pois": _Command(
         _extract_pois,
         "cut listed POIs out of a dump",
-        "--pois --output",
-        f"--ids --ids-file {rdf}",
-    )
-    add(
-        "extract-region",
+        required="--pois --output",
+        optional=f"--ids --ids-file {_RDF}",
+    ),
+    "extract-region": _Command(
         _extract_region,
         "cut the POIs inside a box out of a dump",
-        "--pois --box --output",
-        rdf,
-    )
-    add(
-        "clusters-to-csv",
+        required="--pois --box --output",
+        optional=_RDF,
+    ),
+    "clusters-to-csv": _Command(
         clustering.cluster_json_to_csv,
         "convert a cluster of each JSON document to CSV",
-        "--clusters --output",
-        "--cluster-pos",
-    )
-    add(
-        "stream-triples",
+        required="--clusters --output",
+        optional="--cluster-pos",
+    ),
+    "stream-triples": _Command(
         streams.ingest_triples,
         "load arriving POI files into a table without repeats",
-        "--pois --output",
-        batches,
-    )
-    add(
-        "stream-visits",
+        required="--pois --output",
+        optional=_STREAM,
+    ),
+    "stream-visits": _Command(
         streams.assemble_visits,
         "assemble visits from arriving triples",
-        "--visits --output",
-        f"--vocabulary {batches}",
-    )
-    add(
-        "stream-reviews",
+        required="--visits --output",
+        optional=f"--vocabulary {_STREAM}",
+    ),
+    "stream-reviews": _Command(
         streams.upsert_reviews,
         "merge arriving reviews into a POI table",
-        "--pois --reviews --output",
-        f"--vocabulary {batches}",
-    )
-    add(
-        "stream-stay-points",
+        required="--pois --reviews --output",
+        optional=f"--vocabulary {_STREAM}",
+    ),
+    "stream-stay-points": _Command(
         streams.update_stay_points,
         "keep stay points up to date as visits arrive",
-        "--feed --output",
-        f"{limits} {batches}",
-    )
-    add(
-        "stream-footfall",
+        required="--feed --output",
+        optional=f"{_LIMITS} {_STREAM}",
+    ),
+    "stream-footfall": _Command(
         streams.count_footfall,
         "count daily visitors near sites as visits arrive",
-        "--feed --targets --output",
-        f"--min-minutes --radius {batches}",
-    )
-    add(
-        "stream-neighbourhoods",
+        required="--feed --targets --output",
+        optional=f"--min-minutes --radius {_STREAM}",
+    ),
+    "stream-neighbourhoods": _Command(
         streams.answer_targets,
         "describe the surroundings of sites as they arrive",
-        "--map --targets --output",
-        f"--radius --vocabulary {batches}",
-    )
-    add("query", _query, "run a ready-made query on a folder of tables", "--name --data", report)
+        required="--map --targets --output",
+        optional=f"--radius --vocabulary {_STREAM}",
+    ),
+    "query": _Command(
+        _query,
+        "run a ready-made query on a folder of tables",
+        required="--name --data",
+        optional=_REPORT,
+    ),
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all subcommands."""
+    parser = argparse.ArgumentParser("poiscape", description="POI and mobility analytics on Spark.")
+    subparsers = parser.add_subparsers(required=True, metavar="job")
+    for name, (job, summary, required, optional) in _COMMANDS.items():
+        command = subparsers.add_parser(
+            name, help=summary, description=summary, argument_default=argparse.SUPPRESS
+        )
+        command.set_defaults(job=job, reports=_REPORT in optional)
+        for option in required.split():
+            command.add_argument(option, required=True, **_OPTIONS[option])
+        for option in optional.split():
+            command.add_argument(option, **_OPTIONS[option])
     return parser
 
 
@@ -244,6 +248,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, in a session of its own."""
     arguments = build_parser().parse_args(argv)
     with build_session() as spark:
         run(spark, arguments)

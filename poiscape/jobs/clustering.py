@@ -40,6 +40,8 @@ class Effort:
 
 @dataclass(frozen=True)
 class ClusteringSettings:
+    """The settings of the four algorithms."""
+
     multi_hot: Effort = Effort()
     word2vec: Effort = Effort()
     pic: Effort = Effort()

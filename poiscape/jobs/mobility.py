@@ -7,12 +7,8 @@ from pyspark.sql import functions as F
 
 from poiscape.operators.documents import document_entries
 from poiscape.operators.sites import HALF_WIDTH, MAX_RIVAL_RATING, site_verdicts
-from poiscape.operators.stay_points import (
-    MAX_STEP_M,
-    by_support,
-    consecutive_stay_points,
-    stay_points,
-)
+from poiscape.operators.stay_points import by_support, consecutive_stay_points, stay_points
+from poiscape.operators.visit_pairs import MAX_STEP_M
 from poiscape.operators.visits import MIN_DWELL_MINUTES, long_visits, visits_from_triples
 from poiscape.sources.cluster_json import read_documents, read_export
 from poiscape.sources.ntriples import read_ntriples

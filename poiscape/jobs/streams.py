@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poiscape.operators.map_pois import count_map_pois
 from poiscape.operators.neighbourhoods import RADIUS_M, AmenityMap
-from poiscape.operators.stay_points import MAX_STEP_M
+from poiscape.operators.visit_pairs import MAX_STEP_M
 from poiscape.operators.visits import MIN_DWELL_MINUTES
 from poiscape.sources.ntriples import read_ntriples
 from poiscape.sources.tables import SCHEMAS

@@ -63,6 +63,13 @@ def scores(cells: DataFrame, per: Sequence[str] = PER_RUN, beta: float = BETA) -
     * the pair counts ``tp``, ``fp``, ``fn`` and ``tn`` as exact decimals, ``rand_index``,
       ``pair_precision``, ``pair_recall`` and ``f_score``. A ratio without pairs is null.
     """
+    purity = {"purity": F.col("n_majority") / F.col("n_pois")}
+    ratios = purity | _information_scores() | _pair_scores(beta)
+    return _sums(cells, per).withColumns(ratios).drop("joint_entropy")
+
+
+def _sums(cells: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Counts and entropies from the cells and both margins of the table, without any join."""
     n, size, is_cluster = F.col("n"), F.col("size"), F.col("is_cluster")
     margins = cells.groupingSets(
         [[*per, "cluster_id"], [*per, "label"]], *per, "cluster_id", "label"
@@ -86,7 +93,7 @@ def scores(cells: DataFrame, per: Sequence[str] = PER_RUN, beta: float = BETA) -
         return F.when(groups > 1, F.log(total) - logs / total).otherwise(0.0)
 
     n_clusters, n_labels = F.count_if(is_cluster), F.count_if(~is_cluster)
-    sums = margins.groupBy(*per).agg(
+    return margins.groupBy(*per).agg(
         total.alias("n_pois"),
         n_clusters.alias("n_clusters"),
         over_clusters(F.col("largest")).alias("n_majority"),
@@ -97,13 +104,6 @@ def scores(cells: DataFrame, per: Sequence[str] = PER_RUN, beta: float = BETA) -
         (over_clusters(_pairs(size)) - tp).alias("fp"),
         (over_labels(_pairs(size)) - tp).alias("fn"),
     )
-    return sums.withColumns(
-        {
-            "purity": F.col("n_majority") / F.col("n_pois"),
-            **_information_scores(),
-            **_pair_scores(beta),
-        }
-    ).drop("joint_entropy")
 
 
 def _information_scores() -> dict[str, Column]:

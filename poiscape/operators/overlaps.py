@@ -27,6 +27,7 @@ Kernel = Callable[[Any, Any, Any], Any]
 
 
 def is_narrow(categories: str = "categories") -> Column:
+    """Whether a set is small enough to have its subsets listed."""
     return F.size(categories) <= NARROW_LABELS
 
 
@@ -48,6 +49,7 @@ def with_subsets(sets: DataFrame, categories: str = "categories") -> DataFrame:
 
 
 def shared_labels() -> Column:
+    """The labels that both sets of a pair have, in sorted order."""
     return F.array_intersect("categories", "other_categories")
 
 

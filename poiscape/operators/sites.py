@@ -27,49 +27,54 @@ def _centred(sites: DataFrame) -> DataFrame:
     return sites.where(is_located()).withColumns(centre)
 
 
-def _reaching(boxes: DataFrame, members: DataFrame, half_width: float) -> DataFrame:
-    """Each row of ``boxes`` once for every ``cluster_id`` with a member in that box.
+def _cell(degrees: Column, half_width: float) -> Column:
+    """Grid cells are a little narrower than a box."""
+    return F.floor(degrees / (1.9 * half_width))
 
-    Only a box's southern edge is inside it. Boxes are not joined to members but to a bounded
-    outline of each cluster in each grid cell. Members that lie between the same possible box edges
-    form a strip, and as a cell is narrower than a box, a box holds some member of a strip exactly
-    if it holds its westernmost or easternmost one.
-    """
-    if half_width <= 0:
-        raise ValueError(f"half_width must be positive, not {half_width}")
-    lat, lon, site_lat, site_lon = map(F.col, ("lat", "lon", *_CENTRE))
 
-    def cell(degrees: Column) -> Column:
-        return F.floor(degrees / (1.9 * half_width))
+def _outlines(members: DataFrame, half_width: float) -> DataFrame:
+    """Each cluster's members in each grid cell, reduced to a bounded number of ``strips``.
+
+    Members that lie between the same possible box edges to the north and south form a strip. As a
+    cell is narrower than a box, a box holds some member of a strip exactly if it holds its
+    westernmost or its easternmost one.
+    """
+    lat, lon = F.col("lat"), F.col("lon")
 
     def last_edge_below(offset: float) -> Column:
         step = F.rint((lat - offset) * _STEPS_PER_DEGREE)
         return F.when(step / _STEPS_PER_DEGREE + offset <= lat, step).otherwise(step - 1)
 
-    def cells_across(centre: Column) -> Column:
-        return F.explode(F.sequence(cell(centre - half_width), cell(centre + half_width)))
-
-    def is_inside(strip: Column) -> Column:
-        west, east = (
-            (strip[end] > site_lon - half_width) & (strip[end] < site_lon + half_width)
-            for end in ("west", "east")
-        )
-        south, north = site_lat - half_width, site_lat + half_width
-        return (strip["lat"] >= south) & (strip["lat"] < north) & (west | east)
-
-    outlines = (
+    return (
         members.where(is_located())
-        .withColumns({"row": cell(lat), "column": cell(lon)})
+        .withColumns({"row": _cell(lat, half_width), "column": _cell(lon, half_width)})
         .groupBy("cluster_id", "row", "column", *map(last_edge_below, (-half_width, half_width)))
         .agg(F.min(lat).alias("lat"), F.min(lon).alias("west"), F.max(lon).alias("east"))
         .groupBy("cluster_id", "row", "column")
         .agg(F.collect_list(F.struct("lat", "west", "east")).alias("strips"))
     )
-    probes = boxes.withColumn("row", cells_across(site_lat)).withColumn(
-        "column", cells_across(site_lon)
-    )
+
+
+def _reaching(boxes: DataFrame, members: DataFrame, half_width: float) -> DataFrame:
+    """Each row of ``boxes`` once for every ``cluster_id`` with a member in that box.
+
+    Only a box's southern edge is inside it, and it does not wrap at the date line.
+    """
+    if half_width <= 0:
+        raise ValueError(f"half_width must be positive, not {half_width}")
+    south, north = F.col("site_lat") - half_width, F.col("site_lat") + half_width
+    west, east = F.col("site_lon") - half_width, F.col("site_lon") + half_width
+
+    def cells(low: Column, high: Column) -> Column:
+        return F.explode(F.sequence(_cell(low, half_width), _cell(high, half_width)))
+
+    def is_inside(strip: Column) -> Column:
+        one, other = ((strip[end] > west) & (strip[end] < east) for end in ("west", "east"))
+        return (strip["lat"] >= south) & (strip["lat"] < north) & (one | other)
+
+    probes = boxes.withColumn("row", cells(south, north)).withColumn("column", cells(west, east))
     return (
-        tiled_join(probes, materialize(outlines), ["row", "column"])
+        tiled_join(probes, materialize(_outlines(members, half_width)), ["row", "column"])
         .where(F.exists("strips", is_inside))
         .select(*boxes.columns, "cluster_id")
         .distinct()

@@ -1,9 +1,7 @@
 """Stay points: the spots between two nearby places that users repeatedly linger at in turn.
 
-Two visits of one user form a *pair* if the first ends strictly before the second starts, their
-latitudes differ and they are at most a given distance apart. A *route* is the ordered pair of
-their exact positions. A route with more than one pair, over all users, gives a stay point at its
-midpoint, and its number of pairs is the ``support``.
+A route with more than one pair of visits, over all users, gives a stay point at its midpoint.
+Its number of pairs is the ``support``. See :mod:`poiscape.operators.visit_pairs` for the terms.
 """
 
 from __future__ import annotations
@@ -14,175 +12,19 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poiscape.functions.geo import distance_m
 from poiscape.operators.graphs import connected_components
-from poiscape.operators.skew import lookup, numbered, top_k, with_successor
-from poiscape.operators.spatial import radius_join
-from poiscape.operators.visits import VISIT_COLUMNS, long_visits
+from poiscape.operators.skew import lookup, numbered, top_k
+from poiscape.operators.visit_pairs import (
+    MAX_STEP_M,
+    ROUTE,
+    consecutive_pairs,
+    repeatable_pairs,
+    routes_per_user,
+    stored_visits,
+)
+from poiscape.operators.visits import long_visits
 from poiscape.workspace import materialize
 
-ROUTE = ("lat1", "lon1", "lat2", "lon2")
-MAX_STEP_M = 1_500
-# Steps between visits are measured on a slightly larger sphere than other distances.
-STEP_EARTH_RADIUS_M = 6_372_800.0
-
-# The timeline of a user with more visits than this is cut into days.
-BUSY_VISITS = 4_096
-# A user with more places than this makes it worthwhile to look for places that are visited once.
-MANY_PLACES = 512
-
-_PER_USER = ("user_id",)
-_USER_BUCKETS = 2**22
-_DAY_SECONDS = 86_400
-_ALL_TIME = -(2**62)
-
-
-def count_pairs(
-    visits: DataFrame,
-    max_metres: float = MAX_STEP_M,
-    *,
-    per: Sequence[str] = _PER_USER,
-    weight: Column | int = 1,
-    involving: Column | None = None,
-) -> DataFrame:
-    """Count the pairs on each route without listing them.
-
-    The work is done per place rather than per visit: nearby places of a user are joined, and one
-    pass over their merged timelines counts the ends at the first that precede each start at the
-    second. Rows hold ``per``, the route, ``distance_m`` and ``n_pairs``. A route can have several
-    rows, some with no pairs, so sum them.
-
-    A row of ``visits`` stands for ``weight`` visits, and is read more than once. With
-    ``involving``, only pairs in which at least one visit meets that condition are counted.
-    """
-    events = _with_is_busy(visits, per).select(
-        *per, "is_busy", "lat", "lon", _events(F.lit(weight), involving)
-    )
-    timelines = materialize(_timelines(events, per))
-    routes = radius_join(
-        timelines.where(F.size("ends") > 0).drop("starts"),
-        timelines.where(F.size("starts") > 0).drop("ends"),
-        max_metres,
-        on=[*per, "lane", "period"],
-        inclusive=True,
-        earth_radius=STEP_EARTH_RADIUS_M,
-    ).withColumnsRenamed(dict(zip(("lat", "lon", "other_lat", "other_lon"), ROUTE)))
-    return routes.where(F.col("lat1") != F.col("lat2")).select(
-        *per, *ROUTE, "distance_m", _ends_before_starts().alias("n_pairs")
-    )
-
-
-def _with_is_busy(visits: DataFrame, per: Sequence[str]) -> DataFrame:
-    """Mark the visits of busy users, without shuffling the visits by user.
-
-    Users are known by a hash bucket, so at most ``_USER_BUCKETS`` numbers are broadcast. Whoever
-    shares a bucket with a busy user is treated as busy too, which changes no result.
-    """
-    bucket = F.pmod(F.xxhash64(*per), _USER_BUCKETS).alias("bucket")
-    busy = visits.groupBy(*per).count().where(F.col("count") > BUSY_VISITS)
-    buckets = materialize(busy.select(bucket, F.lit(True).alias("is_busy")).distinct())
-    marked = visits.select("*", bucket).join(F.broadcast(buckets), "bucket", "left")
-    return marked.fillna({"is_busy": False})
-
-
-def _events(weight: Column, involving: Column | None) -> Column:
-    """A generator of a visit's ``starts`` and ``ends``, each at the second ``tick``.
-
-    Events only meet within a ``lane``. An involved visit ends in lane 0, where all visits start.
-    Any other visit ends in lane 1, where only the involved ones start.
-    """
-
-    def event(lane: int, time: str, ends: Column | int, starts: Column | int) -> Column:
-        return F.struct(
-            F.lit(lane).alias("lane"),
-            F.unix_seconds(time).alias("tick"),
-            F.lit(ends).cast("long").alias("ends"),
-            F.lit(starts).cast("long").alias("starts"),
-        )
-
-    start = [event(lane, "start_ts", 0, weight) for lane in (0, 1)]
-    end = [event(lane, "end_ts", weight, 0) for lane in (0, 1)]
-    if involving is None:
-        return F.inline(F.array(start[0], end[0]))
-    return F.inline(F.when(involving, F.array(*start, end[0])).otherwise(F.array(start[0], end[1])))
-
-
-def _timelines(events: DataFrame, per: Sequence[str]) -> DataFrame:
-    """The sorted ``ends`` and ``starts`` of each user, place and ``period``, of bounded length.
-
-    Most users have one period. A busy user has one per day, with events counted by the second,
-    which finds the pairs within a day; and one more with events counted by the day, which finds
-    the pairs across days. So no array grows with the number of visits.
-    """
-    day, all_time = F.floor(F.col("tick") / _DAY_SECONDS), F.lit(_ALL_TIME)
-    clocks = F.array(
-        F.struct(day.alias("period"), F.col("tick")),
-        F.struct(all_time.alias("period"), day.alias("tick")),
-    )
-    place = [*per, "lane", "lat", "lon"]
-    single = events.where("NOT is_busy").drop("is_busy").withColumn("period", all_time)
-    counted = (
-        events.where("is_busy")
-        .select(*place, "ends", "starts", F.inline(clocks))
-        .groupBy(*place, "period", "tick", (F.col("ends") > 0).alias("is_end"))
-        .agg(F.sum("ends").alias("ends"), F.sum("starts").alias("starts"))
-        .drop("is_end")
-    )
-
-    def timeline(kind: str) -> Column:
-        event = F.when(F.col(kind) > 0, F.struct("tick", "ends", "starts"))
-        return F.sort_array(F.collect_list(event)).alias(kind)
-
-    ticks = single.unionByName(counted)
-    return ticks.groupBy(*place, "period").agg(timeline("ends"), timeline("starts"))
-
-
-def _ends_before_starts() -> Column:
-    """Starts sort before the ends of the same tick, which makes the order strict."""
-
-    def step(so_far: Column, event: Column) -> Column:
-        return F.struct(
-            (so_far["ended"] + event["ends"]).alias("ended"),
-            (so_far["pairs"] + so_far["ended"] * event["starts"]).alias("pairs"),
-        )
-
-    zero = F.lit(0).cast("long")
-    nothing = F.struct(zero.alias("ended"), zero.alias("pairs"))
-    return F.aggregate(F.sort_array(F.concat("ends", "starts")), nothing, step)["pairs"]
-
-
-def _stored(visits: DataFrame) -> DataFrame:
-    return materialize(visits.select(*VISIT_COLUMNS))
-
-
-def _repeatable_pairs(
-    visits: DataFrame, max_metres: float, per: Sequence[str] = _PER_USER
-) -> DataFrame:
-    """Count at least the pairs on routes that can become stay points.
-
-    A route between two positions that are each visited once has at most one pair. Leaving those
-    out keeps a long raw GPS track, whose positions never repeat, from being paired with itself.
-    """
-    n_places = F.approx_count_distinct(F.xxhash64("lat", "lon"), rsd=0.2).alias("n_places")
-    if visits.groupBy("user_id").agg(n_places).where(F.col("n_places") > MANY_PLACES).isEmpty():
-        return count_pairs(visits, max_metres, per=per)
-    place = [name for name in (*per, "lat", "lon") if name != "user_id"]
-    repeated = visits.groupBy(*place).count().where(F.col("count") > 1)
-    marked = materialize(lookup(visits, repeated, place, "left"))
-    return count_pairs(marked, max_metres, per=per, involving=F.col("count").isNotNull())
-
-
-def _routes_per_user(pairs: DataFrame) -> DataFrame:
-    routes = pairs.groupBy("user_id", *ROUTE).agg(
-        F.sum("n_pairs").alias("n_pairs"), F.max("distance_m").alias("distance_m")
-    )
-    return routes.where(F.col("n_pairs") > 0)
-
-
-def visit_pairs(visits: DataFrame, max_metres: float = MAX_STEP_M) -> DataFrame:
-    """All pairs of long visits, stated once per user and route, with their number ``n_pairs``."""
-    return _routes_per_user(count_pairs(_stored(visits), max_metres))
-
 
 def supported(routes: DataFrame) -> DataFrame:
     """The routes whose ``support`` makes them stay points, with the midpoint ``lat``, ``lon``."""
@@ -196,7 +38,7 @@ def supported(routes: DataFrame) -> DataFrame:
 
 def stay_points(visits: DataFrame, max_metres: float = MAX_STEP_M) -> DataFrame:
     """Stay points from pairing each long visit with every later one of its user."""
-    pairs = _repeatable_pairs(_stored(visits), max_metres)
+    pairs = repeatable_pairs(stored_visits(visits), max_metres)
     return supported(pairs.groupBy(*ROUTE).agg(F.sum("n_pairs").alias("support")))
 
 
@@ -208,7 +50,7 @@ def by_support() -> list[Column]:
 def top_stay_points(visits: DataFrame, k: int, max_metres: float = MAX_STEP_M) -> DataFrame:
     """The ``k`` best-supported stay points, with their ``rank`` and the ``n_users`` behind each."""
     routes = (
-        _routes_per_user(_repeatable_pairs(_stored(visits), max_metres))
+        routes_per_user(repeatable_pairs(stored_visits(visits), max_metres))
         .groupBy(*ROUTE)
         .agg(F.sum("n_pairs").alias("support"), F.count("*").alias("n_users"))
     )
@@ -216,33 +58,16 @@ def top_stay_points(visits: DataFrame, k: int, max_metres: float = MAX_STEP_M) -
     return top_k(points, [], by_support(), k).select("rank", *points.columns)
 
 
-def pairs_per_user(visits: DataFrame, max_metres: float = MAX_STEP_M) -> DataFrame:
-    """Per user: long visits, pairs, distinct routes and the mean distance over the pairs."""
-    visits = _stored(visits)
-    n_pairs = F.col("n_pairs")
-    moves = (
-        _routes_per_user(count_pairs(visits, max_metres))
-        .groupBy("user_id")
-        .agg(
-            F.sum(n_pairs).alias("n_pairs"),
-            F.count("*").alias("n_routes"),
-            (F.sum(n_pairs * F.col("distance_m")) / F.sum(n_pairs)).alias("mean_distance_m"),
-        )
-    )
-    users = visits.groupBy("user_id").agg(F.count("*").alias("n_long_visits"))
-    return users.join(moves, "user_id", "left").fillna(0, ["n_pairs", "n_routes"])
-
-
 def threshold_sweep(visits: DataFrame, minutes: Sequence[int], metres: Sequence[int]) -> DataFrame:
     """The number and total support of the stay points for each minimum dwell and maximum distance.
 
     Pairs are counted once per dwell, at the largest distance; smaller distances are filters.
     """
     minutes, metres = sorted(set(minutes)), sorted(set(metres))
-    per_dwell = _stored(visits).withColumn("min_minutes", F.explode(F.lit(minutes)))
+    per_dwell = stored_visits(visits).withColumn("min_minutes", F.explode(F.lit(minutes)))
     per_dwell = long_visits(per_dwell, F.col("min_minutes"))
     routes = (
-        _repeatable_pairs(per_dwell, metres[-1], ["min_minutes", "user_id"])
+        repeatable_pairs(per_dwell, metres[-1], ["min_minutes", "user_id"])
         .groupBy("min_minutes", *ROUTE)
         .agg(F.sum("n_pairs").alias("support"), F.max("distance_m").alias("distance_m"))
     )
@@ -264,22 +89,6 @@ def threshold_sweep(visits: DataFrame, minutes: Sequence[int], metres: Sequence[
     )
 
 
-def consecutive_pairs(visits: DataFrame, max_metres: float = MAX_STEP_M) -> DataFrame:
-    """The pairs made of a long visit and its user's very next one. Visits need a ``visit_id``."""
-    steps = with_successor(
-        visits.select("visit_id", *VISIT_COLUMNS), ["user_id"], ["start_ts", "end_ts", "visit_id"]
-    )
-    positions = [F.col(name) for name in ("lat", "lon", "next.lat", "next.lon")]
-    moves = steps.where(F.col("end_ts") < F.col("next.start_ts")).select(
-        "visit_id",
-        F.col("next.visit_id").alias("next_visit_id"),
-        "user_id",
-        *(position.alias(name) for position, name in zip(positions, ROUTE)),
-        distance_m(*positions, STEP_EARTH_RADIUS_M).alias("distance_m"),
-    )
-    return moves.where((F.col("lat1") != F.col("lat2")) & (F.col("distance_m") <= max_metres))
-
-
 def consecutive_stay_points(visits: DataFrame, max_metres: float = MAX_STEP_M) -> DataFrame:
     """Stay points from direct moves only."""
     pairs = consecutive_pairs(visits, max_metres)

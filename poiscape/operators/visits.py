@@ -19,6 +19,7 @@ _PERCENTILE_ACCURACY = 1_000
 
 
 def dwell_seconds() -> Column:
+    """How long a visit lasts; negative if it ends before it starts."""
     return F.unix_seconds("end_ts") - F.unix_seconds("start_ts")
 
 

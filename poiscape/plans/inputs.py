@@ -39,15 +39,19 @@ class DataFolder:
         self._data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
+        """A table as it is stored."""
         return read_table(self._spark, self._data_dir, name)
 
     def lines(self, name: str) -> DataFrame:
+        """A table of lines, spread over the cores for parsing."""
         return spread(self.table(name))
 
     def triples(self, name: str) -> DataFrame:
+        """The graph in a table of lines."""
         return parse_dump(self.lines(name))
 
     def merged_graph(self) -> DataFrame:
+        """The POI graph with the reviews' categories and ratings."""
         return merge_reviews(self.triples("poi_lines"), self.triples("review_lines"))
 
     def unpacked(self, name: str) -> str:
@@ -55,24 +59,31 @@ class DataFolder:
         return unpack_lines(self.table(name))
 
     def unpacked_documents(self) -> str:
+        """The cluster documents as a folder of JSON files."""
         return unpack_documents(self.table("cluster_docs"))
 
     def documents(self) -> DataFrame:
+        """The cluster documents, parsed."""
         return parse_documents(spread(self.table("cluster_docs")))
 
     def document_entries(self) -> DataFrame:
+        """The POIs listed in the readable cluster documents."""
         return document_entries(self.documents(), "doc_id")
 
     def map_pois(self) -> DataFrame:
+        """The map's POIs, each with its number of repeats."""
         return count_map_pois(self.triples("map_lines"))
 
     def long_visits(self) -> DataFrame:
+        """The feed's usable visits that last longer than the default minimum."""
         return long_visits(usable_visits(self.table("visits")))
 
     def targets(self) -> DataFrame:
+        """The candidate sites that have a real position."""
         return self.table("site_targets").where(is_located())
 
     def venues(self) -> DataFrame:
+        """The catalogue as POI rows."""
         return clean_venues(self.table("venues"))
 
     def members(self, run_name: str | None = None) -> DataFrame:
@@ -83,4 +94,5 @@ class DataFolder:
         return attach_clusters(assignments, self.venues())
 
     def edges(self) -> DataFrame:
+        """The recommender's similarity graph."""
         return similarity_edges(self.table("venue_pairs"))

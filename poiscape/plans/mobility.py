@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poiscape.jobs import mobility as jobs
 from poiscape.operators import stay_points as stays
+from poiscape.operators import visit_pairs as pairs
 from poiscape.operators import visits
 from poiscape.plans.inputs import DataFolder
 
@@ -37,17 +38,17 @@ def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's routes between nearby places, and how many pairs of long visits took each."""
-    return stays.visit_pairs(DataFolder(spark, data_dir).long_visits())
+    return pairs.visit_pairs(DataFolder(spark, data_dir).long_visits())
 
 
 def visit_pairs_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each user contributes to the stay points."""
-    return stays.pairs_per_user(DataFolder(spark, data_dir).long_visits())
+    return pairs.pairs_per_user(DataFolder(spark, data_dir).long_visits())
 
 
 def consecutive_visit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each short move from a long visit straight to the next."""
-    return stays.consecutive_pairs(DataFolder(spark, data_dir).long_visits())
+    return pairs.consecutive_pairs(DataFolder(spark, data_dir).long_visits())
 
 
 def stay_points(spark: SparkSession, data_dir: str) -> DataFrame:

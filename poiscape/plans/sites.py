@@ -11,7 +11,8 @@ from poiscape.jobs import neighbourhoods as neighbourhood_jobs
 from poiscape.operators import label_search, neighbourhoods, sites, venues
 from poiscape.operators.neighbourhoods import FIGURES, RADIUS_M, AmenityMap
 from poiscape.operators.spatial import radius_join
-from poiscape.operators.stay_points import ROUTE, stay_points
+from poiscape.operators.stay_points import stay_points
+from poiscape.operators.visit_pairs import ROUTE
 from poiscape.plans.inputs import (
     LOCAL_RUN,
     PLANNED_AMENITY,

@@ -73,6 +73,7 @@ def write_scores_csv(scores: DataFrame, path: str) -> None:
 
 
 def read_scores_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file of scores back, with the run's name as ``algorithm``."""
     return _read(spark, path, _SCORE_LAYOUT).fillna({"algorithm": ""})
 
 

@@ -25,6 +25,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as a single file or as a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from poiscape.functions.geo import is_located
 from poiscape.operators.neighbourhoods import RADIUS_M
 from poiscape.operators.spatial import radius_join
-from poiscape.operators.stay_points import MAX_STEP_M, ROUTE, count_pairs, supported
+from poiscape.operators.stay_points import supported
+from poiscape.operators.visit_pairs import MAX_STEP_M, ROUTE, count_pairs
 from poiscape.operators.visits import (
     MIN_DWELL_MINUTES,
     VISIT_COLUMNS,
@@ -70,7 +71,7 @@ class StayPointUpdates(StreamingJob):
             materialize(visits), self._max_metres, weight=F.col("n"), involving=F.col("is_new")
         )
         gained = pairs.groupBy(*ROUTE).agg(F.sum("n_pairs").alias("support"))
-        self._points.add(materialize(gained.where(F.col("support") > 0)), batch_id)
+        self._points.add(materialize(gained), batch_id)
         self._places.add(new, batch_id)
 
     def _history(self, new: DataFrame, recent: DataFrame, since: int, batch_id: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from poiscape.operators import overlaps, point_tree, skew, stay_points
+from poiscape.operators import overlaps, point_tree, skew, visit_pairs
 from poiscape.sources import cluster_json
 from poiscape.sources.tables import SCHEMAS, table_path
 
@@ -27,8 +27,8 @@ def everything_crowded() -> Iterator[None]:
         patch.setattr(skew, "TILE_PAIRS", 50)
         patch.setattr(skew, "BLOCK_ROWS", 7)
         patch.setattr(point_tree, "LEAF_POINTS", 4)
-        patch.setattr(stay_points, "BUSY_VISITS", 50)
-        patch.setattr(stay_points, "MANY_PLACES", 5)
+        patch.setattr(visit_pairs, "BUSY_VISITS", 50)
+        patch.setattr(visit_pairs, "MANY_PLACES", 5)
         patch.setattr(overlaps, "NARROW_LABELS", 3)
         patch.setattr(cluster_json, "PAGE_ENTRIES", 5)
         yield
