@@ -169,7 +169,8 @@ def _combine(
     factors = once(number_array(matrix.ravel().tolist()).alias("factors"))
 
     def column(j: int) -> str:
-        return " + ".join(f"factors[{i * len(names) + j}] * {term}" for i, term in enumerate(terms))
+        used = np.flatnonzero(matrix[:, j])
+        return " + ".join(f"factors[{i * len(names) + j}] * {terms[i]}" for i in used) or "0D"
 
     columns = [f"{column(j)} AS {name}" for j, name in enumerate(names)]
     return state.select("*", factors).selectExpr("src", *columns)
