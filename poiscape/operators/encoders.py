@@ -7,21 +7,26 @@ import math
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from poiscape.functions.categories import labels_and_total
 from poiscape.operators.similarity import categorized
 from poiscape.operators.skew import numbered
+from poiscape.workspace import materialize
 
 WORD_VECTOR_SIZE = 100
 SEED = 1
-# Word2Vec counts words in 32 bits. A larger catalogue is learned from a sample of this size plus
-# every distinct set, so that no label is lost; all of its POIs are still encoded.
-MAX_SENTENCES = 10**9
+# Word2Vec broadcasts its model, with one vector per label. This bounds the numbers in it.
+MAX_MODEL_NUMBERS = 10**8
+# Word2Vec counts words in 32 bits, so a label with more carriers than this is split into aliases.
+MAX_WORD_COUNT = 10**9
 
 # The models of all partitions are averaged, so each needs enough sentences to learn from.
+# A catalogue with fewer than that is passed over several times.
 _MIN_SENTENCES_PER_PARTITION = 1_000
+_MAX_PASSES = 5
 # The usual step size suits partitions up to this size. Longer passes take smaller steps.
 _STEP_SIZE = 0.025
 _SENTENCES_AT_FULL_STEP = 10_000
@@ -58,18 +63,22 @@ class LabelVectors:
     """Word2Vec vectors for labels, learned with each POI's category set as one sentence."""
 
     def __init__(self, pois: DataFrame, size: int = WORD_VECTOR_SIZE, seed: int = SEED) -> None:
-        self._sentences = categorized(pois).select("categories")
-        self._model = self._fit(size, seed)
+        pois = categorized(pois)
+        labelled = pois.select(labels_and_total(F.col("categories")).alias("label"))
+        self._counts = materialize(labelled.groupBy("label").agg(F.count("*").alias("n_venues")))
+        self._model = self._fit(pois, size, seed)
 
-    def _fit(self, size: int, seed: int) -> Word2VecModel | None:
-        n_sentences = self._sentences.count()
-        if n_sentences == 0:
+    def _fit(self, pois: DataFrame, size: int, seed: int) -> Word2VecModel | None:
+        too_common = F.collect_list(F.when(F.col("n_venues") > MAX_WORD_COUNT, F.col("label")))
+        summary = self._counts.agg(F.max("n_venues"), F.count("label"), too_common)
+        n_sentences, n_labels, hot_labels = summary.first()
+        if n_labels == 0:
             return None
-        sentences = self._sentences
-        if n_sentences > MAX_SENTENCES:
-            thinned = sentences.sample(MAX_SENTENCES / n_sentences, seed)
-            sentences, n_sentences = thinned.union(sentences.distinct()), MAX_SENTENCES
-        cores = sentences.sparkSession.sparkContext.defaultParallelism
+        if n_labels * size > MAX_MODEL_NUMBERS:
+            raise ValueError(f"{n_labels} labels are too many for vectors of {size} numbers")
+        if hot_labels:
+            pois = _with_aliases(pois, hot_labels, math.ceil(n_sentences / MAX_WORD_COUNT))
+        cores = pois.sparkSession.sparkContext.defaultParallelism
         partitions = min(cores, math.ceil(n_sentences / _MIN_SENTENCES_PER_PARTITION))
         damping = math.sqrt(min(_SENTENCES_AT_FULL_STEP * partitions / n_sentences, 1))
         return Word2Vec(
@@ -77,10 +86,11 @@ class LabelVectors:
             outputCol="features",
             vectorSize=size,
             minCount=1,
+            maxIter=min(math.ceil(_MIN_SENTENCES_PER_PARTITION / n_sentences), _MAX_PASSES),
             stepSize=_STEP_SIZE * damping,
             numPartitions=partitions,
             seed=seed,
-        ).fit(sentences)
+        ).fit(pois)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``features``: the mean of the vectors of each row's ``categories``."""
@@ -90,7 +100,17 @@ class LabelVectors:
 
     def table(self) -> DataFrame:
         """Each ``label`` with the number ``n_venues`` that carry it, and its ``vector``."""
-        labels = self._sentences.select(F.explode("categories").alias("label"))
-        counts = labels.groupBy("label").agg(F.count("*").alias("n_venues"))
+        counts = self._counts.dropna()
         encoded = self.encode(counts.withColumn("categories", F.array("label")))
         return encoded.select(*counts.columns, vector_to_array("features").alias("vector"))
+
+
+def _with_aliases(pois: DataFrame, labels: list[str], n_names: int) -> DataFrame:
+    """Deal the carriers of ``labels`` out over several names, the first being the label itself."""
+    number = F.pmod(F.xxhash64("poi_id"), n_names)
+
+    def renamed(label: Column) -> Column:
+        alias = F.concat_ws("\0", label, number.cast("string"))
+        return F.when(label.isin(labels) & (number > 0), alias).otherwise(label)
+
+    return pois.withColumn("categories", F.transform("categories", renamed))

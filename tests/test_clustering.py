@@ -83,10 +83,16 @@ class TestEncoders:
         labels = in_order(clustering.category_word_vectors(spark, sample_dir), "label")
         assert dense.cosine_gap(sets, np.stack(labels.vector)) > 0.3
 
-    def test_no_label_is_lost_when_a_huge_catalogue_is_thinned(self, spark, monkeypatch):
-        monkeypatch.setattr(encoders, "MAX_SENTENCES", 5)
+    def test_a_label_too_common_to_count_keeps_its_vector(self, spark, monkeypatch):
+        monkeypatch.setattr(encoders, "MAX_WORD_COUNT", 30)
         pois = frame(spark, POIS, [(i, ["common", f"rare {i}"]) for i in range(100)])
-        assert all(any(row.vector) for row in LabelVectors(pois).table().collect())
+        labels = LabelVectors(pois).table().collect()
+        assert len(labels) == 101 and all(any(row.vector) for row in labels)
+
+    def test_a_model_too_large_to_broadcast_is_refused(self, spark, monkeypatch):
+        monkeypatch.setattr(encoders, "MAX_MODEL_NUMBERS", 150)
+        with pytest.raises(ValueError, match="2 labels"):
+            LabelVectors(frame(spark, POIS, [(1, ["a", "b"])]))
 
     def test_a_venue_is_the_mean_of_one_vector_per_label(self, spark, data_dir, venues):
         encoded = in_order(clustering.encode_word2vec(spark, data_dir))
