@@ -13,7 +13,8 @@ NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 def skewed(spark, count, name):
     """Rows of which a third have key 0."""
-    return spark.range(count).selectExpr("if(id % 3 = 0, 0, id) AS key", f"id AS {name}")
+    rows = spark.range(0, count, numPartitions=8)
+    return rows.selectExpr("if(id % 3 = 0, 0, id) AS key", f"id AS {name}")
 
 
 def largest_task_share(rows):
