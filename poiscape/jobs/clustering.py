@@ -71,12 +71,12 @@ def cluster_four_ways(
             encode_mds(sets, settings.mds_dimensions, add_constant=True), settings.mds
         ),
     }
-
-    def run(name: str) -> DataFrame:
-        clustered = algorithms[name]()
-        return clustered.select(F.lit(name).alias("run_name"), "cluster_id", "categories", "n")
-
-    return materialize(reduce(DataFrame.union, side_by_side(pois.sparkSession, run, algorithms)))
+    results = side_by_side(pois.sparkSession, *algorithms.values())
+    runs = [
+        clustered.select(F.lit(name).alias("run_name"), "cluster_id", "categories", "n")
+        for name, clustered in zip(algorithms, results, strict=True)
+    ]
+    return materialize(reduce(DataFrame.union, runs))
 
 
 def compare_clusterings(
@@ -109,12 +109,12 @@ def compare_clusterings(
 
     write_json = write_documents if single_documents else write_export
     published = clusters_to_triples(members.where(F.col("run_name") == MULTI_HOT), vocabulary)
-    exports = [
+    side_by_side(
+        spark,
         lambda: write_json(members, f"{output_path}/clusters"),
         lambda: write_ntriples(published, f"{output_path}/triples", partition_by=["cluster_id"]),
         lambda: write_scores_csv(scores, f"{output_path}/scores"),
-    ]
-    side_by_side(spark, lambda export: export(), exports)
+    )
     # There is one row of scores per algorithm.
     return members.join(F.broadcast(scores), "run_name").select(
         F.col("run_name").alias("algorithm"), "poi_id", "categories", "cluster_id", *SCORES

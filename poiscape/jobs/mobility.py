@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscape.operators.documents import document_entries
+from poiscape.operators.pois import POI_COLUMNS
 from poiscape.operators.sites import HALF_WIDTH, MAX_RIVAL_RATING, site_verdicts
 from poiscape.operators.stay_points import by_support, consecutive_stay_points, stay_points
 from poiscape.operators.visit_pairs import MAX_STEP_M
@@ -13,7 +14,7 @@ from poiscape.operators.visits import MIN_DWELL_MINUTES, long_visits, visits_fro
 from poiscape.sources.cluster_json import read_documents, read_export
 from poiscape.sources.ntriples import read_ntriples
 from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
-from poiscape.workspace import materialize
+from poiscape.workspace import materialize, side_by_side
 
 
 def detect_stay_points(
@@ -58,11 +59,20 @@ def recommend_sites(
     """
     triples = read_ntriples(spark, visits_path, strict=strict)
     visits = long_visits(visits_from_triples(triples, vocabulary), min_minutes)
-    sites = materialize(stay_points(visits, max_metres)).withColumn("category", F.lit(category))
-    if from_export:
-        entries = read_export(spark, clusters_path).withColumnRenamed("run_name", "document")
-    else:
-        entries = document_entries(read_documents(spark, clusters_path), "document")
-    members = entries.withColumn("cluster_id", F.struct("document", "cluster_pos"))
+    points, members = side_by_side(
+        spark,
+        lambda: materialize(stay_points(visits, max_metres)),
+        lambda: materialize(_stored_members(spark, clusters_path, from_export)),
+    )
+    sites = points.withColumn("category", F.lit(category))
     verdicts = site_verdicts(sites, members, max_rival_rating, half_width)
     return verdicts.drop("lat", "lon", "category")
+
+
+def _stored_members(spark: SparkSession, path: str, from_export: bool) -> DataFrame:
+    """The POIs of all stored clusters, with a ``cluster_id`` that is unique across files."""
+    if from_export:
+        entries = read_export(spark, path).withColumnRenamed("run_name", "document")
+    else:
+        entries = document_entries(read_documents(spark, path), "document")
+    return entries.select(F.struct("document", "cluster_pos").alias("cluster_id"), *POI_COLUMNS)

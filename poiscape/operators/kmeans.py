@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -56,7 +56,8 @@ def choose_k(
         clustered = _fit(points, k, max_iterations, seed)
         return clustered.select(F.lit(k).alias("k"), "cluster_id", *sets.columns)
 
-    fits = materialize(reduce(DataFrame.union, side_by_side(sets.sparkSession, fit, ks)))
+    per_k = side_by_side(sets.sparkSession, *(partial(fit, k) for k in ks))
+    fits = materialize(reduce(DataFrame.union, per_k))
     carriers = F.when(F.col("label").isNotNull(), F.col("n"))
     costs = (
         fits.withColumn("label", labels_and_total(F.col("categories")))

@@ -99,10 +99,10 @@ def site_verdicts(
 
     Competitors are the members of the clusters near the site, wherever they lie, with a label that
     contains the category. Adds ``site_lat``, ``site_lon``, ``n_clusters``, ``n_competitors``,
-    ``best_rating`` and ``good_site``, which is null if no cluster is near.
+    ``best_rating`` and ``good_site``, which is null if no cluster is near. ``members`` is read
+    three times, so materialize it if it is costly.
     """
     sites = _centred(sites)
-    members = materialize(members.select("cluster_id", "lat", "lon", "categories", "rating"))
     question = [*_CENTRE, "category"]
     boxes = materialize(sites.select(*question).distinct())
     rivals = (

@@ -22,7 +22,7 @@ from poiscape.plans.inputs import (
     DataFolder,
 )
 from poiscape.sources.tables import table_path
-from poiscape.workspace import materialize
+from poiscape.workspace import materialize, side_by_side
 
 SHORTLIST = 10
 MIN_INTERESTING_RATING = 3.0
@@ -58,9 +58,13 @@ def rank_candidate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_point_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay point of the visit feed, described as a possible site for a bar."""
     data = DataFolder(spark, data_dir)
-    points = materialize(stay_points(data.long_visits()))
+    points, amenities = side_by_side(
+        spark,
+        lambda: materialize(stay_points(data.long_visits())),
+        lambda: AmenityMap(data.map_pois()),
+    )
     planned = points.withColumn("amenity", F.lit(PLANNED_AMENITY))
-    return AmenityMap(data.map_pois()).report(planned).select(*ROUTE, "support", *FIGURES)
+    return amenities.report(planned).select(*ROUTE, "support", *FIGURES)
 
 
 def venue_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,13 +116,12 @@ def clusters_near(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each candidate site is free of strong competitors in the trade areas around it."""
     data = DataFolder(spark, data_dir)
-    verdicts = sites.site_verdicts(data.targets(), data.members(LOCAL_RUN))
+    verdicts = sites.site_verdicts(data.targets(), materialize(data.members(LOCAL_RUN)))
     return verdicts.select("target_id", "n_clusters", "n_competitors", "best_rating", "good_site")
 
 
 def recommend_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit dump's stay points, judged as restaurant sites by the stored cluster documents."""
     data = DataFolder(spark, data_dir)
-    return mobility_jobs.recommend_sites(
-        spark, data.unpacked("visit_lines"), data.unpacked_documents(), category=PLANNED_CATEGORY
-    )
+    folders = side_by_side(spark, lambda: data.unpacked("visit_lines"), data.unpacked_documents)
+    return mobility_jobs.recommend_sites(spark, *folders, category=PLANNED_CATEGORY)

@@ -21,7 +21,7 @@ from poiscape.operators.visits import (
     usable_deliveries,
 )
 from poiscape.streaming.job import StreamingJob
-from poiscape.workspace import as_table, materialize
+from poiscape.workspace import as_table, materialize, side_by_side
 
 _DAY_SECONDS = 86_400
 
@@ -64,15 +64,18 @@ class StayPointUpdates(StreamingJob):
         recent = self._visits.read(batch_id).where(F.col("end_second") >= since)
         unseen = batch.distinct().join(recent, "visit_id", "left_anti")
         new = self._visits.write(unseen, batch_id).withColumn("n", F.lit(1))
-        visits = new.withColumn("is_new", F.lit(True)).unionByName(
-            self._history(new, recent, since, batch_id), allowMissingColumns=True
-        )
-        pairs = count_pairs(
-            materialize(visits), self._max_metres, weight=F.col("n"), involving=F.col("is_new")
+        side_by_side(
+            self.spark,
+            lambda: self._add_pairs(new, self._history(new, recent, since, batch_id), batch_id),
+            lambda: self._places.add(new, batch_id),
         )
+
+    def _add_pairs(self, new: DataFrame, history: DataFrame, batch_id: int) -> None:
+        marked = new.select(*history.columns, F.lit(True).alias("is_new"))
+        visits = materialize(marked.union(history.withColumn("is_new", F.lit(False))))
+        pairs = count_pairs(visits, self._max_metres, weight=F.col("n"), involving=F.col("is_new"))
         gained = pairs.groupBy(*ROUTE).agg(F.sum("n_pairs").alias("support"))
         self._points.add(materialize(gained), batch_id)
-        self._places.add(new, batch_id)
 
     def _history(self, new: DataFrame, recent: DataFrame, since: int, batch_id: int) -> DataFrame:
         """The earlier visits of the batch's users: recent ones singly, the rest ``n`` at a time."""
@@ -145,8 +148,12 @@ class TargetFootfall(StreamingJob):
         gained = presence.groupBy(*self._SITE_DAY).agg(
             F.sum("n_visits").alias("n_visits"), F.count_if(is_new).alias("n_users")
         )
-        self._seen.write(presence.where(is_new), batch_id)
-        self._days.add(gained.join(self._targets, ["lat", "lon"]), batch_id, within=is_recent)
+        per_target = gained.join(self._targets, ["lat", "lon"])
+        side_by_side(
+            self.spark,
+            lambda: self._seen.write(presence.where(is_new), batch_id),
+            lambda: self._days.add(per_target, batch_id, within=is_recent),
+        )
 
     def result(self) -> DataFrame:
         return self._days.read()

@@ -5,11 +5,11 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
-from typing import TypeVar
+from contextvars import ContextVar, copy_context
+from typing import Any
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,9 @@ from poiscape.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MAX_THREADS = 4
 _TABLES_MADE: ContextVar[list[str]] = ContextVar("tables_made")
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``."""
@@ -78,11 +76,10 @@ def as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def side_by_side(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 4
-) -> list[Result]:
-    """Run independent chains of Spark jobs at once, so that iterative fits share the cluster."""
+def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """Run independent chains of Spark jobs at once, so that one fills the gaps of another."""
     shared_folder(spark)
-    with ThreadPoolExecutor(threads) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        inheriting = [inheritable_thread_target(spark)(task) for task in tasks]
+        started = [pool.submit(copy_context().run, task) for task in inheriting]
         return [future.result() for future in started]
