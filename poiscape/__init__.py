@@ -1,3 +1,10 @@
 """Point-of-interest and mobility analytics on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that runs inside tasks travels with the job, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

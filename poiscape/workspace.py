@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,9 @@ from poiscape.filesystem import FileSystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _MAX_THREADS = 4
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TABLES_MADE: ContextVar[list[str]] = ContextVar("tables_made")
+_TABLE_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,7 +76,31 @@ def as_table(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     _TABLES_MADE.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _TABLE_PATHS[table] = path
+    return table
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """:func:`as_table` for one step of a long job: its shuffle files go as soon as it is written.
+
+    Spark otherwise keeps them until its next garbage collection, so that a job needs the disk of
+    all its steps together instead of that of the largest.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return as_table(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that :func:`as_table` returned and that nothing will read again."""
+    for table in tables:
+        path = _TABLE_PATHS.pop(table)
+        FileSystem(table.sparkSession, path).delete(path)
 
 
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
