@@ -1,0 +1,62 @@
+"""Ready-made corpus queries of ``(spark, data_dir)``, each over a whole table.
+
+The folder holds ``documents`` (doc_id, text, ...), ``pages`` (page_id, url, html) and ``benchmark``
+(item_id, text). Where an operator returns texts or token ids, its query reports digests of them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from poiscape.llm.decontamination import contamination_report
+from poiscape.llm.quality import quality_report
+from poiscape.llm.randomness import fit_randomness, labelled_samples
+from poiscape.llm.secret_scan import find_secrets
+from poiscape.sources.tables import table_path
+
+
+def _read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, table))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its secrets as ``kind:start:end``, and counts and a digest of the patterned."""
+    docs = _read(spark, data_dir)
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    patterned = ("assign", "access", "hex")
+    return find_secrets(docs, fit_randomness(labelled_samples(docs))).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in patterned),
+        F.sha2(listed(of_kind(*patterned)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(of_kind("random")).cast("long").alias("n_random"),
+    )
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds 80% or more of the five-word shingles of a benchmark item."""
+    return contamination_report(_read(spark, data_dir), _read(spark, data_dir, "benchmark"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its main counts and verdict. ``base_failed`` means too short or repetitive."""
+    failed = F.col("failed_rules")
+    return quality_report(_read(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        F.arrays_overlap(failed, F.lit(["n_words", "repeat_word_ratio"])).alias("base_failed"),
+        "kept",
+        F.array_join(failed, ",").alias("failed_rules"),
+    )

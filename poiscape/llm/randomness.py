@@ -1,0 +1,122 @@
+"""Telling random strings from ordinary identifiers with two character Markov models.
+
+Training and scoring are Spark expressions. A fitted model is one number per pair of characters.
+"""
+
+from __future__ import annotations
+
+import math
+import string
+from collections import Counter
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from poiscape.llm.columns import bind, find_all, texts
+
+# The characters of keys and identifiers. State 0 stands for the start and for any other character.
+ALPHABET = string.ascii_letters + string.digits + "+/=_-"
+_STATES = len(ALPHABET) + 1
+
+# Words that are common in source code, so that identifiers are known even to a corpus of prose.
+_CODE_WORDS = """
+    abstract access account adapter address application array async attribute authentication backup
+    base buffer builder by cache callback check class client column command component config
+    connection content context controller count create current customer data database date default
+    delete development directory document download element environment error event exception
+    execute export factory field file filter find first format from function get global group
+    handler header helper http id image import index initialize input instance interface internal
+    item java job json key language length library limit list listener load local log manager map
+    max message method model module name network next node null number object of option output
+    package page parameter parse path pointer policy pool process production project property
+    provider proxy public query queue read record request resource response result retry row runtime
+    schema security serialize server service session set size source state status stream string
+    system table task template test thread timeout to type update url user util validate value
+    version view window with worker write zone
+""".split()
+
+
+@dataclass(frozen=True)
+class RandomnessModel:
+    """Per transition, ln P(character | previous, random) - ln P(character | previous, ordinary)."""
+
+    log_ratios: tuple[float, ...]
+
+    def score(self, token: Column) -> Column:
+        """The log-likelihood ratio of a token in nats. Above zero, random is the likelier."""
+        # One string is one call to the JVM, and the optimizer folds it into a constant array.
+        table = F.split(F.lit(" ".join(map(str, self.log_ratios))), " ").cast("array<double>")
+        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + table[step])
+
+
+def fit_randomness(samples: DataFrame, smoothing: float = 0.5) -> RandomnessModel:
+    """Train both models from rows of ``token`` and ``is_random``. Rows with a null are skipped."""
+    steps = samples.select("is_random", F.explode(_transitions(F.col("token"))).alias("step"))
+    counts, totals = Counter(), Counter()
+    for label, step, count in steps.groupBy("is_random", "step").count().collect():
+        counts[label, step] = count
+        totals[label, step // _STATES] += count
+
+    def chance(label: bool, step: int) -> float:
+        total = totals[label, step // _STATES]
+        return (counts[label, step] + smoothing) / (total + smoothing * _STATES)
+
+    ratios = (math.log(chance(True, step) / chance(False, step)) for step in range(_STATES**2))
+    return RandomnessModel(tuple(round(ratio, 3) for ratio in ratios))
+
+
+def labelled_samples(docs: DataFrame, per_source: int = 20_000) -> DataFrame:
+    """Training rows for teams without labels of their own: at most ``3 * per_source`` of them.
+
+    The three sources are identifiers formed from phrases of the corpus, identifiers formed from
+    programming words, and keys in the usual encodings. All choices are by hash, so they repeat.
+    """
+    serial = docs.sparkSession.range(per_source)
+    code_words = F.split(F.lit(" ".join(_CODE_WORDS)), " ")
+    picks = (_pick(code_words, F.col("id"), F.lit(place)) for place in range(3))
+    phrases = _corpus_phrases(docs, per_source).union(serial.select(F.concat_ws(" ", *picks)))
+    ordinary = phrases.select(_identifier(F.col("phrase")), F.lit(False))
+    random = serial.select(_random_key(F.col("id")), F.lit(True))
+    return ordinary.union(random).toDF("token", "is_random")
+
+
+def _corpus_phrases(docs: DataFrame, most: int) -> DataFrame:
+    """Three-word phrases from about ``most / 10`` documents."""
+    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1))) <= most // 10
+    phrases = find_all(F.col("text"), r"(?<![A-Za-z])[A-Za-z]++ [A-Za-z]++ [A-Za-z]++")
+    found = texts(docs).where(chosen).select(F.explode(phrases).alias("phrase"))
+    return found.distinct().orderBy(F.xxhash64("phrase")).limit(most)
+
+
+def _pick(options: Column, *seeds: Column) -> Column:
+    return bind(options, lambda bound: bound[F.pmod(F.hash(*seeds), F.size(bound))])
+
+
+def _identifier(phrase: Column) -> Column:
+    lower, upper, title = F.lower(phrase), F.upper(phrase), F.initcap(phrase)
+    numbered = F.concat_ws(" ", lower, F.pmod(F.crc32(phrase), F.lit(2100)))
+    styles = [(lower, ""), (lower, "_"), (lower, "-"), (lower, "/"), (title, ""), (title, "")]
+    styles += [(upper, ""), (upper, "_"), (numbered, "_")]
+    spelled = (F.replace(words, F.lit(" "), F.lit(joint)) for words, joint in styles)
+    return _pick(F.array(*spelled), phrase)
+
+
+def _random_key(seed: Column) -> Column:
+    hexadecimal = F.sha2(seed.cast("string"), 384)
+    base64 = F.base64(F.unhex(hexadecimal))
+    base62 = F.translate(base64, "+/", "")
+    encodings = [hexadecimal, F.upper(hexadecimal), base64, F.translate(base64, "+/", "-_")]
+    encodings += [base62, F.lower(base62), F.upper(base62)]
+    return F.left(_pick(F.array(*encodings), seed), F.lit(32))
+
+
+def _transitions(token: Column) -> Column:
+    states = F.transform(F.split(token, ""), lambda character: F.instr(F.lit(ALPHABET), character))
+
+    def pairs(bound: Column) -> Column:
+        return F.transform(
+            bound, lambda state, i: F.coalesce(F.get(bound, i - 1), F.lit(0)) * _STATES + state
+        )
+
+    return bind(states, pairs)
