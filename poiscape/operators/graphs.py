@@ -66,24 +66,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_locally(salt: int) -> Callable[[Batches], Batches]:
-    batches_per_merge = BATCHES_PER_MERGE
+def merge_edges(ends: np.ndarray, salt: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The vertices of a 2 x n array of edges, and the connected vertex of least hash for each."""
+    # The hash is one-to-one, so this numbers the vertices in a shuffled order.
+    hashes = pd.util.hash_array(ends.ravel() + salt)
+    _, first_seen, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+    vertices, open_edges = ends.ravel()[first_seen], numbers.reshape(ends.shape)
+    root = np.arange(len(vertices))
+    while open_edges.size:
+        np.minimum.at(root, open_edges.max(axis=0), open_edges.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        open_edges = root[open_edges]
+        open_edges = open_edges[:, open_edges[0] != open_edges[1]]
+    return vertices, vertices[root]
+
 
+def _merge_locally(salt: int) -> Callable[[Batches], Batches]:
     def merge(batches: Batches) -> Batches:
-        while chunk := list(islice(batches, batches_per_merge)):
+        while chunk := list(islice(batches, BATCHES_PER_MERGE)):
             ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
-            # The hash is one-to-one, so this numbers the vertices in a shuffled order.
-            hashes = pd.util.hash_array(ends.ravel() + salt)
-            _, first_seen, numbers = np.unique(hashes, return_index=True, return_inverse=True)
-            vertices, open_edges = ends.ravel()[first_seen], numbers.reshape(ends.shape)
-            root = np.arange(len(vertices))
-            while open_edges.size:
-                np.minimum.at(root, open_edges.max(axis=0), open_edges.min(axis=0))
-                while not np.array_equal(root, root[root]):
-                    root = root[root]
-                open_edges = root[open_edges]
-                open_edges = open_edges[:, open_edges[0] != open_edges[1]]
-            yield pa.record_batch({"vertex": vertices, "root": vertices[root]})
+            yield pa.record_batch(list(merge_edges(ends, salt)), ["vertex", "root"])
 
     return merge
 
