@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The type of row_key().
+KEY = "struct<doc_id: long, digest: long>"
+
 
 def text_of(column: str = "text") -> Column:
     """A text column with null as the empty text, and broken UTF-8 as replacement characters."""
@@ -27,6 +30,11 @@ def row_key() -> Column:
     return F.struct(doc_id, F.xxhash64(text_of()).alias("digest"))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each document as its ``key`` and its ``text``."""
+    return docs.select(row_key().alias("key"), text_of().alias("text"))
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each document as its ``key`` and the struct ``row``; ``select("row.*")`` restores it."""
     return docs.select(row_key().alias("key"), F.struct("*").alias("row"))

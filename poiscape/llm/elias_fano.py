@@ -1,0 +1,78 @@
+"""Elias-Fano coding: n sorted integers below u in about n * (2 + log2(u / n)) bits."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+import numpy as np
+
+_HEADER_WORDS = 3
+
+
+class EliasFano:
+    """Random access and successor search, for many queries at once, on the coded words.
+
+    The low bits of the values are stored side by side and read in place. Their high parts are
+    stored as gaps in unary, over which a select directory is built on first use.
+    """
+
+    def __init__(self, coded: np.ndarray) -> None:
+        self._length, self._low_bits, low_words = map(int, coded[:_HEADER_WORDS])
+        self._lows = coded[_HEADER_WORDS : _HEADER_WORDS + low_words]
+        self._unary = coded[_HEADER_WORDS + low_words :].view(np.uint8)
+
+    @staticmethod
+    def encode(values: np.ndarray) -> np.ndarray:
+        """Code one or more non-negative, non-decreasing integers as 64-bit words."""
+        length, largest = len(values), int(values[-1])
+        low_bits = max((largest // length).bit_length() - 1, 0)
+
+        low = (values & (1 << low_bits) - 1).astype(np.uint64)
+        word, shift = _bit_address(np.arange(length) * low_bits)
+        lows = np.zeros(word[-1] + 2, np.uint64)
+        np.add.at(lows, word, low << shift)
+        np.add.at(lows, word + 1, low >> 1 >> 63 - shift)
+
+        unary = np.zeros(64 * ((length + (largest >> low_bits) + 1) // 64 + 1), bool)
+        unary[(values >> low_bits) + np.arange(length)] = True
+        header = np.array([length, low_bits, len(lows)], np.uint64)
+        return np.concatenate([header, lows, np.packbits(unary).view(np.uint64)])
+
+    def __len__(self) -> int:
+        return self._length
+
+    def __getitem__(self, positions: np.ndarray) -> np.ndarray:
+        return (self._ones[positions] - positions) << self._low_bits | self._low(positions)
+
+    def successor(self, targets: np.ndarray) -> np.ndarray:
+        """The position of the first value that is at least the target, or the length if none is."""
+        bucket = np.minimum(targets >> self._low_bits, len(self._buckets) - 2)
+        first, end = self._buckets[bucket], self._buckets[bucket + 1]
+        wanted = targets & (1 << self._low_bits) - 1
+        searching = np.flatnonzero(first < end)
+        while searching.size:
+            middle = (first[searching] + end[searching]) >> 1
+            below = self._low(middle) < wanted[searching]
+            first[searching[below]] = middle[below] + 1
+            end[searching[~below]] = middle[~below]
+            searching = searching[first[searching] < end[searching]]
+        return first
+
+    @cached_property
+    def _ones(self) -> np.ndarray:
+        return np.flatnonzero(np.unpackbits(self._unary).view(bool))
+
+    @cached_property
+    def _buckets(self) -> np.ndarray:
+        """Where the values of each high part begin. The last bucket is always empty."""
+        zeros = np.flatnonzero(np.unpackbits(~self._unary).view(bool))
+        return np.concatenate([[0], zeros - np.arange(len(zeros))])
+
+    def _low(self, positions: np.ndarray) -> np.ndarray:
+        word, shift = _bit_address(positions * self._low_bits)
+        bits = self._lows[word] >> shift | self._lows[word + 1] << 1 << 63 - shift
+        return bits.view(np.int64) & (1 << self._low_bits) - 1
+
+
+def _bit_address(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return bits >> 6, (bits & 63).view(np.uint64)

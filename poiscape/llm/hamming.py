@@ -1,0 +1,250 @@
+"""All links between 64-bit fingerprints within a Hamming distance, by generalised pigeonhole.
+
+Split the bits into m partitions and give partition i a threshold t(i) of -1 or more. If the
+thresholds add up to d - m + 1, two fingerprints within distance d differ by at most t(i) in some
+partition (Qin et al. 2018). Any such thresholds are exact, so every fingerprint picks those that
+cost it least: it searches widely where its bits are rare and little where they are common.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from poiscape.llm.batches import Batches, ranges, run_starts
+from poiscape.operators.graphs import merge_edges
+from poiscape.operators.skew import lookup, shuffle_partitions
+
+# A bucket with more members or probes than this is split into tiles of about this many of each.
+TILE_SIDE = 1_024
+# Shuffling one probe costs about as much as verifying this many candidates.
+PROBE_COST = 50
+
+_BITS = 64
+# Candidate counts are estimated from exact histograms of slices of at most this many bits.
+_SLICE_BITS = 11
+
+
+def spanning_links(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Edges ``src``, ``dst`` with the same connected components as all links have.
+
+    ``prints`` is a stored table of distinct ``fingerprint`` values. Every candidate is verified,
+    but a task reports only a spanning forest, so that a dense group does not yield all its pairs.
+    """
+    plan = SearchPlan.fit(prints, max_distance)
+    entries = prints.mapInArrow(plan.entries, "bucket long, fingerprint long, is_probe boolean")
+    tiles = _tiled(entries).repartition(shuffle_partitions(prints), "tile")
+
+    def verify(batches: Batches) -> Batches:
+        for batch in _whole_tiles(batches):
+            for probes, members in _candidates(batch):
+                near = np.bitwise_count((probes ^ members).view(np.uint64)) <= max_distance
+                near &= probes > members
+                vertices, roots = merge_edges(np.stack([probes[near], members[near]]))
+                yield pa.record_batch({"src": vertices, "dst": roots}).filter(vertices != roots)
+
+    return tiles.sortWithinPartitions("tile").mapInArrow(verify, "src long, dst long").distinct()
+
+
+@dataclass(frozen=True)
+class Partition:
+    """Bit positions in slices. ``nearby[s][v, d]`` is the share of prints d bits from v in s."""
+
+    slices: list[np.ndarray]
+    nearby: list[np.ndarray]
+
+    @property
+    def bits(self) -> np.ndarray:
+        return np.concatenate(self.slices)
+
+    def share_within(self, prints: np.ndarray) -> np.ndarray:
+        """Per fingerprint and threshold, the share of candidates if slices are independent."""
+        first, *others = (table[_project(prints, s)] for s, table in zip(self.slices, self.nearby))
+        shares = first
+        for other in others:
+            sums = [(shares[:, : d + 1] * other[:, d::-1]).sum(1) for d in range(first.shape[1])]
+            shares = np.column_stack(sums)
+        return shares.cumsum(axis=1)
+
+
+@dataclass(frozen=True)
+class SearchPlan:
+    """Fixed-size statistics of all fingerprints, from which each works out its own probes."""
+
+    partitions: list[Partition]
+    n_prints: int
+    max_distance: int
+
+    @classmethod
+    def fit(cls, prints: DataFrame, max_distance: int) -> SearchPlan:
+        n_prints = max(prints.count(), 1)
+        together = _totals(prints, _bit_pairs).reshape(_BITS, _BITS) / n_prints
+        groups = correlated_groups(together, _partition_count(n_prints, max_distance))
+        sliced = [np.array_split(bits, math.ceil(len(bits) / _SLICE_BITS)) for bits in groups]
+
+        def histograms(values: np.ndarray) -> np.ndarray:
+            cells = (_project(values, bits) for slices in sliced for bits in slices)
+            return np.concatenate([np.bincount(cell, minlength=1 << _SLICE_BITS) for cell in cells])
+
+        shares = iter(_totals(prints, histograms).reshape(-1, 1 << _SLICE_BITS) / n_prints)
+        partitions = [
+            Partition(slices, [_by_distance(next(shares), max_distance) for _ in slices])
+            for slices in sliced
+        ]
+        return cls(partitions, n_prints, max_distance)
+
+    def entries(self, batches: Batches) -> Batches:
+        """Each fingerprint as a member of one bucket per partition, and as a probe of some more."""
+        for batch in batches:
+            prints = batch["fingerprint"].to_numpy()
+            costs = [
+                self.n_prints * partition.share_within(prints)
+                + PROBE_COST * _ball_sizes(len(partition.bits), self.max_distance)
+                for partition in self.partitions
+            ]
+            for number, thresholds in enumerate(allocate_thresholds(costs)):
+                bits = self.partitions[number].bits
+                own = _project(prints, bits) | number << _BITS // 2
+                yield _entry_batch(own, prints, is_probe=False)
+                for distance in range(thresholds.max(initial=-1) + 1):
+                    flips, asking = _masks(len(bits), distance), thresholds >= distance
+                    buckets = (own[asking, np.newaxis] ^ flips).ravel()
+                    yield _entry_batch(buckets, prints[asking].repeat(len(flips)), is_probe=True)
+
+
+def correlated_groups(together: np.ndarray, n_groups: int) -> list[np.ndarray]:
+    """Split the bits evenly, given how often each two are set together.
+
+    Correlated bits make some buckets crowded. Kept in one partition, they crowd only that one,
+    and a fingerprint that is common there can spend its thresholds on the others.
+    """
+    means = together.diagonal()
+    spread = np.sqrt(np.maximum(means * (1 - means), 1e-12))
+    strength = np.abs(together - np.outer(means, means)) / np.outer(spread, spread)
+    np.fill_diagonal(strength, 0)
+    free, groups = list(range(len(means))), []
+    for remaining in range(n_groups, 0, -1):
+        group: list[int] = []
+        for _ in range(len(free) // remaining):
+            group.append(free.pop(strength[np.ix_(free, group or free)].sum(axis=1).argmax()))
+        groups.append(np.array(group))
+    return groups
+
+
+def allocate_thresholds(costs: list[np.ndarray]) -> np.ndarray:
+    """The cheapest exact thresholds, as partitions x fingerprints, by dynamic programming.
+
+    ``costs[i][f, t]`` is what threshold t = 0..d in partition i costs fingerprint f. Threshold t
+    uses t + 1 of the d + 1 units that must be handed out, and -1 is free.
+    """
+    n_prints, units = costs[0].shape
+    by_units = [np.column_stack([np.zeros(n_prints), cost]) for cost in costs]
+    best, choices = by_units[0], [np.tile(np.arange(units + 1), (n_prints, 1))]
+    for cost in by_units[1:]:
+        splits = [cost[:, : used + 1] + best[:, used::-1] for used in range(units + 1)]
+        choices.append(np.column_stack([split.argmin(axis=1) for split in splits]))
+        best = np.column_stack([split.min(axis=1) for split in splits])
+    left, given = np.full(n_prints, units), []
+    for choice in reversed(choices):
+        given.append(choice[np.arange(n_prints), left])
+        left = left - given[-1]
+    return np.stack(given[::-1]) - 1
+
+
+def _partition_count(n_prints: int, max_distance: int) -> int:
+    """The cheapest number for evenly spread fingerprints. It has no effect on the result."""
+
+    def cost(count: int) -> float:
+        width = _BITS // count
+        per_threshold = _ball_sizes(width, max_distance) * (PROBE_COST + n_prints / 2**width)
+        thresholds = allocate_thresholds([per_threshold[np.newaxis]] * count)[:, 0]
+        return count * PROBE_COST + per_threshold[thresholds[thresholds >= 0]].sum()
+
+    return min((2, 3), key=cost)
+
+
+def _tiled(entries: DataFrame) -> DataFrame:
+    """Give each entry its ``tile``. In a crowded bucket, every member meets every probe in one."""
+    is_probe = F.col("is_probe")
+    grids = entries.groupBy("bucket").agg(
+        F.ceil(F.count_if(is_probe) / TILE_SIDE).alias("rows"),
+        F.ceil(F.count_if(~is_probe) / TILE_SIDE).alias("columns"),
+    )
+    sized = lookup(entries, grids.where(F.greatest("rows", "columns") > 1), ["bucket"], "left")
+    rows, columns = (F.greatest(name, F.lit(1)) for name in ("rows", "columns"))
+    own = F.pmod(F.xxhash64("fingerprint"), F.when(is_probe, rows).otherwise(columns))
+    others = F.sequence(F.lit(0), F.when(is_probe, columns).otherwise(rows) - 1)
+    cell = F.when(is_probe, F.array(own, "other")).otherwise(F.array("other", own))
+    copies = sized.withColumn("other", F.explode(others))
+    return copies.select(F.xxhash64("bucket", cell).alias("tile"), "fingerprint", "is_probe")
+
+
+def _whole_tiles(batches: Batches) -> Batches:
+    """Move the borders of sorted batches so that none falls inside a tile."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in batches:
+        joined = pa.concat_batches([*unfinished, batch])
+        last_tile = run_starts(joined["tile"].to_numpy()).max(initial=0)
+        yield joined.slice(0, last_tile)
+        unfinished = [joined.slice(last_tile)]
+    yield from unfinished
+
+
+def _candidates(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each probe beside each member of its tile, for a bounded number of probes at a time."""
+    tiles, prints, is_probe = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+    probes, members = prints[is_probe], prints[~is_probe]
+    first, end = (tiles[~is_probe].searchsorted(tiles[is_probe], side) for side in ("left", "right"))
+    for start in range(0, len(probes), TILE_SIDE):
+        some = slice(start, start + TILE_SIDE)
+        sizes = end[some] - first[some]
+        yield probes[some].repeat(sizes), members[ranges(first[some], sizes)]
+
+
+def _entry_batch(buckets: np.ndarray, prints: np.ndarray, is_probe: bool) -> pa.RecordBatch:
+    return pa.record_batch(
+        {"bucket": buckets, "fingerprint": prints, "is_probe": np.full(len(prints), is_probe)}
+    )
+
+
+def _totals(prints: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all fingerprints of a vector of counts of fixed length."""
+    nothing = measure(np.zeros(0, np.int64))
+
+    def per_task(batches: Batches) -> Batches:
+        counts = sum((measure(batch["fingerprint"].to_numpy()) for batch in batches), nothing)
+        yield pa.record_batch({"cell": np.arange(len(counts)), "n": counts}).filter(counts > 0)
+
+    cells = prints.mapInArrow(per_task, "cell long, n long").groupBy("cell").sum("n").toArrow()
+    return np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), len(nothing))
+
+
+def _bit_pairs(prints: np.ndarray) -> np.ndarray:
+    bits = (prints[:, np.newaxis] >> np.arange(_BITS) & 1).astype(float)
+    return (bits.T @ bits).ravel().astype(np.int64)
+
+
+def _project(prints: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return (prints[:, np.newaxis] >> bits & 1) @ (1 << np.arange(len(bits)))
+
+
+def _by_distance(histogram: np.ndarray, max_distance: int) -> np.ndarray:
+    values = np.arange(len(histogram))[:, np.newaxis]
+    rings = (histogram[values ^ _masks(_SLICE_BITS, d)] for d in range(max_distance + 1))
+    return np.column_stack([ring.sum(axis=1) for ring in rings])
+
+
+def _masks(width: int, ones: int) -> np.ndarray:
+    powers = [1 << bit for bit in range(width)]
+    return np.fromiter(map(sum, combinations(powers, ones)), np.int64)
+
+
+def _ball_sizes(width: int, max_distance: int) -> np.ndarray:
+    return np.cumsum([math.comb(width, distance) for distance in range(max_distance + 1)])

@@ -1,0 +1,124 @@
+"""A web page as its lines of visible text, each with what the markup says about it."""
+
+from __future__ import annotations
+
+import re
+from collections import Counter
+from html.parser import HTMLParser
+from typing import NamedTuple
+
+# HTML elements by what they mean for the text.
+_INVISIBLE = {"script", "style", "title", "template", "noscript", "svg", "iframe", "object"}
+_CONTROLS = {"button", "select", "textarea", "datalist", "audio", "video", "canvas"}
+_VOID = set("area base br col embed hr img input link meta source track wbr".split())
+_FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
+_PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote caption figcaption".split())
+_LAYOUT = set("address article body br details div dl figure hr main ol section summary".split())
+_BLOCKS = _FURNITURE | _PROSE | _LAYOUT | {"center", "fieldset", "table", "tr", "ul"}
+
+# ARIA roles, and words in a class or id, that mark what surrounds an article.
+_FURNITURE_NAMES = set(
+    """
+    ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies dialog footer masthead menu nav navbar navigation newsletter
+    notice pagination popup promo related replies reply search share sidebar social sponsor
+    sponsored subscribe widget
+    """.split()
+)
+# Class names that describe a wrapper or the topic of a post, as in "has-sidebar" or "tag-cookies".
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+
+
+class Line(NamedTuple):
+    """The text of one block, with references decoded and white space collapsed.
+
+    ``depth`` is 2 inside an article, 1 inside the main region only, and otherwise 0.
+    """
+
+    text: str
+    depth: int
+    is_furniture: bool
+    is_prose: bool
+
+
+class _Element(NamedTuple):
+    tag: str = ""
+    depth: int = 0
+    is_furniture: bool = False
+    is_prose: bool = False
+    is_link: bool = False
+    is_hidden: bool = False
+
+
+def text_lines(html: str) -> list[Line]:
+    """The non-empty blocks of a page in order. Broken and cut-off markup is read as far as it goes."""
+    reader = _LineReader()
+    # The parser gives up on marked sections that it does not know; browsers read them as comments.
+    reader.feed(html.replace("<![", "<! ["))
+    reader.close()
+    reader.end_line()
+    return reader.lines
+
+
+class _LineReader(HTMLParser):
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.lines: list[Line] = []
+        self._open = [_Element()]
+        self._open_tags: Counter[str] = Counter()
+        self._pieces: list[tuple[str, _Element]] = []
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _BLOCKS:
+            self.end_line()
+        if tag in _VOID:
+            return
+        if tag in _BLOCKS:
+            self._close("p")
+        if tag == "a" or (tag in _PROSE - {"blockquote"} and self._open[-1].tag == tag):
+            self._close(tag)
+        self._open.append(_inside(self._open[-1], tag, dict(attrs)))
+        self._open_tags[tag] += 1
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag in _BLOCKS:
+            self.end_line()
+        self._close(tag)
+
+    def handle_data(self, data: str) -> None:
+        if not self._open[-1].is_hidden:
+            self._pieces.append((data, self._open[-1]))
+
+    def end_line(self) -> None:
+        holders = [element for data, element in self._pieces if not data.isspace()]
+        text = " ".join("".join(data for data, _ in self._pieces).split())
+        self._pieces.clear()
+        if text:
+            is_furniture = all(element.is_furniture for element in holders)
+            is_prose = any(element.is_prose and not element.is_link for element in holders)
+            self.lines.append(Line(text, holders[0].depth, is_furniture, is_prose))
+
+    def _close(self, tag: str) -> None:
+        """Close the innermost open element of this name, if any, and all that is open inside it."""
+        still_open = self._open_tags[tag] - 1
+        while self._open_tags[tag] > max(still_open, 0):
+            self._open_tags[self._open.pop().tag] -= 1
+
+
+def _inside(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+    labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
+    names = re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", labels))
+    landmark = attributes.get("role") or tag
+    is_article = landmark == "article" or attributes.get("itemprop") == "articleBody"
+    depth = 2 if is_article else int(landmark == "main")
+    is_page = tag in ("html", "body") or depth == 1
+    by_name = not is_page and not _FURNITURE_NAMES.isdisjoint(names)
+    by_tag = tag in _FURNITURE and not (tag == "header" and parent.depth == 2)
+    return _Element(
+        tag,
+        max(parent.depth, depth),
+        by_name or by_tag or (parent.is_furniture and not is_page),
+        tag in _PROSE or is_article or (parent.is_prose and tag not in _BLOCKS),
+        parent.is_link or tag == "a",
+        parent.is_hidden or tag in _INVISIBLE or tag in _CONTROLS or "hidden" in attributes,
+    )

@@ -1,0 +1,91 @@
+"""One shard of an n-gram model, as a trie of Elias-Fano levels (Pibiri and Venturini 2017).
+
+Level n lists the n-grams in lexicographic order, so the successors of a context are neighbours:
+
+* ``pointers n`` says where the successors of each node of level n - 1 begin;
+* ``words n`` holds their last words, each added to the value that precedes its context's range,
+  which makes the whole level one rising sequence;
+* ``own n`` and ``backoff n`` are one byte per node: the n-gram's own share of its context's
+  probability, and the share that the node, as a context, leaves to the shorter context.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+import numpy as np
+
+from poiscape.llm.batches import bounds_of
+from poiscape.llm.elias_fano import EliasFano
+
+# Probabilities from 1 down to 2^-48, spaced most finely at the top, and then zero. The grid is
+# fixed, so that scores do not depend on how a model is sharded.
+_FLOOR_BITS = 48
+_ONE, _SMALLEST, _ZERO = 0, 254, 255
+PROBABILITIES = np.append(2.0 ** (-_FLOOR_BITS * (np.arange(_ZERO) / _SMALLEST) ** 2), 0.0)
+
+
+def quantise(probabilities: np.ndarray) -> np.ndarray:
+    """The nearest positions in :data:`PROBABILITIES` of values in (0, 1]."""
+    codes = np.rint(_SMALLEST * np.sqrt(-np.log2(probabilities) / _FLOOR_BITS))
+    return np.minimum(codes, _SMALLEST).astype(np.uint8)
+
+
+def build_levels(
+    grams: np.ndarray,
+    counts: np.ndarray,
+    word_totals: Callable[[np.ndarray], np.ndarray],
+    discount: float,
+) -> dict[str, np.ndarray]:
+    """The levels for sorted distinct n-grams, given as the columns of an order x n matrix.
+
+    A shard has all n-grams that begin with one of its bigrams, but only some of those that begin
+    with a given word. So bigram counts are divided by ``word_totals`` of their first word, and
+    longer ones, less ``discount``, by their context's count in the shard.
+    """
+    levels = {}
+    is_first = np.arange(len(counts)) == 0
+    counted = bounds_of(counts)
+    parents, parent_counts = np.zeros(1, np.int64), counted[-1:]
+    for n, column in enumerate(grams, start=1):
+        is_first[1:] |= column[1:] != column[:-1]
+        nodes = np.flatnonzero(is_first)
+        node_counts = np.diff(counted[np.append(nodes, len(counts))])
+        pointers = np.append(bounds_of(is_first)[parents], len(nodes))
+        fanout = np.diff(pointers)
+
+        gaps = np.diff(column[nodes], prepend=0)
+        eldest = pointers[:-1][fanout > 0]
+        gaps[eldest] = column[nodes[eldest]] + 1
+        levels[f"pointers {n}"] = EliasFano.encode(pointers)
+        levels[f"words {n}"] = EliasFano.encode(bounds_of(gaps))
+
+        if n == 2:
+            levels["own 2"] = quantise(node_counts / word_totals(grams[0, nodes]))
+        elif n > 2:
+            levels[f"own {n}"] = quantise((node_counts - discount) / parent_counts.repeat(fanout))
+            levels[f"backoff {n - 1}"] = quantise(discount * fanout / parent_counts)
+        parents, parent_counts = nodes, node_counts
+    return levels
+
+
+def look_up(levels: Mapping[str, np.ndarray], grams: np.ndarray) -> np.ndarray:
+    """The codes along each n-gram's path, as the rows own 2, backoff 2, own 3, ..., own n.
+
+    A prefix that the trie lacks has no share of its own, and as a context leaves everything.
+    """
+    order, n_grams = grams.shape
+    codes = np.full((2 * order - 3, n_grams), _ONE, np.uint8)
+    codes[::2] = _ZERO
+    present, nodes = np.arange(n_grams), np.zeros(n_grams, np.int64)
+    for n, column in enumerate(grams, start=1):
+        pointers, words = (EliasFano(levels[f"{part} {n}"]) for part in ("pointers", "words"))
+        targets = words[pointers[nodes]] + column[present] + 1
+        at = np.minimum(words.successor(targets), pointers[nodes + 1])
+        found = words[at] == targets
+        present, nodes = present[found], at[found] - 1
+        if n >= 2:
+            codes[2 * n - 4, present] = levels[f"own {n}"][nodes]
+        if 2 <= n < order:
+            codes[2 * n - 3, present] = levels[f"backoff {n}"][nodes]
+    return codes

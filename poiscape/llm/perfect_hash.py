@@ -1,0 +1,73 @@
+"""A minimal perfect hash: n keys onto the slots 0 to n - 1, in about five bits per key.
+
+Each level is a bit array twice as long as its number of keys. Keys that have a cell to themselves
+set its bit, and the others go on to the next level. A key's slot is the rank of its bit (Limasset
+et al. 2017). Three keys in five stop at each level, so a lookup takes constant time on average.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+import numpy as np
+import xxhash
+
+from poiscape.llm.batches import bounds_of, mix
+
+ABSENT = -1
+
+_MAX_LEVELS = 64
+
+
+def hash_keys(keys: Iterable[str]) -> np.ndarray:
+    """An n x 2 array with the two halves of each key's 128-bit hash."""
+    digests = b"".join(xxhash.xxh3_128_digest(key.encode()) for key in keys)
+    return np.frombuffer(digests, "<u8").reshape(-1, 2)
+
+
+def build_table(hashes: np.ndarray, values: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The arrays of a table for one or more distinct keys, with their ``values`` in slot order.
+
+    The keys are not stored. A 64-bit fingerprint per slot tells them from all other keys.
+    """
+    levels, waiting = [], hashes
+    while len(waiting):
+        if len(levels) == _MAX_LEVELS:
+            raise ValueError("the keys are not distinct")
+        size = 64 * (len(waiting) // 32 + 1)
+        cells = _cells(waiting, len(levels), size)
+        levels.append(np.bincount(cells, minlength=size) == 1)
+        waiting = waiting[~levels[-1][cells]]
+    bits = np.packbits(np.concatenate(levels), bitorder="little").view("<u8")
+    table = {
+        "levels": bounds_of([len(level) for level in levels]),
+        "bits": bits,
+        "ranks": bounds_of(np.bitwise_count(bits)).astype("<u4"),
+    }
+    order = np.argsort(_first_set_bit(table, hashes))
+    stored = {"fingerprints": hashes[:, 1], **values}
+    return table | {name: column[order] for name, column in stored.items()}
+
+
+def find_slots(table: Mapping[str, np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    """The slot of each key, or :data:`ABSENT`."""
+    slots = _first_set_bit(table, hashes)
+    return np.where(table["fingerprints"][slots] == hashes[:, 1], slots, ABSENT)
+
+
+def _first_set_bit(table: Mapping[str, np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    slots, waiting = np.full(len(hashes), ABSENT), np.arange(len(hashes))
+    for level, size in enumerate(np.diff(table["levels"]).tolist()):
+        if not waiting.size:
+            break
+        word, bit = np.divmod(table["levels"][level] + _cells(hashes[waiting], level, size), 64)
+        up_to_cell = table["bits"][word] << (63 - bit).astype(np.uint64)
+        is_set = up_to_cell >> 63 == 1
+        ranks = table["ranks"][word].astype(np.int64) + np.bitwise_count(up_to_cell) - 1
+        slots[waiting[is_set]] = ranks[is_set]
+        waiting = waiting[~is_set]
+    return slots
+
+
+def _cells(hashes: np.ndarray, level: int, size: int) -> np.ndarray:
+    return (mix(hashes[:, 0] ^ mix(hashes[:, 1] + level)) % size).astype(np.int64)

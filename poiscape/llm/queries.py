@@ -6,20 +6,70 @@ The folder holds ``documents`` (doc_id, text, ...), ``pages`` (page_id, url, htm
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poiscape.llm.columns import find_all
 from poiscape.llm.decontamination import contamination_report
+from poiscape.llm.language_model import score_corpus, train_model
+from poiscape.llm.page_diff import extract_main_text
+from poiscape.llm.pieces import encode_pieces
 from poiscape.llm.quality import quality_report
 from poiscape.llm.randomness import fit_randomness, labelled_samples
 from poiscape.llm.secret_scan import find_secrets
+from poiscape.llm.sharding import assign_shards, regular_tree, with_slots
+from poiscape.llm.simhash import near_duplicate_groups
+from poiscape.llm.substrings import remove_repeats
+from poiscape.llm.token_store import write_token_store
+from poiscape.llm.word_ids import encode_corpus
 from poiscape.sources.tables import table_path
+from poiscape.workspace import scratch_path
+
+N_SHARDS = 40
+END_ID = 2
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a trigram model of four fifths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    corpus = encode_corpus(_read(spark, data_dir), held_out)
+    return score_corpus(corpus, train_model(corpus, scratch_path(spark, "language-model")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its main text, and how many lines went because its neighbour has them too."""
+    extracted = extract_main_text(_read(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_shared")
+
+
+def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its shard of 40 by key, its slot there, and its shard if there were 41."""
+    raw = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    summaries = _read(spark, data_dir).select(
+        "doc_id", (F.length(raw).cast("long") + 16).alias("size"), F.crc32(raw).alias("text_crc32")
+    )
+    grown = assign_shards(summaries, regular_tree(N_SHARDS + 1))
+    placed = assign_shards(grown.withColumnRenamed("shard", "grown_shard"), regular_tree(N_SHARDS))
+    return with_slots(placed).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
+    )
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its secrets as ``kind:start:end``, and counts and a digest of the patterned."""
     docs = _read(spark, data_dir)
@@ -41,11 +91,37 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents to a token store, and describe each as it is read back by its key."""
+
+    @F.arrow_udf("long")
+    def crc32(rows: pa.Array) -> pa.Array:
+        return pa.array((zlib.crc32(row.values.to_numpy().astype("<u4")) for row in rows), pa.int64())
+
+    tokenizer = _tokenizer_file(tokenizer_dir, WORD_TOKENIZER)
+    folder = scratch_path(spark, "tokens")
+    store = write_token_store(_read(spark, data_dir), folder, tokenizer, END_ID, by_word=True)
+    return store.fetch(store.keys(spark)).select(
+        "doc_id",
+        "start",
+        F.size("ids").cast("long").alias("n_tokens"),
+        crc32("ids").alias("ids_crc32"),
+    )
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds 80% or more of the five-word shingles of a benchmark item."""
     return contamination_report(_read(spark, data_dir), _read(spark, data_dir, "benchmark"))
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many words lie in runs of 13 that an earlier one has, and what is left."""
+    kept_words = F.array_join(find_all(F.col("text"), r"\S+"), " ")
+    return remove_repeats(_read(spark, data_dir), min_words=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its main counts and verdict. ``base_failed`` means too short or repetitive."""
     failed = F.col("failed_rules")
@@ -60,3 +136,14 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         F.array_join(failed, ",").alias("failed_rules"),
     )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its SimHash, and the least id that links of at most 4 bits lead to."""
+    groups = near_duplicate_groups(_read(spark, data_dir), shingle_words=4, max_distance=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its SentencePiece ids, and whether decoding them gives the text back."""
+    return encode_pieces(_read(spark, data_dir), _tokenizer_file(tokenizer_dir, PIECE_MODEL))

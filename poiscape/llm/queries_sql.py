@@ -1,0 +1,57 @@
+"""DuckDB SQL that states, by brute force, what some of the corpus queries return."""
+
+SUBSTRING_DEDUP = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS row_id, doc_id,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+windows AS (
+    SELECT row_id, doc_id, start, array_to_string(words[start:start + 12], ' ') AS passage
+    FROM (SELECT *, unnest(range(1, len(words) - 11)) AS start FROM split)
+),
+late AS (
+    SELECT row_id, start FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)
+),
+removed AS (SELECT DISTINCT row_id, unnest(range(start, start + 13)) AS place FROM late),
+kept AS (
+    SELECT row_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM (SELECT row_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    ANTI JOIN removed USING (row_id, place)
+    GROUP BY row_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
+FROM split LEFT JOIN kept USING (row_id)
+"""
+
+DECONTAMINATION = r"""
+WITH docs AS (SELECT row_number() OVER () AS row_id, doc_id, text FROM documents),
+sets AS (
+    SELECT DISTINCT row_id,
+           [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
+               AS shingles
+    FROM (
+        SELECT row_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
+        FROM (SELECT row_id, text FROM docs UNION ALL SELECT NULL, text FROM benchmark)
+    )
+    WHERE len(words) > 0
+),
+held AS (SELECT row_id, unnest(list_distinct(shingles)) AS shingle FROM sets WHERE row_id NOTNULL),
+items AS (
+    SELECT item, len(shingles) AS size, unnest(shingles) AS shingle
+    FROM (
+        SELECT row_number() OVER () AS item, list_distinct(shingles) AS shingles
+        FROM sets WHERE row_id ISNULL
+    )
+),
+leaks AS (
+    SELECT row_id, count(*) / size AS containment
+    FROM held JOIN items USING (shingle)
+    GROUP BY row_id, item, size HAVING 5 * count(*) >= 4 * size
+)
+SELECT doc_id, count(containment) > 0 AS contaminated, count(containment) AS n_items,
+       coalesce(max(containment), 0) AS containment
+FROM docs LEFT JOIN leaks USING (row_id)
+GROUP BY row_id, doc_id
+"""

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from poiscape.functions.columns import once
 from poiscape.llm.columns import bind, find_all, running, text_of, texts
 from poiscape.llm.randomness import RandomnessModel
 
@@ -43,20 +44,29 @@ def find_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO, mask: str = MASK
+    docs: DataFrame,
+    model: RandomnessModel,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    length_column: str | None = None,
 ) -> DataFrame:
-    """All rows and columns, with each stretch of overlapping spans in ``text`` replaced by a mask.
+    """All rows and columns, with each stretch of overlapping spans in ``text`` masked.
 
-    Texts without a secret, null ones included, stay as they are.
+    Where a text changes, ``length_column`` gets its new length. Rows without a secret, those with
+    a null text included, stay as they are.
     """
 
-    def redacted(text: Column) -> Column:
+    def masked(text: Column) -> Column:
         return bind(
             _spans(text, model, min_log_ratio),
-            lambda spans: F.when(F.size(spans) > 0, F.array_join(_outside(text, spans), mask)),
+            lambda spans: F.when(F.size(spans) > 0, F.array_join(_outside(text, spans), MASK)),
         )
 
-    return docs.withColumn("text", F.coalesce(bind(text_of(), redacted), "text"))
+    scanned = docs.select(once(F.struct("*").alias("row"), bind(text_of(), masked).alias("masked")))
+    row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
+    if length_column:
+        length = F.length("masked").cast(docs.schema[length_column].dataType)
+        row = row.withField(length_column, F.coalesce(length, F.col("row")[length_column]))
+    return scanned.select(row.alias("row")).select("row.*")
 
 
 def _spans(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column:

@@ -1,0 +1,121 @@
+"""A corpus as blocks of word ids, for a vocabulary that is too large for any one machine.
+
+Tokens are the words of a text, split at ASCII white space and with A-Z in lower case, and then one
+end token. Ids run from 1 in order of falling frequency; 0 stands for every unknown word.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from poiscape.llm.array_files import pack, unpack
+from poiscape.llm.batches import Batches, split_words, text_blocks
+from poiscape.llm.columns import text_of
+from poiscape.operators.skew import numbered
+from poiscape.workspace import discard, staged
+
+# No word is empty, so the end token cannot be mistaken for one.
+END_TOKEN = ""
+
+_BLOCK = "doc_ids array<long>, held_out array<boolean>, lengths array<long>, tokens binary"
+
+
+@dataclass(frozen=True)
+class EncodedCorpus:
+    """Stored ``blocks`` of about a million tokens, and the ``vocabulary`` (word, id, count)."""
+
+    blocks: DataFrame
+    vocabulary: DataFrame
+
+
+@dataclass(frozen=True)
+class WordCounts:
+    """The count of every id, as the first id of each distinct count.
+
+    N tokens have fewer than sqrt(2N) distinct counts, so this fits any task at any corpus size.
+    """
+
+    first_ids: np.ndarray
+    counts: np.ndarray
+    n_words: int
+    n_tokens: int
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame) -> WordCounts:
+        steps = vocabulary.groupBy("count").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+        steps = steps.toArrow().sort_by("first")
+        first, count, n = (steps[name].to_numpy() for name in ("first", "count", "n"))
+        return cls(np.append(0, first), np.append(0, count), int(n.sum()), int(count @ n))
+
+    def __getitem__(self, ids: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
+
+
+def encode_corpus(
+    docs: DataFrame, held_out: Column | bool = False, vocabulary: DataFrame | None = None
+) -> EncodedCorpus:
+    """Encode all rows, with the given vocabulary or that of the rows that are not ``held_out``.
+
+    Each block sends only its distinct words to the vocabulary, so a frequent word costs one row
+    per block. A null in ``held_out`` counts as false, and a null text is just the end token.
+    """
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        text_of().alias("text"),
+        F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out"),
+    )
+    local = rows.mapInArrow(_tokenise, f"{_BLOCK}, words array<string>, counts array<long>")
+    local = staged(local.withColumn("block", F.monotonically_increasing_id()))
+    if vocabulary is None:
+        vocabulary = _ranked_words(local)
+
+    slots = local.select("block", F.posexplode("words").alias("slot", "word"))
+    slots = staged(slots.join(vocabulary, "word").select("block", "slot", "id"))
+    paired = local.drop("words", "counts").groupBy("block").cogroup(slots.groupBy("block"))
+    blocks = staged(paired.applyInArrow(_translate, f"{_BLOCK}, block long"))
+    discard(local, slots)
+    return EncodedCorpus(blocks, vocabulary)
+
+
+def _ranked_words(local: DataFrame) -> DataFrame:
+    uses = local.select(F.inline(F.arrays_zip("words", "counts"))).where(F.col("counts") > 0)
+    totals = uses.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
+    totals = staged(totals)
+    ranked = numbered(totals.withColumn("rarity", -F.col("count")), ["rarity", "word"])
+    discard(totals)
+    return staged(ranked.select("word", (F.col("position") + 1).alias("id"), "count"))
+
+
+def _tokenise(batches: Batches) -> Batches:
+    """One row per block, whose tokens are slots in the block's own list of words."""
+    for block in text_blocks(batches):
+        distinct, codes, bounds = split_words(pc.ascii_lower(block["text"]))
+        tokens, lengths = np.insert(codes, bounds[1:], len(distinct)), np.diff(bounds) + 1
+        trains = ~block["held_out"].to_numpy(zero_copy_only=False).repeat(lengths)
+        yield pa.record_batch(
+            {
+                "doc_ids": _one_row(block["doc_id"]),
+                "held_out": _one_row(block["held_out"]),
+                "lengths": _one_row(lengths),
+                "tokens": [pack(tokens[np.newaxis])],
+                "words": _one_row(pa.concat_arrays([distinct, pa.array([END_TOKEN], distinct.type)])),
+                "counts": _one_row(np.bincount(tokens[trains], minlength=len(distinct) + 1)),
+            }
+        )
+
+
+def _one_row(values: pa.Array | np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def _translate(block: pa.Table, slots: pa.Table) -> pa.Table:
+    tokens = unpack(block["tokens"][0].as_py())
+    ids = np.zeros(tokens.max() + 1, np.int64)
+    ids[slots["slot"].to_numpy()] = slots["id"].to_numpy()
+    return block.set_column(block.column_names.index("tokens"), "tokens", [[pack(ids[tokens])]])
