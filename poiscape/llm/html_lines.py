@@ -55,7 +55,8 @@ def text_lines(html: str) -> list[Line]:
     reader = _LineReader()
     # The parser gives up on marked sections that it does not know; browsers read them as comments.
     reader.feed(html.replace("<![", "<! ["))
-    reader.close()
+    # Unlike close(), this ends a last reference without turning a cut-off tag into text.
+    reader.feed(" ")
     reader.end_line()
     return reader.lines
 

@@ -34,11 +34,11 @@ _ADDRESS = r"(?i)^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:
 def extract_main_text(pages: DataFrame, copy_share: float = 0.95) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: id, url, main ``text``, and ``n_shared`` lines.
 
-    The text is the remaining blocks, joined by line feeds. A neighbour that has more than
-    ``copy_share`` of it is a copy of the page and no guide to the template, so the one on the other
-    side is tried. A page with no neighbour left, or with no host in its url, is cleaned by its
-    markup alone. Rows of one address are not each other's neighbours, and each gets a result. Null
-    html gives the empty text, and other columns are ignored.
+    The text is the remaining blocks, joined by line feeds. A neighbour that has all of it, or over
+    ``copy_share`` of it and little else, is a copy and no guide to the template, so the one on the
+    other side is tried. A page with no neighbour left, or with no host in its url, is cleaned by
+    its markup alone. Rows of one address are not each other's neighbours, and each gets a result.
+    Null html gives the empty text, and other columns are ignored.
     """
     url = text_of("url")
     host, path = (F.regexp_extract(url, _ADDRESS, group) for group in (1, 2))
@@ -137,8 +137,10 @@ def _main_text(page: bytes, path: str, neighbours: list[dict], copy_share: float
 
     template = np.zeros(len(lines), bool)
     for other in sorted(neighbours, key=lambda other: -len(commonprefix([path, other["path"]]))):
-        shared = common_subsequence(_hashes(lines), np.frombuffer(other["lines"], "<u8"))
-        if sizes[shared].sum() <= copy_share * sizes.sum():
+        theirs = np.frombuffer(other["lines"], "<u8")
+        shared = common_subsequence(_hashes(lines), theirs)
+        is_alike = sizes[shared].sum() > copy_share * sizes.sum() and 2 * shared.sum() > len(theirs)
+        if sizes[~shared].any() and not is_alike:
             template = shared & ~vouched_for
             break
     kept = np.flatnonzero(~template & plausible)

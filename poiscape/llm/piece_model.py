@@ -70,8 +70,7 @@ class PieceModel:
     def tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer(self._segmenter())
         tokenizer.normalizer = normalizers.Sequence(list(self._normalisers()))
-        steps = [decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(METASPACE, " ")]
-        tokenizer.decoder = decoders.Sequence([*steps, decoders.Strip(" ", int(self.add_dummy_prefix))])
+        tokenizer.decoder = decoders.Sequence(list(self._decoders()))
         controls = (self._name(piece) for piece in self.pieces if piece.kind == CONTROL)
         tokenizer.add_special_tokens([AddedToken(name, special=True) for name in controls])
         tokenizer.encode_special_tokens = True
@@ -86,6 +85,13 @@ class PieceModel:
             yield normalizers.Prepend(METASPACE)
         yield normalizers.Replace(" ", METASPACE)
 
+    def _decoders(self) -> Iterator[decoders.Decoder]:
+        yield from (decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(METASPACE, " "))
+        if self.remove_extra_spaces:
+            yield decoders.Replace(Regex(r"\A +"), "")
+        elif self.add_dummy_prefix:
+            yield decoders.Strip(" ", left=1)
+
     def _name(self, piece: Piece) -> str:
         """No space survives normalising, so a name with one is never matched in a text."""
         return {UNKNOWN: self.unknown_surface, CONTROL: f" {piece.text}"}.get(piece.kind, piece.text)
