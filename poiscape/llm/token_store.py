@@ -138,7 +138,7 @@ def write_token_store(
     tokenizer_file: str,
     end_id: int,
     by_word: bool = False,
-    shard_bytes: int = 64 << 20,
+    shard_bytes: int = 256 << 20,
 ) -> TokenStore:
     """Encode all rows, add ``end_id`` to each, and write a store to a folder that does not exist.
 
