@@ -73,7 +73,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(partial: Column, stride: Column) -> Column:
         return F.transform(
-            partial, lambda value, i: combine(value, F.coalesce(F.get(partial, i - stride), F.lit(0)))
+            partial, lambda value, i: combine(value, F.zeroifnull(F.get(partial, i - stride)))
         )
 
     return F.aggregate(strides, values, widen)

@@ -201,7 +201,8 @@ def _candidates(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]
     """Each probe beside each member of its tile, for a bounded number of probes at a time."""
     tiles, prints, is_probe = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
     probes, members = prints[is_probe], prints[~is_probe]
-    first, end = (tiles[~is_probe].searchsorted(tiles[is_probe], side) for side in ("left", "right"))
+    probed, filled = tiles[is_probe], tiles[~is_probe]
+    first, end = filled.searchsorted(probed, "left"), filled.searchsorted(probed, "right")
     for start in range(0, len(probes), TILE_SIDE):
         some = slice(start, start + TILE_SIDE)
         sizes = end[some] - first[some]

@@ -51,7 +51,7 @@ class _Element(NamedTuple):
 
 
 def text_lines(html: str) -> list[Line]:
-    """The non-empty blocks of a page in order. Broken and cut-off markup is read as far as it goes."""
+    """The non-empty blocks of a page in order. Broken markup is read as far as it goes."""
     reader = _LineReader()
     # The parser gives up on marked sections that it does not know; browsers read them as comments.
     reader.feed(html.replace("<![", "<! ["))

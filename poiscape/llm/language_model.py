@@ -37,8 +37,11 @@ from poiscape.workspace import discard, staged
 SHARD_TOKENS = 1_000_000
 
 _ROUTING_WORDS = 2
-_PARCEL = "shard long, grams binary"
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+_PARCEL = "shard long, grams binary, n long"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+    "base_score double, score double"
+)
 
 
 @dataclass(frozen=True)
@@ -81,11 +84,10 @@ def train_model(
     def count_blocks(batches: Batches) -> Batches:
         for block in _each_block(batches):
             grams, ranks = _distinct(block.grams(order)[:, ~block.held_out.repeat(block.lengths)])
-            yield _parcels(np.vstack([grams, np.bincount(ranks)]), order, n_shards).drop_columns("n")
+            yield _parcels(np.vstack([grams, np.bincount(ranks)]), order, n_shards)
 
     def add_up(parcels: pa.Table) -> pa.Table:
-        totals = _parcels(_summed(parcels), _ROUTING_WORDS, n_shards)
-        return pa.table(totals.drop_columns("n"))
+        return pa.table(_parcels(_summed(parcels), _ROUTING_WORDS, n_shards))
 
     def write_shard(parcels: pa.Table) -> pa.Table:
         shard, totals = parcels["shard"][0].as_py(), _summed(parcels)
@@ -98,8 +100,8 @@ def train_model(
     counted = corpus.blocks.mapInArrow(count_blocks, _PARCEL)
     totals = counted.groupBy("shard").applyInArrow(add_up, _PARCEL)
     nothing = F.lit(pack(np.zeros((order + 1, 0), np.int64)))
-    every_shard = totals.union(spark.range(n_shards).select("id", nothing)).groupBy("shard")
-    discard(staged(every_shard.applyInArrow(write_shard, "shard long")))
+    every_shard = totals.union(spark.range(n_shards).select("id", nothing, F.lit(0)))
+    discard(staged(every_shard.groupBy("shard").applyInArrow(write_shard, "shard long")))
     array_files.write_manifest(model.folder, asdict(model))
     return model
 
@@ -134,21 +136,17 @@ def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
     def add_up(rows: pa.Table, replies: pa.Table) -> pa.Table:
         (block,) = _each_block(rows.to_batches())
         grams, ranks = _distinct(block.grams(model.order))
-        received = np.hstack([unpack(part) for part in replies.sort_by("shard")["codes"].to_pylist()])
+        received = np.hstack(list(map(unpack, replies.sort_by("shard")["codes"].to_pylist())))
         codes = np.empty_like(received)
         codes[:, _route(grams[:_ROUTING_WORDS], model.n_shards)[0]] = received
         return _scores(block, codes[:, ranks], unigrams, model)
 
-    requests = corpus.blocks.mapInArrow(ask, f"{_PARCEL}, n long, demand double, block long")
+    requests = corpus.blocks.mapInArrow(ask, f"{_PARCEL}, demand double, block long")
     server = F.pmod(F.xxhash64("block"), F.greatest(F.round("demand").cast("long"), F.lit(1)))
     servers = requests.withColumn("server", server).groupBy("shard", "server")
     replies = staged(servers.applyInArrow(answer, "block long, shard long, codes binary"))
     answered = corpus.blocks.groupBy("block").cogroup(replies.groupBy("block"))
-    return answered.applyInArrow(add_up, _SCORES).select(
-        *("doc_id", "held_out", "n_tokens", "n_known"),
-        F.lit(unigrams.n_tokens).cast("long").alias("train_tokens"),
-        *("base_score", "score"),
-    )
+    return answered.applyInArrow(add_up, _SCORES)
 
 
 @dataclass(frozen=True)
@@ -178,7 +176,9 @@ def _each_block(batches: Batches) -> Iterator[_Block]:
             )
 
 
-def _scores(block: _Block, codes: np.ndarray, unigrams: WordCounts, model: LanguageModel) -> pa.Table:
+def _scores(
+    block: _Block, codes: np.ndarray, unigrams: WordCounts, model: LanguageModel
+) -> pa.Table:
     counts = unigrams[block.tokens]
     base = (counts + 0.5) / (unigrams.n_tokens + 0.5 * (unigrams.n_words + 1))
     value = ngram_trie.PROBABILITIES
@@ -194,6 +194,7 @@ def _scores(block: _Block, codes: np.ndarray, unigrams: WordCounts, model: Langu
             "held_out": block.held_out,
             "n_tokens": block.lengths,
             "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+            "train_tokens": np.full(len(starts), unigrams.n_tokens),
             "base_score": np.add.reduceat(np.log10(base), starts),
             "score": np.add.reduceat(np.log10(np.minimum(chance, 1)), starts),
         }

@@ -57,9 +57,8 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.95) -> DataFrame:
                 for page in block.select(["html", "path", "neighbours"]).to_pylist()
             ]
             texts, n_shared = map(list, zip(*results))
-            yield pa.record_batch(
-                {"page_id": block["page_id"], "url": block["url"], "text": texts, "n_shared": n_shared}
-            )
+            columns = [block["page_id"], block["url"], texts, n_shared]
+            yield pa.record_batch(columns, ["page_id", "url", "text", "n_shared"])
 
     paired = pages.withColumn("html", _compressed(F.col("html"))).join(
         _neighbours(pages), ["host", "path"], "left"
@@ -82,7 +81,8 @@ def common_subsequence(own: np.ndarray, other: np.ndarray) -> np.ndarray:
             shared[places] = own[places[0]] in rest
         elif len(places) and len(rest):
             head, tail = np.array_split(places, 2)
-            lengths = _lcs_lengths(own[head], rest) + _lcs_lengths(own[tail[::-1]], rest[::-1])[::-1]
+            backwards = _lcs_lengths(own[tail[::-1]], rest[::-1])
+            lengths = _lcs_lengths(own[head], rest) + backwards[::-1]
             pending += zip((head, tail), np.split(rest, [lengths.argmax()]))
     return shared
 
@@ -100,14 +100,15 @@ def _neighbours(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("binary")
     def line_hashes(htmls: pa.Array) -> pa.Array:
-        return pa.array((_hashes(text_lines(html.as_py())).tobytes() for html in htmls), pa.binary())
+        hashes = (_hashes(text_lines(html.as_py())).tobytes() for html in htmls)
+        return pa.array(hashes, pa.binary())
 
-    outlines = pages.where(F.col("host") != "").select("host", "path", line_hashes("html").alias("lines"))
+    outlines = pages.where(F.col("host") != "").withColumn("lines", line_hashes("html"))
     outlines = staged(outlines.groupBy("host", "path").agg(F.max("lines").alias("lines")))
     steps = with_successor(outlines.where(F.length("lines") > 0), ["host"], ["path"])
-    here, there = F.struct("path", "lines"), F.struct("next.path", "next.lines")
-    views = (F.struct(a["path"].alias("path"), b.alias("other")) for a, b in ((here, there), (there, here)))
-    sides = steps.select("host", F.inline(F.array(*views))).groupBy("host", "path")
+    forwards = F.struct("path", F.struct("next.path", "next.lines").alias("other"))
+    backwards = F.struct("next.path", F.struct("path", "lines").alias("other"))
+    sides = steps.select("host", F.inline(F.array(forwards, backwards))).groupBy("host", "path")
     neighbours = staged(sides.agg(F.sort_array(F.collect_list("other")).alias("neighbours")))
     discard(outlines)
     return neighbours
@@ -128,7 +129,9 @@ def _hashes(lines: Sequence[Line]) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(line.text.encode()) for line in lines), "<u8")
 
 
-def _main_text(page: bytes, path: str, neighbours: list[dict], copy_share: float) -> tuple[str, int]:
+def _main_text(
+    page: bytes, path: str, neighbours: list[dict], copy_share: float
+) -> tuple[str, int]:
     lines = text_lines(zstandard.decompress(page).decode())
     deepest = max((line.depth for line in lines if not line.is_furniture), default=0)
     plausible = np.array([line.depth == deepest and not line.is_furniture for line in lines], bool)

@@ -1,4 +1,4 @@
-"""Reading a SentencePiece model file, and rebuilding it as a tokenizer of the tokenizers library."""
+"""Reading a SentencePiece model file, and rebuilding it with the tokenizers library."""
 
 from __future__ import annotations
 
@@ -94,7 +94,8 @@ class PieceModel:
 
     def _name(self, piece: Piece) -> str:
         """No space survives normalising, so a name with one is never matched in a text."""
-        return {UNKNOWN: self.unknown_surface, CONTROL: f" {piece.text}"}.get(piece.kind, piece.text)
+        unmatchable = {UNKNOWN: self.unknown_surface, CONTROL: f" {piece.text}"}
+        return unmatchable.get(piece.kind, piece.text)
 
     def _segmenter(self) -> models.Model:
         names = [self._name(piece) for piece in self.pieces]

@@ -54,8 +54,8 @@ class PieceCodec:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         decoded = []
-        for some in batched(ids, _TEXTS_PER_CALL):
-            decoded += self._tokenizer.decode_batch([row.values.to_numpy().tolist() for row in some])
+        for some in batched((row.values.to_numpy().tolist() for row in ids), _TEXTS_PER_CALL):
+            decoded += self._tokenizer.decode_batch(list(some))
         return pa.array(decoded, pa.string())
 
     def _verified(self, batch: Sequence[str]) -> list[list[int]]:

@@ -96,7 +96,8 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
     @F.arrow_udf("long")
     def crc32(rows: pa.Array) -> pa.Array:
-        return pa.array((zlib.crc32(row.values.to_numpy().astype("<u4")) for row in rows), pa.int64())
+        digests = (zlib.crc32(row.values.to_numpy().astype("<u4")) for row in rows)
+        return pa.array(digests, pa.int64())
 
     tokenizer = _tokenizer_file(tokenizer_dir, WORD_TOKENIZER)
     folder = scratch_path(spark, "tokens")

@@ -18,7 +18,9 @@ from poiscape.llm.columns import bind, find_all, running, text_of, texts
 from poiscape.llm.randomness import RandomnessModel
 
 # The shapes of secrets: a value given to a telling name, a cloud access key, a run of hex digits.
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 ASSIGNED_LENGTH = 12
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_RUN = "[0-9a-f]{16,}"

@@ -90,7 +90,7 @@ class Group:
 
 
 def regular_tree(n_shards: int, per_rack: int = 4, racks_per_region: int = 4) -> Group:
-    """Equal shards 0 to ``n_shards - 1``, filling racks in order. The last region is planned whole."""
+    """Equal shards 0 to ``n_shards - 1`` in filled racks. The last region is planned whole."""
     per_region = per_rack * racks_per_region
     planned = range(per_region * math.ceil(n_shards / per_region))
     level = [Shard(number, in_service=number < n_shards) for number in planned]
@@ -128,7 +128,7 @@ def with_slots(sharded: DataFrame) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, tree: Group, path: str) -> None:
-    """Write the documents as Parquet, with one folder ``shard=N`` of evenly sized files per shard."""
+    """Write the documents as Parquet, in a folder ``shard=N`` of evenly sized files each."""
     balanced = assign_shards(docs, tree).hint("rebalance", "shard")
     publish(docs.sparkSession, balanced.write.format("parquet").partitionBy("shard"), path)
 

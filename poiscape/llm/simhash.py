@@ -67,14 +67,15 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     def fingerprints(batches: Batches) -> Batches:
         for block in text_blocks(batches):
             raw = block["text"].cast(pa.binary()).to_pylist()
-            values = [_fingerprint(text, shingle_words) for text in raw]
-            yield pa.record_batch({"key": block["key"], "fingerprint": pa.array(values, pa.int64())})
+            values = pa.array((_fingerprint(text, shingle_words) for text in raw), pa.int64())
+            yield pa.record_batch({"key": block["key"], "fingerprint": values})
 
     prints = staged(keyed_texts(docs).mapInArrow(fingerprints, f"key {KEY}, fingerprint long"))
     distinct = spread(staged(prints.select("fingerprint").distinct()))
     linked = connected_components(staged(spanning_links(distinct, max_distance)))
     members = prints.join(linked, F.col("fingerprint") == F.col("vertex"), "left")
-    return members.select("key", "fingerprint", F.coalesce("component", "fingerprint").alias("group"))
+    group = F.coalesce("component", "fingerprint").alias("group")
+    return members.select("key", "fingerprint", group)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -74,7 +74,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 6) ->
     holders = staged(holders.where(F.col("first") < F.col("last")))
     late = unsettled.join(holders, "window").where(F.col("key.doc_id") > F.col("first"))
     matches = outcomes.where(F.col("window").isNull()).union(late.select(outcomes.columns))
-    spans = staged(matches.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    span = F.struct("start", "end")
+    spans = staged(matches.groupBy("key").agg(F.collect_set(span).alias("spans")))
     discard(pairs, outcomes, holders)
     return docs.join(spans, "key", "left").mapInArrow(
         _cut_out, f"doc_id long, n_words long, n_removed long, repeats {_SPANS}, text string"

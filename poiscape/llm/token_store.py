@@ -8,8 +8,8 @@ A store is a folder:
 * ``keys``: the keys as Parquet, since the index cannot list them.
 * ``manifest``: written last, so a store that can be opened is complete.
 
-A key is a ``doc_id`` and a ``copy`` number, which is 0 unless rows share their id. Tasks write whole
-files under fixed names, so running one again is harmless.
+A key is a ``doc_id`` and a ``copy`` number, which is 0 unless rows share their id. Tasks write
+whole files under fixed names, so running one again is harmless.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ class TokenStore:
         return self._read(shard, [offset], [length])
 
     def fetch(self, keys: DataFrame) -> DataFrame:
-        """``doc_id``, ``copy``, ``start`` in the stream and ``ids``, once for each key that exists."""
+        """``doc_id``, ``copy``, ``start`` in the stream and ``ids``, once per key that exists."""
 
         def locate(batches: Batches) -> Batches:
             mapped = lru_cache(maxsize=1)(array_files.map_arrays)
@@ -90,8 +90,8 @@ class TokenStore:
                     hashes = perfect_hash.hash_keys(some["name"].to_pylist())
                     slots = perfect_hash.find_slots(table, hashes)
                     address = {field: table[field][slots].astype(np.int64) for field in _ADDRESS}
-                    found = pa.record_batch({"doc_id": some["doc_id"], "copy": some["copy"], **address})
-                    yield found.filter(slots != perfect_hash.ABSENT)
+                    key = {"doc_id": some["doc_id"], "copy": some["copy"]}
+                    yield pa.record_batch(key | address).filter(slots != perfect_hash.ABSENT)
 
         def read(batches: Batches) -> Batches:
             for batch in batches:
@@ -155,7 +155,8 @@ def write_token_store(
         raise FileExistsError(folder)
     folder, definition = files.absolute(folder), Path(tokenizer_file).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    writer = _ShardWriter(folder, definition, end_id, by_word, "<u2" if largest_id < 2**16 else "<u4")
+    dtype = "<u2" if largest_id < 2**16 else "<u4"
+    writer = _ShardWriter(folder, definition, end_id, by_word, dtype)
 
     text_bytes = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     n_shards = max(math.ceil(text_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
@@ -178,7 +179,7 @@ def write_token_store(
     keyed = staged(lookup(ranked, firsts, ["doc_id"]).withColumn("copy", F.expr("rank - first")))
     keyed.select("doc_id", "copy").write.parquet(f"{folder}/keys")
     n_parts = max(math.ceil(first_rows[-1] / PART_KEYS), shuffle_partitions(docs))
-    store = TokenStore(folder, writer.dtype, starts, n_parts, _write_index(keyed, folder, n_parts))
+    store = TokenStore(folder, dtype, starts, n_parts, _write_index(keyed, folder, n_parts))
     discard(records, keyed)
     array_files.write_manifest(folder, asdict(store))
     return store
@@ -232,7 +233,7 @@ def _write_index(keyed: DataFrame, folder: str, n_parts: int) -> list[int]:
 
     def write(keys: pa.Table) -> pa.Table:
         address = {field: keys[field].to_numpy() for field in _ADDRESS}
-        narrow = {name: each.astype(np.min_scalar_type(each.max())) for name, each in address.items()}
+        narrow = {name: n.astype(np.min_scalar_type(n.max())) for name, n in address.items()}
         table = perfect_hash.build_table(perfect_hash.hash_keys(keys["name"].to_pylist()), narrow)
         array_files.write_arrays(*_index_file(folder, keys["part"][0].as_py()), table)
         return keys.select(["part"])[:1]

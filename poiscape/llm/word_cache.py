@@ -23,7 +23,7 @@ _WORDS_PER_CALL = 8_192
 
 
 def use_threads(count: int) -> None:
-    """Size the tokenizers library's thread pool, which otherwise takes every core of the machine."""
+    """Size the tokenizers library's thread pool, which otherwise takes every core."""
     os.environ["RAYON_NUM_THREADS"] = str(count)
     os.environ["TOKENIZERS_PARALLELISM"] = str(count > 1).lower()
 

@@ -98,14 +98,15 @@ def _tokenise(batches: Batches) -> Batches:
         distinct, codes, bounds = split_words(pc.ascii_lower(block["text"]))
         tokens, lengths = np.insert(codes, bounds[1:], len(distinct)), np.diff(bounds) + 1
         trains = ~block["held_out"].to_numpy(zero_copy_only=False).repeat(lengths)
+        words = pa.concat_arrays([distinct, pa.array([END_TOKEN], distinct.type)])
         yield pa.record_batch(
             {
                 "doc_ids": _one_row(block["doc_id"]),
                 "held_out": _one_row(block["held_out"]),
                 "lengths": _one_row(lengths),
                 "tokens": [pack(tokens[np.newaxis])],
-                "words": _one_row(pa.concat_arrays([distinct, pa.array([END_TOKEN], distinct.type)])),
-                "counts": _one_row(np.bincount(tokens[trains], minlength=len(distinct) + 1)),
+                "words": _one_row(words),
+                "counts": _one_row(np.bincount(tokens[trains], minlength=len(words))),
             }
         )
 

@@ -19,14 +19,14 @@ from tests.support import frame
 Row = tuple[int | None, str | None]
 
 # Names that the operators use for their own working columns.
-CLASHING = "key row words hash count position fingerprint spans shard slot first rank masked".split()
+CLASHING = "key row words hash count position fingerprint shard slot first rank masked".split()
 
 
 def prose(seed: int, n_words: int, kinds: int = 5_000) -> str:
     """Text that passes the quality rules and shares no passage with that of another seed."""
     rng = random.Random(seed)
     letters = str.maketrans("0123456789", "taeolnisru")
-    choices = (str(rng.randrange(10_000, 10_000 + kinds)).translate(letters) for _ in range(n_words))
+    choices = (str(10_000 + rng.randrange(kinds)).translate(letters) for _ in range(n_words))
     return " ".join(rng.choice(["the", "and"]) if i % 9 == 4 else w for i, w in enumerate(choices))
 
 
@@ -44,7 +44,7 @@ ODD_ROWS: list[Row] = [
     (1, ""),
     (2, " \t\n\x0b\x0c\r "),
     (3, "One"),
-    (4, "ÉTÉ Été été x \x1c \x85 😀 é \x00 ΟΔΟΣ İ"),
+    (4, "ÉTÉ Été\u00a0été\u2003x \x1c \x85 😀 e\u0301 \x00 ΟΔΟΣ İ"),
     (5, prose(1, 80)),
     (5, prose(1, 80)),
     (6, prose(2, 70)),

@@ -75,7 +75,7 @@ def test_quantising_moves_a_probability_by_little():
 
 
 @pytest.mark.parametrize("order, shard_tokens", [(2, 10**6), (4, 300)])
-def test_scores_equal_those_of_a_dictionary_model(spark, tmp_path, monkeypatch, order, shard_tokens):
+def test_scores_equal_a_dictionary_model(spark, tmp_path, monkeypatch, order, shard_tokens):
     monkeypatch.setattr(language_model, "SHARD_TOKENS", shard_tokens)
     monkeypatch.setattr(batches, "BLOCK_BYTES", 4_000)
     rows = [*ODD_ROWS, *((i, prose(i, i, kinds=6)) for i in range(10, 90)), (92, "of the " * 900)]
@@ -86,7 +86,8 @@ def test_scores_equal_those_of_a_dictionary_model(spark, tmp_path, monkeypatch,
 
 
 def test_a_stored_model_prefers_new_text_in_the_order_it_has_learnt(spark, tmp_path):
-    training = documents(spark, enumerate(["the cat sat on the mat", "the dog sat on the rug"] * 50))
+    sentences = ["the cat sat on the mat", "the dog sat on the rug"]
+    training = documents(spark, enumerate(sentences * 50))
     train_model(encode_corpus(training), str(tmp_path / "a model"))
     model = LanguageModel.open(str(tmp_path / "a model"))
     texts = ["The cat sat on the rug", "rug the on sat cat the", "The cat sat on the moon"]

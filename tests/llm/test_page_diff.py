@@ -30,7 +30,8 @@ def unmarked(template, *paragraphs):
 def test_the_common_subsequence_is_common_and_longest(own, other):
     table = np.zeros((len(own) + 1, len(other) + 1), int)
     for i, j in np.ndindex(len(own), len(other)):
-        table[i + 1, j + 1] = max(table[i, j] + (own[i] == other[j]), table[i, j + 1], table[i + 1, j])
+        diagonal = table[i, j] + (own[i] == other[j])
+        table[i + 1, j + 1] = max(diagonal, table[i, j + 1], table[i + 1, j])
     chosen = np.array(own, int)[common_subsequence(np.array(own, int), np.array(other, int))]
     remaining = iter(other)
     assert len(chosen) == table[-1, -1] and all(item in remaining for item in chosen)
@@ -52,7 +53,7 @@ def test_lines_of_a_page(markup, lines):
 
 def test_differencing_alone_removes_the_template_of_the_nearest_path(spark, crowded):
     rows = [
-        (10 * s + n, f"https://{'www.' * (n % 2)}a.example/{name}/{n}#x", unmarked(name, f"{s} {n}"))
+        (10 * s + n, f"http://{'www.' * (n % 2)}a.example/{name}/{n}#x", unmarked(name, f"{s} {n}"))
         for s, name in enumerate(["blog", "news", "shop"])
         for n in range(9)
     ]
@@ -70,7 +71,8 @@ def test_a_copy_of_a_page_is_no_guide_to_its_template(spark):
 
 def test_markup_removes_what_changes_and_protects_shared_paragraphs(spark):
     def page(n):
-        return f"""<body class="has-sidebar"><header>Site {n}</header><div class="top-ad">Buy {n}</div>
+        return f"""<body class="has-sidebar"><header>Site {n}</header>
+            <div class="top-ad">Buy {n}</div>
             <div>Unmarked {n}</div><article class="tag-cookies"><header><h1>Title {n}</h1></header>
             <p>Both say this.<div>Tell a friend</div><p>Story {n} <a href="/">link</a>
             <form>Sign up {n}</form><section id="comments"><article>First {n}!</article></section>

@@ -12,7 +12,8 @@ from poiscape.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from tests.llm.corpora import ODD_ROWS, documents, sample_rows, tokenizer_file
 from tests.support import assert_same_rows, frame, tuples
 
-FRAGMENTS = [*"ab ▁\r\n\t😀é\x00", "  ", " " * 15, "the", "<s>", "<unk>", "<0x41>", " ⁇ ", "\U000e0001"]
+FRAGMENTS = [*"ab ▁\r\n\t😀é\x00", "  ", " " * 15, "the"]
+FRAGMENTS += ["<s>", "<unk>", "<0x41>", " ⁇ ", "\U000e0001"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
 

@@ -70,15 +70,17 @@ def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
 
 def test_redaction_masks_overlaps_once_and_leaves_the_rest(spark, model):
     cases = {
-        f'﻿😀 token = "{HEX}"﻿!': '﻿😀 [REDACTED]"﻿!',
+        f'\ufeff😀 token = "{HEX}"\ufeff!': '\ufeff😀 [REDACTED]"\ufeff!',
         f"{HEX} or xK9mQ2vLp8ZrT4wYb7Nc3HdJ": "[REDACTED] or [REDACTED]",
         "call getElementByIdentifier now": "call getElementByIdentifier now",
     }
     docs = documents(spark, [*ODD_ROWS, *enumerate(cases, 100)]).withColumn("n", F.lit(-1))
     redacted = redact_secrets(docs, model, length_column="n")
     assert redacted.dtypes == docs.dtypes
-    expected = [(i, text, len(text) if "[" in text else -1) for i, text in enumerate(cases.values(), 100)]
-    assert_same_rows(redacted.select("doc_id", "text", "n"), [(*r, -1) for r in ODD_ROWS] + expected)
+    expected = [(*row, -1) for row in ODD_ROWS]
+    for doc_id, (before, after) in enumerate(cases.items(), 100):
+        expected.append((doc_id, after, -1 if after == before else len(after)))
+    assert_same_rows(redacted.select("doc_id", "text", "n"), expected)
 
 
 def test_an_empty_table_still_trains_and_gives_no_rows(spark):

@@ -5,7 +5,14 @@ import numpy as np
 import pytest
 
 from poiscape.llm import queries
-from poiscape.llm.sharding import Group, Shard, assign_shards, regular_tree, with_slots, write_shards
+from poiscape.llm.sharding import (
+    Group,
+    Shard,
+    assign_shards,
+    regular_tree,
+    with_slots,
+    write_shards,
+)
 from tests.llm.corpora import ODD_ROWS, documents, sample_rows
 from tests.support import assert_same_rows, tuples
 

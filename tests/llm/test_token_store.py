@@ -36,10 +36,12 @@ def test_repeated_keys_are_refused():
 
 
 @pytest.mark.parametrize("name, by_word, end_id", [(WORDS, True, 2), (BYTES, False, 70_000)])
-def test_odd_rows_come_back_by_key_and_as_one_stream(spark, tmp_path, monkeypatch, name, by_word, end_id):
+def test_odd_rows_come_back_by_key_and_as_one_stream(
+    spark, tmp_path, monkeypatch, name, by_word, end_id
+):
     monkeypatch.setattr(batches, "BLOCK_BYTES", 300)
     monkeypatch.setattr(word_cache, "CACHE_BYTES", 500)
-    rows = [*ODD_ROWS, (8, "it's <|endoftext|>x 12 ́a"), *[(9, "again")] * 40]
+    rows = [*ODD_ROWS, (8, "it's <|endoftext|>x 12 \u0301a"), *[(9, "again")] * 40]
     folder = tmp_path / "a store"
     write_token_store(documents(spark, rows), str(folder), tokenizer_file(name), end_id, by_word)
     store = TokenStore.open(str(folder))
