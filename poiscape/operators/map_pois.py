@@ -56,6 +56,6 @@ def count_map_pois(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULA
     facts = node_facts(triples, vocabulary)
     facts = materialize(facts.groupBy(facts.columns).count())
     locations = node_coordinates(facts).withColumnRenamed("count", "n_locations")
-    return locations.join(node_amenities(facts), "poi_id").select(
+    return tiled_join(locations, node_amenities(facts), ["poi_id"]).select(
         "poi_id", "lon", "lat", "amenity", (F.col("n_locations") * F.col("count")).alias("n")
     )

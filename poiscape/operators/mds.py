@@ -1,121 +1,76 @@
-"""Classical multidimensional scaling of category sets, by landmarks.
+"""Multidimensional scaling of category sets and of pair tables. Every point takes part in the fit.
 
-Scaling proper needs the matrix of all distances. Here it is solved for a bounded, weighted sample
-of the sets, and Spark places every set from its distances to those landmarks (de Silva and
-Tenenbaum 2004). With no more sets than landmarks the result is exact.
+Both functions pass further options on to :func:`poiscape.operators.scaling.scale`, and both
+results can go straight into k-means.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard_of_sizes
-from poiscape.operators.encoders import SEED
+from poiscape.functions.columns import once
+from poiscape.operators.graphs import both_ways
+from poiscape.operators.overlaps import OverlapSums
+from poiscape.operators.scaling import DIMENSIONS, Product, scale
+from poiscape.workspace import as_table
 
-DIMENSIONS = 2
-LANDMARKS = 400
 
-# An eigenvalue below this is noise or negative, and its axis stays at zero.
-MIN_EIGENVALUE = 1e-10
-_HASH_RANGE = 2**53
+def encode_mds(
+    sets: DataFrame, dimensions: int = DIMENSIONS, *, add_constant: bool = False, **options: float
+) -> DataFrame:
+    """Add ``coordinates`` and ``features`` whose distances approximate 1 - Jaccard similarity.
 
+    A set weighs as much as its ``n`` POIs. Sets without a common label are at distance 1, so the
+    matrix products are sums over overlapping sets, which need no list of pairs.
+    """
+    sums = OverlapSums(sets)
 
-def encode_mds(
-    sets: DataFrame,
+    def product(power: int) -> Product:
+        return lambda vectors, names: sums.of(
+            vectors,
+            lambda *sizes: 1 - (1 - jaccard_of_sizes(*sizes)) ** power,
+            **{name: F.col(name) for name in names},
+        )
+
+    plain = product(1) if add_constant else None
+    placed = scale(sets, "set_id", product(2), plain, dimensions, **options)
+    return sets.join(placed.drop("n"), "set_id")
+
+
+def mds_from_pairs(
+    pairs: DataFrame,
     dimensions: int = DIMENSIONS,
     *,
+    missing_distance: float = 1.0,
     add_constant: bool = False,
-    landmarks: int = LANDMARKS,
-    seed: int = SEED,
+    **options: float,
 ) -> DataFrame:
-    """Add ``coordinates`` and ``features`` whose distances approximate 1 - Jaccard similarity.
+    """Place both ends, as ``poi_id``, of distinct rows of ``src``, ``dst`` and ``distance``."""
+    links = both_ways(pairs.select("src", "dst", "distance"))
+    loops = links.select("src").distinct().select("src", "src", F.lit(0.0))
+    links = as_table(links.union(loops))
+    points = links.where(F.col("src") == F.col("dst")).selectExpr("src AS poi_id", "1L AS n")
 
-    A set weighs as much as its ``n`` POIs. With ``add_constant``, distances between different sets
-    are first lengthened just enough to make the landmarks Euclidean (Cailliez 1983).
-    """
-    chosen, weights = _choose_landmarks(sets, landmarks, seed)
-    if not chosen:
-        return _with_coordinates(sets, [F.lit(0.0)] * dimensions)
-    distances = _jaccard_distances(chosen)
-    constant = _additive_constant(distances) if add_constant else 0.0
-    squared = np.where(distances > 0, distances + constant, 0.0) ** 2
-    axes = _projection(squared, weights / weights.sum(), dimensions)
-    origin = (squared @ weights / weights.sum()) @ axes
-
-    # A set is placed by how much nearer than the greatest distance it is to each landmark, so
-    # only landmarks that share a label with it count. Their number is bounded by ``landmarks``.
-    guides = sets.sparkSession.createDataFrame(
-        pa.table({"landmark": range(len(chosen)), "labels": chosen, "axes": axes.tolist()})
-    ).select("landmark", F.size("labels").alias("size"), "axes", F.explode("labels").alias("label"))
-    similarity = jaccard_of_sizes(F.col("n_shared"), F.size("categories"), F.col("size"))
-    distance = F.when(similarity < 1, 1 - similarity + constant).otherwise(0.0)
-    nearness = (1 + constant) ** 2 - distance * distance
-    pulls = [F.sum(nearness * F.col("axes")[axis]) for axis in range(dimensions)]
-    placed = (
-        sets.repartition(sets.rdd.getNumPartitions(), "categories")
-        .withColumn("label", F.explode("categories"))
-        .join(guides, "label", "left")
-        .groupBy(*sets.columns, "landmark", "size", "axes")
-        .agg(F.count("*").alias("n_shared"))
-        .groupBy(*sets.columns)
-        .agg(F.array(*(F.coalesce(pull, F.lit(0.0)) for pull in pulls)).alias("pulls"))
-    )
-    coordinates = [F.col("pulls")[axis] + float(start) for axis, start in enumerate(origin)]
-    return _with_coordinates(placed, coordinates).drop("pulls")
-
-
-def _with_coordinates(sets: DataFrame, coordinates: list[Column]) -> DataFrame:
-    placed = sets.withColumn("coordinates", F.array(*coordinates))
-    return placed.withColumn("features", array_to_vector("coordinates"))
-
-
-def _choose_landmarks(sets: DataFrame, count: int, seed: int) -> tuple[list[list[str]], np.ndarray]:
-    """A priority sample (Duffield, Lund and Thorup 2007), with unbiased weights.
-
-    It holds all the common sets, and rare ones that each stand in for many.
-    """
-    uniform = (F.pmod(F.xxhash64("categories", F.lit(seed)), _HASH_RANGE) + 1) / _HASH_RANGE
-    drawn = sets.select("categories", "n", (F.col("n") / uniform).alias("priority"))
-    rows = drawn.orderBy(F.desc("priority")).take(count + 1)
-    threshold = rows.pop().priority if len(rows) > count else 0.0
-    return [row.categories for row in rows], np.maximum([row.n for row in rows], threshold)
-
-
-def _jaccard_distances(sets: list[list[str]]) -> np.ndarray:
-    members = [frozenset(labels) for labels in sets]
-    shared = np.array([[len(one & other) for other in members] for one in members])
-    sizes = shared.diagonal()
-    return 1 - jaccard_of_sizes(shared, sizes[:, None], sizes[None, :])
-
-
-def _double_centred(matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    means = matrix @ weights
-    return -0.5 * (matrix - means[:, None] - means[None, :] + weights @ means)
-
-
-def _additive_constant(distances: np.ndarray) -> float:
-    count = len(distances)
-    equal = np.full(count, 1 / count)
-    companion = np.block(
-        [
-            [np.zeros((count, count)), 2 * _double_centred(distances**2, equal)],
-            [-np.eye(count), -4 * _double_centred(distances, equal)],
-        ]
-    )
-    return max(float(np.linalg.eigvals(companion).real.max()), 0.0)
-
-
-def _projection(squared: np.ndarray, weights: np.ndarray, dimensions: int) -> np.ndarray:
-    """Per landmark and axis, how far one unit less of squared distance to it moves a point."""
-    roots = np.sqrt(weights)
-    values, vectors = np.linalg.eigh(_double_centred(squared, weights) * np.outer(roots, roots))
-    axes = np.zeros((len(weights), dimensions))
-    for axis, index in enumerate(np.flatnonzero(values > MIN_EIGENVALUE)[::-1][:dimensions]):
-        vector = vectors[:, index]
-        sign = np.sign(vector[np.abs(vector).argmax()])
-        axes[:, axis] = 0.5 * sign * roots * vector / np.sqrt(values[index])
-    return axes
+    def product(power: int) -> Product:
+        nearness = missing_distance**power - F.col("distance") ** power
+
+        def multiply(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
+            # A generated key is shuffled afresh, so adaptive execution can split a hub.
+            senders = vectors.select(once(F.col("poi_id").alias("dst")), *names)
+            sent = links.withColumn("nearness", nearness).join(senders, "dst")
+            sums = (F.expr(f"sum(nearness * {name}) AS {name}") for name in names)
+            return sent.groupBy(F.col("src").alias("poi_id")).agg(*sums)
+
+        return multiply
+
+    plain = product(1) if add_constant else None
+    return scale(points, "poi_id", product(2), plain, dimensions, **options)
+
+
+def plane() -> list[Column]:
+    """The first two ``coordinates`` as ``x`` and ``y``."""
+    return [F.col("coordinates")[0].alias("x"), F.col("coordinates")[1].alias("y")]

@@ -1,14 +1,14 @@
 """Building blocks for comparing many category sets without comparing them all to each other.
 
-Most sets are *narrow*: they have so few labels that all their subsets can be listed. Two narrow
-sets meet through the subsets they share, so work on them grows with the number of sets and not
-with the number of pairs. The rare *wide* sets are paired through their labels instead.
+Most sets are *narrow*: they have so few labels that all their subsets can be listed. Sets meet
+through the subsets they share, so the work grows with the number of sets and not with the number
+of pairs. A *wide* set lists only those of its subsets that some narrow set has. Only two wide sets
+have to be paired, through their labels.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import product
 from math import comb
 from typing import Any
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from poiscape.functions.categories import jaccard_of_sizes
 from poiscape.functions.columns import number_array, once
 from poiscape.operators.skew import tiled_join
-from poiscape.workspace import materialize
+from poiscape.workspace import as_table
 
 NARROW_LABELS = 8
 
@@ -48,6 +48,27 @@ def with_subsets(sets: DataFrame, categories: str = "categories") -> DataFrame:
     )
 
 
+def meeting_subsets(sets: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Each set once for every ``subset`` that it can share with a narrow set of its group.
+
+    Those of a wide set are grown: from its labels to the pairs that narrow sets have, and from
+    those to the longer subsets that begin with such a pair.
+    """
+    narrow = with_subsets(sets)
+    catalogue = narrow.select(*on, "subset").distinct()
+
+    def grown(found: DataFrame, length: int, is_next: Column) -> DataFrame:
+        options = catalogue.where(is_next).withColumn("prefix", F.slice("subset", 1, length))
+        candidates = found.withColumnRenamed("subset", "prefix").join(options, [*on, "prefix"])
+        is_inside = F.forall("subset", lambda label: F.array_contains("categories", label))
+        return candidates.where(is_inside).select(narrow.columns)
+
+    labels = sets.where(~is_narrow()).withColumn("subset", F.explode("categories"))
+    singles = labels.withColumn("subset", F.array("subset"))
+    doubles = grown(singles, 1, F.size("subset") == 2)
+    return narrow.union(singles).union(doubles).union(grown(doubles, 2, F.size("subset") > 2))
+
+
 def shared_labels() -> Column:
     """The labels that both sets of a pair have, in sorted order."""
     return F.array_intersect("categories", "other_categories")
@@ -108,72 +129,80 @@ def pair_value(kernel: Kernel = jaccard_of_sizes) -> Column:
 
 
 class OverlapSums:
-    """For each asked set A, the sum of ``kernel(A, B) * weight(B)`` over held sets B, exactly.
+    """For each set A, the sum of ``kernel(A, B) * weight(B)`` over all sets B, exactly.
 
     For fixed sizes, a kernel that is 0 on disjoint sets equals a sum with one term for each
     common subset of A and B: its forward difference of the subset's order (Newton's series).
-    Weights are therefore added up per subset, and each asked set reads the totals of its own
-    subsets. With a constant kernel this is inclusion and exclusion.
+    Weights are therefore added up per subset, and each set reads the totals of its own subsets.
+    With a constant kernel this is inclusion and exclusion.
 
-    The structure is built once, and can then be applied to any number of weightings. ``on`` keeps
-    groups of sets apart. ``own_share`` is added to the kernel between a set and itself.
+    The ``links`` from sets to subsets are stored once, as ids and digests, and serve any number of
+    kernels and weightings. ``key`` identifies a set within its group, and ``on`` keeps groups
+    apart. ``own_share`` is added to the kernel between a set and itself.
     """
 
     def __init__(
         self,
-        asked: DataFrame,
-        held: DataFrame,
-        kernel: Kernel,
+        sets: DataFrame,
+        key: str = "set_id",
         on: Sequence[str] = (),
         own_share: Column | None = None,
     ) -> None:
-        self._on = list(on)
-        self._asked_columns = asked.columns
-        held = held.select(*on, F.col("categories").alias("other_categories"))
-        # A link has one factor for each size of held set. A link to one whole set has just one.
-        links = with_subsets(asked).withColumn("factors", _newton_factors(kernel))
-        links = links.union(
-            wide_pairs(asked, held, on).select(
-                *asked.columns, _whole_set("other_categories"), F.array(pair_value(kernel))
-            )
-        )
+        self._key = [*on, key]
+
+        def link(kind: str, target: str, order: Column, offers: Column | bool = True) -> list:
+            named = F.struct(F.lit(kind), *on, F.col(target).alias("target"))
+            return [
+                *map(F.col, self._key),
+                F.unhex(F.md5(F.to_json(named))).alias("target"),
+                F.lit(kind == "subset").alias("is_subset"),
+                F.lit(offers).alias("offers"),
+                F.size("categories").alias("size"),
+                order.alias("order"),
+            ]
+
+        wide = sets.where(~is_narrow()).select(*dict.fromkeys([*self._key, "categories"]))
+        others = wide.select(*on, key, "categories").toDF(*on, "other", "other_categories")
+        whole = link("whole", "other", F.col("n_shared"), offers=F.col(key) == F.col("other"))
+        links = meeting_subsets(sets, on).select(link("subset", "subset", F.size("subset")))
+        links = links.union(label_pairs(wide, others, on).select(whole))
+        links = links.withColumn("share", F.lit(None).cast("double"))
         if own_share is not None:
-            links = links.union(asked.select("*", _whole_set("categories"), F.array(own_share)))
-        self._links = materialize(links.hint("rebalance"))
-
-    def of(self, held: DataFrame, **weights: Column) -> DataFrame:
-        """The asked rows that overlap any of ``held``, with one sum for each named weighting."""
-        masks = F.sequence(F.lit(0), F.when(is_narrow(), _full_mask("categories")).otherwise(0))
-        is_part = F.col("mask") > 0
-        subset = F.when(is_part, _masked("categories")).otherwise(_whole_set("categories"))
-        size = F.when(is_part, F.size("categories")).otherwise(0)
+            links = links.union(sets.select(*link("own", key, F.lit(0)), own_share))
+        self.links = as_table(links.hint("rebalance"))
+
+    def of(
+        self, held: DataFrame, kernel: Kernel, by: Sequence[str] = (), **weights: Column
+    ) -> DataFrame:
+        """The keys of the sets that overlap any of ``held``, with a sum for each named weighting.
+
+        ``held`` has keys of some of the sets. Its columns ``by`` get separate sums.
+        """
         totals = (
-            held.select("*", F.explode(masks).alias("mask"))
-            .groupBy(*self._on, subset.alias("subset"), size.alias("size"))
-            .agg(F.struct(*(F.sum(w).alias(name) for name, w in weights.items())).alias("totals"))
+            self.links.where("offers")
+            .select(*self._key, "target", F.col("size").alias("other_size"))
+            .join(held, self._key)
+            .groupBy("target", "other_size", *by)
+            .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
         )
-        factor = F.col("factors")[F.col("size")]
+        has_narrow = F.least("size", "other_size") <= NARROW_LABELS
         return (
-            self._links.join(totals, [*self._on, "subset"])
-            .groupBy(*self._asked_columns)
-            .agg(*(F.sum(factor * F.col("totals")[name]).alias(name) for name in weights))
+            self.links.join(totals, "target")
+            .where(has_narrow | ~F.col("is_subset"))
+            .withColumn("factor", _factor(kernel))
+            .groupBy(*self._key, *by)
+            .agg(*(F.expr(f"sum(factor * {name}) AS {name}") for name in weights))
         )
 
 
-def _whole_set(categories: str) -> Column:
-    """A key for just this set. The null keeps it apart from the subset with the same labels."""
-    return F.concat(categories, F.array(F.lit(None).cast("string")))
+def _factor(kernel: Kernel) -> Column:
+    """What a unit of weight counts for through a link."""
+    order, size, other_size = F.col("order"), F.col("size"), F.col("other_size")
 
+    def term(shared: int) -> Column:
+        signed = [(-1) ** (k + shared) * comb(k, shared) for k in range(NARROW_LABELS + 1)]
+        return number_array(signed)[order] * kernel(F.least(F.lit(shared), order), size, other_size)
 
-def _newton_factors(kernel: Kernel) -> Column:
-    """The factors of a row of :func:`with_subsets`, indexed by the size of the other set."""
-
-    def difference(order: int, size: int, other_size: int) -> float:
-        return sum(
-            (-1) ** (order - shared) * comb(order, shared) * kernel(shared, size, other_size)
-            for shared in range(1, min(order, size, other_size) + 1)
-        )
-
-    base = NARROW_LABELS + 1
-    table = number_array([difference(*sizes) for sizes in product(range(base), repeat=3)])
-    return F.slice(table, (F.size("subset") * base + F.size("categories")) * base + 1, base)
+    difference = sum(map(term, range(1, NARROW_LABELS + 1)))
+    direct = F.coalesce("share", F.lit(kernel(order, size, other_size)))
+    return F.when(F.col("is_subset"), difference).otherwise(direct)

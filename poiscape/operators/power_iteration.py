@@ -52,14 +52,17 @@ def category_scores(sets: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     interchangeable, so a set carries one score, weighs ``n``, and leaves out one POI: itself.
     """
     n = F.col("n")
-    sums = OverlapSums(sets, sets, jaccard_of_sizes, own_share=-1 / n)
+    sums = OverlapSums(sets.withColumn("set", F.struct("set_id", "n")), "set", own_share=-1 / n)
+    weight = F.col("set.n")
     degree = F.when(F.col("degree") > _MIN_DEGREE, F.col("degree")).otherwise(0.0)
 
     def sum_neighbours(scores: DataFrame) -> DataFrame:
-        return sums.of(scores, degree=n, total=n * F.col("score")).withColumn("degree", degree)
+        summed = sums.of(scores, jaccard_of_sizes, degree=weight, total=weight * F.col("score"))
+        return summed.withColumn("degree", degree)
 
-    degrees = sums.of(sets, degree=n).withColumn("degree", degree)
-    return _normalized(_iterate(degrees, sum_neighbours, iterations))
+    start = sets.select(F.struct("set_id", "n").alias("set"), F.lit(0.0).alias("score"))
+    scores = _iterate(sum_neighbours(start), sum_neighbours, iterations)
+    return _normalized(sets.join(scores.select("set.set_id", "degree", "score"), "set_id"))
 
 
 def _iterate(

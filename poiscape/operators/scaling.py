@@ -1,0 +1,189 @@
+"""Classical multidimensional scaling of weighted points, without forming their distance matrix.
+
+If all but a few pairs have the same greatest distance, the matrix that scaling decomposes is a
+sparse one, centred. Its extreme eigenvectors are found by LOBPCG (Knyazev 2001), which only needs
+that matrix times a block of vectors. A vector has one number per point and stays in a DataFrame;
+only inner products between vectors are collected.
+
+The search runs in the ``best`` vectors so far, the ``steps`` that led to them, and their residuals,
+which are the ``fresh`` vectors. The matrix times a vector is its *image*, and is kept beside it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from poiscape.operators.encoders import SEED
+from poiscape.workspace import materialize
+
+DIMENSIONS = 2
+# An axis has converged when its residual is this small beside the greatest eigenvalue.
+TOLERANCE = 0.01
+MAX_ITERATIONS = 300
+
+# Searching for more vectors than are needed speeds up convergence when eigenvalues lie close.
+_SPARE_VECTORS = 6
+# Relative to the greatest, smaller lengths and eigenvalues than this are rounding noise.
+_NOISE = 1e-7
+
+# Given rows of a key and named vectors, the same with each vector multiplied by a matrix.
+Product = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+class NotConvergedError(RuntimeError):
+    """Scaling did not reach its tolerance within the allowed iterations."""
+
+
+class _Estimate(NamedTuple):
+    """What one iteration finds. The matrices turn a point's ``terms`` into other values."""
+
+    constant: float
+    error: float
+    coordinates: np.ndarray
+    kept: np.ndarray
+    fresh: np.ndarray
+
+
+def scale(
+    points: DataFrame,
+    key: str,
+    squared: Product,
+    plain: Product | None = None,
+    dimensions: int = DIMENSIONS,
+    *,
+    tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
+    seed: int = SEED,
+) -> DataFrame:
+    """``key``, ``n``, ``coordinates``, ``features`` and ``added_constant`` for points of weight n.
+
+    With m the greatest distance, ``squared`` multiplies by the matrix of m^2 - distance^2. If
+    ``plain`` multiplies by that of m - distance, all distances are first lengthened by the least
+    constant that makes them Euclidean (Cailliez 1983), which is found in the same iterations.
+    """
+    products = [squared] if plain is None else [squared, plain]
+    width = dimensions + _SPARE_VECTORS * len(products)
+    names = [f"fresh{index}" for index in range(width)]
+    noise = [F.xxhash64(key, F.lit(seed), F.lit(name)) / 2.0**63 for name in names]
+    means = points.agg(*(F.sum(F.col("n") * each) / F.sum("n") for each in noise)).first()
+    start = F.array(F.lit(1.0), *(each - (mean or 0.0) for each, mean in zip(noise, means)))
+    state = points.select(key, "n", start.alias("terms"))
+
+    for _ in range(max_iterations):
+        state = materialize(_with_images(state, key, names, products))
+        estimate = _estimate(_inner_products(state), width, len(products), dimensions)
+        if estimate.error <= tolerance:
+            placed = state.select(key, "n", _times(estimate.coordinates).alias("coordinates"))
+            features, constant = array_to_vector("coordinates"), F.lit(estimate.constant)
+            return placed.withColumns({"features": features, "added_constant": constant})
+        state = state.withColumn("terms", _times(np.hstack([estimate.kept, estimate.fresh])))
+    raise NotConvergedError(f"scaling did not converge in {max_iterations} iterations")
+
+
+def _with_images(
+    state: DataFrame, key: str, names: Sequence[str], products: Sequence[Product]
+) -> DataFrame:
+    """``terms`` ends with the fresh vectors. Append their images under each product."""
+    from_end = enumerate(names, start=-len(names))
+    fresh = state.selectExpr(key, *(f"n * element_at(terms, {i}) AS {v}" for i, v in from_end))
+    for product in products:
+        images = product(fresh, names).select(key, F.array(*names).alias("images"))
+        state = state.join(images, key).select(key, "n", F.concat("terms", "images").alias("terms"))
+    return state
+
+
+def _as_matrix(terms: pa.Array) -> np.ndarray:
+    return terms.flatten().to_numpy().reshape(len(terms), -1)
+
+
+def _times(matrix: np.ndarray) -> Column:
+    @F.arrow_udf("array<double>")
+    def multiply(terms: pa.Array) -> pa.Array:
+        offsets = matrix.shape[1] * np.arange(len(terms) + 1)
+        return pa.ListArray.from_arrays(offsets, (_as_matrix(terms) @ matrix).ravel())
+
+    return multiply("terms")
+
+
+def _inner_products(state: DataFrame) -> np.ndarray:
+    """The weighted products of every two terms, summed over the points."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = ((_as_matrix(batch["terms"]), batch["n"].to_numpy()) for batch in batches)
+        total = sum((terms.T * weights) @ terms for terms, weights in blocks)
+        if np.ndim(total):
+            yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+    cells = state.mapInArrow(per_task, "cell long, value double").groupBy("cell").sum("value")
+    values = cells.toArrow().sort_by("cell")[1].to_numpy()
+    return values.reshape(2 * [round(len(values) ** 0.5)])
+
+
+def _estimate(gram: np.ndarray, width: int, n_products: int, dimensions: int) -> _Estimate:
+    """The best solution within the span of the current vectors (Rayleigh-Ritz).
+
+    The terms are a constant 1, then the kept vectors and their images, then the fresh ones and
+    theirs. Here a vector is a column of factors for those terms.
+    """
+    terms, n_blocks = np.eye(len(gram)), 1 + n_products
+    one, kept, fresh = np.hsplit(terms, [1, max(len(gram) - n_blocks * width, 1)])
+    blocks = list(map(np.hstack, zip(np.hsplit(kept, n_blocks), np.hsplit(fresh, n_blocks))))
+    basis = _orthonormal(blocks[0].T @ gram @ blocks[0])
+    if not basis.size:
+        return _Estimate(0.0, 0.0, np.zeros((len(gram), dimensions)), kept, fresh)
+
+    vectors, *images = (block @ basis for block in blocks)
+    image, constant = images[0] / 2, 0.0
+    if n_products > 1:
+        constant = _additive_constant(*(vectors.T @ gram @ each for each in images))
+        image = image + constant * images[1] + constant**2 / 2 * vectors
+    values, mixes = np.linalg.eigh(vectors.T @ gram @ image)
+    # The greatest eigenvalues give the axes. The least one, which the constant lifts to 0, is last.
+    ranking = np.arange(len(values))[::-1]
+    n_greatest = dimensions + _SPARE_VECTORS
+    chosen = np.delete(ranking, slice(n_greatest, max(len(values) - width, 0) + n_greatest))
+    values, mixes, greatest = values[chosen], mixes[:, chosen], np.abs(values).max() or 1.0
+
+    residuals = image @ mixes - vectors @ mixes * values
+    residuals -= one * (gram[0] @ residuals / gram[0, 0])
+    sizes = np.sqrt(np.abs(np.sum(residuals * (gram @ residuals), axis=0)))
+    error = sizes[:dimensions].max() / max(greatest, _NOISE)
+    if n_products > 1:
+        error = max(error, 2 * sizes[-1] / (1 + constant) ** 2)
+
+    lengths = np.sqrt(np.where(values > _NOISE * max(greatest, _NOISE), values, 0.0))
+    best = _padded(basis @ mixes, width)
+    steps = best * (np.arange(len(best)) >= width)[:, np.newaxis]
+    return _Estimate(
+        constant,
+        error,
+        coordinates=_padded(vectors @ mixes * lengths, dimensions),
+        kept=np.hstack([one, *(block @ np.hstack([best, steps]) for block in blocks)]),
+        fresh=_padded(residuals / greatest, width),
+    )
+
+
+def _padded(columns: np.ndarray, width: int) -> np.ndarray:
+    return np.pad(columns, ((0, 0), (0, width)))[:, :width]
+
+
+def _orthonormal(gram: np.ndarray) -> np.ndarray:
+    """Factors for an orthonormal basis, without vectors that have vanished or repeat others."""
+    lengths = np.sqrt(gram.diagonal())
+    inverse = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > _NOISE)
+    spans, rotation = np.linalg.eigh(gram * np.outer(inverse, inverse))
+    return inverse[:, np.newaxis] * rotation[:, spans > _NOISE] / np.sqrt(spans[spans > _NOISE])
+
+
+def _additive_constant(squared: np.ndarray, plain: np.ndarray) -> float:
+    """The greatest c, or else 0, at which ``squared + 2 c plain + c^2`` is singular."""
+    identity = np.eye(len(plain))
+    roots = np.linalg.eigvals(np.block([[0 * identity, identity], [-squared, -2 * plain]]))
+    return float(roots.real[np.abs(roots.imag) < _NOISE].max(initial=0.0))

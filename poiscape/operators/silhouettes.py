@@ -1,0 +1,62 @@
+"""Silhouettes under Jaccard distance (Rousseeuw 1987), exactly and without pairing members."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from poiscape.functions.categories import jaccard_of_sizes
+from poiscape.operators.overlaps import OverlapSums
+from poiscape.operators.similarity import categorized
+from poiscape.operators.skew import lookup
+from poiscape.workspace import as_table
+
+# Mean distances that differ by no more than this are equal.
+_TIE = 1e-9
+
+
+def silhouettes(members: DataFrame) -> DataFrame:
+    """For each categorized member of one run, its ``nearest_cluster_id`` and its ``silhouette``.
+
+    The silhouette runs from -1, for a member that fits the nearest other cluster far better than
+    its own, to 1. It is 0 for a member that is alone, and null if there is no other cluster. Ties
+    for the nearest cluster go to the least id.
+    """
+    members = as_table(categorized(members).select("poi_id", "cluster_id", "categories"))
+    cells = members.groupBy("cluster_id", "categories").agg(
+        F.min("poi_id").alias("set_id"), F.count("*").alias("n")
+    )
+    cells = as_table(cells)
+    held = cells.withColumnRenamed("cluster_id", "other_id")
+    sizes = as_table(held.groupBy("other_id").agg(F.sum("n").alias("size")))
+    shared = OverlapSums(cells).of(held, jaccard_of_sizes, ["other_id"], n=F.col("n"))
+
+    # Clusters that share no label with a set are all at distance 1, so only the first can win.
+    first_two = [row.other_id for row in sizes.orderBy("other_id").take(2)]
+    unrelated = cells.select("set_id", F.explode(F.lit(first_two).cast("array<long>")), F.lit(0.0))
+    totals = (
+        shared.union(unrelated)
+        .groupBy("set_id", "other_id")
+        .agg(F.sum("n").alias("similarity"))
+        .join(sizes, "other_id")
+        .join(cells.select("set_id", "cluster_id"), "set_id")
+    )
+
+    is_own = F.col("other_id") == F.col("cluster_id")
+    distance = F.try_divide(F.col("size") - F.col("similarity"), F.col("size") - is_own.cast("int"))
+    own, nearest = F.col("own"), F.col("nearest")
+    away = F.when(~is_own, distance)
+    fits = (
+        totals.withColumn("nearest", F.min(away).over(Window.partitionBy("set_id")))
+        .groupBy("set_id", "nearest")
+        .agg(
+            F.max(F.when(is_own, distance)).alias("own"),
+            F.min(F.when(away <= nearest + _TIE, F.col("other_id"))).alias("other_id"),
+        )
+    )
+    gap = F.when(F.abs(nearest - own) > _TIE, (nearest - own) / F.greatest(nearest, own))
+    per_cell = cells.join(fits, "set_id").select(
+        *("cluster_id", "categories", F.col("other_id").alias("nearest_cluster_id")),
+        F.when(nearest.isNotNull(), gap.otherwise(0.0)).alias("silhouette"),
+    )
+    return lookup(members, per_cell, ["cluster_id", "categories"]).drop("categories")

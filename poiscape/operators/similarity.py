@@ -15,7 +15,9 @@ from poiscape.functions.categories import jaccard, jaccard_of_sizes
 from poiscape.functions.geo import is_located
 from poiscape.operators import overlaps
 from poiscape.operators.overlaps import (
+    is_narrow,
     label_pairs,
+    meeting_subsets,
     pair_value,
     shared_labels,
     wide_pairs,
@@ -100,10 +102,12 @@ def similar_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
         signatures(right, "other_categories", own="other_size", partner="size"),
         ["subset", "size", "other_size"],
     ).where(_is_ordered() & (F.slice(shared_labels(), 1, F.size("subset")) == F.col("subset")))
-    near_wide = sets.where(F.size("categories") >= overlaps.NARROW_LABELS * min_similarity)
-    wide = wide_pairs(*_sides(near_wide, "set_id")).where(
-        _is_ordered() & (pair_value() >= min_similarity)
-    )
+    # Sizes that are close enough for the threshold lie in the same band or in neighbouring ones.
+    band = F.floor(F.log(1 / min_similarity + 0.01, F.size("categories")))
+    near_wide = sets.where(F.size("categories") > overlaps.NARROW_LABELS * min_similarity)
+    left, right = _sides(near_wide.withColumn("band", band), "set_id")
+    right = right.withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
+    wide = wide_pairs(left, right, ["band"]).where(_is_ordered() & (pair_value() >= min_similarity))
     columns = ["src", "dst", _similarity().alias("similarity")]
     return narrow.select(*columns).union(wide.select(*columns))
 
@@ -148,17 +152,19 @@ def _candidate_lists(sets: DataFrame, length: int) -> DataFrame:
     these lists, with a bound that is exact.
     """
     is_full = F.size("ids") >= length
-    asking = spread(sets).where(~is_full).select("categories")
-    offers = with_subsets(sets).select(
+    subsets = meeting_subsets(spread(sets))
+    offers = subsets.select(
         "subset", F.size("categories").alias("other_size"), F.explode("ids").alias("poi_id")
     )
     bound = jaccard_of_sizes(F.size("subset"), F.size("categories"), F.col("other_size"))
     narrow = (
-        with_subsets(asking)
+        subsets.where(~is_full)
+        .drop("ids")
         .join(_least_ids(offers, ["subset", "other_size"], length), "subset")
         .select("categories", "ids", bound.alias("similarity"))
     )
-    wide = wide_pairs(asking, sets.toDF("other_categories", "ids"))
+    wide = sets.where(~is_narrow())
+    wide = label_pairs(wide.where(~is_full).drop("ids"), wide.toDF("other_categories", "ids"))
     best_wide = top_k(
         wide.select("categories", "ids", pair_value().alias("similarity")),
         ["categories"],
@@ -193,15 +199,17 @@ def similar_nearby(pois: DataFrame, radius_m: float, min_similarity: float) -> D
     )
 
 
-def distance_matrices(pois: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def distance_matrices(pois: DataFrame, per: Sequence[str]) -> DataFrame:
     """The full upper triangle of ``similarity`` and ``distance`` within each group, zeros included.
 
     The result is quadratic in the size of a group by its nature; a large group is spread over
     tiles. Two empty sets give null. Use :func:`jaccard_pairs` where zeros can stay implicit.
     """
-    pois = materialize(pois.select(*per, F.lit(0).alias("everyone"), "poi_id", "categories"))
+    if not per:
+        raise ValueError("name the columns of a group; one matrix of all POIs does not scale")
+    pois = materialize(pois.select(*per, "poi_id", "categories"))
     return (
-        tiled_join(*_sides(pois, "poi_id"), per or ["everyone"])
+        tiled_join(*_sides(pois, "poi_id"), per)
         .where(_is_ordered())
         .select(*per, "src", "dst", _similarity().alias("similarity"))
         .withColumn("distance", 1 - F.col("similarity"))

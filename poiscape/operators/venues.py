@@ -97,9 +97,10 @@ def _box_parts(tree: PointTree, boxes: DataFrame) -> DataFrame:
     )
 
     asking = boxes.withColumn("categories", F.col("own_categories"))
-    questions = materialize(asking.select(*box, "categories").distinct())
-    sharing = OverlapSums(questions, held, kernel=lambda *_: 1, on=box).of(held, n=F.col("n"))
-    rivals = lookup(asking, sharing, questions.columns).select(
+    question = [*box, "categories"]
+    sets = materialize(asking.select(question).union(held.select(question)).distinct())
+    sharing = OverlapSums(sets, "categories", box).of(held, lambda *_: 1, n=F.col("n"))
+    rivals = lookup(asking, sharing.withColumn("n", F.col("n").cast("long")), question).select(
         "own_place", F.lit(0).alias("word"), others.alias("rivals")
     )
     return neighbours.unionByName(rivals, allowMissingColumns=True)

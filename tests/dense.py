@@ -38,6 +38,11 @@ def pairwise_distances(points: np.ndarray) -> np.ndarray:
     return np.linalg.norm(points[:, None] - points[None, :], axis=2)
 
 
+def is_euclidean(distances: np.ndarray) -> bool:
+    means = (distances**2).mean(axis=0)
+    return np.linalg.eigvalsh(means[:, None] + means - means.mean() - distances**2)[0] > -1e-6
+
+
 def scaling_quality(distances: np.ndarray, points: np.ndarray, counts: np.ndarray) -> float:
     """The strain that the points remove, as a share of what exact classical scaling removes."""
     weights = counts / counts.sum()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from poiscape.functions.categories import jaccard_of_sizes
 from poiscape.operators import similarity
 from poiscape.operators.overlaps import OverlapSums
+from poiscape.operators.silhouettes import silhouettes
 from tests.support import assert_same_rows, frame
 
 SCHEMA = "poi_id long, categories array<string>"
@@ -29,7 +30,7 @@ def sets():
 
 def test_distances_include_zeros_and_two_empty_sets_give_null(spark):
     pois = frame(spark, SCHEMA, [(1, ["a", "b"]), (2, ["b", "c", "d"]), (3, []), (4, [])])
-    matrix = similarity.distance_matrices(pois)
+    matrix = similarity.distance_matrices(pois.withColumn("town", F.lit(1)), ["town"]).drop("town")
     zeros = [(src, dst, 0.0, 1.0) for src in (1, 2) for dst in (3, 4)]
     assert_same_rows(matrix, [(1, 2, 0.25, 0.75), (3, 4, None, None), *zeros])
 
@@ -58,12 +59,38 @@ def test_most_similar_is_exact_with_ties_and_copies(spark, sets, k):
 
 @pytest.mark.parametrize("kernel", [jaccard_of_sizes, lambda *_: 1], ids=["jaccard", "any"])
 def test_overlap_sums_equal_the_sum_over_all_pairs(spark, sets, kernel):
-    asked, held = frame(spark, SCHEMA, sets[:80]), frame(spark, SCHEMA, sets[40:])
-    sums = OverlapSums(asked, held, kernel).of(held, total=F.col("poi_id"))
+    held = frame(spark, SCHEMA, sets[40:])
+    sums = OverlapSums(frame(spark, SCHEMA, sets), "poi_id").of(held, kernel, total=F.col("poi_id"))
 
     def total(labels):
         overlaps = ((poi, len({*labels} & {*theirs}), len(theirs)) for poi, theirs in sets[40:])
         return sum(weight * kernel(n, len(labels), size) for weight, n, size in overlaps if n)
 
-    expected = [(poi, total(labels)) for poi, labels in sets[:80] if total(labels)]
+    expected = [(poi, float(total(labels))) for poi, labels in sets if total(labels)]
     assert_same_rows(sums.select("poi_id", "total"), expected)
+
+
+def test_wide_sets_are_not_paired_with_the_narrow_sets_they_overlap(spark):
+    narrow = [["common", f"rare {i}"] for i in range(2_000)]
+    wide = [sorted(["common", *(f"rare {i + k}" for k in range(30))]) for i in range(100)]
+    links = OverlapSums(frame(spark, SCHEMA, enumerate(narrow + wide)), "poi_id").links
+    assert links.count() == 2_000 * 3 + 100 * (31 + 30) + 100 * 100
+
+
+def test_silhouettes_equal_those_from_all_distances(spark, sets):
+    members = [(poi, poi % 4, labels) for poi, (_, labels) in enumerate(sets + sets[:30])]
+    members += [(500, 7, ["x"]), (501, 7, ["x"]), (502, 0, ["y"]), (503, 9, ["a"])]
+    expected = []
+    for poi, cluster, labels in members:
+        distances = {}
+        for other, other_cluster, theirs in members:
+            if other != poi:
+                distances.setdefault(other_cluster, []).append(1 - jaccard(labels, theirs))
+        means = {each: sum(values) / len(values) for each, values in distances.items()}
+        own = means.pop(cluster, None)
+        far, nearest = min((mean, each) for each, mean in means.items())
+        fit = 0.0 if own is None else (far - own) / max(far, own)
+        expected.append((poi, cluster, nearest, fit))
+    schema = "poi_id long, cluster_id long, categories array<string>"
+    assert_same_rows(silhouettes(frame(spark, schema, [*members, (600, -1, [])])), expected)
+    assert_same_rows(silhouettes(frame(spark, schema, members[:1])), [(0, 0, None, None)])
