@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,10 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from poiscape.functions.categories import labels_and_total
 from poiscape.operators.similarity import categorized
 from poiscape.operators.skew import numbered
-from poiscape.workspace import materialize
 
 WORD_VECTOR_SIZE = 100
 SEED = 1
@@ -23,13 +22,20 @@ MAX_MODEL_NUMBERS = 10**8
 # Word2Vec counts words in 32 bits, so a label with more carriers than this is split into aliases.
 MAX_WORD_COUNT = 10**9
 
-# The models of all partitions are averaged, so each needs enough sentences to learn from.
-# A catalogue with fewer than that is passed over several times.
-_MIN_SENTENCES_PER_PARTITION = 1_000
-_MAX_PASSES = 5
-# The usual step size suits partitions up to this size. Longer passes take smaller steps.
-_STEP_SIZE = 0.025
-_SENTENCES_AT_FULL_STEP = 10_000
+
+@dataclass(frozen=True)
+class Training:
+    """How Word2Vec is trained. Nothing here changes with the input or the cluster.
+
+    The models of the ``partitions`` are averaged after each of the ``passes``. For a catalogue of
+    many millions, raise the first to the number of cores and lower the second.
+    """
+
+    size: int = WORD_VECTOR_SIZE
+    passes: int = 3
+    step_size: float = 0.025
+    partitions: int = 4
+    seed: int = SEED
 
 
 def multi_hot(sets: DataFrame) -> DataFrame:
@@ -62,55 +68,52 @@ def multi_hot(sets: DataFrame) -> DataFrame:
 class LabelVectors:
     """Word2Vec vectors for labels, learned with each POI's category set as one sentence."""
 
-    def __init__(self, pois: DataFrame, size: int = WORD_VECTOR_SIZE, seed: int = SEED) -> None:
+    def __init__(self, pois: DataFrame, training: Training = Training()) -> None:
         pois = categorized(pois)
-        labelled = pois.select(labels_and_total(F.col("categories")).alias("label"))
-        self._counts = materialize(labelled.groupBy("label").agg(F.count("*").alias("n_venues")))
-        self._model = self._fit(pois, size, seed)
-
-    def _fit(self, pois: DataFrame, size: int, seed: int) -> Word2VecModel | None:
+        labelled = pois.select(F.explode("categories").alias("label"))
+        self._counts = labelled.groupBy("label").agg(F.count("*").alias("n_venues"))
         too_common = F.collect_list(F.when(F.col("n_venues") > MAX_WORD_COUNT, F.col("label")))
         summary = self._counts.agg(F.max("n_venues"), F.count("label"), too_common)
-        n_sentences, n_labels, hot_labels = summary.first()
-        if n_labels == 0:
-            return None
-        if n_labels * size > MAX_MODEL_NUMBERS:
-            raise ValueError(f"{n_labels} labels are too many for vectors of {size} numbers")
-        if hot_labels:
-            pois = _with_aliases(pois, hot_labels, math.ceil(n_sentences / MAX_WORD_COUNT))
-        cores = pois.sparkSession.sparkContext.defaultParallelism
-        partitions = min(cores, math.ceil(n_sentences / _MIN_SENTENCES_PER_PARTITION))
-        damping = math.sqrt(min(_SENTENCES_AT_FULL_STEP * partitions / n_sentences, 1))
+        most_carriers, n_labels, self._common_labels = summary.first()
+        if n_labels * training.size > MAX_MODEL_NUMBERS:
+            raise ValueError(f"{n_labels} labels with {training.size} numbers each are too many")
+        self._n_aliases = math.ceil((most_carriers or 1) / MAX_WORD_COUNT)
+        self._model = self._fit(pois, training) if n_labels else None
+
+    def _fit(self, pois: DataFrame, training: Training) -> Word2VecModel:
+        sentence = self._words(F.pmod(F.xxhash64("poi_id"), self._n_aliases))
         return Word2Vec(
-            inputCol="categories",
+            inputCol="words",
             outputCol="features",
-            vectorSize=size,
+            vectorSize=training.size,
             minCount=1,
-            maxIter=min(math.ceil(_MIN_SENTENCES_PER_PARTITION / n_sentences), _MAX_PASSES),
-            stepSize=_STEP_SIZE * damping,
-            numPartitions=partitions,
-            seed=seed,
-        ).fit(pois)
+            maxIter=training.passes,
+            stepSize=training.step_size,
+            numPartitions=training.partitions,
+            seed=training.seed,
+        ).fit(pois.select(sentence.alias("words")))
+
+    def _words(self, alias: Column) -> Column:
+        """A row's labels, with those that are too common under the given one of their aliases."""
+
+        def word(label: Column) -> Column:
+            numbered_label = F.concat_ws("\0", label, alias.cast("string"))
+            return F.when(label.isin(self._common_labels), numbered_label).otherwise(label)
+
+        return F.transform("categories", word)
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``: the mean of the vectors of each row's ``categories``."""
+        """Add ``features``: the mean of the vectors of each row's ``categories``.
+
+        A label with aliases has the mean of their vectors.
+        """
         if self._model is None:
             return rows.limit(0).withColumn("features", array_to_vector(F.array(F.lit(0.0))))
-        return self._model.transform(rows)
+        aliases = F.sequence(F.lit(0), F.lit(self._n_aliases - 1))
+        words = F.flatten(F.transform(aliases, lambda alias: self._words(alias)))
+        return self._model.transform(rows.withColumn("words", words)).drop("words")
 
     def table(self) -> DataFrame:
         """Each ``label`` with the number ``n_venues`` that carry it, and its ``vector``."""
-        counts = self._counts.dropna()
-        encoded = self.encode(counts.withColumn("categories", F.array("label")))
-        return encoded.select(*counts.columns, vector_to_array("features").alias("vector"))
-
-
-def _with_aliases(pois: DataFrame, labels: list[str], n_names: int) -> DataFrame:
-    """Deal the carriers of ``labels`` out over several names, the first being the label itself."""
-    number = F.pmod(F.xxhash64("poi_id"), n_names)
-
-    def renamed(label: Column) -> Column:
-        alias = F.concat_ws("\0", label, number.cast("string"))
-        return F.when(label.isin(labels) & (number > 0), alias).otherwise(label)
-
-    return pois.withColumn("categories", F.transform("categories", renamed))
+        encoded = self.encode(self._counts.withColumn("categories", F.array("label")))
+        return encoded.select("label", "n_venues", vector_to_array("features").alias("vector"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import labels_and_total
-from poiscape.operators.encoders import SEED, multi_hot
+from poiscape.operators.encoders import MAX_MODEL_NUMBERS, SEED, multi_hot
 from poiscape.workspace import materialize, side_by_side
 
 CLUSTERS = 10
@@ -33,9 +33,12 @@ def kmeans(
 
 
 def _fit(points: DataFrame, k: int, max_iterations: int, seed: int) -> DataFrame:
-    k = points.limit(k).count()
+    examples = points.select("features").take(k)
+    k = len(examples)
     if k < 2:
         return points.withColumn("cluster_id", F.lit(0))
+    if k * examples[0].features.size > MAX_MODEL_NUMBERS:
+        raise ValueError(f"{k} centres of {examples[0].features.size} numbers are too many")
     estimator = KMeans(
         k=k, maxIter=max_iterations, seed=seed, tol=0.0, weightCol="n", predictionCol="cluster_id"
     )

@@ -8,11 +8,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from poiscape.jobs import clustering as clustering_job
 from poiscape.operators import encoders, mds
+from poiscape.operators import kmeans as kmeans_module
 from poiscape.operators.encoders import LabelVectors, multi_hot
-from poiscape.operators.graph_mds import mds_from_pairs
 from poiscape.operators.kmeans import as_points, kmeans
+from poiscape.operators.mds import mds_from_pairs
 from poiscape.operators.power_iteration import category_scores, cluster_scores, graph_scores
+from poiscape.operators.scaling import NotConvergedError
 from poiscape.operators.similarity import categorized, category_sets, spread_to_pois
 from poiscape.plans import clustering
 from poiscape.plans.inputs import DataFolder
@@ -30,7 +33,8 @@ PAIRS = "src long, dst long, distance double"
 
 
 def in_order(rows, key="poi_id") -> pd.DataFrame:
-    return rows.toArrow().sort_by(key).to_pandas()
+    vectors = [name for name, kind in rows.dtypes if kind == "vector"]
+    return rows.drop(*vectors).toArrow().sort_by(key).to_pandas()
 
 
 def groups(rows: pd.DataFrame) -> set[frozenset]:
@@ -83,11 +87,24 @@ class TestEncoders:
         labels = in_order(clustering.category_word_vectors(spark, sample_dir), "label")
         assert dense.cosine_gap(sets, np.stack(labels.vector)) > 0.3
 
-    def test_a_label_too_common_to_count_keeps_its_vector(self, spark, monkeypatch):
+    def test_a_label_too_common_to_count_gets_the_mean_of_its_aliases(self, spark, monkeypatch):
         monkeypatch.setattr(encoders, "MAX_WORD_COUNT", 30)
         pois = frame(spark, POIS, [(i, ["common", f"rare {i}"]) for i in range(100)])
-        labels = LabelVectors(pois).table().collect()
-        assert len(labels) == 101 and all(any(row.vector) for row in labels)
+        vectors = LabelVectors(pois)
+        words = {word: vector.toArray() for word, vector in vectors._model.getVectors().collect()}
+        aliases = [vector for word, vector in words.items() if word.startswith("common")]
+        labels = {row.label: row.vector for row in vectors.table().collect()}
+        assert len(labels) == 101 and len(aliases) == 4
+        assert np.allclose(labels["common"], np.mean(aliases, axis=0))
+        assert np.allclose(labels["rare 1"], words["rare 1"])
+
+    def test_training_does_not_depend_on_the_size_of_the_input(self, spark):
+        def settings(n_pois):
+            pois = frame(spark, POIS, [(i, ["a", "b"]) for i in range(n_pois)])
+            model = LabelVectors(pois)._model
+            return model.getMaxIter(), model.getStepSize(), model.getNumPartitions()
+
+        assert settings(3) == settings(30_000)
 
     def test_a_model_too_large_to_broadcast_is_refused(self, spark, monkeypatch):
         monkeypatch.setattr(encoders, "MAX_MODEL_NUMBERS", 150)
@@ -115,7 +132,7 @@ class TestScaling:
     def test_many_iterations_reach_dense_scaling_despite_a_hub(self, spark, awkward_dir):
         edges = DataFolder(spark, awkward_dir).edges()
         pairs = edges.withColumn("distance", 1 - F.col("weight"))
-        placed = in_order(mds_from_pairs(pairs, tolerance=-1, max_iterations=28))
+        placed = in_order(mds_from_pairs(pairs, tolerance=1e-4))
         points, distances = np.stack(placed.coordinates), dense_distances(edges, placed.poi_id)
         assert dense.scaling_quality(distances, points, np.ones(len(placed))) == pytest.approx(1)
 
@@ -123,18 +140,33 @@ class TestScaling:
         placed = in_order(clustering.mds_from_pairs(spark, sample_dir))
         distances = dense_distances(DataFolder(spark, sample_dir).edges(), placed.poi_id)
         points = placed[["x", "y"]].to_numpy()
-        assert dense.scaling_quality(distances, points, np.ones(len(placed))) > 0.9
+        assert dense.scaling_quality(distances, points, np.ones(len(placed))) > 0.99
 
-    def test_few_sets_are_scaled_exactly_with_their_weights(self, spark, awkward_dir):
+    def test_sets_are_scaled_exactly_with_their_weights(self, spark, awkward_dir):
         venues = in_order(categorized(DataFolder(spark, awkward_dir).venues()))
-        points = in_order(clustering.encode_mds(spark, awkward_dir))[["x", "y"]].to_numpy()
+        pois = DataFolder(spark, awkward_dir).venues()
+        placed = mds.encode_mds(category_sets(pois), tolerance=1e-4).drop("features")
+        points = np.stack(in_order(spread_to_pois(pois, placed)).coordinates)
         assert dense.category_scaling_quality(venues.categories, points) == pytest.approx(1)
 
-    def test_landmarks_come_close_to_scaling_all_sets(self, spark, sample_dir):
-        venues = in_order(categorized(DataFolder(spark, sample_dir).venues()))
-        points = in_order(clustering.encode_mds(spark, sample_dir))[["x", "y"]].to_numpy()
-        assert len({*map(tuple, venues.categories)}) > 2 * mds.LANDMARKS
-        assert dense.category_scaling_quality(venues.categories, points) > 0.95
+    @pytest.mark.parametrize("n_labels", [500, 2_000])
+    def test_evenly_used_labels_are_scaled_as_well_as_any(self, spark, n_labels):
+        chance = random.Random(1)
+        sizes = (chance.randint(2, 5) for _ in range(2_500))
+        sets = [sorted({f"l{chance.randrange(n_labels)}" for _ in range(size)}) for size in sizes]
+        pois = frame(spark, POIS, enumerate(sets))
+        placed = spread_to_pois(pois, mds.encode_mds(category_sets(pois)).drop("features"))
+        assert dense.category_scaling_quality(sets, np.stack(in_order(placed).coordinates)) > 0.98
+
+    def test_stopping_short_of_the_tolerance_is_an_error(self, spark, awkward_dir):
+        with pytest.raises(NotConvergedError):
+            mds_from_pairs(DataFolder(spark, awkward_dir).distances(), max_iterations=2)
+
+    def test_a_broken_triangle_gets_the_least_constant_that_mends_it(self, spark):
+        pairs = frame(spark, PAIRS, [(1, 2, 0.1), (2, 3, 0.2)])
+        placed = in_order(mds_from_pairs(pairs, add_constant=True))
+        assert np.allclose(placed.added_constant, 0.7)
+        assert np.allclose(dense.pairwise_distances(np.stack(placed.coordinates))[0], [0, 0.8, 1.7])
 
     def test_the_added_constant_makes_distances_euclidean(self, spark):
         sets = [list(labels) for size in (1, 2, 3, 4) for labels in combinations("abcd", size)]
@@ -177,12 +209,34 @@ class TestKMeans:
         assert list(clustered.poi_id) == list(venues.poi_id)
         assert_good_kmeans(np.stack(clustered.features), clustered.cluster_id)
 
-    def test_landmark_scaling(self, spark, data_dir, venues):
+    def test_scaled_sets(self, spark, data_dir, venues):
         clustered = in_order(clustering.kmeans_mds(spark, data_dir))
         points = clustered[["x", "y"]].to_numpy()
         assert dense.category_scaling_quality(venues.categories, points) > 0.95
         assert_good_kmeans(points, clustered.cluster_id)
 
+    def test_a_scaled_pair_table_goes_straight_into_kmeans(self, spark):
+        pairs = frame(spark, PAIRS, [(1, 2, 0.5), (1, 3, 1.0), (2, 3, 1.0)])
+        clustered = in_order(kmeans(mds_from_pairs(pairs), 2))
+        assert groups(clustered) == {frozenset({1, 2}), frozenset({3})}
+
+    def test_pair_graph_with_its_constant(self, spark, sample_dir):
+        clustered = in_order(clustering.kmeans_pair_graph(spark, sample_dir))
+        distances = dense_distances(DataFolder(spark, sample_dir).edges(), clustered.poi_id)
+        (constant,), apart = {*clustered.added_constant}, 1 - np.eye(len(distances))
+        margin = 0.005 * (1 + constant)
+        assert dense.is_euclidean(distances + (constant + margin) * apart)
+        assert not dense.is_euclidean(distances + (constant - margin) * apart)
+        points, weights = clustered[["x", "y"]].to_numpy(), np.ones(len(distances))
+        assert dense.scaling_quality(distances + constant * apart, points, weights) > 0.99
+        assert_good_kmeans(points, clustered.cluster_id)
+
+    def test_centres_too_large_to_broadcast_are_refused(self, spark, monkeypatch):
+        monkeypatch.setattr(kmeans_module, "MAX_MODEL_NUMBERS", 5)
+        rows = frame(spark, "v array<double>", [([1, 2, 3],), ([4, 5, 6],)])
+        with pytest.raises(ValueError, match="2 centres of 3"):
+            kmeans(as_points(rows, "v", 3))
+
     def test_the_cost_is_that_of_the_clusters_returned(self, spark, data_dir, venues):
         fits = in_order(clustering.kmeans_choose_k(spark, data_dir)).groupby("k")
         points = dense.multi_hot(venues.categories)
@@ -230,8 +284,37 @@ class TestPowerIteration:
         assert {*clusters} == {*range(10)} and dense.unexplained_share(scores, clusters) < 0.05
 
 
-def test_the_comparison_scores_and_exports_the_clusters_it_returns(spark, sample_dir, tmp_path):
-    result = clustering.compare_clusterings(spark, sample_dir, output_path=str(tmp_path / "out"))
+@pytest.fixture(scope="module")
+def comparison(spark, sample_dir, tmp_path_factory):
+    """The four-way comparison, its folder, and what each k-means run was given, by dimensions."""
+    folder, inputs = tmp_path_factory.mktemp("comparison"), {}
+
+    def recording(points, *effort):
+        rows = points.select("categories", "features").collect()
+        inputs[rows[0].features.size] = {tuple(labels): vector.toArray() for labels, vector in rows}
+        return kmeans(points, *effort)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(clustering_job, "kmeans", recording)
+        result = clustering.compare_clusterings(spark, sample_dir, output_path=f"{folder}/out")
+    return result, folder, inputs
+
+
+def test_each_algorithm_of_the_comparison_keeps_its_laws(comparison):
+    result, _, inputs = comparison
+    runs = dict(iter(in_order(result).groupby("algorithm")))
+    sets = runs["PIC"].categories
+    learned, scaled = (np.array([inputs[size][tuple(each)] for each in sets]) for size in (100, 2))
+    assert_good_kmeans(dense.multi_hot(sets), runs["OntHot KM"].cluster_id)
+    assert_good_kmeans(learned, runs["Word2Vec KM"].cluster_id)
+    assert_good_kmeans(scaled, runs["MDS KM"].cluster_id)
+    assert dense.category_scaling_quality(sets, scaled) > 0.99
+    scores = dense.power_iteration(dense.jaccard_matrix(sets))
+    assert dense.unexplained_share(scores, runs["PIC"].cluster_id.to_numpy()) < 0.05
+
+
+def test_the_comparison_scores_and_exports_the_clusters_it_returns(spark, sample_dir, comparison):
+    result, tmp_path, _ = comparison
     pois = tuples(run_sql(sample_dir, ENRICH_POIS))
     algorithms = ("OntHot KM", "Word2Vec KM", "PIC", "MDS KM")
     assert_same_rows(
