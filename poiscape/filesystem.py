@@ -9,7 +9,8 @@ class FileSystem:
     """The few Hadoop file system calls that the DataFrame API has no word for."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._hadoop = self._path(path).getFileSystem(configuration)
 
@@ -23,8 +24,18 @@ class FileSystem:
         return len(self._hadoop.listStatus(self._path(path))) == 0
 
     def glob(self, pattern: str) -> list[str]:
-        matches = self._hadoop.globStatus(self._path(pattern)) or []
-        return [status.getPath().toString() for status in matches]
+        """The matching paths. They cross from the JVM as one string, however many they are."""
+        matches = self._hadoop.globStatus(self._path(pattern))
+        if not matches:
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        return self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+
+    def create_folder(self, path: str) -> None:
+        self._hadoop.mkdirs(self._path(path))
+
+    def create_empty_file(self, path: str) -> None:
+        self._hadoop.createNewFile(self._path(path))
 
     def move(self, source: str, target: str) -> None:
         destination = self._path(target)
@@ -32,8 +43,5 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), destination):
             raise OSError(f"cannot move {source} to {target}")
 
-    def set_modified(self, path: str, milliseconds: int) -> None:
-        self._hadoop.setTimes(self._path(path), milliseconds, -1)
-
     def delete(self, path: str) -> None:
         self._hadoop.delete(self._path(path), True)

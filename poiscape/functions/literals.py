@@ -54,3 +54,22 @@ def parse_time(text: Column) -> Column:
     """An ISO time in UTC, cut down to whole seconds, whatever the session's time zone."""
     in_utc = F.concat(F.substring(text, 1, len("YYYY-MM-DDThh:mm:ss")), F.lit("Z"))
     return F.when(text.rlike(whole(_TIME)), in_utc.try_cast("timestamp"))
+
+
+def shortest_decimal(number: Column) -> Column:
+    """A double as the shortest decimal that reads back equal, as in ``48.0`` or ``1.5E-4``.
+
+    Before Java 19 a cast gives a digit too many for some numbers in exponent form. So the shorter
+    mantissas on either side are tried, the nearer one first.
+    """
+    text = number.cast("string")
+    mantissa = F.substring_index(text, "E", 1).try_cast("decimal(20, 18)")
+
+    def spelled(shorter: Column) -> Column:
+        digits = F.regexp_replace(shorter.cast("string"), r"(?<!\.)0+\z", "")
+        return F.concat_ws("E", digits, F.substring_index(text, "E", -1))
+
+    roundings = (way(mantissa, n) for n in (14, 15) for way in (F.bround, F.ceil, F.floor))
+    candidates = F.transform(F.array(*roundings), spelled)
+    faithful = F.filter(candidates, lambda candidate: candidate.cast("double") == number)
+    return F.coalesce(F.when(text.contains("E"), F.get(faithful, 0)), text)

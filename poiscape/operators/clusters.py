@@ -5,7 +5,7 @@ A *run* is one clustering, named by ``run_name``. Its *members* are POI rows wit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import labels_and_total
@@ -29,12 +29,13 @@ def attach_clusters(assignments: DataFrame, pois: DataFrame) -> DataFrame:
     return least.join(pois, "poi_id").select(*least.columns, *pois.drop("poi_id").columns)
 
 
-def clusters_by_size(members: DataFrame) -> DataFrame:
+def clusters_by_size(members: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Each cluster with ``cluster_size``, ``size_rank`` from the smallest, and ``n_clusters``.
 
     A run can have as many clusters as POIs, so ranks come from a distributed sort, not a window.
+    A row stands for ``weight`` members.
     """
-    sizes = members.groupBy(*CLUSTER).agg(F.count("*").alias("cluster_size"))
+    sizes = members.groupBy(*CLUSTER).agg(F.sum(F.lit(weight)).alias("cluster_size"))
     ordered = numbered(sizes, ["run_name", "cluster_size", "cluster_id"])
     runs = ordered.groupBy("run_name").agg(
         F.min("position").alias("first"), F.count("*").alias("n_clusters")

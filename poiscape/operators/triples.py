@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poiscape.functions.literals import equals_ignoring_case, parse_id, whole
+from poiscape.functions.literals import equals_ignoring_case, parse_id, whole, shortest_decimal
 from poiscape.functions.ntriples import TRIPLE_FIELDS, is_side_file, line_kind, object_iri
 from poiscape.operators.skew import lookup
 from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
@@ -163,7 +163,8 @@ def clusters_to_triples(
 
     The rows keep ``cluster_id`` beside the six fields.
     """
-    lat, lon, poi_id = (F.col(name).cast("string") for name in ("lat", "lon", "poi_id"))
+    lat, lon = (shortest_decimal(F.col(name)) for name in ("lat", "lon"))
+    poi_id = F.col("poi_id").cast("string")
     statements = F.create_map(
         F.lit(vocabulary.cluster_categories),
         F.array_join("categories", ","),

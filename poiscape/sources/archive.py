@@ -2,45 +2,29 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poiscape.filesystem import FileSystem
-from poiscape.operators.skew import spread
+from poiscape.sources.text_files import write_named_files
 from poiscape.workspace import scratch_path
 
-# Spark hides or decompresses files with such names, unless a guard is put before or after them.
-_HIDDEN_STARTS = ("_", ".")
-_SPECIAL_ENDINGS = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd", "_")
+# Names that no file can have, or that Hadoop takes for checksums, archives or unfinished copies.
+_MISREAD = r"(?i)\A\.*\z|\A\..*\.crc\z|\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)\z"
 _GUARD = "~"
 
 
 def unpack_lines(lines: DataFrame) -> str:
     """Lay ``file_name`` and ``line`` rows out as text files, and return their new folder.
 
-    Each task writes its own share of a file, into a subfolder of its own, so a huge file is
-    neither shuffled nor funnelled through one task. Ordinary names stay as they are. Others are
-    escaped so that Spark can read them, and :func:`archived_name` restores them.
+    Ordinary names stay as they are. Others are escaped, and :func:`archived_name` restores them.
     """
-    spark = lines.sparkSession
-    root = scratch_path(spark, "lines")
-    name = F.concat(F.lit(_GUARD), F.url_encode("file_name")).alias("name")
-    lines.select(name, "line").write.partitionBy("name").text(f"{root}/parts", compression="none")
-    files = FileSystem(spark, root)
-    parts = files.glob(f"{root}/parts/name=*/part-*")
-    for part in parts:
-        _, partition, task = part.rsplit("/", 2)
-        escaped = unquote(partition.removeprefix(f"name={_GUARD}"))
-        files.move(part, f"{root}/files/{task}/{_guarded(escaped)}")
-    return f"{root}/files" if parts else f"{root}/parts"
-
-
-def _guarded(name: str) -> str:
-    if not name or name.startswith(_HIDDEN_STARTS):
-        name = _GUARD + name
-    return name + _GUARD if name.lower().endswith(_SPECIAL_ENDINGS) else name
+    folder = scratch_path(lines.sparkSession, "lines")
+    name, guard = F.url_encode("file_name"), F.lit(_GUARD)
+    is_checksum = F.lower(name).endswith(".crc")
+    guarded = F.when(is_checksum, F.concat(guard, name)).otherwise(F.concat(name, guard))
+    name = F.when(F.col("file_name").rlike(_MISREAD), guarded).otherwise(name)
+    write_named_files(lines.select(name.alias("name"), "line"), folder)
+    return folder
 
 
 def archived_name(file_name: Column) -> Column:
@@ -49,12 +33,13 @@ def archived_name(file_name: Column) -> Column:
 
 
 def unpack_documents(documents: DataFrame) -> str:
-    """Write each ``body`` as a file in a folder named for its ``doc_id``; return their parent."""
-    root = scratch_path(documents.sparkSession, "documents")
-    spread(documents.select("doc_id", "body")).write.partitionBy("doc_id").text(root)
-    return root
+    """Write each ``body`` as a file named for its ``doc_id``, and return their new folder."""
+    folder = scratch_path(documents.sparkSession, "documents")
+    name = F.concat(F.col("doc_id").cast("string"), F.lit(".json"))
+    write_named_files(documents.select(name.alias("name"), F.col("body").alias("line")), folder)
+    return folder
 
 
 def archived_doc_id(document: Column) -> Column:
     """The ``doc_id`` of a file of :func:`unpack_documents`, from its path."""
-    return F.regexp_extract(document, "doc_id=(-?[0-9]+)/", 1).cast("long")
+    return F.regexp_extract(document, r"/(-?[0-9]+)\.json\z", 1).cast("long")

@@ -7,11 +7,14 @@ A *document* is one JSON object for a whole clustering::
          "categories": {"categories": ["Cafe"]}, "review": 4.5}]}]}
 
 One object is one row, so documents suit districts and not continents. An *export* has the same
-shape but any size: JSON lines, each with one page of the members of one cluster.
+shape but any size: JSON lines, each with one page of the members of one cluster. Its files lie in
+folders called ``layout=pages``, by which :func:`read_entries` tells the two apart.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from poiscape.filesystem import FileSystem
 from poiscape.functions.categories import category_set
 from poiscape.functions.columns import once
 from poiscape.operators.clusters import clusters_by_size
+from poiscape.operators.documents import document_entries
+from poiscape.operators.pois import POI_COLUMNS
 from poiscape.operators.skew import lookup
 from poiscape.sources.files import percent_decode, publish
 from poiscape.workspace import materialize
@@ -27,6 +32,8 @@ PAGE_ENTRIES = 1_000
 MAX_DOCUMENT_ENTRIES = 100_000
 
 _MAX_FOLDER_NAME = 100
+_PAGES_FOLDER = "layout=pages/"
+_LOG = logging.getLogger(__name__)
 
 
 def _entries_type(label_type: str) -> str:
@@ -61,18 +68,44 @@ _EXPORT_SCHEMA = f"""
         cluster_pos: long, cluster_id: long, poi_in_cluster: {_entries_type("string")}>>"""
 
 
+def read_entries(spark: SparkSession, path: str) -> DataFrame:
+    """The POIs of all documents and exports at ``path``, with ``document`` and ``cluster_pos``.
+
+    Each run of an export counts as one document, named by its folder. Unreadable documents are
+    skipped, and their number is logged.
+    """
+    documents = materialize(read_documents(spark, path).select("document", "clusters"))
+    if n_unreadable := documents.where(F.col("clusters").isNull()).count():
+        _LOG.warning("skipped %d unreadable cluster documents in %s", n_unreadable, path)
+    run_folder = F.regexp_extract(_relative_path(spark, path), f"(?s)(.*)/{_PAGES_FOLDER}", 1)
+    run = F.coalesce(F.nullif(run_folder, F.lit("")), "run_name")
+    exported = _page_members(_read_pages(spark, path).withColumn("document", run), "document")
+    columns = ["document", "cluster_pos", *POI_COLUMNS]
+    return document_entries(documents, "document").select(columns).union(exported.select(columns))
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Parse a JSON file, or every file below a folder, as by :func:`parse_documents`.
+    """Parse a JSON file, or every file below a folder that is in no export.
 
-    ``document`` is a file's path below the folder, or the name of the single file.
+    ``document`` is a file's path below the folder, or the name of the single file. The other
+    columns are those of :func:`parse_documents`.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~_is_in_export())
+    document = _relative_path(spark, path).alias("document")
+    return parse_documents(files.select(document, F.col("value").alias("body")))
+
+
+def _is_in_export() -> Column:
+    """A test of the path alone, so that files which fail it are not opened."""
+    return F.col("_metadata.file_path").contains(f"/{_PAGES_FOLDER}")
+
+
+def _relative_path(spark: SparkSession, path: str) -> Column:
     root = FileSystem(spark, path).absolute(path)
     full_path = percent_decode(F.col("_metadata.file_path"))
-    document = F.when(full_path == root, F.substring_index(full_path, "/", -1)).otherwise(
+    return F.when(full_path == root, F.substring_index(full_path, "/", -1)).otherwise(
         F.replace(full_path, F.lit(f"{root}/"))
     )
-    return parse_documents(files.select(document.alias("document"), F.col("value").alias("body")))
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -143,14 +176,17 @@ def _collect_entries() -> Column:
     return F.sort_array(F.collect_list(entry)).alias("poi_in_cluster")
 
 
-def write_export(members: DataFrame, path: str) -> None:
+def write_export(members: DataFrame, path: str, sizes: DataFrame | None = None) -> None:
     """Export every run, one subfolder each, smallest cluster first.
 
     A cluster is dealt into pages of about ``PAGE_ENTRIES`` members, so no line and no task has to
     hold a whole cluster. Each line repeats the run's cluster count and its own cluster's size.
+    A caller that has the :func:`clusters_by_size` already saves a pass by giving them as ``sizes``.
     """
-    members = materialize(members)
-    sized = lookup(members, clusters_by_size(members), ["run_name", "cluster_id"])
+    if sizes is None:
+        members = materialize(members)
+        sizes = clusters_by_size(members)
+    sized = lookup(members, sizes, ["run_name", "cluster_id"])
     page = F.pmod(F.xxhash64("poi_id"), F.ceil(F.col("cluster_size") / PAGE_ENTRIES))
     pages = sized.groupBy(
         "run_name",
@@ -167,14 +203,22 @@ def write_export(members: DataFrame, path: str) -> None:
         F.array("cluster_size").alias("clusterSizes"),
         F.array(F.struct("cluster_pos", "cluster_id", "poi_in_cluster")).alias("clusters"),
     )
-    _write_runs(lines, path)
+    _write_runs(lines.withColumn("layout", F.lit("pages")), path, ["run", "layout"])
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """One row per run and member of an export, or of one of its subfolders."""
+    return _page_members(_read_pages(spark, path), "run_name")
+
+
+def _read_pages(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.json(path, _EXPORT_SCHEMA, mode="FAILFAST", recursiveFileLookup=True)
+    return lines.where(_is_in_export())
+
+
+def _page_members(lines: DataFrame, key: str) -> DataFrame:
     pages = lines.select(
-        "run_name",
+        key,
         F.col("numOfClusters").alias("n_clusters"),
         F.col("clusterSizes")[0].alias("cluster_size"),
         F.inline("clusters"),
@@ -182,7 +226,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     members = pages.withColumn("entry", F.explode("poi_in_cluster"))
     poi_id, *details = _poi_columns(F.col("entry"))
     cluster = ["n_clusters", "cluster_pos", "cluster_id", "cluster_size"]
-    return members.select("run_name", poi_id, *cluster, *details)
+    return members.select(key, poi_id, *cluster, *details)
 
 
 def write_documents(members: DataFrame, path: str, max_entries: int = MAX_DOCUMENT_ENTRIES) -> None:
@@ -206,15 +250,17 @@ def write_documents(members: DataFrame, path: str, max_entries: int = MAX_DOCUME
         ordered["size"].alias("clusterSizes"),
         ordered["cluster"].alias("clusters"),
     )
-    _write_runs(documents.drop("run_name"), path, maxRecordsPerFile=1)
+    _write_runs(documents, path, ["run"], maxRecordsPerFile=1)
 
 
 def _run_folder() -> Column:
-    """A run's name, reduced to what every file system accepts."""
-    plain = F.regexp_replace("run_name", "[^A-Za-z0-9-]+", "_")
-    return F.substring(plain, 1, _MAX_FOLDER_NAME).alias("run")
+    """A run's name in characters that every file system accepts, with a digest if any is lost."""
+    name = F.col("run_name")
+    plain = F.regexp_replace(F.substring(name, 1, _MAX_FOLDER_NAME), "[^A-Za-z0-9-]", "_")
+    is_faithful = (F.replace(plain, F.lit("_"), F.lit(" ")) == name) & (name != "")
+    return F.when(is_faithful, plain).otherwise(F.concat_ws(".", plain, F.md5(name))).alias("run")
 
 
-def _write_runs(lines: DataFrame, path: str, **options: int) -> None:
+def _write_runs(lines: DataFrame, path: str, folders: list[str], **options: int) -> None:
     writer = lines.write.format("json").options(ignoreNullFields=False, **options)
-    publish(lines.sparkSession, writer.partitionBy("run"), path)
+    publish(lines.sparkSession, writer.partitionBy(*folders), path)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import set_label
-from poiscape.sources.files import publish
+from poiscape.sources.files import percent_decode, publish, publish_files
+from poiscape.sources.text_files import write_named_files
 
 # Standard CSV: quotes are doubled, and spaces and line breaks in a value are data.
 _DIALECT = {
@@ -46,25 +48,49 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     publish(rows.sparkSession, writer.partitionBy(*partition_by), path)
 
 
-def write_poi_csv(pois: DataFrame, path: str, folder_per: str) -> None:
-    """List POIs with position and set label, in one subfolder per value of ``folder_per``."""
-    listed = pois.withColumnsRenamed({"lat": "latitude", "lon": "longitude"}).withColumn(
-        "categories", F.nullif(set_label(F.col("categories")), F.lit(""))
-    )
-    _write(listed, path, _POI_LAYOUT, [folder_per])
-
-
 def write_clusters_csv(members: DataFrame, path: str) -> None:
-    """List the members of a clustering, one subfolder per cluster.
+    """List the members of a clustering with position and set label, one subfolder per cluster.
 
     Rebalancing gives a small cluster one file and spreads a large one over many tasks.
     """
-    write_poi_csv(members.hint("rebalance", "cluster_id"), path, folder_per="cluster_id")
+    _write(_listed(members.hint("rebalance", "cluster_id")), path, _POI_LAYOUT, ["cluster_id"])
 
 
-def read_poi_csv(spark: SparkSession, path: str, folder_field: str) -> DataFrame:
-    """Read POI lists back. ``folder_field`` names and types the subfolders: ``cluster_id long``."""
-    return _read(spark, path, _POI_LAYOUT, [folder_field])
+def read_clusters_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read such lists back, with their ``cluster_id``."""
+    return _read(spark.read, path, _POI_LAYOUT, ["cluster_id long"])
+
+
+def write_documents_csv(entries: DataFrame, path: str) -> None:
+    """List POIs in files that are named for their ``document``, in one subfolder per task."""
+    names, headings, _ = zip(*_POI_LAYOUT)
+    lines = _listed(entries).select(
+        F.concat(F.lit("part-"), F.url_encode("document"), F.lit(".csv")).alias("name"),
+        F.concat_ws(",", *(_field(F.col(name).cast("string")) for name in names)).alias("line"),
+    )
+    write = partial(write_named_files, lines, header=",".join(headings) + "\n")
+    publish_files(entries.sparkSession, write, path)
+
+
+def read_documents_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read such lists back, with their ``document``."""
+    name = percent_decode(F.col("_metadata.file_name"))
+    document = F.url_decode(F.regexp_extract(name, r"part-(.*)\.csv", 1))
+    reader = spark.read.option("recursiveFileLookup", True)
+    return _read(reader, path, _POI_LAYOUT).withColumn("document", document)
+
+
+def _field(text: Column) -> Column:
+    """Unlike ``to_csv``, this keeps the spaces at the end of a line."""
+    quote = F.lit('"')
+    quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    return F.when(text.rlike('[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+
+def _listed(pois: DataFrame) -> DataFrame:
+    return pois.withColumnsRenamed({"lat": "latitude", "lon": "longitude"}).withColumn(
+        "categories", F.nullif(set_label(F.col("categories")), F.lit(""))
+    )
 
 
 def write_scores_csv(scores: DataFrame, path: str) -> None:
@@ -74,7 +100,7 @@ def write_scores_csv(scores: DataFrame, path: str) -> None:
 
 def read_scores_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a file of scores back, with the run's name as ``algorithm``."""
-    return _read(spark, path, _SCORE_LAYOUT).fillna({"algorithm": ""})
+    return _read(spark.read, path, _SCORE_LAYOUT).fillna({"algorithm": ""})
 
 
 def _write(rows: DataFrame, path: str, layout: Layout, partition_by: Sequence[str] = ()) -> None:
@@ -82,7 +108,9 @@ def _write(rows: DataFrame, path: str, layout: Layout, partition_by: Sequence[st
     write_csv(rows.select(*headed, *partition_by), path, partition_by)
 
 
-def _read(spark: SparkSession, path: str, layout: Layout, folders: Sequence[str] = ()) -> DataFrame:
+def _read(
+    reader: DataFrameReader, path: str, layout: Layout, folders: Sequence[str] = ()
+) -> DataFrame:
     schema = ", ".join([*(f"`{heading}` {kind}" for _, heading, kind in layout), *folders])
-    rows = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path, schema)
+    rows = reader.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path, schema)
     return rows.withColumnsRenamed({heading: name for name, heading, _ in layout})

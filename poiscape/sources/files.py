@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrameWriter, SparkSession
@@ -19,19 +20,31 @@ def publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     it; how long to keep those is left to whoever owns the storage. A folder that does not look
     like Spark output is refused.
     """
+    _publish(FileSystem(spark, path), writer.mode("append").save, path)
+
+
+def publish_files(spark: SparkSession, write: Callable[[str], None], path: str) -> None:
+    """Like :func:`publish`, for a function that has tasks write their own files into a folder."""
     files = FileSystem(spark, path)
-    if not files.exists(path):
-        writer.save(path)
-        return
-    if files.is_empty_folder(path):
-        writer.mode("append").save(path)
+
+    def save(folder: str) -> None:
+        files.create_empty_file(f"{folder}/_temporary")
+        write(files.absolute(folder))
+        files.move(f"{folder}/_temporary", f"{folder}/_SUCCESS")
+
+    _publish(files, save, path)
+
+
+def _publish(files: FileSystem, save: Callable[[str], None], path: str) -> None:
+    if not files.exists(path) or files.is_empty_folder(path):
+        save(path)
         return
     if not files.glob(f"{path}/{{_SUCCESS,_temporary}}"):
         raise FileExistsError(f"{path} exists and is not the output of an earlier run")
     parent, _, name = files.absolute(path).rpartition("/")
     stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     incoming = f"{parent}/.{name}.incoming-{stamp}"
-    writer.save(incoming)
+    save(incoming)
     files.move(path, f"{parent}/.{name}.replaced-{stamp}")
     files.move(incoming, path)
 

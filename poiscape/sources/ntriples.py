@@ -8,6 +8,7 @@ It is a bag: repeated lines give repeated rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from posixpath import basename
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from poiscape.functions.columns import once
 from poiscape.functions.ntriples import (
     datatype_and_lang,
     is_side_file,
+    is_side_name,
     line_kind,
     object_and_kind,
     object_term,
@@ -24,6 +26,7 @@ from poiscape.functions.ntriples import (
     triple_line,
 )
 from poiscape.sources.files import percent_decode, publish
+from poiscape.sources.text_files import hidden_paths, read_named_files
 
 
 class MalformedLineError(ValueError):
@@ -59,7 +62,8 @@ def parse_dump(lines: DataFrame, *, strict: bool = False, keep: Sequence[str] =
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """``file_name`` and ``line`` for every line of a file, or of all files below a folder.
 
-    Spark itself passes over files whose name starts with ``_`` or ``.``.
+    Spark passes over files whose name starts with ``_`` or ``.``. In a watched folder that is how
+    an upload is marked as unfinished.
     """
     text = reader.option("recursiveFileLookup", True).schema("line string").text(path)
     return text.select(percent_decode(F.col("_metadata.file_name")).alias("file_name"), "line")
@@ -68,9 +72,16 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 def read_ntriples(
     spark: SparkSession, path: str, *, strict: bool = False, with_file_name: bool = False
 ) -> DataFrame:
-    """Load a file or a folder of N-Triples files as one graph."""
-    keep = ["file_name"] if with_file_name else []
-    return parse_dump(read_lines(spark.read, path), strict=strict, keep=keep)
+    """Load a file or a folder of N-Triples files as one graph.
+
+    Every file counts that is no marker or checksum, also if its name starts with ``_`` or ``.``.
+    Subfolders with such names hold unfinished or replaced output, and are left out.
+    """
+    lines = read_lines(spark.read, path)
+    hidden = [each for each in hidden_paths(spark, path) if not is_side_name(basename(each))]
+    if hidden:
+        lines = lines.union(read_named_files(spark, hidden))
+    return parse_dump(lines, strict=strict, keep=["file_name"] if with_file_name else [])
 
 
 def write_ntriples(triples: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

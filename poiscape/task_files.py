@@ -42,3 +42,9 @@ def open_file(folder: str, name: str) -> pa.NativeFile:
     if isinstance(files, fs.LocalFileSystem):
         return pa.memory_map(f"{folder}/{name}")
     return files.open_input_file(f"{folder}/{name}")
+
+
+def file_size(path: str) -> int | None:
+    """The length of a file, or None for a folder."""
+    files, path = _locate(path)
+    return files.get_file_info(path).size

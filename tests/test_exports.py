@@ -2,14 +2,17 @@
 
 import csv
 import json
+import math
 from itertools import groupby
 
 import pytest
 
+from poiscape.jobs.clustering import cluster_json_to_csv
 from poiscape.operators.documents import document_entries, validate_documents
+from poiscape.operators.triples import clusters_to_triples
 from poiscape.sources import cluster_json, csv_files
 from tests.awkward import ODD_LABELS, SPARSE_DOCUMENTS, UNREADABLE_DOCUMENTS
-from tests.support import assert_same_rows, frame, written_lines
+from tests.support import assert_same_rows, frame, tuples, write_lines, written_lines
 
 MEMBERS = (
     "run_name string, cluster_id long, poi_id long, lon double, lat double, "
@@ -64,6 +67,7 @@ def test_a_single_document_lists_the_smallest_cluster_first_and_reads_back(spark
     cluster_json.write_documents(frame(spark, MEMBERS, TWO_CLUSTERS), str(folder))
     (line,) = written_lines(folder)
     assert json.loads(line) == {
+        "run_name": "a run",
         "numOfClusters": 2,
         "clusterSizes": [1, 2],
         "clusters": [
@@ -103,3 +107,40 @@ def test_only_one_well_typed_object_is_readable(spark):
     documents = frame(spark, "text string, body string", zip(bodies, bodies))
     parsed = cluster_json.parse_documents(documents)
     assert_same_rows(parsed.select("text", "readable"), bodies.items())
+
+
+def test_runs_of_similar_names_stay_apart_in_both_layouts(spark, tmp_path, caplog):
+    names = ["a b", "a/b", "a_b", "", "x" * 300, "x" * 301]
+    members = frame(spark, MEMBERS, [(run, 0, i, 0.0, 0.0, [], 1.0) for i, run in enumerate(names)])
+    cluster_json.write_documents(members, str(tmp_path / "single"))
+    cluster_json.write_export(members, str(tmp_path / "paged"))
+    assert {json.loads(line)["run_name"] for line in written_lines(tmp_path / "single")} == {*names}
+    assert len(list(tmp_path.glob("*/run=*"))) == 12
+
+    write_lines(tmp_path / "cut off.json", ['{"clusters": ['])
+    entries = tuples(cluster_json.read_entries(spark, str(tmp_path)))
+    assert len(entries) == len({document for document, *_ in entries}) == 12
+    assert "skipped 1 unreadable" in caplog.text
+
+
+def test_converted_documents_are_standard_csv(spark, tmp_path):
+    entries = [entry(i, 1.0, None, [label], 1.0) for i, label in enumerate(ODD_LABELS)]
+    write_lines(tmp_path / "a b+%.json", [json.dumps({"clusters": [{"poi_in_cluster": entries}]})])
+    written = cluster_json_to_csv(spark, str(tmp_path / "a b+%.json"), str(tmp_path / "csv"))
+    assert {row.document for row in written.collect()} == {"a b+%.json"}
+    (folder,) = tmp_path.glob("csv/task-*")
+    found = csv_rows(folder, ["PoiID", "Latitude", "Longitude", "Categories"])
+    assert found == sorted([str(i), "", "1.0", label] for i, label in enumerate(ODD_LABELS))
+
+
+def test_published_literals_have_the_shortest_decimals(spark):
+    def shortest(value):
+        mantissa, exponent = repr(value).split("e")
+        return f"{mantissa}{'' if '.' in mantissa else '.0'}E{int(exponent)}"
+
+    tiny = [1e-7, *(math.ldexp(1, -power) for power in range(14, 1_000))]
+    rows = [("r", 0, 0, 16.37, 48.0, ["a,b", "c"], None), ("r", 0, 1, 0.001, 0.00015, [], None)]
+    rows += [("r", 0, 2, -value, value, [], None) for value in tiny]
+    found = {row.object for row in clusters_to_triples(frame(spark, MEMBERS, rows)).collect()}
+    expected = {f"({shortest(value)},{shortest(-value)})" for value in tiny}
+    assert found == {"a,b,c", "", "(48.0,16.37)", "(1.5E-4,0.001)", *expected}
