@@ -18,28 +18,34 @@ from poiscape.operators.pois import (
 from poiscape.operators.triples import review_triples
 from poiscape.operators.visits import partial_visits
 from poiscape.sources.ntriples import parse_dump
-from poiscape.streaming.job import StreamingJob, first_arrivals
-from poiscape.streaming.tables import INITIAL_BATCH
+from poiscape.streaming.job import StreamingJob
+from poiscape.streaming.tables import INITIAL_BATCH, bucket_of
 from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from poiscape.workspace import as_table, materialize
 
 
 class TripleIngest(StreamingJob):
-    """Load dump files into a table that holds each triple once, however late a repeat comes."""
+    """Load dump files into a table that holds each triple once, however late a repeat comes.
+
+    The stream has no state. Repeats are found by digest, in the buckets that a batch touches.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = ", ".join(f"{field} string" for field in TRIPLE_FIELDS)
-        self._triples = self.table("triples", schema)
+        self._triples = self.table("triples", f"{schema}, digest binary", bucket_of("subject"))
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(parse_dump(stream))
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*TRIPLE_FIELDS)), 256))
+        return parse_dump(stream).withColumn("digest", digest)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._triples.write(batch, batch_id)
+        arrived = as_table(batch.distinct())
+        known = self._triples.read(batch_id, self._triples.parts_of(arrived))
+        self._triples.write(arrived.join(known, "digest", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
-        return self._triples.read()
+        return self._triples.read().drop("digest")
 
 
 class VisitAssembly(StreamingJob):
@@ -59,7 +65,7 @@ class VisitAssembly(StreamingJob):
     ) -> None:
         super().__init__(spark, folder)
         self._vocabulary = vocabulary
-        self._visits = self.table("visits", self._SCHEMA, key=["subject"])
+        self._visits = self.table("visits", self._SCHEMA, bucket_of("subject"), key=["subject"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return partial_visits(parse_dump(stream), self._vocabulary).dropna()
@@ -88,7 +94,7 @@ class ReviewUpsert(StreamingJob):
     ) -> None:
         super().__init__(spark, folder)
         self._vocabulary = vocabulary
-        self._pois = self.table("pois", self._SCHEMA, key=["poi_id"])
+        self._pois = self.table("pois", self._SCHEMA, bucket_of("poi_id"), key=["poi_id"])
 
     def initialize(self, poi_triples: DataFrame) -> None:
         """Store the POIs of a dump, with any review facts in it, unless that was done before."""
@@ -105,7 +111,7 @@ class ReviewUpsert(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         news = as_table(partial_reviews(batch))
-        touched = self._pois.read(batch_id, news.select("poi_id"))
+        touched = self._pois.matching(news.select("poi_id"), batch_id)
         self._pois.write(self._merged(touched, news), batch_id)
 
     @staticmethod

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,15 +34,12 @@ def watch_parquet(
 def replay(table: DataFrame, batches: int) -> DataFrame:
     """Feed a stored table through a streaming job in about ``batches`` steps, as for a backfill.
 
-    Each task cuts its own part of the table into files, so nothing is shuffled.
+    Each task cuts its own part of the table into files, so nothing is shuffled. They arrive in the
+    order in which they were written, on which no job's result depends.
     """
-    spark = table.sparkSession
-    inbox = scratch_path(spark, "inbox")
-    n_files = batches * max(table.rdd.getNumPartitions(), _MIN_FILES_PER_BATCH)
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(inbox)
-    files = FileSystem(spark, inbox)
-    parts = sorted(files.glob(f"{inbox}/part-*"))
-    # A stream takes files in the order of their times, and that should be the table's own order.
-    for arrival, part in enumerate(parts, start=time.time_ns() // 10**6):
-        files.set_modified(part, arrival)
-    return watch_parquet(spark, inbox, table.schema, max(math.ceil(len(parts) / batches), 1))
+    inbox = scratch_path(table.sparkSession, "inbox")
+    n_tasks = table.rdd.getNumPartitions()
+    rows_per_file = math.ceil(table.count() / (batches * max(n_tasks, _MIN_FILES_PER_BATCH)))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+    n_files = len(FileSystem(table.sparkSession, inbox).glob(f"{inbox}/part-*"))
+    return watch_parquet(table.sparkSession, inbox, table.schema, math.ceil(n_files / batches))

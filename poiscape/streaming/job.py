@@ -6,8 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from poiscape.streaming.tables import StoredTable
@@ -34,9 +33,9 @@ class StreamingJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
+    def table(self, name: str, schema: str, part: Column, key: Sequence[str] = ()) -> StoredTable:
         """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, part, key)
 
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -88,17 +87,3 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in unset:
             spark.conf.unset(name)
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once: in the batch that first holds it.
-
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate combines copies
-    before the shuffle, and a row is new if all its copies so far bear the time of one batch.
-    """
-    seen = (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    return seen.where("is_new").drop("is_new")

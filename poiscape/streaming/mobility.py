@@ -21,6 +21,7 @@ from poiscape.operators.visits import (
     usable_deliveries,
 )
 from poiscape.streaming.job import StreamingJob
+from poiscape.streaming.tables import bucket_of
 from poiscape.workspace import as_table, materialize, side_by_side
 
 _DAY_SECONDS = 86_400
@@ -29,9 +30,9 @@ _DAY_SECONDS = 86_400
 class StayPointUpdates(StreamingJob):
     """Keep a stay point table up to date as visits arrive.
 
-    Support only grows, so a batch adds just the pairs that involve one of its visits. It reads
-    single visits only as far back as its own earliest one. All that ended before then precede the
-    whole batch, and are known from a running count per user and place.
+    Support only grows, so a batch adds just the pairs that involve one of its visits. It reads only
+    its own users' buckets, and takes a user's visits singly only as far back as that user's
+    earliest new one. All that ended before then are known from a running count per place.
     """
 
     _PLACE = ("user_id", "lat", "lon")
@@ -49,10 +50,13 @@ class StayPointUpdates(StreamingJob):
         self._min_minutes = min_minutes
         self._max_metres = max_metres
         times = "start_ts timestamp, end_ts timestamp, end_second long"
-        self._visits = self.table("visits", f"visit_id long, {self._PLACE_SCHEMA}, {times}")
-        self._places = self.table("places", f"{self._PLACE_SCHEMA}, n long", self._PLACE)
+        by_user, by_route = bucket_of("user_id"), bucket_of(*ROUTE)
+        visits = f"visit_id long, {self._PLACE_SCHEMA}, {times}"
+        self._visits = self.table("visits", visits, by_user)
+        self._places = self.table("places", f"{self._PLACE_SCHEMA}, n long", by_user, self._PLACE)
         # Routes with a single pair are stored too, as the next pair makes them stay points.
-        self._points = self.table("stay_points", f"{self._ROUTE_SCHEMA}, support long", ROUTE)
+        routes = f"{self._ROUTE_SCHEMA}, support long"
+        self._points = self.table("stay_points", routes, by_route, ROUTE)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         visits = long_visits(usable_deliveries(stream), self._min_minutes)
@@ -60,13 +64,17 @@ class StayPointUpdates(StreamingJob):
         return visits.withColumn("end_second", F.unix_seconds("end_ts"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        since = batch.agg(F.min(F.unix_seconds("start_ts"))).first()[0] or 0
-        recent = self._visits.read(batch_id).where(F.col("end_second") >= since)
+        users = batch.groupBy("user_id").agg(F.min(F.unix_seconds("start_ts")).alias("since"))
+        users = as_table(users)
+        earliest = users.agg(F.min("since")).first()[0] or 0
+        stored = self._visits.read(batch_id, self._visits.parts_of(users))
+        recent = stored.where(F.col("end_second") >= earliest).join(users, "user_id")
+        recent = recent.where(F.col("end_second") >= F.col("since"))
         unseen = batch.distinct().join(recent, "visit_id", "left_anti")
         new = self._visits.write(unseen, batch_id).withColumn("n", F.lit(1))
         side_by_side(
             self.spark,
-            lambda: self._add_pairs(new, self._history(new, recent, since, batch_id), batch_id),
+            lambda: self._add_pairs(new, self._history(users, recent, batch_id), batch_id),
             lambda: self._places.add(new, batch_id),
         )
 
@@ -77,19 +85,18 @@ class StayPointUpdates(StreamingJob):
         gained = pairs.groupBy(*ROUTE).agg(F.sum("n_pairs").alias("support"))
         self._points.add(materialize(gained), batch_id)
 
-    def _history(self, new: DataFrame, recent: DataFrame, since: int, batch_id: int) -> DataFrame:
+    def _history(self, users: DataFrame, recent: DataFrame, batch_id: int) -> DataFrame:
         """The earlier visits of the batch's users: recent ones singly, the rest ``n`` at a time."""
-        users = as_table(new.select("user_id").distinct())
-        recent = recent.join(users, "user_id", "left_semi").select(*VISIT_COLUMNS)
-        long_ago = F.timestamp_seconds(F.lit(since - 1))
+        long_ago = F.timestamp_seconds(F.max("since") - 1)
         settled = (
-            self._places.read(batch_id, users)
-            .union(recent.select(*self._PLACE, F.lit(-1)))
+            self._places.matching(users.select("user_id"), batch_id)
+            .join(users, "user_id")
+            .union(recent.select(*self._PLACE, F.lit(-1), "since"))
             .groupBy(*self._PLACE)
             .agg(F.sum("n").alias("n"), long_ago.alias("start_ts"), long_ago.alias("end_ts"))
             .where(F.col("n") > 0)
         )
-        return settled.unionByName(recent.withColumn("n", F.lit(1)))
+        return settled.unionByName(recent.select(*VISIT_COLUMNS, F.lit(1).alias("n")))
 
     def result(self) -> DataFrame:
         return supported(self._points.read())
@@ -99,7 +106,7 @@ class TargetFootfall(StreamingJob):
     """Count, per candidate site and UTC day, the long visits nearby and their distinct users.
 
     Distinct users are exact: a second table remembers who was seen near which position on which
-    day, and a batch reads only the days it touches. Targets at one position share that work.
+    day, and a batch reads only the weeks it touches. Targets at one position share that work.
     """
 
     _SITE_DAY = ("lat", "lon", "visit_date")
@@ -117,15 +124,12 @@ class TargetFootfall(StreamingJob):
         self._sites = as_table(self._targets.select("lat", "lon").distinct())
         self._min_minutes = min_minutes
         self._radius_m = radius_m
-        self._visits = self.table(
-            "visits", "visit_id long, user_id string, lat double, lon double, visit_date date"
-        )
-        self._seen = self.table("seen", "lat double, lon double, visit_date date, user_id string")
-        self._days = self.table(
-            "days",
-            "target_id long, visit_date date, n_visits long, n_users long",
-            key=["target_id", "visit_date"],
-        )
+        week = F.floor(F.unix_date("visit_date") / 7)
+        presence = "lat double, lon double, visit_date date, user_id string"
+        counts = "target_id long, visit_date date, n_visits long, n_users long"
+        self._visits = self.table("visits", f"visit_id long, {presence}", week)
+        self._seen = self.table("seen", presence, week)
+        self._days = self.table("days", counts, week, key=["target_id", "visit_date"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         visits = long_visits(usable_deliveries(stream), self._min_minutes)
@@ -133,15 +137,14 @@ class TargetFootfall(StreamingJob):
         return visits.select("visit_id", "user_id", "lat", "lon", day.alias("visit_date"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        first_day = batch.agg(F.min(F.unix_date("visit_date"))).first()[0] or 0
-        is_recent = F.col("visit_date") >= F.date_from_unix_date(F.lit(first_day))
-        recent = self._visits.read(batch_id).where(is_recent)
-        new = self._visits.write(batch.distinct().join(recent, "visit_id", "left_anti"), batch_id)
-        seen = self._seen.read(batch_id).where(is_recent)
+        weeks = self._visits.parts_of(batch)
+        known, seen = self._visits.read(batch_id, weeks), self._seen.read(batch_id, weeks)
+        new = self._visits.write(batch.distinct().join(known, "visit_id", "left_anti"), batch_id)
+        stays = materialize(new.groupBy(*seen.columns).count())
         presence = materialize(
-            radius_join(self._sites, new, self._radius_m)
+            radius_join(self._sites, stays, self._radius_m)
             .groupBy(*seen.columns)
-            .agg(F.count("*").alias("n_visits"))
+            .agg(F.sum("count").alias("n_visits"))
             .join(seen.withColumn("is_known", F.lit(True)), seen.columns, "left")
         )
         is_new = F.col("is_known").isNull()
@@ -152,7 +155,7 @@ class TargetFootfall(StreamingJob):
         side_by_side(
             self.spark,
             lambda: self._seen.write(presence.where(is_new), batch_id),
-            lambda: self._days.add(per_target, batch_id, within=is_recent),
+            lambda: self._days.add(materialize(per_target), batch_id),
         )
 
     def result(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from poiscape.operators.neighbourhoods import FIGURES, AmenityMap
 from poiscape.streaming.job import StreamingJob
@@ -15,7 +16,7 @@ class TargetReports(StreamingJob):
         super().__init__(spark, folder)
         self._amenities = amenities
         schema = ", ".join(f"{name} long" for name in ("target_id", *FIGURES))
-        self._reports = self.table("reports", schema)
+        self._reports = self.table("reports", schema, part=F.lit(0))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.select("target_id", "lat", "lon", "amenity")

@@ -1,4 +1,4 @@
-"""Parquet tables that a micro-batch changes exactly once."""
+"""Parquet tables that a micro-batch changes exactly once, at the cost of the parts it touches."""
 
 from __future__ import annotations
 
@@ -13,83 +13,105 @@ from pyspark.sql.types import StructType
 from poiscape.filesystem import FileSystem
 from poiscape.sources.files import publish
 
-# After this many batches a keyed table is folded into a snapshot, so reads do not slow down.
+# How many parts a table has that is split by a hash. It must not change while a table is in use.
+BUCKETS = 16
+# A part of a keyed table is folded into a snapshot once this many batches have changed it.
 BATCHES_PER_SNAPSHOT = 32
 # The id under which a table's contents from before the stream are written.
 INITIAL_BATCH = -1
 
-_COMMITTED = re.compile(r"(?P<folder>.*/(?P<kind>batch|snapshot)-(?P<batch_id>-?[0-9]+))/_SUCCESS")
+_PART = re.compile(r"(?P<commit>.*/(?P<kind>batch|snapshot)-(?P<batch>-?\d+))/part=(?P<part>-?\d+)")
+
+
+def bucket_of(*columns: str) -> Column:
+    """The part of a row in a table that is split by a hash of these columns."""
+    return F.pmod(F.xxhash64(*columns), BUCKETS)
 
 
 class StoredTable:
-    """A table with one folder of rows per micro-batch.
+    """A table with one folder of rows per micro-batch, and in it one subfolder per ``part``.
 
     A batch writes only what it adds or changes. If it runs again after a failure it reads the same
     earlier batches and replaces its own folder, so nothing is lost or counted twice. With a
     ``key``, a later row replaces the earlier one with that key; without, rows are appended.
+    ``part`` is an integer expression, which in a keyed table may only use the key.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: str, part: Column, key: Sequence[str] = ()
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(f"{schema}, batch_id long")
         self._columns = self._schema.names[:-1]
+        self._part = part
         self._key = list(key)
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch, at most one per key, and return them as stored."""
         stamped = rows.select(*self._columns, F.lit(batch_id).cast("long").alias("batch_id"))
-        folder = f"{self._path}/batch-{batch_id}"
-        publish(self._spark, stamped.write.format("parquet"), folder)
-        if self._key and (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
-            current = self._latest(self._scan([*self._folders(before=batch_id), folder]))
-            snapshot = f"{self._path}/snapshot-{batch_id}"
-            publish(self._spark, current.write.format("parquet"), snapshot)
-        return self._scan([folder]).drop("batch_id")
-
-    def add(self, gains: DataFrame, batch_id: int, within: Column | bool = True) -> None:
-        """Add ``gains`` onto the stored counts, which are all the columns outside the key.
-
-        ``within`` is a condition on the key that all the gains meet; it lets old files be skipped.
-        """
-        earlier = self.read(batch_id, gains.select(*self._key).distinct()).where(F.lit(within))
+        folder = self._commit(stamped, f"batch-{batch_id}")
+        earlier = self._folders(before=batch_id) if self._key else {}
+        due = [each for each in earlier.values() if len(each) >= BATCHES_PER_SNAPSHOT]
+        if due:
+            self._commit(self._latest(self._scan(sum(due, []))), f"snapshot-{batch_id - 1}")
+        return self._scan([folder]).select(*self._columns)
+
+    def add(self, gains: DataFrame, batch_id: int) -> None:
+        """Add stored ``gains`` onto the table's counts, which are all columns outside the key."""
+        earlier = self.matching(gains.select(*self._key).distinct(), batch_id)
         sums = [F.sum(name).alias(name) for name in self._columns if name not in self._key]
         both = gains.select(*self._columns).union(earlier)
         self.write(both.groupBy(*self._key).agg(*sums), batch_id)
 
-    def read(self, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` a batch.
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that these rows belong in."""
+        return rows.agg(F.collect_set(self._part)).first()[0]
 
-        ``matching`` keeps the rows that agree with one of its rows in all its columns, which must
-        be key columns if there is a key. It is applied before versions are compared.
-        """
-        rows = self._scan(self._folders(before))
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+    def read(self, before: float = math.inf, parts: Sequence[int] | None = None) -> DataFrame:
+        """The table or some of its parts, as it is now or as it was ``before`` a batch."""
+        rows = self._versions(before, parts)
         return (self._latest(rows) if self._key else rows).select(*self._columns)
 
+    def matching(self, wanted: DataFrame, before: float = math.inf) -> DataFrame:
+        """The rows of a keyed table that agree with a row of ``wanted``, which has key columns."""
+        rows = self._versions(before, self.parts_of(wanted))
+        return self._latest(rows.join(wanted, wanted.columns, "left_semi")).select(*self._columns)
+
     def exists(self) -> bool:
         """Whether anything has been written yet, even if it had no rows."""
-        return bool(self._folders(before=math.inf))
-
-    def _folders(self, before: float) -> list[str]:
-        """The latest snapshot, if there is one, and the complete batches after it."""
-        markers = FileSystem(self._spark, self._path).glob(f"{self._path}/[bs]*/_SUCCESS")
-        commits = sorted(
-            (int(match["batch_id"]), match["kind"], match["folder"])
-            for match in map(_COMMITTED.fullmatch, markers)
-            if match and int(match["batch_id"]) < before
-        )
-        start = max((i for i, (_, kind, _) in enumerate(commits) if kind == "snapshot"), default=0)
-        return [folder for _, _, folder in commits[start:]]
+        return bool(self._glob("_SUCCESS"))
+
+    def _commit(self, rows: DataFrame, name: str) -> str:
+        parted = rows.withColumn("part", self._part).hint("rebalance", "part")
+        folder = f"{self._path}/{name}"
+        publish(self._spark, parted.write.format("parquet").partitionBy("part"), folder)
+        return folder
+
+    def _glob(self, name: str) -> list[str]:
+        return FileSystem(self._spark, self._path).glob(f"{self._path}/[bs]*/{name}")
+
+    def _folders(self, before: float) -> dict[int, list[str]]:
+        """Per part: its latest snapshot, if there is one, and the complete batches after it."""
+        complete = set(self._glob("_SUCCESS"))
+        found = filter(None, map(_PART.fullmatch, self._glob("part=*")))
+        folders: dict[int, list[str]] = {}
+        for match in sorted(found, key=lambda match: (int(match["batch"]), match["kind"])):
+            if int(match["batch"]) < before and f"{match['commit']}/_SUCCESS" in complete:
+                own = folders.setdefault(int(match["part"]), [])
+                own[:] = [match[0]] if match["kind"] == "snapshot" else [*own, match[0]]
+        return folders
+
+    def _versions(self, before: float, parts: Sequence[int] | None) -> DataFrame:
+        folders = self._folders(before)
+        chosen = folders if parts is None else folders.keys() & parts
+        return self._scan([folder for part in chosen for folder in folders[part]])
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self._spark.range(0).select(*nulls).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("batch_id")))

@@ -1,8 +1,11 @@
 """The streaming jobs under restarts, crashes and late input."""
 
+from datetime import UTC, datetime, timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from poiscape.jobs import streams
 from poiscape.plans import mobility_sql, sites_sql, streams_sql
@@ -108,13 +111,43 @@ def test_a_visit_waits_for_its_facts_and_can_be_withdrawn(spark, tmp_path):
 
 def test_a_keyed_table_reads_the_same_through_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
-    table = tables.StoredTable(spark, str(tmp_path), "key long, value long", key=["key"])
-    for batch in range(5):
-        table.write(frame(spark, "key long, value long", [(batch, batch), (-1, batch)]), batch)
-    (tmp_path / "batch-5").mkdir()
+    schema = "key long, value long"
+    table = tables.StoredTable(spark, str(tmp_path), schema, F.col("key"), key=["key"])
+    for batch in [0, 1, 2, 3, 4, 4]:
+        table.write(frame(spark, schema, [(batch, batch), (-1, batch)]), batch)
+    (tmp_path / "batch-5" / "part=0").mkdir(parents=True)
 
     assert table.read(before=0).isEmpty()
     assert_same_rows(table.read(before=3), [(-1, 2), (0, 0), (1, 1), (2, 2)])
-    keys = frame(spark, "key long", [(-1,), (0,)])
-    assert_same_rows(table.read(matching=keys), [(-1, 4), (0, 0)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot-3", "batch-4"}
+    wanted = table.matching(frame(spark, "key long", [(-1,), (0,)]))
+    assert_same_rows(wanted, [(-1, 4), (0, 0)])
+    folders = {"/".join(path.split("/")[-3:-1]) for path in wanted.inputFiles()}
+    assert folders == {"batch-0/part=0", "snapshot-3/part=-1", "batch-4/part=-1"}
+    assert {path.name for path in tmp_path.glob("snapshot-*/part=*")} == {"part=-1"}
+
+
+@pytest.mark.parametrize("job", [StayPointUpdates, TargetFootfall], ids=lambda job: job.__name__)
+def test_a_small_late_batch_reads_only_its_own_parts(spark, tmp_path, monkeypatch, job):
+    def visit(number, user, day):
+        start = datetime(2024, 3, 1, tzinfo=UTC) + timedelta(days=day)
+        return number, user, number % 2 / 1_000, 0.0, start, start + timedelta(hours=1), start
+
+    _, sql, run = JOBS[job]
+    rows = [*(visit(i, f"user {i % 25}", i) for i in range(100)), visit(101, "user 4", 20.5)]
+    data_dir = write_tables(tmp_path, {"visits": rows, "site_targets": [(1, 0.0, 0.0, "", "")]})
+    feed = pq.read_table(table_path(data_dir, "visits"))
+    scan, scanned = tables.StoredTable._scan, []
+    paths = {"targets": table_path(data_dir, "site_targets")}, f"{tmp_path}/in", f"{tmp_path}/out"
+    (tmp_path / "in").mkdir()
+    pq.write_table(feed[:100], tmp_path / "in" / "early.parquet")
+    run(spark, *paths)
+
+    def recording(self, folders):
+        scanned.extend(folders)
+        return scan(self, folders)
+
+    pq.write_table(feed[100:], tmp_path / "in" / "late.parquet")
+    monkeypatch.setattr(tables.StoredTable, "_scan", recording)
+    assert_same_rows(run(spark, *paths), run_sql(data_dir, sql))
+    assert len(list(tmp_path.glob("out/visits/batch-0/part=*"))) > 10
+    assert len({folder for folder in scanned if "/visits/batch-0" in folder}) == 1
