@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from poiscape.functions.columns import number_array
 from poiscape.functions.geo import Box
-from poiscape.jobs import clustering, graphs, mobility, neighbourhoods, streams
+from poiscape.jobs import chains, clustering, graphs, mobility, neighbourhoods, streams
+from poiscape.operators.encoders import Training
 from poiscape.operators.triples import requested_ids
 from poiscape.session import build_session
 from poiscape.sources.csv_files import write_csv
 from poiscape.sources.files import publish
 from poiscape.vocabulary import Vocabulary
+from poiscape.workspace import temporary_tables
 
 _PREVIEW_ROWS = 50
 
@@ -32,12 +34,12 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--map": {"dest": "map_path", "help": "N-Triples file or folder of map nodes"},
     "--feed": {"dest": "feed_path", "help": "folder that Parquet files of visits arrive in"},
     "--targets": {"dest": "targets_path", "help": "Parquet table of candidate sites"},
-    "--clusters": {"dest": "clusters_path", "help": "JSON file or folder of cluster documents"},
+    "--clusters": {"dest": "clusters_path", "help": "JSON file or folder of documents or exports"},
     "--data": {"dest": "data_dir", "help": "folder of Parquet tables"},
     "--output": {"dest": "output_path", "help": "folder to write to"},
     "--name": {"help": "module and function in poiscape.plans, such as sites.site_verdicts"},
     "--vocabulary": {"type": Vocabulary.from_json, "help": "JSON file of prefixes and predicates"},
-    "--strict": {**_FLAG, "help": "fail at a malformed line instead of skipping it"},
+    "--strict": {**_FLAG, "help": "fail at a malformed line, id or value instead of skipping it"},
     "--keep-datatypes": {**_FLAG, "help": "keep the datatypes of literals"},
     "--ids": {"type": int, "nargs": "+", "help": "POI ids"},
     "--ids-file": {"help": "text file with one POI id per line"},
@@ -52,12 +54,16 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--consecutive": {**_FLAG, "help": "pair each visit with the next one only"},
     "--max-rival-rating": {"type": float, "help": "a competitor rated above this spoils a site"},
     "--half-width": {"type": float, "help": "degrees that a site's box reaches each way"},
-    "--from-export": {**_FLAG, "help": "the clusters are a JSON export, not single documents"},
+    "--regex": {**_FLAG, "help": "the category is a regular expression"},
+    "--n-clusters": {"type": int, "help": "how many clusters to look for"},
+    "--iterations": {"type": int, "help": "how many iterations to run"},
     "--multi-hot": _EFFORT,
     "--word2vec": _EFFORT,
     "--pic": _EFFORT,
     "--mds": _EFFORT,
     "--mds-dimensions": {"type": int},
+    "--mds-add-constant": {**_FLAG, "help": "make the distances Euclidean before scaling them"},
+    "--word2vec-training": {"type": int, "nargs": 2, "metavar": ("PASSES", "PARTITIONS")},
     "--single-documents": {**_FLAG, "help": "write one JSON document per algorithm"},
     "--cluster-pos": {"type": int, "help": "which cluster of each document, counted from 0"},
     "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
@@ -73,8 +79,11 @@ def _compare_clusterings(spark: SparkSession, **options: Any) -> None:
         for name in ("multi_hot", "word2vec", "pic", "mds")
         if name in options
     }
-    if "mds_dimensions" in options:
-        settings["mds_dimensions"] = options.pop("mds_dimensions")
+    for name in {"mds_dimensions", "mds_add_constant"} & options.keys():
+        settings[name] = options.pop(name)
+    if "word2vec_training" in options:
+        passes, partitions = options.pop("word2vec_training")
+        settings["training"] = Training(passes=passes, partitions=partitions)
     options.setdefault("reviews_path", None)
     members = clustering.compare_clusterings(
         spark, settings=clustering.ClusteringSettings(**settings), **options
@@ -113,14 +122,15 @@ _RDF = "--vocabulary --strict"
 _REPORT = "--report --report-format"
 _LIMITS = "--min-minutes --max-metres"
 _STREAM = f"--files-per-batch --every {_REPORT}"
-_ALGORITHMS = "--multi-hot --word2vec --pic --mds --mds-dimensions"
+_ALGORITHMS = "--multi-hot --word2vec --pic --mds"
+_ENCODERS = "--word2vec-training --mds-dimensions --mds-add-constant"
 
 _COMMANDS = {
     "compare-clusterings": _Command(
         _compare_clusterings,
         "cluster POIs by category in four ways, then score and export each",
         required="--pois --output",
-        optional=f"--reviews {_ALGORITHMS} --single-documents {_RDF}",
+        optional=f"--reviews {_ALGORITHMS} {_ENCODERS} --single-documents {_RDF}",
     ),
     "detect-stay-points": _Command(
         mobility.detect_stay_points,
@@ -132,7 +142,7 @@ _COMMANDS = {
         mobility.recommend_sites,
         "judge stay points as sites by the competitors near them",
         required="--visits --clusters --category",
-        optional=f"{_LIMITS} --max-rival-rating --half-width --from-export {_RDF} {_REPORT}",
+        optional=f"{_LIMITS} --max-rival-rating --half-width --regex {_RDF} {_REPORT}",
     ),
     "neighbourhood": _Command(
         neighbourhoods.neighbourhood_report,
@@ -170,6 +180,18 @@ _COMMANDS = {
         required="--clusters --output",
         optional="--cluster-pos",
     ),
+    "cluster-and-list": _Command(
+        chains.cluster_dumps_to_csv,
+        "cluster POIs, export the clusters and list the smallest as CSV",
+        required="--pois --reviews --output",
+        optional=f"--n-clusters --iterations {_RDF}",
+    ),
+    "cluster-and-advise": _Command(
+        chains.advise_sites_from_dumps,
+        "cluster POIs, export the clusters and judge stay points by a category expression",
+        required="--pois --reviews --visits --output --category",
+        optional=f"--n-clusters {_LIMITS} --max-rival-rating --half-width {_RDF} {_REPORT}",
+    ),
     "stream-triples": _Command(
         streams.ingest_triples,
         "load arriving POI files into a table without repeats",
@@ -232,19 +254,23 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run the chosen job, and print or write its result if it is a report."""
+    """Run the chosen job, print or write its result if it is a report, and clear its scratch."""
     options = dict(vars(arguments))
     job, reports = options.pop("job"), options.pop("reports")
     path, file_format = options.pop("report", None), options.pop("report_format", "csv")
-    result = job(spark, **options)
-    if not reports:
-        return
+    with temporary_tables(spark):
+        result = job(spark, **options)
+        if reports:
+            _report(result, path, file_format)
+
+
+def _report(result: DataFrame, path: str | None, file_format: str) -> None:
     if path is None:
         result.show(_PREVIEW_ROWS, truncate=False)
     elif file_format == "csv":
         write_csv(result, path)
     else:
-        publish(spark, result.write.format(file_format), path)
+        publish(result.sparkSession, result.write.format(file_format), path)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

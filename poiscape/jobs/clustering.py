@@ -9,20 +9,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poiscape.jobs.inputs import read_pois
 from poiscape.operators import metrics
-from poiscape.operators.documents import document_entries
-from poiscape.operators.encoders import LabelVectors, multi_hot
+from poiscape.operators.clusters import clusters_by_size
+from poiscape.operators.encoders import LabelVectors, Training, multi_hot
 from poiscape.operators.kmeans import CLUSTERS, MAX_ITERATIONS, kmeans
-from poiscape.operators.mds import DIMENSIONS, encode_mds
-from poiscape.operators.pois import poi_facts, reviewed_pois
+from poiscape.operators.mds import encode_mds
 from poiscape.operators.power_iteration import category_scores, cluster_scores
-from poiscape.operators.similarity import category_sets, spread_to_pois
-from poiscape.operators.triples import clusters_to_triples, merge_reviews
-from poiscape.sources.cluster_json import read_documents, write_documents, write_export
-from poiscape.sources.csv_files import read_poi_csv, write_poi_csv, write_scores_csv
-from poiscape.sources.ntriples import read_ntriples, write_ntriples
+from poiscape.operators.scaling import DIMENSIONS
+from poiscape.operators.similarity import category_sets
+from poiscape.operators.triples import clusters_to_triples
+from poiscape.sources.cluster_json import read_entries, write_documents, write_export
+from poiscape.sources.csv_files import read_documents_csv, write_documents_csv, write_scores_csv
+from poiscape.sources.ntriples import write_ntriples
 from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
-from poiscape.workspace import materialize, side_by_side
+from poiscape.workspace import as_table, materialize, side_by_side
 
 # The names of the four algorithms in every output, spelled as their consumers expect them.
 MULTI_HOT, WORD2VEC, PIC, MDS = "OntHot KM", "Word2Vec KM", "PIC", "MDS KM"
@@ -47,6 +48,8 @@ class ClusteringSettings:
     pic: Effort = Effort()
     mds: Effort = Effort()
     mds_dimensions: int = DIMENSIONS
+    mds_add_constant: bool = False
+    training: Training = Training()
 
 
 DEFAULT_SETTINGS = ClusteringSettings()
@@ -63,12 +66,15 @@ def cluster_four_ways(
 
     algorithms: dict[str, Callable[[], DataFrame]] = {
         MULTI_HOT: lambda: by_kmeans(multi_hot(sets), settings.multi_hot),
-        WORD2VEC: lambda: by_kmeans(LabelVectors(pois).encode(sets), settings.word2vec),
+        WORD2VEC: lambda: by_kmeans(
+            LabelVectors(pois, settings.training).encode(sets), settings.word2vec
+        ),
         PIC: lambda: cluster_scores(
             category_scores(sets, settings.pic.iterations), settings.pic.clusters
         ),
         MDS: lambda: by_kmeans(
-            encode_mds(sets, settings.mds_dimensions, add_constant=True), settings.mds
+            encode_mds(sets, settings.mds_dimensions, add_constant=settings.mds_add_constant),
+            settings.mds,
         ),
     }
     results = side_by_side(pois.sparkSession, *algorithms.values())
@@ -76,7 +82,7 @@ def cluster_four_ways(
         clustered.select(F.lit(name).alias("run_name"), "cluster_id", "categories", "n")
         for name, clustered in zip(algorithms, results, strict=True)
     ]
-    return materialize(reduce(DataFrame.union, runs))
+    return as_table(reduce(DataFrame.union, runs))
 
 
 def compare_clusterings(
@@ -97,21 +103,23 @@ def compare_clusterings(
     ``triples`` the multi-hot clustering as N-Triples and ``scores`` a CSV line per algorithm.
     Returns each POI under each ``algorithm``, with its ``cluster_id`` and that algorithm's scores.
     """
-    triples = read_ntriples(spark, pois_path, strict=strict)
-    if reviews_path is not None:
-        reviews = read_ntriples(spark, reviews_path, strict=strict)
-        triples = merge_reviews(triples, reviews, vocabulary)
-    pois = materialize(reviewed_pois(materialize(poi_facts(triples, vocabulary))))
+    pois = read_pois(spark, pois_path, reviews_path, strict, vocabulary)
     clustered_sets = cluster_four_ways(pois, settings)
-    members = spread_to_pois(pois, clustered_sets)
+    members = pois.join(clustered_sets.drop("n"), "categories")
     cells = metrics.contingency_cells(clustered_sets, weight=F.col("n"))
     scores = materialize(metrics.scores(cells).select("run_name", *SCORES))
 
-    write_json = write_documents if single_documents else write_export
+    def write_json() -> None:
+        path = f"{output_path}/clusters"
+        if single_documents:
+            write_documents(members, path)
+        else:
+            write_export(members, path, clusters_by_size(clustered_sets, F.col("n")))
+
     published = clusters_to_triples(members.where(F.col("run_name") == MULTI_HOT), vocabulary)
     side_by_side(
         spark,
-        lambda: write_json(members, f"{output_path}/clusters"),
+        write_json,
         lambda: write_ntriples(published, f"{output_path}/triples", partition_by=["cluster_id"]),
         lambda: write_scores_csv(scores, f"{output_path}/scores"),
     )
@@ -124,12 +132,11 @@ def compare_clusterings(
 def cluster_json_to_csv(
     spark: SparkSession, clusters_path: str, output_path: str, *, cluster_pos: int = 0
 ) -> DataFrame:
-    """Convert one cluster of every readable cluster document to CSV.
+    """Convert one cluster of every readable document, and of every exported run, to CSV.
 
-    By default that is the first listed, which is the smallest in a well-formed document. Each
-    document gets a subfolder. Returns the written rows, with the ``document`` they came from.
+    By default that is the first listed, which is the smallest in a well-formed document. Files are
+    named for their document. Returns the written rows, with the ``document`` they came from.
     """
-    entries = document_entries(read_documents(spark, clusters_path), "document")
-    chosen = entries.where(F.col("cluster_pos") == cluster_pos)
-    write_poi_csv(chosen, output_path, folder_per="document")
-    return read_poi_csv(spark, output_path, "document string")
+    chosen = read_entries(spark, clusters_path).where(F.col("cluster_pos") == cluster_pos)
+    write_documents_csv(chosen, output_path)
+    return read_documents_csv(spark, output_path)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from poiscape.functions.geo import Box, in_box
+from poiscape.jobs.inputs import read_dump
+from poiscape.operators.facts import POI_FACTS, REVIEW_FACTS
 from poiscape.operators.pois import poi_coordinates, poi_facts
 from poiscape.operators.triples import drop_datatypes, extract_subgraph, merge_reviews
 from poiscape.sources.ntriples import read_ntriples, write_ntriples
@@ -26,8 +28,8 @@ def merge_review_graph(
     Returns the written graph.
     """
     merged = merge_reviews(
-        read_ntriples(spark, pois_path, strict=strict),
-        read_ntriples(spark, reviews_path, strict=strict),
+        read_dump(spark, pois_path, POI_FACTS, strict, vocabulary),
+        read_dump(spark, reviews_path, REVIEW_FACTS, strict, vocabulary),
         vocabulary,
     )
     write_ntriples(merged if keep_datatypes else drop_datatypes(merged), output_path)
@@ -47,7 +49,7 @@ def extract_poi_subgraph(
 
     ``ids`` has a ``poi_id`` column. The two sections are written to subfolders, and returned.
     """
-    triples = read_ntriples(spark, pois_path, strict=strict)
+    triples = read_dump(spark, pois_path, POI_FACTS, strict, vocabulary)
     return _written(extract_subgraph(triples, ids, vocabulary), output_path)
 
 
@@ -61,7 +63,7 @@ def extract_region_subgraph(
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
 ) -> DataFrame:
     """Cut the POIs inside a box, and the category terms they use, out of a POI dump."""
-    triples = read_ntriples(spark, pois_path, strict=strict)
+    triples = read_dump(spark, pois_path, POI_FACTS, strict, vocabulary)
     inside = poi_coordinates(poi_facts(triples, vocabulary, ["location"])).where(in_box(box))
     return _written(extract_subgraph(triples, inside, vocabulary), output_path)
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poiscape.operators.documents import document_entries
+from poiscape.jobs.inputs import read_dump
+from poiscape.operators.facts import VISIT_FACTS
 from poiscape.operators.pois import POI_COLUMNS
 from poiscape.operators.sites import HALF_WIDTH, MAX_RIVAL_RATING, site_verdicts
 from poiscape.operators.stay_points import by_support, consecutive_stay_points, stay_points
 from poiscape.operators.visit_pairs import MAX_STEP_M
 from poiscape.operators.visits import MIN_DWELL_MINUTES, long_visits, visits_from_triples
-from poiscape.sources.cluster_json import read_documents, read_export
-from poiscape.sources.ntriples import read_ntriples
+from poiscape.sources.cluster_json import read_entries
 from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from poiscape.workspace import materialize, side_by_side
 
@@ -32,7 +32,7 @@ def detect_stay_points(
     A long visit is paired with every later one of its user, or with ``consecutive`` only with the
     next.
     """
-    triples = read_ntriples(spark, visits_path, strict=strict)
+    triples = read_dump(spark, visits_path, VISIT_FACTS, strict, vocabulary)
     visits = long_visits(visits_from_triples(triples, vocabulary), min_minutes)
     find = consecutive_stay_points if consecutive else stay_points
     return find(visits.withColumnRenamed("subject", "visit_id"), max_metres).orderBy(*by_support())
@@ -48,31 +48,33 @@ def recommend_sites(
     max_metres: float = MAX_STEP_M,
     max_rival_rating: float = MAX_RIVAL_RATING,
     half_width: float = HALF_WIDTH,
-    from_export: bool = False,
+    regex: bool = False,
     strict: bool = False,
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
 ) -> DataFrame:
     """Judge every stay point as a site for a business, by the rated competitors near it.
 
-    ``clusters_path`` holds cluster documents, of which unreadable ones are skipped. With
-    ``from_export`` it is a JSON export instead, such as the clustering job writes.
+    ``clusters_path`` holds cluster documents, of which unreadable ones are skipped, or exports such
+    as the clustering job writes. A competitor has a label that contains ``category``, or with
+    ``regex`` one in which that expression matches.
     """
-    triples = read_ntriples(spark, visits_path, strict=strict)
+    triples = read_dump(spark, visits_path, VISIT_FACTS, strict, vocabulary)
     visits = long_visits(visits_from_triples(triples, vocabulary), min_minutes)
     points, members = side_by_side(
         spark,
         lambda: materialize(stay_points(visits, max_metres)),
-        lambda: materialize(_stored_members(spark, clusters_path, from_export)),
+        lambda: materialize(_stored_members(spark, clusters_path)),
     )
-    sites = points.withColumn("category", F.lit(category))
+    if regex:
+        matching = F.filter("categories", lambda label: label.rlike(category))
+        members = members.withColumn("categories", matching)
+    # Every label contains the empty text.
+    sites = points.withColumn("category", F.lit("" if regex else category))
     verdicts = site_verdicts(sites, members, max_rival_rating, half_width)
     return verdicts.drop("lat", "lon", "category")
 
 
-def _stored_members(spark: SparkSession, path: str, from_export: bool) -> DataFrame:
+def _stored_members(spark: SparkSession, path: str) -> DataFrame:
     """The POIs of all stored clusters, with a ``cluster_id`` that is unique across files."""
-    if from_export:
-        entries = read_export(spark, path).withColumnRenamed("run_name", "document")
-    else:
-        entries = document_entries(read_documents(spark, path), "document")
-    return entries.select(F.struct("document", "cluster_pos").alias("cluster_id"), *POI_COLUMNS)
+    cluster_id = F.struct("document", "cluster_pos").alias("cluster_id")
+    return read_entries(spark, path).select(cluster_id, *POI_COLUMNS)

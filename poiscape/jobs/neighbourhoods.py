@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from poiscape.jobs.inputs import read_dump
+from poiscape.operators.facts import MAP_FACTS
 from poiscape.operators.map_pois import count_map_pois
 from poiscape.operators.neighbourhoods import FIGURES, RADIUS_M, AmenityMap, site_report
-from poiscape.sources.ntriples import read_ntriples
 from poiscape.sources.tables import SCHEMAS
 from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
@@ -23,7 +24,7 @@ def neighbourhood_report(
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
 ) -> DataFrame:
     """Report density, diversity and competition around one planned business."""
-    map_pois = count_map_pois(read_ntriples(spark, map_path, strict=strict), vocabulary)
+    map_pois = count_map_pois(read_dump(spark, map_path, MAP_FACTS, strict, vocabulary), vocabulary)
     return site_report(map_pois, lat, lon, amenity, radius_m)
 
 
@@ -40,6 +41,6 @@ def target_reports(
 
     ``targets_path`` is a Parquet table with ``target_id``, ``lon``, ``lat`` and ``amenity``.
     """
-    map_pois = count_map_pois(read_ntriples(spark, map_path, strict=strict), vocabulary)
+    map_pois = count_map_pois(read_dump(spark, map_path, MAP_FACTS, strict, vocabulary), vocabulary)
     targets = spark.read.schema(SCHEMAS["site_targets"]).parquet(targets_path)
     return AmenityMap(map_pois, radius_m).report(targets).select("target_id", *FIGURES)

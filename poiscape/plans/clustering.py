@@ -8,8 +8,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poiscape.jobs import chains
 from poiscape.jobs import clustering as jobs
-from poiscape.operators import graph_mds, mds
+from poiscape.operators import mds
 from poiscape.operators.encoders import LabelVectors, multi_hot
 from poiscape.operators.kmeans import CLUSTERS, as_points, choose_k, kmeans
 from poiscape.operators.power_iteration import category_scores, cluster_scores, graph_scores
@@ -29,10 +30,6 @@ def _per_set(
     return spread_to_pois(venues.select("poi_id", "categories"), results).drop("categories")
 
 
-def _plane() -> list[Column]:
-    return [F.col("coordinates")[0].alias("x"), F.col("coordinates")[1].alias("y")]
-
-
 def _feature_array() -> Column:
     return vector_to_array("features").alias("features")
 
@@ -58,13 +55,19 @@ def encode_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_mds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each categorized venue in a plane where distance reflects difference in labels."""
-    return _per_set(DataFolder(spark, data_dir).venues(), mds.encode_mds, *_plane())
+    return _per_set(DataFolder(spark, data_dir).venues(), mds.encode_mds, *mds.plane())
 
 
 def mds_from_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex of the recommender's graph in a plane; unlisted pairs count as unrelated."""
-    pairs = DataFolder(spark, data_dir).edges().withColumn("distance", 1 - F.col("weight"))
-    return graph_mds.mds_from_pairs(pairs).select("poi_id", *_plane())
+    points = mds.mds_from_pairs(DataFolder(spark, data_dir).distances())
+    return points.select("poi_id", *mds.plane())
+
+
+def kmeans_pair_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means clusters of the recommender's graph, scaled with distances made Euclidean."""
+    points = mds.mds_from_pairs(DataFolder(spark, data_dir).distances(), add_constant=True)
+    return kmeans(points).select("poi_id", "added_constant", *mds.plane(), "cluster_id")
 
 
 def kmeans_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +92,7 @@ def kmeans_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_mds(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means clusters of the venues' points in the plane, with those points."""
     venues = DataFolder(spark, data_dir).venues()
-    return _per_set(venues, lambda sets: kmeans(mds.encode_mds(sets)), *_plane(), "cluster_id")
+    return _per_set(venues, lambda sets: kmeans(mds.encode_mds(sets)), *mds.plane(), "cluster_id")
 
 
 def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +127,11 @@ def compare_clusterings(
         data.unpacked("review_lines"),
         output_path or scratch_path(spark, "clusterings"),
     )
+
+
+def cluster_dumps_to_csv(
+    spark: SparkSession, data_dir: str, *, output_path: str | None = None
+) -> DataFrame:
+    """The reviewed POIs, clustered and exported, with the smallest cluster read back from CSV."""
+    dumps = map(DataFolder(spark, data_dir).unpacked, ("poi_lines", "review_lines"))
+    return chains.cluster_dumps_to_csv(spark, *dumps, output_path or scratch_path(spark, "listing"))

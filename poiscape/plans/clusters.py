@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from poiscape.jobs import clustering as jobs
 from poiscape.operators import clusters, triples
 from poiscape.operators.documents import validate_documents
+from poiscape.operators.silhouettes import silhouettes
 from poiscape.plans.inputs import LOCAL_RUN, SECTOR_RUN, DataFolder
 from poiscape.sources import cluster_json, csv_files
 from poiscape.sources.archive import archived_doc_id
@@ -43,6 +44,12 @@ def assign_new_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.assign_new_pois(data.venues(), data.members(SECTOR_RUN))
 
 
+def venue_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each venue fits its sector, and which other sector is nearest to it."""
+    fits = silhouettes(DataFolder(spark, data_dir).members(SECTOR_RUN))
+    return fits.select("poi_id", "cluster_id", "nearest_cluster_id", "silhouette")
+
+
 def read_cluster_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The POIs listed in the stored cluster documents."""
     return DataFolder(spark, data_dir).document_entries()
@@ -77,7 +84,7 @@ def write_clusters_csv(
     """Export the sectors as CSV lists of venues, and return the lists as read back."""
     output_path = output_path or scratch_path(spark, "csv")
     csv_files.write_clusters_csv(DataFolder(spark, data_dir).members(SECTOR_RUN), output_path)
-    written = csv_files.read_poi_csv(spark, output_path, "cluster_id long")
+    written = csv_files.read_clusters_csv(spark, output_path)
     return written.select("poi_id", "cluster_id", "latitude", "longitude", "categories")
 
 

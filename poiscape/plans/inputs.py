@@ -96,3 +96,7 @@ class DataFolder:
     def edges(self) -> DataFrame:
         """The recommender's similarity graph."""
         return similarity_edges(self.table("venue_pairs"))
+
+    def distances(self) -> DataFrame:
+        """The edges of that graph, with 1 minus their weight as ``distance``."""
+        return self.edges().withColumn("distance", 1 - F.col("weight"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from poiscape.functions.ntriples import TRIPLE_FIELDS
 from poiscape.jobs import graphs as jobs
-from poiscape.operators import triples
+from poiscape.operators import facts, triples
 from poiscape.plans.inputs import CITY, DataFolder
 from poiscape.sources import ntriples
 from poiscape.sources.archive import archived_name
@@ -53,6 +53,30 @@ def validate_ntriples(
     return report
 
 
+def validate_facts(
+    spark: SparkSession, data_dir: str, *, quarantine_path: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The well-formed triples of the four dumps whose id, geometry or value is unusable.
+
+    They go to a Parquet table at ``quarantine_path``. With ``strict`` the first one is an error.
+    """
+    data = DataFolder(spark, data_dir)
+    stated = (facts.POI_FACTS, facts.REVIEW_FACTS, facts.MAP_FACTS, facts.VISIT_FACTS)
+    origin = ["line_id", "file_name"]
+    per_dump = {
+        name: facts.unusable_facts(ntriples.parse_dump(data.lines(name), keep=origin), kinds)
+        for name, kinds in zip(LINE_TABLES, stated, strict=True)
+    }
+    faults = _tagged_union("source", per_dump).select(
+        "source", *origin, "fact", "reason", "subject", "predicate", "object"
+    )
+    if strict:
+        facts.require_none(faults)
+    quarantine_path = quarantine_path or scratch_path(spark, "quarantine")
+    publish(spark, faults.write.format("parquet"), quarantine_path)
+    return spark.read.schema(faults.schema).parquet(quarantine_path)
+
+
 def write_ntriples(
     spark: SparkSession, data_dir: str, *, output_path: str | None = None
 ) -> DataFrame:

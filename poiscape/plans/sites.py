@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscape.functions.geo import is_located
+from poiscape.jobs import chains
 from poiscape.jobs import mobility as mobility_jobs
 from poiscape.jobs import neighbourhoods as neighbourhood_jobs
 from poiscape.operators import label_search, neighbourhoods, sites, venues
@@ -22,7 +23,7 @@ from poiscape.plans.inputs import (
     DataFolder,
 )
 from poiscape.sources.tables import table_path
-from poiscape.workspace import materialize, side_by_side
+from poiscape.workspace import materialize, scratch_path, side_by_side
 
 SHORTLIST = 10
 MIN_INTERESTING_RATING = 3.0
@@ -125,3 +126,12 @@ def recommend_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     folders = side_by_side(spark, lambda: data.unpacked("visit_lines"), data.unpacked_documents)
     return mobility_jobs.recommend_sites(spark, *folders, category=PLANNED_CATEGORY)
+
+
+def advise_sites_from_dumps(
+    spark: SparkSession, data_dir: str, *, output_path: str | None = None
+) -> DataFrame:
+    """The reviewed POIs, clustered and exported, and the stay points as judged by that export."""
+    dumps = map(DataFolder(spark, data_dir).unpacked, ("poi_lines", "review_lines", "visit_lines"))
+    output_path = output_path or scratch_path(spark, "advice")
+    return chains.advise_sites_from_dumps(spark, *dumps, output_path, category=PLANNED_CATEGORY)

@@ -44,26 +44,31 @@ def _single_machine_folder(context: SparkContext) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    _TABLES_MADE.get([]).append(path)
+    return path
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the tables that :func:`as_table` made in this block on this thread."""
-    made: list[str] = []
+    """On leaving, remove the tables, checkpoints and scratch paths that were made in this block."""
+    files, made = FileSystem(spark, shared_folder(spark)), []
     outer = _TABLES_MADE.set(made)
     try:
         yield
     finally:
         _TABLES_MADE.reset(outer)
         for path in made:
-            FileSystem(spark, path).delete(path)
+            files.delete(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _TABLES_MADE.get(None)) is not None:
+        made.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def as_table(rows: DataFrame) -> DataFrame:
@@ -75,7 +80,6 @@ def as_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    _TABLES_MADE.get([]).append(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _TABLE_PATHS[table] = path
     return table

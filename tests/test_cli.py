@@ -3,10 +3,13 @@
 import inspect
 import json
 import shlex
+from pathlib import Path
 
 import pytest
 
 from poiscape import cli
+from poiscape.operators.facts import UnusableFactError
+from poiscape.sources import cluster_json
 from poiscape.sources.ntriples import MalformedLineError
 from tests.awkward import write_tables
 from tests.support import write_lines, written_lines
@@ -86,7 +89,8 @@ def test_detect_stay_points(run):
     assert run(f"{command} --consecutive --max-metres 800")[1:] == []
 
 
-def test_clusters_feed_the_site_advice_and_the_csv_tool(run):
+def test_clusters_feed_the_site_advice_and_the_csv_tool(run, monkeypatch):
+    monkeypatch.setattr(cluster_json, "PAGE_ENTRIES", 1)
     cluster = (
         "compare-clusterings --pois @pois --reviews @reviews --vocabulary @words.json "
         "--pic 2 1 --mds 2 2 --mds-dimensions 1"
@@ -94,14 +98,41 @@ def test_clusters_feed_the_site_advice_and_the_csv_tool(run):
     advise = (
         "recommend-sites --visits @visits --category Curry --report @out --vocabulary @words.json"
     )
-    run(f"{cluster} --output @export")
-    assert run(f"{advise} --clusters @export/clusters/run=MDS_KM --from-export")[1].endswith(
-        ",2,3,4.0,false"
-    )
-    run(f"{cluster} --output @single --single-documents")
-    document = "--clusters @single/clusters/run=MDS_KM"
-    assert run(f"{advise} {document} --max-rival-rating 4")[1].endswith(",2,3,4.0,true")
-    assert run(f"clusters-to-csv {document} --output @csv", "csv")[1:] == ["3,1.0,1.0,Open;Shoes"]
+    pages = run(f"{cluster} --output @export", "export/clusters/run=MDS_KM")
+    assert len(pages) > 2
+    run(f"{cluster} --output @single --single-documents --mds-add-constant --word2vec-training 1 1")
+    for layout in ("export", "single"):
+        clusters = f"--clusters @{layout}/clusters/run=MDS_KM"
+        assert run(f"{advise} {clusters}")[1].endswith(",2,3,4.0,false")
+        listed = run(f"clusters-to-csv {clusters} --output @csv --cluster-pos 1", "csv")
+        rows = sorted(line for line in listed if line != "PoiID,Latitude,Longitude,Categories")
+        assert rows == [f"{poi},1.0,1.0,Curry;Open" for poi in range(3)]
+    assert run(f"{advise} {clusters} --max-rival-rating 4")[1].endswith(",2,3,4.0,true")
+    every_run = run("clusters-to-csv --clusters @export/clusters --output @csv", "csv")
+    assert every_run[1::2] == ["3,1.0,1.0,Open;Shoes"] * 4
+
+
+def test_jobs_that_carry_on_from_their_own_export(run):
+    dumps = "--pois @pois --reviews @reviews --output @both --vocabulary @words.json --n-clusters 2"
+    assert run(f"cluster-and-list {dumps}", "both/csv")[1:] == ["3,1.0,1.0,Open;Shoes"]
+    advice = run(f"cluster-and-advise {dumps} --visits @visits --category ^S.oes$ --report @out")
+    assert sum(line.startswith("poi,") for line in advice) == 4
+    assert "site,,,,,1.0,1.0,1.0078125,1.0,3,2,1,5.0,false" in advice
+
+
+def test_a_strict_job_fails_on_a_wrong_prefix_instead_of_finding_nothing(run, tmp_path):
+    (tmp_path / "wrong.json").write_text(json.dumps(VOCABULARY | {"poi_prefix": "place/"}))
+    command = "extract-region --box 0 2 -1 1 --pois @pois --output @out --vocabulary"
+    assert run(f"{command} @words.json --strict") and not run(f"{command} @wrong.json")
+    with pytest.raises(UnusableFactError, match="bad_subject"):
+        run(f"{command} @wrong.json --strict")
+
+
+def test_a_job_leaves_nothing_in_the_shared_folder(spark, run, sample_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    assert run(f"query --name sites.recommend_sites --data {sample_dir} --report @out")
+    assert set(shared.glob("*/*")) <= before
 
 
 def test_a_ready_made_query_is_printed(run, sample_dir, capsys):

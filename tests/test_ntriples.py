@@ -7,10 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from poiscape.functions.ntriples import TRIPLE_FIELDS
+from poiscape.operators.facts import UnusableFactError
 from poiscape.operators.triples import profile_predicates
 from poiscape.plans import rdf
 from poiscape.plans.rdf_sql import EXACT_GRAPH_PROFILE
+from poiscape.sources import text_files
 from poiscape.sources.ntriples import MalformedLineError, parse_lines, read_ntriples, write_ntriples
+from poiscape.vocabulary import DEFAULT_VOCABULARY as WORDS
 from tests.awkward import BROKEN_LINES, write_tables
 from tests.support import assert_same_rows, frame, run_sql, tuples, write_lines, written_lines
 
@@ -59,6 +62,70 @@ def test_a_folder_is_one_graph_without_its_side_files(spark, tmp_path):
     assert_same_rows(graph.select("file_name"), names)
 
 
+@pytest.mark.parametrize("range_bytes", [7, 16, 1 << 20])
+def test_data_files_that_spark_hides_are_read_too(spark, tmp_path, monkeypatch, range_bytes):
+    monkeypatch.setattr(text_files, "RANGE_BYTES", range_bytes)
+    lines = [f'<s> <p> "{"é" * i}" .' for i in range(12)]
+    names = ["a.nt", "_extra.nt", ".hidden.nt", "deep/er/_x y.nt", "_k=v.nt", "_metadata"]
+    for name in [*names, "_SUCCESS", "_temporary/a.nt", ".replaced/_old.nt"]:
+        write_lines(tmp_path / name, lines)
+    (tmp_path / "_packed.gz").write_bytes(gzip.compress("\r\n".join(lines).encode("utf-8-sig")))
+    (tmp_path / "_empty.nt").touch()
+
+    graph = read_ntriples(spark, str(tmp_path), strict=True, with_file_name=True)
+    files = [name.split("/")[-1] for name in [*names, "_packed.gz"]]
+    expected = [(name, "é" * i) for name in files for i in range(12)]
+    assert_same_rows(graph.select("file_name", "object"), expected)
+    assert read_ntriples(spark, str(tmp_path / "_extra.nt")).count() == 12
+
+
+def test_thousands_of_archived_files_keep_their_names_and_lines(spark, tmp_path):
+    lines = [(i, f"{i % 2_000}.nt", f"<{i}> <p> <o> .") for i in range(5_000)]
+    graph = rdf.read_ntriples_dir(spark, write_tables(tmp_path, {"poi_lines": lines}))
+    assert_same_rows(graph.select("file_name", "subject"), [(name, str(i)) for i, name, _ in lines])
+
+
+def test_unusable_facts_are_set_aside_or_stop_the_load(spark, tmp_path):
+    poi, node, visit = WORDS.poi_prefix, WORDS.node_prefix, "http://track.example/user/u/visit/1"
+    tables = {
+        "poi_lines": [
+            (f"{poi}1/geometry", WORDS.geometry.upper(), '"POINT(1 2)"', None),
+            (f"{poi}1/geometry", WORDS.geometry, '"POINT(1 91)"', "location bad_object"),
+            (f"{poi}x/geometry", WORDS.geometry, '"none"', "location bad_subject"),
+            (f"{poi}1", WORDS.category, f'"{WORDS.term_prefix}1"', "category link bad_object"),
+            (f"{WORDS.term_prefix}1", WORDS.term_label, "<iri>", "term label bad_object"),
+            (f"{poi}1", WORDS.rating + "Count", '"many"', "rating bad_object"),
+        ],
+        "review_lines": [
+            ("other", WORDS.review_category, '"Bar"', "review category bad_subject"),
+            ("other", WORDS.geometry, '"none"', None),
+        ],
+        "map_lines": [
+            (f"{node}1", WORDS.geometry, '"POINT(1 2)"', "node location bad_subject"),
+            (f"{node}1", WORDS.amenity, "_:b", "amenity bad_object"),
+            (f"{WORDS.way_prefix}1/geom", WORDS.geometry, '"LINESTRING"', None),
+        ],
+        "visit_lines": [
+            (visit, WORDS.visit_latitude, '"95"', None),
+            (visit, WORDS.visit_longitude, '"1e999"', "visit position bad_object"),
+            (visit, WORDS.visit_end, '"2023-02-29T00:00:00"', "visit time bad_object"),
+        ],
+    }
+    lines = {
+        name: [(i, "a.nt", "<{}> <{}> {} .".format(*row)) for i, row in enumerate(rows)]
+        for name, rows in tables.items()
+    }
+    data_dir, quarantine = write_tables(tmp_path, lines), str(tmp_path / "bad")
+    faults = rdf.validate_facts(spark, data_dir, quarantine_path=quarantine)
+    assert_same_rows(
+        faults.selectExpr("source", "line_id", "concat_ws(' ', fact, reason)"),
+        [(name, i, row[3]) for name in tables for i, row in enumerate(tables[name]) if row[3]],
+    )
+    assert_same_rows(spark.read.parquet(quarantine), tuples(faults))
+    with pytest.raises(UnusableFactError, match="line_id"):
+        rdf.validate_facts(spark, data_dir, strict=True)
+
+
 def test_strict_mode_names_the_file_whichever_it_is(spark, tmp_path):
     write_lines(tmp_path / "first.nt", ["<s> <p> <o> ."])
     write_lines(tmp_path / "second.nt", ["<s> <p> <o> .", "<s> <p> ."])

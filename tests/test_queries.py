@@ -9,12 +9,12 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from poiscape.plans import clustering, mobility, rdf
+from poiscape.plans import clustering, clusters, mobility, rdf, sites
 from tests.awkward import write_tables
 from tests.support import assert_same_rows, everything_crowded, run_sql
 from tests.twins import TWINS
 
-OPEN_ENDED = [
+WITHOUT_SQL = [
     rdf.approx_graph_profile,
     mobility.approx_dwell_quantiles,
     clustering.category_word_vectors,
@@ -23,7 +23,12 @@ OPEN_ENDED = [
     clustering.kmeans_vectors,
     clustering.kmeans_choose_k,
     clustering.pic_pair_graph,
+    clustering.kmeans_pair_graph,
     clustering.compare_clusterings,
+    clustering.cluster_dumps_to_csv,
+    clusters.venue_silhouettes,
+    rdf.validate_facts,
+    sites.advise_sites_from_dumps,
 ]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -112,6 +117,6 @@ class TestEmptyTables:
     def test_matches_sql(self, query, on_empty, empty_dir):
         assert_same_rows(on_empty[query].result(), run_sql(empty_dir, TWINS[query]))
 
-    @for_each(OPEN_ENDED)
+    @for_each(WITHOUT_SQL)
     def test_gives_no_rows(self, query, on_empty):
         assert on_empty[query].result().num_rows == 0
