@@ -104,7 +104,7 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
     held = suspects.select("key", F.explode(F.array_distinct(rule.shingles())).alias("shingle"))
     held = held.join(hinted.select("hash"), F.xxhash64("shingle") == F.col("hash"), "left_semi")
     wanted = candidates.join(index.select("item", "size", "shingle"), "item")
-    shared = wanted.join(held, ["key", "shingle"], "left_semi")
+    shared = wanted.join(held.distinct(), ["key", "shingle"], "left_semi")
     shared = shared.groupBy("key", "item", "size").count()
     return shared.where(F.col("count") >= rule.needed(F.col("size"))).select(
         "key", "item", (F.col("count") / F.col("size")).alias("containment")

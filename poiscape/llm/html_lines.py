@@ -32,19 +32,20 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 class Line(NamedTuple):
     """The text of one block, with references decoded and white space collapsed.
 
-    ``depth`` is 2 inside an article, 1 inside the main region only, and otherwise 0.
+    ``depth`` is 2 inside an article, 1 inside the main region only, and otherwise 0. ``furniture``
+    counts the enclosing elements that mark menus, adverts, comments and the like.
     """
 
     text: str
     depth: int
-    is_furniture: bool
+    furniture: int
     is_prose: bool
 
 
 class _Element(NamedTuple):
     tag: str = ""
     depth: int = 0
-    is_furniture: bool = False
+    furniture: int = 0
     is_prose: bool = False
     is_link: bool = False
     is_hidden: bool = False
@@ -95,9 +96,9 @@ class _LineReader(HTMLParser):
         text = " ".join("".join(data for data, _ in self._pieces).split())
         self._pieces.clear()
         if text:
-            is_furniture = all(element.is_furniture for element in holders)
+            furniture = min(element.furniture for element in holders)
             is_prose = any(element.is_prose and not element.is_link for element in holders)
-            self.lines.append(Line(text, holders[0].depth, is_furniture, is_prose))
+            self.lines.append(Line(text, holders[0].depth, furniture, is_prose))
 
     def _close(self, tag: str) -> None:
         """Close the innermost open element of this name, if any, and all that is open inside it."""
@@ -113,12 +114,12 @@ def _inside(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _E
     is_article = landmark == "article" or attributes.get("itemprop") == "articleBody"
     depth = 2 if is_article else int(landmark == "main")
     is_page = tag in ("html", "body") or depth == 1
-    by_name = not is_page and not _FURNITURE_NAMES.isdisjoint(names)
+    by_name = not _FURNITURE_NAMES.isdisjoint(names)
     by_tag = tag in _FURNITURE and not (tag == "header" and parent.depth == 2)
     return _Element(
         tag,
         max(parent.depth, depth),
-        by_name or by_tag or (parent.is_furniture and not is_page),
+        0 if is_page else parent.furniture + (by_name or by_tag),
         tag in _PROSE or is_article or (parent.is_prose and tag not in _BLOCKS),
         parent.is_link or tag == "a",
         parent.is_hidden or tag in _INVISIBLE or tag in _CONTROLS or "hidden" in attributes,

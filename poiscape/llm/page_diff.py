@@ -129,12 +129,21 @@ def _hashes(lines: Sequence[Line]) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(line.text.encode()) for line in lines), "<u8")
 
 
+def _plausible(lines: Sequence[Line]) -> np.ndarray:
+    """The lines that the markup allows as main text: those of the best-marked region.
+
+    An article inside furniture counts if there is nothing else, as when a form wraps a whole page.
+    """
+    standing = [(-line.furniture, line.depth) for line in lines]
+    best = max((each for each in standing if each[0] == 0 or each[1] > 0), default=None)
+    return np.array([each == best for each in standing], bool)
+
+
 def _main_text(
     page: bytes, path: str, neighbours: list[dict], copy_share: float
 ) -> tuple[str, int]:
     lines = text_lines(zstandard.decompress(page).decode())
-    deepest = max((line.depth for line in lines if not line.is_furniture), default=0)
-    plausible = np.array([line.depth == deepest and not line.is_furniture for line in lines], bool)
+    plausible = _plausible(lines)
     vouched_for = np.array([line.depth > 0 and line.is_prose for line in lines], bool) & plausible
     sizes = np.array([len(line.text) for line in lines]) * plausible
 

@@ -79,7 +79,8 @@ def test_markup_removes_what_changes_and_protects_shared_paragraphs(spark):
             </article><aside>More {n}</aside>"""
 
     rows = [(n, f"http://a.example/{n}", page(n)) for n in (1, 2)]
-    expected = [(n, f"Title {n}\nBoth say this.\nStory {n} link") for n in (1, 2)]
+    rows.append((3, "http://a.example/3", f"<form>{page(3).replace('body', 'div')}</form>"))
+    expected = [(n, f"Title {n}\nBoth say this.\nStory {n} link") for n in (1, 2, 3)]
     assert_same_rows(extracted(spark, rows), expected)
 
 

@@ -52,7 +52,7 @@ def test_odd_rows_come_back_by_key_and_as_one_stream(
     assert Counter((row.doc_id, *row.ids) for row in found) == wanted
     assert [row.doc_id for row in found[3:]] == sorted(i for i, _ in rows if i is not None)
     assert [row.start for row in found[1:]] == list(accumulate(len(row.ids) for row in found[:-1]))
-    stream = [np.fromfile(path, store.dtype) for path in sorted(folder.glob("payload/*"))]
+    stream = [np.fromfile(path, store.dtype) for path in sorted(folder.glob("payload/*.bin"))]
     assert np.concatenate(stream).tolist() == [each for row in found for each in row.ids]
     assert all(store.get(row.doc_id, row["copy"]).tolist() == row.ids for row in found)
 
