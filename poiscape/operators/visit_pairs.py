@@ -41,6 +41,7 @@ def count_pairs(
     per: Sequence[str] = _PER_USER,
     weight: Column | int = 1,
     involving: Column | None = None,
+    heavy_users: DataFrame | None = None,
 ) -> DataFrame:
     """Count the pairs on each route without listing them.
 
@@ -51,8 +52,9 @@ def count_pairs(
 
     A row of ``visits`` stands for ``weight`` visits, and is read more than once. With
     ``involving``, only pairs in which at least one visit meets that condition are counted.
+    ``heavy_users`` saves a pass for a caller that has profiled the users already.
     """
-    events = _with_is_busy(visits, per).select(
+    events = _with_is_busy(visits, per, heavy_users or _heavy_users(visits, per)).select(
         *per, "is_busy", "lat", "lon", _events(F.lit(weight), involving)
     )
     timelines = materialize(_timelines(events, per))
@@ -70,15 +72,24 @@ def count_pairs(
     )
 
 
-def _with_is_busy(visits: DataFrame, per: Sequence[str]) -> DataFrame:
+def _heavy_users(visits: DataFrame, per: Sequence[str]) -> DataFrame:
+    """The few users for whom ``is_busy`` or ``has_many_places`` holds, from one pass."""
+    n_places = F.approx_count_distinct(F.xxhash64("lat", "lon"), rsd=0.2)
+    users = visits.groupBy(*per).agg(
+        (F.count("*") > BUSY_VISITS).alias("is_busy"),
+        (n_places > MANY_PLACES).alias("has_many_places"),
+    )
+    return materialize(users.where("is_busy OR has_many_places"))
+
+
+def _with_is_busy(visits: DataFrame, per: Sequence[str], heavy_users: DataFrame) -> DataFrame:
     """Mark the visits of busy users, without shuffling the visits by user.
 
     Users are known by a hash bucket, so at most ``_USER_BUCKETS`` numbers are broadcast. Whoever
     shares a bucket with a busy user is treated as busy too, which changes no result.
     """
     bucket = F.pmod(F.xxhash64(*per), _USER_BUCKETS).alias("bucket")
-    busy = visits.groupBy(*per).count().where(F.col("count") > BUSY_VISITS)
-    buckets = materialize(busy.select(bucket, F.lit(True).alias("is_busy")).distinct())
+    buckets = heavy_users.where("is_busy").select(bucket, "is_busy").distinct()
     marked = visits.select("*", bucket).join(F.broadcast(buckets), "bucket", "left")
     return marked.fillna({"is_busy": False})
 
@@ -162,13 +173,14 @@ def repeatable_pairs(
     A route between two positions that are each visited once has at most one pair. Leaving those
     out keeps a long raw GPS track, whose positions never repeat, from being paired with itself.
     """
-    n_places = F.approx_count_distinct(F.xxhash64("lat", "lon"), rsd=0.2).alias("n_places")
-    if visits.groupBy("user_id").agg(n_places).where(F.col("n_places") > MANY_PLACES).isEmpty():
-        return count_pairs(visits, max_metres, per=per)
+    users = _heavy_users(visits, per)
+    if users.where("has_many_places").isEmpty():
+        return count_pairs(visits, max_metres, per=per, heavy_users=users)
     place = [name for name in (*per, "lat", "lon") if name != "user_id"]
     repeated = visits.groupBy(*place).count().where(F.col("count") > 1)
     marked = materialize(lookup(visits, repeated, place, "left"))
-    return count_pairs(marked, max_metres, per=per, involving=F.col("count").isNotNull())
+    is_repeated = F.col("count").isNotNull()
+    return count_pairs(marked, max_metres, per=per, involving=is_repeated, heavy_users=users)
 
 
 def routes_per_user(pairs: DataFrame) -> DataFrame:

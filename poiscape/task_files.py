@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 import re
 import uuid
 from collections.abc import Iterator
@@ -14,7 +13,7 @@ from pyarrow import fs
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """Hadoop writes local paths as ``file:/a b``, with one slash and without escapes."""
-    if path.startswith(("file:", "/")):
+    if path.startswith("file:") or "://" not in path:
         return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", path)
     return fs.FileSystem.from_uri(path)
 
@@ -23,14 +22,11 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 def create_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only once it is complete, so a task can be run again.
 
-    A lost task leaves at most a hidden file in the sibling folder ``.<folder>.unfinished``.
+    A lost task leaves at most a file in the subfolder ``.unfinished``, which no reader sees.
     """
     files, folder = _locate(folder)
-    parent, own_name = posixpath.split(folder.rstrip("/"))
-    unfinished = f"{parent}/.{own_name}.unfinished"
-    for needed in (folder, unfinished):
-        files.create_dir(needed)
-    draft = f"{unfinished}/{uuid.uuid4().hex}"
+    files.create_dir(f"{folder}/.unfinished")
+    draft = f"{folder}/.unfinished/{uuid.uuid4().hex}"
     with files.open_output_stream(draft, compression=None) as stream:
         yield stream
     files.move(draft, f"{folder}/{name}")
