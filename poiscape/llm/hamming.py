@@ -28,6 +28,8 @@ TILE_SIDE = 1_024
 PROBE_COST = 50
 
 _BITS = 64
+# A fingerprint turns into dozens of probes, so a task gets far fewer than a file split holds.
+_PRINTS_PER_TASK = 100_000
 # Candidate counts are estimated from exact histograms of slices of at most this many bits.
 _SLICE_BITS = 11
 
@@ -39,7 +41,9 @@ def spanning_links(prints: DataFrame, max_distance: int) -> DataFrame:
     but a task reports only a spanning forest, so that a dense group does not yield all its pairs.
     """
     plan = SearchPlan.fit(prints, max_distance)
-    entries = prints.mapInArrow(plan.entries, "bucket long, fingerprint long, is_probe boolean")
+    cores = prints.sparkSession.sparkContext.defaultParallelism
+    dealt = prints.repartition(max(cores, plan.n_prints // _PRINTS_PER_TASK), "fingerprint")
+    entries = dealt.mapInArrow(plan.entries, "bucket long, fingerprint long, is_probe boolean")
     tiles = _tiled(entries).repartition(shuffle_partitions(prints), "tile")
 
     def verify(batches: Batches) -> Batches:

@@ -19,7 +19,7 @@ from poiscape.llm.batches import Batches, text_blocks
 from poiscape.llm.columns import KEY, keyed_rows, keyed_texts
 from poiscape.llm.hamming import spanning_links
 from poiscape.operators.graphs import connected_components
-from poiscape.operators.skew import lookup, spread, top_k
+from poiscape.operators.skew import lookup, top_k
 from poiscape.workspace import staged
 
 SHINGLE_WORDS = 4
@@ -71,7 +71,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
             yield pa.record_batch({"key": block["key"], "fingerprint": values})
 
     prints = staged(keyed_texts(docs).mapInArrow(fingerprints, f"key {KEY}, fingerprint long"))
-    distinct = spread(staged(prints.select("fingerprint").distinct()))
+    distinct = staged(prints.select("fingerprint").distinct())
     linked = connected_components(staged(spanning_links(distinct, max_distance)))
     members = prints.join(linked, F.col("fingerprint") == F.col("vertex"), "left")
     group = F.coalesce("component", "fingerprint").alias("group")
