@@ -7,4 +7,6 @@ Operators take a DataFrame with ``doc_id`` and ``text``. Unless a docstring says
 * an empty table gives an empty result with the usual columns;
 * texts of any length are processed whole;
 * reports ignore all other columns, and filters return them unchanged, whatever their names.
+
+Most operators read their input more than once, so store it first if it is costly to compute.
 """

@@ -54,7 +54,9 @@ def spanning_links(prints: DataFrame, max_distance: int) -> DataFrame:
                 vertices, roots = merge_edges(np.stack([probes[near], members[near]]))
                 yield pa.record_batch({"src": vertices, "dst": roots}).filter(vertices != roots)
 
-    return tiles.sortWithinPartitions("tile").mapInArrow(verify, "src long, dst long").distinct()
+    # In a fixed order, a task that is run again reports the same forest.
+    ordered = tiles.sortWithinPartitions("tile", "fingerprint", "is_probe")
+    return ordered.mapInArrow(verify, "src long, dst long").distinct()
 
 
 @dataclass(frozen=True)
