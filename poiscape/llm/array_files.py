@@ -55,7 +55,7 @@ def pack(columns: np.ndarray) -> bytes:
     """
     width = max(1, (int(columns.max(initial=0)).bit_length() + 7) // 8)
     compressor = zstandard.ZstdCompressor(level=1).compressobj(columns.size * width)
-    parts = [bytes([len(columns), width])]
+    parts = [bytes([len(columns), width, ord(columns.dtype.char)])]
     for column in columns:
         for byte in range(width):
             parts.append(compressor.compress((column >> 8 * byte).astype(np.uint8)))
@@ -65,9 +65,9 @@ def pack(columns: np.ndarray) -> bytes:
 
 def unpack(packed: bytes) -> np.ndarray:
     """The inverse of :func:`pack`."""
-    n_columns, width = packed[:2]
-    planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(n_columns, width, -1)
-    columns = planes[:, -1].astype(np.int64)
+    n_columns, width, type_code = packed[:3]
+    planes = np.frombuffer(zstandard.decompress(packed[3:]), np.uint8).reshape(n_columns, width, -1)
+    columns = planes[:, -1].astype(chr(type_code))
     for byte in reversed(range(width - 1)):
         columns <<= 8
         columns |= planes[:, byte]

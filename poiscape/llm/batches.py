@@ -38,6 +38,8 @@ def text_blocks(batches: Batches, column: str = "text") -> Batches:
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy()
         yield from runs(batch, bounds_of(sizes)[:-1] // BLOCK_BYTES)
+    # The worker goes on to other tasks, whose NumPy arrays cannot use what Arrow holds back.
+    pa.default_memory_pool().release_unused()
 
 
 def runs(batch: pa.RecordBatch, labels: np.ndarray) -> Batches:

@@ -21,6 +21,7 @@ from dataclasses import asdict, dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from poiscape.operators.skew import shuffle_partitions
 from poiscape.workspace import discard, staged
 
 # There is a shard for every so many training tokens, which bounds the memory of a task.
-SHARD_TOKENS = 1_000_000
+SHARD_TOKENS = 750_000
 
 _ROUTING_WORDS = 2
 _PARCEL = "shard long, grams binary, n long"
@@ -129,7 +130,8 @@ def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
 
     def answer(parcels: pa.Table) -> pa.Table:
         levels = array_files.map_arrays(*model.shard_file(parcels["shard"][0].as_py()))
-        codes = ngram_trie.look_up(levels, _contents(parcels))
+        grams, ranks = _distinct(_contents(parcels))
+        codes = ngram_trie.Trie(levels).look_up(grams).take(ranks, axis=1)
         replies = [pack(codes[:, a:b]) for a, b in pairwise(bounds_of(parcels["n"].to_numpy()))]
         return parcels.select(["block", "shard"]).append_column("codes", [replies])
 
@@ -139,7 +141,7 @@ def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
         received = np.hstack(list(map(unpack, replies.sort_by("shard")["codes"].to_pylist())))
         codes = np.empty_like(received)
         codes[:, _route(grams[:_ROUTING_WORDS], model.n_shards)[0]] = received
-        return _scores(block, codes[:, ranks], unigrams, model)
+        return _scores(block, codes.take(ranks, axis=1), unigrams, model)
 
     requests = corpus.blocks.mapInArrow(ask, f"{_PARCEL}, demand double, block long")
     server = F.pmod(F.xxhash64("block"), F.greatest(F.round("demand").cast("long"), F.lit(1)))
@@ -203,8 +205,8 @@ def _scores(
 
 def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in lexicographic order, and the rank among them of each given one."""
-    keys = np.zeros(grams.shape[1], np.int64)
-    for words in grams:
+    keys, _ = pd.factorize(grams[0], sort=True)
+    for words in grams[1:]:
         radix = int(words.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * radix >= 1 << 63:
             keys = np.unique(keys, return_inverse=True)[1]
@@ -216,11 +218,10 @@ def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _route(words: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order that groups n-grams by a hash of these words, and their shards in it."""
-    hashes = np.zeros(words.shape[1], np.uint64)
-    for column in words:
-        hashes = mix(hashes + column.astype(np.uint64))
-    shards = (hashes % n_shards).astype(np.min_scalar_type(n_shards))
+    """The stable order that groups n-grams by multiply-shift hashing, and their shards in it."""
+    factors = mix(np.arange(len(words))) | 1
+    hashes = sum(column.astype(np.uint64) * factor for column, factor in zip(words, factors))
+    shards = ((hashes >> 32) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
     return order, shards[order].astype(np.int64)
 

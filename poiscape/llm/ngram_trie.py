@@ -24,6 +24,10 @@ _FLOOR_BITS = 48
 _ONE, _SMALLEST, _ZERO = 0, 254, 255
 PROBABILITIES = np.append(2.0 ** (-_FLOOR_BITS * (np.arange(_ZERO) / _SMALLEST) ** 2), 0.0)
 
+_ABSENT = -1
+# Few enough for the working arrays to stay in the processor's cache.
+_SEARCHES_AT_ONCE = 32_768
+
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
     """The nearest positions in :data:`PROBABILITIES` of values in (0, 1]."""
@@ -69,23 +73,42 @@ def build_levels(
     return levels
 
 
-def look_up(levels: Mapping[str, np.ndarray], grams: np.ndarray) -> np.ndarray:
-    """The codes along each n-gram's path, as the rows own 2, backoff 2, own 3, ..., own n.
-
-    A prefix that the trie lacks has no share of its own, and as a context leaves everything.
-    """
-    order, n_grams = grams.shape
-    codes = np.full((2 * order - 3, n_grams), _ONE, np.uint8)
-    codes[::2] = _ZERO
-    present, nodes = np.arange(n_grams), np.zeros(n_grams, np.int64)
-    for n, column in enumerate(grams, start=1):
-        pointers, words = (EliasFano(levels[f"{part} {n}"]) for part in ("pointers", "words"))
-        targets = words[pointers[nodes]] + column[present] + 1
-        at = np.minimum(words.successor(targets), pointers[nodes + 1])
-        found = words[at] == targets
-        present, nodes = present[found], at[found] - 1
-        if n >= 2:
-            codes[2 * n - 4, present] = levels[f"own {n}"][nodes]
-        if 2 <= n < order:
-            codes[2 * n - 3, present] = levels[f"backoff {n}"][nodes]
-    return codes
+class Trie:
+    """Searches the levels of :func:`build_levels` where they lie, as in a mapped file."""
+
+    def __init__(self, levels: Mapping[str, np.ndarray]) -> None:
+        self._levels = levels
+        names = (name for name in levels if name.startswith(("pointers", "words")))
+        self._sequences = {name: EliasFano(levels[name]) for name in names}
+
+    def look_up(self, grams: np.ndarray) -> np.ndarray:
+        """The codes along each n-gram's path, as the rows own 2, backoff 2, own 3, ..., own n.
+
+        A prefix that the trie lacks has no share of its own, and as a context leaves everything.
+        Sorted n-grams are fastest, since they walk through each level from front to back.
+        """
+        slices = np.array_split(grams, grams.shape[1] // _SEARCHES_AT_ONCE + 1, axis=1)
+        return np.hstack([self._codes(some) for some in slices])
+
+    def _codes(self, grams: np.ndarray) -> np.ndarray:
+        order, n_grams = grams.shape
+        codes = np.full((2 * order - 3, n_grams), _ONE, np.uint8)
+        codes[::2] = _ZERO
+        present, nodes = np.arange(n_grams), np.zeros(n_grams, np.int64)
+        for n, column in enumerate(grams, start=1):
+            nodes = self._successors(n, nodes, column[present])
+            present, nodes = present[nodes != _ABSENT], nodes[nodes != _ABSENT]
+            if n >= 2:
+                codes[2 * n - 4, present] = self._levels[f"own {n}"][nodes]
+            if 2 <= n < order:
+                codes[2 * n - 3, present] = self._levels[f"backoff {n}"][nodes]
+        return codes
+
+    def _successors(self, n: int, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The node of level n for each context and word. Equal neighbours share one search."""
+        is_new = (np.diff(contexts, prepend=-1) != 0) | (np.diff(words, prepend=-1) != 0)
+        contexts, words = contexts[is_new], words[is_new]
+        pointers, level = self._sequences[f"pointers {n}"], self._sequences[f"words {n}"]
+        targets = level[pointers[contexts]] + words + 1
+        at = np.minimum(level.successor(targets), pointers[contexts + 1])
+        return np.where(level[at] == targets, at - 1, _ABSENT)[np.cumsum(is_new) - 1]

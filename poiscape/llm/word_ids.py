@@ -117,6 +117,7 @@ def _one_row(values: pa.Array | np.ndarray) -> pa.Array:
 
 def _translate(block: pa.Table, slots: pa.Table) -> pa.Table:
     tokens = unpack(block["tokens"][0].as_py())
-    ids = np.zeros(tokens.max() + 1, np.int64)
-    ids[slots["slot"].to_numpy()] = slots["id"].to_numpy()
+    known = slots["id"].to_numpy()
+    ids = np.zeros(tokens.max() + 1, np.int32 if known.max(initial=0) < 2**31 else np.int64)
+    ids[slots["slot"].to_numpy()] = known
     return block.set_column(block.column_names.index("tokens"), "tokens", [[pack(ids[tokens])]])
