@@ -4,12 +4,26 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
+# One piece of markup. Whatever is left unclosed runs to the end of the page, as in a browser.
+_MARKUP = re.compile(
+    r"""<(?:
+        !--.*?(?:-->|\Z)
+      | (?P<raw>script|style|title|textarea)(?=[\s>])(?![^>]*/>).*?(?:</(?P=raw)[^>]*>?|\Z)
+      | (?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?
+      | [!?/][^>]*>?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A character number so long that it can only be invalid, and that Python refuses to convert.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,}")
+
 # HTML elements by what they mean for the text.
-_INVISIBLE = {"script", "style", "title", "template", "noscript", "svg", "iframe", "object"}
-_CONTROLS = {"button", "select", "textarea", "datalist", "audio", "video", "canvas"}
+_INVISIBLE = {"template", "noscript", "svg", "iframe", "object"}
+_CONTROLS = {"button", "select", "datalist", "audio", "video", "canvas"}
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 _PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote caption figcaption".split())
@@ -53,65 +67,73 @@ class _Element(NamedTuple):
 
 def text_lines(html: str) -> list[Line]:
     """The non-empty blocks of a page in order. Broken markup is read as far as it goes."""
-    reader = _LineReader()
-    # The parser gives up on marked sections that it does not know; browsers read them as comments.
-    reader.feed(html.replace("<![", "<! ["))
-    # Unlike close(), this ends a last reference without turning a cut-off tag into text.
-    reader.feed(" ")
+    reader, position = _LineReader(), 0
+    for markup in _MARKUP.finditer(html):
+        reader.add_text(html[position : markup.start()])
+        position = markup.end()
+        if markup["end"]:
+            reader.end_tag(markup["tag"].lower())
+        elif markup["tag"]:
+            reader.start_tag(markup["tag"].lower(), markup["attributes"])
+    reader.add_text(html[position:])
     reader.end_line()
     return reader.lines
 
 
-class _LineReader(HTMLParser):
+class _LineReader:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
-        self._pieces: list[tuple[str, _Element]] = []
+        self._pieces: list[str] = []
+        self._holders: list[_Element] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
-        if tag in _VOID:
+        if tag in _VOID or attributes.endswith("/"):
             return
         if tag in _BLOCKS:
             self._close("p")
-        if tag == "a" or (tag in _PROSE - {"blockquote"} and self._open[-1].tag == tag):
+        if tag == "a" or (tag in _PROSE and tag == self._open[-1].tag):
             self._close(tag)
-        self._open.append(_inside(self._open[-1], tag, dict(attrs)))
+        self._open.append(_inside(self._open[-1], tag, attributes))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_hidden:
-            self._pieces.append((data, self._open[-1]))
+    def add_text(self, raw: str) -> None:
+        if raw and not self._open[-1].is_hidden:
+            self._pieces.append(unescape(_ENDLESS_NUMBER.sub("&#xFFFD", raw)))
+            if self._pieces[-1].strip():
+                self._holders.append(self._open[-1])
 
     def end_line(self) -> None:
-        holders = [element for data, element in self._pieces if not data.isspace()]
-        text = " ".join("".join(data for data, _ in self._pieces).split())
-        self._pieces.clear()
-        if text:
-            furniture = min(element.furniture for element in holders)
-            is_prose = any(element.is_prose and not element.is_link for element in holders)
-            self.lines.append(Line(text, holders[0].depth, furniture, is_prose))
+        if self._holders:
+            text = " ".join("".join(self._pieces).split())
+            furniture = min(element.furniture for element in self._holders)
+            is_prose = any(element.is_prose and not element.is_link for element in self._holders)
+            self.lines.append(Line(text, self._holders[0].depth, furniture, is_prose))
+        self._pieces, self._holders = [], []
 
     def _close(self, tag: str) -> None:
         """Close the innermost open element of this name, if any, and all that is open inside it."""
-        still_open = self._open_tags[tag] - 1
-        while self._open_tags[tag] > max(still_open, 0):
-            self._open_tags[self._open.pop().tag] -= 1
+        if self._open_tags[tag]:
+            while (closed := self._open.pop().tag) != tag:
+                self._open_tags[closed] -= 1
+            self._open_tags[tag] -= 1
 
 
-def _inside(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
-    names = re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", labels))
+def _inside(parent: _Element, tag: str, raw_attributes: str) -> _Element:
+    pairs = _ATTRIBUTE.findall(raw_attributes.lower())
+    attributes = {name: value.strip("\"'") for name, value in pairs}
+    labels = " ".join(attributes[name] for name in attributes.keys() & {"class", "id", "role"})
+    names = re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", labels)) if labels else ()
     landmark = attributes.get("role") or tag
-    is_article = landmark == "article" or attributes.get("itemprop") == "articleBody"
+    is_article = landmark == "article" or attributes.get("itemprop") == "articlebody"
     depth = 2 if is_article else int(landmark == "main")
     is_page = tag in ("html", "body") or depth == 1
     by_name = not _FURNITURE_NAMES.isdisjoint(names)

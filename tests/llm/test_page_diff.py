@@ -44,8 +44,9 @@ def test_the_common_subsequence_is_common_and_longest(own, other):
         ('<title>t</title><script>x = "</p>"</script><!-- <p>c</p> -->a<style>p{}</style>', ["a"]),
         ("</div></p>a<![bogus]>b<ul><li>c<li>d</ul><div hidden>e</div><p", ["ab", "c", "d"]),
         ("<div>" * 5_000 + "deep", ["deep"]),
+        ('<A b="> hidden ">x</A> < y<script /> &#' + "9" * 5_000 + ";", ["x < y \ufffd"]),
     ],
-    ids=["blocks", "invisible", "broken", "nested"],
+    ids=["blocks", "invisible", "broken", "nested", "tricky"],
 )
 def test_lines_of_a_page(markup, lines):
     assert [line.text for line in text_lines(markup)] == lines
