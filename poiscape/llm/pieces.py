@@ -30,7 +30,7 @@ _WORD_BREAK = re.compile(f" (?<=[^ {METASPACE}] )(?=.)", re.DOTALL)
 
 
 class PieceCodec:
-    """A task's encoder and decoder. Batches are shared among ``threads`` threads."""
+    """A task's encoder and decoder. Batches are encoded by ``threads`` threads."""
 
     def __init__(self, model_file_content: bytes, threads: int = THREADS) -> None:
         use_threads(threads)
@@ -53,10 +53,8 @@ class PieceCodec:
         return ids
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        decoded = []
-        for some in batched((row.values.to_numpy().tolist() for row in ids), _TEXTS_PER_CALL):
-            decoded += self._tokenizer.decode_batch(list(some))
-        return pa.array(decoded, pa.string())
+        rows = (row.values.to_numpy().tolist() for row in ids)
+        return pa.array(map(self._tokenizer.decode, rows), pa.string())
 
     def _verified(self, batch: Sequence[str]) -> list[list[int]]:
         ids = encode_batch(self._tokenizer, batch)
@@ -98,7 +96,7 @@ def encode_pieces(docs: DataFrame, model_file: str, threads: int = THREADS) -> D
     return texts(docs).mapInArrow(encode, schema)
 
 
-def decode_pieces(encoded: DataFrame, model_file: str, threads: int = THREADS) -> DataFrame:
+def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and ``text`` for rows of ``doc_id`` and ``ids``.
 
     Control ids, null ids and ids outside the vocabulary are skipped. A null list gives no text.
@@ -108,7 +106,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, threads: int = THREADS) -
     def decode(batches: Batches) -> Batches:
         codec = None
         for batch in batches:
-            codec = codec or PieceCodec(content, threads)
+            codec = codec or PieceCodec(content)
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.decode(batch["ids"])})
 
     ids = F.filter(F.coalesce("ids", F.array()).cast("array<int>"), lambda each: each >= 0)
