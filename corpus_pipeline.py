@@ -12,13 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from poiscape.llm.decontamination import Containment, drop_contaminated
-from poiscape.llm.pieces import encode_pieces
+from poiscape.llm.pieces import PIECE_MODEL, encode_pieces
 from poiscape.llm.quality import keep_good_documents
-from poiscape.llm.queries import PIECE_MODEL
-from poiscape.llm.randomness import fit_randomness, labelled_samples
-from poiscape.llm.secret_scan import redact_secrets
+from poiscape.llm.secret_scan import fit_randomness, labelled_samples, redact_secrets
 from poiscape.llm.simhash import drop_near_duplicates
-from poiscape.sources.tables import table_path
 from poiscape.workspace import discard, staged
 
 
@@ -34,7 +31,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of ``benchmark``. Null and empty texts stay."""
-    items = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return drop_contaminated(docs, items, Containment(shingle_words=5, threshold=0.8))
 
 
@@ -60,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs, written = spark.read.parquet(table_path(sf_dir, "documents")), []
+    docs, written = spark.read.parquet(f"{sf_dir}/documents.parquet"), []
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
         discard(*written)

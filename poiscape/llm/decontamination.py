@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from poiscape.llm.columns import bind, find_all, keyed_rows, row_key, shingles, text_of
@@ -27,6 +27,13 @@ BROADCAST_SHINGLES = 1_000_000
 STOCK_PHRASE_ITEMS = 16
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds 80% or more of the five-word shingles of a benchmark item."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return contamination_report(docs, items)
+
+
 @dataclass(frozen=True)
 class Containment:
     """What counts as a leak, and the greatest chance that the search overlooks a given one."""
@@ -96,7 +103,7 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
 
     signature = _document_signature(rule, fewest_shared or 1)
     meetings = docs.select("key", F.explode(signature).alias("hash")).join(
-        hinted.where("in_signature").select("hash", "item"), "hash"
+        hinted.where(F.col("in_signature")).select("hash", "item"), "hash"
     )
     candidates = as_table(meetings.select("key", "item").distinct())
 
@@ -159,3 +166,36 @@ def _document_signature(rule: Containment, shared: int) -> Column:
         return F.slice(ordered, 1, F.ceil(share * _partition_bound(F.size(ordered))).cast("int"))
 
     return bind(F.sort_array(hashes), least)
+
+
+# What benchmark_leaks returns, by brute force in DuckDB SQL.
+BENCHMARK_LEAKS_SQL = r"""
+WITH docs AS (SELECT row_number() OVER () AS row_id, doc_id, text FROM documents),
+sets AS (
+    SELECT DISTINCT row_id,
+           [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
+               AS shingles
+    FROM (
+        SELECT row_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
+        FROM (SELECT row_id, text FROM docs UNION ALL SELECT NULL, text FROM benchmark)
+    )
+    WHERE len(words) > 0
+),
+held AS (SELECT row_id, unnest(list_distinct(shingles)) AS shingle FROM sets WHERE row_id NOTNULL),
+items AS (
+    SELECT item, len(shingles) AS size, unnest(shingles) AS shingle
+    FROM (
+        SELECT row_number() OVER () AS item, list_distinct(shingles) AS shingles
+        FROM sets WHERE row_id ISNULL
+    )
+),
+leaks AS (
+    SELECT row_id, count(*) / size AS containment
+    FROM held JOIN items USING (shingle)
+    GROUP BY row_id, item, size HAVING 5 * count(*) >= 4 * size
+)
+SELECT doc_id, count(containment) > 0 AS contaminated, count(containment) AS n_items,
+       coalesce(max(containment), 0) AS containment
+FROM docs LEFT JOIN leaks USING (row_id)
+GROUP BY row_id, doc_id
+"""

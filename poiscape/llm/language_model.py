@@ -11,28 +11,55 @@ Probabilities are interpolated. With N training tokens of V kinds:
     p(w | h) = (max(c(h w) - discount, 0) + discount kinds(h) p(w | shorter h)) / c(h)
 
 The Dirichlet prior for one-word contexts needs no statistic that is spread over the shards.
+
+Tokens are the words of a text, split at ASCII white space and with A-Z in lower case, and then one
+end token. Ids run from 1 in order of falling frequency; 0 stands for every unknown word.
+
+Level n of a shard (Pibiri and Venturini 2017) lists the n-grams in lexicographic order, so the
+successors of a context are neighbours:
+
+* ``pointers n`` says where the successors of each node of level n - 1 begin;
+* ``words n`` holds their last words, each added to the value that precedes its context's range,
+  which makes the whole level one rising sequence;
+* ``own n`` and ``backoff n`` are one byte per node: the n-gram's own share of its context's
+  probability, and the share that the node, as a context, leaves to the shorter context.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscape.filesystem import FileSystem
-from poiscape.llm import array_files, ngram_trie
+from poiscape.llm import array_files
 from poiscape.llm.array_files import pack, unpack
-from poiscape.llm.batches import Batches, bounds_of, mix, ranges, run_starts
-from poiscape.llm.word_ids import EncodedCorpus, WordCounts
-from poiscape.operators.skew import shuffle_partitions
-from poiscape.workspace import discard, staged
+from poiscape.llm.batches import (
+    Batches,
+    bounds_of,
+    mix,
+    ranges,
+    run_starts,
+    split_words,
+    text_blocks,
+)
+from poiscape.llm.columns import text_of
+from poiscape.operators.skew import numbered, shuffle_partitions
+from poiscape.workspace import discard, scratch_path, staged
+
+# No word is empty, so the end token cannot be mistaken for one.
+END_TOKEN = ""
+
+_BLOCK = "doc_ids array<long>, held_out array<boolean>, lengths array<long>, tokens binary"
 
 # There is a shard for every so many training tokens, which bounds the memory of a task.
 SHARD_TOKENS = 750_000
@@ -44,6 +71,123 @@ _SCORES = (
     "base_score double, score double"
 )
 
+# Probabilities from 1 down to 2^-48, spaced most finely at the top, and then zero. The grid is
+# fixed, so that scores do not depend on how a model is sharded.
+_FLOOR_BITS = 48
+_ONE, _SMALLEST, _ZERO = 0, 254, 255
+PROBABILITIES = np.append(2.0 ** (-_FLOOR_BITS * (np.arange(_ZERO) / _SMALLEST) ** 2), 0.0)
+
+_ABSENT = -1
+# Few enough for the working arrays to stay in the processor's cache.
+_SEARCHES_AT_ONCE = 32_768
+
+_HEADER_WORDS = 3
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a trigram model of four fifths of the corpus."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    corpus = encode_corpus(docs, held_out)
+    return score_corpus(corpus, train_model(corpus, scratch_path(spark, "language-model")))
+
+
+@dataclass(frozen=True)
+class EncodedCorpus:
+    """Stored ``blocks`` of about a million tokens, and the ``vocabulary`` (word, id, count)."""
+
+    blocks: DataFrame
+    vocabulary: DataFrame
+
+
+@dataclass(frozen=True)
+class WordCounts:
+    """The count of every id, as the first id of each distinct count.
+
+    N tokens have fewer than sqrt(2N) distinct counts, so this fits any task at any corpus size.
+    """
+
+    first_ids: np.ndarray
+    counts: np.ndarray
+    n_words: int
+    n_tokens: int
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame) -> WordCounts:
+        steps = vocabulary.groupBy("count").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+        steps = steps.toArrow().sort_by("first")
+        first, count, n = (steps[name].to_numpy() for name in ("first", "count", "n"))
+        return cls(np.append(0, first), np.append(0, count), int(n.sum()), int(count @ n))
+
+    def __getitem__(self, ids: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
+
+
+def encode_corpus(
+    docs: DataFrame, held_out: Column | bool = False, vocabulary: DataFrame | None = None
+) -> EncodedCorpus:
+    """Encode all rows, with the given vocabulary or that of the rows that are not ``held_out``.
+
+    Each block sends only its distinct words to the vocabulary, so a frequent word costs one row
+    per block. A null in ``held_out`` counts as false, and a null text is just the end token.
+    """
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        text_of().alias("text"),
+        F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out"),
+    )
+    local = rows.mapInArrow(_tokenise, f"{_BLOCK}, words array<string>, counts array<long>")
+    local = staged(local.withColumn("block", F.monotonically_increasing_id()))
+    if vocabulary is None:
+        vocabulary = _ranked_words(local)
+
+    slots = local.select("block", F.posexplode("words").alias("slot", "word"))
+    slots = staged(slots.join(vocabulary, "word").select("block", "slot", "id"))
+    paired = local.drop("words", "counts").groupBy("block").cogroup(slots.groupBy("block"))
+    blocks = staged(paired.applyInArrow(_translate, f"{_BLOCK}, block long"))
+    discard(local, slots)
+    return EncodedCorpus(blocks, vocabulary)
+
+
+def _ranked_words(local: DataFrame) -> DataFrame:
+    uses = local.select(F.inline(F.arrays_zip("words", "counts"))).where(F.col("counts") > 0)
+    totals = uses.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
+    totals = staged(totals)
+    ranked = numbered(totals.withColumn("rarity", -F.col("count")), ["rarity", "word"])
+    discard(totals)
+    return staged(ranked.select("word", (F.col("position") + 1).alias("id"), "count"))
+
+
+def _tokenise(batches: Batches) -> Batches:
+    """One row per block, whose tokens are slots in the block's own list of words."""
+    for block in text_blocks(batches):
+        distinct, codes, bounds = split_words(pc.ascii_lower(block["text"]))
+        tokens, lengths = np.insert(codes, bounds[1:], len(distinct)), np.diff(bounds) + 1
+        trains = ~block["held_out"].to_numpy(zero_copy_only=False).repeat(lengths)
+        words = pa.concat_arrays([distinct, pa.array([END_TOKEN], distinct.type)])
+        yield pa.record_batch(
+            {
+                "doc_ids": _one_row(block["doc_id"]),
+                "held_out": _one_row(block["held_out"]),
+                "lengths": _one_row(lengths),
+                "tokens": [pack(tokens[np.newaxis])],
+                "words": _one_row(words),
+                "counts": _one_row(np.bincount(tokens[trains], minlength=len(words))),
+            }
+        )
+
+
+def _one_row(values: pa.Array | np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def _translate(block: pa.Table, slots: pa.Table) -> pa.Table:
+    tokens = unpack(block["tokens"][0].as_py())
+    known = slots["id"].to_numpy()
+    ids = np.zeros(tokens.max() + 1, np.int32 if known.max(initial=0) < 2**31 else np.int64)
+    ids[slots["slot"].to_numpy()] = known
+    return block.set_column(block.column_names.index("tokens"), "tokens", [[pack(ids[tokens])]])
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -92,7 +236,7 @@ def train_model(
 
     def write_shard(parcels: pa.Table) -> pa.Table:
         shard, totals = parcels["shard"][0].as_py(), _summed(parcels)
-        levels = ngram_trie.build_levels(
+        levels = build_levels(
             totals[:-1], totals[-1], lambda words: unigrams[words] + prior, discount
         )
         array_files.write_arrays(*model.shard_file(shard), levels)
@@ -131,7 +275,7 @@ def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
     def answer(parcels: pa.Table) -> pa.Table:
         levels = array_files.map_arrays(*model.shard_file(parcels["shard"][0].as_py()))
         grams, ranks = _distinct(_contents(parcels))
-        codes = ngram_trie.Trie(levels).look_up(grams).take(ranks, axis=1)
+        codes = Trie(levels).look_up(grams).take(ranks, axis=1)
         replies = [pack(codes[:, a:b]) for a, b in pairwise(bounds_of(parcels["n"].to_numpy()))]
         return parcels.select(["block", "shard"]).append_column("codes", [replies])
 
@@ -183,7 +327,7 @@ def _scores(
 ) -> pa.Table:
     counts = unigrams[block.tokens]
     base = (counts + 0.5) / (unigrams.n_tokens + 0.5 * (unigrams.n_words + 1))
-    value = ngram_trie.PROBABILITIES
+    value = PROBABILITIES
     chance = value[codes[0]] + base * model.prior / (np.roll(counts, 1) + model.prior)
     place = ranges(np.zeros_like(block.lengths), block.lengths)
     for back in range(1, model.order - 1):
@@ -252,3 +396,157 @@ def _summed(parcels: pa.Table) -> np.ndarray:
     contents = _contents(parcels)
     grams, ranks = _distinct(contents[:-1])
     return np.vstack([grams, np.bincount(ranks, contents[-1]).astype(np.int64)])
+
+
+def quantise(probabilities: np.ndarray) -> np.ndarray:
+    """The nearest positions in :data:`PROBABILITIES` of values in (0, 1]."""
+    codes = np.rint(_SMALLEST * np.sqrt(-np.log2(probabilities) / _FLOOR_BITS))
+    return np.minimum(codes, _SMALLEST).astype(np.uint8)
+
+
+def build_levels(
+    grams: np.ndarray,
+    counts: np.ndarray,
+    word_totals: Callable[[np.ndarray], np.ndarray],
+    discount: float,
+) -> dict[str, np.ndarray]:
+    """The levels for sorted distinct n-grams, given as the columns of an order x n matrix.
+
+    A shard has all n-grams that begin with one of its bigrams, but only some of those that begin
+    with a given word. So bigram counts are divided by ``word_totals`` of their first word, and
+    longer ones, less ``discount``, by their context's count in the shard.
+    """
+    levels = {}
+    is_first = np.arange(len(counts)) == 0
+    counted = bounds_of(counts)
+    parents, parent_counts = np.zeros(1, np.int64), counted[-1:]
+    for n, column in enumerate(grams, start=1):
+        is_first[1:] |= column[1:] != column[:-1]
+        nodes = np.flatnonzero(is_first)
+        node_counts = np.diff(counted[np.append(nodes, len(counts))])
+        pointers = np.append(bounds_of(is_first)[parents], len(nodes))
+        fanout = np.diff(pointers)
+
+        gaps = np.diff(column[nodes], prepend=0)
+        eldest = pointers[:-1][fanout > 0]
+        gaps[eldest] = column[nodes[eldest]] + 1
+        levels[f"pointers {n}"] = EliasFano.encode(pointers)
+        levels[f"words {n}"] = EliasFano.encode(bounds_of(gaps))
+
+        if n == 2:
+            levels["own 2"] = quantise(node_counts / word_totals(grams[0, nodes]))
+        elif n > 2:
+            levels[f"own {n}"] = quantise((node_counts - discount) / parent_counts.repeat(fanout))
+            levels[f"backoff {n - 1}"] = quantise(discount * fanout / parent_counts)
+        parents, parent_counts = nodes, node_counts
+    return levels
+
+
+class Trie:
+    """Searches the levels of :func:`build_levels` where they lie, as in a mapped file."""
+
+    def __init__(self, levels: Mapping[str, np.ndarray]) -> None:
+        self._levels = levels
+        names = (name for name in levels if name.startswith(("pointers", "words")))
+        self._sequences = {name: EliasFano(levels[name]) for name in names}
+
+    def look_up(self, grams: np.ndarray) -> np.ndarray:
+        """The codes along each n-gram's path, as the rows own 2, backoff 2, own 3, ..., own n.
+
+        A prefix that the trie lacks has no share of its own, and as a context leaves everything.
+        Sorted n-grams are fastest, since they walk through each level from front to back.
+        """
+        slices = np.array_split(grams, grams.shape[1] // _SEARCHES_AT_ONCE + 1, axis=1)
+        return np.hstack([self._codes(some) for some in slices])
+
+    def _codes(self, grams: np.ndarray) -> np.ndarray:
+        order, n_grams = grams.shape
+        codes = np.full((2 * order - 3, n_grams), _ONE, np.uint8)
+        codes[::2] = _ZERO
+        present, nodes = np.arange(n_grams), np.zeros(n_grams, np.int64)
+        for n, column in enumerate(grams, start=1):
+            nodes = self._successors(n, nodes, column[present])
+            present, nodes = present[nodes != _ABSENT], nodes[nodes != _ABSENT]
+            if n >= 2:
+                codes[2 * n - 4, present] = self._levels[f"own {n}"][nodes]
+            if 2 <= n < order:
+                codes[2 * n - 3, present] = self._levels[f"backoff {n}"][nodes]
+        return codes
+
+    def _successors(self, n: int, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The node of level n for each context and word. Equal neighbours share one search."""
+        is_new = (np.diff(contexts, prepend=-1) != 0) | (np.diff(words, prepend=-1) != 0)
+        contexts, words = contexts[is_new], words[is_new]
+        pointers, level = self._sequences[f"pointers {n}"], self._sequences[f"words {n}"]
+        targets = level[pointers[contexts]] + words + 1
+        at = np.minimum(level.successor(targets), pointers[contexts + 1])
+        return np.where(level[at] == targets, at - 1, _ABSENT)[np.cumsum(is_new) - 1]
+
+
+class EliasFano:
+    """Random access and successor search, for many queries at once, on the coded words.
+
+    The low bits of the values are stored side by side and read in place. Their high parts are
+    stored as gaps in unary, over which a select directory is built on first use.
+    """
+
+    def __init__(self, coded: np.ndarray) -> None:
+        self._length, self._low_bits, low_words = map(int, coded[:_HEADER_WORDS])
+        self._lows = coded[_HEADER_WORDS : _HEADER_WORDS + low_words]
+        self._unary = coded[_HEADER_WORDS + low_words :].view(np.uint8)
+
+    @staticmethod
+    def encode(values: np.ndarray) -> np.ndarray:
+        """Code one or more non-negative, non-decreasing integers as 64-bit words."""
+        length, largest = len(values), int(values[-1])
+        low_bits = max((largest // length).bit_length() - 1, 0)
+
+        low = (values & (1 << low_bits) - 1).astype(np.uint64)
+        word, shift = _bit_address(np.arange(length) * low_bits)
+        lows = np.zeros(word[-1] + 2, np.uint64)
+        np.add.at(lows, word, low << shift)
+        np.add.at(lows, word + 1, low >> 1 >> 63 - shift)
+
+        unary = np.zeros(64 * ((length + (largest >> low_bits) + 1) // 64 + 1), bool)
+        unary[(values >> low_bits) + np.arange(length)] = True
+        header = np.array([length, low_bits, len(lows)], np.uint64)
+        return np.concatenate([header, lows, np.packbits(unary).view(np.uint64)])
+
+    def __len__(self) -> int:
+        return self._length
+
+    def __getitem__(self, positions: np.ndarray) -> np.ndarray:
+        return (self._ones[positions] - positions) << self._low_bits | self._low(positions)
+
+    def successor(self, targets: np.ndarray) -> np.ndarray:
+        """The position of the first value that is at least the target, or the length if none is."""
+        bucket = np.minimum(targets >> self._low_bits, len(self._buckets) - 2)
+        first, end = self._buckets[bucket], self._buckets[bucket + 1]
+        wanted = targets & (1 << self._low_bits) - 1
+        searching = np.flatnonzero(first < end)
+        while searching.size:
+            middle = (first[searching] + end[searching]) >> 1
+            below = self._low(middle) < wanted[searching]
+            first[searching[below]] = middle[below] + 1
+            end[searching[~below]] = middle[~below]
+            searching = searching[first[searching] < end[searching]]
+        return first
+
+    @cached_property
+    def _ones(self) -> np.ndarray:
+        return np.flatnonzero(np.unpackbits(self._unary).view(bool))
+
+    @cached_property
+    def _buckets(self) -> np.ndarray:
+        """Where the values of each high part begin. The last bucket is always empty."""
+        zeros = np.flatnonzero(np.unpackbits(~self._unary).view(bool))
+        return np.concatenate([[0], zeros - np.arange(len(zeros))])
+
+    def _low(self, positions: np.ndarray) -> np.ndarray:
+        word, shift = _bit_address(positions * self._low_bits)
+        bits = self._lows[word] >> shift | self._lows[word + 1] << 1 << 63 - shift
+        return bits.view(np.int64) & (1 << self._low_bits) - 1
+
+
+def _bit_address(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return bits >> 6, (bits & 63).view(np.uint64)

@@ -11,25 +11,71 @@ Neighbours come from one range sort of all addresses, so a large host spans many
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Sequence
+from html import unescape
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscape.llm.batches import Batches, text_blocks
 from poiscape.llm.columns import text_of
-from poiscape.llm.html_lines import Line, text_lines
 from poiscape.operators.skew import with_successor
 from poiscape.workspace import discard, staged
 
 # Scheme and user, then the host without "www.", the port, and the path with its query.
 _ADDRESS = r"(?i)^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*([^#]*)"
 
+# One piece of markup. Whatever is left unclosed runs to the end of the page, as in a browser.
+_MARKUP = re.compile(
+    r"""<(?:
+        !--.*?(?:-->|\Z)
+      | (?P<raw>script|style|title|textarea)(?=[\s>])(?![^>]*/>).*?(?:</(?P=raw)[^>]*>?|\Z)
+      | (?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?
+      | [!?/][^>]*>?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A character number so long that it can only be invalid, and that Python refuses to convert.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,}")
+
+# HTML elements by what they mean for the text.
+_INVISIBLE = {"template", "noscript", "svg", "iframe", "object"}
+_CONTROLS = {"button", "select", "datalist", "audio", "video", "canvas"}
+_VOID = set("area base br col embed hr img input link meta source track wbr".split())
+_FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
+_PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote caption figcaption".split())
+_LAYOUT = set("address article body br details div dl figure hr main ol section summary".split())
+_BLOCKS = _FURNITURE | _PROSE | _LAYOUT | {"center", "fieldset", "table", "tr", "ul"}
+
+# ARIA roles, and words in a class or id, that mark what surrounds an article.
+_FURNITURE_NAMES = set(
+    """
+    ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies dialog footer masthead menu nav navbar navigation newsletter
+    notice pagination popup promo related replies reply search share sidebar social sponsor
+    sponsored subscribe widget
+    """.split()
+)
+# Class names that describe a wrapper or the topic of a post, as in "has-sidebar" or "tag-cookies".
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its main text, and how many lines went because its neighbour has them too."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    extracted = extract_main_text(pages)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_shared")
+
 
 def extract_main_text(pages: DataFrame, copy_share: float = 0.95) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: id, url, main ``text``, and ``n_shared`` lines.
@@ -157,3 +203,108 @@ def _main_text(
             break
     kept = np.flatnonzero(~template & plausible)
     return "\n".join(lines[index].text for index in kept), int(template.sum())
+
+
+class Line(NamedTuple):
+    """The text of one block, with references decoded and white space collapsed.
+
+    ``depth`` is 2 inside an article, 1 inside the main region only, and otherwise 0. ``furniture``
+    counts the enclosing elements that mark menus, adverts, comments and the like.
+    """
+
+    text: str
+    depth: int
+    furniture: int
+    is_prose: bool
+
+
+class _Element(NamedTuple):
+    tag: str = ""
+    depth: int = 0
+    furniture: int = 0
+    is_prose: bool = False
+    is_link: bool = False
+    is_hidden: bool = False
+
+
+def text_lines(html: str) -> list[Line]:
+    """The non-empty blocks of a page in order. Broken markup is read as far as it goes."""
+    reader, position = _LineReader(), 0
+    for markup in _MARKUP.finditer(html):
+        reader.add_text(html[position : markup.start()])
+        position = markup.end()
+        if markup["end"]:
+            reader.end_tag(markup["tag"].lower())
+        elif markup["tag"]:
+            reader.start_tag(markup["tag"].lower(), markup["attributes"])
+    reader.add_text(html[position:])
+    reader.end_line()
+    return reader.lines
+
+
+class _LineReader:
+    def __init__(self) -> None:
+        self.lines: list[Line] = []
+        self._open = [_Element()]
+        self._open_tags: Counter[str] = Counter()
+        self._pieces: list[str] = []
+        self._holders: list[_Element] = []
+
+    def start_tag(self, tag: str, attributes: str) -> None:
+        if tag in _BLOCKS:
+            self.end_line()
+        if tag in _VOID or attributes.endswith("/"):
+            return
+        if tag in _BLOCKS:
+            self._close("p")
+        if tag == "a" or (tag in _PROSE and tag == self._open[-1].tag):
+            self._close(tag)
+        self._open.append(_inside(self._open[-1], tag, attributes))
+        self._open_tags[tag] += 1
+
+    def end_tag(self, tag: str) -> None:
+        if tag in _BLOCKS:
+            self.end_line()
+        self._close(tag)
+
+    def add_text(self, raw: str) -> None:
+        if raw and not self._open[-1].is_hidden:
+            self._pieces.append(unescape(_ENDLESS_NUMBER.sub("&#xFFFD", raw)))
+            if self._pieces[-1].strip():
+                self._holders.append(self._open[-1])
+
+    def end_line(self) -> None:
+        if self._holders:
+            text = " ".join("".join(self._pieces).split())
+            furniture = min(element.furniture for element in self._holders)
+            is_prose = any(element.is_prose and not element.is_link for element in self._holders)
+            self.lines.append(Line(text, self._holders[0].depth, furniture, is_prose))
+        self._pieces, self._holders = [], []
+
+    def _close(self, tag: str) -> None:
+        """Close the innermost open element of this name, if any, and all that is open inside it."""
+        if self._open_tags[tag]:
+            while (closed := self._open.pop().tag) != tag:
+                self._open_tags[closed] -= 1
+            self._open_tags[tag] -= 1
+
+
+def _inside(parent: _Element, tag: str, raw_attributes: str) -> _Element:
+    pairs = _ATTRIBUTE.findall(raw_attributes.lower())
+    attributes = {name: value.strip("\"'") for name, value in pairs}
+    labels = " ".join(attributes[name] for name in attributes.keys() & {"class", "id", "role"})
+    names = re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", labels)) if labels else ()
+    landmark = attributes.get("role") or tag
+    is_article = landmark == "article" or attributes.get("itemprop") == "articlebody"
+    depth = 2 if is_article else int(landmark == "main")
+    is_page = tag in ("html", "body") or depth == 1
+    by_name = not _FURNITURE_NAMES.isdisjoint(names)
+    by_tag = tag in _FURNITURE and not (tag == "header" and parent.depth == 2)
+    return _Element(
+        tag,
+        max(parent.depth, depth),
+        0 if is_page else parent.furniture + (by_name or by_tag),
+        tag in _PROSE or is_article or (parent.is_prose and tag not in _BLOCKS),
+        parent.is_link or tag == "a",
+        parent.is_hidden or tag in _INVISIBLE or tag in _CONTROLS or "hidden" in attributes,
+    )

@@ -6,28 +6,49 @@ encodes is also encoded by the SentencePiece library, and any difference fails t
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Sequence
+import struct
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from io import BytesIO
 from itertools import batched
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
 
 from poiscape.llm.batches import Batches, Words, text_blocks
 from poiscape.llm.columns import texts
-from poiscape.llm.piece_model import METASPACE, PieceModel
 from poiscape.llm.word_cache import ID_LISTS, WordCache, encode_batch, use_threads
 
+PIECE_MODEL = "piece_bpe_32k.model"
+METASPACE = "▁"
 THREADS = 2
 
 _TEXTS_PER_CALL = 64
 # The space after a word can stand for the dummy prefix of whatever follows it.
 _WORD_BREAK = re.compile(f" (?<=[^ {METASPACE}] )(?=.)", re.DOTALL)
 
+# Values of the enumerations in the model format.
+UNIGRAM, BPE = 1, 2
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
+
+# Bytes that follow a protobuf key, by wire type. Type 0 is a varint, and type 2 has a length.
+_FIXED_WIDTHS = {1: 8, 5: 4}
+
+
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its SentencePiece ids, and whether decoding them gives the text back."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return encode_pieces(docs, model_file)
+
 
 class PieceCodec:
     """A task's encoder and decoder. Batches are encoded by ``threads`` threads."""
@@ -119,3 +140,130 @@ def _checked_content(model_file: str) -> bytes:
     content = Path(model_file).read_bytes()
     PieceModel.parse(content)
     return content
+
+
+class Piece(NamedTuple):
+    text: str
+    score: float
+    kind: int
+
+
+@dataclass(frozen=True)
+class PieceModel:
+    """What a model file says about encoding. A piece's id is its position."""
+
+    pieces: list[Piece]
+    algorithm: int
+    byte_fallback: bool
+    unknown_surface: str
+    character_map: bytes
+    add_dummy_prefix: bool
+    remove_extra_spaces: bool
+
+    @classmethod
+    def parse(cls, content: bytes) -> PieceModel:
+        """Read the protobuf message. Models that cannot be rebuilt exactly are refused."""
+        fields = list(_fields(content))
+        trainer, normaliser = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
+        pieces = [_piece(dict(_fields(value))) for number, value in fields if number == 1]
+        algorithm, kinds = trainer.get(3, UNIGRAM), {piece.kind for piece in pieces}
+        if algorithm not in (UNIGRAM, BPE) or UNKNOWN not in kinds:
+            raise ValueError("not a unigram or BPE model")
+        marks_word_ends, marks_spaces = trainer.get(24, False), normaliser.get(5, True)
+        if marks_word_ends or not marks_spaces or kinds & {USER_DEFINED, UNUSED}:
+            raise ValueError("user-defined pieces and unusual space handling are not supported")
+        return cls(
+            pieces,
+            algorithm,
+            byte_fallback=bool(trainer.get(35, False)),
+            unknown_surface=trainer.get(44, " ⁇ ".encode()).decode(),
+            character_map=normaliser.get(2, b""),
+            add_dummy_prefix=bool(normaliser.get(3, True)),
+            remove_extra_spaces=bool(normaliser.get(4, True)),
+        )
+
+    @property
+    def words_are_independent(self) -> bool:
+        """Whether a text can be cut at the space after any word without changing its ids."""
+        spans_words = any(METASPACE in piece.text.lstrip(METASPACE) for piece in self.pieces)
+        normalises = self.character_map or self.remove_extra_spaces
+        return self.add_dummy_prefix and self.byte_fallback and not spans_words and not normalises
+
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer(self._segmenter())
+        tokenizer.normalizer = normalizers.Sequence(list(self._normalisers()))
+        tokenizer.decoder = decoders.Sequence(list(self._decoders()))
+        controls = (self._name(piece) for piece in self.pieces if piece.kind == CONTROL)
+        tokenizer.add_special_tokens([AddedToken(name, special=True) for name in controls])
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def _normalisers(self) -> Iterator[normalizers.Normalizer]:
+        if self.character_map:
+            yield normalizers.Precompiled(self.character_map)
+        if self.remove_extra_spaces:
+            yield normalizers.Replace(Regex(rf"\A +|(?<= ) +|[ {METASPACE}]+\z"), "")
+        if self.add_dummy_prefix:
+            yield normalizers.Prepend(METASPACE)
+        yield normalizers.Replace(" ", METASPACE)
+
+    def _decoders(self) -> Iterator[decoders.Decoder]:
+        yield from (decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(METASPACE, " "))
+        if self.remove_extra_spaces:
+            yield decoders.Replace(Regex(r"\A +"), "")
+        elif self.add_dummy_prefix:
+            yield decoders.Strip(" ", left=1)
+
+    def _name(self, piece: Piece) -> str:
+        """No space survives normalising, so a name with one is never matched in a text."""
+        unmatchable = {UNKNOWN: self.unknown_surface, CONTROL: f" {piece.text}"}
+        return unmatchable.get(piece.kind, piece.text)
+
+    def _segmenter(self) -> models.Model:
+        names = [self._name(piece) for piece in self.pieces]
+        scores = {piece.text: piece.score for piece in self.pieces if piece.kind == NORMAL}
+        if self.algorithm == UNIGRAM:
+            # A text that spells a byte piece, as in "<0x41>", must be cheaper letter by letter.
+            never = 10 * (min(scores.values(), default=0) - 10)
+            vocabulary = [(name, scores.get(name, never)) for name in names]
+            return models.Unigram(vocabulary, names.index(self.unknown_surface), self.byte_fallback)
+        splits = ((text[:cut], text[cut:]) for text in scores for cut in range(1, len(text)))
+        merges = [(left, right) for left, right in splits if left in scores and right in scores]
+        # Among equal scores SentencePiece merges leftmost first, so a piece keeps growing.
+        merges.sort(key=lambda pair: (-scores["".join(pair)], -len(pair[0])))
+        return models.BPE(
+            {name: number for number, name in enumerate(names)},
+            merges,
+            unk_token=self.unknown_surface,
+            fuse_unk=True,
+            byte_fallback=self.byte_fallback,
+        )
+
+
+def _piece(fields: dict[int, int | bytes]) -> Piece:
+    (score,) = struct.unpack("<f", fields.get(2, bytes(4)))
+    return Piece(fields[1].decode(), score, fields.get(3, NORMAL))
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    stream = BytesIO(message)
+    while stream.tell() < len(message):
+        number, wire_type = divmod(_varint(stream), 8)
+        if wire_type == 0:
+            yield number, _varint(stream)
+        else:
+            yield number, _exactly(stream, _FIXED_WIDTHS.get(wire_type) or _varint(stream))
+
+
+def _varint(stream: BytesIO) -> int:
+    value = shift = 0
+    while (byte := _exactly(stream, 1)[0]) >= 0x80:
+        value, shift = value | (byte & 0x7F) << shift, shift + 7
+    return value | byte << shift
+
+
+def _exactly(stream: BytesIO, size: int) -> bytes:
+    content = stream.read(size)
+    if len(content) < size:
+        raise ValueError("the model file is cut off")
+    return content

@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from math import inf
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscape.llm.columns import bind, find_all, shingles, text_of, texts
@@ -41,6 +41,23 @@ RATIOS = {
 _REPEAT_WINDOW = 3
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its main counts and verdict. ``base_failed`` means too short or repetitive."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    failed = F.col("failed_rules")
+    return quality_report(docs).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        F.arrays_overlap(failed, F.lit(["n_words", "repeat_word_ratio"])).alias("base_failed"),
+        "kept",
+        F.array_join(failed, ",").alias("failed_rules"),
+    )
+
+
 @dataclass(frozen=True)
 class Rule:
     """The inclusive range in which a count or one of the :data:`RATIOS` must lie."""

@@ -19,7 +19,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscape.llm.batches import mix
@@ -28,6 +28,22 @@ from poiscape.sources.files import publish
 
 _NOWHERE = -1
 
+N_SHARDS = 40
+
+
+def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its shard of 40 by key, its slot there, and its shard if there were 41."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    raw = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    summaries = docs.select(
+        "doc_id", (F.length(raw).cast("long") + 16).alias("size"), F.crc32(raw).alias("text_crc32")
+    )
+    grown = assign_shards(summaries, regular_tree(N_SHARDS + 1))
+    placed = assign_shards(grown.withColumnRenamed("shard", "grown_shard"), regular_tree(N_SHARDS))
+    return with_slots(placed).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
+    )
+
 
 @dataclass(frozen=True)
 class Shard:

@@ -26,11 +26,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscape.llm.batches import Batches, mix, ranges, run_starts, split_words, text_blocks
-from poiscape.llm.columns import KEY, keyed_texts
+from poiscape.llm.columns import KEY, find_all, keyed_texts
 from poiscape.workspace import discard, staged
 
 # Seeds are extended together if they lie in the same stretch of this many words on both sides.
@@ -41,6 +41,15 @@ _SPANS = "array<struct<start: int, end: int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many words lie in runs of 13 that an earlier one has, and what is left."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    kept_words = F.array_join(find_all(F.col("text"), r"\S+"), " ")
+    return remove_repeats(docs, min_words=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
 @dataclass(frozen=True)
 class _Lengths:
     window: int
@@ -255,3 +264,30 @@ def _without(text: bytes, repeats: list[tuple[int, int]]) -> bytes:
     for start, end in repeats:
         parts[2 * start + 1 : 2 * end + 1] = [b""] * (2 * (end - start))
     return b"".join(parts)
+
+
+# What substring_dedup returns, by brute force in DuckDB SQL.
+SUBSTRING_DEDUP_SQL = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS row_id, doc_id,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+windows AS (
+    SELECT row_id, doc_id, start, array_to_string(words[start:start + 12], ' ') AS passage
+    FROM (SELECT *, unnest(range(1, len(words) - 11)) AS start FROM split)
+),
+late AS (
+    SELECT row_id, start FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)
+),
+removed AS (SELECT DISTINCT row_id, unnest(range(start, start + 13)) AS place FROM late),
+kept AS (
+    SELECT row_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM (SELECT row_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    ANTI JOIN removed USING (row_id, place)
+    GROUP BY row_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
+FROM split LEFT JOIN kept USING (row_id)
+"""

@@ -10,12 +10,20 @@ A store is a folder:
 
 A key is a ``doc_id`` and a ``copy`` number, which is 0 unless rows share their id. Tasks write
 whole files under fixed names, so running one again is harmless.
+
+The perfect hash maps n keys onto the slots 0 to n - 1, in about five bits per key.
+
+Each level is a bit array twice as long as its number of keys. Keys that have a cell to themselves
+set its bit, and the others go on to the next level. A key's slot is the rank of its bit (Limasset
+et al. 2017). Three keys in five stop at each level, so a lookup takes constant time on average.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import os
+import zlib
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from functools import lru_cache, partial
 from itertools import batched
@@ -31,13 +39,21 @@ from tokenizers import Tokenizer
 
 from poiscape.filesystem import FileSystem
 from poiscape.functions.columns import number_array
-from poiscape.llm import array_files, perfect_hash
-from poiscape.llm.batches import BLOCK_BYTES, Batches, bounds_of, runs, split_words, text_blocks
+from poiscape.llm import array_files
+from poiscape.llm.batches import (
+    BLOCK_BYTES,
+    Batches,
+    bounds_of,
+    mix,
+    runs,
+    split_words,
+    text_blocks,
+)
 from poiscape.llm.columns import texts
 from poiscape.llm.word_cache import ID_LISTS, WordCache, encode_batch, use_threads
 from poiscape.operators.skew import lookup, shuffle_partitions
 from poiscape.task_files import create_file, open_file
-from poiscape.workspace import discard, staged
+from poiscape.workspace import discard, scratch_path, staged
 
 # There is a part of the index for every so many keys, which bounds the memory of a task.
 PART_KEYS = 1_000_000
@@ -46,6 +62,33 @@ _ADDRESS = ("shard", "offset", "length")
 _SPARK_HASH_SEED = 42
 _TEXTS_PER_CALL = 64
 
+ABSENT = -1
+
+_MAX_LEVELS = 64
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents to a token store, and describe each as it is read back by its key."""
+
+    @F.arrow_udf("long")
+    def crc32(rows: pa.Array) -> pa.Array:
+        digests = (zlib.crc32(row.values.to_numpy().astype("<u4")) for row in rows)
+        return pa.array(digests, pa.int64())
+
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    folder = scratch_path(spark, "tokens")
+    store = write_token_store(docs, folder, tokenizer, END_ID, by_word=True)
+    return store.fetch(store.keys(spark)).select(
+        "doc_id",
+        "start",
+        F.size("ids").cast("long").alias("n_tokens"),
+        crc32("ids").alias("ids_crc32"),
+    )
+
 
 @dataclass(frozen=True)
 class TokenStore:
@@ -73,8 +116,8 @@ class TokenStore:
         if part in self.empty_parts:
             return None
         table = array_files.map_arrays(*_index_file(self.folder, part))
-        (slot,) = perfect_hash.find_slots(table, perfect_hash.hash_keys([name]))
-        if slot == perfect_hash.ABSENT:
+        (slot,) = find_slots(table, hash_keys([name]))
+        if slot == ABSENT:
             return None
         shard, offset, length = (int(table[field][slot]) for field in _ADDRESS)
         return self._read(shard, [offset], [length])
@@ -87,11 +130,11 @@ class TokenStore:
             for batch in batches:
                 for some in runs(batch, batch["part"].to_numpy()):
                     table = mapped(*_index_file(self.folder, some["part"][0].as_py()))
-                    hashes = perfect_hash.hash_keys(some["name"].to_pylist())
-                    slots = perfect_hash.find_slots(table, hashes)
+                    hashes = hash_keys(some["name"].to_pylist())
+                    slots = find_slots(table, hashes)
                     address = {field: table[field][slots].astype(np.int64) for field in _ADDRESS}
                     key = {"doc_id": some["doc_id"], "copy": some["copy"]}
-                    yield pa.record_batch(key | address).filter(slots != perfect_hash.ABSENT)
+                    yield pa.record_batch(key | address).filter(slots != ABSENT)
 
         def read(batches: Batches) -> Batches:
             for batch in batches:
@@ -176,7 +219,8 @@ def write_token_store(
 
     ranked = records.withColumn("rank", number_array(first_rows)[F.col("shard")] + F.col("row"))
     firsts = ranked.groupBy("doc_id").agg(F.min("rank").alias("first"))
-    keyed = staged(lookup(ranked, firsts, ["doc_id"]).withColumn("copy", F.expr("rank - first")))
+    copy = F.col("rank") - F.col("first")
+    keyed = staged(lookup(ranked, firsts, ["doc_id"]).withColumn("copy", copy))
     keyed.select("doc_id", "copy").write.parquet(f"{folder}/keys")
     n_parts = max(math.ceil(first_rows[-1] / PART_KEYS), shuffle_partitions(docs))
     store = TokenStore(folder, dtype, starts, n_parts, _write_index(keyed, folder, n_parts))
@@ -234,7 +278,7 @@ def _write_index(keyed: DataFrame, folder: str, n_parts: int) -> list[int]:
     def write(keys: pa.Table) -> pa.Table:
         address = {field: keys[field].to_numpy() for field in _ADDRESS}
         narrow = {name: n.astype(np.min_scalar_type(n.max())) for name, n in address.items()}
-        table = perfect_hash.build_table(perfect_hash.hash_keys(keys["name"].to_pylist()), narrow)
+        table = build_table(hash_keys(keys["name"].to_pylist()), narrow)
         array_files.write_arrays(*_index_file(folder, keys["part"][0].as_py()), table)
         return keys.select(["part"])[:1]
 
@@ -254,3 +298,57 @@ def _payload_file(folder: str, shard: int) -> tuple[str, str]:
 
 def _index_file(folder: str, part: int) -> tuple[str, str]:
     return f"{folder}/index", f"part-{part:07d}.bin"
+
+
+def hash_keys(keys: Iterable[str]) -> np.ndarray:
+    """An n x 2 array with the two halves of each key's 128-bit hash."""
+    digests = b"".join(xxhash.xxh3_128_digest(key.encode()) for key in keys)
+    return np.frombuffer(digests, "<u8").reshape(-1, 2)
+
+
+def build_table(hashes: np.ndarray, values: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The arrays of a table for one or more distinct keys, with their ``values`` in slot order.
+
+    The keys are not stored. A 64-bit fingerprint per slot tells them from all other keys.
+    """
+    levels, waiting = [], hashes
+    while len(waiting):
+        if len(levels) == _MAX_LEVELS:
+            raise ValueError("the keys are not distinct")
+        size = 64 * (len(waiting) // 32 + 1)
+        cells = _cells(waiting, len(levels), size)
+        levels.append(np.bincount(cells, minlength=size) == 1)
+        waiting = waiting[~levels[-1][cells]]
+    bits = np.packbits(np.concatenate(levels), bitorder="little").view("<u8")
+    table = {
+        "levels": bounds_of([len(level) for level in levels]),
+        "bits": bits,
+        "ranks": bounds_of(np.bitwise_count(bits)).astype("<u4"),
+    }
+    order = np.argsort(_first_set_bit(table, hashes))
+    stored = {"fingerprints": hashes[:, 1], **values}
+    return table | {name: column[order] for name, column in stored.items()}
+
+
+def find_slots(table: Mapping[str, np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    """The slot of each key, or :data:`ABSENT`."""
+    slots = _first_set_bit(table, hashes)
+    return np.where(table["fingerprints"][slots] == hashes[:, 1], slots, ABSENT)
+
+
+def _first_set_bit(table: Mapping[str, np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    slots, waiting = np.full(len(hashes), ABSENT), np.arange(len(hashes))
+    for level, size in enumerate(np.diff(table["levels"]).tolist()):
+        if not waiting.size:
+            break
+        word, bit = np.divmod(table["levels"][level] + _cells(hashes[waiting], level, size), 64)
+        up_to_cell = table["bits"][word] << (63 - bit).astype(np.uint64)
+        is_set = up_to_cell >> 63 == 1
+        ranks = table["ranks"][word].astype(np.int64) + np.bitwise_count(up_to_cell) - 1
+        slots[waiting[is_set]] = ranks[is_set]
+        waiting = waiting[~is_set]
+    return slots
+
+
+def _cells(hashes: np.ndarray, level: int, size: int) -> np.ndarray:
+    return (mix(hashes[:, 0] ^ mix(hashes[:, 1] + level)) % size).astype(np.int64)

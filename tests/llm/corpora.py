@@ -13,7 +13,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poiscape.sources.tables import table_path
 from tests.support import frame
 
 Row = tuple[int | None, str | None]
@@ -63,7 +62,7 @@ def documents(spark: SparkSession, rows: Iterable[Row]) -> DataFrame:
 
 
 def sample_rows(data_dir: str, table: str = "documents") -> list[tuple]:
-    content = pq.read_table(table_path(data_dir, table))
+    content = pq.read_table(f"{data_dir}/{table}.parquet")
     return list(zip(*content.to_pydict().values()))
 
 
@@ -74,7 +73,7 @@ def tokenizer_file(name: str) -> str:
 def corpus_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

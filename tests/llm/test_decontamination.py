@@ -2,8 +2,14 @@ import random
 
 import pytest
 
-from poiscape.llm import decontamination, queries, queries_sql
-from poiscape.llm.decontamination import contamination_report, drop_contaminated, find_leaks
+from poiscape.llm import decontamination
+from poiscape.llm.decontamination import (
+    BENCHMARK_LEAKS_SQL,
+    benchmark_leaks,
+    contamination_report,
+    drop_contaminated,
+    find_leaks,
+)
 from tests.llm.corpora import ODD_ROWS, corpus_sql, documents, prose
 from tests.support import assert_same_rows, frame, tuples
 
@@ -58,6 +64,6 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_the_query_equals_its_sql(spark, sample_dir):
-    expected = corpus_sql(sample_dir, queries_sql.DECONTAMINATION)
+    expected = corpus_sql(sample_dir, BENCHMARK_LEAKS_SQL)
     assert any(expected["contaminated"].to_pylist())
-    assert_same_rows(queries.decontamination(spark, sample_dir), expected)
+    assert_same_rows(benchmark_leaks(spark, sample_dir), expected)

@@ -8,12 +8,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from poiscape.llm import batches, language_model, queries
+from poiscape.llm import batches, language_model
 from poiscape.llm.array_files import pack, unpack
-from poiscape.llm.elias_fano import EliasFano
-from poiscape.llm.language_model import LanguageModel, score_corpus, train_model
-from poiscape.llm.ngram_trie import PROBABILITIES, quantise
-from poiscape.llm.word_ids import encode_corpus
+from poiscape.llm.language_model import (
+    PROBABILITIES,
+    EliasFano,
+    LanguageModel,
+    encode_corpus,
+    language_model_scores,
+    quantise,
+    score_corpus,
+    train_model,
+)
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, prose, sample_rows, words
 from tests.support import assert_same_rows, tuples
 
@@ -109,4 +115,4 @@ def test_the_query_equals_the_dictionary_model(spark, sample_dir):
     smallest = sample_dir.replace("sf0.01", "sf0.001")
     rows = [row[:2] for row in sample_rows(smallest)]
     expected = scored_with_dictionaries(rows, lambda i: zlib.crc32(b"%d" % i) % 5 == 1, order=3)
-    assert_same_rows(queries.language_model_scores(spark, smallest), expected)
+    assert_same_rows(language_model_scores(spark, smallest), expected)

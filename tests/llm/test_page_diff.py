@@ -7,9 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from poiscape.llm import queries
-from poiscape.llm.html_lines import text_lines
-from poiscape.llm.page_diff import common_subsequence, extract_main_text
+from poiscape.llm.page_diff import common_subsequence, extract_main_text, page_texts, text_lines
 from tests.llm.corpora import prose, sample_rows
 from tests.support import assert_same_rows, frame, tuples
 
@@ -101,4 +99,4 @@ def test_the_query_returns_the_articles_of_the_sample(spark, sample_dir):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
         text = "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
         expected.append((page_id, url, text, len(text)))
-    assert_same_rows(queries.page_texts(spark, sample_dir).drop("n_shared"), expected)
+    assert_same_rows(page_texts(spark, sample_dir).drop("n_shared"), expected)

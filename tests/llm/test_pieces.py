@@ -6,9 +6,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from poiscape.llm import piece_model, queries
-from poiscape.llm.piece_model import PieceModel
-from poiscape.llm.pieces import PieceCodec, decode_pieces, encode_pieces
+from poiscape.llm import pieces
+from poiscape.llm.pieces import (
+    BYTE,
+    CONTROL,
+    NORMAL,
+    PIECE_MODEL,
+    UNKNOWN,
+    USER_DEFINED,
+    PieceCodec,
+    PieceModel,
+    decode_pieces,
+    encode_pieces,
+    piece_ids,
+)
 from tests.llm.corpora import ODD_ROWS, documents, sample_rows, tokenizer_file
 from tests.support import assert_same_rows, frame, tuples
 
@@ -32,17 +43,17 @@ def varint(value):
 def unigram_model(tidy_spaces, extra=()):
     """A model file with a handwritten vocabulary."""
     scores = {"▁": -2.1, "a": -3.3, "b": -3.7, "ab": -4.9, "▁a": -3.01, "ba": -7.5, "▁the": -1.3}
-    pieces = [("<unk>", 0.0, piece_model.UNKNOWN), ("<s>", 0.0, piece_model.CONTROL), *extra]
-    pieces += [(f"<0x{byte:02X}>", 0.0, piece_model.BYTE) for byte in range(256)]
-    pieces += [(text, score, piece_model.NORMAL) for text, score in scores.items()]
-    pieces += [(text, -9.0, piece_model.NORMAL) for text in "<>x0123456789ABCDEF"]
+    pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), *extra]
+    pieces += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256)]
+    pieces += [(text, score, NORMAL) for text, score in scores.items()]
+    pieces += [(text, -9.0, NORMAL) for text in "<>x0123456789ABCDEF"]
     listed = (field(1, field(1, t.encode()) + field(2, s) + field(3, k)) for t, s, k in pieces)
     return b"".join(listed) + field(2, field(35, 1)) + field(3, field(4, int(tidy_spaces)))
 
 
 @pytest.fixture(scope="module")
 def model_file():
-    return tokenizer_file(queries.PIECE_MODEL)
+    return tokenizer_file(PIECE_MODEL)
 
 
 @pytest.fixture(scope="module", params=["bpe", "unigram", "unigram that tidies spaces"])
@@ -75,7 +86,7 @@ def test_a_departure_from_the_library_is_an_error(model_file, monkeypatch):
 
 
 def test_broken_and_unsupported_models_are_refused():
-    user_defined = unigram_model(True, [("<sep>", 0.0, piece_model.USER_DEFINED)])
+    user_defined = unigram_model(True, [("<sep>", 0.0, USER_DEFINED)])
     for content in (b"", unigram_model(True)[:100], user_defined):
         with pytest.raises(ValueError):
             PieceModel.parse(content)
@@ -100,4 +111,4 @@ def test_the_query_equals_the_sentencepiece_library(spark, sample_dir, model_fil
     doc_ids, texts, *_ = zip(*sample_rows(sample_dir))
     ids = SentencePieceProcessor(model_file=model_file).encode(list(texts))
     expected = [(doc_id, each, len(each), True) for doc_id, each in zip(doc_ids, ids)]
-    assert_same_rows(queries.piece_ids(spark, sample_dir), expected)
+    assert_same_rows(piece_ids(spark, sample_dir), expected)

@@ -2,8 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from poiscape.llm.pieces import decode_pieces
-from poiscape.llm.queries import PIECE_MODEL
+from poiscape.llm.pieces import PIECE_MODEL, decode_pieces
 from poiscape.workspace import as_table
 from tests.llm.corpora import documents, prose, tokenizer_file
 from tests.support import assert_same_rows, frame

@@ -2,8 +2,7 @@ from collections import Counter
 
 import pytest
 
-from poiscape.llm import queries
-from poiscape.llm.quality import Rule, keep_good_documents, quality_report
+from poiscape.llm.quality import Rule, keep_good_documents, quality_report, quality_rules
 from tests.llm.corpora import ODD_ROWS, documents, physical_plan, prose, sample_rows, words
 from tests.support import assert_same_rows, tuples
 
@@ -59,7 +58,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_query_agrees_with_the_labels_without_python_or_a_shuffle(spark, sample_dir):
-    report = queries.quality_rules(spark, sample_dir)
+    report = quality_rules(spark, sample_dir)
     assert not any(node in physical_plan(report) for node in ("Python", "Arrow", "Exchange"))
     found = {row.doc_id: row for row in report.collect()}
     for doc_id, text, *_ in sample_rows(sample_dir):

@@ -8,9 +8,14 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from poiscape.llm import queries
-from poiscape.llm.randomness import fit_randomness, labelled_samples
-from poiscape.llm.secret_scan import MIN_LOG_RATIO, find_secrets, redact_secrets
+from poiscape.llm.secret_scan import (
+    MIN_LOG_RATIO,
+    find_secrets,
+    fit_randomness,
+    labelled_samples,
+    redact_secrets,
+    secret_report,
+)
 from tests.llm.corpora import ODD_ROWS, documents, physical_plan, sample_rows
 from tests.support import assert_same_rows, frame, tuples
 
@@ -89,7 +94,7 @@ def test_an_empty_table_still_trains_and_gives_no_rows(spark):
 
 
 def test_the_query_reports_the_patterned_spans_and_flags_no_prose(spark, sample_dir):
-    report = queries.secret_scan(spark, sample_dir)
+    report = secret_report(spark, sample_dir)
     assert not any(node in physical_plan(report) for node in ("Python", "Arrow", "Exchange"))
     found = {row.doc_id: row for row in report.collect()}
     for doc_id, text, *_ in sample_rows(sample_dir):

@@ -4,12 +4,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from poiscape.llm import queries
 from poiscape.llm.sharding import (
     Group,
     Shard,
     assign_shards,
     regular_tree,
+    shard_placement,
     with_slots,
     write_shards,
 )
@@ -74,7 +74,7 @@ def test_written_shards_hold_their_rows(spark, tmp_path):
 
 
 def test_the_query_places_all_documents_by_key(spark, sample_dir):
-    found = queries.shard_placement(spark, sample_dir).collect()
+    found = shard_placement(spark, sample_dir).collect()
     texts = {doc_id: text.encode() for doc_id, text, *_ in sample_rows(sample_dir)}
     summaries = [(doc_id, len(raw) + 16, zlib.crc32(raw), "key") for doc_id, raw in texts.items()]
     assert sorted(row[:4] for row in found) == sorted(summaries)

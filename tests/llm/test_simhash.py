@@ -5,9 +5,15 @@ import numpy as np
 import pytest
 import xxhash
 
-from poiscape.llm import hamming, queries
-from poiscape.llm.hamming import allocate_thresholds, correlated_groups, spanning_links
-from poiscape.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from poiscape.llm import simhash
+from poiscape.llm.simhash import (
+    allocate_thresholds,
+    correlated_groups,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    simhash_groups,
+    spanning_links,
+)
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, prose, sample_rows, words
 from tests.support import assert_same_rows, frame, tuples
 
@@ -48,8 +54,8 @@ def grouped_by_hand(rows):
 
 @pytest.mark.parametrize("distance, partitions, tile_side", [(4, 3, 16), (3, 2, 1_024)])
 def test_links_connect_what_all_pairs_connect(spark, monkeypatch, distance, partitions, tile_side):
-    monkeypatch.setattr(hamming, "TILE_SIDE", tile_side)
-    monkeypatch.setattr(hamming, "_partition_count", lambda *_: partitions)
+    monkeypatch.setattr(simhash, "TILE_SIDE", tile_side)
+    monkeypatch.setattr(simhash, "_partition_count", lambda *_: partitions)
     rng = random.Random(distance)
     values = [rng.getrandbits(64) for _ in range(100)] + [rng.getrandbits(26) for _ in range(400)]
     for _ in range(700):
@@ -101,4 +107,4 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_query_equals_comparing_all_pairs(spark, sample_dir):
     groups = grouped_by_hand([row[:2] for row in sample_rows(sample_dir)])
     expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in groups]
-    assert_same_rows(queries.simhash_groups(spark, sample_dir), expected)
+    assert_same_rows(simhash_groups(spark, sample_dir), expected)

@@ -2,8 +2,8 @@ import random
 
 import pytest
 
-from poiscape.llm import queries, queries_sql, substrings
-from poiscape.llm.substrings import remove_repeats
+from poiscape.llm import substrings
+from poiscape.llm.substrings import SUBSTRING_DEDUP_SQL, remove_repeats, substring_dedup
 from tests.llm.corpora import ODD_ROWS, corpus_sql, documents, prose, words
 from tests.support import assert_same_rows, tuples
 
@@ -51,5 +51,5 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_query_equals_its_sql(spark, sample_dir):
-    expected = corpus_sql(sample_dir, queries_sql.SUBSTRING_DEDUP)
-    assert_same_rows(queries.substring_dedup(spark, sample_dir), expected)
+    expected = corpus_sql(sample_dir, SUBSTRING_DEDUP_SQL)
+    assert_same_rows(substring_dedup(spark, sample_dir), expected)

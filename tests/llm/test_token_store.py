@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
-from poiscape.llm import batches, perfect_hash, queries, word_cache
-from poiscape.llm.token_store import TokenStore, write_token_store
+from poiscape.llm import batches, token_store, word_cache
+from poiscape.llm.token_store import TokenStore, token_files, write_token_store
 from tests.llm.corpora import ODD_ROWS, documents, sample_rows, tokenizer_file
 from tests.support import assert_same_rows, frame, tuples
 
@@ -22,17 +22,17 @@ def encoded(name, texts, end_id=2):
 
 @pytest.mark.parametrize("n", [1, 64, 20_000])
 def test_the_hash_is_minimal_and_perfect_and_knows_its_keys(n):
-    hashes = perfect_hash.hash_keys(map(str, range(n + 5_000)))
-    table = perfect_hash.build_table(hashes[:n], {"value": np.arange(n)})
-    slots = perfect_hash.find_slots(table, hashes)
+    hashes = token_store.hash_keys(map(str, range(n + 5_000)))
+    table = token_store.build_table(hashes[:n], {"value": np.arange(n)})
+    slots = token_store.find_slots(table, hashes)
     assert sorted(slots[:n]) == list(range(n)) and (table["value"][slots[:n]] == range(n)).all()
-    assert (slots[n:] == perfect_hash.ABSENT).all()
+    assert (slots[n:] == token_store.ABSENT).all()
     assert 8 * (table["bits"].nbytes + table["ranks"].nbytes) < 5.5 * n + 500
 
 
 def test_repeated_keys_are_refused():
     with pytest.raises(ValueError):
-        perfect_hash.build_table(perfect_hash.hash_keys("aba"), {})
+        token_store.build_table(token_store.hash_keys("aba"), {})
 
 
 @pytest.mark.parametrize("name, by_word, end_id", [(WORDS, True, 2), (BYTES, False, 70_000)])
@@ -81,4 +81,4 @@ def test_the_query_describes_what_the_tokenizer_gives(spark, sample_dir):
     starts = accumulate(map(len, ids), initial=0)
     digests = (zlib.crc32(np.array(each, "<u4")) for each in ids)
     expected = zip(doc_ids, starts, map(len, ids), digests)
-    assert_same_rows(queries.token_files(spark, sample_dir), expected)
+    assert_same_rows(token_files(spark, sample_dir), expected)
