@@ -16,7 +16,9 @@ def once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def number_array(values: list[int] | list[float]) -> Column:
-    """A constant array of longs or doubles, built in one call to the JVM however long it is."""
-    numbers = (f"{value}L" if isinstance(value, int) else f"{value!r}D" for value in values)
-    return F.expr(f"array({', '.join(numbers)})")
+def number_array(values: list[int]) -> Column:
+    """One or more longs as a constant array.
+
+    They reach the JVM as one string, not one call each, and the optimizer folds it into an array.
+    """
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")

@@ -39,7 +39,8 @@ def cluster_dumps_to_csv(
     export = f"{output_path}/clusters"
     _exported_members(pois, clustered.select("categories", "n", "cluster_id"), PIC, export)
     listed = cluster_json_to_csv(spark, export, f"{output_path}/csv").drop("document")
-    placed = read_export(spark, export).selectExpr("poi_id", "int(cluster_id)", "cluster_pos")
+    exported = read_export(spark, export)
+    placed = exported.select("poi_id", F.col("cluster_id").cast("int"), "cluster_pos")
     return placed.join(listed, "poi_id", "left")
 
 

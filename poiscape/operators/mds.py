@@ -53,7 +53,9 @@ def mds_from_pairs(
     links = both_ways(pairs.select("src", "dst", "distance"))
     loops = links.select("src").distinct().select("src", "src", F.lit(0.0))
     links = as_table(links.union(loops))
-    points = links.where(F.col("src") == F.col("dst")).selectExpr("src AS poi_id", "1L AS n")
+    points = links.where(F.col("src") == F.col("dst")).select(
+        F.col("src").alias("poi_id"), F.lit(1).cast("long").alias("n")
+    )
 
     def product(power: int) -> Product:
         nearness = missing_distance**power - F.col("distance") ** power
@@ -62,7 +64,7 @@ def mds_from_pairs(
             # A generated key is shuffled afresh, so adaptive execution can split a hub.
             senders = vectors.select(once(F.col("poi_id").alias("dst")), *names)
             sent = links.withColumn("nearness", nearness).join(senders, "dst")
-            sums = (F.expr(f"sum(nearness * {name}) AS {name}") for name in names)
+            sums = (F.sum(F.col("nearness") * F.col(name)).alias(name) for name in names)
             return sent.groupBy(F.col("src").alias("poi_id")).agg(*sums)
 
         return multiply

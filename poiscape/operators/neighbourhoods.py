@@ -16,7 +16,7 @@ FIGURES = (*COUNTS, "competitor_pct")
 
 def with_share(counts: DataFrame) -> DataFrame:
     """Add the whole percentage of competitors, which is null without neighbours."""
-    share = F.expr("100 * n_competitors div nullif(n_neighbours, 0)")
+    share = F.floor(F.try_divide(100 * F.col("n_competitors"), F.col("n_neighbours")))
     return counts.fillna(0, COUNTS).withColumn("competitor_pct", share)
 
 

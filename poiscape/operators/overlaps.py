@@ -179,7 +179,7 @@ class OverlapSums:
         ``held`` has keys of some of the sets. Its columns ``by`` get separate sums.
         """
         totals = (
-            self.links.where("offers")
+            self.links.where(F.col("offers"))
             .select(*self._key, "target", F.col("size").alias("other_size"))
             .join(held, self._key)
             .groupBy("target", "other_size", *by)
@@ -191,7 +191,7 @@ class OverlapSums:
             .where(has_narrow | ~F.col("is_subset"))
             .withColumn("factor", _factor(kernel))
             .groupBy(*self._key, *by)
-            .agg(*(F.expr(f"sum(factor * {name}) AS {name}") for name in weights))
+            .agg(*(F.sum(F.col("factor") * F.col(name)).alias(name) for name in weights))
         )
 
 

@@ -92,7 +92,8 @@ def _with_images(
 ) -> DataFrame:
     """``terms`` ends with the fresh vectors. Append their images under each product."""
     from_end = enumerate(names, start=-len(names))
-    fresh = state.selectExpr(key, *(f"n * element_at(terms, {i}) AS {v}" for i, v in from_end))
+    weighted = [(F.col("n") * F.element_at("terms", i)).alias(name) for i, name in from_end]
+    fresh = state.select(key, *weighted)
     for product in products:
         images = product(fresh, names).select(key, F.array(*names).alias("images"))
         state = state.join(images, key).select(key, "n", F.concat("terms", "images").alias("terms"))

@@ -133,7 +133,7 @@ def with_successor(rows: DataFrame, per: Sequence[str], order: Sequence[str]) ->
     a block is copied into the block before it, so that no step is lost at a border.
     """
     position = F.col("position")
-    block = F.expr(f"position div {BLOCK_ROWS}")
+    block = F.floor(position / BLOCK_ROWS)
     blocks = F.when(position % BLOCK_ROWS == 0, F.array(block, block - 1)).otherwise(F.array(block))
     following = F.lead(F.struct(*rows.columns)).over(Window.partitionBy("block").orderBy(position))
     steps = (

@@ -56,8 +56,9 @@ def _label_bitmaps(places: DataFrame) -> DataFrame:
     carried = places.select("categories").distinct()
     carried = carried.withColumn("label", F.explode_outer("categories"))
     rarity = carried.dropna().groupBy("label").agg((-F.count("*")).alias("rarity"))
-    flags = numbered(rarity, ["rarity", "label"]).selectExpr(
-        "label", "position div 64 AS word", "shiftleft(1L, int(position % 64)) AS bits"
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("position") % 64).cast("int"))
+    flags = numbered(rarity, ["rarity", "label"]).select(
+        "label", F.floor(F.col("position") / 64).alias("word"), bit.alias("bits")
     )
     nothing = F.struct(F.lit(0).alias("word"), F.lit(0).alias("bits"))
     return (
@@ -108,10 +109,15 @@ def _box_parts(tree: PointTree, boxes: DataFrame) -> DataFrame:
 
 def _box_bitmaps(held: DataFrame, box: list[str]) -> DataFrame:
     """Per box and word: the ``bits`` set, those ``carried_once``, and the ``n`` venues with it."""
-    single_bits = "filter(transform(sequence(0, 63), i -> bits & shiftleft(1L, i)), b -> b != 0)"
+    one = F.lit(1).cast("long")
+    masked = F.transform(
+        F.sequence(F.lit(0), F.lit(63)),
+        lambda place: F.col("bits").bitwiseAND(F.call_function("shiftleft", one, place)),
+    )
+    single_bits = F.filter(masked, lambda bit: bit != 0)
     return (
         held.select(*box, "n", F.inline("bitmap"))
-        .withColumn("bit", F.explode(F.array_append(F.expr(single_bits), 0)))
+        .withColumn("bit", F.explode(F.array_append(single_bits, 0)))
         .groupBy(*box, "word", "bit")
         .agg(F.sum("n").alias("n"))
         .groupBy(*box, "word")

@@ -79,7 +79,7 @@ def _heavy_users(visits: DataFrame, per: Sequence[str]) -> DataFrame:
         (F.count("*") > BUSY_VISITS).alias("is_busy"),
         (n_places > MANY_PLACES).alias("has_many_places"),
     )
-    return materialize(users.where("is_busy OR has_many_places"))
+    return materialize(users.where(F.col("is_busy") | F.col("has_many_places")))
 
 
 def _with_is_busy(visits: DataFrame, per: Sequence[str], heavy_users: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def _with_is_busy(visits: DataFrame, per: Sequence[str], heavy_users: DataFrame)
     shares a bucket with a busy user is treated as busy too, which changes no result.
     """
     bucket = F.pmod(F.xxhash64(*per), _USER_BUCKETS).alias("bucket")
-    buckets = heavy_users.where("is_busy").select(bucket, "is_busy").distinct()
+    buckets = heavy_users.where(F.col("is_busy")).select(bucket, "is_busy").distinct()
     marked = visits.select("*", bucket).join(F.broadcast(buckets), "bucket", "left")
     return marked.fillna({"is_busy": False})
 
@@ -129,9 +129,9 @@ def _timelines(events: DataFrame, per: Sequence[str]) -> DataFrame:
         F.struct(all_time.alias("period"), day.alias("tick")),
     )
     place = [*per, "lane", "lat", "lon"]
-    single = events.where("NOT is_busy").drop("is_busy").withColumn("period", all_time)
+    single = events.where(~F.col("is_busy")).drop("is_busy").withColumn("period", all_time)
     counted = (
-        events.where("is_busy")
+        events.where(F.col("is_busy"))
         .select(*place, "ends", "starts", F.inline(clocks))
         .groupBy(*place, "period", "tick", (F.col("ends") > 0).alias("is_end"))
         .agg(F.sum("ends").alias("ends"), F.sum("starts").alias("starts"))
@@ -174,7 +174,7 @@ def repeatable_pairs(
     out keeps a long raw GPS track, whose positions never repeat, from being paired with itself.
     """
     users = _heavy_users(visits, per)
-    if users.where("has_many_places").isEmpty():
+    if users.where(F.col("has_many_places")).isEmpty():
         return count_pairs(visits, max_metres, per=per, heavy_users=users)
     place = [name for name in (*per, "lat", "lon") if name != "user_id"]
     repeated = visits.groupBy(*place).count().where(F.col("count") > 1)
