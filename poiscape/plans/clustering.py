@@ -2,117 +2,131 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscape.jobs import chains
 from poiscape.jobs import clustering as jobs
 from poiscape.operators import mds
 from poiscape.operators.encoders import LabelVectors, multi_hot
+from poiscape.operators.graphs import similarity_edges
 from poiscape.operators.kmeans import CLUSTERS, as_points, choose_k, kmeans
+from poiscape.operators.pois import clean_venues
 from poiscape.operators.power_iteration import category_scores, cluster_scores, graph_scores
 from poiscape.operators.similarity import categorized, category_sets, spread_to_pois
-from poiscape.plans.inputs import DataFolder
+from poiscape.sources.archive import unpack_lines
+from poiscape.sources.tables import EMBEDDINGS, LINES, VENUE_PAIRS, VENUES
 from poiscape.workspace import materialize, scratch_path
 
 CLUSTER_COUNTS = (5, 10, 20, 40)
 EMBEDDING_SIZE = 64
 
 
-def _per_set(
-    venues: DataFrame, compute: Callable[[DataFrame], DataFrame], *columns: Column | str
-) -> DataFrame:
-    """Compute ``columns`` once per distinct category set, and hand them out to the venues."""
-    results = compute(category_sets(venues)).select("categories", *columns)
-    return spread_to_pois(venues.select("poi_id", "categories"), results).drop("categories")
-
-
-def _feature_array() -> Column:
-    return vector_to_array("features").alias("features")
-
-
 def encode_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each venue's 0/1 vector over all labels, as its length and the places of its ones."""
-    venues = DataFolder(spark, data_dir).venues()
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    venues = clean_venues(catalogue)
     encoded = multi_hot(materialize(venues.select("categories").distinct())).drop("features")
     return spread_to_pois(venues, encoded).select("poi_id", "n_dims", "indices")
 
 
 def category_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned vector for each label; labels that appear together lie close."""
-    return LabelVectors(DataFolder(spark, data_dir).venues()).table()
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    return LabelVectors(clean_venues(catalogue)).table()
 
 
 def encode_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each categorized venue as the mean of the learned vectors of its labels."""
-    venues = categorized(DataFolder(spark, data_dir).venues())
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    venues = categorized(clean_venues(catalogue))
     encoded = LabelVectors(venues).encode(venues)
-    return encoded.select("poi_id", F.size("categories").alias("n_labels"), _feature_array())
+    features = vector_to_array("features").alias("features")
+    return encoded.select("poi_id", F.size("categories").alias("n_labels"), features)
 
 
 def encode_mds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each categorized venue in a plane where distance reflects difference in labels."""
-    return _per_set(DataFolder(spark, data_dir).venues(), mds.encode_mds, *mds.plane())
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    venues = clean_venues(catalogue).select("poi_id", "categories")
+    points = mds.encode_mds(category_sets(venues))
+    per_set = points.select("categories", *mds.plane())
+    return spread_to_pois(venues, per_set).drop("categories")
 
 
 def mds_from_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex of the recommender's graph in a plane; unlisted pairs count as unrelated."""
-    points = mds.mds_from_pairs(DataFolder(spark, data_dir).distances())
-    return points.select("poi_id", *mds.plane())
+    pairs = spark.read.schema(VENUE_PAIRS).parquet(f"{data_dir}/venue_pairs.parquet")
+    distances = similarity_edges(pairs).withColumn("distance", 1 - F.col("weight"))
+    return mds.mds_from_pairs(distances).select("poi_id", *mds.plane())
 
 
 def kmeans_pair_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means clusters of the recommender's graph, scaled with distances made Euclidean."""
-    points = mds.mds_from_pairs(DataFolder(spark, data_dir).distances(), add_constant=True)
+    pairs = spark.read.schema(VENUE_PAIRS).parquet(f"{data_dir}/venue_pairs.parquet")
+    distances = similarity_edges(pairs).withColumn("distance", 1 - F.col("weight"))
+    points = mds.mds_from_pairs(distances, add_constant=True)
     return kmeans(points).select("poi_id", "added_constant", *mds.plane(), "cluster_id")
 
 
 def kmeans_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means clusters of a table of ready-made vectors."""
-    points = as_points(DataFolder(spark, data_dir).table("embeddings"), "embedding", EMBEDDING_SIZE)
+    embeddings = spark.read.schema(EMBEDDINGS).parquet(f"{data_dir}/embeddings.parquet")
+    points = as_points(embeddings, "embedding", EMBEDDING_SIZE)
     return kmeans(points).select("vec_id", "cluster_id")
 
 
 def kmeans_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means clusters of the venues' 0/1 label vectors."""
-    venues = DataFolder(spark, data_dir).venues()
-    return _per_set(venues, lambda sets: kmeans(multi_hot(sets)), "cluster_id")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    venues = clean_venues(catalogue).select("poi_id", "categories")
+    clustered = kmeans(multi_hot(category_sets(venues)))
+    per_set = clustered.select("categories", "cluster_id")
+    return spread_to_pois(venues, per_set).drop("categories")
 
 
 def kmeans_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means clusters of the venues' learned vectors, with those vectors."""
-    venues = DataFolder(spark, data_dir).venues()
-    encode = LabelVectors(venues).encode
-    return _per_set(venues, lambda sets: kmeans(encode(sets)), _feature_array(), "cluster_id")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    venues = clean_venues(catalogue).select("poi_id", "categories")
+    clustered = kmeans(LabelVectors(venues).encode(category_sets(venues)))
+    features = vector_to_array("features").alias("features")
+    per_set = clustered.select("categories", features, "cluster_id")
+    return spread_to_pois(venues, per_set).drop("categories")
 
 
 def kmeans_mds(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means clusters of the venues' points in the plane, with those points."""
-    venues = DataFolder(spark, data_dir).venues()
-    return _per_set(venues, lambda sets: kmeans(mds.encode_mds(sets)), *mds.plane(), "cluster_id")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    venues = clean_venues(catalogue).select("poi_id", "categories")
+    clustered = kmeans(mds.encode_mds(category_sets(venues)))
+    per_set = clustered.select("categories", *mds.plane(), "cluster_id")
+    return spread_to_pois(venues, per_set).drop("categories")
 
 
 def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multi-hot k-means for several cluster counts, with the cost of each fit."""
-    venues = DataFolder(spark, data_dir).venues()
-    fits = _per_set(venues, lambda sets: choose_k(sets, CLUSTER_COUNTS), "k", "cluster_id", "cost")
-    return fits.select("k", "poi_id", "cluster_id", "cost")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    venues = clean_venues(catalogue).select("poi_id", "categories")
+    fits = choose_k(category_sets(venues), CLUSTER_COUNTS)
+    per_set = fits.select("categories", "k", "cluster_id", "cost")
+    return spread_to_pois(venues, per_set).select("k", "poi_id", "cluster_id", "cost")
 
 
 def pic_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power iteration clusters of the graph of all the venues' category similarities."""
-    venues = DataFolder(spark, data_dir).venues()
-    return _per_set(
-        venues, lambda sets: cluster_scores(category_scores(sets), CLUSTERS), "cluster_id"
-    )
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    venues = clean_venues(catalogue).select("poi_id", "categories")
+    clustered = cluster_scores(category_scores(category_sets(venues)), CLUSTERS)
+    per_set = clustered.select("categories", "cluster_id")
+    return spread_to_pois(venues, per_set).drop("categories")
 
 
 def pic_pair_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power iteration clusters of the recommender's graph."""
-    scores = graph_scores(DataFolder(spark, data_dir).edges())
+    pairs = spark.read.schema(VENUE_PAIRS).parquet(f"{data_dir}/venue_pairs.parquet")
+    scores = graph_scores(similarity_edges(pairs))
     return cluster_scores(scores, CLUSTERS).select("poi_id", "cluster_id")
 
 
@@ -120,18 +134,19 @@ def compare_clusterings(
     spark: SparkSession, data_dir: str, *, output_path: str | None = None
 ) -> DataFrame:
     """The reviewed POIs of the dumps, clustered in four ways, scored and exported."""
-    data = DataFolder(spark, data_dir)
-    return jobs.compare_clusterings(
-        spark,
-        data.unpacked("poi_lines"),
-        data.unpacked("review_lines"),
-        output_path or scratch_path(spark, "clusterings"),
-    )
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    review_lines = spark.read.schema(LINES).parquet(f"{data_dir}/review_lines.parquet")
+    pois_path, reviews_path = unpack_lines(poi_lines), unpack_lines(review_lines)
+    output_path = output_path or scratch_path(spark, "clusterings")
+    return jobs.compare_clusterings(spark, pois_path, reviews_path, output_path)
 
 
 def cluster_dumps_to_csv(
     spark: SparkSession, data_dir: str, *, output_path: str | None = None
 ) -> DataFrame:
     """The reviewed POIs, clustered and exported, with the smallest cluster read back from CSV."""
-    dumps = map(DataFolder(spark, data_dir).unpacked, ("poi_lines", "review_lines"))
-    return chains.cluster_dumps_to_csv(spark, *dumps, output_path or scratch_path(spark, "listing"))
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    review_lines = spark.read.schema(LINES).parquet(f"{data_dir}/review_lines.parquet")
+    pois_path, reviews_path = unpack_lines(poi_lines), unpack_lines(review_lines)
+    output_path = output_path or scratch_path(spark, "listing")
+    return chains.cluster_dumps_to_csv(spark, pois_path, reviews_path, output_path)

@@ -7,65 +7,93 @@ from pyspark.sql import functions as F
 
 from poiscape.jobs import clustering as jobs
 from poiscape.operators import clusters, triples
-from poiscape.operators.documents import validate_documents
+from poiscape.operators.documents import document_entries, validate_documents
+from poiscape.operators.pois import clean_venues
 from poiscape.operators.silhouettes import silhouettes
-from poiscape.plans.inputs import LOCAL_RUN, SECTOR_RUN, DataFolder
-from poiscape.sources import cluster_json, csv_files
-from poiscape.sources.archive import archived_doc_id
+from poiscape.operators.skew import spread
+from poiscape.sources import csv_files
+from poiscape.sources.archive import archived_doc_id, unpack_documents
+from poiscape.sources.cluster_json import parse_documents, read_export, write_export
 from poiscape.sources.ntriples import write_ntriples
+from poiscape.sources.tables import CLUSTER_DOCS, VENUE_CLUSTERS, VENUES
 from poiscape.workspace import materialize, scratch_path
 
+# The stored clusterings by line of business and by locality.
+SECTOR_RUN = "sector"
+LOCAL_RUN = "trade_area"
+
 PROFILE_LABELS = 5
 
 
 def attach_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's members as full venue rows."""
-    return DataFolder(spark, data_dir).members()
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    return clusters.attach_clusters(runs, clean_venues(catalogue))
 
 
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The venue ids in each trade area."""
-    return clusters.member_lists(DataFolder(spark, data_dir).members(LOCAL_RUN))
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    trade_areas = runs.where(F.col("run_name") == LOCAL_RUN)
+    members = clusters.attach_clusters(trade_areas, clean_venues(catalogue))
+    return clusters.member_lists(members)
 
 
 def clusters_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's clusters, ranked from the smallest."""
-    return clusters.clusters_by_size(DataFolder(spark, data_dir).members())
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    members = clusters.attach_clusters(runs, clean_venues(catalogue))
+    return clusters.clusters_by_size(members)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five labels that characterize each cluster."""
-    return clusters.cluster_profiles(DataFolder(spark, data_dir).members(), PROFILE_LABELS)
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    members = clusters.attach_clusters(runs, clean_venues(catalogue))
+    return clusters.cluster_profiles(members, PROFILE_LABELS)
 
 
 def assign_new_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest sector for each venue that has none yet."""
-    data = DataFolder(spark, data_dir)
-    return clusters.assign_new_pois(data.venues(), data.members(SECTOR_RUN))
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    venues = clean_venues(catalogue)
+    members = clusters.attach_clusters(runs.where(F.col("run_name") == SECTOR_RUN), venues)
+    return clusters.assign_new_pois(venues, members)
 
 
 def venue_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each venue fits its sector, and which other sector is nearest to it."""
-    fits = silhouettes(DataFolder(spark, data_dir).members(SECTOR_RUN))
-    return fits.select("poi_id", "cluster_id", "nearest_cluster_id", "silhouette")
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    sectors = runs.where(F.col("run_name") == SECTOR_RUN)
+    members = clusters.attach_clusters(sectors, clean_venues(catalogue))
+    return silhouettes(members).select("poi_id", "cluster_id", "nearest_cluster_id", "silhouette")
 
 
 def read_cluster_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The POIs listed in the stored cluster documents."""
-    return DataFolder(spark, data_dir).document_entries()
+    stored = spark.read.schema(CLUSTER_DOCS).parquet(f"{data_dir}/cluster_docs.parquet")
+    return document_entries(parse_documents(spread(stored)), "doc_id")
 
 
 def validate_cluster_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored cluster document is readable and consistent with itself."""
-    return validate_documents(DataFolder(spark, data_dir).documents(), "doc_id")
+    stored = spark.read.schema(CLUSTER_DOCS).parquet(f"{data_dir}/cluster_docs.parquet")
+    return validate_documents(parse_documents(spread(stored)), "doc_id")
 
 
 def cluster_json_to_csv(
     spark: SparkSession, data_dir: str, *, output_path: str | None = None
 ) -> DataFrame:
     """Convert each document's first cluster from JSON files to CSV, and return what was written."""
-    folder = DataFolder(spark, data_dir).unpacked_documents()
-    written = jobs.cluster_json_to_csv(spark, folder, output_path or scratch_path(spark, "csv"))
+    stored = spark.read.schema(CLUSTER_DOCS).parquet(f"{data_dir}/cluster_docs.parquet")
+    output_path = output_path or scratch_path(spark, "csv")
+    written = jobs.cluster_json_to_csv(spark, unpack_documents(stored), output_path)
     return written.select(archived_doc_id(F.col("document")).alias("doc_id"), "*").drop("document")
 
 
@@ -73,17 +101,24 @@ def write_clusters_json(
     spark: SparkSession, data_dir: str, *, output_path: str | None = None
 ) -> DataFrame:
     """Export every run as JSON, and return the export as read back."""
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    members = clusters.attach_clusters(runs, clean_venues(catalogue))
     output_path = output_path or scratch_path(spark, "json")
-    cluster_json.write_export(DataFolder(spark, data_dir).members(), output_path)
-    return cluster_json.read_export(spark, output_path)
+    write_export(members, output_path)
+    return read_export(spark, output_path)
 
 
 def write_clusters_csv(
     spark: SparkSession, data_dir: str, *, output_path: str | None = None
 ) -> DataFrame:
     """Export the sectors as CSV lists of venues, and return the lists as read back."""
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    sectors = runs.where(F.col("run_name") == SECTOR_RUN)
+    members = clusters.attach_clusters(sectors, clean_venues(catalogue))
     output_path = output_path or scratch_path(spark, "csv")
-    csv_files.write_clusters_csv(DataFolder(spark, data_dir).members(SECTOR_RUN), output_path)
+    csv_files.write_clusters_csv(members, output_path)
     written = csv_files.read_clusters_csv(spark, output_path)
     return written.select("poi_id", "cluster_id", "latitude", "longitude", "categories")
 
@@ -92,9 +127,10 @@ def clusters_to_triples(
     spark: SparkSession, data_dir: str, *, output_path: str | None = None
 ) -> DataFrame:
     """Publish the sectors as N-Triples, one subfolder each, and return the triples."""
-    members = materialize(
-        DataFolder(spark, data_dir).members(SECTOR_RUN).hint("rebalance", "cluster_id")
-    )
-    graph = triples.clusters_to_triples(members)
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    sectors = runs.where(F.col("run_name") == SECTOR_RUN)
+    members = clusters.attach_clusters(sectors, clean_venues(catalogue))
+    graph = triples.clusters_to_triples(materialize(members.hint("rebalance", "cluster_id")))
     write_ntriples(graph, output_path or scratch_path(spark, "triples"), ["cluster_id"])
     return graph.select("subject", "predicate", "object", "cluster_id")

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from poiscape.jobs import mobility as jobs
+from poiscape.operators import visits
 from poiscape.operators import stay_points as stays
 from poiscape.operators import visit_pairs as pairs
-from poiscape.operators import visits
-from poiscape.plans.inputs import DataFolder
+from poiscape.operators.skew import spread
+from poiscape.sources.archive import unpack_lines
+from poiscape.sources.ntriples import parse_dump
+from poiscape.sources.tables import LINES, VISITS
 
 TOP_STAY_POINTS = 100
 SWEEP_MINUTES = (5, 15, 30)
@@ -17,61 +20,80 @@ SWEEP_METRES = (200, 500, 1_500)
 
 def visits_from_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete visits of the visit dump."""
-    return visits.visits_from_triples(DataFolder(spark, data_dir).triples("visit_lines"))
+    visit_lines = spark.read.schema(LINES).parquet(f"{data_dir}/visit_lines.parquet")
+    return visits.visits_from_triples(parse_dump(spread(visit_lines)))
 
 
 def detect_stay_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stay points of the visit dump, read from files, best supported first."""
-    return jobs.detect_stay_points(spark, DataFolder(spark, data_dir).unpacked("visit_lines"))
+    visit_lines = spark.read.schema(LINES).parquet(f"{data_dir}/visit_lines.parquet")
+    return jobs.detect_stay_points(spark, unpack_lines(visit_lines))
 
 
 def long_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's visits of more than five minutes, with their ``dwell_minutes``."""
-    lingering = DataFolder(spark, data_dir).long_visits()
+    feed = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    lingering = visits.long_visits(visits.usable_visits(feed))
     return lingering.withColumn("dwell_minutes", visits.dwell_seconds() / 60)
 
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long people stay in each region, to choose a minimum dwell."""
-    return visits.dwell_quantiles(visits.usable_visits(DataFolder(spark, data_dir).table("visits")))
+    feed = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    return visits.dwell_quantiles(visits.usable_visits(feed))
 
 
 def visit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's routes between nearby places, and how many pairs of long visits took each."""
-    return pairs.visit_pairs(DataFolder(spark, data_dir).long_visits())
+    feed = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    lingering = visits.long_visits(visits.usable_visits(feed))
+    return pairs.visit_pairs(lingering)
 
 
 def visit_pairs_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each user contributes to the stay points."""
-    return pairs.pairs_per_user(DataFolder(spark, data_dir).long_visits())
+    feed = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    lingering = visits.long_visits(visits.usable_visits(feed))
+    return pairs.pairs_per_user(lingering)
 
 
 def consecutive_visit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each short move from a long visit straight to the next."""
-    return pairs.consecutive_pairs(DataFolder(spark, data_dir).long_visits())
+    feed = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    lingering = visits.long_visits(visits.usable_visits(feed))
+    return pairs.consecutive_pairs(lingering)
 
 
 def stay_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stay points of the visit feed."""
-    return stays.stay_points(DataFolder(spark, data_dir).long_visits())
+    feed = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    lingering = visits.long_visits(visits.usable_visits(feed))
+    return stays.stay_points(lingering)
 
 
 def stay_points_consecutive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stay points that direct moves alone support."""
-    return stays.consecutive_stay_points(DataFolder(spark, data_dir).long_visits())
+    feed = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    lingering = visits.long_visits(visits.usable_visits(feed))
+    return stays.consecutive_stay_points(lingering)
 
 
 def top_stay_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred best-supported stay points."""
-    return stays.top_stay_points(DataFolder(spark, data_dir).long_visits(), TOP_STAY_POINTS)
+    feed = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    lingering = visits.long_visits(visits.usable_visits(feed))
+    return stays.top_stay_points(lingering, TOP_STAY_POINTS)
 
 
 def stay_point_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stay points three minimum dwells and three maximum distances would give."""
-    lingering = DataFolder(spark, data_dir).long_visits()
+    feed = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    lingering = visits.long_visits(visits.usable_visits(feed))
     return stays.threshold_sweep(lingering, SWEEP_MINUTES, SWEEP_METRES)
 
 
 def stay_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions that chains of stay points form."""
-    return stays.stay_regions(stay_points(spark, data_dir))
+    feed = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    lingering = visits.long_visits(visits.usable_visits(feed))
+    return stays.stay_regions(stays.stay_points(lingering))

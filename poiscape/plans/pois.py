@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poiscape.functions.geo import in_box
+from poiscape.functions.geo import Box, in_box
 from poiscape.operators import map_pois, pois
-from poiscape.plans.inputs import CITY, DataFolder
+from poiscape.operators.skew import spread
+from poiscape.operators.triples import merge_reviews
+from poiscape.sources.ntriples import parse_dump
+from poiscape.sources.tables import LINES
 from poiscape.workspace import materialize
 
-
-def _provider_facts(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    return pois.poi_facts(DataFolder(spark, data_dir).triples("poi_lines"), kinds=kinds)
-
-
-def _merged_facts(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    return pois.poi_facts(DataFolder(spark, data_dir).merged_graph(), kinds=kinds)
+# The bounds of the city that the single-city queries are about.
+CITY = Box(west=16.192851, east=16.593533, south=48.104194, north=48.316388)
 
 
 def poi_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One position for each POI with a usable geometry."""
-    return pois.poi_coordinates(_provider_facts(spark, data_dir, "location"))
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    graph = parse_dump(spread(poi_lines))
+    return pois.poi_coordinates(pois.poi_facts(graph, kinds=("location",)))
 
 
 def pois_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,56 +30,82 @@ def pois_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which POI points to which category term."""
-    return pois.category_links(_provider_facts(spark, data_dir, "link"))
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    graph = parse_dump(spread(poi_lines))
+    return pois.category_links(pois.poi_facts(graph, kinds=("link",)))
 
 
 def term_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of each category term."""
-    return pois.term_labels(_provider_facts(spark, data_dir, "term_label"))
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    graph = parse_dump(spread(poi_lines))
+    return pois.term_labels(pois.poi_facts(graph, kinds=("term_label",)))
 
 
 def poi_term_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category terms of each POI that has a position."""
-    return pois.poi_term_ids(_provider_facts(spark, data_dir, "location", "link"))
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    graph = parse_dump(spread(poi_lines))
+    return pois.poi_term_ids(pois.poi_facts(graph, kinds=("location", "link")))
 
 
 def build_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """POIs with position and labels, from the provider's dump alone."""
-    return pois.build_pois(materialize(_provider_facts(spark, data_dir, *pois.PROVIDER_KINDS)))
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    graph = parse_dump(spread(poi_lines))
+    facts = materialize(pois.poi_facts(graph, kinds=pois.PROVIDER_KINDS))
+    return pois.build_pois(facts)
 
 
 def poi_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review categories and best rating of each reviewed POI."""
-    return pois.poi_reviews(_merged_facts(spark, data_dir, *pois.REVIEW_KINDS))
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    review_lines = spark.read.schema(LINES).parquet(f"{data_dir}/review_lines.parquet")
+    graph = merge_reviews(parse_dump(spread(poi_lines)), parse_dump(spread(review_lines)))
+    return pois.poi_reviews(pois.poi_facts(graph, kinds=pois.REVIEW_KINDS))
 
 
 def enrich_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviewed POI table that clustering starts from."""
-    return pois.reviewed_pois(materialize(_merged_facts(spark, data_dir, *pois.KINDS)))
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    review_lines = spark.read.schema(LINES).parquet(f"{data_dir}/review_lines.parquet")
+    graph = merge_reviews(parse_dump(spread(poi_lines)), parse_dump(spread(review_lines)))
+    facts = materialize(pois.poi_facts(graph, kinds=pois.KINDS))
+    return pois.reviewed_pois(facts)
 
 
 def poi_build_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each POI of the dumps does or does not reach the reviewed POI table."""
-    return pois.audit_pois(materialize(_merged_facts(spark, data_dir, *pois.KINDS)))
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    review_lines = spark.read.schema(LINES).parquet(f"{data_dir}/review_lines.parquet")
+    graph = merge_reviews(parse_dump(spread(poi_lines)), parse_dump(spread(review_lines)))
+    facts = materialize(pois.poi_facts(graph, kinds=pois.KINDS))
+    return pois.audit_pois(facts)
 
 
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals to check a load against."""
-    return pois.dataset_counts(DataFolder(spark, data_dir).merged_graph())
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    review_lines = spark.read.schema(LINES).parquet(f"{data_dir}/review_lines.parquet")
+    graph = merge_reviews(parse_dump(spread(poi_lines)), parse_dump(spread(review_lines)))
+    return pois.dataset_counts(graph)
 
 
 def node_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions of the map's nodes, with or without an amenity."""
-    facts = map_pois.node_facts(DataFolder(spark, data_dir).triples("map_lines"))
+    map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
+    facts = map_pois.node_facts(parse_dump(spread(map_lines)))
     return map_pois.node_coordinates(facts)
 
 
 def node_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amenities of the map's nodes, with or without a position."""
-    facts = map_pois.node_facts(DataFolder(spark, data_dir).triples("map_lines"))
+    map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
+    facts = map_pois.node_facts(parse_dump(spread(map_lines)))
     return map_pois.node_amenities(facts)
 
 
 def build_map_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's nodes that have a position and an amenity."""
-    return map_pois.build_map_pois(DataFolder(spark, data_dir).triples("map_lines"))
+    map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
+    return map_pois.build_map_pois(parse_dump(spread(map_lines)))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,29 +10,26 @@ from pyspark.sql import functions as F
 from poiscape.functions.ntriples import TRIPLE_FIELDS
 from poiscape.jobs import graphs as jobs
 from poiscape.operators import facts, triples
-from poiscape.plans.inputs import CITY, DataFolder
+from poiscape.operators.skew import spread
+from poiscape.plans.pois import CITY
 from poiscape.sources import ntriples
-from poiscape.sources.archive import archived_name
+from poiscape.sources.archive import archived_name, unpack_lines
 from poiscape.sources.files import publish
-from poiscape.sources.tables import LINE_TABLES
+from poiscape.sources.tables import LINE_TABLES, LINES, POI_REQUESTS
 from poiscape.vocabulary import DEFAULT_VOCABULARY
 from poiscape.workspace import scratch_path
 
 
-def _tagged_union(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
-    tagged = (part.select(F.lit(tag).alias(column), "*") for tag, part in parts.items())
-    return reduce(DataFrame.union, tagged)
-
-
 def read_ntriples(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Every well-formed review line as a triple, with its ``line_id``, whatever file it is in."""
-    lines = DataFolder(spark, data_dir).lines("review_lines")
-    return ntriples.parse_lines(lines, strict=strict, keep=["line_id"])
+    review_lines = spark.read.schema(LINES).parquet(f"{data_dir}/review_lines.parquet")
+    return ntriples.parse_lines(spread(review_lines), strict=strict, keep=["line_id"])
 
 
 def read_ntriples_dir(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """The POI dump, loaded from a folder of text files, with the ``file_name`` of each triple."""
-    folder = DataFolder(spark, data_dir).unpacked("poi_lines")
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    folder = unpack_lines(poi_lines)
     graph = ntriples.read_ntriples(spark, folder, strict=strict, with_file_name=True)
     return graph.withColumn("file_name", archived_name(F.col("file_name")))
 
@@ -45,9 +41,11 @@ def validate_ntriples(
 
     The malformed lines of rejected files go to a Parquet table at ``quarantine_path``.
     """
-    data = DataFolder(spark, data_dir)
-    lines = _tagged_union("source", {name: data.lines(name) for name in LINE_TABLES})
-    report, malformed = triples.check_files(lines)
+    dumps = []
+    for name in LINE_TABLES:
+        lines = spark.read.schema(LINES).parquet(f"{data_dir}/{name}.parquet")
+        dumps.append(spread(lines).select(F.lit(name).alias("source"), "*"))
+    report, malformed = triples.check_files(reduce(DataFrame.union, dumps))
     quarantine_path = quarantine_path or scratch_path(spark, "quarantine")
     publish(spark, malformed.write.format("parquet"), quarantine_path)
     return report
@@ -60,14 +58,14 @@ def validate_facts(
 
     They go to a Parquet table at ``quarantine_path``. With ``strict`` the first one is an error.
     """
-    data = DataFolder(spark, data_dir)
     stated = (facts.POI_FACTS, facts.REVIEW_FACTS, facts.MAP_FACTS, facts.VISIT_FACTS)
     origin = ["line_id", "file_name"]
-    per_dump = {
-        name: facts.unusable_facts(ntriples.parse_dump(data.lines(name), keep=origin), kinds)
-        for name, kinds in zip(LINE_TABLES, stated, strict=True)
-    }
-    faults = _tagged_union("source", per_dump).select(
+    per_dump = []
+    for name, kinds in zip(LINE_TABLES, stated, strict=True):
+        lines = spark.read.schema(LINES).parquet(f"{data_dir}/{name}.parquet")
+        graph = ntriples.parse_dump(spread(lines), keep=origin)
+        per_dump.append(facts.unusable_facts(graph, kinds).withColumn("source", F.lit(name)))
+    faults = reduce(DataFrame.union, per_dump).select(
         "source", *origin, "fact", "reason", "subject", "predicate", "object"
     )
     if strict:
@@ -81,73 +79,77 @@ def write_ntriples(
     spark: SparkSession, data_dir: str, *, output_path: str | None = None
 ) -> DataFrame:
     """Write the POI dump in canonical form, and return the written lines."""
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
     output_path = output_path or scratch_path(spark, "triples")
-    ntriples.write_ntriples(DataFolder(spark, data_dir).triples("poi_lines"), output_path)
+    ntriples.write_ntriples(ntriples.parse_dump(spread(poi_lines)), output_path)
     return ntriples.read_lines(spark.read, output_path).select("line")
 
 
 def match_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw triples behind node positions, amenities and reviews, each with its ``pattern``."""
-    data, words = DataFolder(spark, data_dir), DEFAULT_VOCABULARY
-    nodes = data.triples("map_lines")
-    patterns = {
-        "geometry": triples.match_triples(
-            nodes,
-            predicate_ignoring_case=words.geometry,
-            subject_lacks=[words.way_prefix, words.relation_prefix],
-        ),
-        "amenity": triples.match_triples(
-            nodes, predicate_contains=words.amenity, subject_contains=words.node_prefix.rstrip("/")
-        ),
-        "review": triples.review_triples(data.triples("review_lines")),
-    }
-    return _tagged_union("pattern", patterns).select("pattern", "subject", "predicate", "object")
+    map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
+    review_lines = spark.read.schema(LINES).parquet(f"{data_dir}/review_lines.parquet")
+    nodes, words = ntriples.parse_dump(spread(map_lines)), DEFAULT_VOCABULARY
+    geometries = triples.match_triples(
+        nodes,
+        predicate_ignoring_case=words.geometry,
+        subject_lacks=[words.way_prefix, words.relation_prefix],
+    )
+    amenities = triples.match_triples(
+        nodes, predicate_contains=words.amenity, subject_contains=words.node_prefix.rstrip("/")
+    )
+    reviews = triples.review_triples(ntriples.parse_dump(spread(review_lines)))
+    return (
+        geometries.withColumn("pattern", F.lit("geometry"))
+        .unionByName(amenities.withColumn("pattern", F.lit("amenity")))
+        .unionByName(reviews.withColumn("pattern", F.lit("review")))
+        .select("pattern", "subject", "predicate", "object")
+    )
 
 
 def distinct_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each triple of the POI dump once, with the line it first came in and its ``copies``."""
-    graph = ntriples.parse_dump(DataFolder(spark, data_dir).lines("poi_lines"), keep=["line_id"])
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    graph = ntriples.parse_dump(spread(poi_lines), keep=["line_id"])
     distinct = triples.distinct_triples(graph, F.min("line_id").alias("first_line_id"))
     return distinct.select("first_line_id", *TRIPLE_FIELDS, "copies")
 
 
 def approx_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each predicate is used in each dump, to choose the vocabulary for a load."""
-    data = DataFolder(spark, data_dir)
-    graphs = _tagged_union("source", {name: data.triples(name) for name in LINE_TABLES})
-    return triples.profile_predicates(graphs, per=["source"])
+    graphs = []
+    for name in LINE_TABLES:
+        lines = spark.read.schema(LINES).parquet(f"{data_dir}/{name}.parquet")
+        graphs.append(ntriples.parse_dump(spread(lines)).withColumn("source", F.lit(name)))
+    return triples.profile_predicates(reduce(DataFrame.union, graphs), per=["source"])
 
 
 def merge_review_graph(
     spark: SparkSession, data_dir: str, *, output_path: str | None = None
 ) -> DataFrame:
     """Merge the reviews into the POI dump, and return the written graph."""
-    data = DataFolder(spark, data_dir)
-    return jobs.merge_review_graph(
-        spark,
-        data.unpacked("poi_lines"),
-        data.unpacked("review_lines"),
-        output_path or scratch_path(spark, "merged"),
-    )
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    review_lines = spark.read.schema(LINES).parquet(f"{data_dir}/review_lines.parquet")
+    pois_path, reviews_path = unpack_lines(poi_lines), unpack_lines(review_lines)
+    output_path = output_path or scratch_path(spark, "merged")
+    return jobs.merge_review_graph(spark, pois_path, reviews_path, output_path)
 
 
 def extract_poi_subgraph(
     spark: SparkSession, data_dir: str, *, output_path: str | None = None
 ) -> DataFrame:
     """Cut the requested POIs and their category terms out of the POI dump."""
-    data = DataFolder(spark, data_dir)
-    return jobs.extract_poi_subgraph(
-        spark,
-        data.unpacked("poi_lines"),
-        triples.requested_ids(data.table("poi_requests"), "poi_ref"),
-        output_path or scratch_path(spark, "subgraph"),
-    )
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    requests = spark.read.schema(POI_REQUESTS).parquet(f"{data_dir}/poi_requests.parquet")
+    ids = triples.requested_ids(requests, "poi_ref")
+    output_path = output_path or scratch_path(spark, "subgraph")
+    return jobs.extract_poi_subgraph(spark, unpack_lines(poi_lines), ids, output_path)
 
 
 def extract_region_subgraph(
     spark: SparkSession, data_dir: str, *, output_path: str | None = None
 ) -> DataFrame:
     """Cut one city's POIs and their category terms out of the POI dump."""
-    folder = DataFolder(spark, data_dir).unpacked("poi_lines")
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
     output_path = output_path or scratch_path(spark, "subgraph")
-    return jobs.extract_region_subgraph(spark, folder, CITY, output_path)
+    return jobs.extract_region_subgraph(spark, unpack_lines(poi_lines), CITY, output_path)

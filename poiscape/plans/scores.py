@@ -2,67 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscape.operators import metrics
-from poiscape.plans.inputs import DataFolder
+from poiscape.operators.clusters import attach_clusters
+from poiscape.operators.documents import document_entries
+from poiscape.operators.pois import clean_venues
+from poiscape.operators.skew import spread
+from poiscape.sources.cluster_json import parse_documents
 from poiscape.sources.csv_files import read_scores_csv, write_scores_csv
+from poiscape.sources.tables import CLUSTER_DOCS, VENUE_CLUSTERS, VENUES
 from poiscape.workspace import scratch_path
 
 
-def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.contingency_cells(DataFolder(spark, data_dir).members())
-
-
-def _as_longs(*counts: str) -> list[Column]:
-    return [F.col(name).cast("long") for name in counts]
-
-
 def cluster_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's clusters against category sets, with the table's margins."""
-    return metrics.with_totals(_cells(spark, data_dir))
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    members = attach_clusters(runs, clean_venues(catalogue))
+    return metrics.with_totals(metrics.contingency_cells(members))
 
 
 def cluster_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each run's members that have their cluster's most common category set."""
-    scores = metrics.scores(_cells(spark, data_dir))
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    members = attach_clusters(runs, clean_venues(catalogue))
+    scores = metrics.scores(metrics.contingency_cells(members))
     return scores.select("run_name", "n_pois", "n_clusters", "n_majority", "purity")
 
 
 def cluster_nmi(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each run's clusters tell about category sets."""
-    return metrics.scores(_cells(spark, data_dir)).select(
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    members = attach_clusters(runs, clean_venues(catalogue))
+    scores = metrics.scores(metrics.contingency_cells(members))
+    return scores.select(
         "run_name", "cluster_entropy", "label_entropy", "mutual_information", "nmi"
     )
 
 
 def cluster_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each run keeps alike venues together and unlike ones apart."""
-    counts = _as_longs("tp", "fp", "fn", "tn")
-    return metrics.scores(_cells(spark, data_dir)).select(
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    members = attach_clusters(runs, clean_venues(catalogue))
+    scores = metrics.scores(metrics.contingency_cells(members))
+    counts = [F.col(name).cast("long") for name in ("tp", "fp", "fn", "tn")]
+    return scores.select(
         "run_name", *counts, "rand_index", "pair_precision", "pair_recall", "f_score"
     )
 
 
 def cluster_f_score_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's F-score when only splits of a cluster's leading category set count against it."""
-    scores = metrics.majority_f_score(_cells(spark, data_dir))
-    return scores.select("run_name", *_as_longs("tp", "fp", "fn"), "f_score")
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    members = attach_clusters(runs, clean_venues(catalogue))
+    scores = metrics.majority_f_score(metrics.contingency_cells(members))
+    counts = [F.col(name).cast("long") for name in ("tp", "fp", "fn")]
+    return scores.select("run_name", *counts, "f_score")
 
 
 def write_metrics_csv(
     spark: SparkSession, data_dir: str, *, output_path: str | None = None
 ) -> DataFrame:
     """Write the comparison of all runs as CSV, and return it as read back."""
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    members = attach_clusters(runs, clean_venues(catalogue))
+    scores = metrics.scores(metrics.contingency_cells(members))
     output_path = output_path or scratch_path(spark, "scores")
-    write_scores_csv(metrics.scores(_cells(spark, data_dir)), output_path)
+    write_scores_csv(scores, output_path)
     return read_scores_csv(spark, output_path)
 
 
 def score_cluster_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the clustering in each stored document."""
-    entries = DataFolder(spark, data_dir).document_entries()
+    stored = spark.read.schema(CLUSTER_DOCS).parquet(f"{data_dir}/cluster_docs.parquet")
+    entries = document_entries(parse_documents(spread(stored)), "doc_id")
     members = entries.withColumn("cluster_id", F.col("cluster_pos"))
     scores = metrics.scores(metrics.contingency_cells(members, ["doc_id"]), ["doc_id"])
     return scores.select("doc_id", "n_pois", "n_clusters", "purity", "nmi", "rand_index", "f_score")
@@ -70,5 +90,7 @@ def score_cluster_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every two runs agree on the venues they share."""
-    agreement = metrics.run_agreement(DataFolder(spark, data_dir).members())
-    return agreement.select("run_a", "run_b", "n_pois", "rand_index", "nmi")
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    members = attach_clusters(runs, clean_venues(catalogue))
+    return metrics.run_agreement(members).select("run_a", "run_b", "n_pois", "rand_index", "nmi")

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from poiscape.operators import similarity
-from poiscape.operators.documents import document_pois
-from poiscape.operators.graphs import strong_components
+from poiscape.operators.documents import document_entries, document_pois
+from poiscape.operators.graphs import similarity_edges, strong_components
 from poiscape.operators.neighbourhoods import RADIUS_M
+from poiscape.operators.pois import clean_venues
 from poiscape.operators.power_iteration import graph_scores
-from poiscape.plans.inputs import DataFolder
+from poiscape.operators.skew import spread
+from poiscape.sources.cluster_json import parse_documents
+from poiscape.sources.tables import CLUSTER_DOCS, VENUE_PAIRS, VENUES
 
 MIN_SIMILARITY = 0.5
 MOST_SIMILAR = 5
@@ -18,36 +21,44 @@ STRONG_EDGE = 0.8
 
 def jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity of all venue pairs, stated once for each two category sets that overlap."""
-    return similarity.jaccard_pairs(similarity.category_sets(DataFolder(spark, data_dir).venues()))
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    sets = similarity.category_sets(clean_venues(catalogue))
+    return similarity.jaccard_pairs(sets)
 
 
 def approx_similar_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the strongly similar category sets, at a fraction of the cost of all pairs."""
-    sets = similarity.category_sets(DataFolder(spark, data_dir).venues())
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    sets = similarity.category_sets(clean_venues(catalogue))
     return similarity.similar_sets(sets, MIN_SIMILARITY)
 
 
 def jaccard_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full category distance matrix of each district's cluster document."""
-    pois = document_pois(DataFolder(spark, data_dir).document_entries(), "doc_id")
-    return similarity.distance_matrices(pois, per=["doc_id"])
+    stored = spark.read.schema(CLUSTER_DOCS).parquet(f"{data_dir}/cluster_docs.parquet")
+    entries = document_entries(parse_documents(spread(stored)), "doc_id")
+    return similarity.distance_matrices(document_pois(entries, "doc_id"), per=["doc_id"])
 
 
 def similar_venues_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five venues most like each venue."""
-    return similarity.most_similar(DataFolder(spark, data_dir).venues(), MOST_SIMILAR)
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    return similarity.most_similar(clean_venues(catalogue), MOST_SIMILAR)
 
 
 def similar_venues_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct rivals: venues within walking distance that have largely the same labels."""
-    return similarity.similar_nearby(DataFolder(spark, data_dir).venues(), RADIUS_M, MIN_SIMILARITY)
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    return similarity.similar_nearby(clean_venues(catalogue), RADIUS_M, MIN_SIMILARITY)
 
 
 def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of the recommender's graph that strong edges hold together."""
-    return strong_components(DataFolder(spark, data_dir).edges(), STRONG_EDGE)
+    pairs = spark.read.schema(VENUE_PAIRS).parquet(f"{data_dir}/venue_pairs.parquet")
+    return strong_components(similarity_edges(pairs), STRONG_EDGE)
 
 
 def power_iteration_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that power iteration lays the recommender's graph out on."""
-    return graph_scores(DataFolder(spark, data_dir).edges()).select("poi_id", "degree", "score")
+    pairs = spark.read.schema(VENUE_PAIRS).parquet(f"{data_dir}/venue_pairs.parquet")
+    return graph_scores(similarity_edges(pairs)).select("poi_id", "degree", "score")

@@ -10,21 +10,34 @@ from poiscape.jobs import chains
 from poiscape.jobs import mobility as mobility_jobs
 from poiscape.jobs import neighbourhoods as neighbourhood_jobs
 from poiscape.operators import label_search, neighbourhoods, sites, venues
+from poiscape.operators.clusters import attach_clusters
+from poiscape.operators.map_pois import count_map_pois
 from poiscape.operators.neighbourhoods import FIGURES, RADIUS_M, AmenityMap
+from poiscape.operators.pois import clean_venues
+from poiscape.operators.skew import spread
 from poiscape.operators.spatial import radius_join
 from poiscape.operators.stay_points import stay_points
 from poiscape.operators.visit_pairs import ROUTE
-from poiscape.plans.inputs import (
-    LOCAL_RUN,
-    PLANNED_AMENITY,
-    PLANNED_CATEGORY,
-    SITE_LAT,
-    SITE_LON,
-    DataFolder,
+from poiscape.operators.visits import long_visits, usable_visits
+from poiscape.plans.clusters import LOCAL_RUN
+from poiscape.sources.archive import unpack_documents, unpack_lines
+from poiscape.sources.ntriples import parse_dump
+from poiscape.sources.tables import (
+    CLUSTER_DOCS,
+    LINES,
+    SITE_TARGETS,
+    VENUE_CLUSTERS,
+    VENUES,
+    VISITS,
 )
-from poiscape.sources.tables import table_path
 from poiscape.workspace import materialize, scratch_path, side_by_side
 
+# A site in the city's centre, and planned businesses in the words of the map and of the catalogue
+# (which spells the restaurant label this way).
+SITE_LON, SITE_LAT = 16.3738346, 48.20817324
+PLANNED_AMENITY = "bar"
+PLANNED_CATEGORY = "Indian Resturant"
+
 SHORTLIST = 10
 MIN_INTERESTING_RATING = 3.0
 SEARCHES = {
@@ -36,33 +49,37 @@ SEARCHES = {
 
 def neighbourhood_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density, diversity and competition around one planned bar, from the map's files."""
-    folder = DataFolder(spark, data_dir).unpacked("map_lines")
+    map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
     return neighbourhood_jobs.neighbourhood_report(
-        spark, folder, lon=SITE_LON, lat=SITE_LAT, amenity=PLANNED_AMENITY
+        spark, unpack_lines(map_lines), lon=SITE_LON, lat=SITE_LAT, amenity=PLANNED_AMENITY
     )
 
 
 def neighbourhood_report_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density, diversity and competition around every candidate site, from the map's files."""
-    folder = DataFolder(spark, data_dir).unpacked("map_lines")
-    return neighbourhood_jobs.target_reports(spark, folder, table_path(data_dir, "site_targets"))
+    map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
+    targets_path = f"{data_dir}/site_targets.parquet"
+    return neighbourhood_jobs.target_reports(spark, unpack_lines(map_lines), targets_path)
 
 
 def rank_candidate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most promising candidate sites for each kind of business."""
-    data = DataFolder(spark, data_dir)
-    reports = AmenityMap(data.map_pois()).report(data.targets())
+    targets = spark.read.schema(SITE_TARGETS).parquet(f"{data_dir}/site_targets.parquet")
+    map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
+    map_pois = count_map_pois(parse_dump(spread(map_lines)))
+    reports = AmenityMap(map_pois).report(targets.where(is_located()))
     ranked = neighbourhoods.rank_sites(reports, SHORTLIST)
     return ranked.select("amenity", "rank", "target_id", *FIGURES)
 
 
 def stay_point_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay point of the visit feed, described as a possible site for a bar."""
-    data = DataFolder(spark, data_dir)
+    feed = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
     points, amenities = side_by_side(
         spark,
-        lambda: materialize(stay_points(data.long_visits())),
-        lambda: AmenityMap(data.map_pois()),
+        lambda: materialize(stay_points(long_visits(usable_visits(feed)))),
+        lambda: AmenityMap(count_map_pois(parse_dump(spread(map_lines)))),
     )
     planned = points.withColumn("amenity", F.lit(PLANNED_AMENITY))
     return amenities.report(planned).select(*ROUTE, "support", *FIGURES)
@@ -70,61 +87,78 @@ def stay_point_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def venue_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density, diversity and competition around every existing venue."""
-    return venues.venue_neighbourhoods(DataFolder(spark, data_dir).venues())
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    return venues.venue_neighbourhoods(clean_venues(catalogue))
 
 
 def venues_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """The venues within walking distance of each candidate site."""
-    data = DataFolder(spark, data_dir)
-    targets = data.targets().select("target_id", "lat", "lon")
-    places = data.table("venues").where(is_located()).select("poi_id", "lat", "lon")
-    return radius_join(targets, places, RADIUS_M).select("target_id", "poi_id", "distance_m")
+    targets = spark.read.schema(SITE_TARGETS).parquet(f"{data_dir}/site_targets.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    located = targets.where(is_located()).select("target_id", "lat", "lon")
+    places = catalogue.where(is_located()).select("poi_id", "lat", "lon")
+    return radius_join(located, places, RADIUS_M).select("target_id", "poi_id", "distance_m")
 
 
 def interesting_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's ten well-rated venues that people linger around the most."""
-    data = DataFolder(spark, data_dir)
-    return venues.interesting_venues(
-        data.venues(), stay_points(data.long_visits()), MIN_INTERESTING_RATING, SHORTLIST
-    )
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    feed = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    rated = clean_venues(catalogue)
+    points = stay_points(long_visits(usable_visits(feed)))
+    return venues.interesting_venues(rated, points, MIN_INTERESTING_RATING, SHORTLIST)
 
 
 def venue_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long visits, users and dwell that each venue attracts."""
-    data = DataFolder(spark, data_dir)
-    return venues.venue_footfall(data.long_visits(), data.table("venues"))
+    feed = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    return venues.venue_footfall(long_visits(usable_visits(feed)), catalogue)
 
 
 def match_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The venues that three label searches find."""
-    return label_search.match_category(DataFolder(spark, data_dir).venues(), SEARCHES)
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    return label_search.match_category(clean_venues(catalogue), SEARCHES)
 
 
 def nearest_competitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest venue in each candidate site's own category, anywhere on Earth."""
-    data = DataFolder(spark, data_dir)
-    nearest = sites.nearest_competitor(data.targets(), data.venues())
+    targets = spark.read.schema(SITE_TARGETS).parquet(f"{data_dir}/site_targets.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    nearest = sites.nearest_competitor(targets.where(is_located()), clean_venues(catalogue))
     return nearest.select("target_id", "poi_id", "distance_m", "rating")
 
 
 def clusters_near(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade areas that reach into the box around each candidate site."""
-    data = DataFolder(spark, data_dir)
-    near = sites.clusters_near(data.targets(), data.members(LOCAL_RUN))
+    targets = spark.read.schema(SITE_TARGETS).parquet(f"{data_dir}/site_targets.parquet")
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    trade_areas = runs.where(F.col("run_name") == LOCAL_RUN)
+    members = attach_clusters(trade_areas, clean_venues(catalogue))
+    near = sites.clusters_near(targets.where(is_located()), members)
     return near.select("target_id", "cluster_id")
 
 
 def site_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each candidate site is free of strong competitors in the trade areas around it."""
-    data = DataFolder(spark, data_dir)
-    verdicts = sites.site_verdicts(data.targets(), materialize(data.members(LOCAL_RUN)))
+    targets = spark.read.schema(SITE_TARGETS).parquet(f"{data_dir}/site_targets.parquet")
+    runs = spark.read.schema(VENUE_CLUSTERS).parquet(f"{data_dir}/venue_clusters.parquet")
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    trade_areas = runs.where(F.col("run_name") == LOCAL_RUN)
+    members = attach_clusters(trade_areas, clean_venues(catalogue))
+    verdicts = sites.site_verdicts(targets.where(is_located()), materialize(members))
     return verdicts.select("target_id", "n_clusters", "n_competitors", "best_rating", "good_site")
 
 
 def recommend_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit dump's stay points, judged as restaurant sites by the stored cluster documents."""
-    data = DataFolder(spark, data_dir)
-    folders = side_by_side(spark, lambda: data.unpacked("visit_lines"), data.unpacked_documents)
+    visit_lines = spark.read.schema(LINES).parquet(f"{data_dir}/visit_lines.parquet")
+    stored = spark.read.schema(CLUSTER_DOCS).parquet(f"{data_dir}/cluster_docs.parquet")
+    folders = side_by_side(
+        spark, lambda: unpack_lines(visit_lines), lambda: unpack_documents(stored)
+    )
     return mobility_jobs.recommend_sites(spark, *folders, category=PLANNED_CATEGORY)
 
 
@@ -132,6 +166,9 @@ def advise_sites_from_dumps(
     spark: SparkSession, data_dir: str, *, output_path: str | None = None
 ) -> DataFrame:
     """The reviewed POIs, clustered and exported, and the stay points as judged by that export."""
-    dumps = map(DataFolder(spark, data_dir).unpacked, ("poi_lines", "review_lines", "visit_lines"))
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    review_lines = spark.read.schema(LINES).parquet(f"{data_dir}/review_lines.parquet")
+    visit_lines = spark.read.schema(LINES).parquet(f"{data_dir}/visit_lines.parquet")
+    dumps = [unpack_lines(lines) for lines in (poi_lines, review_lines, visit_lines)]
     output_path = output_path or scratch_path(spark, "advice")
     return chains.advise_sites_from_dumps(spark, *dumps, output_path, category=PLANNED_CATEGORY)

@@ -7,8 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from poiscape.functions.geo import is_located
+from poiscape.operators.map_pois import count_map_pois
 from poiscape.operators.neighbourhoods import AmenityMap
-from poiscape.plans.inputs import DataFolder
+from poiscape.operators.skew import spread
+from poiscape.sources.ntriples import parse_dump
+from poiscape.sources.tables import LINES, SITE_TARGETS, VISITS
 from poiscape.streaming.graphs import ReviewUpsert, TripleIngest, VisitAssembly
 from poiscape.streaming.inputs import replay
 from poiscape.streaming.mobility import StayPointUpdates, TargetFootfall
@@ -20,39 +24,43 @@ BATCHES = 3
 
 def stream_ingest_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The POI dump, loaded as it arrives into a table without repeats."""
-    lines = replay(DataFolder(spark, data_dir).table("poi_lines"), BATCHES)
-    return TripleIngest(spark, scratch_path(spark, "ingest")).run(lines)
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    return TripleIngest(spark, scratch_path(spark, "ingest")).run(replay(poi_lines, BATCHES))
 
 
 def stream_visit_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit dump's visits, assembled as their triples arrive."""
-    lines = replay(DataFolder(spark, data_dir).table("visit_lines"), BATCHES)
-    return VisitAssembly(spark, scratch_path(spark, "assembly")).run(lines)
+    visit_lines = spark.read.schema(LINES).parquet(f"{data_dir}/visit_lines.parquet")
+    return VisitAssembly(spark, scratch_path(spark, "assembly")).run(replay(visit_lines, BATCHES))
 
 
 def stream_review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's POIs, with the reviews merged in as they arrive."""
-    data = DataFolder(spark, data_dir)
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    review_lines = spark.read.schema(LINES).parquet(f"{data_dir}/review_lines.parquet")
     job = ReviewUpsert(spark, scratch_path(spark, "reviews"))
-    job.initialize(data.triples("poi_lines"))
-    return job.run(replay(data.table("review_lines"), BATCHES))
+    job.initialize(parse_dump(spread(poi_lines)))
+    return job.run(replay(review_lines, BATCHES))
 
 
 def stream_stay_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit feed's stay points, updated batch by batch."""
-    feed = replay(DataFolder(spark, data_dir).table("visits"), BATCHES)
-    return StayPointUpdates(spark, scratch_path(spark, "stay-points")).run(feed)
+    feed = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    return StayPointUpdates(spark, scratch_path(spark, "stay-points")).run(replay(feed, BATCHES))
 
 
 def stream_target_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily visits and visitors near each candidate site, updated batch by batch."""
-    data = DataFolder(spark, data_dir)
-    job = TargetFootfall(spark, scratch_path(spark, "footfall"), data.targets())
-    return job.run(replay(data.table("visits"), BATCHES))
+    targets = spark.read.schema(SITE_TARGETS).parquet(f"{data_dir}/site_targets.parquet")
+    feed = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    job = TargetFootfall(spark, scratch_path(spark, "footfall"), targets.where(is_located()))
+    return job.run(replay(feed, BATCHES))
 
 
 def stream_neighbourhood_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surroundings of each candidate site, answered as it is submitted."""
-    data = DataFolder(spark, data_dir)
-    job = TargetReports(spark, scratch_path(spark, "reports"), AmenityMap(data.map_pois()))
-    return job.run(replay(data.table("site_targets"), BATCHES))
+    targets = spark.read.schema(SITE_TARGETS).parquet(f"{data_dir}/site_targets.parquet")
+    map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
+    map_pois = count_map_pois(parse_dump(spread(map_lines)))
+    job = TargetReports(spark, scratch_path(spark, "reports"), AmenityMap(map_pois))
+    return job.run(replay(targets, BATCHES))

@@ -1,34 +1,31 @@
-"""The Parquet tables of a data folder, each stored as ``<name>.parquet``."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-_LINES = "line_id long, file_name string, line string"
+"""The schemas of a data folder's tables, each of which is stored as ``<name>.parquet``.
+
+Giving a reader the schema saves the job that would infer it.
+"""
+
+LINES = "line_id long, file_name string, line string"
+CLUSTER_DOCS = "doc_id long, file_name string, body string"
+POI_REQUESTS = "request_id long, poi_ref string"
+SITE_TARGETS = "target_id long, lon double, lat double, amenity string, category string"
+VISITS = (
+    "visit_id long, user_id string, lat double, lon double, "
+    "start_ts timestamp, end_ts timestamp, received_ts timestamp"
+)
+VENUES = "poi_id long, lon double, lat double, categories array<string>, rating double"
+VENUE_CLUSTERS = "poi_id long, run_name string, cluster_id long"
+VENUE_PAIRS = "src long, dst long, similarity double"
+EMBEDDINGS = "vec_id long, embedding array<double>"
 
 LINE_TABLES = ("poi_lines", "review_lines", "map_lines", "visit_lines")
 
 SCHEMAS = {
-    **dict.fromkeys(LINE_TABLES, _LINES),
-    "cluster_docs": "doc_id long, file_name string, body string",
-    "poi_requests": "request_id long, poi_ref string",
-    "site_targets": "target_id long, lon double, lat double, amenity string, category string",
-    "visits": (
-        "visit_id long, user_id string, lat double, lon double, "
-        "start_ts timestamp, end_ts timestamp, received_ts timestamp"
-    ),
-    "venues": "poi_id long, lon double, lat double, categories array<string>, rating double",
-    "venue_clusters": "poi_id long, run_name string, cluster_id long",
-    "venue_pairs": "src long, dst long, similarity double",
-    "embeddings": "vec_id long, embedding array<double>",
+    **dict.fromkeys(LINE_TABLES, LINES),
+    "cluster_docs": CLUSTER_DOCS,
+    "poi_requests": POI_REQUESTS,
+    "site_targets": SITE_TARGETS,
+    "visits": VISITS,
+    "venues": VENUES,
+    "venue_clusters": VENUE_CLUSTERS,
+    "venue_pairs": VENUE_PAIRS,
+    "embeddings": EMBEDDINGS,
 }
-
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies, as a single file or as a folder of them."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -13,7 +13,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from poiscape.sources.tables import SCHEMAS, table_path
+from poiscape.sources.tables import SCHEMAS
 from poiscape.vocabulary import DEFAULT_VOCABULARY as WORDS
 from tests.support import arrow_table
 
@@ -282,7 +282,7 @@ class AwkwardData:
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), table_path(str(folder), name))
+        pq.write_table(arrow_table(schema, tables.get(name, [])), f"{folder}/{name}.parquet")
     return str(folder)
 
 

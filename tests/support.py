@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from poiscape.operators import overlaps, point_tree, skew, visit_pairs
 from poiscape.sources import cluster_json
-from poiscape.sources.tables import SCHEMAS, table_path
+from poiscape.sources.tables import SCHEMAS
 
 
 @contextmanager
@@ -70,8 +70,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET timezone = 'UTC'")
         for name in SCHEMAS:
-            if Path(table_path(data_dir, name)).exists():
-                connection.read_parquet(table_path(data_dir, name)).create_view(name)
+            if Path(f"{data_dir}/{name}.parquet").exists():
+                connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -6,9 +6,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import numpy as np
 
 from poiscape.plans import clustering, sites
-from poiscape.plans.inputs import PLANNED_CATEGORY
 from poiscape.plans.mobility_sql import DETECT_STAY_POINTS
 from poiscape.plans.pois_sql import ENRICH_POIS
+from poiscape.plans.sites import PLANNED_CATEGORY
 from tests import dense
 from tests.support import assert_same_rows, run_sql, tuples
 

@@ -12,13 +12,14 @@ from poiscape.jobs import clustering as clustering_job
 from poiscape.operators import encoders, mds
 from poiscape.operators import kmeans as kmeans_module
 from poiscape.operators.encoders import LabelVectors, multi_hot
+from poiscape.operators.graphs import similarity_edges
 from poiscape.operators.kmeans import as_points, kmeans
 from poiscape.operators.mds import mds_from_pairs
+from poiscape.operators.pois import clean_venues
 from poiscape.operators.power_iteration import category_scores, cluster_scores, graph_scores
 from poiscape.operators.scaling import NotConvergedError
 from poiscape.operators.similarity import categorized, category_sets, spread_to_pois
 from poiscape.plans import clustering
-from poiscape.plans.inputs import DataFolder
 from poiscape.plans.pois_sql import ENRICH_POIS
 from poiscape.plans.scores_sql import WRITE_METRICS_CSV
 from poiscape.plans.similarity_sql import POWER_ITERATION_SCORES
@@ -48,7 +49,8 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="module")
 def venues(spark, data_dir) -> pd.DataFrame:
-    return in_order(categorized(DataFolder(spark, data_dir).venues()))
+    catalogue = spark.read.parquet(f"{data_dir}/venues.parquet")
+    return in_order(categorized(clean_venues(catalogue)))
 
 
 def dense_distances(edges, sorted_ids) -> np.ndarray:
@@ -83,7 +85,8 @@ class TestEncoders:
         assert np.isfinite(np.stack(labels.vector)).all()
 
     def test_labels_that_appear_together_lie_closer(self, spark, sample_dir):
-        sets = in_order(DataFolder(spark, sample_dir).venues()).categories
+        catalogue = spark.read.parquet(f"{sample_dir}/venues.parquet")
+        sets = in_order(clean_venues(catalogue)).categories
         labels = in_order(clustering.category_word_vectors(spark, sample_dir), "label")
         assert dense.cosine_gap(sets, np.stack(labels.vector)) > 0.3
 
@@ -130,7 +133,8 @@ class TestScaling:
         assert np.allclose(np.abs(np.stack(placed.coordinates)), [[0.2, 0], [0.2, 0]])
 
     def test_many_iterations_reach_dense_scaling_despite_a_hub(self, spark, awkward_dir):
-        edges = DataFolder(spark, awkward_dir).edges()
+        listed = spark.read.parquet(f"{awkward_dir}/venue_pairs.parquet")
+        edges = similarity_edges(listed)
         pairs = edges.withColumn("distance", 1 - F.col("weight"))
         placed = in_order(mds_from_pairs(pairs, tolerance=1e-4))
         points, distances = np.stack(placed.coordinates), dense_distances(edges, placed.poi_id)
@@ -138,13 +142,15 @@ class TestScaling:
 
     def test_a_sparse_graph_comes_close_to_dense_scaling(self, spark, sample_dir):
         placed = in_order(clustering.mds_from_pairs(spark, sample_dir))
-        distances = dense_distances(DataFolder(spark, sample_dir).edges(), placed.poi_id)
+        listed = spark.read.parquet(f"{sample_dir}/venue_pairs.parquet")
+        distances = dense_distances(similarity_edges(listed), placed.poi_id)
         points = placed[["x", "y"]].to_numpy()
         assert dense.scaling_quality(distances, points, np.ones(len(placed))) > 0.99
 
     def test_sets_are_scaled_exactly_with_their_weights(self, spark, awkward_dir):
-        venues = in_order(categorized(DataFolder(spark, awkward_dir).venues()))
-        pois = DataFolder(spark, awkward_dir).venues()
+        catalogue = spark.read.parquet(f"{awkward_dir}/venues.parquet")
+        pois = clean_venues(catalogue)
+        venues = in_order(categorized(pois))
         placed = mds.encode_mds(category_sets(pois), tolerance=1e-4).drop("features")
         points = np.stack(in_order(spread_to_pois(pois, placed)).coordinates)
         assert dense.category_scaling_quality(venues.categories, points) == pytest.approx(1)
@@ -159,8 +165,10 @@ class TestScaling:
         assert dense.category_scaling_quality(sets, np.stack(in_order(placed).coordinates)) > 0.98
 
     def test_stopping_short_of_the_tolerance_is_an_error(self, spark, awkward_dir):
+        listed = spark.read.parquet(f"{awkward_dir}/venue_pairs.parquet")
+        edges = similarity_edges(listed)
         with pytest.raises(NotConvergedError):
-            mds_from_pairs(DataFolder(spark, awkward_dir).distances(), max_iterations=2)
+            mds_from_pairs(edges.withColumn("distance", 1 - F.col("weight")), max_iterations=2)
 
     def test_a_broken_triangle_gets_the_least_constant_that_mends_it(self, spark):
         pairs = frame(spark, PAIRS, [(1, 2, 0.1), (2, 3, 0.2)])
@@ -195,7 +203,8 @@ class TestKMeans:
 
     def test_unusable_vectors_are_left_out(self, spark, awkward_dir):
         clustered = in_order(clustering.kmeans_vectors(spark, awkward_dir), "vec_id")
-        vectors = in_order(DataFolder(spark, awkward_dir).table("embeddings"), "vec_id")
+        embeddings = spark.read.parquet(f"{awkward_dir}/embeddings.parquet")
+        vectors = in_order(embeddings, "vec_id")
         assert list(clustered.vec_id) == list(range(155))
         assert_good_kmeans(np.stack(vectors.embedding[:155]), clustered.cluster_id)
 
@@ -222,7 +231,8 @@ class TestKMeans:
 
     def test_pair_graph_with_its_constant(self, spark, sample_dir):
         clustered = in_order(clustering.kmeans_pair_graph(spark, sample_dir))
-        distances = dense_distances(DataFolder(spark, sample_dir).edges(), clustered.poi_id)
+        listed = spark.read.parquet(f"{sample_dir}/venue_pairs.parquet")
+        distances = dense_distances(similarity_edges(listed), clustered.poi_id)
         (constant,), apart = {*clustered.added_constant}, 1 - np.eye(len(distances))
         margin = 0.005 * (1 + constant)
         assert dense.is_euclidean(distances + (constant + margin) * apart)
@@ -259,7 +269,8 @@ class TestPowerIteration:
 
     def test_scores_on_sets_equal_those_on_the_graph_of_all_pois(self, spark, awkward_dir):
         loners = frame(spark, POIS, [(-1, ["x", "y", "z"]), (-2, ["twin"]), (-3, ["twin"])])
-        venues = categorized(DataFolder(spark, awkward_dir).venues())
+        catalogue = spark.read.parquet(f"{awkward_dir}/venues.parquet")
+        venues = categorized(clean_venues(catalogue))
         pois = venues.select(*loners.columns).union(loners)
         scored = in_order(spread_to_pois(pois, category_scores(category_sets(pois))))
         expected = dense.power_iteration(dense.jaccard_matrix(scored.categories))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from poiscape.jobs import streams
 from poiscape.plans import mobility_sql, sites_sql, streams_sql
-from poiscape.plans.inputs import DataFolder
-from poiscape.sources.tables import table_path
+from poiscape.sources.archive import unpack_lines
+from poiscape.sources.tables import LINES
 from poiscape.streaming import tables
 from poiscape.streaming.graphs import ReviewUpsert, TripleIngest, VisitAssembly
 from poiscape.streaming.mobility import StayPointUpdates, TargetFootfall
@@ -55,11 +55,12 @@ JOBS = {
 
 @pytest.fixture(scope="module")
 def fixed(spark, awkward_dir):
-    data = DataFolder(spark, awkward_dir)
+    poi_lines = spark.read.schema(LINES).parquet(f"{awkward_dir}/poi_lines.parquet")
+    map_lines = spark.read.schema(LINES).parquet(f"{awkward_dir}/map_lines.parquet")
     return {
-        "pois": data.unpacked("poi_lines"),
-        "map": data.unpacked("map_lines"),
-        "targets": table_path(awkward_dir, "site_targets"),
+        "pois": unpack_lines(poi_lines),
+        "map": unpack_lines(map_lines),
+        "targets": f"{awkward_dir}/site_targets.parquet",
     }
 
 
@@ -80,7 +81,7 @@ def test_a_batch_that_crashes_after_storing_is_not_counted_twice(
     spark, awkward_dir, fixed, tmp_path, monkeypatch, job
 ):
     name, sql, run = JOBS[job]
-    table, store = pq.read_table(table_path(awkward_dir, name)), job.store
+    table, store = pq.read_table(f"{awkward_dir}/{name}.parquet"), job.store
     paths = (str(tmp_path / "inbox"), str(tmp_path / "out"))
 
     def store_and_crash(self, batch, batch_id):
@@ -136,9 +137,9 @@ def test_a_small_late_batch_reads_only_its_own_parts(spark, tmp_path, monkeypatc
     _, sql, run = JOBS[job]
     rows = [*(visit(i, f"user {i % 25}", i) for i in range(100)), visit(101, "user 4", 20.5)]
     data_dir = write_tables(tmp_path, {"visits": rows, "site_targets": [(1, 0.0, 0.0, "", "")]})
-    feed = pq.read_table(table_path(data_dir, "visits"))
+    feed = pq.read_table(f"{data_dir}/visits.parquet")
     scan, scanned = tables.StoredTable._scan, []
-    paths = {"targets": table_path(data_dir, "site_targets")}, f"{tmp_path}/in", f"{tmp_path}/out"
+    paths = {"targets": f"{data_dir}/site_targets.parquet"}, f"{tmp_path}/in", f"{tmp_path}/out"
     (tmp_path / "in").mkdir()
     pq.write_table(feed[:100], tmp_path / "in" / "early.parquet")
     run(spark, *paths)
