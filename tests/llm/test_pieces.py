@@ -6,7 +6,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from poiscape.llm import pieces
 from poiscape.llm.pieces import (
     BYTE,
     CONTROL,
