@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from poiscape.functions.columns import number_array
 from poiscape.functions.geo import Box
-from poiscape.jobs import chains, clustering, graphs, mobility, neighbourhoods, streams
+from poiscape.jobs import chains, clustering, graphs, mobility
 from poiscape.operators.encoders import Training
 from poiscape.operators.triples import requested_ids
 from poiscape.session import build_session
 from poiscape.sources.csv_files import write_csv
 from poiscape.sources.files import publish
+from poiscape.streaming.graphs import assemble_visits, ingest_triples, upsert_reviews
+from poiscape.streaming.mobility import answer_targets, count_footfall, update_stay_points
 from poiscape.vocabulary import Vocabulary
 from poiscape.workspace import temporary_tables
 
@@ -145,13 +147,13 @@ _COMMANDS = {
         optional=f"{_LIMITS} --max-rival-rating --half-width --regex {_RDF} {_REPORT}",
     ),
     "neighbourhood": _Command(
-        neighbourhoods.neighbourhood_report,
+        mobility.neighbourhood_report,
         "describe the surroundings of one site",
         required="--map --lon --lat --amenity",
         optional=f"--radius {_RDF} {_REPORT}",
     ),
     "neighbourhoods": _Command(
-        neighbourhoods.target_reports,
+        mobility.target_reports,
         "describe the surroundings of a table of sites",
         required="--map --targets",
         optional=f"--radius {_RDF} {_REPORT}",
@@ -193,37 +195,37 @@ _COMMANDS = {
         optional=f"--n-clusters {_LIMITS} --max-rival-rating --half-width {_RDF} {_REPORT}",
     ),
     "stream-triples": _Command(
-        streams.ingest_triples,
+        ingest_triples,
         "load arriving POI files into a table without repeats",
         required="--pois --output",
         optional=_STREAM,
     ),
     "stream-visits": _Command(
-        streams.assemble_visits,
+        assemble_visits,
         "assemble visits from arriving triples",
         required="--visits --output",
         optional=f"--vocabulary {_STREAM}",
     ),
     "stream-reviews": _Command(
-        streams.upsert_reviews,
+        upsert_reviews,
         "merge arriving reviews into a POI table",
         required="--pois --reviews --output",
         optional=f"--vocabulary {_STREAM}",
     ),
     "stream-stay-points": _Command(
-        streams.update_stay_points,
+        update_stay_points,
         "keep stay points up to date as visits arrive",
         required="--feed --output",
         optional=f"{_LIMITS} {_STREAM}",
     ),
     "stream-footfall": _Command(
-        streams.count_footfall,
+        count_footfall,
         "count daily visitors near sites as visits arrive",
         required="--feed --targets --output",
         optional=f"--min-minutes --radius {_STREAM}",
     ),
     "stream-neighbourhoods": _Command(
-        streams.answer_targets,
+        answer_targets,
         "describe the surroundings of sites as they arrive",
         required="--map --targets --output",
         optional=f"--radius --vocabulary {_STREAM}",

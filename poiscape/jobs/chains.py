@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscape.jobs.clustering import MDS, PIC, cluster_json_to_csv
-from poiscape.jobs.inputs import read_pois
+from poiscape.jobs.graphs import read_pois
 from poiscape.jobs.mobility import recommend_sites
 from poiscape.operators.clusters import clusters_by_size
 from poiscape.operators.kmeans import CLUSTERS, MAX_ITERATIONS, kmeans

@@ -9,14 +9,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poiscape.jobs.inputs import read_pois
+from poiscape.jobs.graphs import read_pois
 from poiscape.operators import metrics
 from poiscape.operators.clusters import clusters_by_size
 from poiscape.operators.encoders import LabelVectors, Training, multi_hot
 from poiscape.operators.kmeans import CLUSTERS, MAX_ITERATIONS, kmeans
-from poiscape.operators.mds import encode_mds
+from poiscape.operators.mds import DIMENSIONS, encode_mds
 from poiscape.operators.power_iteration import category_scores, cluster_scores
-from poiscape.operators.scaling import DIMENSIONS
 from poiscape.operators.similarity import category_sets
 from poiscape.operators.triples import clusters_to_triples
 from poiscape.sources.cluster_json import read_entries, write_documents, write_export

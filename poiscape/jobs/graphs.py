@@ -1,16 +1,43 @@
-"""Jobs that turn RDF dumps into other RDF dumps."""
+"""Reading RDF dumps for a job, and the jobs that turn them into other RDF dumps."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from poiscape.functions.geo import Box, in_box
-from poiscape.jobs.inputs import read_dump
-from poiscape.operators.facts import POI_FACTS, REVIEW_FACTS
-from poiscape.operators.pois import poi_coordinates, poi_facts
+from poiscape.operators.facts import POI_FACTS, REVIEW_FACTS, require_none, unusable_facts
+from poiscape.operators.pois import poi_coordinates, poi_facts, reviewed_pois
 from poiscape.operators.triples import drop_datatypes, extract_subgraph, merge_reviews
 from poiscape.sources.ntriples import read_ntriples, write_ntriples
 from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
+from poiscape.workspace import materialize
+
+
+def read_dump(
+    spark: SparkSession, path: str, facts: Collection[str], strict: bool, vocabulary: Vocabulary
+) -> DataFrame:
+    """The triples of a dump that states ``facts``.
+
+    With ``strict``, a malformed line or an unusable id, geometry or value fails the job before it
+    writes anything. A wrong prefix in the vocabulary thus gives an error, not an empty result.
+    """
+    triples = read_ntriples(spark, path, strict=strict, with_file_name=strict)
+    if strict:
+        require_none(unusable_facts(triples, facts, vocabulary))
+    return triples.drop("file_name")
+
+
+def read_pois(
+    spark: SparkSession, path: str, reviews_path: str | None, strict: bool, vocabulary: Vocabulary
+) -> DataFrame:
+    """The POIs that clustering starts from. Without ``reviews_path`` the dump is merged already."""
+    triples = read_dump(spark, path, POI_FACTS, strict, vocabulary)
+    if reviews_path is not None:
+        reviews = read_dump(spark, reviews_path, REVIEW_FACTS, strict, vocabulary)
+        triples = merge_reviews(triples, reviews, vocabulary)
+    return materialize(reviewed_pois(materialize(poi_facts(triples, vocabulary))))
 
 
 def merge_review_graph(

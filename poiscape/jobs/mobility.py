@@ -1,18 +1,26 @@
-"""Jobs that find where people linger, from visits in RDF, and judge those spots as sites."""
+"""Jobs about sites: where people linger, which rivals are near, and what else the map shows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poiscape.jobs.inputs import read_dump
-from poiscape.operators.facts import VISIT_FACTS
+from poiscape.jobs.graphs import read_dump
+from poiscape.operators.facts import MAP_FACTS, VISIT_FACTS
+from poiscape.operators.neighbourhoods import (
+    FIGURES,
+    RADIUS_M,
+    AmenityMap,
+    count_map_pois,
+    site_report,
+)
 from poiscape.operators.pois import POI_COLUMNS
 from poiscape.operators.sites import HALF_WIDTH, MAX_RIVAL_RATING, site_verdicts
 from poiscape.operators.stay_points import by_support, consecutive_stay_points, stay_points
 from poiscape.operators.visit_pairs import MAX_STEP_M
 from poiscape.operators.visits import MIN_DWELL_MINUTES, long_visits, visits_from_triples
 from poiscape.sources.cluster_json import read_entries
+from poiscape.sources.tables import SITE_TARGETS
 from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from poiscape.workspace import materialize, side_by_side
 
@@ -78,3 +86,37 @@ def _stored_members(spark: SparkSession, path: str) -> DataFrame:
     """The POIs of all stored clusters, with a ``cluster_id`` that is unique across files."""
     cluster_id = F.struct("document", "cluster_pos").alias("cluster_id")
     return read_entries(spark, path).select(cluster_id, *POI_COLUMNS)
+
+
+def neighbourhood_report(
+    spark: SparkSession,
+    map_path: str,
+    *,
+    lon: float,
+    lat: float,
+    amenity: str,
+    radius_m: float = RADIUS_M,
+    strict: bool = False,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+) -> DataFrame:
+    """Report density, diversity and competition around one planned business."""
+    map_pois = count_map_pois(read_dump(spark, map_path, MAP_FACTS, strict, vocabulary), vocabulary)
+    return site_report(map_pois, lat, lon, amenity, radius_m)
+
+
+def target_reports(
+    spark: SparkSession,
+    map_path: str,
+    targets_path: str,
+    *,
+    radius_m: float = RADIUS_M,
+    strict: bool = False,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+) -> DataFrame:
+    """Report density, diversity and competition for a whole table of candidate sites.
+
+    ``targets_path`` is a Parquet table with ``target_id``, ``lon``, ``lat`` and ``amenity``.
+    """
+    map_pois = count_map_pois(read_dump(spark, map_path, MAP_FACTS, strict, vocabulary), vocabulary)
+    targets = spark.read.schema(SITE_TARGETS).parquet(targets_path)
+    return AmenityMap(map_pois, radius_m).report(targets).select("target_id", *FIGURES)

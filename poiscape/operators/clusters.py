@@ -1,6 +1,7 @@
-"""Describe and extend stored clusterings.
+"""Describe, extend and check stored clusterings, as tables or as parsed cluster documents.
 
 A *run* is one clustering, named by ``run_name``. Its *members* are POI rows with a ``cluster_id``.
+Silhouettes (Rousseeuw 1987) use Jaccard distance, and are exact without pairing the members.
 """
 
 from __future__ import annotations
@@ -8,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poiscape.functions.categories import labels_and_total
+from poiscape.functions.categories import collect_union, jaccard_of_sizes, labels_and_total
+from poiscape.operators.overlaps import OverlapSums
 from poiscape.operators.similarity import categorized, spread_to_pois
 from poiscape.operators.skew import lookup, numbered, top_k
-from poiscape.workspace import materialize
+from poiscape.workspace import as_table, materialize
 
 CLUSTER = ("run_name", "cluster_id")
 
-# Squared distances that differ by no more than this are a tie.
+# Squared or mean distances that differ by no more than this are a tie.
 _TIE = 1e-9
 
 
@@ -119,3 +121,100 @@ def _centres(members: DataFrame) -> DataFrame:
     return centres.where(has_label | (F.col("sq_length") <= shortest + 2 * _TIE)).select(
         "cluster_id", "label", (coordinate / F.col("size")).alias("share"), "sq_length"
     )
+
+
+def silhouettes(members: DataFrame) -> DataFrame:
+    """For each categorized member of one run, its ``nearest_cluster_id`` and its ``silhouette``.
+
+    The silhouette runs from -1, for a member that fits the nearest other cluster far better than
+    its own, to 1. It is 0 for a member that is alone, and null if there is no other cluster. Ties
+    for the nearest cluster go to the least id.
+    """
+    members = as_table(categorized(members).select("poi_id", "cluster_id", "categories"))
+    cells = members.groupBy("cluster_id", "categories").agg(
+        F.min("poi_id").alias("set_id"), F.count("*").alias("n")
+    )
+    cells = as_table(cells)
+    held = cells.withColumnRenamed("cluster_id", "other_id")
+    sizes = as_table(held.groupBy("other_id").agg(F.sum("n").alias("size")))
+    shared = OverlapSums(cells).of(held, jaccard_of_sizes, ["other_id"], n=F.col("n"))
+
+    # Clusters that share no label with a set are all at distance 1, so only the first can win.
+    first_two = [row.other_id for row in sizes.orderBy("other_id").take(2)]
+    unrelated = cells.select("set_id", F.explode(F.lit(first_two).cast("array<long>")), F.lit(0.0))
+    totals = (
+        shared.union(unrelated)
+        .groupBy("set_id", "other_id")
+        .agg(F.sum("n").alias("similarity"))
+        .join(sizes, "other_id")
+        .join(cells.select("set_id", "cluster_id"), "set_id")
+    )
+
+    is_own = F.col("other_id") == F.col("cluster_id")
+    distance = F.try_divide(F.col("size") - F.col("similarity"), F.col("size") - is_own.cast("int"))
+    own, nearest = F.col("own"), F.col("nearest")
+    away = F.when(~is_own, distance)
+    fits = (
+        totals.withColumn("nearest", F.min(away).over(Window.partitionBy("set_id")))
+        .groupBy("set_id", "nearest")
+        .agg(
+            F.max(F.when(is_own, distance)).alias("own"),
+            F.min(F.when(away <= nearest + _TIE, F.col("other_id"))).alias("other_id"),
+        )
+    )
+    gap = F.when(F.abs(nearest - own) > _TIE, (nearest - own) / F.greatest(nearest, own))
+    per_cell = cells.join(fits, "set_id").select(
+        *("cluster_id", "categories", F.col("other_id").alias("nearest_cluster_id")),
+        F.when(nearest.isNotNull(), gap.otherwise(0.0)).alias("silhouette"),
+    )
+    return lookup(members, per_cell, ["cluster_id", "categories"]).drop("categories")
+
+
+def document_entries(documents: DataFrame, key: str) -> DataFrame:
+    """One POI row per entry, with the document's ``key``, ``cluster_pos`` and ``entry_pos``.
+
+    A cluster is known by its position, since the ``cluster_id`` in a file may repeat or be absent.
+    """
+    clusters = documents.select(key, F.posexplode("clusters").alias("cluster_pos", "cluster"))
+    entries = clusters.select(
+        key,
+        "cluster_pos",
+        F.posexplode("cluster.entries").alias("entry_pos", "entry"),
+        "cluster.cluster_id",
+    )
+    return entries.select(key, "cluster_pos", "entry_pos", "cluster_id", "entry.*")
+
+
+def document_pois(entries: DataFrame, key: str) -> DataFrame:
+    """Each document's distinct POIs, with the union of the ``categories`` of their entries."""
+    return (
+        entries.where(F.col("poi_id").isNotNull())
+        .groupBy(key, "poi_id")
+        .agg(collect_union(F.col("categories")).alias("categories"))
+    )
+
+
+def validate_documents(documents: DataFrame, key: str) -> DataFrame:
+    """Each document's real ``n_clusters`` and ``n_entries``, and its first fault as ``status``."""
+    entries = F.col("clusters.entries")
+    listed = documents.withColumns(
+        {
+            "sizes": F.transform(entries, lambda cluster: F.size(cluster)),
+            "ids": F.flatten(entries)["poi_id"],
+        }
+    )
+    sizes, known_ids = F.col("sizes"), F.array_compact("ids")
+    status = (
+        F.when(~F.col("readable"), "unreadable")
+        .when(~F.col("declared_count").eqNullSafe(F.array_size(sizes)), "wrong_count")
+        .when(F.col("declared_sizes") != sizes, "wrong_sizes")
+        .when(F.size(F.array_distinct(known_ids)) < F.size(known_ids), "repeated_poi")
+        .when(sizes != F.sort_array(sizes), "unsorted")
+        .otherwise("ok")
+    )
+    return listed.select(
+        key,
+        F.array_size(sizes).cast("long").alias("n_clusters"),
+        F.array_size("ids").cast("long").alias("n_entries"),
+        status.alias("status"),
+    )

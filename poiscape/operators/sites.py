@@ -1,16 +1,23 @@
-"""Judge sites for a new business by the competitors near them."""
+"""Judge sites for a new business by the competitors near them.
+
+Competitors are found by the text of their category labels. Case, spaces and Unicode form matter.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.functions.geo import is_located
-from poiscape.operators.label_search import competing_in
 from poiscape.operators.point_tree import PointTree
 from poiscape.operators.skew import lookup, tiled_join
 from poiscape.workspace import materialize
 
+_GRAM_LENGTH = 3
+
 # A site's box reaches this many degrees each way from its position, taken to three decimals.
 HALF_WIDTH = 0.05
 _DECIMALS = 3
@@ -22,6 +29,48 @@ MAX_RIVAL_RATING = 3.0
 _CENTRE = ("site_lat", "site_lon")
 
 
+def plain_text(text: str) -> str:
+    """The pattern that finds ``text`` as it stands."""
+    return re.escape(text)
+
+
+def match_category(pois: DataFrame, searches: Mapping[str, str]) -> DataFrame:
+    """Run named regular expressions against each label of each POI, all in one scan.
+
+    Gives ``search_name``, ``poi_id`` and the ``matched`` labels wherever at least one matches.
+    """
+
+    def search(name: str, pattern: str) -> Column:
+        matched = F.filter("categories", lambda label: label.rlike(pattern))
+        return F.struct(F.lit(name).alias("search_name"), "poi_id", matched.alias("matched"))
+
+    results = F.array(*(search(name, pattern) for name, pattern in searches.items()))
+    return pois.select(F.inline(results)).where(F.size("matched") > 0)
+
+
+def competing_in(pois: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each POI once for every ``wanted.category`` that one of its labels contains.
+
+    Containment is made an equi-join of the two vocabularies: a category can only be in a label
+    that has the category's first three characters somewhere.
+    """
+    labels = pois.select(F.explode("categories").alias("label")).distinct()
+    grams = [
+        F.regexp_extract_all("label", F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
+        for length in range(_GRAM_LENGTH + 1)
+    ]
+    categories = wanted.select("category").distinct()
+    contained = (
+        labels.withColumn("gram", F.explode(F.array_distinct(F.concat(*grams))))
+        .join(categories, F.col("gram") == F.substring("category", 1, _GRAM_LENGTH))
+        .where(F.col("label").contains(F.col("category")))
+        .select("label", "category")
+    )
+    matches = lookup(pois.withColumn("label", F.explode("categories")), contained, ["label"])
+    first_match = F.get(F.filter("categories", lambda label: label.contains(F.col("category"))), 0)
+    return matches.where(F.col("label") == first_match).drop("label")
+
+
 def _centred(sites: DataFrame) -> DataFrame:
     centre = {f"site_{axis}": F.round(axis, _DECIMALS) for axis in ("lat", "lon")}
     return sites.where(is_located()).withColumns(centre)

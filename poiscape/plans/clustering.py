@@ -15,8 +15,8 @@ from poiscape.operators.kmeans import CLUSTERS, as_points, choose_k, kmeans
 from poiscape.operators.pois import clean_venues
 from poiscape.operators.power_iteration import category_scores, cluster_scores, graph_scores
 from poiscape.operators.similarity import categorized, category_sets, spread_to_pois
-from poiscape.sources.archive import unpack_lines
 from poiscape.sources.tables import EMBEDDINGS, LINES, VENUE_PAIRS, VENUES
+from poiscape.sources.text_files import unpack_lines
 from poiscape.workspace import materialize, scratch_path
 
 CLUSTER_COUNTS = (5, 10, 20, 40)

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from poiscape.jobs import clustering as jobs
 from poiscape.operators import clusters, triples
-from poiscape.operators.documents import document_entries, validate_documents
+from poiscape.operators.clusters import document_entries, silhouettes, validate_documents
 from poiscape.operators.pois import clean_venues
-from poiscape.operators.silhouettes import silhouettes
 from poiscape.operators.skew import spread
 from poiscape.sources import csv_files
-from poiscape.sources.archive import archived_doc_id, unpack_documents
 from poiscape.sources.cluster_json import parse_documents, read_export, write_export
 from poiscape.sources.ntriples import write_ntriples
 from poiscape.sources.tables import CLUSTER_DOCS, VENUE_CLUSTERS, VENUES
+from poiscape.sources.text_files import archived_doc_id, unpack_documents
 from poiscape.workspace import materialize, scratch_path
 
 # The stored clusterings by line of business and by locality.

@@ -9,9 +9,9 @@ from poiscape.operators import visits
 from poiscape.operators import stay_points as stays
 from poiscape.operators import visit_pairs as pairs
 from poiscape.operators.skew import spread
-from poiscape.sources.archive import unpack_lines
 from poiscape.sources.ntriples import parse_dump
 from poiscape.sources.tables import LINES, VISITS
+from poiscape.sources.text_files import unpack_lines
 
 TOP_STAY_POINTS = 100
 SWEEP_MINUTES = (5, 15, 30)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from poiscape.functions.geo import Box, in_box
-from poiscape.operators import map_pois, pois
+from poiscape.operators import neighbourhoods, pois
 from poiscape.operators.skew import spread
 from poiscape.operators.triples import merge_reviews
 from poiscape.sources.ntriples import parse_dump
@@ -94,18 +94,18 @@ def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def node_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions of the map's nodes, with or without an amenity."""
     map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
-    facts = map_pois.node_facts(parse_dump(spread(map_lines)))
-    return map_pois.node_coordinates(facts)
+    facts = neighbourhoods.node_facts(parse_dump(spread(map_lines)))
+    return neighbourhoods.node_coordinates(facts)
 
 
 def node_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amenities of the map's nodes, with or without a position."""
     map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
-    facts = map_pois.node_facts(parse_dump(spread(map_lines)))
-    return map_pois.node_amenities(facts)
+    facts = neighbourhoods.node_facts(parse_dump(spread(map_lines)))
+    return neighbourhoods.node_amenities(facts)
 
 
 def build_map_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's nodes that have a position and an amenity."""
     map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
-    return map_pois.build_map_pois(parse_dump(spread(map_lines)))
+    return neighbourhoods.build_map_pois(parse_dump(spread(map_lines)))

@@ -13,9 +13,9 @@ from poiscape.operators import facts, triples
 from poiscape.operators.skew import spread
 from poiscape.plans.pois import CITY
 from poiscape.sources import ntriples
-from poiscape.sources.archive import archived_name, unpack_lines
 from poiscape.sources.files import publish
 from poiscape.sources.tables import LINE_TABLES, LINES, POI_REQUESTS
+from poiscape.sources.text_files import archived_name, unpack_lines
 from poiscape.vocabulary import DEFAULT_VOCABULARY
 from poiscape.workspace import scratch_path
 

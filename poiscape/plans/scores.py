@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscape.operators import metrics
-from poiscape.operators.clusters import attach_clusters
-from poiscape.operators.documents import document_entries
+from poiscape.operators.clusters import attach_clusters, document_entries
 from poiscape.operators.pois import clean_venues
 from poiscape.operators.skew import spread
 from poiscape.sources.cluster_json import parse_documents

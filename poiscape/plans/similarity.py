@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from poiscape.operators import similarity
-from poiscape.operators.documents import document_entries, document_pois
+from poiscape.operators.clusters import document_entries, document_pois
 from poiscape.operators.graphs import similarity_edges, strong_components
 from poiscape.operators.neighbourhoods import RADIUS_M
 from poiscape.operators.pois import clean_venues

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from poiscape.functions.geo import is_located
 from poiscape.jobs import chains
-from poiscape.jobs import mobility as mobility_jobs
-from poiscape.jobs import neighbourhoods as neighbourhood_jobs
-from poiscape.operators import label_search, neighbourhoods, sites, venues
+from poiscape.jobs import mobility as jobs
+from poiscape.operators import neighbourhoods, sites, venues
 from poiscape.operators.clusters import attach_clusters
-from poiscape.operators.map_pois import count_map_pois
-from poiscape.operators.neighbourhoods import FIGURES, RADIUS_M, AmenityMap
+from poiscape.operators.neighbourhoods import FIGURES, RADIUS_M, AmenityMap, count_map_pois
 from poiscape.operators.pois import clean_venues
 from poiscape.operators.skew import spread
 from poiscape.operators.spatial import radius_join
@@ -20,7 +18,6 @@ from poiscape.operators.stay_points import stay_points
 from poiscape.operators.visit_pairs import ROUTE
 from poiscape.operators.visits import long_visits, usable_visits
 from poiscape.plans.clusters import LOCAL_RUN
-from poiscape.sources.archive import unpack_documents, unpack_lines
 from poiscape.sources.ntriples import parse_dump
 from poiscape.sources.tables import (
     CLUSTER_DOCS,
@@ -30,6 +27,7 @@ from poiscape.sources.tables import (
     VENUES,
     VISITS,
 )
+from poiscape.sources.text_files import unpack_documents, unpack_lines
 from poiscape.workspace import materialize, scratch_path, side_by_side
 
 # A site in the city's centre, and planned businesses in the words of the map and of the catalogue
@@ -43,14 +41,14 @@ MIN_INTERESTING_RATING = 3.0
 SEARCHES = {
     "restaurant": PLANNED_CATEGORY,
     "drinks": "^(Wine|Beer)[ ,]",
-    "bar": label_search.plain_text("Bar"),
+    "bar": sites.plain_text("Bar"),
 }
 
 
 def neighbourhood_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density, diversity and competition around one planned bar, from the map's files."""
     map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
-    return neighbourhood_jobs.neighbourhood_report(
+    return jobs.neighbourhood_report(
         spark, unpack_lines(map_lines), lon=SITE_LON, lat=SITE_LAT, amenity=PLANNED_AMENITY
     )
 
@@ -59,7 +57,7 @@ def neighbourhood_report_targets(spark: SparkSession, data_dir: str) -> DataFram
     """Density, diversity and competition around every candidate site, from the map's files."""
     map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
     targets_path = f"{data_dir}/site_targets.parquet"
-    return neighbourhood_jobs.target_reports(spark, unpack_lines(map_lines), targets_path)
+    return jobs.target_reports(spark, unpack_lines(map_lines), targets_path)
 
 
 def rank_candidate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +117,7 @@ def venue_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The venues that three label searches find."""
     catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
-    return label_search.match_category(clean_venues(catalogue), SEARCHES)
+    return sites.match_category(clean_venues(catalogue), SEARCHES)
 
 
 def nearest_competitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +157,7 @@ def recommend_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = side_by_side(
         spark, lambda: unpack_lines(visit_lines), lambda: unpack_documents(stored)
     )
-    return mobility_jobs.recommend_sites(spark, *folders, category=PLANNED_CATEGORY)
+    return jobs.recommend_sites(spark, *folders, category=PLANNED_CATEGORY)
 
 
 def advise_sites_from_dumps(

@@ -8,15 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from poiscape.functions.geo import is_located
-from poiscape.operators.map_pois import count_map_pois
-from poiscape.operators.neighbourhoods import AmenityMap
+from poiscape.operators.neighbourhoods import AmenityMap, count_map_pois
 from poiscape.operators.skew import spread
 from poiscape.sources.ntriples import parse_dump
 from poiscape.sources.tables import LINES, SITE_TARGETS, VISITS
 from poiscape.streaming.graphs import ReviewUpsert, TripleIngest, VisitAssembly
-from poiscape.streaming.inputs import replay
-from poiscape.streaming.mobility import StayPointUpdates, TargetFootfall
-from poiscape.streaming.neighbourhoods import TargetReports
+from poiscape.streaming.job import replay
+from poiscape.streaming.mobility import StayPointUpdates, TargetFootfall, TargetReports
 from poiscape.workspace import scratch_path
 
 BATCHES = 3

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from poiscape.filesystem import FileSystem
 from poiscape.functions.categories import category_set
 from poiscape.functions.columns import once
-from poiscape.operators.clusters import clusters_by_size
-from poiscape.operators.documents import document_entries
+from poiscape.operators.clusters import clusters_by_size, document_entries
 from poiscape.operators.pois import POI_COLUMNS
 from poiscape.operators.skew import lookup
 from poiscape.sources.files import percent_decode, publish

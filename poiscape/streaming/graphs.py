@@ -1,4 +1,9 @@
-"""Streaming jobs over arriving N-Triples. Their input has ``file_name`` and ``line``."""
+"""Streaming jobs over arriving N-Triples. Their input has ``file_name`` and ``line``.
+
+Each job keeps its tables and its checkpoint below ``output_path`` and resumes from there. By
+default it processes what has arrived and returns the stored result, which suits a scheduler. With
+``every`` it keeps running at that interval.
+"""
 
 from __future__ import annotations
 
@@ -17,13 +22,57 @@ from poiscape.operators.pois import (
 )
 from poiscape.operators.triples import review_triples
 from poiscape.operators.visits import partial_visits
-from poiscape.sources.ntriples import parse_dump
-from poiscape.streaming.job import StreamingJob
+from poiscape.sources.ntriples import parse_dump, read_lines, read_ntriples
+from poiscape.streaming.job import FILES_PER_BATCH, StreamingJob
 from poiscape.streaming.tables import INITIAL_BATCH, bucket_of
 from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from poiscape.workspace import as_table, materialize
 
 
+def ingest_triples(
+    spark: SparkSession,
+    pois_path: str,
+    output_path: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Load arriving N-Triples files into a table without repeats."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return TripleIngest(spark, output_path).run(read_lines(reader, pois_path), every)
+
+
+def assemble_visits(
+    spark: SparkSession,
+    visits_path: str,
+    output_path: str,
+    *,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Assemble visits from arriving N-Triples files."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return VisitAssembly(spark, output_path, vocabulary).run(read_lines(reader, visits_path), every)
+
+
+def upsert_reviews(
+    spark: SparkSession,
+    pois_path: str,
+    reviews_path: str,
+    output_path: str,
+    *,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Build a POI table from a dump on the first run, and merge arriving review files into it."""
+    job = ReviewUpsert(spark, output_path, vocabulary)
+    job.initialize(read_ntriples(spark, pois_path))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return job.run(read_lines(reader, reviews_path), every)
+
+
 class TripleIngest(StreamingJob):
     """Load dump files into a table that holds each triple once, however late a repeat comes.
 

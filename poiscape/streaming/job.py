@@ -1,7 +1,8 @@
-"""What the streaming jobs have in common."""
+"""What the streaming jobs have in common, and the replay of a stored table as their input."""
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -9,8 +10,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from poiscape.filesystem import FileSystem
 from poiscape.streaming.tables import StoredTable
-from poiscape.workspace import temporary_tables
+from poiscape.workspace import scratch_path, temporary_tables
 
 # No input is ever too late for these jobs, so their state has no watermark and must live on disk.
 _STATE_DEFAULTS = {
@@ -21,6 +23,10 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+FILES_PER_BATCH = 1_000
+
+_MIN_FILES_PER_BATCH = 4
+
 
 class StreamingJob(ABC):
     """A stream that keeps tables in one folder up to date.
@@ -87,3 +93,21 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def replay(table: DataFrame, batches: int) -> DataFrame:
+    """Feed a stored table through a streaming job in about ``batches`` steps, as for a backfill.
+
+    Each task cuts its own part of the table into files, so nothing is shuffled. They arrive in the
+    order in which they were written, on which no job's result depends.
+    """
+    inbox = scratch_path(table.sparkSession, "inbox")
+    n_tasks = table.rdd.getNumPartitions()
+    rows_per_file = math.ceil(table.count() / (batches * max(n_tasks, _MIN_FILES_PER_BATCH)))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+    n_files = len(FileSystem(table.sparkSession, inbox).glob(f"{inbox}/part-*"))
+    return (
+        table.sparkSession.readStream.schema(table.schema)
+        .option("maxFilesPerTrigger", math.ceil(n_files / batches))
+        .parquet(inbox)
+    )

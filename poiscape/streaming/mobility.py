@@ -1,7 +1,12 @@
-"""Streaming jobs over a feed of visits that come late, out of order and more than once.
+"""Streaming jobs over a feed of visits, and over candidate sites as they are submitted.
 
-A second delivery has the same times as the first. So repeats are found in the stored visits of the
-batch's own time span, however late they come, and the stream itself needs no state.
+Visits come late, out of order and more than once. A second delivery has the same times as the
+first. So repeats are found in the stored visits of the batch's own time span, however late they
+come, and the stream itself needs no state.
+
+Each job keeps its tables and its checkpoint below ``output_path`` and resumes from there. By
+default it processes what has arrived and returns the stored result, which suits a scheduler. With
+``every`` it keeps running at that interval.
 """
 
 from __future__ import annotations
@@ -10,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscape.functions.geo import is_located
-from poiscape.operators.neighbourhoods import RADIUS_M
+from poiscape.operators.neighbourhoods import FIGURES, RADIUS_M, AmenityMap, count_map_pois
 from poiscape.operators.spatial import radius_join
 from poiscape.operators.stay_points import supported
 from poiscape.operators.visit_pairs import MAX_STEP_M, ROUTE, count_pairs
@@ -20,13 +25,77 @@ from poiscape.operators.visits import (
     long_visits,
     usable_deliveries,
 )
-from poiscape.streaming.job import StreamingJob
+from poiscape.sources.ntriples import read_ntriples
+from poiscape.sources.tables import SITE_TARGETS, VISITS
+from poiscape.streaming.job import FILES_PER_BATCH, StreamingJob
 from poiscape.streaming.tables import bucket_of
+from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from poiscape.workspace import as_table, materialize, side_by_side
 
 _DAY_SECONDS = 86_400
 
 
+def update_stay_points(
+    spark: SparkSession,
+    feed_path: str,
+    output_path: str,
+    *,
+    min_minutes: float = MIN_DWELL_MINUTES,
+    max_metres: float = MAX_STEP_M,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep the stay points of arriving Parquet files of visits up to date."""
+    feed = (
+        spark.readStream.schema(VISITS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(feed_path)
+    )
+    return StayPointUpdates(spark, output_path, min_minutes, max_metres).run(feed, every)
+
+
+def count_footfall(
+    spark: SparkSession,
+    feed_path: str,
+    targets_path: str,
+    output_path: str,
+    *,
+    min_minutes: float = MIN_DWELL_MINUTES,
+    radius_m: float = RADIUS_M,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Count daily visits and visitors near fixed sites, from arriving Parquet files of visits."""
+    targets = spark.read.schema(SITE_TARGETS).parquet(targets_path)
+    feed = (
+        spark.readStream.schema(VISITS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(feed_path)
+    )
+    return TargetFootfall(spark, output_path, targets, min_minutes, radius_m).run(feed, every)
+
+
+def answer_targets(
+    spark: SparkSession,
+    map_path: str,
+    targets_path: str,
+    output_path: str,
+    *,
+    radius_m: float = RADIUS_M,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Describe the surroundings of arriving Parquet files of sites, from a fixed map."""
+    amenities = AmenityMap(count_map_pois(read_ntriples(spark, map_path), vocabulary), radius_m)
+    targets = (
+        spark.readStream.schema(SITE_TARGETS)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(targets_path)
+    )
+    return TargetReports(spark, output_path, amenities).run(targets, every)
+
+
 class StayPointUpdates(StreamingJob):
     """Keep a stay point table up to date as visits arrive.
 
@@ -160,3 +229,22 @@ class TargetFootfall(StreamingJob):
 
     def result(self) -> DataFrame:
         return self._days.read()
+
+
+class TargetReports(StreamingJob):
+    """Append each arriving target's density, diversity and competition on a fixed, indexed map."""
+
+    def __init__(self, spark: SparkSession, folder: str, amenities: AmenityMap) -> None:
+        super().__init__(spark, folder)
+        self._amenities = amenities
+        schema = ", ".join(f"{name} long" for name in ("target_id", *FIGURES))
+        self._reports = self.table("reports", schema, part=F.lit(0))
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return stream.select("target_id", "lat", "lon", "amenity")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._reports.write(self._amenities.report(batch), batch_id)
+
+    def result(self) -> DataFrame:
+        return self._reports.read()

@@ -14,10 +14,9 @@ from poiscape.operators import kmeans as kmeans_module
 from poiscape.operators.encoders import LabelVectors, multi_hot
 from poiscape.operators.graphs import similarity_edges
 from poiscape.operators.kmeans import as_points, kmeans
-from poiscape.operators.mds import mds_from_pairs
+from poiscape.operators.mds import NotConvergedError, mds_from_pairs
 from poiscape.operators.pois import clean_venues
 from poiscape.operators.power_iteration import category_scores, cluster_scores, graph_scores
-from poiscape.operators.scaling import NotConvergedError
 from poiscape.operators.similarity import categorized, category_sets, spread_to_pois
 from poiscape.plans import clustering
 from poiscape.plans.pois_sql import ENRICH_POIS

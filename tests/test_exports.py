@@ -8,7 +8,7 @@ from itertools import groupby
 import pytest
 
 from poiscape.jobs.clustering import cluster_json_to_csv
-from poiscape.operators.documents import document_entries, validate_documents
+from poiscape.operators.clusters import document_entries, validate_documents
 from poiscape.operators.triples import clusters_to_triples
 from poiscape.sources import cluster_json, csv_files
 from tests.awkward import ODD_LABELS, SPARSE_DOCUMENTS, UNREADABLE_DOCUMENTS

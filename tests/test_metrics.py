@@ -1,6 +1,7 @@
 """Clustering scores on cases with known values."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from poiscape.operators import metrics
 from tests.support import frame
@@ -66,5 +67,5 @@ def test_scores(scores, case):
 
 
 def test_the_majority_variant_forgives_splits_among_minorities(cells):
-    row = metrics.majority_f_score(cells).where("run_name = 'textbook'").first()
+    row = metrics.majority_f_score(cells).where(F.col("run_name") == "textbook").first()
     assert row[1:] == (20, 20, 22, pytest.approx(0.483271, abs=1e-6))

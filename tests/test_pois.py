@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from poiscape.functions import literals
 from poiscape.functions.geo import Box, in_box
-from poiscape.operators import map_pois, pois
+from poiscape.operators import neighbourhoods, pois
 from poiscape.operators.triples import extract_subgraph
 from poiscape.sources.ntriples import parse_lines
 from poiscape.vocabulary import Vocabulary
@@ -115,5 +115,5 @@ def test_a_subgraph_repeats_poi_triples_but_not_term_triples(spark):
 def test_repeated_map_triples_multiply_and_ways_do_not_count(spark):
     node = ['<node/1/geom> <asWKT> "POINT (1 2)" .', '<node/1> <amenity> "bar" .']
     triples = graph(spark, node * 2 + [line.replace("node", "way") for line in node])
-    assert_same_rows(map_pois.build_map_pois(triples, SHORT), [(1, 1.0, 2.0, "bar")] * 4)
-    assert_same_rows(map_pois.count_map_pois(triples, SHORT), [(1, 1.0, 2.0, "bar", 4)])
+    assert_same_rows(neighbourhoods.build_map_pois(triples, SHORT), [(1, 1.0, 2.0, "bar")] * 4)
+    assert_same_rows(neighbourhoods.count_map_pois(triples, SHORT), [(1, 1.0, 2.0, "bar", 4)])

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard_of_sizes
 from poiscape.operators import similarity
+from poiscape.operators.clusters import silhouettes
 from poiscape.operators.overlaps import OverlapSums
-from poiscape.operators.silhouettes import silhouettes
 from tests.support import assert_same_rows, frame
 
 SCHEMA = "poi_id long, categories array<string>"

@@ -7,14 +7,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from poiscape.jobs import streams
 from poiscape.plans import mobility_sql, sites_sql, streams_sql
-from poiscape.sources.archive import unpack_lines
 from poiscape.sources.tables import LINES
+from poiscape.sources.text_files import unpack_lines
 from poiscape.streaming import tables
-from poiscape.streaming.graphs import ReviewUpsert, TripleIngest, VisitAssembly
-from poiscape.streaming.mobility import StayPointUpdates, TargetFootfall
-from poiscape.streaming.neighbourhoods import TargetReports
+from poiscape.streaming.graphs import (
+    ReviewUpsert,
+    TripleIngest,
+    VisitAssembly,
+    assemble_visits,
+    ingest_triples,
+    upsert_reviews,
+)
+from poiscape.streaming.mobility import (
+    StayPointUpdates,
+    TargetFootfall,
+    TargetReports,
+    answer_targets,
+    count_footfall,
+    update_stay_points,
+)
 from tests.awkward import write_tables
 from tests.support import assert_same_rows, frame, run_sql, write_lines
 
@@ -23,32 +35,32 @@ JOBS = {
     TripleIngest: (
         "poi_lines",
         streams_sql.INGESTED_TRIPLES,
-        lambda spark, fixed, inbox, out: streams.ingest_triples(spark, inbox, out),
+        lambda spark, fixed, inbox, out: ingest_triples(spark, inbox, out),
     ),
     VisitAssembly: (
         "visit_lines",
         mobility_sql.VISITS_FROM_TRIPLES,
-        lambda spark, fixed, inbox, out: streams.assemble_visits(spark, inbox, out),
+        lambda spark, fixed, inbox, out: assemble_visits(spark, inbox, out),
     ),
     ReviewUpsert: (
         "review_lines",
         streams_sql.POIS_WITH_REVIEWS,
-        lambda spark, fixed, inbox, out: streams.upsert_reviews(spark, fixed["pois"], inbox, out),
+        lambda spark, fixed, inbox, out: upsert_reviews(spark, fixed["pois"], inbox, out),
     ),
     StayPointUpdates: (
         "visits",
         mobility_sql.STAY_POINTS,
-        lambda spark, fixed, inbox, out: streams.update_stay_points(spark, inbox, out),
+        lambda spark, fixed, inbox, out: update_stay_points(spark, inbox, out),
     ),
     TargetFootfall: (
         "visits",
         streams_sql.TARGET_FOOTFALL,
-        lambda spark, fixed, feed, out: streams.count_footfall(spark, feed, fixed["targets"], out),
+        lambda spark, fixed, feed, out: count_footfall(spark, feed, fixed["targets"], out),
     ),
     TargetReports: (
         "site_targets",
         sites_sql.NEIGHBOURHOOD_REPORT_TARGETS,
-        lambda spark, fixed, inbox, out: streams.answer_targets(spark, fixed["map"], inbox, out),
+        lambda spark, fixed, inbox, out: answer_targets(spark, fixed["map"], inbox, out),
     ),
 }
 
@@ -103,7 +115,7 @@ def test_a_visit_waits_for_its_facts_and_can_be_withdrawn(spark, tmp_path):
         subject = "<http://track.example/user/u/visit/1>"
         lines = [f'{subject} <http://track.example/def#{k}> "{v}" .' for k, v in facts.items()]
         write_lines(tmp_path / "inbox" / f"{'-'.join(facts)}.nt", lines)
-        visits = streams.assemble_visits(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+        visits = assemble_visits(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
         return [row.lat for row in visits.collect()]
 
     assert after(latitude=1, longitude=2, startTime="2024-03-01T00:00:00") == []
