@@ -2,7 +2,11 @@
 
 import re
 
-from poiscape.plans import clusters, mobility, pois, scores, sites
+from pyspark.sql import functions as F
+
+from poiscape.operators.clusters import attach_clusters
+from poiscape.operators.pois import clean_venues
+from poiscape.plans import mobility, pois, scores, sites
 from tests.support import sql_settings
 
 
@@ -32,8 +36,10 @@ def test_a_radius_search_reads_only_ids_and_positions(spark, sample_dir):
 
 def test_unusable_visits_and_other_runs_are_dropped_at_the_scan(spark, sample_dir):
     assert "LessThanOrEqual(lat,90.0)" in pushed_filters(mobility.long_visits(spark, sample_dir))
-    members = clusters.cluster_members(spark, sample_dir)
-    assert "EqualTo(run_name,trade_area)" in pushed_filters(members)
+    runs = spark.read.parquet(f"{sample_dir}/venue_clusters.parquet")
+    venues = clean_venues(spark.read.parquet(f"{sample_dir}/venues.parquet"))
+    members = attach_clusters(runs.where(F.col("run_name") == "sector"), venues)
+    assert "EqualTo(run_name,sector)" in pushed_filters(members)
 
 
 def test_the_full_grammar_runs_once_and_only_on_lines_with_a_wanted_predicate(spark, sample_dir):
