@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,8 @@ TILE_PAIRS = 250_000
 TILES_PER_PARTITION = 8
 # The table of split keys has three longs per row; it is broadcast up to this many rows.
 BROADCAST_KEYS = 100_000
+# A key that is known to have more rows than this is salted into parts of about this many.
+SALT_ROWS = 200_000
 # Neighbouring rows are compared in blocks of this many.
 BLOCK_ROWS = 4_096
 
@@ -52,6 +54,48 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(stored, matches, how).drop(*renamed.values())
 
 
+class HotKeys:
+    """Salts for the values of the column ``key`` that have many rows, as told by ``count``.
+
+    Rows are :meth:`dealt` over the salts of their key, the other side of a join is :meth:`copied`
+    to all of them, and the two are joined on :attr:`on`. Only the ``BROADCAST_KEYS`` hottest keys
+    are broadcast. No other can hold more than that fraction of the rows.
+    """
+
+    def __init__(self, sizes: DataFrame, key: str) -> None:
+        parts = sizes.select(key, F.ceil(F.col("count") / SALT_ROWS).alias("_parts"))
+        hottest = parts.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(BROADCAST_KEYS)
+        listed = hottest.collect()
+        self._key, self._parts = key, None
+        self.on = [key, "_salt"] if listed else [key]
+        if listed:
+            self._parts = F.broadcast(sizes.sparkSession.createDataFrame(listed, parts.schema))
+
+    def dealt(self, rows: DataFrame, by: Column) -> DataFrame:
+        """Give each row the one salt of its key that a hash of ``by`` picks."""
+        return self._salted(rows, lambda parts: F.pmod(F.xxhash64(by), parts))
+
+    def copied(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        return self._salted(rows, lambda parts: F.explode(F.sequence(F.lit(0), parts - 1)))
+
+    def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        if self._parts is None:
+            return rows
+        sized = rows.join(self._parts, self._key, "left")
+        return sized.withColumn("_salt", salt(F.coalesce("_parts", F.lit(1)))).drop("_parts")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` to a stored table with one row per ``key`` and the ``count`` of its rows.
+
+    Rows are salted by the partition they come from, which spreads even equal rows.
+    """
+    hot = HotKeys(table, key)
+    dealt = hot.dealt(rows, F.spark_partition_id())
+    return dealt.join(hot.copied(table), hot.on).drop(*hot.on[1:])
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner equi-join for keys that can have many rows on both sides.
 

@@ -25,6 +25,7 @@ def everything_crowded() -> Iterator[None]:
     """Lower every size limit, so that small inputs take the paths that are meant for hot keys."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "TILE_PAIRS", 50)
+        patch.setattr(skew, "SALT_ROWS", 20)
         patch.setattr(skew, "BLOCK_ROWS", 7)
         patch.setattr(point_tree, "LEAF_POINTS", 4)
         patch.setattr(visit_pairs, "BUSY_VISITS", 50)
