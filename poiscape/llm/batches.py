@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +48,13 @@ def runs(batch: pa.RecordBatch, labels: np.ndarray) -> Batches:
         yield batch.slice(start, end - start)
 
 
+def whole_groups(batches: Batches, column: str) -> Batches:
+    """One batch per value of a numeric column that the rows are sorted by."""
+    pieces = (piece for batch in batches for piece in runs(batch, batch[column].to_numpy()))
+    for _, own in groupby(pieces, lambda piece: piece[column][0].as_py()):
+        yield pa.concat_batches(list(own))
+
+
 def run_starts(labels: np.ndarray) -> np.ndarray:
     """The first position of each run of equal labels."""
     return np.flatnonzero(np.r_[len(labels) > 0, labels[1:] != labels[:-1]])

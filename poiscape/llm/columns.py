@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,12 @@ def find_all(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def ascii_lower(word: Column) -> Column:
+    """A word with A-Z in lower case, and every other character as it is."""
+    exactly = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(exactly)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once per row however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
