@@ -22,3 +22,10 @@ def number_array(values: list[int]) -> Column:
     They reach the JVM as one string, not one call each, and the optimizer folds it into an array.
     """
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+
+
+def digest(*columns: Column | str) -> Column:
+    """Sixteen bytes that stand for values of any type, whatever the columns are called."""
+    given = (F.col(each) if isinstance(each, str) else each for each in columns)
+    fields = (column.alias(f"value{place}") for place, column in enumerate(given))
+    return F.unhex(F.md5(F.to_json(F.struct(*fields))))

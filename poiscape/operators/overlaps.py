@@ -2,13 +2,14 @@
 
 Most sets are *narrow*: they have so few labels that all their subsets can be listed. Sets meet
 through the subsets they share, so the work grows with the number of sets and not with the number
-of pairs. A *wide* set lists only those of its subsets that some narrow set has. Only two wide sets
-have to be paired, through their labels.
+of pairs. A *wide* set lists only those of its subsets that some narrow set has. How wide sets meet
+each other is the matter of :mod:`poiscape.operators.frequent_subsets`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial, reduce
 from math import comb
 from typing import Any
 
@@ -16,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard_of_sizes
-from poiscape.functions.columns import number_array, once
-from poiscape.operators.skew import tiled_join
-from poiscape.workspace import as_table
+from poiscape.functions.columns import digest, number_array, once
+from poiscape.operators.frequent_subsets import settled_pairs, subset_levels
+from poiscape.operators.skew import BucketedRows, tiled_join
+from poiscape.workspace import as_table, discard, side_by_side
 
 NARROW_LABELS = 8
 
@@ -136,9 +138,11 @@ class OverlapSums:
     Weights are therefore added up per subset, and each set reads the totals of its own subsets.
     With a constant kernel this is inclusion and exclusion.
 
-    The ``links`` from sets to subsets are stored once, as ids and digests, and serve any number of
-    kernels and weightings. ``key`` identifies a set within its group, and ``on`` keeps groups
-    apart. ``own_share`` is added to the kernel between a set and itself.
+    A set *offers* its weight to some targets and *reads* the totals of some. A target is a subset,
+    or a single wide set that others are paired with. Both kinds of link are stored once, each in
+    buckets of the key that it is joined on, so that a sum shuffles weights and totals but no link.
+    ``key`` identifies a set within its group, and ``on`` keeps groups apart. ``own_share`` is added
+    to the kernel between a set and itself.
     """
 
     def __init__(
@@ -149,27 +153,33 @@ class OverlapSums:
         own_share: Column | None = None,
     ) -> None:
         self._key = [*on, key]
-
-        def link(kind: str, target: str, order: Column, offers: Column | bool = True) -> list:
-            named = F.struct(F.lit(kind), *on, F.col(target).alias("target"))
-            return [
-                *map(F.col, self._key),
-                F.unhex(F.md5(F.to_json(named))).alias("target"),
-                F.lit(kind == "subset").alias("is_subset"),
-                F.lit(offers).alias("offers"),
-                F.size("categories").alias("size"),
-                order.alias("order"),
-            ]
-
-        wide = sets.where(~is_narrow()).select(*dict.fromkeys([*self._key, "categories"]))
-        others = wide.select(*on, key, "categories").toDF(*on, "other", "other_categories")
-        whole = link("whole", "other", F.col("n_shared"), offers=F.col(key) == F.col("other"))
-        links = meeting_subsets(sets, on).select(link("subset", "subset", F.size("subset")))
-        links = links.union(label_pairs(wide, others, on).select(whole))
-        links = links.withColumn("share", F.lit(None).cast("double"))
+        sets = sets.withColumns({"owner": F.struct(*self._key), "size": F.size("categories")})
+        subset = digest(F.lit("subset"), *on, "subset")
+        links = [_links(meeting_subsets(sets, on), subset, F.size("subset"), apart=~is_narrow())]
+
+        wide = sets.where(~is_narrow())
+        levels = list(subset_levels(wide, root=digest(F.lit("wide"), *on)))
+        order, shared = F.col("order"), F.col("shared")
+        for level in levels:
+            summed = level.where(F.col("is_frequent") & (order + shared > 0))
+            links.append(_links(summed, F.col("node"), order, shared, apart=F.col("is_paired")))
+            links.append(_links(settled_pairs(level), digest("other"), order, shared, offers=False))
+        links.append(_links(wide, digest("owner"), reads=False))
         if own_share is not None:
-            links = links.union(sets.select(*link("own", key, F.lit(0)), own_share))
-        self.links = as_table(links.hint("rebalance"))
+            links.append(_links(sets, digest(F.lit("own"), "owner"), share=own_share))
+
+        stored = as_table(reduce(DataFrame.union, links))
+        offers = stored.where(F.col("offers")).select(*self._key, "target", "size", "apart")
+        offers = offers.withColumnsRenamed({"size": "other_size", "apart": "other_apart"})
+        reads = stored.where(F.col("reads")).drop("offers", "reads")
+        self._offers, self._reads = side_by_side(
+            sets.sparkSession,
+            lambda: BucketedRows(offers, *self._key),
+            lambda: BucketedRows(reads, "target", salt_by=F.struct(*self._key)),
+        )
+        discard(stored, *levels)
+        self.links = self._reads.rows
+        self._factor = cache(partial(_factor, max_order=max(NARROW_LABELS, len(levels))))
 
     def of(
         self, held: DataFrame, kernel: Kernel, by: Sequence[str] = (), **weights: Column
@@ -178,31 +188,59 @@ class OverlapSums:
 
         ``held`` has keys of some of the sets. Its columns ``by`` get separate sums.
         """
+        return self.of_each(held, {"": kernel}, by, **weights)
+
+    def of_each(
+        self,
+        held: DataFrame,
+        kernels: Mapping[str, Kernel],
+        by: Sequence[str] = (),
+        **weights: Column,
+    ) -> DataFrame:
+        """:meth:`of` for several kernels in one pass. A sum's name begins with its kernel's."""
         totals = (
-            self.links.where(F.col("offers"))
-            .select(*self._key, "target", F.col("size").alias("other_size"))
-            .join(held, self._key)
-            .groupBy("target", "other_size", *by)
+            self._offers.join(held)
+            .groupBy("target", "other_size", "other_apart", *by)
             .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
         )
-        has_narrow = F.least("size", "other_size") <= NARROW_LABELS
-        return (
-            self.links.join(totals, "target")
-            .where(has_narrow | ~F.col("is_subset"))
-            .withColumn("factor", _factor(kernel))
-            .groupBy(*self._key, *by)
-            .agg(*(F.sum(F.col("factor") * F.col(name)).alias(name) for name in weights))
-        )
+        factors = {f"{prefix}factor": self._factor(kernel) for prefix, kernel in kernels.items()}
+        sums = [
+            F.sum(F.col(f"{prefix}factor") * F.col(name)).alias(prefix + name)
+            for prefix in kernels
+            for name in weights
+        ]
+        met = self._reads.join(totals).where(~(F.col("apart") & F.col("other_apart")))
+        return met.withColumns(factors).groupBy(*self._key, *by).agg(*sums)
+
+
+def _links(
+    rows: DataFrame,
+    target: Column,
+    order: Column | int = 0,
+    shared: Column | int = 0,
+    *,
+    apart: Column | bool = False,
+    share: Column | None = None,
+    offers: bool = True,
+    reads: bool = True,
+) -> DataFrame:
+    """Links from each ``owner``. Two that are both ``apart`` do not meet here, but elsewhere."""
+    values = {"order": order, "shared": shared, "apart": apart, "offers": offers, "reads": reads}
+    return rows.select(
+        *("owner.*", "size", target.alias("target"), F.lit(share).cast("double").alias("share")),
+        *(F.lit(value).alias(name) for name, value in values.items()),
+    )
 
 
-def _factor(kernel: Kernel) -> Column:
-    """What a unit of weight counts for through a link."""
-    order, size, other_size = F.col("order"), F.col("size"), F.col("other_size")
+def _factor(kernel: Kernel, max_order: int) -> Column:
+    """What a unit of weight counts for: the kernel's difference of an ``order``, at ``shared``."""
+    order, shared, size, other_size = map(F.col, ("order", "shared", "size", "other_size"))
 
-    def term(shared: int) -> Column:
-        signed = [(-1) ** (k + shared) * comb(k, shared) for k in range(NARROW_LABELS + 1)]
-        return number_array(signed)[order] * kernel(F.least(F.lit(shared), order), size, other_size)
+    def term(binomial: Column, step: Column) -> Column:
+        value = binomial * kernel(shared + step, size, other_size)
+        return F.when(shared + step > 0, value).otherwise(0.0)
 
-    difference = sum(map(term, range(1, NARROW_LABELS + 1)))
-    direct = F.coalesce("share", F.lit(kernel(order, size, other_size)))
-    return F.when(F.col("is_subset"), difference).otherwise(direct)
+    # Written out as one sum, the terms would make a method too long for the JVM to compile.
+    rows = ([(-1) ** (k + i) * comb(k, i) for i in range(k + 1)] for k in range(max_order + 1))
+    terms = F.transform(F.array(*map(number_array, rows))[order], term)
+    return F.coalesce("share", F.aggregate(terms, F.lit(0.0), lambda total, each: total + each))

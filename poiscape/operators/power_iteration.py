@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard_of_sizes
-from poiscape.functions.columns import once
 from poiscape.operators.graphs import both_ways
 from poiscape.operators.overlaps import OverlapSums
+from poiscape.operators.skew import BucketedRows
 from poiscape.workspace import materialize
 
 ITERATIONS = 5
@@ -33,13 +33,13 @@ _BINS_PER_UNIT = 64
 def graph_scores(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """``poi_id``, ``degree`` and ``score`` for each vertex. Scores add up to 1 unless all are 0."""
     links = materialize(both_ways(edges))
+    by_sender = BucketedRows(links, "dst", salt_by=F.col("src"))
     degree = F.sum("weight").alias("degree")
 
     def sum_neighbours(scores: DataFrame) -> DataFrame:
-        # Made by a generator, the key is shuffled afresh, so adaptive execution can split a hub.
-        neighbours = scores.select(once(F.col("src").alias("dst")), "score")
+        neighbours = scores.select(F.col("src").alias("dst"), "score")
         total = F.sum(F.col("weight") * F.col("score")).alias("total")
-        return links.join(neighbours, "dst").groupBy("src").agg(degree, total)
+        return by_sender.join(neighbours).groupBy("src").agg(degree, total)
 
     scores = _iterate(links.groupBy("src").agg(degree), sum_neighbours, iterations)
     return _normalized(scores.withColumnRenamed("src", "poi_id").withColumn("n", F.lit(1)))
@@ -68,7 +68,7 @@ def category_scores(sets: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
 def _iterate(
     degrees: DataFrame, sum_neighbours: Callable[[DataFrame], DataFrame], iterations: int
 ) -> DataFrame:
-    """Several iterations form one plan, in which the edges are shuffled only once."""
+    """Several iterations form one plan. Only scores are shuffled, never the links."""
     scores = degrees.withColumn("score", F.col("degree"))
     mean = F.coalesce(F.try_divide("total", "degree"), F.lit(0.0))
     for done in range(iterations):

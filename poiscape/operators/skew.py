@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poiscape.functions.columns import number_array
-from poiscape.workspace import as_table, materialize
+from poiscape.workspace import as_buckets, as_table, materialize
 
 # A join key that would give more pairs than this is split into tiles.
 TILE_PAIRS = 250_000
@@ -21,6 +21,7 @@ SALT_ROWS = 200_000
 # Neighbouring rows are compared in blocks of this many.
 BLOCK_ROWS = 4_096
 
+_MIN_BUCKET_ROWS = 8_192
 # monotonically_increasing_id keeps the partition above this many bits of row number.
 _ROW_BITS = 33
 
@@ -96,6 +97,29 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return dealt.join(hot.copied(table), hot.on).drop(*hot.on[1:])
 
 
+class BucketedRows:
+    """Stored rows that an iteration joins on the same key again and again.
+
+    They are written once more, in buckets of that key, and from then on only the other side of a
+    join is shuffled. Adaptive execution cannot split a bucket, so a single ``key`` that may be hot
+    should come with a column to salt it by.
+    """
+
+    def __init__(self, rows: DataFrame, *key: str, salt_by: Column | None = None) -> None:
+        n_rows = rows.count()
+        self._n_buckets = min(n_rows // _MIN_BUCKET_ROWS + 1, shuffle_partitions(rows))
+        self._on, self._copied = list(key), lambda values: values
+        if salt_by is not None and n_rows > SALT_ROWS:
+            hot = HotKeys(rows.groupBy(*key).count(), *key)
+            rows, self._on, self._copied = hot.dealt(rows, salt_by), hot.on, hot.copied
+        self.rows = as_buckets(rows, self._n_buckets, self._on)
+
+    def join(self, values: DataFrame) -> DataFrame:
+        """The inner join with a table that has few rows per key."""
+        moved = self._copied(values).repartition(self._n_buckets, *self._on)
+        return self.rows.hint("merge").join(moved, self._on)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner equi-join for keys that can have many rows on both sides.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -66,8 +66,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     stored = rows.checkpoint()
-    if (made := _TABLES_MADE.get(None)) is not None:
-        made.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    _TABLE_PATHS[stored] = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    _TABLES_MADE.get([]).append(_TABLE_PATHS[stored])
     return stored
 
 
@@ -85,6 +85,21 @@ def as_table(rows: DataFrame) -> DataFrame:
     return table
 
 
+def as_buckets(rows: DataFrame, n_buckets: int, key: Sequence[str]) -> DataFrame:
+    """Like :func:`as_table`, but in buckets of ``key``, so that no join on it shuffles these rows.
+
+    Spark learns of buckets only from its catalog. The entry is needed just to open the table, and
+    dropping it leaves the files in place.
+    """
+    spark, name = rows.sparkSession, f"poiscape_{uuid.uuid4().hex}"
+    writer = rows.repartition(n_buckets, *key).write.bucketBy(n_buckets, *key).sortBy(*key)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """:func:`as_table` for one step of a long job: its shuffle files go as soon as it is written.
 
@@ -101,7 +116,7 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 def discard(*tables: DataFrame) -> None:
-    """Remove tables that :func:`as_table` returned and that nothing will read again."""
+    """Remove results of :func:`as_table` or :func:`materialize` that nothing will read again."""
     for table in tables:
         path = _TABLE_PATHS.pop(table)
         FileSystem(table.sparkSession, path).delete(path)

@@ -46,6 +46,37 @@ def sql_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[N
             spark.conf.unset(name)
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """The rows that each exchange writes, for the checkpoints and Arrow results of this block."""
+    counts: list[int] = []
+
+    def measure(node) -> None:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return measure(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return measure(node.plan())
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        for index in range(node.children().size()):
+            measure(node.children().apply(index))
+
+    def measured(action):
+        def act(rows, *arguments):
+            result = action(rows, *arguments)
+            measure(rows._jdf.queryExecution().executedPlan())
+            return result
+
+        return act
+
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "toArrow"):
+            patch.setattr(frames, name, measured(getattr(frames, name)))
+        with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            yield counts
+
+
 def write_lines(path: Path, lines: Iterable[str]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard_of_sizes
-from poiscape.operators import similarity
+from poiscape.operators import frequent_subsets, similarity
 from poiscape.operators.clusters import silhouettes
 from poiscape.operators.overlaps import OverlapSums
-from tests.support import assert_same_rows, frame
+from tests import dense
+from tests.support import assert_same_rows, frame, shuffled_rows
 
 SCHEMA = "poi_id long, categories array<string>"
 
@@ -77,6 +78,49 @@ def test_wide_sets_are_not_paired_with_the_narrow_sets_they_overlap(spark):
     assert links.count() == 2_000 * 3 + 100 * (31 + 30) + 100 * 100
 
 
+def own_labels(owner, count):
+    return [f"rare {owner}-{k}" for k in range(count)]
+
+
+def assert_exact_sums(spark, sets):
+    pois = frame(spark, SCHEMA, enumerate(map(sorted, sets)))
+    sums = OverlapSums(pois, "poi_id")
+    with shuffled_rows(spark) as shuffled:
+        found = sums.of(pois, jaccard_of_sizes, total=F.col("poi_id")).toArrow()
+    assert_same_rows(found, enumerate(map(float, dense.jaccard_matrix(sets) @ range(len(sets)))))
+    return sums.links.count(), shuffled
+
+
+@pytest.mark.parametrize(
+    "labels_of",
+    [
+        lambda i: ["common" if i % 3 else "other", *own_labels(i, 4), *own_labels(-1 - i // 2, 4)],
+        lambda i: [*own_labels(f"chain {i % 2}", 14), *own_labels(i, 1)],
+    ],
+    ids=["one common label", "two large cores"],
+)
+def test_twice_the_wide_sets_take_twice_the_links(spark, labels_of):
+    links = [assert_exact_sums(spark, [*map(labels_of, range(count))])[0] for count in (300, 600)]
+    assert links[1] == 2 * links[0] < 3 * len(labels_of(0)) * 600
+
+
+def test_sums_are_exact_through_frequent_rare_and_tangled_members(spark, monkeypatch):
+    monkeypatch.setattr(frequent_subsets, "FEW_MEMBERS", 20)
+    chance, labels = random.Random(5), [f"l{i}" for i in range(60)]
+    sets = [["hot"][: i % 2] + chance.sample(labels, 9 - i % 2) for i in range(600)]
+    sets += [chance.sample(labels, size) for size in (3, 40) for _ in range(20)]
+    rows = [(i, len(each), each) for i, each in enumerate(sets)]
+    members = frame(spark, "owner long, size int, categories array<string>", rows)
+    root = next(frequent_subsets.subset_levels(members, F.lit(b"root")))
+    assert root.where("is_paired").count() == 20
+    assert_exact_sums(spark, sets)
+
+
+def test_a_sum_shuffles_fewer_rows_than_there_are_links(spark):
+    n_links, shuffled = assert_exact_sums(spark, list(combinations("abcdefghijk", 7)))
+    assert n_links == 330 * 127 and max(shuffled) < n_links / 3
+
+
 def test_silhouettes_equal_those_from_all_distances(spark, sets):
     members = [(poi, poi % 4, labels) for poi, (_, labels) in enumerate(sets + sets[:30])]
     members += [(500, 7, ["x"]), (501, 7, ["x"]), (502, 0, ["y"]), (503, 9, ["a"])]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from poiscape.operators import graphs, skew
+from poiscape.workspace import as_table
 from tests.support import assert_same_rows, frame, sql_settings, tuples
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -72,3 +73,19 @@ def test_components_need_many_passes_when_no_task_sees_much(spark, monkeypatch):
     groups = components.groupBy("component").agg(F.sort_array(F.collect_list("vertex")))
     expected = [chain, star, *zip(pairs[::2], pairs[1::2])]
     assert_same_rows(groups.drop("component"), [(sorted(group),) for group in expected])
+
+
+def test_salted_and_bucketed_joins_equal_a_plain_join_and_spread_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SALT_ROWS", 100)
+    rows = skewed(spark, 60_000, "a").repartition(64)
+    table = as_table(rows.groupBy("key").count())
+    with sql_settings(spark, NO_COALESCING | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plain = rows.join(table, "key")
+        assert largest_task_share(plain) > 1 / 3
+        bucketed = skew.BucketedRows(rows, "key", salt_by=F.col("a"))
+        for joined in (skew.salted_lookup(rows, table, "key"), bucketed.join(table)):
+            assert joined.select(plain.columns).toArrow().sort_by("a").to_pydict() == (
+                plain.toArrow().sort_by("a").to_pydict()
+            )
+            assert largest_task_share(joined) < 0.2
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
