@@ -7,9 +7,10 @@ their exact positions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poiscape.functions.geo import distance_m
@@ -34,13 +35,20 @@ _DAY_SECONDS = 86_400
 _ALL_TIME = -(2**62)
 
 
+class Wanted(NamedTuple):
+    """Which pairs to count: those whose two visits have one of these ``couples`` of ``kind``s."""
+
+    kind: Column
+    couples: Collection[tuple[int, int]]
+
+
 def count_pairs(
     visits: DataFrame,
     max_metres: float = MAX_STEP_M,
     *,
     per: Sequence[str] = _PER_USER,
     weight: Column | int = 1,
-    involving: Column | None = None,
+    wanted: Wanted | None = None,
     heavy_users: DataFrame | None = None,
 ) -> DataFrame:
     """Count the pairs on each route without listing them.
@@ -50,26 +58,28 @@ def count_pairs(
     second. Rows hold ``per``, the route, ``distance_m`` and ``n_pairs``. A user's route can have
     several rows, so sum them.
 
-    A row of ``visits`` stands for ``weight`` visits, and is read more than once. With
-    ``involving``, only pairs in which at least one visit meets that condition are counted.
-    ``heavy_users`` saves a pass for a caller that has profiled the users already.
+    A row of ``visits`` stands for ``weight`` visits, and is read more than once. Visits of kinds
+    that are not ``wanted`` together never meet, so they cost nothing. ``heavy_users`` saves a pass
+    for a caller that has profiled the users already.
     """
-    events = _with_is_busy(visits, per, heavy_users or _heavy_users(visits, per)).select(
-        *per, "is_busy", "lat", "lon", _events(F.lit(weight), involving)
-    )
-    timelines = materialize(_timelines(events, per))
+    events = _with_is_busy(visits, per, heavy_users or _heavy_users(visits, per))
+    events = events.select(*per, "is_busy", "lat", "lon", _events(F.lit(weight), wanted))
+    routes = _routes(materialize(_timelines(events, per)), max_metres, per)
+    return routes.select(*per, *ROUTE, "distance_m", "n_pairs")
+
+
+def _routes(timelines: DataFrame, max_metres: float, per: Sequence[str]) -> DataFrame:
     routes = radius_join(
-        timelines.where(F.size("ends") > 0).drop("starts"),
-        timelines.where(F.size("starts") > 0).drop("ends"),
+        timelines.where(F.size("ends") > 0).drop("starts", "has_last_start"),
+        timelines.where(F.size("starts") > 0).drop("ends", "has_first_end"),
         max_metres,
         on=[*per, "lane", "period"],
         inclusive=True,
         earth_radius=STEP_EARTH_RADIUS_M,
     ).withColumnsRenamed(dict(zip(("lat", "lon", "other_lat", "other_lon"), ROUTE)))
     has_pairs = F.get("ends", 0)["tick"] < F.get("starts", F.size("starts") - 1)["tick"]
-    return routes.where((F.col("lat1") != F.col("lat2")) & has_pairs).select(
-        *per, *ROUTE, "distance_m", _ends_before_starts().alias("n_pairs")
-    )
+    with_pairs = routes.where((F.col("lat1") != F.col("lat2")) & has_pairs)
+    return with_pairs.withColumn("n_pairs", _ends_before_starts())
 
 
 def _heavy_users(visits: DataFrame, per: Sequence[str]) -> DataFrame:
@@ -94,11 +104,11 @@ def _with_is_busy(visits: DataFrame, per: Sequence[str], heavy_users: DataFrame)
     return marked.fillna({"is_busy": False})
 
 
-def _events(weight: Column, involving: Column | None) -> Column:
+def _events(weight: Column, wanted: Wanted | None = None) -> Column:
     """A generator of a visit's ``starts`` and ``ends``, each at the second ``tick``.
 
-    Events only meet within a ``lane``. An involved visit ends in lane 0, where all visits start.
-    Any other visit ends in lane 1, where only the involved ones start.
+    Events only meet within a ``lane``. A visit ends in the lane of its own kind, and starts in the
+    lanes of all kinds that it is coupled with.
     """
 
     def event(lane: int, time: str, ends: Column | int, starts: Column | int) -> Column:
@@ -109,11 +119,18 @@ def _events(weight: Column, involving: Column | None) -> Column:
             F.lit(starts).cast("long").alias("starts"),
         )
 
-    start = [event(lane, "start_ts", 0, weight) for lane in (0, 1)]
-    end = [event(lane, "end_ts", weight, 0) for lane in (0, 1)]
-    if involving is None:
-        return F.inline(F.array(start[0], end[0]))
-    return F.inline(F.when(involving, F.array(*start, end[0])).otherwise(F.array(start[0], end[1])))
+    def of_kind(kind: int, partners: Collection[int]) -> Column:
+        starts = (event(lane, "start_ts", 0, weight) for lane in sorted(partners))
+        return F.array(*starts, event(kind, "end_ts", weight, 0))
+
+    if wanted is None:
+        return F.inline(of_kind(0, [0]))
+    partners: dict[int, set[int]] = {}
+    for one, other in wanted.couples:
+        partners.setdefault(one, set()).add(other)
+        partners.setdefault(other, set()).add(one)
+    cases = (F.when(wanted.kind == kind, of_kind(kind, partners[kind])) for kind in partners)
+    return F.inline(F.coalesce(*cases))
 
 
 def _timelines(events: DataFrame, per: Sequence[str]) -> DataFrame:
@@ -147,7 +164,7 @@ def _timelines(events: DataFrame, per: Sequence[str]) -> DataFrame:
 
 
 def _ends_before_starts() -> Column:
-    """Starts sort before the ends of the same tick, which makes the order strict."""
+    """The pairs on a route that has any. Starts sort before the ends of the same tick."""
 
     def step(so_far: Column, event: Column) -> Column:
         return F.struct(
@@ -157,7 +174,9 @@ def _ends_before_starts() -> Column:
 
     zero = F.lit(0).cast("long")
     nothing = F.struct(zero.alias("ended"), zero.alias("pairs"))
-    return F.aggregate(F.sort_array(F.concat("ends", "starts")), nothing, step)["pairs"]
+    merged = F.aggregate(F.sort_array(F.concat("ends", "starts")), nothing, step)["pairs"]
+    is_single = F.size("ends") + F.size("starts") == 2
+    return F.when(is_single, F.col("ends.ends")[0] * F.col("starts.starts")[0]).otherwise(merged)
 
 
 def stored_visits(visits: DataFrame) -> DataFrame:
@@ -179,8 +198,8 @@ def repeatable_pairs(
     place = [name for name in (*per, "lat", "lon") if name != "user_id"]
     repeated = visits.groupBy(*place).count().where(F.col("count") > 1)
     marked = materialize(lookup(visits, repeated, place, "left"))
-    is_repeated = F.col("count").isNotNull()
-    return count_pairs(marked, max_metres, per=per, involving=is_repeated, heavy_users=users)
+    with_a_repeat = Wanted(F.col("count").isNotNull().cast("int"), [(1, 1), (1, 0)])
+    return count_pairs(marked, max_metres, per=per, wanted=with_a_repeat, heavy_users=users)
 
 
 def routes_per_user(pairs: DataFrame) -> DataFrame:
@@ -196,15 +215,28 @@ def visit_pairs(visits: DataFrame, max_metres: float = MAX_STEP_M) -> DataFrame:
 
 
 def pairs_per_user(visits: DataFrame, max_metres: float = MAX_STEP_M) -> DataFrame:
-    """Per user: long visits, pairs, distinct routes and the mean distance over the pairs."""
+    """Per user: long visits, pairs, distinct routes and the mean distance over the pairs.
+
+    Routes are summed by the tasks that find them, and are never stored or shuffled. A route that
+    has pairs in several periods is counted in the one that holds both the first end at its first
+    place and the last start at its second.
+    """
     visits = stored_visits(visits)
-    n_pairs = F.col("n_pairs")
+    events = _with_is_busy(visits, _PER_USER, _heavy_users(visits, _PER_USER))
+    events = events.select("user_id", "is_busy", "lat", "lon", _events(F.lit(1)))
+    period, n_pairs = F.col("period"), F.col("n_pairs")
+    place = Window.partitionBy("user_id", "lat", "lon", period == _ALL_TIME)
+    extremes = {
+        "has_first_end": period == F.min(F.when(F.size("ends") > 0, period)).over(place),
+        "has_last_start": period == F.max(F.when(F.size("starts") > 0, period)).over(place),
+    }
+    timelines = materialize(_timelines(events, _PER_USER).withColumns(extremes))
     moves = (
-        routes_per_user(count_pairs(visits, max_metres))
+        _routes(timelines, max_metres, _PER_USER)
         .groupBy("user_id")
         .agg(
             F.sum(n_pairs).alias("n_pairs"),
-            F.count("*").alias("n_routes"),
+            F.count_if(F.col("has_first_end") & F.col("has_last_start")).alias("n_routes"),
             (F.sum(n_pairs * F.col("distance_m")) / F.sum(n_pairs)).alias("mean_distance_m"),
         )
     )

@@ -24,7 +24,7 @@ from poiscape.operators.triples import review_triples
 from poiscape.operators.visits import partial_visits
 from poiscape.sources.ntriples import parse_dump, read_lines, read_ntriples
 from poiscape.streaming.job import FILES_PER_BATCH, StreamingJob
-from poiscape.streaming.tables import INITIAL_BATCH, bucket_of
+from poiscape.streaming.tables import INITIAL_BATCH
 from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from poiscape.workspace import as_table, materialize
 
@@ -34,12 +34,13 @@ def ingest_triples(
     pois_path: str,
     output_path: str,
     *,
+    buckets: int | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Load arriving N-Triples files into a table without repeats."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return TripleIngest(spark, output_path).run(read_lines(reader, pois_path), every)
+    return TripleIngest(spark, output_path, buckets).run(read_lines(reader, pois_path), every)
 
 
 def assemble_visits(
@@ -48,12 +49,14 @@ def assemble_visits(
     output_path: str,
     *,
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    buckets: int | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Assemble visits from arriving N-Triples files."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return VisitAssembly(spark, output_path, vocabulary).run(read_lines(reader, visits_path), every)
+    job = VisitAssembly(spark, output_path, vocabulary, buckets)
+    return job.run(read_lines(reader, visits_path), every)
 
 
 def upsert_reviews(
@@ -63,11 +66,12 @@ def upsert_reviews(
     output_path: str,
     *,
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    buckets: int | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Build a POI table from a dump on the first run, and merge arriving review files into it."""
-    job = ReviewUpsert(spark, output_path, vocabulary)
+    job = ReviewUpsert(spark, output_path, vocabulary, buckets)
     job.initialize(read_ntriples(spark, pois_path))
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return job.run(read_lines(reader, reviews_path), every)
@@ -79,10 +83,10 @@ class TripleIngest(StreamingJob):
     The stream has no state. Repeats are found by digest, in the buckets that a batch touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
+        super().__init__(spark, folder, buckets)
         schema = ", ".join(f"{field} string" for field in TRIPLE_FIELDS)
-        self._triples = self.table("triples", f"{schema}, digest binary", bucket_of("subject"))
+        self._triples = self.table("triples", f"{schema}, digest binary", self.bucket_of("subject"))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         digest = F.unhex(F.sha2(F.to_json(F.struct(*TRIPLE_FIELDS)), 256))
@@ -110,11 +114,15 @@ class VisitAssembly(StreamingJob):
     )
 
     def __init__(
-        self, spark: SparkSession, folder: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+        self,
+        spark: SparkSession,
+        folder: str,
+        vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+        buckets: int | None = None,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, buckets)
         self._vocabulary = vocabulary
-        self._visits = self.table("visits", self._SCHEMA, bucket_of("subject"), key=["subject"])
+        self._visits = self.table("visits", self._SCHEMA, self.bucket_of("subject"), ["subject"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return partial_visits(parse_dump(stream), self._vocabulary).dropna()
@@ -139,11 +147,15 @@ class ReviewUpsert(StreamingJob):
     )
 
     def __init__(
-        self, spark: SparkSession, folder: str, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+        self,
+        spark: SparkSession,
+        folder: str,
+        vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+        buckets: int | None = None,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, buckets)
         self._vocabulary = vocabulary
-        self._pois = self.table("pois", self._SCHEMA, bucket_of("poi_id"), key=["poi_id"])
+        self._pois = self.table("pois", self._SCHEMA, self.bucket_of("poi_id"), key=["poi_id"])
 
     def initialize(self, poi_triples: DataFrame) -> None:
         """Store the POIs of a dump, with any review facts in it, unless that was done before."""

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from poiscape.filesystem import FileSystem
@@ -24,6 +25,8 @@ _STATE_DEFAULTS = {
 }
 
 FILES_PER_BATCH = 1_000
+# How many parts a table has that is split by a hash, unless its job first ran with another number.
+BUCKETS = 16
 
 _MIN_FILES_PER_BATCH = 4
 
@@ -33,11 +36,19 @@ class StreamingJob(ABC):
 
     The stream's checkpoint lies in the same folder. Starting a job again on that folder resumes
     it, and the result does not depend on the order of arrival, on batch sizes or on restarts.
+
+    The number of ``buckets`` decides where a key is stored, so the first run records it in the
+    folder. Later runs need not name it again, and fail if they name another.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
         self.spark = spark
         self.folder = folder
+        self._buckets = _recorded_buckets(FileSystem(spark, folder), folder, buckets)
+
+    def bucket_of(self, *columns: str) -> Column:
+        """The part of a row in a table that is split by a hash of these columns."""
+        return F.pmod(F.xxhash64(*columns), self._buckets)
 
     def table(self, name: str, schema: str, part: Column, key: Sequence[str] = ()) -> StoredTable:
         """One of the job's tables."""
@@ -82,6 +93,20 @@ class StreamingJob(ABC):
         return self.result()
 
 
+def _recorded_buckets(files: FileSystem, folder: str, wanted: int | None) -> int:
+    if wanted is not None and wanted < 1:
+        raise ValueError("a table needs at least one bucket")
+    if not (markers := files.glob(f"{folder}/_buckets-*")):
+        if files.exists(f"{folder}/_checkpoint"):
+            raise ValueError(f"{folder} has tables of an unknown layout; start in a new folder")
+        markers = [f"{folder}/_buckets-{wanted or BUCKETS}"]
+        files.create_empty_file(markers[0])
+    recorded = int(markers[0].rpartition("-")[2])
+    if wanted not in (None, recorded):
+        raise ValueError(f"the tables in {folder} have {recorded} buckets, not {wanted}")
+    return recorded
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back at once."""

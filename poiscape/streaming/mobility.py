@@ -18,7 +18,7 @@ from poiscape.functions.geo import is_located
 from poiscape.operators.neighbourhoods import FIGURES, RADIUS_M, AmenityMap, count_map_pois
 from poiscape.operators.spatial import radius_join
 from poiscape.operators.stay_points import supported
-from poiscape.operators.visit_pairs import MAX_STEP_M, ROUTE, count_pairs
+from poiscape.operators.visit_pairs import MAX_STEP_M, ROUTE, Wanted, count_pairs
 from poiscape.operators.visits import (
     MIN_DWELL_MINUTES,
     VISIT_COLUMNS,
@@ -28,12 +28,17 @@ from poiscape.operators.visits import (
 from poiscape.sources.ntriples import read_ntriples
 from poiscape.sources.tables import SITE_TARGETS, VISITS
 from poiscape.streaming.job import FILES_PER_BATCH, StreamingJob
-from poiscape.streaming.tables import bucket_of
 from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from poiscape.workspace import as_table, materialize, side_by_side
 
 _DAY_SECONDS = 86_400
 
+# A batch's own visits are new or lone. Earlier ones are counted, woken by the batch, or waiting.
+_NEW, _LONE, _COUNTED, _WOKEN, _WAITING = range(5)
+# The pairs that have a visit at a repeated position now, and had none or did not exist before.
+_DUE = [(_NEW, kind) for kind in (_NEW, _LONE, _COUNTED, _WOKEN, _WAITING)]
+_DUE += [(_COUNTED, _LONE), (_WOKEN, _LONE), (_WOKEN, _WOKEN), (_WOKEN, _WAITING)]
+
 
 def update_stay_points(
     spark: SparkSession,
@@ -42,6 +47,7 @@ def update_stay_points(
     *,
     min_minutes: float = MIN_DWELL_MINUTES,
     max_metres: float = MAX_STEP_M,
+    buckets: int | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
@@ -51,7 +57,7 @@ def update_stay_points(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(feed_path)
     )
-    return StayPointUpdates(spark, output_path, min_minutes, max_metres).run(feed, every)
+    return StayPointUpdates(spark, output_path, min_minutes, max_metres, buckets).run(feed, every)
 
 
 def count_footfall(
@@ -99,12 +105,17 @@ def answer_targets(
 class StayPointUpdates(StreamingJob):
     """Keep a stay point table up to date as visits arrive.
 
-    Support only grows, so a batch adds just the pairs that involve one of its visits. It reads only
-    its own users' buckets, and takes a user's visits singly only as far back as that user's
-    earliest new one. All that ended before then are known from a running count per place.
+    Support only grows, so a batch adds just the pairs that it makes due. It reads only its own
+    users' buckets, and takes a user's visits singly only as far back as that user's earliest new
+    one. All that ended before then are known from a running count per place.
+
+    A route between two positions that were each visited once has at most one pair, and is no stay
+    point. So the first visit to a position *waits*, and is not paired with other waiting visits
+    until anyone's second visit to that position *wakes* it. A raw GPS track thus stores no routes.
     """
 
-    _PLACE = ("user_id", "lat", "lon")
+    _POSITION = ("lat", "lon")
+    _PLACE = ("user_id", *_POSITION)
     _PLACE_SCHEMA = "user_id string, lat double, lon double"
     _ROUTE_SCHEMA = ", ".join(f"{name} double" for name in ROUTE)
 
@@ -114,18 +125,22 @@ class StayPointUpdates(StreamingJob):
         folder: str,
         min_minutes: float = MIN_DWELL_MINUTES,
         max_metres: float = MAX_STEP_M,
+        buckets: int | None = None,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, buckets)
         self._min_minutes = min_minutes
         self._max_metres = max_metres
         times = "start_ts timestamp, end_ts timestamp, end_second long"
-        by_user, by_route = bucket_of("user_id"), bucket_of(*ROUTE)
+        by_user, by_position = self.bucket_of("user_id"), self.bucket_of(*self._POSITION)
         visits = f"visit_id long, {self._PLACE_SCHEMA}, {times}"
         self._visits = self.table("visits", visits, by_user)
-        self._places = self.table("places", f"{self._PLACE_SCHEMA}, n long", by_user, self._PLACE)
-        # Routes with a single pair are stored too, as the next pair makes them stay points.
+        # Every position so far, with the user whose visit waits there, if any.
+        self._positions = self.table("positions", self._PLACE_SCHEMA, by_position, self._POSITION)
+        # A user's counted and waiting visits at a position, and the seconds of one that waits.
+        places = f"{self._PLACE_SCHEMA}, n long, n_waiting long, start long, end long"
+        self._places = self.table("places", places, by_user, self._PLACE)
         routes = f"{self._ROUTE_SCHEMA}, support long"
-        self._points = self.table("stay_points", routes, by_route, ROUTE)
+        self._points = self.table("stay_points", routes, self.bucket_of(*ROUTE), ROUTE)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         visits = long_visits(usable_deliveries(stream), self._min_minutes)
@@ -139,33 +154,84 @@ class StayPointUpdates(StreamingJob):
         stored = self._visits.read(batch_id, self._visits.parts_of(users))
         recent = stored.where(F.col("end_second") >= earliest).join(users, "user_id")
         recent = recent.where(F.col("end_second") >= F.col("since"))
-        unseen = batch.distinct().join(recent, "visit_id", "left_anti")
-        new = self._visits.write(unseen, batch_id).withColumn("n", F.lit(1))
+        new = self._visits.write(batch.distinct().join(recent, "visit_id", "left_anti"), batch_id)
+
+        changed = as_table(self._changed_positions(new, batch_id))
+        history = self._history(users, recent, changed, batch_id)
+        visits = materialize(self._with_kinds(new, history, changed))
         side_by_side(
             self.spark,
-            lambda: self._add_pairs(new, self._history(users, recent, batch_id), batch_id),
-            lambda: self._places.add(new, batch_id),
+            lambda: self._add_pairs(visits, batch_id),
+            lambda: self._places.add(self._place_gains(visits), batch_id),
+            lambda: self._positions.write(changed.withColumnRenamed("waits", "user_id"), batch_id),
         )
 
-    def _add_pairs(self, new: DataFrame, history: DataFrame, batch_id: int) -> None:
-        marked = new.select(*history.columns, F.lit(True).alias("is_new"))
-        visits = materialize(marked.union(history.withColumn("is_new", F.lit(False))))
-        pairs = count_pairs(visits, self._max_metres, weight=F.col("n"), involving=F.col("is_new"))
-        gained = pairs.groupBy(*ROUTE).agg(F.sum("n_pairs").alias("support"))
-        self._points.add(materialize(gained), batch_id)
+    def _changed_positions(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The positions with a first or second visit: who ``waits``, and who is ``woken``."""
+        arrivals = new.groupBy(*self._POSITION).agg(
+            F.when(F.count("*") == 1, F.max("user_id")).alias("only_visitor")
+        )
+        known = self._positions.matching(new.select(*self._POSITION).distinct(), batch_id)
+        known = known.withColumnRenamed("user_id", "woken").withColumn("is_known", F.lit(True))
+        is_new = F.col("is_known").isNull()
+        return (
+            arrivals.join(known, list(self._POSITION), "left")
+            .where(is_new | F.col("woken").isNotNull())
+            .select(*self._POSITION, F.when(is_new, F.col("only_visitor")).alias("waits"), "woken")
+        )
 
-    def _history(self, users: DataFrame, recent: DataFrame, batch_id: int) -> DataFrame:
-        """The earlier visits of the batch's users: recent ones singly, the rest ``n`` at a time."""
+    def _history(
+        self, users: DataFrame, recent: DataFrame, changed: DataFrame, batch_id: int
+    ) -> DataFrame:
+        """Earlier visits that matter: waiting and recent ones singly, others ``n`` at a time."""
+        concerned = users.select("user_id").union(changed.select("woken").dropna().distinct())
+        places = as_table(self._places.matching(concerned, batch_id))
+        waiting = places.where(F.col("n_waiting") > 0).select(
+            *self._PLACE,
+            F.timestamp_seconds("start").alias("start_ts"),
+            F.timestamp_seconds("end").alias("end_ts"),
+            F.col("n_waiting").alias("n"),
+        )
+        recent = recent.join(waiting, list(self._PLACE), "left_anti")
         long_ago = F.timestamp_seconds(F.max("since") - 1)
         settled = (
-            self._places.matching(users.select("user_id"), batch_id)
+            places.select(*self._PLACE, "n")
             .join(users, "user_id")
             .union(recent.select(*self._PLACE, F.lit(-1), "since"))
             .groupBy(*self._PLACE)
             .agg(F.sum("n").alias("n"), long_ago.alias("start_ts"), long_ago.alias("end_ts"))
             .where(F.col("n") > 0)
         )
-        return settled.unionByName(recent.select(*VISIT_COLUMNS, F.lit(1).alias("n")))
+        counted = settled.unionByName(recent.select(*VISIT_COLUMNS, F.lit(1).alias("n")))
+        counted = counted.withColumn("kind", F.lit(_COUNTED))
+        return counted.unionByName(waiting.withColumn("kind", F.lit(_WAITING)))
+
+    def _with_kinds(self, new: DataFrame, history: DataFrame, changed: DataFrame) -> DataFrame:
+        arrived = new.withColumns({"n": F.lit(1), "kind": F.lit(_NEW)}).select(history.columns)
+        turning = changed.select(F.coalesce("waits", "woken").alias("user_id"), "*")
+        kind = (
+            F.when(F.col("waits").isNotNull(), _LONE)
+            .when(F.col("woken").isNotNull() & (F.col("kind") == _WAITING), _WOKEN)
+            .otherwise(F.col("kind"))
+        )
+        marked = arrived.union(history).join(turning, list(self._PLACE), "left")
+        return marked.withColumn("kind", kind).select(history.columns)
+
+    def _add_pairs(self, visits: DataFrame, batch_id: int) -> None:
+        due = Wanted(F.col("kind"), _DUE)
+        pairs = count_pairs(visits, self._max_metres, weight=F.col("n"), wanted=due)
+        gained = pairs.groupBy(*ROUTE).agg(F.sum("n_pairs").alias("support"))
+        self._points.add(materialize(gained), batch_id)
+
+    def _place_gains(self, visits: DataFrame) -> DataFrame:
+        lone, woken = ((F.col("kind") == kind).cast("long") for kind in (_LONE, _WOKEN))
+        return visits.where(F.col("kind").isin(_NEW, _LONE, _WOKEN)).select(
+            *self._PLACE,
+            (1 - lone).alias("n"),
+            (lone - woken).alias("n_waiting"),
+            (lone * F.unix_seconds("start_ts")).alias("start"),
+            (lone * F.unix_seconds("end_ts")).alias("end"),
+        )
 
     def result(self) -> DataFrame:
         return supported(self._points.read())

@@ -13,8 +13,6 @@ from pyspark.sql.types import StructType
 from poiscape.filesystem import FileSystem
 from poiscape.sources.files import publish
 
-# How many parts a table has that is split by a hash. It must not change while a table is in use.
-BUCKETS = 16
 # A part of a keyed table is folded into a snapshot once this many batches have changed it.
 BATCHES_PER_SNAPSHOT = 32
 # The id under which a table's contents from before the stream are written.
@@ -23,11 +21,6 @@ INITIAL_BATCH = -1
 _PART = re.compile(r"(?P<commit>.*/(?P<kind>batch|snapshot)-(?P<batch>-?\d+))/part=(?P<part>-?\d+)")
 
 
-def bucket_of(*columns: str) -> Column:
-    """The part of a row in a table that is split by a hash of these columns."""
-    return F.pmod(F.xxhash64(*columns), BUCKETS)
-
-
 class StoredTable:
     """A table with one folder of rows per micro-batch, and in it one subfolder per ``part``.
 

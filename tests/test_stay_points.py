@@ -6,10 +6,11 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from poiscape.operators import stay_points as stays
+from poiscape.operators.visit_pairs import pairs_per_user
 from poiscape.operators.visits import long_visits
 from poiscape.plans.mobility import approx_dwell_quantiles
 from poiscape.plans.mobility_sql import DWELLS_PER_REGION
-from tests.support import assert_same_rows, frame, run_sql, tuples
+from tests.support import assert_same_rows, frame, run_sql, shuffled_rows, tuples
 
 SCHEMA = (
     "visit_id long, user_id string, lat double, lon double, start_ts timestamp, end_ts timestamp"
@@ -96,6 +97,22 @@ def test_a_track_of_positions_that_never_repeat_is_not_paired_with_itself(spark)
     assert_same_rows(points, [(0.0, 2, 50_000)])
 
 
+def test_the_routes_of_a_track_are_summed_where_they_are_found(spark):
+    length = 2_000
+    visits = spark.range(length).selectExpr(
+        "'courier' AS user_id",
+        "0.01 + id * 1e-7 AS lat",
+        "0.01e0 AS lon",
+        "timestamp_seconds(id * 400) AS start_ts",
+        "timestamp_seconds(id * 400 + 301) AS end_ts",
+    )
+    with shuffled_rows(spark) as shuffled:
+        ((*counts, mean_distance),) = tuples(pairs_per_user(visits))
+    assert counts == ["courier", length, *2 * [length * (length - 1) // 2]]
+    assert mean_distance == pytest.approx((length + 1) / 3 * 0.0111226, rel=1e-4)
+    assert sum(shuffled) < 30 * length
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_dwell_percentiles_are_real_dwells_of_about_the_right_rank(spark, request, data):
     data_dir = request.getfixturevalue(data)

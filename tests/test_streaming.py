@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from poiscape.plans import mobility_sql, sites_sql, streams_sql
-from poiscape.sources.tables import LINES
+from poiscape.sources.tables import LINES, VISITS
 from poiscape.sources.text_files import unpack_lines
 from poiscape.streaming import tables
 from poiscape.streaming.graphs import (
@@ -28,7 +28,7 @@ from poiscape.streaming.mobility import (
     update_stay_points,
 )
 from tests.awkward import write_tables
-from tests.support import assert_same_rows, frame, run_sql, write_lines
+from tests.support import arrow_table, assert_same_rows, frame, run_sql, write_lines
 
 # Per job: the table that arrives, its final result, and how to run it on an inbox and a folder.
 JOBS = {
@@ -165,3 +165,37 @@ def test_a_small_late_batch_reads_only_its_own_parts(spark, tmp_path, monkeypatc
     assert_same_rows(run(spark, *paths), run_sql(data_dir, sql))
     assert len(list(tmp_path.glob("out/visits/batch-0/part=*"))) > 10
     assert len({folder for folder in scanned if "/visits/batch-0" in folder}) == 1
+
+
+def test_a_track_stores_no_routes_until_its_positions_are_visited_again(spark, tmp_path):
+    def visit(number, user, step, hour):
+        start = datetime(2024, 3, 1, tzinfo=UTC) + timedelta(hours=hour)
+        return number, user, step / 1e6, 0.0, start, start + timedelta(minutes=10), start
+
+    track = [visit(step, "courier", step, step) for step in range(400)]
+    others = [visit(500, "ann", 7, 1), visit(501, "ann", 300, 2), visit(502, "courier", 8, 450)]
+    others += [visit(503, "courier", 900, -1), visit(504, "bo", 901, 1), track[9]]
+    batches = [track[::2], track[1::2], others, [visit(505, "bo", 900, 0), visit(506, "bo", 7, 3)]]
+    (tmp_path / "in").mkdir()
+    n_stored = []
+    for number, rows in enumerate(batches):
+        pq.write_table(arrow_table(VISITS, rows), tmp_path / "in" / f"{number}.parquet")
+        points = update_stay_points(spark, f"{tmp_path}/in", f"{tmp_path}/out", buckets=2)
+        so_far = write_tables(tmp_path, {"visits": sum(batches[: number + 1], [])})
+        assert_same_rows(points, run_sql(so_far, mobility_sql.STAY_POINTS))
+        written = tmp_path.glob(f"out/stay_points/batch-{number}/*/*.parquet")
+        n_stored.append(sum(pq.read_metadata(path).num_rows for path in written))
+    assert n_stored[:2] == [0, 0] and 0 < max(n_stored) < 4 * len(track)
+
+
+def test_the_number_of_buckets_is_stored_with_the_tables(spark, tmp_path):
+    paths = f"{tmp_path}/in", f"{tmp_path}/out"
+    for number, options in enumerate([{"buckets": 3}, {}]):
+        write_lines(tmp_path / "in" / f"{number}.nt", [f"<{i}> <p> <o> ." for i in range(50)])
+        assert ingest_triples(spark, *paths, **options).count() == 50
+    assert len({path.name for path in tmp_path.glob("out/triples/*/part=*")}) == 3
+    with pytest.raises(ValueError, match="3 buckets, not 16"):
+        ingest_triples(spark, *paths, buckets=16)
+    (tmp_path / "other" / "_checkpoint").mkdir(parents=True)
+    with pytest.raises(ValueError, match="unknown layout"):
+        TripleIngest(spark, f"{tmp_path}/other")
