@@ -20,9 +20,15 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._hadoop.getFileStatus(self._path(path)).isFile()
+
     def is_empty_folder(self, path: str) -> bool:
         return len(self._hadoop.listStatus(self._path(path))) == 0
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._hadoop.globStatus(self._path(pattern)))
+
     def glob(self, pattern: str) -> list[str]:
         """The matching paths. They cross from the JVM as one string, however many they are."""
         matches = self._hadoop.globStatus(self._path(pattern))

@@ -48,11 +48,6 @@ def is_side_file(file_name: Column) -> Column:
     return file_name.contains("SUCCESS") | F.substring(file_name, -4, 4).isin(checksum_endings)
 
 
-def is_side_name(file_name: str) -> bool:
-    """:func:`is_side_file` for a single name."""
-    return "SUCCESS" in file_name or file_name.lower().endswith(".crc")
-
-
 def subject_and_predicate(line: Column) -> list[Column]:
     """``subject`` and ``predicate`` if the line is well-formed, by plain string functions."""
     blank_subject = F.btrim(F.substring_index(line, "<", 1), F.lit(" \t"))

@@ -25,6 +25,8 @@ from poiscape.operators.clusters import clusters_by_size, document_entries
 from poiscape.operators.pois import POI_COLUMNS
 from poiscape.operators.skew import lookup
 from poiscape.sources.files import percent_decode, publish
+from poiscape.sources.listing import hidden_files
+from poiscape.sources.text_files import read_whole_files
 from poiscape.workspace import materialize
 
 PAGE_ENTRIES = 1_000
@@ -76,7 +78,8 @@ def read_entries(spark: SparkSession, path: str) -> DataFrame:
     documents = materialize(read_documents(spark, path).select("document", "clusters"))
     if n_unreadable := documents.where(F.col("clusters").isNull()).count():
         _LOG.warning("skipped %d unreadable cluster documents in %s", n_unreadable, path)
-    run_folder = F.regexp_extract(_relative_path(spark, path), f"(?s)(.*)/{_PAGES_FOLDER}", 1)
+    page = _relative_path(spark, path, percent_decode(F.col("_metadata.file_path")))
+    run_folder = F.regexp_extract(page, f"(?s)(.*)/{_PAGES_FOLDER}", 1)
     run = F.coalesce(F.nullif(run_folder, F.lit("")), "run_name")
     exported = _page_members(_read_pages(spark, path).withColumn("document", run), "document")
     columns = ["document", "cluster_pos", *POI_COLUMNS]
@@ -87,11 +90,20 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Parse a JSON file, or every file below a folder that is in no export.
 
     ``document`` is a file's path below the folder, or the name of the single file. The other
-    columns are those of :func:`parse_documents`.
+    columns are those of :func:`parse_documents`. A file's name may start with ``_`` or ``.``; only
+    ``_SUCCESS``, checksums and the contents of hidden subfolders are no documents.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~_is_in_export())
-    document = _relative_path(spark, path).alias("document")
-    return parse_documents(files.select(document, F.col("value").alias("body")))
+    reader = spark.read.schema("body string").options(wholetext=True, recursiveFileLookup=True)
+    visible = reader.format("text").load(path).where(~_is_in_export())
+    files = visible.select(percent_decode(F.col("_metadata.file_path")).alias("path"), "body")
+    if (hidden := hidden_files(spark, path, unless=_is_marker_or_checksum)) is not None:
+        files = files.union(read_whole_files(hidden))
+    document = _relative_path(spark, path, F.col("path")).alias("document")
+    return parse_documents(files.select(document, "body"))
+
+
+def _is_marker_or_checksum(name: Column) -> Column:
+    return (name == "_SUCCESS") | name.endswith(".crc")
 
 
 def _is_in_export() -> Column:
@@ -99,9 +111,8 @@ def _is_in_export() -> Column:
     return F.col("_metadata.file_path").contains(f"/{_PAGES_FOLDER}")
 
 
-def _relative_path(spark: SparkSession, path: str) -> Column:
+def _relative_path(spark: SparkSession, path: str, full_path: Column) -> Column:
     root = FileSystem(spark, path).absolute(path)
-    full_path = percent_decode(F.col("_metadata.file_path"))
     return F.when(full_path == root, F.substring_index(full_path, "/", -1)).otherwise(
         F.replace(full_path, F.lit(f"{root}/"))
     )

@@ -8,7 +8,6 @@ It is a bag: repeated lines give repeated rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from posixpath import basename
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from poiscape.functions.columns import once
 from poiscape.functions.ntriples import (
     datatype_and_lang,
     is_side_file,
-    is_side_name,
     line_kind,
     object_and_kind,
     object_term,
@@ -26,7 +24,8 @@ from poiscape.functions.ntriples import (
     triple_line,
 )
 from poiscape.sources.files import percent_decode, publish
-from poiscape.sources.text_files import hidden_paths, read_named_files
+from poiscape.sources.listing import hidden_files
+from poiscape.sources.text_files import read_named_files
 
 
 class MalformedLineError(ValueError):
@@ -78,9 +77,8 @@ def read_ntriples(
     Subfolders with such names hold unfinished or replaced output, and are left out.
     """
     lines = read_lines(spark.read, path)
-    hidden = [each for each in hidden_paths(spark, path) if not is_side_name(basename(each))]
-    if hidden:
-        lines = lines.union(read_named_files(spark, hidden))
+    if (hidden := hidden_files(spark, path, unless=is_side_file)) is not None:
+        lines = lines.union(read_named_files(hidden))
     return parse_dump(lines, strict=strict, keep=["file_name"] if with_file_name else [])
 
 

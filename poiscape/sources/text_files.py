@@ -17,12 +17,12 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.filesystem import FileSystem
-from poiscape.operators.skew import shuffle_partitions
-from poiscape.task_files import create_file, file_size, open_file
+from poiscape.operators.skew import shuffle_partitions, spread
+from poiscape.task_files import create_file, open_file
 from poiscape.workspace import scratch_path
 
 # An uncompressed file is read in ranges of this size, each by a task.
@@ -65,39 +65,28 @@ def _contents(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
             yield name.as_py(), content.as_buffer()
 
 
-def is_hidden(name: str) -> bool:
-    """Whether Spark's readers pass over a file or folder of this name."""
-    return name.startswith(".") or (name.startswith("_") and "=" not in name)
-
+def read_named_files(files: DataFrame) -> DataFrame:
+    """``file_name`` and ``line`` for every line of the files of a given ``path`` and ``size``."""
+    is_packed = F.regexp_extract("path", r"\.[^.]*\z", 0).isin(*_CODECS)
+    last = F.when(is_packed, 0).otherwise(F.col("size") - 1)
+    start = F.explode(F.sequence(F.lit(0), last, F.lit(RANGE_BYTES))).alias("start")
+    ranges = files.select("path", start).repartition(shuffle_partitions(files))
+    lines = ranges.mapInArrow(_lines, "file_name string, line binary")
+    return lines.withColumn("line", F.col("line").cast("string"))
 
-def hidden_paths(spark: SparkSession, path: str) -> list[str]:
-    """What Spark passes over at ``path`` or in the visible folders below it."""
-    files, hidden, depth = FileSystem(spark, path), [], 0
-    while level := files.glob(path + "/*" * depth):
-        for each in level:
-            *folders, name = each.split("/")[-depth - 1 :]
-            if is_hidden(name) and not any(map(is_hidden, folders[1:])):
-                hidden.append(each)
-        depth += 1
-    return hidden
 
+def read_whole_files(files: DataFrame) -> DataFrame:
+    """The ``body`` of each file of a given ``path``."""
 
-def read_named_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``file_name`` and ``line`` for every line of the given files. Folders give nothing."""
-    listed = spark.createDataFrame(pa.table({"path": paths}))
-    ranges = listed.mapInArrow(_ranges, "path string, start long")
-    lines = ranges.repartition(shuffle_partitions(ranges)).mapInArrow(
-        _lines, "file_name string, line binary"
-    )
-    return lines.withColumn("line", F.col("line").cast("string"))
+    def read(batches: Batches) -> Batches:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            codec = _CODECS.get(posixpath.splitext(path)[1])
+            with open_file(*posixpath.split(path)) as raw:
+                body = (pa.CompressedInputStream(raw, codec) if codec else raw).read()
+            yield pa.record_batch({"path": [path], "body": [body]})
 
-
-def _ranges(batches: Batches) -> Batches:
-    for batch in batches:
-        for path in batch["path"].to_pylist():
-            if size := file_size(path):
-                starts = [0] if path.endswith(tuple(_CODECS)) else range(0, size, RANGE_BYTES)
-                yield pa.record_batch({"path": [path] * len(starts), "start": starts})
+    bodies = spread(files).mapInArrow(read, "path string, body binary")
+    return bodies.withColumn("body", F.col("body").cast("string"))
 
 
 def _lines(batches: Batches) -> Batches:
@@ -143,10 +132,10 @@ def archived_name(file_name: Column) -> Column:
     return F.url_decode(F.btrim(file_name, F.lit(_GUARD)))
 
 
-def unpack_documents(documents: DataFrame) -> str:
+def unpack_documents(documents: DataFrame, prefix: Column | str = "") -> str:
     """Write each ``body`` as a file named for its ``doc_id``, and return their new folder."""
     folder = scratch_path(documents.sparkSession, "documents")
-    name = F.concat(F.col("doc_id").cast("string"), F.lit(".json"))
+    name = F.concat(F.lit(prefix), F.col("doc_id").cast("string"), F.lit(".json"))
     write_named_files(documents.select(name.alias("name"), F.col("body").alias("line")), folder)
     return folder
 

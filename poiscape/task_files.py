@@ -40,7 +40,22 @@ def open_file(folder: str, name: str) -> pa.NativeFile:
     return files.open_input_file(f"{folder}/{name}")
 
 
+def can_reach(path: str) -> bool:
+    """Whether PyArrow can open an existing path."""
+    try:
+        files, path = _locate(path)
+        return files.get_file_info(path).type != fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def file_size(path: str) -> int | None:
     """The length of a file, or None for a folder."""
     files, path = _locate(path)
     return files.get_file_info(path).size
+
+
+def list_folder(folder: str) -> list[tuple[str, int | None]]:
+    """The name and :func:`file_size` of everything directly inside a folder."""
+    files, folder = _locate(folder)
+    return [(each.base_name, each.size) for each in files.get_file_info(fs.FileSelector(folder))]

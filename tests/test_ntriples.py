@@ -6,12 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from poiscape.filesystem import FileSystem
 from poiscape.functions.ntriples import TRIPLE_FIELDS
 from poiscape.operators.facts import UnusableFactError
 from poiscape.operators.triples import profile_predicates
 from poiscape.plans import rdf
 from poiscape.plans.rdf_sql import EXACT_GRAPH_PROFILE
-from poiscape.sources import text_files
+from poiscape.sources import listing, text_files
 from poiscape.sources.ntriples import MalformedLineError, parse_lines, read_ntriples, write_ntriples
 from poiscape.vocabulary import DEFAULT_VOCABULARY as WORDS
 from tests.awkward import BROKEN_LINES, write_tables
@@ -79,6 +80,28 @@ def test_data_files_that_spark_hides_are_read_too(spark, tmp_path, monkeypatch,
     assert read_ntriples(spark, str(tmp_path / "_extra.nt")).count() == 12
 
 
+def test_a_large_tree_is_walked_by_tasks_in_waves(spark, tmp_path, monkeypatch):
+    for i in range(60):
+        for name in ("a.nt", "_b.nt", ".old/_c.nt"):
+            write_lines(tmp_path / f"{i % 3}/{i % 12}/{i}" / name, [f"<{i}> <p> <{name}> ."])
+    glob, seen = FileSystem.glob, []
+    monkeypatch.setattr(FileSystem, "glob", lambda *call: seen.extend(glob(*call)) or glob(*call))
+    monkeypatch.setattr(listing, "FOLDERS_PER_WALK", 2)
+    graph = read_ntriples(spark, str(tmp_path)).select("subject", "object")
+    assert_same_rows(graph, [(str(i), name) for i in range(60) for name in ("a.nt", "_b.nt")])
+    assert seen == [f"file:{tmp_path}"]
+
+
+def test_a_hidden_file_that_tasks_cannot_open_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "can_reach", lambda path: False)
+    for name in ("a.nt", "_SUCCESS", "_temporary/_b.nt"):
+        write_lines(tmp_path / name, ["<s> <p> <o> ."])
+    assert read_ntriples(spark, str(tmp_path)).count() == 1
+    write_lines(tmp_path / "deep" / "_c.nt", ["<s> <p> <o> ."])
+    with pytest.raises(OSError, match="_c.nt"):
+        read_ntriples(spark, str(tmp_path))
+
+
 def test_thousands_of_archived_files_keep_their_names_and_lines(spark, tmp_path):
     lines = [(i, f"{i % 2_000}.nt", f"<{i}> <p> <o> .") for i in range(5_000)]
     graph = rdf.read_ntriples_dir(spark, write_tables(tmp_path, {"poi_lines": lines}))
