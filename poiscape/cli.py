@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from poiscape.functions.columns import number_array
 from poiscape.functions.geo import Box
-from poiscape.jobs import chains, clustering, graphs, mobility
-from poiscape.operators.encoders import Training
+from poiscape.jobs import chains, clustering, features, graphs, mobility, places
+from poiscape.operators.label_vectors import Training
 from poiscape.operators.triples import requested_ids
 from poiscape.session import build_session
 from poiscape.sources.csv_files import write_csv
@@ -34,8 +34,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--reviews": {"dest": "reviews_path", "help": "N-Triples file or folder of reviews"},
     "--visits": {"dest": "visits_path", "help": "N-Triples file or folder of visits"},
     "--map": {"dest": "map_path", "help": "N-Triples file or folder of map nodes"},
-    "--feed": {"dest": "feed_path", "help": "folder that Parquet files of visits arrive in"},
+    "--feed": {"dest": "feed_path", "help": "folder of Parquet files of visits"},
     "--targets": {"dest": "targets_path", "help": "Parquet table of candidate sites"},
+    "--venues": {"dest": "venues_path", "help": "Parquet table of venues"},
+    "--assignments": {"dest": "assignments_path", "help": "Parquet table of clustered venues"},
     "--clusters": {"dest": "clusters_path", "help": "JSON file or folder of documents or exports"},
     "--data": {"dest": "data_dir", "help": "folder of Parquet tables"},
     "--output": {"dest": "output_path", "help": "folder to write to"},
@@ -64,10 +66,18 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--pic": _EFFORT,
     "--mds": _EFFORT,
     "--mds-dimensions": {"type": int},
-    "--mds-add-constant": {**_FLAG, "help": "make the distances Euclidean before scaling them"},
-    "--word2vec-training": {"type": int, "nargs": 2, "metavar": ("PASSES", "PARTITIONS")},
+    "--mds-add-constant": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "make the distances Euclidean before scaling them, which is the default",
+    },
+    "--word2vec-training": {"type": int, "nargs": 2, "metavar": ("PASSES", "STEPS")},
     "--single-documents": {**_FLAG, "help": "write one JSON document per algorithm"},
     "--cluster-pos": {"type": int, "help": "which cluster of each document, counted from 0"},
+    "--run": {"help": "the name of the clustering to compare with"},
+    "--min-pois": {"type": int, "help": "how many venues within the radius make a place dense"},
+    "--predicate": {"help": "the IRI that links a POI to its node"},
+    "--penalty": {"type": float, "help": "how strongly the model's weights are drawn to zero"},
+    "--buckets": {"type": int, "help": "parts per stored table; fixed by the first run"},
     "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; else stop when done"},
     "--report": {"help": "folder to write the whole result to, instead of printing its start"},
@@ -84,8 +94,8 @@ def _compare_clusterings(spark: SparkSession, **options: Any) -> None:
     for name in {"mds_dimensions", "mds_add_constant"} & options.keys():
         settings[name] = options.pop(name)
     if "word2vec_training" in options:
-        passes, partitions = options.pop("word2vec_training")
-        settings["training"] = Training(passes=passes, partitions=partitions)
+        passes, steps = options.pop("word2vec_training")
+        settings["training"] = Training(passes=passes, steps=steps)
     options.setdefault("reviews_path", None)
     members = clustering.compare_clusterings(
         spark, settings=clustering.ClusteringSettings(**settings), **options
@@ -134,6 +144,36 @@ _COMMANDS = {
         required="--pois --output",
         optional=f"--reviews {_ALGORITHMS} {_ENCODERS} --single-documents {_RDF}",
     ),
+    "export-features": _Command(
+        features.export_poi_features,
+        "store the multi-hot, learned and scaled vectors of POIs as tables",
+        required="--pois --output",
+        optional=f"--reviews --mds-dimensions {_RDF}",
+    ),
+    "align-clusters": _Command(
+        clustering.align_clusters,
+        "match stored clusters to the most alike ones of a catalogue-wide clustering",
+        required="--clusters --venues --assignments --run",
+        optional=_REPORT,
+    ),
+    "find-dense-areas": _Command(
+        places.find_dense_areas,
+        "cluster venues by position into areas of any shape, and export those",
+        required="--venues --output",
+        optional=f"--radius --min-pois {_REPORT}",
+    ),
+    "link-to-map": _Command(
+        places.link_pois_to_map,
+        "link POIs to the map nodes of the same places, and publish the links",
+        required="--pois --map --output",
+        optional=f"--radius --predicate {_RDF}",
+    ),
+    "predict-footfall": _Command(
+        places.predict_site_footfall,
+        "learn and validate how the surroundings of sites predict their visits",
+        required="--map --targets --feed --output",
+        optional=f"--radius --min-minutes --penalty {_RDF} {_REPORT}",
+    ),
     "detect-stay-points": _Command(
         mobility.detect_stay_points,
         "find the spots where people linger repeatedly",
@@ -198,25 +238,25 @@ _COMMANDS = {
         ingest_triples,
         "load arriving POI files into a table without repeats",
         required="--pois --output",
-        optional=_STREAM,
+        optional=f"--buckets {_STREAM}",
     ),
     "stream-visits": _Command(
         assemble_visits,
         "assemble visits from arriving triples",
         required="--visits --output",
-        optional=f"--vocabulary {_STREAM}",
+        optional=f"--vocabulary --buckets {_STREAM}",
     ),
     "stream-reviews": _Command(
         upsert_reviews,
         "merge arriving reviews into a POI table",
         required="--pois --reviews --output",
-        optional=f"--vocabulary {_STREAM}",
+        optional=f"--vocabulary --buckets {_STREAM}",
     ),
     "stream-stay-points": _Command(
         update_stay_points,
         "keep stay points up to date as visits arrive",
         required="--feed --output",
-        optional=f"{_LIMITS} {_STREAM}",
+        optional=f"{_LIMITS} --buckets {_STREAM}",
     ),
     "stream-footfall": _Command(
         count_footfall,

@@ -1,4 +1,4 @@
-"""Jobs that cluster POIs by their categories, and convert the results."""
+"""Jobs that cluster POIs by their categories, and convert and align the results."""
 
 from __future__ import annotations
 
@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from poiscape.jobs.graphs import read_pois
 from poiscape.operators import metrics
-from poiscape.operators.clusters import clusters_by_size
-from poiscape.operators.encoders import LabelVectors, Training, multi_hot
+from poiscape.operators.clusters import attach_clusters, clusters_by_size, match_clusters
+from poiscape.operators.encoders import multi_hot
 from poiscape.operators.kmeans import CLUSTERS, MAX_ITERATIONS, kmeans
+from poiscape.operators.label_vectors import LabelVectors, Training
 from poiscape.operators.mds import DIMENSIONS, encode_mds
+from poiscape.operators.pois import clean_venues
 from poiscape.operators.power_iteration import category_scores, cluster_scores
 from poiscape.operators.similarity import category_sets
 from poiscape.operators.triples import clusters_to_triples
 from poiscape.sources.cluster_json import read_entries, write_documents, write_export
 from poiscape.sources.csv_files import read_documents_csv, write_documents_csv, write_scores_csv
 from poiscape.sources.ntriples import write_ntriples
+from poiscape.sources.tables import VENUE_CLUSTERS, VENUES
 from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from poiscape.workspace import as_table, materialize, side_by_side
 
@@ -47,7 +50,7 @@ class ClusteringSettings:
     pic: Effort = Effort()
     mds: Effort = Effort()
     mds_dimensions: int = DIMENSIONS
-    mds_add_constant: bool = False
+    mds_add_constant: bool = True
     training: Training = Training()
 
 
@@ -66,7 +69,7 @@ def cluster_four_ways(
     algorithms: dict[str, Callable[[], DataFrame]] = {
         MULTI_HOT: lambda: by_kmeans(multi_hot(sets), settings.multi_hot),
         WORD2VEC: lambda: by_kmeans(
-            LabelVectors(pois, settings.training).encode(sets), settings.word2vec
+            LabelVectors(sets, settings.training).encode(sets), settings.word2vec
         ),
         PIC: lambda: cluster_scores(
             category_scores(sets, settings.pic.iterations), settings.pic.clusters
@@ -139,3 +142,18 @@ def cluster_json_to_csv(
     chosen = read_entries(spark, clusters_path).where(F.col("cluster_pos") == cluster_pos)
     write_documents_csv(chosen, output_path)
     return read_documents_csv(spark, output_path)
+
+
+def align_clusters(
+    spark: SparkSession, clusters_path: str, venues_path: str, assignments_path: str, *, run: str
+) -> DataFrame:
+    """Match each stored cluster to the most alike one of a catalogue-wide ``run``.
+
+    Clusterings of single districts number their clusters as they please, and this makes them
+    comparable. Returns ``document``, ``cluster_pos`` and ``n_entries``, with the run's
+    ``cluster_id`` and the ``similarity``. Unreadable documents and empty clusters are skipped.
+    """
+    venues = clean_venues(spark.read.schema(VENUES).parquet(venues_path))
+    assignments = spark.read.schema(VENUE_CLUSTERS).parquet(assignments_path)
+    members = attach_clusters(assignments.where(F.col("run_name") == run), venues)
+    return match_clusters(read_entries(spark, clusters_path), ["document", "cluster_pos"], members)

@@ -6,18 +6,20 @@ Silhouettes (Rousseeuw 1987) use Jaccard distance, and are exact without pairing
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import collect_union, jaccard_of_sizes, labels_and_total
 from poiscape.operators.overlaps import OverlapSums
 from poiscape.operators.similarity import categorized, spread_to_pois
-from poiscape.operators.skew import lookup, numbered, top_k
+from poiscape.operators.skew import lookup, numbered, tiled_join, top_k
 from poiscape.workspace import as_table, materialize
 
 CLUSTER = ("run_name", "cluster_id")
 
-# Squared or mean distances that differ by no more than this are a tie.
+# Squared distances, mean distances or cosines that differ by no more than this are a tie.
 _TIE = 1e-9
 
 
@@ -123,6 +125,32 @@ def _centres(members: DataFrame) -> DataFrame:
     )
 
 
+def match_clusters(entries: DataFrame, key: Sequence[str], members: DataFrame) -> DataFrame:
+    """For each cluster of ``entries``, the ``cluster_id`` of one run whose labels are most alike.
+
+    A cluster's profile counts the POIs that carry each label, and ``similarity`` is the cosine of
+    two profiles. Ties go to the least id, and both are null if no label is shared. ``key`` names a
+    cluster of the entries, and ``n_entries`` is its size. Profiles meet only through their labels.
+    """
+    labelled = entries.select(*key, labels_and_total(F.col("categories")).alias("label"))
+    counts = as_table(labelled.groupBy(*key, "label").count())
+    carried = members.select("cluster_id", F.explode("categories").alias("label"))
+    own = _unit_profiles(counts.where(F.col("label").isNotNull()), key, "share")
+    others = _unit_profiles(carried.groupBy("cluster_id", "label").count(), ["cluster_id"], "other")
+
+    cosines = tiled_join(own, others, ["label"]).groupBy(*key, "cluster_id")
+    cosines = cosines.agg(F.sum(F.col("share") * F.col("other")).alias("similarity"))
+    gap = F.max("similarity").over(Window.partitionBy(*key)) - F.col("similarity")
+    best = top_k(cosines.withColumn("gap", gap).where(F.col("gap") <= _TIE), key, ["cluster_id"], 1)
+    sizes = counts.where(F.col("label").isNull()).select(*key, F.col("count").alias("n_entries"))
+    return sizes.join(best.select(cosines.columns), list(key), "left")
+
+
+def _unit_profiles(counts: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    length = F.sqrt(F.sum(F.pow("count", 2)).over(Window.partitionBy(*key)))
+    return as_table(counts.select(*key, "label", (F.col("count") / length).alias(name)))
+
+
 def silhouettes(members: DataFrame) -> DataFrame:
     """For each categorized member of one run, its ``nearest_cluster_id`` and its ``silhouette``.
 

@@ -1,41 +1,15 @@
-"""Turn category sets into the ``features`` vectors that k-means works on."""
+"""Turn category sets into 0/1 ``features`` vectors for k-means."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from poiscape.operators.similarity import categorized
 from poiscape.operators.skew import numbered
 
-WORD_VECTOR_SIZE = 100
 SEED = 1
-# Word2Vec broadcasts its model, with one vector per label. This bounds the numbers in it.
-MAX_MODEL_NUMBERS = 10**8
-# Word2Vec counts words in 32 bits, so a label with more carriers than this is split into aliases.
-MAX_WORD_COUNT = 10**9
-
-
-@dataclass(frozen=True)
-class Training:
-    """How Word2Vec is trained. Nothing here changes with the input or the cluster.
-
-    The models of the ``partitions`` are averaged after each of the ``passes``. For a catalogue of
-    many millions, raise the first to the number of cores and lower the second.
-    """
-
-    size: int = WORD_VECTOR_SIZE
-    passes: int = 3
-    step_size: float = 0.025
-    partitions: int = 4
-    seed: int = SEED
 
 
 def multi_hot(sets: DataFrame) -> DataFrame:
@@ -65,55 +39,7 @@ def multi_hot(sets: DataFrame) -> DataFrame:
     return encoded.withColumn("features", features)
 
 
-class LabelVectors:
-    """Word2Vec vectors for labels, learned with each POI's category set as one sentence."""
-
-    def __init__(self, pois: DataFrame, training: Training = Training()) -> None:
-        pois = categorized(pois)
-        labelled = pois.select(F.explode("categories").alias("label"))
-        self._counts = labelled.groupBy("label").agg(F.count("*").alias("n_venues"))
-        too_common = F.collect_list(F.when(F.col("n_venues") > MAX_WORD_COUNT, F.col("label")))
-        summary = self._counts.agg(F.max("n_venues"), F.count("label"), too_common)
-        most_carriers, n_labels, self._common_labels = summary.first()
-        if n_labels * training.size > MAX_MODEL_NUMBERS:
-            raise ValueError(f"{n_labels} labels with {training.size} numbers each are too many")
-        self._n_aliases = math.ceil((most_carriers or 1) / MAX_WORD_COUNT)
-        self._model = self._fit(pois, training) if n_labels else None
-
-    def _fit(self, pois: DataFrame, training: Training) -> Word2VecModel:
-        sentence = self._words(F.pmod(F.xxhash64("poi_id"), self._n_aliases))
-        return Word2Vec(
-            inputCol="words",
-            outputCol="features",
-            vectorSize=training.size,
-            minCount=1,
-            maxIter=training.passes,
-            stepSize=training.step_size,
-            numPartitions=training.partitions,
-            seed=training.seed,
-        ).fit(pois.select(sentence.alias("words")))
-
-    def _words(self, alias: Column) -> Column:
-        """A row's labels, with those that are too common under the given one of their aliases."""
-
-        def word(label: Column) -> Column:
-            numbered_label = F.concat_ws("\0", label, alias.cast("string"))
-            return F.when(label.isin(self._common_labels), numbered_label).otherwise(label)
-
-        return F.transform("categories", word)
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``: the mean of the vectors of each row's ``categories``.
-
-        A label with aliases has the mean of their vectors.
-        """
-        if self._model is None:
-            return rows.limit(0).withColumn("features", array_to_vector(F.array(F.lit(0.0))))
-        aliases = F.sequence(F.lit(0), F.lit(self._n_aliases - 1))
-        words = F.flatten(F.transform(aliases, lambda alias: self._words(alias)))
-        return self._model.transform(rows.withColumn("words", words)).drop("words")
-
-    def table(self) -> DataFrame:
-        """Each ``label`` with the number ``n_venues`` that carry it, and its ``vector``."""
-        encoded = self.encode(self._counts.withColumn("categories", F.array("label")))
-        return encoded.select("label", "n_venues", vector_to_array("features").alias("vector"))
+def dimension_labels(encoded: DataFrame) -> DataFrame:
+    """The ``label`` of each ``dimension`` of the result of :func:`multi_hot`."""
+    named = F.inline(F.arrays_zip("indices", "categories")).alias("dimension", "label")
+    return encoded.select(named).distinct()

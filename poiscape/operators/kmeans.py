@@ -7,15 +7,22 @@ from functools import partial, reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import labels_and_total
-from poiscape.operators.encoders import MAX_MODEL_NUMBERS, SEED, multi_hot
-from poiscape.workspace import materialize, side_by_side
+from poiscape.functions.columns import digest
+from poiscape.operators.encoders import SEED, multi_hot
+from poiscape.operators.skew import BucketedRows, lookup, top_k
+from poiscape.workspace import as_table, discard, materialize, side_by_side
 
 CLUSTERS = 10
 MAX_ITERATIONS = 5
+# Dense centres are broadcast up to this many numbers in all. Beyond, they are a sparse table.
+BROADCAST_NUMBERS = 10**7
+
+# Every point has a zero in this dimension, through which it meets every centre.
+_EVERY_POINT = -1
 
 
 def as_points(rows: DataFrame, column: str, dimensions: int) -> DataFrame:
@@ -37,14 +44,56 @@ def _fit(points: DataFrame, k: int, max_iterations: int, seed: int) -> DataFrame
     k = len(examples)
     if k < 2:
         return points.withColumn("cluster_id", F.lit(0))
-    if k * examples[0].features.size > MAX_MODEL_NUMBERS:
-        raise ValueError(f"{k} centres of {examples[0].features.size} numbers are too many")
+    if k * examples[0].features.size > BROADCAST_NUMBERS:
+        return _fit_with_tables(points, k, max_iterations, seed)
     estimator = KMeans(
         k=k, maxIter=max_iterations, seed=seed, tol=0.0, weightCol="n", predictionCol="cluster_id"
     )
     return estimator.fit(points).transform(points)
 
 
+def _fit_with_tables(points: DataFrame, k: int, max_iterations: int, seed: int) -> DataFrame:
+    """Lloyd's iterations as joins on non-zero coordinates, from ``k`` points drawn by weight."""
+    vector = F.unwrap_udt("features")
+    named = points.withColumn("point", digest(vector))
+    weight, total = F.sum("n").alias("n"), F.sum(F.col("n") * F.col("value")).alias("total")
+    distinct = as_table(named.groupBy("point").agg(weight, F.first(vector).alias("v")))
+
+    def coordinate(value: Column, place: Column) -> Column:
+        dimension = F.coalesce(F.col("v.indices")[place], place)
+        return F.struct(dimension.alias("dimension"), value.alias("value"))
+
+    zero = F.struct(F.lit(_EVERY_POINT).alias("dimension"), F.lit(0.0).alias("value"))
+    coordinates = F.inline(F.array_append(F.transform("v.values", coordinate), zero))
+    entries = distinct.select("point", "n", coordinates)
+    by_point = BucketedRows(entries, "point")
+    by_dimension = BucketedRows(entries, "dimension", salt_by=F.col("point"))
+
+    uniform = (F.pmod(F.xxhash64("point", F.lit(seed)), 2**53) + 1) / 2**53
+    drawn = top_k(distinct, [], [-F.log(uniform) / F.col("n"), "point"], k)
+    clusters = as_table(drawn.select("point", (F.col("rank") - 1).alias("cluster_id")))
+    # The squared distance to a centre, less the point's own squared length.
+    distance = (F.max("sq_length") - 2 * F.sum(F.col("value") * F.col("mean"))).alias("distance")
+    for _ in range(max_iterations + 1):
+        members = by_point.join(clusters)
+        sums = as_table(members.groupBy("cluster_id", "dimension").agg(weight, total))
+        met = by_dimension.join(_centres(sums)).groupBy("point", "cluster_id").agg(distance)
+        nearest = top_k(met, ["point"], ["distance", "cluster_id"], 1)
+        earlier, clusters = clusters, as_table(nearest.select("point", "cluster_id"))
+        discard(sums, earlier)
+    return named.join(clusters, "point").drop("point")
+
+
+def _centres(sums: DataFrame) -> DataFrame:
+    size, total = F.max("n"), F.col("total")
+    lengths = sums.groupBy("cluster_id").agg(
+        size.alias("size"), (F.sum(total * total) / size / size).alias("sq_length")
+    )
+    mean = (total / F.col("size")).alias("mean")
+    centres = lookup(sums, lengths, ["cluster_id"])
+    return centres.select("cluster_id", "dimension", mean, "sq_length")
+
+
 def choose_k(
     sets: DataFrame, ks: Sequence[int], max_iterations: int = MAX_ITERATIONS, seed: int = SEED
 ) -> DataFrame:

@@ -6,7 +6,8 @@ further options on to :func:`scale`.
 If all but a few pairs have the same greatest distance, the matrix that scaling decomposes is a
 sparse one, centred. Its extreme eigenvectors are found by LOBPCG (Knyazev 2001), which only needs
 that matrix times a block of vectors. A vector has one number per point and stays in a DataFrame;
-only inner products between vectors are collected.
+only inner products between vectors are collected. The matrix is stored in buckets of the key that
+vectors are joined on, so an iteration shuffles vectors alone.
 
 The search runs in the ``best`` vectors so far, the ``steps`` that led to them, and their residuals,
 which are the ``fresh`` vectors. The matrix times a vector is its *image*, and is kept beside it.
@@ -15,6 +16,7 @@ which are the ``fresh`` vectors. The matrix times a vector is its *image*, and i
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard_of_sizes
-from poiscape.functions.columns import once
+from poiscape.functions.vectors import as_lists, as_matrix
 from poiscape.operators.encoders import SEED
 from poiscape.operators.graphs import both_ways
 from poiscape.operators.overlaps import OverlapSums
-from poiscape.workspace import as_table, materialize
+from poiscape.operators.set_blocks import in_blocks, solve_in_blocks
+from poiscape.operators.skew import BucketedRows
+from poiscape.workspace import discard, materialize, side_by_side
 
 DIMENSIONS = 2
 # An axis has converged when its residual is this small beside the greatest eigenvalue.
@@ -40,8 +44,10 @@ _SPARE_VECTORS = 6
 # Relative to the greatest, smaller lengths and eigenvalues than this are rounding noise.
 _NOISE = 1e-7
 
-# Given rows of a key and named vectors, the same with each vector multiplied by a matrix.
+# Given rows of a key and named vectors: the key, then each vector times each matrix in turn.
 Product = Callable[[DataFrame, Sequence[str]], DataFrame]
+# Given the points, a number of their last terms and the constant: better directions in their place.
+Preconditioner = Callable[[DataFrame, int, float], DataFrame]
 
 
 def encode_mds(
@@ -52,17 +58,22 @@ def encode_mds(
     A set weighs as much as its ``n`` POIs. Sets without a common label are at distance 1, so the
     matrix products are sums over overlapping sets, which need no list of pairs.
     """
-    sums = OverlapSums(sets)
 
-    def product(power: int) -> Product:
-        return lambda vectors, names: sums.of(
-            vectors,
-            lambda *sizes: 1 - (1 - jaccard_of_sizes(*sizes)) ** power,
-            **{name: F.col(name) for name in names},
-        )
+    def nearness(power: int, *sizes: Column) -> Column:
+        distance = 1 - jaccard_of_sizes(*sizes)
+        return 1 - (distance if power == 1 else distance**power)
 
-    plain = product(1) if add_constant else None
-    placed = scale(sets, "set_id", product(2), plain, dimensions, **options)
+    sums, points = side_by_side(
+        sets.sparkSession,
+        lambda: OverlapSums(sets),
+        lambda: in_blocks(sets) if add_constant else sets.select("set_id", "n"),
+    )
+    kernels = {f"power{power}": partial(nearness, power) for power in _powers(add_constant)}
+
+    def multiply(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
+        return sums.of_each(vectors, kernels, **{name: F.col(name) for name in names})
+
+    placed = scale(points, "set_id", multiply, dimensions, add_constant, solve_in_blocks, **options)
     return sets.join(placed.drop("n"), "set_id")
 
 
@@ -77,25 +88,30 @@ def mds_from_pairs(
     """Place both ends, as ``poi_id``, of distinct rows of ``src``, ``dst`` and ``distance``."""
     links = both_ways(pairs.select("src", "dst", "distance"))
     loops = links.select("src").distinct().select("src", "src", F.lit(0.0))
-    links = as_table(links.union(loops))
+    links = materialize(links.union(loops))
     points = links.where(F.col("src") == F.col("dst")).select(
         F.col("src").alias("poi_id"), F.lit(1).cast("long").alias("n")
     )
+    nearness = {
+        f"power{power}": missing_distance**power - F.col("distance") ** power
+        for power in _powers(add_constant)
+    }
+    matrix = BucketedRows(links.withColumns(nearness).drop("distance"), "dst", salt_by=F.col("src"))
 
-    def product(power: int) -> Product:
-        nearness = missing_distance**power - F.col("distance") ** power
+    def multiply(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
+        sent = matrix.join(vectors.withColumnRenamed("poi_id", "dst"))
+        sums = [
+            F.sum(F.col(power) * F.col(name)).alias(power + name)
+            for power in nearness
+            for name in names
+        ]
+        return sent.groupBy(F.col("src").alias("poi_id")).agg(*sums)
 
-        def multiply(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
-            # A generated key is shuffled afresh, so adaptive execution can split a hub.
-            senders = vectors.select(once(F.col("poi_id").alias("dst")), *names)
-            sent = links.withColumn("nearness", nearness).join(senders, "dst")
-            sums = (F.sum(F.col("nearness") * F.col(name)).alias(name) for name in names)
-            return sent.groupBy(F.col("src").alias("poi_id")).agg(*sums)
+    return scale(points, "poi_id", multiply, dimensions, add_constant, **options)
 
-        return multiply
 
-    plain = product(1) if add_constant else None
-    return scale(points, "poi_id", product(2), plain, dimensions, **options)
+def _powers(add_constant: bool) -> tuple[int, ...]:
+    return (2, 1) if add_constant else (2,)
 
 
 def plane() -> list[Column]:
@@ -120,9 +136,10 @@ class _Estimate(NamedTuple):
 def scale(
     points: DataFrame,
     key: str,
-    squared: Product,
-    plain: Product | None = None,
+    multiply: Product,
     dimensions: int = DIMENSIONS,
+    add_constant: bool = False,
+    precondition: Preconditioner | None = None,
     *,
     tolerance: float = TOLERANCE,
     max_iterations: int = MAX_ITERATIONS,
@@ -130,51 +147,55 @@ def scale(
 ) -> DataFrame:
     """``key``, ``n``, ``coordinates``, ``features`` and ``added_constant`` for points of weight n.
 
-    With m the greatest distance, ``squared`` multiplies by the matrix of m^2 - distance^2. If
-    ``plain`` multiplies by that of m - distance, all distances are first lengthened by the least
-    constant that makes them Euclidean (Cailliez 1983), which is found in the same iterations.
+    With m the greatest distance, ``multiply`` applies the matrix of m^2 - distance^2. With
+    ``add_constant`` it also applies that of m - distance, and all distances are first lengthened by
+    the least constant that makes them Euclidean (Cailliez 1983). That is found in the same
+    iterations, from the least eigenvalue, whose slow convergence ``precondition`` can speed up.
     """
-    products = [squared] if plain is None else [squared, plain]
-    width = dimensions + _SPARE_VECTORS * len(products)
+    n_products = len(_powers(add_constant))
+    width = dimensions + _SPARE_VECTORS * n_products
     names = [f"fresh{index}" for index in range(width)]
     noise = [F.xxhash64(key, F.lit(seed), F.lit(name)) / 2.0**63 for name in names]
-    means = points.agg(*(F.sum(F.col("n") * each) / F.sum("n") for each in noise)).first()
-    start = F.array(F.lit(1.0), *(each - (mean or 0.0) for each, mean in zip(noise, means)))
-    state = points.select(key, "n", start.alias("terms"))
+    state = _centred(points.withColumn("terms", F.array(F.lit(1.0), *noise)), width)
+    fresh = [term.alias(name) for name, term in zip(names, _weighted_last(width))]
 
+    superseded: list[DataFrame] = []
     for _ in range(max_iterations):
-        state = materialize(_with_images(state, key, names, products))
-        estimate = _estimate(_inner_products(state), width, len(products), dimensions)
+        images = multiply(state.select(key, *fresh), names)
+        images = images.select(key, F.array(*images.columns[1:]).alias("images"))
+        imaged = state.join(images, key).withColumn("terms", F.concat("terms", "images"))
+        state = materialize(imaged.drop("images"))
+        discard(*superseded)
+        superseded = [state]
+
+        estimate = _estimate(_inner_products(state), width, n_products, dimensions)
         if estimate.error <= tolerance:
             placed = state.select(key, "n", _times(estimate.coordinates).alias("coordinates"))
             features, constant = array_to_vector("coordinates"), F.lit(estimate.constant)
             return placed.withColumns({"features": features, "added_constant": constant})
         state = state.withColumn("terms", _times(np.hstack([estimate.kept, estimate.fresh])))
+        if add_constant and precondition:
+            superseded.append(materialize(precondition(state, _SPARE_VECTORS, estimate.constant)))
+            state = _centred(superseded[-1], _SPARE_VECTORS)
     raise NotConvergedError(f"scaling did not converge in {max_iterations} iterations")
 
 
-def _with_images(
-    state: DataFrame, key: str, names: Sequence[str], products: Sequence[Product]
-) -> DataFrame:
-    """``terms`` ends with the fresh vectors. Append their images under each product."""
-    from_end = enumerate(names, start=-len(names))
-    weighted = [(F.col("n") * F.element_at("terms", i)).alias(name) for i, name in from_end]
-    fresh = state.select(key, *weighted)
-    for product in products:
-        images = product(fresh, names).select(key, F.array(*names).alias("images"))
-        state = state.join(images, key).select(key, "n", F.concat("terms", "images").alias("terms"))
-    return state
+def _weighted_last(width: int) -> list[Column]:
+    return [F.col("n") * F.element_at("terms", place) for place in range(-width, 0)]
 
 
-def _as_matrix(terms: pa.Array) -> np.ndarray:
-    return terms.flatten().to_numpy().reshape(len(terms), -1)
+def _centred(state: DataFrame, width: int) -> DataFrame:
+    """Take their weighted means off the last ``width`` vectors."""
+    means = state.agg(*(F.sum(term) / F.sum("n") for term in _weighted_last(width))).first()
+    others = F.array_repeat(F.lit(0.0), F.size("terms") - width)
+    shifts = F.concat(others, F.lit([mean or 0.0 for mean in means]))
+    return state.withColumn("terms", F.zip_with("terms", shifts, lambda term, shift: term - shift))
 
 
 def _times(matrix: np.ndarray) -> Column:
     @F.arrow_udf("array<double>")
     def multiply(terms: pa.Array) -> pa.Array:
-        offsets = matrix.shape[1] * np.arange(len(terms) + 1)
-        return pa.ListArray.from_arrays(offsets, (_as_matrix(terms) @ matrix).ravel())
+        return as_lists(as_matrix(terms) @ matrix)
 
     return multiply("terms")
 
@@ -183,7 +204,7 @@ def _inner_products(state: DataFrame) -> np.ndarray:
     """The weighted products of every two terms, summed over the points."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = ((_as_matrix(batch["terms"]), batch["n"].to_numpy()) for batch in batches)
+        blocks = ((as_matrix(batch["terms"]), batch["n"].to_numpy()) for batch in batches)
         total = sum((terms.T * weights) @ terms for terms, weights in blocks)
         if np.ndim(total):
             yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})

@@ -143,6 +143,15 @@ class PointTree:
 
         Of equally near points, the one that is least in ``columns`` wins.
         """
+        return (
+            self.contenders(sites)
+            .groupBy(*sites.columns)
+            .agg(F.min(F.struct("distance_m", *columns)).alias("nearest"))
+            .select(*sites.columns, "nearest.*")
+        )
+
+    def contenders(self, sites: DataFrame) -> DataFrame:
+        """Each site with a few points in the radius, among them all within 1 mm of the nearest."""
         frontier = self._roots(sites)
         best = F.least(
             F.min("most_m").over(Window.partitionBy(*sites.columns)), F.lit(chord_m(self._radius_m))
@@ -150,12 +159,7 @@ class PointTree:
         for level in self._levels:
             frontier = self._descend(frontier, level, F.lit(True)).withColumn("best_m", best)
             frontier = frontier.where(F.col("least_m") <= F.col("best_m")).drop("best_m")
-        return (
-            self._points_in_reach(frontier)
-            .groupBy(*sites.columns)
-            .agg(F.min(F.struct("distance_m", *columns)).alias("nearest"))
-            .select(*sites.columns, "nearest.*")
-        )
+        return self._points_in_reach(frontier)
 
 
 def _longest_side() -> Column:

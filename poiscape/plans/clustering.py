@@ -6,15 +6,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poiscape.jobs import chains
+from poiscape.jobs import chains, places
 from poiscape.jobs import clustering as jobs
+from poiscape.jobs import features as feature_jobs
 from poiscape.operators import mds
-from poiscape.operators.encoders import LabelVectors, multi_hot
+from poiscape.operators.encoders import multi_hot
 from poiscape.operators.graphs import similarity_edges
 from poiscape.operators.kmeans import CLUSTERS, as_points, choose_k, kmeans
+from poiscape.operators.label_vectors import LabelVectors
 from poiscape.operators.pois import clean_venues
 from poiscape.operators.power_iteration import category_scores, cluster_scores, graph_scores
-from poiscape.operators.similarity import categorized, category_sets, spread_to_pois
+from poiscape.operators.similarity import category_sets, spread_to_pois
 from poiscape.sources.tables import EMBEDDINGS, LINES, VENUE_PAIRS, VENUES
 from poiscape.sources.text_files import unpack_lines
 from poiscape.workspace import materialize, scratch_path
@@ -34,16 +36,17 @@ def encode_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned vector for each label; labels that appear together lie close."""
     catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
-    return LabelVectors(clean_venues(catalogue)).table()
+    return LabelVectors(category_sets(clean_venues(catalogue))).table()
 
 
 def encode_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each categorized venue as the mean of the learned vectors of its labels."""
     catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
-    venues = categorized(clean_venues(catalogue))
-    encoded = LabelVectors(venues).encode(venues)
-    features = vector_to_array("features").alias("features")
-    return encoded.select("poi_id", F.size("categories").alias("n_labels"), features)
+    venues = clean_venues(catalogue).select("poi_id", "categories")
+    sets = category_sets(venues)
+    per_set = LabelVectors(sets).encode(sets).withColumn("features", vector_to_array("features"))
+    n_labels = F.size("categories").alias("n_labels")
+    return spread_to_pois(venues, per_set).select("poi_id", n_labels, "features")
 
 
 def encode_mds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +93,8 @@ def kmeans_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means clusters of the venues' learned vectors, with those vectors."""
     catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
     venues = clean_venues(catalogue).select("poi_id", "categories")
-    clustered = kmeans(LabelVectors(venues).encode(category_sets(venues)))
+    sets = category_sets(venues)
+    clustered = kmeans(LabelVectors(sets).encode(sets))
     features = vector_to_array("features").alias("features")
     per_set = clustered.select("categories", features, "cluster_id")
     return spread_to_pois(venues, per_set).drop("categories")
@@ -150,3 +154,24 @@ def cluster_dumps_to_csv(
     pois_path, reviews_path = unpack_lines(poi_lines), unpack_lines(review_lines)
     output_path = output_path or scratch_path(spark, "listing")
     return chains.cluster_dumps_to_csv(spark, pois_path, reviews_path, output_path)
+
+
+def export_poi_features(
+    spark: SparkSession, data_dir: str, *, output_path: str | None = None
+) -> DataFrame:
+    """The reviewed POIs' multi-hot vectors, mean label vectors and scaled points, as stored."""
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    review_lines = spark.read.schema(LINES).parquet(f"{data_dir}/review_lines.parquet")
+    output_path = output_path or scratch_path(spark, "features")
+    stored = feature_jobs.export_poi_features(
+        spark, unpack_lines(poi_lines), output_path, reviews_path=unpack_lines(review_lines)
+    )
+    return stored.select("*", *mds.plane()).drop("coordinates")
+
+
+def find_dense_areas(
+    spark: SparkSession, data_dir: str, *, output_path: str | None = None
+) -> DataFrame:
+    """Each located venue as core or border of a dense area such as a high street, or as noise."""
+    output_path = output_path or scratch_path(spark, "areas")
+    return places.find_dense_areas(spark, f"{data_dir}/venues.parquet", output_path)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from poiscape.functions.geo import Box, in_box
+from poiscape.jobs import places
 from poiscape.operators import neighbourhoods, pois
 from poiscape.operators.skew import spread
 from poiscape.operators.triples import merge_reviews
 from poiscape.sources.ntriples import parse_dump
 from poiscape.sources.tables import LINES
-from poiscape.workspace import materialize
+from poiscape.sources.text_files import unpack_lines
+from poiscape.workspace import materialize, scratch_path
 
 # The bounds of the city that the single-city queries are about.
 CITY = Box(west=16.192851, east=16.593533, south=48.104194, north=48.316388)
@@ -109,3 +111,14 @@ def build_map_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's nodes that have a position and an amenity."""
     map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
     return neighbourhoods.build_map_pois(parse_dump(spread(map_lines)))
+
+
+def link_pois_to_map(
+    spark: SparkSession, data_dir: str, *, output_path: str | None = None
+) -> DataFrame:
+    """The POIs and map nodes of one kind that are each other's nearest, published as RDF."""
+    poi_lines = spark.read.schema(LINES).parquet(f"{data_dir}/poi_lines.parquet")
+    map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
+    pois_path, map_path = unpack_lines(poi_lines), unpack_lines(map_lines)
+    output_path = output_path or scratch_path(spark, "links")
+    return places.link_pois_to_map(spark, pois_path, map_path, output_path)

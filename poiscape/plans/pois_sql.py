@@ -4,6 +4,7 @@ from poiscape.plans.inputs_sql import (
     NUMBER,
     REVIEW_PREDICATES,
     category_set,
+    distance,
     id_in,
     locations,
     predicate_is,
@@ -110,3 +111,22 @@ NODE_COORDINATES = f"WITH {MAP_TABLES} SELECT * FROM node_locations"
 NODE_AMENITIES = f"WITH {MAP_TABLES} SELECT * FROM node_amenities"
 
 BUILD_MAP_POIS = f"WITH {MAP_TABLES} SELECT * FROM map_pois"
+
+_KIND = "translate(label, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ_', 'abcdefghijklmnopqrstuvwxyz ') AS kind"
+
+MAP_LINKS = f"""WITH {POI_TABLES}, {MAP_TABLES},
+poi_kinds AS (SELECT *, {_KIND} FROM (SELECT *, unnest(categories) AS label FROM pois)),
+node_kinds AS (
+    SELECT poi_id AS node_id, lon, lat, amenity AS label, {_KIND}
+    FROM node_locations JOIN node_amenities USING (poi_id)
+    QUALIFY rank() OVER (PARTITION BY poi_id ORDER BY lon, lat) = 1),
+candidates AS (
+    SELECT DISTINCT poi_id, node_id, {distance("p", "n")} AS distance_m
+    FROM poi_kinds p JOIN node_kinds n USING (kind) WHERE kind <> '' AND distance_m < 100),
+tied AS (
+    SELECT *, distance_m <= min(distance_m) OVER (PARTITION BY poi_id) + 1e-6 AS suits_poi,
+           distance_m <= min(distance_m) OVER (PARTITION BY node_id) + 1e-6 AS suits_node
+    FROM candidates)
+SELECT poi_id, node_id, distance_m FROM tied
+QUALIFY node_id = min(node_id) FILTER (suits_poi) OVER (PARTITION BY poi_id)
+    AND poi_id = min(poi_id) FILTER (suits_node) OVER (PARTITION BY node_id)"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscape.functions.geo import is_located
-from poiscape.jobs import chains
+from poiscape.jobs import chains, places
 from poiscape.jobs import mobility as jobs
 from poiscape.operators import neighbourhoods, sites, venues
 from poiscape.operators.clusters import attach_clusters
@@ -170,3 +170,13 @@ def advise_sites_from_dumps(
     dumps = [unpack_lines(lines) for lines in (poi_lines, review_lines, visit_lines)]
     output_path = output_path or scratch_path(spark, "advice")
     return chains.advise_sites_from_dumps(spark, *dumps, output_path, category=PLANNED_CATEGORY)
+
+
+def predict_site_footfall(
+    spark: SparkSession, data_dir: str, *, output_path: str | None = None
+) -> DataFrame:
+    """Each candidate site's long visits, and how well a model of its surroundings predicts them."""
+    map_lines = spark.read.schema(LINES).parquet(f"{data_dir}/map_lines.parquet")
+    tables = f"{data_dir}/site_targets.parquet", f"{data_dir}/visits.parquet"
+    output_path = output_path or scratch_path(spark, "model")
+    return places.predict_site_footfall(spark, unpack_lines(map_lines), *tables, output_path)

@@ -59,6 +59,14 @@ FROM ({_surroundings(_ONE_SITE, "id")})"""
 NEIGHBOURHOOD_REPORT_TARGETS = f"""WITH {MAP_TABLES}, {TARGETS}
 {_surroundings("targets", "target_id")}"""
 
+# What the footfall model is fitted to.
+SITE_FEATURES_AND_VISITS = f"""WITH {MAP_TABLES}, {TARGETS}, {VISITS}
+SELECT target_id, n_neighbours, n_kinds, coalesce(competitor_pct, 0) AS competitor_pct, n_visits
+FROM ({_surroundings("targets", "target_id")})
+JOIN (SELECT target_id, count(visit_id) AS n_visits
+      FROM targets t LEFT JOIN lingering l ON {within_200_m("t", "l")} GROUP BY target_id)
+USING (target_id) ORDER BY target_id"""
+
 RANK_CANDIDATE_SITES = f"""WITH {MAP_TABLES}, {TARGETS}
 SELECT amenity, (row_number() OVER (
            PARTITION BY amenity

@@ -43,6 +43,15 @@ def is_euclidean(distances: np.ndarray) -> bool:
     return np.linalg.eigvalsh(means[:, None] + means - means.mean() - distances**2)[0] > -1e-6
 
 
+def additive_constant(distances: np.ndarray) -> float:
+    """The least constant that makes the distances Euclidean, by bisection."""
+    low, high, apart = 0.0, 4.0, 1 - np.eye(len(distances))
+    while high - low > 1e-4:
+        middle = (low + high) / 2
+        low, high = (low, middle) if is_euclidean(distances + middle * apart) else (middle, high)
+    return high
+
+
 def scaling_quality(distances: np.ndarray, points: np.ndarray, counts: np.ndarray) -> float:
     """The strain that the points remove, as a share of what exact classical scaling removes."""
     weights = counts / counts.sum()

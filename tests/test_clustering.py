@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -9,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from poiscape.jobs import clustering as clustering_job
-from poiscape.operators import encoders, mds
+from poiscape.operators import mds, set_blocks
 from poiscape.operators import kmeans as kmeans_module
-from poiscape.operators.encoders import LabelVectors, multi_hot
+from poiscape.operators.encoders import multi_hot
 from poiscape.operators.graphs import similarity_edges
 from poiscape.operators.kmeans import as_points, kmeans
+from poiscape.operators.label_vectors import LabelVectors
 from poiscape.operators.mds import NotConvergedError, mds_from_pairs
 from poiscape.operators.pois import clean_venues
 from poiscape.operators.power_iteration import category_scores, cluster_scores, graph_scores
@@ -26,7 +28,7 @@ from poiscape.sources.cluster_json import read_export
 from poiscape.sources.csv_files import read_scores_csv
 from tests import dense
 from tests.awkward import write_tables
-from tests.support import assert_same_rows, frame, run_sql, tuples, written_lines
+from tests.support import assert_same_rows, frame, run_sql, shuffled_rows, tuples, written_lines
 
 POIS = "poi_id long, categories array<string>"
 PAIRS = "src long, dst long, distance double"
@@ -75,7 +77,7 @@ class TestEncoders:
         assert vectors == {1: [1, 1, 0, 0], 2: [0, 1, 1, 0], 3: [0, 1, 0, 1], 4: [0, 0, 0, 0]}
 
     def test_a_single_label_still_gets_a_vector(self, spark):
-        (row,) = LabelVectors(frame(spark, POIS, [(1, ["only"])])).table().collect()
+        (row,) = LabelVectors(category_sets(frame(spark, POIS, [(1, ["only"])]))).table().collect()
         assert row[:2] == ("only", 1) and len(row.vector) == 100 and any(row.vector)
 
     def test_every_label_gets_a_vector(self, spark, data_dir, venues):
@@ -89,30 +91,6 @@ class TestEncoders:
         labels = in_order(clustering.category_word_vectors(spark, sample_dir), "label")
         assert dense.cosine_gap(sets, np.stack(labels.vector)) > 0.3
 
-    def test_a_label_too_common_to_count_gets_the_mean_of_its_aliases(self, spark, monkeypatch):
-        monkeypatch.setattr(encoders, "MAX_WORD_COUNT", 30)
-        pois = frame(spark, POIS, [(i, ["common", f"rare {i}"]) for i in range(100)])
-        vectors = LabelVectors(pois)
-        words = {word: vector.toArray() for word, vector in vectors._model.getVectors().collect()}
-        aliases = [vector for word, vector in words.items() if word.startswith("common")]
-        labels = {row.label: row.vector for row in vectors.table().collect()}
-        assert len(labels) == 101 and len(aliases) == 4
-        assert np.allclose(labels["common"], np.mean(aliases, axis=0))
-        assert np.allclose(labels["rare 1"], words["rare 1"])
-
-    def test_training_does_not_depend_on_the_size_of_the_input(self, spark):
-        def settings(n_pois):
-            pois = frame(spark, POIS, [(i, ["a", "b"]) for i in range(n_pois)])
-            model = LabelVectors(pois)._model
-            return model.getMaxIter(), model.getStepSize(), model.getNumPartitions()
-
-        assert settings(3) == settings(30_000)
-
-    def test_a_model_too_large_to_broadcast_is_refused(self, spark, monkeypatch):
-        monkeypatch.setattr(encoders, "MAX_MODEL_NUMBERS", 150)
-        with pytest.raises(ValueError, match="2 labels"):
-            LabelVectors(frame(spark, POIS, [(1, ["a", "b"])]))
-
     def test_a_venue_is_the_mean_of_one_vector_per_label(self, spark, data_dir, venues):
         encoded = in_order(clustering.encode_word2vec(spark, data_dir))
         features = np.stack(encoded.features)
@@ -185,6 +163,29 @@ class TestScaling:
         added = added[np.triu_indices(len(sets), 1)]
         assert added[0] > 0 and np.allclose(added, added[0])
 
+    def test_blocks_speed_up_the_search_for_the_constant_and_do_not_decide_it(
+        self, spark, monkeypatch
+    ):
+        monkeypatch.setattr(set_blocks, "BLOCK_SETS", 100)
+        chance = random.Random(2)
+        sets = [sorted(chance.sample("abcdefghij", chance.randint(1, 4))) for _ in range(400)]
+        pois = frame(spark, POIS, enumerate(sets))
+        placed = mds.encode_mds(category_sets(pois), add_constant=True, max_iterations=12)
+        least = dense.additive_constant(1 - dense.jaccard_matrix(sets))
+        assert placed.first().added_constant == pytest.approx(least, abs=0.005)
+
+    def test_an_iteration_shuffles_vectors_but_no_link_and_drops_its_forerunner(self, spark):
+        links = spark.range(300 * 300).selectExpr("id div 300 AS src", "id % 300 AS dst")
+        pairs = links.where("src < dst").withColumn("distance", (F.col("dst") - F.col("src")) / 300)
+        shared = Path(spark.conf.get("spark.checkpoint.dir"))
+        before = set(shared.glob("*/rdd-*"))
+        with shuffled_rows(spark) as counts:
+            placed = mds_from_pairs(pairs, dimensions=1)
+        assert len(counts) > 5 and max(counts) <= 8 * 300
+        assert len(set(shared.glob("*/rdd-*")) - before) <= 2
+        line = np.stack(in_order(placed).coordinates)[:, 0]
+        assert np.allclose(np.abs(np.diff(line)), 1 / 300)
+
 
 class TestKMeans:
     def test_planted_groups_are_recovered(self, spark):
@@ -240,11 +241,21 @@ class TestKMeans:
         assert dense.scaling_quality(distances + constant * apart, points, weights) > 0.99
         assert_good_kmeans(points, clustered.cluster_id)
 
-    def test_centres_too_large_to_broadcast_are_refused(self, spark, monkeypatch):
-        monkeypatch.setattr(kmeans_module, "MAX_MODEL_NUMBERS", 5)
-        rows = frame(spark, "v array<double>", [([1, 2, 3],), ([4, 5, 6],)])
-        with pytest.raises(ValueError, match="2 centres of 3"):
-            kmeans(as_points(rows, "v", 3))
+    def test_centres_too_large_to_broadcast_are_a_table(self, spark, monkeypatch, crowded):
+        monkeypatch.setattr(kmeans_module, "BROADCAST_NUMBERS", 3)
+        monkeypatch.delattr(kmeans_module, "KMeans")
+        chance = random.Random(1)
+        themes = [[f"{theme} {i}" for i in range(6)] for theme in "abc"]
+        sets = [sorted(chance.sample(chance.choice(themes), 4)) for _ in range(200)]
+        pois = frame(spark, POIS, enumerate(sets))
+        fit = kmeans(multi_hot(category_sets(pois)), 4, max_iterations=1).drop("features")
+        assert_good_kmeans(dense.multi_hot(sets), in_order(spread_to_pois(pois, fit)).cluster_id, 4)
+
+        rows = frame(spark, "poi_id long, v array<double>", enumerate([[1, 0], [0, 0], [1, 0]]))
+        assert groups(in_order(kmeans(as_points(rows, "v", 2), 3, 0))) == {
+            frozenset({0, 2}),
+            frozenset({1}),
+        }
 
     def test_the_cost_is_that_of_the_clusters_returned(self, spark, data_dir, venues):
         fits = in_order(clustering.kmeans_choose_k(spark, data_dir)).groupby("k")
@@ -318,7 +329,10 @@ def test_each_algorithm_of_the_comparison_keeps_its_laws(comparison):
     assert_good_kmeans(dense.multi_hot(sets), runs["OntHot KM"].cluster_id)
     assert_good_kmeans(learned, runs["Word2Vec KM"].cluster_id)
     assert_good_kmeans(scaled, runs["MDS KM"].cluster_id)
-    assert dense.category_scaling_quality(sets, scaled) > 0.99
+    distances = 1 - dense.jaccard_matrix(sets)
+    lengthened = distances + dense.additive_constant(distances) * (1 - np.eye(len(sets)))
+    assert dense.scaling_quality(lengthened, scaled, np.ones(len(sets))) > 0.99
+    assert dense.category_scaling_quality(sets, scaled) < 0.95
     scores = dense.power_iteration(dense.jaccard_matrix(sets))
     assert dense.unexplained_share(scores, runs["PIC"].cluster_id.to_numpy()) < 0.05
 

@@ -1,17 +1,18 @@
 """The written files, as other programs would read them."""
 
 import csv
+import gzip
 import json
 import math
 from itertools import groupby
 
 import pytest
 
-from poiscape.jobs.clustering import cluster_json_to_csv
+from poiscape.jobs.clustering import align_clusters, cluster_json_to_csv
 from poiscape.operators.clusters import document_entries, validate_documents
 from poiscape.operators.triples import clusters_to_triples
 from poiscape.sources import cluster_json, csv_files
-from tests.awkward import ODD_LABELS, SPARSE_DOCUMENTS, UNREADABLE_DOCUMENTS
+from tests.awkward import ODD_LABELS, SPARSE_DOCUMENTS, UNREADABLE_DOCUMENTS, write_tables
 from tests.support import assert_same_rows, frame, tuples, write_lines, written_lines
 
 MEMBERS = (
@@ -123,6 +124,37 @@ def test_runs_of_similar_names_stay_apart_in_both_layouts(spark, tmp_path, caplo
     assert "skipped 1 unreadable" in caplog.text
 
 
+def document(*clusters):
+    listed = [[entry(1, 0.0, 0.0, labels, 1.0) for labels in cluster] for cluster in clusters]
+    return json.dumps({"clusters": [{"poi_in_cluster": entries} for entries in listed]}, indent=1)
+
+
+def test_documents_of_any_name_are_read(spark, tmp_path, caplog):
+    names = ["a.json", "_b.json", ".c.json", "in side/_d%41+.json"]
+    for name in [*names, "_SUCCESS", ".x.replaced/old.json"]:
+        write_lines(tmp_path / name, [document([["é"]])])
+    (tmp_path / "_e.json.gz").write_bytes(gzip.compress(document([["é"]]).encode()))
+    entries = cluster_json.read_entries(spark, str(tmp_path)).select("document", "categories")
+    assert_same_rows(entries, [(name, ["é"]) for name in [*names, "_e.json.gz"]])
+    assert "unreadable" not in caplog.text
+    written = cluster_json_to_csv(spark, str(tmp_path / "_b.json"), str(tmp_path / "csv"))
+    assert [row.document for row in written.collect()] == ["_b.json"]
+
+
+def test_stored_clusters_are_matched_by_the_cosine_of_their_labels(spark, tmp_path):
+    labels = {7: ["a"], 5: ["b"], 9: ["a", "c"], 2: []}
+    venues = [(poi, 0.0, 0.0, own, 1.0) for poi, own in labels.items()]
+    runs = [*((poi, "all", poi) for poi in labels), (7, "another", 0)]
+    write_tables(tmp_path, {"venues": venues, "venue_clusters": runs})
+    clusters = [["a"], ["b"]], [], [["c"]] * 3 + [["x"]] * 4, [["A"], []]
+    write_lines(tmp_path / "districts" / "_1.json", [document(*clusters)])
+    write_lines(tmp_path / "districts" / ".2.json", ["a made-up, unreadable document"])
+    names = "districts", "venues.parquet", "venue_clusters.parquet"
+    aligned = align_clusters(spark, *(f"{tmp_path}/{name}" for name in names), run="all")
+    expected = [(0, 2, 5, 0.5**0.5), (2, 7, 9, 0.6 * 0.5**0.5), (3, 2, None, None)]
+    assert_same_rows(aligned, [("_1.json", *row) for row in expected])
+
+
 def test_converted_documents_are_standard_csv(spark, tmp_path):
     entries = [entry(i, 1.0, None, [label], 1.0) for i, label in enumerate(ODD_LABELS)]
     write_lines(tmp_path / "a b+%.json", [json.dumps({"clusters": [{"poi_in_cluster": entries}]})])

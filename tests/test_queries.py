@@ -26,9 +26,11 @@ WITHOUT_SQL = [
     clustering.kmeans_pair_graph,
     clustering.compare_clusterings,
     clustering.cluster_dumps_to_csv,
+    clustering.export_poi_features,
     clusters.venue_silhouettes,
     rdf.validate_facts,
     sites.advise_sites_from_dumps,
+    sites.predict_site_footfall,
 ]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 

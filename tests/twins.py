@@ -44,6 +44,7 @@ TWINS = {
     pois.node_coordinates: pois_sql.NODE_COORDINATES,
     pois.node_amenities: pois_sql.NODE_AMENITIES,
     pois.build_map_pois: pois_sql.BUILD_MAP_POIS,
+    pois.link_pois_to_map: pois_sql.MAP_LINKS,
     mobility.visits_from_triples: mobility_sql.VISITS_FROM_TRIPLES,
     mobility.detect_stay_points: mobility_sql.DETECT_STAY_POINTS,
     mobility.long_visits: mobility_sql.LONG_VISITS,
@@ -76,6 +77,7 @@ TWINS = {
     similarity.similarity_components: similarity_sql.SIMILARITY_COMPONENTS,
     similarity.power_iteration_scores: similarity_sql.POWER_ITERATION_SCORES,
     clustering.encode_multi_hot: clustering_sql.ENCODE_MULTI_HOT,
+    clustering.find_dense_areas: clustering_sql.DENSE_AREAS,
     clusters.attach_clusters: clusters_sql.ATTACH_CLUSTERS,
     clusters.cluster_members: clusters_sql.CLUSTER_MEMBERS,
     clusters.clusters_by_size: clusters_sql.CLUSTERS_BY_SIZE,
