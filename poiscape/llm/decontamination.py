@@ -1,10 +1,15 @@
 """Finding benchmark items inside documents by size-partitioned MinHash containment search.
 
 An item has leaked into a document that holds at least ``threshold`` of its distinct shingles. Their
-Jaccard similarity can still be tiny, and the more so the longer the document, so no one signature
-length suits all. Both sides are therefore partitioned by their number of shingles, and each
-partition gets bottom-k MinHash signatures of a length worked out from its upper bound (after Zhu
-et al. 2016). Pairs whose signatures meet are verified on the shingles themselves.
+Jaccard similarity can still be tiny, and no one signature suits items of every size. So the items
+are partitioned by size (after Zhu et al. 2016), and each partition has its own:
+
+* shingle width: an item of fewer words than a shingle is one shingle of its own length;
+* length k of its bottom-k MinHash signatures: one more than the shingles that a leak may lack;
+* document signatures: the hashes up to the greatest in its items' signatures, which for long items
+  is a small share. Documents that are too short to hold a leak of the partition have none.
+
+A leak thus always has a hash in both signatures, and every such pair is verified on its shingles.
 
 Words are runs of letters and digits in lower case, so that spacing, case and punctuation hide no
 leak. Everything is a Spark expression.
@@ -12,19 +17,23 @@ leak. Everything is a Spark expression.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from poiscape.llm.columns import bind, find_all, keyed_rows, row_key, shingles, text_of
+from poiscape.functions.columns import once
+from poiscape.llm.columns import find_all, keyed_rows, row_key, shingles, text_of
 from poiscape.operators.skew import lookup
 from poiscape.workspace import as_table
 
-# Tables of at most two longs per row are broadcast up to this many rows, and shuffled beyond.
+# Tables of at most three numbers per row are broadcast up to this many rows, and shuffled beyond.
 BROADCAST_SHINGLES = 1_000_000
 # A shingle of more items than this is a stock phrase, which signatures avoid where they can.
 STOCK_PHRASE_ITEMS = 16
+# Before a shuffle, hashes pass a bit filter of at most this many longs, which is 8 MB.
+FILTER_WORDS = 1 << 20
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,20 +45,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Containment:
-    """What counts as a leak, and the greatest chance that the search overlooks a given one."""
+    """What counts as a leak. Items of fewer than ``min_words`` are taken for common phrases."""
 
     shingle_words: int = 5
     threshold: float = 0.8
-    miss_chance: float = 1e-9
+    min_words: int = 1
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("shingles need a word, and the threshold must be in (0, 1]")
 
-    def shingles(self) -> Column:
-        """The shingles of the column ``text``."""
-        return shingles(find_all(F.lower(text_of()), r"[\p{L}\p{M}\p{N}]+"), self.shingle_words)
-
     def needed(self, size: Column) -> Column:
         """How many of an item's ``size`` shingles make a leak."""
         return F.greatest(F.ceil(size * self.threshold - 1e-9), F.lit(1))
@@ -58,10 +63,10 @@ class Containment:
 def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` for each leak of ``items`` (item_id, text).
 
-    Repeated rows of either table count once. An item of fewer words than a shingle is found only
-    in a document of exactly those words, and a null or wordless one nowhere.
+    Repeated rows of either table count once. An item of fewer words than a shingle is found
+    wherever all its words stand in a row, and a null or wordless one nowhere.
     """
-    names = items.select(_item_key(rule), "item_id").distinct()
+    names = items.select(_item_key(), "item_id").distinct()
     leaks = lookup(_leaks(docs, items, rule), names, ["item"])
     return leaks.select("key.doc_id", "item_id", "containment")
 
@@ -73,6 +78,7 @@ def contamination_report(
 
     Items with the same words count as one. Rows without a leak, such as null and empty texts, get
     zeros. Repeated rows and null ids are judged like any other, and other columns are ignored.
+    Texts of any length are searched whole. No documents give no rows, and no items no leaks.
     """
     totals = _leaks(docs, items, rule).groupBy("key").agg(
         F.count("*").alias("n_items"), F.max("containment").alias("containment")
@@ -98,18 +104,25 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
     """The verified pairs of a document's ``key`` and an ``item``, with their ``containment``."""
     docs = docs.select(row_key().alias("key"), "text")
     index = as_table(_item_shingles(items, rule))
-    n_shingles, fewest_shared = index.agg(F.count("*"), F.min("sure_to_share")).first()
-    hinted = F.broadcast(index) if n_shingles <= BROADCAST_SHINGLES else index
-
-    signature = _document_signature(rule, fewest_shared or 1)
-    meetings = docs.select("key", F.explode(signature).alias("hash")).join(
-        hinted.where(F.col("in_signature")).select("hash", "item"), "hash"
-    )
+    partitions = _partitions(index, rule)
+    is_small = sum(each.n_shingles for each in partitions) <= BROADCAST_SHINGLES
+    hinted = F.broadcast(index) if is_small else index
+    widths = sorted({each.width for each in partitions}) or [rule.shingle_words]
+
+    def probing(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        return rows if is_small else rows.where(_may_be_among(wanted))
+
+    signed = ["partition", "hash"]
+    signatures = hinted.where(F.col("in_signature")).select(*signed, "item")
+    offered = _document_signatures(docs, partitions, widths)
+    meetings = probing(offered, signatures).join(signatures, signed)
     candidates = as_table(meetings.select("key", "item").distinct())
 
-    suspects = docs.join(candidates, "key", "left_semi")
-    held = suspects.select("key", F.explode(F.array_distinct(rule.shingles())).alias("shingle"))
-    held = held.join(hinted.select("hash"), F.xxhash64("shingle") == F.col("hash"), "left_semi")
+    suspects = docs.join(candidates, "key", "left_semi").select("key", once(_words()))
+    every = F.concat(*(F.array_distinct(shingles(F.col("words"), width)) for width in widths))
+    held = suspects.select("key", F.explode(every).alias("shingle"))
+    held = probing(held.withColumn("hash", F.xxhash64("shingle")), index)
+    held = held.join(hinted.select("hash"), "hash", "left_semi").drop("hash")
     wanted = candidates.join(index.select("item", "size", "shingle"), "item")
     shared = wanted.join(held.distinct(), ["key", "shingle"], "left_semi")
     shared = shared.groupBy("key", "item", "size").count()
@@ -118,75 +131,103 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
     )
 
 
-def _item_key(rule: Containment) -> Column:
-    return F.xxhash64(rule.shingles()).alias("item")
+def _words() -> Column:
+    return find_all(F.lower(text_of()), r"[\p{L}\p{M}\p{N}]+").alias("words")
 
 
-def _partition_bound(size: Column) -> Column:
-    """The largest size in the partition of ``size``. There are four partitions per doubling."""
-    partition = F.ceil(4 * F.log2(F.greatest(size, F.lit(1))))
-    return F.greatest(F.floor(F.pow(2, partition / 4)), size)
+def _item_key() -> Column:
+    return F.xxhash64(_words()).alias("item")
 
 
 def _item_shingles(items: DataFrame, rule: Containment) -> DataFrame:
-    """One row per distinct item and shingle, marked if it is ``in_signature``.
+    """One row per distinct item and shingle, with its ``partition`` and if it is ``in_signature``.
 
-    A signature is one longer than the number of shingles that a leak can lack in the item's
-    partition, so it holds the least hash that the item shares with the document. Stock phrases are
-    ranked last, or every question that opens alike would meet every document with that opening.
-    ``sure_to_share`` is how many shingles other than those a leak has at least.
+    There is a partition for each shorter width, and then one for each doubling of the size. Stock
+    phrases are ranked last, or every question that opens alike would meet every such document.
     """
-    sets = items.select(_item_key(rule), F.array_distinct(rule.shingles()).alias("all")).distinct()
-    rows = sets.select("item", F.size("all").alias("size"), F.explode("all").alias("shingle"))
-    rows = rows.withColumn("hash", F.xxhash64("shingle"))
+    spelled = items.select(_item_key(), _words()).where(F.size("words") >= rule.min_words)
+    width = F.least(F.size("words"), F.lit(rule.shingle_words)).alias("width")
+    distinct = F.array_distinct(shingles(F.col("words"), rule.shingle_words)).alias("all")
+    sets = spelled.select("item", width, distinct).distinct()
+    rows = sets.select("*", F.size("all").alias("size"), F.explode("all").alias("shingle"))
+    rows = rows.drop("all").withColumn("hash", F.xxhash64("shingle"))
     stock = rows.groupBy("hash").agg(F.count("*").alias("stock_uses"))
     rows = lookup(rows, stock.where(F.col("stock_uses") > STOCK_PHRASE_ITEMS), ["hash"], "left")
 
-    item = Window.partitionBy("item")
-    rank = F.row_number().over(item.orderBy(F.asc_nulls_first("stock_uses"), "hash"))
-    bound = _partition_bound(F.col("size"))
-    sure_to_share = rule.needed(F.col("size")) - F.count("stock_uses").over(item)
+    ranking = Window.partitionBy("item").orderBy(F.asc_nulls_first("stock_uses"), "hash")
+    doublings = F.ceil(F.log2("size"))
+    bound = F.greatest(F.pow(2, doublings), "size")
     return rows.withColumns(
         {
-            "in_signature": rank <= bound - rule.needed(bound) + 1,
-            "sure_to_share": F.greatest(sure_to_share, F.lit(1)),
+            "partition": (F.col("width") + doublings).cast("int"),
+            "in_signature": F.row_number().over(ranking) <= bound - rule.needed(bound) + 1,
         }
     )
 
 
-def _document_signature(rule: Containment, shared: int) -> Column:
-    """The k least shingle hashes of a text, with k set by the upper bound u of its partition.
+def _partitions(index: DataFrame, rule: Containment) -> list[Row]:
+    """The partitions, a few dozen at most, with their smallest leak and their last hash."""
+    summaries = index.groupBy("partition", "width").agg(
+        F.min(rule.needed(F.col("size"))).alias("fewest"),
+        F.max(F.when(F.col("in_signature"), F.col("hash"))).alias("last_hash"),
+        F.count("*").alias("n_shingles"),
+    )
+    return summaries.collect()
 
-    The chance that none of ``shared`` given shingles is among them is at most (1 - k/u)^shared.
-    """
-    share = 1 - rule.miss_chance ** (1 / shared)
-    hashes = F.array_distinct(F.transform(rule.shingles(), lambda shingle: F.xxhash64(shingle)))
 
-    def least(ordered: Column) -> Column:
-        return F.slice(ordered, 1, F.ceil(share * _partition_bound(F.size(ordered))).cast("int"))
+def _document_signatures(
+    docs: DataFrame, partitions: Sequence[Row], widths: Sequence[int]
+) -> DataFrame:
+    """Each ``key`` with every ``hash`` of its signature in every ``partition``."""
 
-    return bind(F.sort_array(hashes), least)
+    def of_width(width: int) -> Column:
+        hashes = F.transform(shingles(F.col("words"), width), lambda shingle: F.xxhash64(shingle))
+        return F.struct(F.lit(width).alias("width"), F.array_distinct(hashes).alias("hashes"))
+
+    def if_signed(each: Row) -> Column:
+        fits = (F.col("width") == each.width) & (F.col("size") >= each.fewest)
+        return F.when(fits & (F.col("hash") <= each.last_hash), each.partition)
+
+    spelled = docs.select("key", once(_words()))
+    sets = spelled.select("key", F.inline(F.array(*map(of_width, widths))))
+    hashes = sets.select("key", "width", F.size("hashes").alias("size"), "hashes")
+    hashes = hashes.withColumn("hash", F.explode("hashes"))
+    chosen = [*map(if_signed, partitions)] or [F.lit(None).cast("int")]
+    numbers = F.stack(F.lit(len(chosen)), *chosen).alias("partition")
+    return hashes.select("key", "hash", numbers).where(F.col("partition").isNotNull())
+
+
+def _may_be_among(wanted: DataFrame) -> Column:
+    """A bit filter: true for every ``hash`` that ``wanted`` has, and for few others."""
+    n_words = min(wanted.count() + 1, FILTER_WORDS)
+    word, place = F.pmod(F.shiftright("hash", 6), n_words), F.pmod("hash", F.lit(64)).cast("int")
+    ones = wanted.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = wanted.sparkSession.range(n_words).withColumn("bits", F.lit(0)).union(ones)
+    merged = words.groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    in_order = merged.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"])
+    return F.bit_get(F.get(in_order.scalar(), word.cast("int")), place) == 1
 
 
 # What benchmark_leaks returns, by brute force in DuckDB SQL.
 BENCHMARK_LEAKS_SQL = r"""
 WITH docs AS (SELECT row_number() OVER () AS row_id, doc_id, text FROM documents),
+spelled AS (
+    SELECT DISTINCT row_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
+    FROM (SELECT row_id, text FROM docs UNION ALL SELECT NULL, text FROM benchmark)
+),
 sets AS (
-    SELECT DISTINCT row_id,
-           [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
-               AS shingles
-    FROM (
-        SELECT row_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
-        FROM (SELECT row_id, text FROM docs UNION ALL SELECT NULL, text FROM benchmark)
-    )
-    WHERE len(words) > 0
+    SELECT row_id, width, len(words) AS n_words, list_distinct(
+        [array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]
+    ) AS shingles
+    FROM (SELECT *, unnest(range(1, 6)) AS width FROM spelled)
+    WHERE width IN (SELECT least(len(words), 5) FROM spelled WHERE row_id ISNULL)
 ),
-held AS (SELECT row_id, unnest(list_distinct(shingles)) AS shingle FROM sets WHERE row_id NOTNULL),
+held AS (SELECT row_id, unnest(shingles) AS shingle FROM sets WHERE row_id NOTNULL),
 items AS (
     SELECT item, len(shingles) AS size, unnest(shingles) AS shingle
     FROM (
-        SELECT row_number() OVER () AS item, list_distinct(shingles) AS shingles
-        FROM sets WHERE row_id ISNULL
+        SELECT row_number() OVER () AS item, shingles
+        FROM sets WHERE row_id ISNULL AND width = least(n_words, 5)
     )
 ),
 leaks AS (

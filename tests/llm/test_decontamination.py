@@ -1,10 +1,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from poiscape.llm import decontamination
 from poiscape.llm.decontamination import (
     BENCHMARK_LEAKS_SQL,
+    Containment,
     benchmark_leaks,
     contamination_report,
     drop_contaminated,
@@ -44,6 +46,29 @@ def test_the_search_finds_what_comparing_all_pairs_finds(spark, monkeypatch, siz
     assert_same_rows(find_leaks(documents(spark, docs), benchmark(spark, items)), expected)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_long_texts(spark):
+    items = list(enumerate(["Ishmael", "Call me", "the white whale!", "Who wrote Moby-Dick?"]))
+    quoted = [text for _, text in items] + ["who wrote moby", "Ishmaels", "white the whale call"]
+    rows = [(i, f"{prose(i, 100)} {text} {prose(50, 100)}") for i, text in enumerate(quoted)]
+    docs = documents(spark, [*rows, (9, "call me Ishmael")])
+    leaks = [(i, i, 1.0) for i in range(4)] + [(9, 0, 1.0), (9, 1, 1.0)]
+    table = benchmark(spark, items)
+    assert_same_rows(find_leaks(docs, table), leaks)
+    assert_same_rows(find_leaks(docs, table, Containment(min_words=3)), leaks[2:4])
+
+
+def test_a_short_item_lengthens_no_signature_of_another_partition(spark):
+    rows = [(1, prose(1, 5_000)), (2, prose(2, 100))]
+    docs = documents(spark, rows).select(F.col("doc_id").alias("key"), "text")
+    items = [(i, prose(100 + i, 1_000)) for i in range(5)] + [(8, prose(8, 5)), (9, "two words")]
+    index = decontamination._item_shingles(benchmark(spark, items), Containment())
+    partitions = decontamination._partitions(index, Containment())
+    signatures = decontamination._document_signatures(docs, partitions, [2, 5])
+    for_long_items = signatures.where(F.col("partition") == max(partitions).partition)
+    ((key, length),) = for_long_items.groupBy("key").count().collect()
+    assert len(partitions) == 3 and key == 1 and length < 0.3 * 5_000
+
+
 def test_the_threshold_is_inclusive_and_odd_rows_have_a_verdict(spark):
     item = prose(7, 14)
     items = [(1, item), (1, item), (None, prose(4, 20)), (2, None), (3, " "), (4, "one!")]
