@@ -30,8 +30,8 @@ ASSIGNMENT = (
 ASSIGNED_LENGTH = 12
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_RUN = "[0-9a-f]{16,}"
-# The tokens that are put to the model.
-LONG_TOKEN = "[A-Za-z0-9+/=_-]{16,}"
+# The tokens that are put to the model. An equals sign may pad one, but joins no name to a value.
+LONG_TOKEN = "[A-Za-z0-9+/_-]{16,}={0,2}"
 
 # A token must be e^10, or 22,000, times likelier as a random string: most long tokens are not one.
 MIN_LOG_RATIO = 10.0
@@ -58,6 +58,28 @@ _CODE_WORDS = """
     version view window with worker write zone
 """.split()
 
+# Ordinary tokens with digits: times, ISBNs, versions, serial numbers and paths. A field in braces
+# is a word, or a number from the range that is given for it, padded to so many digits.
+_NUMBERED_FORMS = """
+    {year}-{month}-{day}T{hour}-{minute}-{minute} {year}{month}{day}T{hour}{minute}{minute}Z
+    {word}_{year}{month}{day}_{hour}{minute}{minute} {word}-{year}-{month}-{day}
+    {day}/{month}/{year}-{day}/{month}/{year} 978-{digit}-{minute}-{serial}-{digit}
+    ISBN-979-{digit}-{serial}-{minute}-{digit} {word}-v{digit}_{small}_{small}-rc{digit}
+    {word}-{digit}-{small}-{digit}-beta{digit} {word}-{serial}-{serial} {word}_{serial}{serial}
+    +{small}-{serial}-{serial} com/{year}/{month}/{day}/{serial} org/{word}/{serial}/{word}-{word}
+    /api/v{digit}/{word}/{serial} {word}/{word}{digit}/{word}_{small}
+""".split()
+_NUMBER_FIELDS = {
+    "year": (range(1950, 2050), 4),
+    "month": (range(1, 13), 2),
+    "day": (range(1, 32), 2),
+    "hour": (range(24), 2),
+    "minute": (range(60), 2),
+    "digit": (range(10), 1),
+    "small": (range(100), 1),
+    "serial": (range(10**6), 6),
+}
+
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its secrets as ``kind:start:end``, and counts and a digest of the patterned."""
@@ -87,8 +109,8 @@ def find_secrets(
 
     A span is a whole match, in code points from 0 with the end exclusive. Spans of different kinds
     may overlap. They are ordered by start, then as ``assign``, ``access``, ``hex``, ``random``.
-    A null or empty text has none. Repeated rows and null ids are scanned like any other, and
-    other columns are ignored.
+    A null or empty text has none. Texts of any length are scanned whole, repeated rows and null
+    ids like any other. Other columns are ignored, and an empty table gives no rows.
     """
     return texts(docs).select("doc_id", _spans(F.col("text"), model, min_log_ratio).alias("spans"))
 
@@ -101,13 +123,13 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns, with each stretch of overlapping spans in ``text`` masked.
 
-    Where a text changes, ``length_column`` gets its new length. Rows without a secret, those with
-    a null text included, stay as they are.
+    Of an assignment only the value is masked. Where a text changes, ``length_column`` gets its new
+    length. Rows without a secret, those with a null text included, stay as they are.
     """
 
     def masked(text: Column) -> Column:
         return bind(
-            _spans(text, model, min_log_ratio),
+            _spans(text, model, min_log_ratio, values_only=True),
             lambda spans: F.when(F.size(spans) > 0, F.array_join(_outside(text, spans), MASK)),
         )
 
@@ -119,15 +141,21 @@ def redact_secrets(
     return scanned.select(row.alias("row")).select("row.*")
 
 
-def _spans(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column:
-    def has_long_value(match: Column) -> Column:
-        return F.length(F.regexp_extract(match, ASSIGNMENT, 2)) >= ASSIGNED_LENGTH
+def _spans(
+    text: Column, model: RandomnessModel, min_log_ratio: float, values_only: bool = False
+) -> Column:
+    def assigned(match: Column) -> Column:
+        length = F.length(F.regexp_extract(match, ASSIGNMENT, 2))
+        return F.when(length >= ASSIGNED_LENGTH, length if values_only else F.length(match))
+
+    def random(token: Column) -> Column:
+        return F.when(model.score(token) > min_log_ratio, F.length(token))
 
     detectors = [
-        ("assign", ASSIGNMENT, has_long_value),
-        ("access", ACCESS_KEY, F.isnotnull),
-        ("hex", HEX_RUN, F.isnotnull),
-        ("random", LONG_TOKEN, lambda token: model.score(token) > min_log_ratio),
+        ("assign", ASSIGNMENT, assigned),
+        ("access", ACCESS_KEY, F.length),
+        ("hex", HEX_RUN, F.length),
+        ("random", LONG_TOKEN, random),
     ]
     found = (_matches(text, rank, *detector) for rank, detector in enumerate(detectors))
     return F.transform(
@@ -137,20 +165,23 @@ def _spans(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column
 
 
 def _matches(
-    text: Column, rank: int, kind: str, pattern: str, accept: Callable[[Column], Column]
+    text: Column, rank: int, kind: str, pattern: str, measure: Callable[[Column], Column]
 ) -> Column:
-    """The accepted matches of a pattern. Spark gives no positions, so lengths are added up."""
+    """Of each match, as many last characters as ``measure`` gives, unless that is null.
+
+    Spark gives no positions, so lengths are added up.
+    """
 
     def span(match: Column, end: Column) -> Column:
-        fields = {"start": end - F.length(match), "rank": rank, "end": end, "kind": kind}
-        located = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
-        return F.when(accept(match), located)
+        fields = {"start": end - measure(match), "rank": rank, "end": end, "kind": kind}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         spans = F.zip_with(matches, running(steps, operator.add), span)
-        return F.when(F.size(matches) > 0, F.array_compact(spans)).otherwise(F.array())
+        secrets = F.filter(spans, lambda each: each["start"].isNotNull())
+        return F.when(F.size(matches) > 0, secrets).otherwise(F.array())
 
     return bind(find_all(text, pattern), locate)
 
@@ -203,16 +234,18 @@ def fit_randomness(samples: DataFrame, smoothing: float = 0.5) -> RandomnessMode
 
 
 def labelled_samples(docs: DataFrame, per_source: int = 20_000) -> DataFrame:
-    """Training rows for teams without labels of their own: at most ``3 * per_source`` of them.
+    """Training rows for teams without labels of their own: at most ``4 * per_source`` of them.
 
-    The three sources are identifiers formed from phrases of the corpus, identifiers formed from
-    programming words, and keys in the usual encodings. All choices are by hash, so they repeat.
+    The sources are identifiers formed from phrases of the corpus, identifiers formed from
+    programming words, ordinary tokens with digits, and keys in the usual encodings. All choices are
+    by hash, so they repeat.
     """
     serial = docs.sparkSession.range(per_source)
     code_words = F.split(F.lit(" ".join(_CODE_WORDS)), " ")
     picks = (_pick(code_words, F.col("id"), F.lit(place)) for place in range(3))
     phrases = _corpus_phrases(docs, per_source).union(serial.select(F.concat_ws(" ", *picks)))
     ordinary = phrases.select(_identifier(F.col("phrase")), F.lit(False))
+    ordinary = ordinary.union(_numbered_tokens(serial, code_words).select("*", F.lit(False)))
     random = serial.select(_random_key(F.col("id")), F.lit(True))
     return ordinary.union(random).toDF("token", "is_random")
 
@@ -238,6 +271,20 @@ def _identifier(phrase: Column) -> Column:
     return _pick(F.array(*spelled), phrase)
 
 
+def _numbered_tokens(serial: DataFrame, words: Column) -> DataFrame:
+    """For each ``id``, one of the forms with its fields filled in."""
+
+    def filled(piece: Column, place: Column) -> Column:
+        value = F.when(piece == "word", _pick(words, F.col("id"), place))
+        for field, (choices, digits) in _NUMBER_FIELDS.items():
+            number = choices.start + F.pmod(F.hash("id", place), len(choices))
+            value = value.when(piece == field, F.format_string(f"%0{digits}d", number))
+        return value.otherwise(piece)
+
+    pieces = F.split(_pick(F.lit(_NUMBERED_FORMS), F.col("id")), "[{}]")
+    return serial.select(F.array_join(F.transform(pieces, filled), "").alias("token"))
+
+
 def _random_key(seed: Column) -> Column:
     hexadecimal = F.sha2(seed.cast("string"), 384)
     base64 = F.base64(F.unhex(hexadecimal))

@@ -4,12 +4,12 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from poiscape.llm.pieces import PIECE_MODEL, decode_pieces
 from poiscape.workspace import as_table
-from tests.llm.corpora import documents, prose, tokenizer_file
+from tests.llm.corpora import ODD_ROWS, documents, prose, tokenizer_file
 from tests.support import assert_same_rows, frame
 
 ITEM = prose(50, 30)
 # A made-up credential.
-SECRET = "password=Zx81Lq0PmA7vTt52"
+SECRET = "Zx81Lq0PmA7vTt52"
 ROWS = [
     (1, prose(1, 200)),
     (1, prose(1, 200)),
@@ -20,7 +20,7 @@ ROWS = [
     (6, None),
     (7, ""),
     (8, f"{prose(8, 500)} {ITEM}"),
-    (9, f"{prose(9, 100)} {SECRET}"),
+    (9, f"{prose(9, 100)} password={SECRET}"),
     (None, prose(10, 100)),
 ]
 
@@ -45,6 +45,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert survivors == [[0, 1, 1, 2, 3, 4, 8, 9], [0, 1, 3, 8, 9], [0, 1, 3, 9], [0, 1, 3, 9]]
 
 
+@pytest.mark.parametrize("number, n_rows", list(enumerate([8, 8, 14, 14, 14])))
+def test_each_stage_takes_odd_rows_directly(spark, tmp_path, number, n_rows):
+    docs = write_tables(spark, tmp_path, ODD_ROWS)
+    result = corpus_pipeline.STAGES[number][1](spark, docs, str(tmp_path))
+    assert len(result.collect()) == n_rows
+    assert result.dtypes == docs.dtypes or number == 4
+
+
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["some", "none"])
 def test_the_result_decodes_to_the_clean_corpus(spark, tmp_path, rows):
     write_tables(spark, tmp_path, rows)

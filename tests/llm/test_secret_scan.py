@@ -1,14 +1,19 @@
 """Every key, token and password in this file is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 import string
+from collections import Counter
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from poiscape.llm.secret_scan import (
+    ALPHABET,
     MIN_LOG_RATIO,
     find_secrets,
     fit_randomness,
@@ -73,9 +78,48 @@ def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     assert rates[True] > 0.97 and rates[False] < 0.02
 
 
+def test_unseen_dates_isbns_versions_and_paths_are_no_secrets(spark, model):
+    rng, rows = random.Random(2), []
+    nouns = "invoice photo blog news release wiki kernel sports travel archive firmware".split()
+    for _ in range(500):
+        noun, other, (a, b, c) = *rng.sample(nouns, 2), rng.choices(range(30), k=3)
+        time = datetime(1990, 1, 1) + timedelta(seconds=rng.randrange(10**9))
+        digits = f"{rng.randrange(10**10):010d}"
+        shapes = {
+            "date": [f"{time:%Y-%m-%dT%H-%M-%S}", f"{time:%d-%m-%Y_%H%M%S}", f"{noun}_{time:%F}"],
+            "isbn": [f"978-{a}-{digits[2:6]}-{digits[6:9]}-{digits[9]}", f"ISBN978{digits}"],
+            "version": [f"{noun}-{other}-{a}-{b}-{c}", f"{noun}_v{a}_{b}_{c}-alpha{a}"],
+            "path": [f"net/{noun}/{time:%Y/%m}/{other}-{digits[:5]}", f"/{noun}/{digits}/{other}"],
+        }
+        rows += [(kind, rng.choice(tokens)) for kind, tokens in shapes.items()]
+    flagged = (model.score(F.col("token")) > MIN_LOG_RATIO).cast("int")
+    rates = frame(spark, "kind string, token string", rows).groupBy("kind").agg(F.avg(flagged))
+    assert max(rate for _, rate in rates.collect()) < 0.01
+
+
+def test_scores_equal_those_of_two_plain_markov_models(spark):
+    samples = [("getName", False), ("get_id_2", False), ("x9Q/e2", True), ("9Qx9ge", True)]
+
+    def log_chance(token, label):
+        steps = Counter(step for t, kind in samples if kind == label for step in pairwise(f"^{t}"))
+        totals = Counter(before for before, _ in steps.elements())
+        room, taken = 0.5 * (len(ALPHABET) + 1), pairwise(f"^{token}")
+        return sum(math.log((steps[step] + 0.5) / (totals[step[0]] + room)) for step in taken)
+
+    table = frame(spark, "token string, is_random boolean", samples)
+    tokens = ["get9Q", "x", "get_id_2", "unseen+"]
+    score = fit_randomness(table).score(F.col("token"))
+    found = dict(frame(spark, "token string", zip(tokens)).select("token", score).collect())
+    expected = {token: log_chance(token, True) - log_chance(token, False) for token in tokens}
+    assert found == pytest.approx(expected, abs=0.005)
+
+
 def test_redaction_masks_overlaps_once_and_leaves_the_rest(spark, model):
+    ordinary = "2024-03-01T10-15-00 978-3-16-148410-0 example.com/2024/03/01/12345"
     cases = {
-        f'\ufeff😀 token = "{HEX}"\ufeff!': '\ufeff😀 [REDACTED]"\ufeff!',
+        f'\ufeff😀 token = "{HEX}"\ufeff!': '\ufeff😀 token = "[REDACTED]"\ufeff!',
+        "password=xK9mQ2vLp8ZrT4wYb7Nc3HdJ now": "password=[REDACTED] now",
+        ordinary: ordinary,
         f"{HEX} or xK9mQ2vLp8ZrT4wYb7Nc3HdJ": "[REDACTED] or [REDACTED]",
         "call getElementByIdentifier now": "call getElementByIdentifier now",
     }
