@@ -2,9 +2,13 @@
 
 Pages of one host with similar addresses share a template. So a page is aligned with the page whose
 path is nearest to its own, and the lines of their longest common subsequence are deleted. Sites
-need no telling markup for that. Where they have it, it corrects the two cases that differencing
-cannot see: adverts and comments that change from page to page are deleted as well, and a paragraph
-of an article stays even if the neighbouring article has it too.
+need no telling markup for that.
+
+The story is where the unshared text lies, and markup only trims it there. It removes what changes
+from page to page all the same, such as adverts and comments, and narrows the page to an article or
+main region that holds a fair part of that text. A mere hint, such as a form or one word of a longer
+class name, counts only against an element that holds less than half of it. Within the article that
+holds the story, a paragraph stays even if the neighbouring article has it too.
 
 Neighbours come from one range sort of all addresses, so a large host spans many tasks.
 """
@@ -15,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from html import unescape
+from itertools import compress
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -51,10 +56,12 @@ _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,}")
 _INVISIBLE = {"template", "noscript", "svg", "iframe", "object"}
 _CONTROLS = {"button", "select", "datalist", "audio", "video", "canvas"}
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
-_PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote caption figcaption".split())
+_FURNITURE = {"nav", "header", "footer", "aside", "menu", "dialog"}
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_TITLED = _HEADINGS | {"section"}
+_PROSE = _HEADINGS | set("p li dt dd td th pre blockquote caption figcaption".split())
 _LAYOUT = set("address article body br details div dl figure hr main ol section summary".split())
-_BLOCKS = _FURNITURE | _PROSE | _LAYOUT | {"center", "fieldset", "table", "tr", "ul"}
+_BLOCKS = _FURNITURE | _PROSE | _LAYOUT | {"center", "fieldset", "form", "table", "tr", "ul"}
 
 # ARIA roles, and words in a class or id, that mark what surrounds an article.
 _FURNITURE_NAMES = set(
@@ -65,6 +72,15 @@ _FURNITURE_NAMES = set(
     sponsored subscribe widget
     """.split()
 )
+# Words that say only where or what kind of box something is, as in "top-ad" or "comments-area".
+_FILLER_NAMES = set(
+    """
+    area bar block bottom box buttons container global inner left link links list main outer page
+    post posts primary reader right secondary section site slot top unit user wrap wrapper
+    """.split()
+)
+# An article or main region holds the story if it has this share of the unshared text.
+_FAIR_SHARE = 0.2
 # Class names that describe a wrapper or the topic of a post, as in "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 
@@ -84,7 +100,8 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.95) -> DataFrame:
     ``copy_share`` of it and little else, is a copy and no guide to the template, so the one on the
     other side is tried. A page with no neighbour left, or with no host in its url, is cleaned by
     its markup alone. Rows of one address are not each other's neighbours, and each gets a result.
-    Null html gives the empty text, and other columns are ignored.
+    Null html gives the empty text, pages of any length are read whole, other columns are ignored,
+    and an empty table gives no rows.
     """
     url = text_of("url")
     host, path = (F.regexp_extract(url, _ADDRESS, group) for group in (1, 2))
@@ -164,64 +181,84 @@ def _compressed(html: Column) -> Column:
     """Pages take a third less room in the shuffle this way than under Spark's default codec."""
 
     @F.arrow_udf("binary")
-    def compress(pages: pa.Array) -> pa.Array:
+    def packed(pages: pa.Array) -> pa.Array:
         compressor = zstandard.ZstdCompressor()
         return pa.array((compressor.compress(page.as_buffer()) for page in pages), pa.binary())
 
-    return compress(html)
+    return packed(html)
 
 
 def _hashes(lines: Sequence[Line]) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(line.text.encode()) for line in lines), "<u8")
 
 
-def _plausible(lines: Sequence[Line]) -> np.ndarray:
-    """The lines that the markup allows as main text: those of the best-marked region.
-
-    An article inside furniture counts if there is nothing else, as when a form wraps a whole page.
-    """
-    standing = [(-line.furniture, line.depth) for line in lines]
-    best = max((each for each in standing if each[0] == 0 or each[1] > 0), default=None)
-    return np.array([each == best for each in standing], bool)
-
-
 def _main_text(
-    page: bytes, path: str, neighbours: list[dict], copy_share: float
+    html: bytes, path: str, neighbours: list[dict], copy_share: float
 ) -> tuple[str, int]:
-    lines = text_lines(zstandard.decompress(page).decode())
-    plausible = _plausible(lines)
-    vouched_for = np.array([line.depth > 0 and line.is_prose for line in lines], bool) & plausible
-    sizes = np.array([len(line.text) for line in lines]) * plausible
-
-    template = np.zeros(len(lines), bool)
+    page = _read(zstandard.decompress(html).decode())
+    if not page.lines:
+        return "", 0
+    texts, *traits = zip(*page.lines)
+    lines = Line(texts, *map(np.array, traits))
+    # An article inside furniture counts if the page has nothing else.
+    allowed = lines.furniture == 0
+    if not allowed.any() and lines.depth.any():
+        allowed = (lines.depth > 0) & (lines.furniture == lines.furniture[lines.depth > 0].min())
+    sizes = np.fromiter(map(len, texts), int) * allowed
+
+    shared = _template(_hashes(page.lines), sizes, path, neighbours, copy_share)
+    unshared = sizes * (~shared & ~lines.is_link)
+    allowed &= _cleared(page.suspects, lines.suspect, unshared)[lines.suspect]
+    held = [unshared[allowed & (lines.depth >= depth)].sum() for depth in range(3)]
+    depth = max(d for d in {0, *lines.depth[allowed & ~shared]} if held[d] >= _FAIR_SHARE * held[0])
+
+    story = allowed & (lines.depth >= depth)
+    deleted = shared & ~(story & lines.is_prose & (depth == 2))
+    return "\n".join(compress(texts, story & ~deleted)), int(deleted.sum())
+
+
+def _template(
+    hashes: np.ndarray, sizes: np.ndarray, path: str, neighbours: list[dict], copy_share: float
+) -> np.ndarray:
+    """Which lines align with those of the nearest neighbour that is no copy of the page."""
     for other in sorted(neighbours, key=lambda other: -len(commonprefix([path, other["path"]]))):
         theirs = np.frombuffer(other["lines"], "<u8")
-        shared = common_subsequence(_hashes(lines), theirs)
+        shared = common_subsequence(hashes, theirs)
         is_alike = sizes[shared].sum() > copy_share * sizes.sum() and 2 * shared.sum() > len(theirs)
         if sizes[~shared].any() and not is_alike:
-            template = shared & ~vouched_for
-            break
-    kept = np.flatnonzero(~template & plausible)
-    return "\n".join(lines[index].text for index in kept), int(template.sum())
+            return shared
+    return np.zeros(len(hashes), bool)
+
+
+def _cleared(parents: list[int], suspects: np.ndarray, unshared: np.ndarray) -> np.ndarray:
+    """Per suspect element, and for the page as number 0, whether it holds most unshared text."""
+    held = np.bincount(suspects, unshared, len(parents))
+    for suspect in range(len(parents) - 1, 0, -1):
+        held[parents[suspect]] += held[suspect]
+    return np.append(True, 2 * held[1:] > held[0])
 
 
 class Line(NamedTuple):
     """The text of one block, with references decoded and white space collapsed.
 
     ``depth`` is 2 inside an article, 1 inside the main region only, and otherwise 0. ``furniture``
-    counts the enclosing elements that mark menus, adverts, comments and the like.
+    counts the enclosing elements that are marked as menus, adverts, comments and the like.
+    ``suspect`` numbers the innermost one that only might be, or is 0.
     """
 
     text: str
     depth: int
     furniture: int
+    suspect: int
     is_prose: bool
+    is_link: bool
 
 
 class _Element(NamedTuple):
     tag: str = ""
     depth: int = 0
     furniture: int = 0
+    suspect: int = 0
     is_prose: bool = False
     is_link: bool = False
     is_hidden: bool = False
@@ -229,6 +266,10 @@ class _Element(NamedTuple):
 
 def text_lines(html: str) -> list[Line]:
     """The non-empty blocks of a page in order. Broken markup is read as far as it goes."""
+    return _read(html).lines
+
+
+def _read(html: str) -> _LineReader:
     reader, position = _LineReader(), 0
     for markup in _MARKUP.finditer(html):
         reader.add_text(html[position : markup.start()])
@@ -239,12 +280,14 @@ def text_lines(html: str) -> list[Line]:
             reader.start_tag(markup["tag"].lower(), markup["attributes"])
     reader.add_text(html[position:])
     reader.end_line()
-    return reader.lines
+    return reader
 
 
 class _LineReader:
     def __init__(self) -> None:
         self.lines: list[Line] = []
+        # For each suspect element, the one around it.
+        self.suspects = [0]
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -259,7 +302,10 @@ class _LineReader:
             self._close("p")
         if tag == "a" or (tag in _PROSE and tag == self._open[-1].tag):
             self._close(tag)
-        self._open.append(_inside(self._open[-1], tag, attributes))
+        parent = self._open[-1]
+        self._open.append(_inside(parent, tag, attributes, next_suspect=len(self.suspects)))
+        if self._open[-1].suspect == len(self.suspects):
+            self.suspects.append(parent.suspect)
         self._open_tags[tag] += 1
 
     def end_tag(self, tag: str) -> None:
@@ -277,8 +323,11 @@ class _LineReader:
         if self._holders:
             text = " ".join("".join(self._pieces).split())
             furniture = min(element.furniture for element in self._holders)
+            suspect = min(element.suspect for element in self._holders)
             is_prose = any(element.is_prose and not element.is_link for element in self._holders)
-            self.lines.append(Line(text, self._holders[0].depth, furniture, is_prose))
+            is_link = all(element.is_link for element in self._holders)
+            depth = self._holders[0].depth
+            self.lines.append(Line(text, depth, furniture, suspect, is_prose, is_link))
         self._pieces, self._holders = [], []
 
     def _close(self, tag: str) -> None:
@@ -289,21 +338,34 @@ class _LineReader:
             self._open_tags[tag] -= 1
 
 
-def _inside(parent: _Element, tag: str, raw_attributes: str) -> _Element:
+def _named_as(attribute: str) -> tuple[bool, bool]:
+    """Whether one of the names in an attribute marks furniture, and whether one hints at it."""
+    telling = _DESCRIPTIVE_CLASS.sub("", attribute).split()
+    names = (set(re.findall("[a-z]+", name)) for name in telling)
+    hints = [words - _FURNITURE_NAMES for words in names if words & _FURNITURE_NAMES]
+    return any(others <= _FILLER_NAMES for others in hints), bool(hints)
+
+
+def _inside(parent: _Element, tag: str, raw_attributes: str, next_suspect: int) -> _Element:
     pairs = _ATTRIBUTE.findall(raw_attributes.lower())
     attributes = {name: value.strip("\"'") for name, value in pairs}
-    labels = " ".join(attributes[name] for name in attributes.keys() & {"class", "id", "role"})
-    names = re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", labels)) if labels else ()
     landmark = attributes.get("role") or tag
     is_article = landmark == "article" or attributes.get("itemprop") == "articlebody"
     depth = 2 if is_article else int(landmark == "main")
     is_page = tag in ("html", "body") or depth == 1
-    by_name = not _FURNITURE_NAMES.isdisjoint(names)
-    by_tag = tag in _FURNITURE and not (tag == "header" and parent.depth == 2)
+
+    is_furniture = tag in _FURNITURE and not (tag == "header" and parent.depth > 0)
+    is_suspect = tag == "form"
+    for name in attributes.keys() & {"class", "id", "role"}:
+        marks, hints = _named_as(attributes[name])
+        # The ids of headings and sections are made from their titles, whatever those are about.
+        is_furniture |= marks and not (name == "id" and tag in _HEADINGS)
+        is_suspect |= hints and not (name == "id" and (parent.depth > 0 or tag in _TITLED))
     return _Element(
         tag,
         max(parent.depth, depth),
-        0 if is_page else parent.furniture + (by_name or by_tag),
+        0 if is_page else parent.furniture + is_furniture,
+        0 if is_page else next_suspect if is_suspect else parent.suspect,
         tag in _PROSE or is_article or (parent.is_prose and tag not in _BLOCKS),
         parent.is_link or tag == "a",
         parent.is_hidden or tag in _INVISIBLE or tag in _CONTROLS or "hidden" in attributes,

@@ -1,5 +1,7 @@
 import html
+import random
 import re
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -83,6 +85,47 @@ def test_markup_removes_what_changes_and_protects_shared_paragraphs(spark):
     assert_same_rows(extracted(spark, rows), expected)
 
 
+LAYOUTS = [
+    '<div>Top</div><div class="content-sidebar-wrap"><p>{0}<p>{1}<p class="x-promo">{2}</div>End',
+    "<form><div>Top</div><p>{0}<p>{1}</p><form>Log in {2}</form></form>",
+    "<div><p>{0}<p>{1}</div><article><p>The same teaser is on every page of this site.</article>",
+    '<article><section id="binary-search"><p>{0}</section><h2 id="related-work">{1}</h2></article>',
+    "<header>Top {2}</header><main><header><h1>{0}</h1></header><p>{1}</main>",
+    "<main><p>This site uses cookies.<p>{0}<p>{1}</main>",
+    '<p>{0}<p>{1}<div class="comments-area">' + "<p>A reader disagrees with page {2}." * 20,
+]
+
+
+def test_the_story_is_where_the_unshared_text_lies(spark):
+    stories = [(prose(n, 12), prose(10 + n, 3)) for n in range(3)]
+    rows = [
+        (10 * host + n, f"http://{host}.example/{n}", layout.format(*story, n))
+        for host, layout in enumerate(LAYOUTS)
+        for n, story in enumerate(stories)
+    ]
+    expected = [(page_id, "\n".join(stories[page_id % 10])) for page_id, *_ in rows]
+    assert_same_rows(extracted(spark, rows), expected)
+
+
+def test_the_query_equals_plain_pairing_and_alignment_on_unmarked_pages(spark, tmp_path):
+    rng, pages = random.Random(5), {}
+    for n in range(120):
+        host, section = rng.randrange(4), rng.choice("abc")
+        template = [f"{host}{section * (k % 2)} {k}" for k in range(12) if rng.random() < 0.8]
+        template.insert(rng.randrange(len(template)), prose(n, 9))
+        pages[f"http://{host}.example/{section}/{n}"] = template
+    urls, expected = sorted(pages), []
+    for i, url in enumerate(urls):
+        beside = [other for other in urls[max(i - 1, 0) : i + 2] if other != url]
+        nearest = max(beside, key=lambda other: len(commonprefix([url, other])))
+        # Lines are distinct and in one order, so all the common ones form the subsequence.
+        expected.append((url, "\n".join(line for line in pages[url] if line not in pages[nearest])))
+    rows = [(0, url, "<br>".join(lines)) for url, lines in pages.items()]
+    table = frame(spark, "page_id long, url string, html string", rows)
+    table.write.parquet(f"{tmp_path}/pages.parquet")
+    assert_same_rows(page_texts(spark, str(tmp_path)).select("url", "text"), expected)
+
+
 def test_odd_rows_each_get_a_text(spark):
     long = [prose(n, 20) for n in range(3_000)]
     rows = [(1, None, "<nav>n</nav>a"), (2, "::", ""), (None, "http://a.example/0", None)]
