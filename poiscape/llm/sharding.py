@@ -144,7 +144,11 @@ def with_slots(sharded: DataFrame) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, tree: Group, path: str) -> None:
-    """Write the documents as Parquet, in a folder ``shard=N`` of evenly sized files each."""
+    """Write the documents as Parquet, in a folder ``shard=N`` of evenly sized files each.
+
+    Every row is written whole and as often as it occurs, with all columns but an earlier ``shard``.
+    A shard without rows has no folder, so an empty table leaves only the success marker.
+    """
     balanced = assign_shards(docs, tree).hint("rebalance", "shard")
     publish(docs.sparkSession, balanced.write.format("parquet").partitionBy("shard"), path)
 

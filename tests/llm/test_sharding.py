@@ -1,9 +1,12 @@
+import math
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
+from poiscape.llm.batches import mix
 from poiscape.llm.sharding import (
     Group,
     Shard,
@@ -32,6 +35,29 @@ def assert_gapless(shards_and_slots):
     assert all(sorted(found) == list(range(len(found))) for found in slots.values())
 
 
+def test_placement_equals_a_descent_for_one_key_at_a_time():
+    def mixed(value):
+        return int(mix(np.array([value], np.uint64))[0])
+
+    def wait(node, seed):
+        draw = mixed(seed ^ xxhash.xxh64_intdigest(node.name.encode())) >> 11
+        return -math.log((draw + 0.5) / 2**53) / node.weight
+
+    def place(key):
+        race = {region: (wait(region, key), key) for region in tree.children}
+        while True:
+            node = region = min(race, key=race.get)
+            clock, seed = race[region]
+            while isinstance(node, Group):
+                node = min(node.children, key=lambda child: wait(child, seed))
+            if node.in_service:
+                return node.number
+            race[region] = clock + wait(region, mixed(seed)), mixed(seed)
+
+    for tree in (regular_tree(37), two_regions([1, 2, 3, 4, 1, 1, 0.5, 7.5])):
+        assert list(tree.place(KEYS[:500])) == [place(key) for key in range(500)]
+
+
 def test_shares_follow_the_weights():
     weights = np.array([1, 2, 3, 4, 1, 1, 0.5, 7.5])
     shares = np.bincount(two_regions(weights).place(KEYS)) / len(KEYS)
@@ -68,9 +94,12 @@ def test_every_row_gets_a_slot_of_its_own(spark, rows):
 
 
 def test_written_shards_hold_their_rows(spark, tmp_path):
-    docs, tree = documents(spark, ODD_ROWS).select("doc_id", "text"), regular_tree(5)
+    docs, tree = documents(spark, ODD_ROWS), regular_tree(5)
     write_shards(docs, tree, str(tmp_path / "out"))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), tuples(assign_shards(docs, tree)))
+    written = spark.read.parquet(str(tmp_path / "out")).toArrow().select(docs.columns)
+    assert_same_rows(written, tuples(assign_shards(docs, tree)))
+    write_shards(documents(spark, []), tree, str(tmp_path / "out"))
+    assert [path.name for path in tmp_path.glob("out/[!.]*")] == ["_SUCCESS"]
 
 
 def test_the_query_places_all_documents_by_key(spark, sample_dir):
