@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but
 the last return the columns that they were given. Null ids and texts, repeated rows, further columns
-and empty tables are treated as the operator of each stage describes.
+and empty tables are treated as the operator of each stage describes. Every stage takes texts of any
+length whole.
 """
 
 from __future__ import annotations
