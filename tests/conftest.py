@@ -21,7 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # No result may depend on the session's time zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    with build_session("poiscape-tests", "local[*]", settings) as session:
+    # A failed task gets a second attempt, as on a cluster.
+    with build_session("poiscape-tests", "local[*,2]", settings) as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
 
