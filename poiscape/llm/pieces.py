@@ -11,6 +11,7 @@ import re
 import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from io import BytesIO
 from itertools import batched
 from pathlib import Path
@@ -57,6 +58,7 @@ class PieceCodec:
         use_threads(threads)
         model = PieceModel.parse(model_file_content)
         self._tokenizer = model.tokenizer()
+        self._map = CharacterMap(model.character_map) if model.character_map else None
         self._original = SentencePieceProcessor(model_proto=model_file_content)
         self._cache = WordCache(self._verified) if model.words_are_independent else None
 
@@ -78,7 +80,8 @@ class PieceCodec:
         return pa.array(map(self._tokenizer.decode, rows), pa.string())
 
     def _verified(self, batch: Sequence[str]) -> list[list[int]]:
-        ids = encode_batch(self._tokenizer, batch)
+        mapped = list(map(self._map.apply, batch)) if self._map else batch
+        ids = encode_batch(self._tokenizer, mapped)
         self._require_parity(batch, ids)
         return ids
 
@@ -94,8 +97,8 @@ def encode_pieces(docs: DataFrame, model_file: str, threads: int = THREADS) -> D
 
     Unigram and BPE models are supported. No start or end id is added, so a null or empty text has
     no ids. A text does not come back if the model normalises it, or if it holds the metaspace
-    character itself. Repeated rows and null ids are encoded like any other, and other columns are
-    ignored.
+    character itself. Repeated rows and null ids are encoded like any other, and long texts whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     content = _checked_content(model_file)
 
@@ -142,6 +145,52 @@ def _checked_content(model_file: str) -> bytes:
     return content
 
 
+class CharacterMap:
+    """A model's replacements, such as those of NFKC, applied leftmost and longest first.
+
+    They are stored as a double-array trie over UTF-8 bytes, followed by the replacing texts. The
+    tokenizers library can read that too, but loses a combining mark after a replaced character.
+    """
+
+    _CACHED_WORDS, _CACHED_LETTERS = 200_000, 40
+
+    def __init__(self, content: bytes) -> None:
+        end = 4 + int.from_bytes(content[:4], "little")
+        self._units = [unit for (unit,) in struct.iter_unpack("<I", content[4:end])]
+        self._outputs = content[end:]
+        self._remembered = lru_cache(self._CACHED_WORDS)(self._replaced)
+
+    def apply(self, text: str) -> str:
+        return " ".join(
+            self._remembered(word) if len(word) <= self._CACHED_LETTERS else self._replaced(word)
+            for word in text.split(" ")
+        )
+
+    def _replaced(self, word: str) -> str:
+        raw, result, place = word.encode(), bytearray(), 0
+        while place < len(raw):
+            place, output = self._longest_match(raw, place)
+            result += output
+        return result.decode()
+
+    def _longest_match(self, raw: bytes, start: int) -> tuple[int, bytes]:
+        """Where the match ends and what replaces it. Without one, a byte stands for itself."""
+        match, node = (start + 1, raw[start : start + 1]), 0
+        for place in range(start, len(raw)):
+            node = self._children(node) ^ raw[place]
+            if self._units[node] & 0x800000FF != raw[place]:
+                break
+            if self._units[node] & 0x100:
+                at = self._units[self._children(node)] & 0x7FFFFFFF
+                match = place + 1, self._outputs[at : self._outputs.index(0, at)]
+        return match
+
+    def _children(self, node: int) -> int:
+        """A unit has its label in the low byte, then a bit each for a match and a long offset."""
+        unit = self._units[node]
+        return node ^ (unit >> 10 << (8 if unit & 0x200 else 0))
+
+
 class Piece(NamedTuple):
     text: str
     score: float
@@ -190,6 +239,7 @@ class PieceModel:
         return self.add_dummy_prefix and self.byte_fallback and not spans_words and not normalises
 
     def tokenizer(self) -> Tokenizer:
+        """A tokenizer for texts that have been through the :class:`CharacterMap`, if any."""
         tokenizer = Tokenizer(self._segmenter())
         tokenizer.normalizer = normalizers.Sequence(list(self._normalisers()))
         tokenizer.decoder = decoders.Sequence(list(self._decoders()))
@@ -199,8 +249,6 @@ class PieceModel:
         return tokenizer
 
     def _normalisers(self) -> Iterator[normalizers.Normalizer]:
-        if self.character_map:
-            yield normalizers.Precompiled(self.character_map)
         if self.remove_extra_spaces:
             yield normalizers.Replace(Regex(rf"\A +|(?<= ) +|[ {METASPACE}]+\z"), "")
         if self.add_dummy_prefix:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from poiscape.llm.pieces import (
     BYTE,
@@ -15,6 +15,7 @@ from poiscape.llm.pieces import (
     USER_DEFINED,
     PieceCodec,
     PieceModel,
+    _fields,
     decode_pieces,
     encode_pieces,
     piece_ids,
@@ -24,6 +25,8 @@ from tests.support import assert_same_rows, frame, tuples
 
 FRAGMENTS = [*"ab ▁\r\n\t😀é\x00", "  ", " " * 15, "the"]
 FRAGMENTS += ["<s>", "<unk>", "<0x41>", " ⁇ ", "\U000e0001"]
+FRAGMENTS += [*"Ａ①ﬁÉ²™ｶﾞ\u00a0\u0301\u0323\u200d\ufe0f\u1100\u1161\u11a8"]
+RULES = ["nmt_nfkc", "nfkc_cf"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
 
@@ -39,15 +42,19 @@ def varint(value):
     return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + varint(value >> 7)
 
 
-def unigram_model(tidy_spaces, extra=()):
-    """A model file with a handwritten vocabulary."""
+def unigram_model(tidy_spaces, extra=(), rule=None):
+    """A model file with a handwritten vocabulary, and the character map of a built-in rule."""
     scores = {"▁": -2.1, "a": -3.3, "b": -3.7, "ab": -4.9, "▁a": -3.01, "ba": -7.5, "▁the": -1.3}
     pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), *extra]
     pieces += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256)]
     pieces += [(text, score, NORMAL) for text, score in scores.items()]
     pieces += [(text, -9.0, NORMAL) for text in "<>x0123456789ABCDEF"]
     listed = (field(1, field(1, t.encode()) + field(2, s) + field(3, k)) for t, s, k in pieces)
-    return b"".join(listed) + field(2, field(35, 1)) + field(3, field(4, int(tidy_spaces)))
+    normaliser = field(4, int(tidy_spaces))
+    if rule:
+        holder = dict(_fields(SentencePieceNormalizer(rule_name=rule).serialized_model_proto()))
+        normaliser += field(2, dict(_fields(holder[3]))[2])
+    return b"".join(listed) + field(2, field(35, 1)) + field(3, normaliser)
 
 
 @pytest.fixture(scope="module")
@@ -55,11 +62,12 @@ def model_file():
     return tokenizer_file(PIECE_MODEL)
 
 
-@pytest.fixture(scope="module", params=["bpe", "unigram", "unigram that tidies spaces"])
+@pytest.fixture(scope="module", params=["bpe", "unigram", "unigram that tidies spaces", *RULES])
 def both(request, model_file):
     content = Path(model_file).read_bytes()
     if request.param != "bpe":
-        content = unigram_model(tidy_spaces=request.param != "unigram")
+        rule = request.param if request.param in RULES else None
+        content = unigram_model(tidy_spaces=request.param != "unigram", rule=rule)
     return PieceCodec(content), SentencePieceProcessor(model_proto=content)
 
 
