@@ -19,6 +19,7 @@ from poiscape.operators.mds import DIMENSIONS, encode_mds
 from poiscape.operators.pois import clean_venues
 from poiscape.operators.power_iteration import category_scores, cluster_scores
 from poiscape.operators.similarity import category_sets
+from poiscape.operators.skew import balanced_join
 from poiscape.operators.triples import clusters_to_triples
 from poiscape.sources.cluster_json import read_entries, write_documents, write_export
 from poiscape.sources.csv_files import read_documents_csv, write_documents_csv, write_scores_csv
@@ -107,7 +108,7 @@ def compare_clusterings(
     """
     pois = read_pois(spark, pois_path, reviews_path, strict, vocabulary)
     clustered_sets = cluster_four_ways(pois, settings)
-    members = pois.join(clustered_sets.drop("n"), "categories")
+    members = balanced_join(pois, clustered_sets.drop("n"), ["categories"])
     cells = metrics.contingency_cells(clustered_sets, weight=F.col("n"))
     scores = materialize(metrics.scores(cells).select("run_name", *SCORES))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from poiscape.operators.skew import numbered
+from poiscape.operators.skew import lookup, numbered
 
 SEED = 1
 
@@ -20,7 +20,7 @@ def multi_hot(sets: DataFrame) -> DataFrame:
     labelled = sets.withColumn("label", F.explode_outer("categories"))
     vocabulary = numbered(labelled.select("label").dropna().distinct(), ["label"])
     encoded = (
-        labelled.join(vocabulary, "label", "left")
+        lookup(labelled, vocabulary, ["label"], "left")
         .groupBy(*sets.columns)
         .agg(
             F.lit(vocabulary.count()).alias("n_dims"),

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poiscape.operators.skew import lookup
+from poiscape.operators.skew import balanced_join, lookup
 from poiscape.workspace import as_table, materialize
 
 # A task merges this many Arrow batches of edges at a time, which bounds its memory.
@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = parents.pop()
     for level in reversed(parents):
-        merged = level.join(components.toDF("component", "final"), "component", "left")
+        merged = balanced_join(level, components.toDF("component", "final"), ["component"], "left")
         components = as_table(
             merged.select("vertex", F.coalesce("final", "component").alias("component"))
         )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poiscape.functions.geo import cartesian, chord_m
-from poiscape.operators.skew import shuffle_partitions
+from poiscape.operators.skew import balanced_join, shuffle_partitions
 from poiscape.operators.spatial import OTHER_POSITION, Grid, distance_to_other
 from poiscape.workspace import as_table, materialize
 
@@ -60,10 +60,10 @@ class PointTree:
         is_full = F.col("n_points") > LEAF_POINTS
         leaves = []
         points = materialize(points)
-        crowded = materialize(self._boxes(points).where(is_full))
+        crowded = as_table(self._boxes(points).where(is_full))
         while not crowded.isEmpty():
-            leaves.append(points.join(crowded, self.address, "left_anti"))
-            moved = points.join(crowded, self.address).withColumns(cartesian())
+            leaves.append(balanced_join(points, crowded, self.address, "left_anti"))
+            moved = balanced_join(points, crowded, self.address).withColumns(cartesian())
             points = materialize(moved.withColumn("path", _child_path()).select(*points.columns))
             self._levels.append(as_table(self._boxes(points)))
             crowded = self._levels[-1].where(is_full & (_longest_side() > _TOLERANCE_M))

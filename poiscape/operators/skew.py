@@ -22,6 +22,8 @@ SALT_ROWS = 200_000
 BLOCK_ROWS = 4_096
 
 _MIN_BUCKET_ROWS = 8_192
+# A sample draws a key about this often if it has just enough rows to be salted.
+_HOT_DRAWS = 200
 # monotonically_increasing_id keeps the partition above this many bits of row number.
 _ROW_BITS = 33
 
@@ -45,14 +47,39 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a derived table that has few rows per key. Null keys match each other.
 
-    The table is written out first. If it proves small it is broadcast and ``rows`` are not
-    shuffled at all. Otherwise both sides come straight from a shuffle, the one shape in which
-    adaptive execution can split a hot key; joined directly to an aggregate, it cannot.
+    The table is written out first, so that :func:`balanced_join` goes by its true size.
     """
-    renamed = {key: f"_lookup_{key}" for key in on}
+    return balanced_join(rows, as_table(table), on, how)
+
+
+def balanced_join(
+    rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or any left join to a stored table with few rows per key. Null keys match.
+
+    A small table is broadcast by Spark, and ``rows`` are not shuffled at all. For a large one, a
+    further pass over ``rows`` samples their keys, and the hot ones are salted.
+    """
+    salt: list[str] = []
+    if not _is_broadcast(stored):
+        # Equal values have equal hashes only if they are of one type.
+        types = dict(rows.dtypes)
+        hashed = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in on)).alias("_key")
+        share = min(_HOT_DRAWS / SALT_ROWS, 1.0)
+        drawn = rows.select(hashed).sample(share, seed=0).groupBy("_key")
+        hot = HotKeys(drawn.agg((F.count("*") / share).alias("count")), "_key")
+        rows = hot.dealt(rows.select("*", hashed), F.spark_partition_id()).drop("_key")
+        stored, salt = hot.copied(stored.select("*", hashed)).drop("_key"), hot.on[1:]
+    renamed = {key: f"_lookup_{key}" for key in (*on, *salt)}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    stored = as_table(table).withColumnsRenamed(renamed)
-    return rows.join(stored, matches, how).drop(*renamed.values())
+    joined = rows.join(stored.withColumnsRenamed(renamed), matches, how)
+    return joined.drop(*renamed.values(), *salt)
+
+
+def _is_broadcast(stored: DataFrame) -> bool:
+    settings = stored.sparkSession._jsparkSession.sessionState().conf()
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= settings.autoBroadcastJoinThreshold()
 
 
 class HotKeys:

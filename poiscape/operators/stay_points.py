@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.operators.graphs import connected_components
-from poiscape.operators.skew import lookup, numbered, top_k
+from poiscape.operators.skew import balanced_join, lookup, numbered, top_k
 from poiscape.operators.visit_pairs import (
     MAX_STEP_M,
     ROUTE,
@@ -23,7 +23,7 @@ from poiscape.operators.visit_pairs import (
     stored_visits,
 )
 from poiscape.operators.visits import long_visits
-from poiscape.workspace import materialize
+from poiscape.workspace import as_table, materialize
 
 
 def supported(routes: DataFrame) -> DataFrame:
@@ -109,10 +109,9 @@ def stay_regions(points: DataFrame) -> DataFrame:
     )
     # Numbering places by latitude keeps most of a region in one partition of the graph.
     places = numbered(ends.groupBy("place").agg(F.sum("support").alias("support")), ["place"])
-    numbers = places.select("place", "position")
-    edges = links.join(numbers.toDF("first", "src"), "first").join(
-        numbers.toDF("second", "dst"), "second"
-    )
+    numbers = as_table(places.select("place", "position"))
+    edges = balanced_join(links, numbers.toDF("first", "src"), ["first"])
+    edges = balanced_join(edges, numbers.toDF("second", "dst"), ["second"])
     placed = materialize(
         places.join(connected_components(edges), F.col("position") == F.col("vertex"))
     )

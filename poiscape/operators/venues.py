@@ -62,7 +62,7 @@ def _label_bitmaps(places: DataFrame) -> DataFrame:
     )
     nothing = F.struct(F.lit(0).alias("word"), F.lit(0).alias("bits"))
     return (
-        carried.join(flags, "label", "left")
+        lookup(carried, flags, ["label"], "left")
         .fillna(0)
         .select("categories", F.inline(F.array(F.struct("word", "bits"), nothing)))
         .groupBy("categories", "word")

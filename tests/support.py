@@ -27,6 +27,7 @@ def everything_crowded() -> Iterator[None]:
         patch.setattr(skew, "TILE_PAIRS", 50)
         patch.setattr(skew, "SALT_ROWS", 20)
         patch.setattr(skew, "BLOCK_ROWS", 7)
+        patch.setattr(skew, "_is_broadcast", lambda _: False)
         patch.setattr(point_tree, "LEAF_POINTS", 4)
         patch.setattr(visit_pairs, "BUSY_VISITS", 50)
         patch.setattr(visit_pairs, "MANY_PLACES", 5)

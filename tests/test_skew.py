@@ -1,6 +1,7 @@
 """The helpers for hot keys give the plain results, and spread the work."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,23 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark):
         assert largest_task_share(joined.where(F.length("payload") + F.col("count") > 0)) < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_lookup_salts_hot_and_null_keys_without_adaptive_execution(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "SALT_ROWS", 400)
+    keys = [(0, None, i)[i % 3] for i in range(30_000)]
+    rows = frame(spark, "a long, key int", enumerate(keys)).repartition(64)
+    table = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with sql_settings(spark, plain):
+        joined = skew.lookup(rows, table, ["key"], how)
+        found = joined.withColumn("task", F.spark_partition_id()).toArrow()
+    known = [(a, key, -key) for a, key in enumerate(keys) if key is not None and key % 2 == 0]
+    unknown = [(a, key, None) for a, key in enumerate(keys) if key is None or key % 2]
+    expected = {"left": known + unknown, "left_anti": unknown}.get(how, known)
+    assert_same_rows(found.drop_columns("task"), [row[: len(joined.columns)] for row in expected])
+    assert max(Counter(found["task"].to_pylist()).values()) < 0.3 * len(expected)
+
+
 def test_numbering_follows_the_order_across_partitions(spark):
     values = random.Random(1).sample(range(10**6), 2_000)
     with sql_settings(spark, NO_COALESCING):
