@@ -115,16 +115,6 @@ def _per_label(sets: DataFrame, categories: str, rest: str) -> DataFrame:
     return labelled.withColumn(rest, F.aggregate(categories, F.lit(0).cast("long"), add))
 
 
-def wide_pairs(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """The :func:`label_pairs` in which at least one set is wide."""
-    partners = F.when(is_narrow("other_categories"), F.lit([False])).otherwise(F.lit([False, True]))
-    return label_pairs(
-        left.withColumn("left_is_narrow", is_narrow()),
-        right.withColumn("left_is_narrow", F.explode(partners)),
-        [*on, "left_is_narrow"],
-    ).drop("left_is_narrow")
-
-
 def pair_value(kernel: Kernel = jaccard_of_sizes) -> Column:
     """A kernel's value for a row of :func:`label_pairs`; by default the Jaccard similarity."""
     return F.lit(kernel(F.col("n_shared"), F.size("categories"), F.size("other_categories")))

@@ -6,21 +6,23 @@ allows it, and POIs take the result of their set.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard, jaccard_of_sizes
+from poiscape.functions.columns import digest
 from poiscape.functions.geo import is_located
 from poiscape.operators import overlaps
+from poiscape.operators.frequent_subsets import settled_pairs, subset_levels
 from poiscape.operators.overlaps import (
     is_narrow,
     label_pairs,
     meeting_subsets,
     pair_value,
     shared_labels,
-    wide_pairs,
     with_subsets,
 )
 from poiscape.operators.skew import leaves_cores_idle, lookup, spread, tiled_join, top_k
@@ -59,6 +61,17 @@ def _is_ordered() -> Column:
     return F.col("src") < F.col("dst")
 
 
+def _is_first_shared() -> Column:
+    return F.get(shared_labels(), 0) == F.col("label")
+
+
+def _prefix_labels(min_similarity: float) -> Column:
+    """Each ``label`` of a set's prefix. In any fixed order, similar sets' prefixes overlap."""
+    size = F.size("categories")
+    must_share = F.ceil(size * min_similarity - _SLACK).cast("int")
+    return F.explode(F.slice("categories", 1, size - must_share + 1)).alias("label")
+
+
 def _sides(rows: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
     return (
         rows.withColumnsRenamed({id_column: "src", "n": "n_src"}),
@@ -102,16 +115,34 @@ def similar_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
         signatures(right, "other_categories", own="other_size", partner="size"),
         ["subset", "size", "other_size"],
     ).where(_is_ordered() & (F.slice(shared_labels(), 1, F.size("subset")) == F.col("subset")))
-    # Sizes that are close enough for the threshold lie in the same band or in neighbouring ones.
-    band = F.floor(F.log(1 / min_similarity + 0.01, F.size("categories")))
-    near_wide = sets.where(F.size("categories") > overlaps.NARROW_LABELS * min_similarity)
-    left, right = _sides(near_wide.withColumn("band", band), "set_id")
-    right = right.withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
-    wide = wide_pairs(left, right, ["band"]).where(_is_ordered() & (pair_value() >= min_similarity))
+    wide = _wide_candidates(sets, min_similarity).where(_similarity() >= min_similarity)
     columns = ["src", "dst", _similarity().alias("similarity")]
     return narrow.select(*columns).union(wide.select(*columns))
 
 
+def _wide_candidates(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs with a wide set whose sizes are close and whose prefixes overlap.
+
+    Labels are ordered rarest first, so one that very many sets have is in hardly any prefix.
+    """
+    near_wide = sets.where(F.size("categories") > overlaps.NARROW_LABELS * min_similarity)
+    carried = near_wide.select("set_id", F.explode("categories").alias("label"))
+    counted = lookup(carried, carried.groupBy("label").count(), ["label"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "label")))["label"]
+    ranked = materialize(counted.groupBy("set_id").agg(rarest_first.alias("categories")))
+
+    # Sizes that are close enough for the threshold lie in the same band or in neighbouring ones.
+    band = F.floor(F.log(1 / min_similarity + 0.01, F.size("categories"))).alias("band")
+    left, right = _sides(ranked.select("*", band, _prefix_labels(min_similarity)), "set_id")
+    right = right.withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
+    partners = F.when(is_narrow("other_categories"), F.lit([False])).otherwise(F.lit([False, True]))
+    return tiled_join(
+        left.withColumn("left_is_narrow", is_narrow()),
+        right.withColumn("left_is_narrow", F.explode(partners)),
+        ["label", "band", "left_is_narrow"],
+    ).where(_is_ordered() & _is_first_shared())
+
+
 def most_similar(pois: DataFrame, k: int) -> DataFrame:
     """For each POI, the ``k`` others with the highest positive similarity; ties by least id."""
     pois = pois.select("poi_id", "categories")
@@ -157,27 +188,40 @@ def _candidate_lists(sets: DataFrame, length: int) -> DataFrame:
         "subset", F.size("categories").alias("other_size"), F.explode("ids").alias("poi_id")
     )
     bound = jaccard_of_sizes(F.size("subset"), F.size("categories"), F.col("other_size"))
-    narrow = (
-        subsets.where(~is_full)
-        .drop("ids")
-        .join(_least_ids(offers, ["subset", "other_size"], length), "subset")
-        .select("categories", "ids", bound.alias("similarity"))
-    )
-    wide = sets.where(~is_narrow())
-    wide = label_pairs(wide.where(~is_full).drop("ids"), wide.toDF("other_categories", "ids"))
-    best_wide = top_k(
-        wide.select("categories", "ids", pair_value().alias("similarity")),
-        ["categories"],
-        [F.desc("similarity"), F.array_min("ids")],
-        length,
+    offered = _least_ids(offers, ["subset", "other_size"], length)
+    narrow = lookup(subsets.where(~is_full).drop("ids"), offered, ["subset"])
+    lists = reduce(
+        DataFrame.union,
+        [*_wide_lists(sets.where(~is_narrow()), length), sets.select("*", F.lit(1.0))],
+        narrow.select("categories", "ids", bound.alias("similarity")),
     )
-    lists = narrow.union(best_wide.drop("rank")).union(sets.select("*", F.lit(1.0)))
     # One full list rules out everything that is less similar.
     assured = F.max(F.when(is_full, F.col("similarity")).otherwise(0.0))
     lists = lists.withColumn("assured", assured.over(Window.partitionBy("categories")))
     return lists.where(F.col("similarity") >= F.col("assured"))
 
 
+def _wide_lists(wide: DataFrame, length: int) -> Iterator[DataFrame]:
+    """What wide sets offer each other: least ids per frequent subset, and pairs for rare ones."""
+    size = F.size("categories").alias("size")
+    wide = wide.select("categories", size, F.struct("ids", size).alias("owner"))
+    asking = wide.where(F.size("owner.ids") < length).drop("size")
+    overlap = F.col("order") + F.col("shared")
+    bound = jaccard_of_sizes(overlap, F.col("size"), F.col("other_size")).alias("similarity")
+    for level in subset_levels(wide, root=digest(F.lit("wide"))):
+        frequent = level.where(F.col("is_frequent") & (overlap > 0))
+        offers = frequent.select(
+            "node", F.col("size").alias("other_size"), F.explode("owner.ids").alias("poi_id")
+        )
+        listed = lookup(frequent, _least_ids(offers, ["node", "other_size"], length), ["node"])
+
+        other = {"ids": F.col("other.ids"), "other_size": F.col("other.size")}
+        pairs = settled_pairs(level).withColumns(other).select("owner", "node", "ids", bound)
+        best = top_k(pairs, ["owner", "node"], [F.desc("similarity"), F.array_min("ids")], length)
+        found = listed.select("owner", "ids", bound).union(best.drop("node", "rank"))
+        yield found.join(asking, "owner").select("categories", "ids", "similarity")
+
+
 def similar_nearby(pois: DataFrame, radius_m: float, min_similarity: float) -> DataFrame:
     """The pairs of POIs that are closer than ``radius_m`` and have at least ``min_similarity``.
 
@@ -185,15 +229,11 @@ def similar_nearby(pois: DataFrame, radius_m: float, min_similarity: float) -> D
     on place and on those labels together, and a pair is kept under its first shared label.
     """
     _check_threshold(min_similarity)
-    size = F.size("categories")
-    must_share = F.ceil(size * min_similarity - _SLACK).cast("int")
-    prefix = F.slice("categories", 1, size - must_share + 1)
-    tagged = pois.where(is_located()).select(
-        "poi_id", "lat", "lon", "categories", F.explode(prefix).alias("label")
-    )
+    located = pois.where(is_located())
+    tagged = located.select("poi_id", "lat", "lon", "categories", _prefix_labels(min_similarity))
     return (
         radius_join(*_sides(tagged, "poi_id"), radius_m, on=["label"])
-        .where(_is_ordered() & (F.get(shared_labels(), 0) == F.col("label")))
+        .where(_is_ordered() & _is_first_shared())
         .select("src", "dst", _similarity().alias("similarity"), "distance_m")
         .where(F.col("similarity") >= min_similarity)
     )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard_of_sizes
-from poiscape.operators import frequent_subsets, similarity
+from poiscape.operators import frequent_subsets, similarity, skew
 from poiscape.operators.clusters import silhouettes
 from poiscape.operators.overlaps import OverlapSums
 from tests import dense
@@ -48,9 +48,7 @@ def test_a_threshold_of_zero_is_refused(spark, sets):
         similarity.similar_sets(frame(spark, SCHEMA, sets), 0)
 
 
-@pytest.mark.parametrize("k", [1, 12])
-def test_most_similar_is_exact_with_ties_and_copies(spark, sets, k):
-    pois = sets + [(1_000 + i, labels) for i, (_, labels) in enumerate(sets[:3] * 7)]
+def assert_exact_top(spark, pois, k):
     expected = []
     for poi, labels in pois:
         scored = sorted((-jaccard(labels, theirs), other) for other, theirs in pois if other != poi)
@@ -58,6 +56,34 @@ def test_most_similar_is_exact_with_ties_and_copies(spark, sets, k):
     assert_same_rows(similarity.most_similar(frame(spark, SCHEMA, pois), k), expected)
 
 
+@pytest.mark.parametrize("k", [1, 12])
+def test_most_similar_is_exact_with_ties_and_copies(spark, sets, k):
+    copies = [(1_000 + i, labels) for i, (_, labels) in enumerate(sets[:3] * 7)]
+    assert_exact_top(spark, sets + copies, k)
+
+
+def test_searches_do_not_pair_the_wide_sets_of_a_common_label(spark, monkeypatch):
+    joins = []
+
+    def recorded(*arguments):
+        joins.append(skew.tiled_join(*arguments))
+        return joins[-1]
+
+    for module in (similarity, frequent_subsets):
+        monkeypatch.setattr(module, "tiled_join", recorded)
+    pois = [
+        (i, sorted(["common", f"town {i % 5}", *own_labels(i, 1 + i % 4), *own_labels(~i // 3, 6)]))
+        for i in range(600)
+    ]
+    assert_exact_top(spark, pois, 5)
+    pairs = [(i, j, jaccard(one, other)) for (i, one), (j, other) in combinations(pois, 2)]
+    found = similarity.similar_sets(similarity.category_sets(frame(spark, SCHEMA, pois)), 0.5)
+    assert_same_rows(found, [pair for pair in pairs if pair[2] >= 0.5])
+    # In each search, a set meets at most the three carriers of each of its rare labels.
+    n_rare = sum(len(labels) - 2 for _, labels in pois)
+    assert sum(join.count() for join in joins) <= 2 * 3 * n_rare
+
+
 @pytest.mark.parametrize("kernel", [jaccard_of_sizes, lambda *_: 1], ids=["jaccard", "any"])
 def test_overlap_sums_equal_the_sum_over_all_pairs(spark, sets, kernel):
     held = frame(spark, SCHEMA, sets[40:])
