@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from poiscape.llm.batches import Batches, text_blocks
 from poiscape.llm.columns import text_of
-from poiscape.operators.skew import with_successor
+from poiscape.operators.skew import balanced_join, with_successor
 from poiscape.workspace import discard, staged
 
 # Scheme and user, then the host without "www.", the port, and the path with its query.
@@ -123,9 +123,8 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.95) -> DataFrame:
             columns = [block["page_id"], block["url"], texts, n_shared]
             yield pa.record_batch(columns, ["page_id", "url", "text", "n_shared"])
 
-    paired = pages.withColumn("html", _compressed(F.col("html"))).join(
-        _neighbours(pages), ["host", "path"], "left"
-    )
+    packed = pages.withColumn("html", _compressed(F.col("html")))
+    paired = balanced_join(packed, _neighbours(pages), ["host", "path"], "left")
     return paired.mapInArrow(difference, "page_id long, url string, text string, n_shared long")
 
 

@@ -88,7 +88,8 @@ def quality_report(
     """Per row: ``doc_id``, all counts, the signals of its ``failed_rules``, and ``kept``.
 
     A null or empty text has zero counts and ratios. A value on a threshold passes. Repeated rows
-    and null ids are judged like any other, and other columns are ignored.
+    and null ids are judged like any other, and long texts whole. Other columns are ignored, and an
+    empty table gives no rows.
     """
     verdict = compile_rules(F.col("text"), rules, stop_words)
     return texts(docs).select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")

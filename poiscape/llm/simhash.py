@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from poiscape.llm.batches import Batches, ranges, run_starts, text_blocks
 from poiscape.llm.columns import KEY, keyed_rows, keyed_texts
 from poiscape.operators.graphs import connected_components, merge_edges
-from poiscape.operators.skew import lookup, shuffle_partitions, top_k
+from poiscape.operators.skew import balanced_join, lookup, shuffle_partitions, top_k
 from poiscape.workspace import staged
 
 SHINGLE_WORDS = 4
@@ -61,7 +61,8 @@ def near_duplicate_groups(
 
     A text of fewer words than a shingle is one shingle. A null or wordless text has fingerprint
     zero, which links like any other. Null ids never name a group, so a group that has no other id
-    gets null. Repeated rows give repeated results, and other columns are ignored.
+    gets null. Texts of any length are taken whole, repeated rows give repeated results, other
+    columns are ignored, and an empty table gives no rows.
     """
     members = _members(docs, shingle_words, max_distance)
     names = members.groupBy("group").agg(F.min("key.doc_id").alias("component_id"))
@@ -99,7 +100,8 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     prints = staged(keyed_texts(docs).mapInArrow(fingerprints, f"key {KEY}, fingerprint long"))
     distinct = staged(prints.select("fingerprint").distinct())
     linked = connected_components(staged(spanning_links(distinct, max_distance)))
-    members = prints.join(linked, F.col("fingerprint") == F.col("vertex"), "left")
+    linked = linked.withColumnRenamed("vertex", "fingerprint")
+    members = balanced_join(prints, linked, ["fingerprint"], "left")
     group = F.coalesce("component", "fingerprint").alias("group")
     return members.select("key", "fingerprint", group)
 

@@ -67,8 +67,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 6) ->
     Repeats are ranges of word positions, with the end exclusive. They are judged on the input, not
     on what remains, and are cut out with the white space that follows them. Rows of one id take
     nothing from each other, and rows with a null id neither lose words nor make others lose any.
-    A null text is empty, and other columns are ignored. ``seed_words`` affects only the cost:
-    longer seeds are denser, and shorter ones match more often by chance.
+    A null text is empty, a long one is taken whole, other columns are ignored, and an empty table
+    gives no rows. ``seed_words`` affects only the cost: longer seeds are denser, and shorter ones
+    match more often by chance.
     """
     if not 1 <= seed_words <= min_words:
         raise ValueError("seed_words must be between 1 and min_words")
