@@ -9,7 +9,7 @@ from poiscape.operators.clusters import document_entries, document_pois
 from poiscape.operators.graphs import similarity_edges, strong_components
 from poiscape.operators.neighbourhoods import RADIUS_M
 from poiscape.operators.pois import clean_venues
-from poiscape.operators.power_iteration import graph_scores
+from poiscape.operators.power_iteration import category_scores, graph_scores
 from poiscape.operators.skew import spread
 from poiscape.sources.cluster_json import parse_documents
 from poiscape.sources.tables import CLUSTER_DOCS, VENUE_PAIRS, VENUES
@@ -62,3 +62,11 @@ def power_iteration_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that power iteration lays the recommender's graph out on."""
     pairs = spark.read.schema(VENUE_PAIRS).parquet(f"{data_dir}/venue_pairs.parquet")
     return graph_scores(similarity_edges(pairs)).select("poi_id", "degree", "score")
+
+
+def category_power_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each categorized venue's summed similarity to all others, and its power iteration score."""
+    catalogue = spark.read.schema(VENUES).parquet(f"{data_dir}/venues.parquet")
+    venues = clean_venues(catalogue).select("poi_id", "categories")
+    scores = category_scores(similarity.category_sets(venues))
+    return similarity.spread_to_pois(venues, scores).select("poi_id", "degree", "score")

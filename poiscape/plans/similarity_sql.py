@@ -63,8 +63,18 @@ _ITERATIONS = ", ".join(
     for step in range(5)
 )
 
-POWER_ITERATION_SCORES = f"""WITH {_LINKS},
+_SCORES = f"""
 step0 AS ({_SCALED} (
     SELECT src AS poi_id, sum(weight) AS degree, sum(weight) AS raw FROM links GROUP BY src)),
 {_ITERATIONS}
 SELECT * FROM step5"""
+
+POWER_ITERATION_SCORES = f"WITH {_LINKS}, {_SCORES}"
+
+CATEGORY_POWER_SCORES = f"""WITH {VENUES},
+carried AS (SELECT poi_id, len(categories) AS size, unnest(categories) AS label FROM catalogue),
+links AS MATERIALIZED (
+    SELECT a.poi_id AS src, b.poi_id AS dst,
+           count(*) FILTER (a.poi_id <> b.poi_id) / (a.size + b.size - count(*)) AS weight
+    FROM carried a JOIN carried b USING (label) GROUP BY a.poi_id, b.poi_id, a.size, b.size),
+{_SCORES}"""

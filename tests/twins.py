@@ -76,6 +76,7 @@ TWINS = {
     similarity.similar_venues_nearby: similarity_sql.SIMILAR_VENUES_NEARBY,
     similarity.similarity_components: similarity_sql.SIMILARITY_COMPONENTS,
     similarity.power_iteration_scores: similarity_sql.POWER_ITERATION_SCORES,
+    similarity.category_power_scores: similarity_sql.CATEGORY_POWER_SCORES,
     clustering.encode_multi_hot: clustering_sql.ENCODE_MULTI_HOT,
     clustering.find_dense_areas: clustering_sql.DENSE_AREAS,
     clusters.attach_clusters: clusters_sql.ATTACH_CLUSTERS,
