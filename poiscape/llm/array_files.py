@@ -48,27 +48,34 @@ def read_manifest(folder: str) -> dict:
 
 
 def pack(columns: np.ndarray) -> bytes:
-    """Compress a k x n matrix of non-negative integers.
+    """Compress a k x n matrix of integers.
 
-    Each byte position of each column is entropy-coded on its own. Word ids then take about two
-    bytes in a shuffle, where a field of a Spark row takes five or six.
+    A column is stored as offsets from its least value, and each byte position of those is
+    entropy-coded on its own. Word ids then take about two bytes in a shuffle, where a field of a
+    Spark row takes five or six, and a constant column takes none.
     """
-    width = max(1, (int(columns.max(initial=0)).bit_length() + 7) // 8)
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(columns.size * width)
-    parts = [bytes([len(columns), width, ord(columns.dtype.char)])]
-    for column in columns:
+    n = columns.shape[1]
+    least = columns.min(axis=1) if n else np.zeros(len(columns), columns.dtype)
+    offsets = np.subtract(columns, least[:, np.newaxis], order="C")
+    widths = [(span.bit_length() + 7) // 8 for span in offsets.max(axis=1, initial=0).tolist()]
+    header = np.array([(ord(columns.dtype.char), n), *zip(least.tolist(), widths)], "<i8")
+    compressor = zstandard.ZstdCompressor(level=1).compressobj(n * sum(widths))
+    parts = [bytes([len(header)]), header.tobytes()]
+    for column, width in zip(offsets.view(np.uint8), widths):
         for byte in range(width):
-            parts.append(compressor.compress((column >> 8 * byte).astype(np.uint8)))
+            parts.append(compressor.compress(column[byte :: columns.itemsize].copy()))
             parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, compressor.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The inverse of :func:`pack`."""
-    n_columns, width, type_code = packed[:3]
-    planes = np.frombuffer(zstandard.decompress(packed[3:]), np.uint8).reshape(n_columns, width, -1)
-    columns = planes[:, -1].astype(chr(type_code))
-    for byte in reversed(range(width - 1)):
-        columns <<= 8
-        columns |= planes[:, byte]
+    header = np.frombuffer(packed, "<i8", 2 * packed[0], offset=1)
+    (type_code, n), *layout = header.reshape(-1, 2).tolist()
+    planes = np.frombuffer(zstandard.decompress(packed[1 + header.nbytes :]), np.uint8)
+    columns = np.zeros((len(layout), n), chr(type_code))
+    for column, (least, width) in zip(columns, layout):
+        for byte in range(width):
+            column.view(np.uint8)[byte :: columns.itemsize], planes = planes[:n], planes[n:]
+        column += least
     return columns

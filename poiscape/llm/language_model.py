@@ -3,6 +3,7 @@
 The model is an Elias-Fano trie, sharded by the first two words of an n-gram. No machine ever holds
 all of it: a block of documents sends each shard its distinct n-grams, a task maps that shard's
 file and answers with the quantised probabilities, and the block adds up its documents' scores.
+A *common* pair of words would overfill its shard, so its n-grams are placed by three words.
 
 Probabilities are interpolated. With N training tokens of V kinds:
 
@@ -29,9 +30,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import asdict, dataclass
-from functools import cached_property
-from itertools import pairwise
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -43,16 +43,9 @@ from pyspark.sql import functions as F
 from poiscape.filesystem import FileSystem
 from poiscape.llm import array_files
 from poiscape.llm.array_files import pack, unpack
-from poiscape.llm.batches import (
-    Batches,
-    bounds_of,
-    mix,
-    ranges,
-    run_starts,
-    split_words,
-    text_blocks,
-)
+from poiscape.llm.batches import Batches, bounds_of, mix, ranges, split_words, text_blocks
 from poiscape.llm.columns import text_of
+from poiscape.llm.parcels import LANE_RECORDS, PARCEL, Route, opened
 from poiscape.operators.skew import numbered, shuffle_partitions
 from poiscape.workspace import discard, scratch_path, staged
 
@@ -63,9 +56,13 @@ _BLOCK = "doc_ids array<long>, held_out array<boolean>, lengths array<long>, tok
 
 # There is a shard for every so many training tokens, which bounds the memory of a task.
 SHARD_TOKENS = 750_000
+# Every task knows the common pairs. No further pair can have more than one in so many tokens.
+MAX_COMMON_PAIRS = 500_000
 
-_ROUTING_WORDS = 2
-_PARCEL = "shard long, grams binary, n long"
+# A pair that fills a quarter of a shard is common. A sample draws such a pair about this often.
+_COMMON_DRAWS = 256
+_ID_BITS = 31
+_TALLY = "slot long, n long"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -195,6 +192,7 @@ class LanguageModel:
 
     folder: str
     order: int
+    discount: float
     prior: float
     n_shards: int
 
@@ -209,45 +207,130 @@ class LanguageModel:
     def shard_file(self, shard: int) -> tuple[str, str]:
         return f"{self.folder}/trie", f"shard-{shard:06d}.bin"
 
+    def pairs_file(self) -> tuple[str, str]:
+        return f"{self.folder}/trie", "common-pairs.bin"
+
+
+@dataclass(frozen=True)
+class CommonPairs:
+    """The sorted ``keys`` of the common word pairs, and the totals that no shard has by itself.
+
+    These are their ``counts`` and their ``kinds`` of successors, both exact. A sample decides only
+    which pairs are common, and that changes no score.
+    """
+
+    keys: np.ndarray
+    counts: np.ndarray
+    kinds: np.ndarray
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which n-grams begin with a common pair, and the slots of those pairs."""
+        keys = _pair_keys(grams)
+        slots = self.keys.searchsorted(keys)
+        found = np.flatnonzero(np.append(self.keys, _ABSENT)[slots] == keys)
+        return found, slots[found]
+
+    def shards(self, grams: np.ndarray, n_shards: int) -> np.ndarray:
+        """The shard of each n-gram, by multiply-shift hashing."""
+        first, second, third = mix(np.arange(3)) | 1
+        hashes = grams[0].astype(np.uint64) * first + grams[1].astype(np.uint64) * second
+        if len(self.keys):
+            found, _ = self.find(grams)
+            hashes[found] += grams[2, found].astype(np.uint64) * third
+        return ((hashes >> 32) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
+
+    def tally(self, grams: np.ndarray) -> pa.RecordBatch:
+        """How many of the n-grams begin with the pair in each ``slot``."""
+        n = np.bincount(self.find(grams)[1])
+        return pa.record_batch({"slot": np.flatnonzero(n), "n": n[n > 0]})
+
+    def completed(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The counts of pairs in the whole corpus, given those in one shard."""
+        found, slots = self.find(pairs)
+        counts = counts.copy()
+        counts[found] = self.counts[slots]
+        return counts
+
+
+def _common_pairs(blocks: DataFrame, order: int) -> CommonPairs:
+    """The common pairs of the training rows. Their ``kinds`` are still to be filled in."""
+    share = min(4 * _COMMON_DRAWS / SHARD_TOKENS, 1)
+
+    def draw(batches: Batches) -> Batches:
+        for block in _each_block(batches):
+            pairs = block.training_pairs()
+            is_drawn = np.random.default_rng(block.number).random(pairs.shape[1]) < share
+            yield pa.record_batch({"key": _pair_keys(pairs[:, is_drawn])})
+
+    def count(batches: Batches) -> Batches:
+        return (common.tally(block.training_pairs()) for block in _each_block(batches))
+
+    keys = np.zeros(0, np.int64)
+    if order > 2:
+        drawn = blocks.mapInArrow(draw, "key long").groupBy("key").count()
+        often = drawn.where(F.col("count") >= share * SHARD_TOKENS / 4)
+        keys = np.sort(often.orderBy(F.desc("count")).limit(MAX_COMMON_PAIRS).toArrow()["key"])
+    common = CommonPairs(keys, np.zeros_like(keys), np.zeros_like(keys))
+    if not len(keys):
+        return common
+    return replace(common, counts=_totals(blocks.mapInArrow(count, _TALLY), len(keys)))
+
+
+def _totals(tallies: DataFrame, n_slots: int) -> np.ndarray:
+    """Per slot, the sum of all tasks' tallies."""
+    stored = staged(tallies.groupBy("slot").agg(F.sum("n").alias("n")))
+    sums, totals = stored.toArrow(), np.zeros(n_slots, np.int64)
+    discard(stored)
+    totals[sums["slot"].to_numpy()] = sums["n"].to_numpy()
+    return totals
+
+
+def _pair_keys(grams: np.ndarray) -> np.ndarray:
+    """One number for the first two words. Those of a common pair are far below the cut-off."""
+    first, second = np.minimum(grams[:2], (1 << _ID_BITS) - 1)
+    return first.astype(np.int64) << _ID_BITS | second
+
 
 def train_model(
     corpus: EncodedCorpus, folder: str, order: int = 3, discount: float = 0.75, prior: float = 500.0
 ) -> LanguageModel:
     """Count all n-grams of the rows that are not held out, and write the model to a new folder.
 
-    Repeated rows count repeatedly. N-grams are first added up by a hash of all their words, which
-    no frequent phrase can skew, so a shard receives each of its n-grams once.
+    Repeated rows count repeatedly. Counts are added up in each block and at each relay, so even the
+    most frequent phrase reaches its shard as a few hundred records.
     """
-    if order < _ROUTING_WORDS or not 0 < discount < 1 or prior <= 0:
+    if order < 2 or not 0 < discount < 1 or prior <= 0:
         raise ValueError("need an order of 2 or more, a discount in (0, 1) and a positive prior")
     spark = corpus.blocks.sparkSession
-    unigrams = WordCounts.of(corpus.vocabulary)
+    unigrams, common = WordCounts.of(corpus.vocabulary), _common_pairs(corpus.blocks, order)
     n_shards = max(math.ceil(unigrams.n_tokens / SHARD_TOKENS), shuffle_partitions(corpus.blocks))
-    model = LanguageModel(FileSystem(spark, folder).absolute(folder), order, prior, n_shards)
-    corpus.vocabulary.write.parquet(f"{model.folder}/vocabulary")
+    folder = FileSystem(spark, folder).absolute(folder)
+    model = LanguageModel(folder, order, discount, prior, n_shards)
+    corpus.vocabulary.write.parquet(f"{folder}/vocabulary")
+    shards = partial(common.shards, n_shards=n_shards)
+    route = Route(corpus.blocks.count(), n_shards, shards, _summed)
 
     def count_blocks(batches: Batches) -> Batches:
         for block in _each_block(batches):
-            grams, ranks = _distinct(block.grams(order)[:, ~block.held_out.repeat(block.lengths)])
-            yield _parcels(np.vstack([grams, np.bincount(ranks)]), order, n_shards)
-
-    def add_up(parcels: pa.Table) -> pa.Table:
-        return pa.table(_parcels(_summed(parcels), _ROUTING_WORDS, n_shards))
+            grams, ranks = _distinct(block.grams(order)[:, block.is_training()])
+            yield route.send(np.vstack([grams, np.bincount(ranks)]), block.number)
 
     def write_shard(parcels: pa.Table) -> pa.Table:
-        shard, totals = parcels["shard"][0].as_py(), _summed(parcels)
+        totals = _summed(opened(parcels))
+        grams, counts = totals[:-1], totals[-1]
         levels = build_levels(
-            totals[:-1], totals[-1], lambda words: unigrams[words] + prior, discount
+            grams, counts, lambda words: unigrams[words] + prior, common.completed, discount
         )
-        array_files.write_arrays(*model.shard_file(shard), levels)
-        return pa.table({"shard": [shard]})
+        array_files.write_arrays(*model.shard_file(parcels["goal"][0].as_py()), levels)
+        successors, _ = _distinct(grams[:3, common.find(grams)[0]])
+        return pa.table(common.tally(successors))
 
-    counted = corpus.blocks.mapInArrow(count_blocks, _PARCEL)
-    totals = counted.groupBy("shard").applyInArrow(add_up, _PARCEL)
+    counted = route.delivered(corpus.blocks.mapInArrow(count_blocks, PARCEL))
     nothing = F.lit(pack(np.zeros((order + 1, 0), np.int64)))
-    every_shard = totals.union(spark.range(n_shards).select("id", nothing, F.lit(0)))
-    discard(staged(every_shard.groupBy("shard").applyInArrow(write_shard, "shard long")))
-    array_files.write_manifest(model.folder, asdict(model))
+    parcels = counted.select("goal", "records").union(spark.range(n_shards).select("id", nothing))
+    kinds = _totals(parcels.groupBy("goal").applyInArrow(write_shard, _TALLY), len(common.keys))
+    array_files.write_arrays(*model.pairs_file(), asdict(replace(common, kinds=kinds)))
+    array_files.write_manifest(folder, asdict(model))
     return model
 
 
@@ -256,42 +339,49 @@ def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
 
     The columns are ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens`` (N), ``base_score`` and ``score``. A null or empty text is scored as its end
-    token. If nothing was trained on, every token is unknown and all scores are zero.
+    token, a text of any length whole, and repeated rows alike. An empty table gives no rows. If
+    nothing was trained on, every token is unknown and all scores are zero.
     """
     unigrams = WordCounts.of(corpus.vocabulary)
-    lengths = corpus.blocks.select(F.explode("lengths").alias("n"))
-    n_tokens = lengths.agg(F.sum("n")).first()[0] or 0
+    common = CommonPairs(**array_files.map_arrays(*model.pairs_file()))
+    block_tokens = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)
+    n_blocks, n_tokens = corpus.blocks.agg(F.count("*"), F.sum(block_tokens)).first()
+    shards = partial(common.shards, n_shards=model.n_shards)
+    there = Route(n_blocks, model.n_shards, shards)
+    n_lanes = max(model.n_shards, (n_tokens or 0) // LANE_RECORDS)
+    back = Route(n_lanes, n_blocks, lambda replies: replies[0])
 
     def ask(batches: Batches) -> Batches:
         for block in _each_block(batches):
             grams, _ = _distinct(block.grams(model.order))
-            parcels = _parcels(grams, _ROUTING_WORDS, model.n_shards)
-            # A shard that is in demand is served by as many tasks as this block's share suggests.
-            demand = parcels["n"].to_numpy() / len(block.tokens) * n_tokens / SHARD_TOKENS
-            yield parcels.append_column("demand", pa.array(demand)).append_column(
-                "block", pa.repeat(block.number, len(parcels))
-            )
+            signed = np.vstack([grams, np.full(grams.shape[1], block.number)])
+            yield there.send(signed, block.number)
 
     def answer(parcels: pa.Table) -> pa.Table:
-        levels = array_files.map_arrays(*model.shard_file(parcels["shard"][0].as_py()))
-        grams, ranks = _distinct(_contents(parcels))
-        codes = Trie(levels).look_up(grams).take(ranks, axis=1)
-        replies = [pack(codes[:, a:b]) for a, b in pairwise(bounds_of(parcels["n"].to_numpy()))]
-        return parcels.select(["block", "shard"]).append_column("codes", [replies])
-
-    def add_up(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        shard, lane = parcels["goal"][0].as_py(), parcels["lane"][0].as_py()
+        requests = opened(parcels)
+        grams, ranks = _distinct(requests[:-1])
+        codes = Trie(array_files.map_arrays(*model.shard_file(shard))).look_up(grams)
+        found, slots = common.find(grams)
+        if len(found):
+            counts = common.counts[slots]
+            codes[0, found] = quantise(counts / (unigrams[grams[0, found]] + model.prior))
+            codes[1, found] = quantise(model.discount * common.kinds[slots] / counts)
+        replies = np.vstack([requests[-1], np.full(len(ranks), shard), codes.take(ranks, axis=1)])
+        return pa.table(back.send(replies, lane * model.n_shards + shard))
+
+    def add_up(rows: pa.Table, parcels: pa.Table) -> pa.Table:
         (block,) = _each_block(rows.to_batches())
         grams, ranks = _distinct(block.grams(model.order))
-        received = np.hstack(list(map(unpack, replies.sort_by("shard")["codes"].to_pylist())))
-        codes = np.empty_like(received)
-        codes[:, _route(grams[:_ROUTING_WORDS], model.n_shards)[0]] = received
-        return _scores(block, codes.take(ranks, axis=1), unigrams, model)
-
-    requests = corpus.blocks.mapInArrow(ask, f"{_PARCEL}, demand double, block long")
-    server = F.pmod(F.xxhash64("block"), F.greatest(F.round("demand").cast("long"), F.lit(1)))
-    servers = requests.withColumn("server", server).groupBy("shard", "server")
-    replies = staged(servers.applyInArrow(answer, "block long, shard long, codes binary"))
-    answered = corpus.blocks.groupBy("block").cogroup(replies.groupBy("block"))
+        asked, replies = shards(grams), opened(parcels)
+        places = np.empty(len(asked), np.int64)
+        places[asked.argsort(kind="stable")] = replies[1].astype(asked.dtype).argsort(kind="stable")
+        codes = replies[2:].astype(np.uint8).take(places[ranks], axis=1)
+        return _scores(block, codes, unigrams, model)
+
+    requests = there.delivered(corpus.blocks.mapInArrow(ask, PARCEL))
+    replies = staged(back.delivered(requests.groupBy("goal", "lane").applyInArrow(answer, PARCEL)))
+    answered = corpus.blocks.groupBy("block").cogroup(replies.groupBy("goal"))
     return answered.applyInArrow(add_up, _SCORES)
 
 
@@ -309,6 +399,13 @@ class _Block:
         here = np.arange(len(self.tokens))
         return np.stack([self.tokens[np.minimum(here + k, last)] for k in range(-1, order - 1)])
 
+    def is_training(self) -> np.ndarray:
+        return ~self.held_out.repeat(self.lengths)
+
+    def training_pairs(self) -> np.ndarray:
+        is_training = self.is_training()
+        return np.stack([np.roll(self.tokens, 1)[is_training], self.tokens[is_training]])
+
 
 def _each_block(batches: Batches) -> Iterator[_Block]:
     for batch in batches:
@@ -361,41 +458,10 @@ def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams.take(examples, axis=1), ranks
 
 
-def _route(words: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order that groups n-grams by multiply-shift hashing, and their shards in it."""
-    factors = mix(np.arange(len(words))) | 1
-    hashes = sum(column.astype(np.uint64) * factor for column, factor in zip(words, factors))
-    shards = ((hashes >> 32) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    return order, shards[order].astype(np.int64)
-
-
-def _parcels(grams: np.ndarray, routing_words: int, n_shards: int) -> pa.RecordBatch:
-    """Sorted n-grams as one packed row per shard, with their first words as differences."""
-    order, shards = _route(grams[:routing_words], n_shards)
-    bounds = np.append(run_starts(shards), len(shards))
-    packed = []
-    for start, end in pairwise(bounds):
-        content = grams.take(order[start:end], axis=1)
-        content[0, 1:] = np.diff(content[0])
-        packed.append(pack(content))
-    return pa.record_batch(
-        {"shard": shards[bounds[:-1]], "grams": pa.array(packed, pa.binary()), "n": np.diff(bounds)}
-    )
-
-
-def _contents(parcels: pa.Table) -> np.ndarray:
-    contents = [unpack(packed) for packed in parcels["grams"].to_pylist()]
-    for content in contents:
-        np.cumsum(content[0], out=content[0])
-    return np.hstack(contents)
-
-
-def _summed(parcels: pa.Table) -> np.ndarray:
-    """The distinct n-grams of parcels whose last row holds counts, with those added up."""
-    contents = _contents(parcels)
-    grams, ranks = _distinct(contents[:-1])
-    return np.vstack([grams, np.bincount(ranks, contents[-1]).astype(np.int64)])
+def _summed(counted: np.ndarray) -> np.ndarray:
+    """The distinct n-grams of a matrix whose last row holds counts, with those added up."""
+    grams, ranks = _distinct(counted[:-1])
+    return np.vstack([grams, np.bincount(ranks, counted[-1]).astype(np.int64)])
 
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
@@ -408,13 +474,14 @@ def build_levels(
     grams: np.ndarray,
     counts: np.ndarray,
     word_totals: Callable[[np.ndarray], np.ndarray],
+    pair_totals: Callable[[np.ndarray, np.ndarray], np.ndarray],
     discount: float,
 ) -> dict[str, np.ndarray]:
     """The levels for sorted distinct n-grams, given as the columns of an order x n matrix.
 
-    A shard has all n-grams that begin with one of its bigrams, but only some of those that begin
-    with a given word. So bigram counts are divided by ``word_totals`` of their first word, and
-    longer ones, less ``discount``, by their context's count in the shard.
+    A shard has only some of the n-grams that begin with a given word or common pair. So bigram
+    counts are completed by ``pair_totals`` and divided by ``word_totals`` of their first word.
+    Longer ones, less ``discount``, are divided by the count of their context.
     """
     levels = {}
     is_first = np.arange(len(counts)) == 0
@@ -434,6 +501,7 @@ def build_levels(
         levels[f"words {n}"] = EliasFano.encode(bounds_of(gaps))
 
         if n == 2:
+            node_counts = pair_totals(grams[:2, nodes], node_counts)
             levels["own 2"] = quantise(node_counts / word_totals(grams[0, nodes]))
         elif n > 2:
             levels[f"own {n}"] = quantise((node_counts - discount) / parent_counts.repeat(fanout))

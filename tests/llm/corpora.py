@@ -5,14 +5,18 @@ from __future__ import annotations
 import os
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poiscape.task_files import create_file
 from tests.support import frame
 
 Row = tuple[int | None, str | None]
@@ -79,3 +83,20 @@ def corpus_sql(data_dir: str, sql: str) -> pa.Table:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def losing_first_attempts(log: Path) -> Callable:
+    """A ``create_file`` whose task is lost once, when it has put a wrong file in place."""
+
+    @contextmanager
+    def create(folder: str, name: str):
+        task = TaskContext.get()
+        if task and task.attemptNumber() == 0:
+            with create_file(folder, name) as file:
+                file.write(b"made-up rubbish")
+            (log / f"lost-{name}").touch()
+            raise OSError("the executor is lost")
+        with create_file(folder, name) as file:
+            yield file
+
+    return create

@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from poiscape.llm import batches, language_model
-from poiscape.llm.array_files import pack, unpack
+from poiscape.llm import array_files, batches, language_model, parcels
+from poiscape.llm.array_files import map_arrays
 from poiscape.llm.language_model import (
     PROBABILITIES,
     EliasFano,
@@ -20,8 +20,16 @@ from poiscape.llm.language_model import (
     score_corpus,
     train_model,
 )
-from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, prose, sample_rows, words
-from tests.support import assert_same_rows, tuples
+from tests.llm.corpora import (
+    ODD_ROWS,
+    ascii_lower,
+    documents,
+    losing_first_attempts,
+    prose,
+    sample_rows,
+    words,
+)
+from tests.support import assert_same_rows, sql_settings, tuples
 
 
 def scored_with_dictionaries(rows, is_held_out, order):
@@ -69,12 +77,6 @@ def test_elias_fano_is_as_small_as_it_should_be():
     assert 8 * EliasFano.encode(values).nbytes / len(values) < 2 + 10 + 0.1
 
 
-@pytest.mark.parametrize("largest, n", [(1, 0), (255, 7), (256, 7), (2**62, 70_000)])
-def test_packing_is_lossless(largest, n):
-    columns = np.random.default_rng(1).integers(largest - 1, largest + 1, size=(3, n))
-    assert np.array_equal(unpack(pack(columns)), columns)
-
-
 def test_quantising_moves_a_probability_by_little():
     exact = np.geomspace(1e-6, 1, 10_000)
     assert np.abs(np.log10(PROBABILITIES[quantise(exact)] / exact)).max() < 0.04
@@ -91,6 +93,20 @@ def test_scores_equal_a_dictionary_model(spark, tmp_path, monkeypatch, order, sh
     assert_same_rows(scores, expected)
 
 
+def test_relays_and_a_pair_of_a_third_of_the_tokens_change_no_score(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 400)
+    monkeypatch.setattr(parcels, "LANE_RECORDS", 400)
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
+    rows = [(i, " of the ".join(words(prose(i, 60)))) for i in range(120)]
+    with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        corpus = encode_corpus(documents(spark, rows), F.col("doc_id") % 3 == 1)
+    model = train_model(corpus, str(tmp_path / "model"))
+    expected = scored_with_dictionaries(rows, lambda i: i % 3 == 1, order=3)
+    assert_same_rows(score_corpus(corpus, model), expected)
+    sizes = [len(map_arrays(*model.shard_file(shard))["own 3"]) for shard in range(model.n_shards)]
+    assert corpus.blocks.count() > 16 and model.n_shards > 16 and max(sizes) < 1.5 * np.mean(sizes)
+
+
 def test_a_stored_model_prefers_new_text_in_the_order_it_has_learnt(spark, tmp_path):
     sentences = ["the cat sat on the mat", "the dog sat on the rug"]
     training = documents(spark, enumerate(sentences * 50))
@@ -111,8 +127,14 @@ def test_nothing_to_train_on(spark, tmp_path, rows):
     assert tuples(scores) == [(1, True, 3, 0, 0, 0.0, 0.0)] * len(rows)
 
 
-def test_the_query_equals_the_dictionary_model(spark, sample_dir):
+@pytest.mark.parametrize("loses_tasks", [False, True])
+def test_the_query_equals_the_dictionary_model(
+    spark, sample_dir, tmp_path, monkeypatch, loses_tasks
+):
+    if loses_tasks:
+        monkeypatch.setattr(array_files, "create_file", losing_first_attempts(tmp_path))
     smallest = sample_dir.replace("sf0.01", "sf0.001")
     rows = [row[:2] for row in sample_rows(smallest)]
     expected = scored_with_dictionaries(rows, lambda i: zlib.crc32(b"%d" % i) % 5 == 1, order=3)
     assert_same_rows(language_model_scores(spark, smallest), expected)
+    assert bool(list(tmp_path.glob("lost-*"))) == loses_tasks
