@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from poiscape.functions.categories import jaccard_of_sizes
 from poiscape.functions.columns import digest, number_array, once
 from poiscape.operators.frequent_subsets import settled_pairs, subset_levels
-from poiscape.operators.skew import BucketedRows, tiled_join
+from poiscape.operators.skew import BucketedRows, lookup, tiled_join
 from poiscape.workspace import as_table, discard, side_by_side
 
 NARROW_LABELS = 8
+# A wide set of up to this many labels looks for subsets under its pairs, a larger one by label.
+PAIRED_LABELS = 32
 
 # A function of (labels shared, size, other size), for whole numbers and for columns alike.
 Kernel = Callable[[Any, Any, Any], Any]
@@ -50,25 +52,41 @@ def with_subsets(sets: DataFrame, categories: str = "categories") -> DataFrame:
     )
 
 
+def rarest_first(sets: DataFrame, among: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Keep of each set the labels that sets ``among`` its group have, in order of how many do.
+
+    The other columns must tell the sets apart.
+    """
+    label = F.explode("categories").alias("label")
+    counts = among.select(*on, label).groupBy(*on, "label").count()
+    others = sets.drop("categories").columns
+    counted = lookup(sets.select(*others, label), counts, [*on, "label"])
+    ranked = F.sort_array(F.collect_set(F.struct("count", "label")))["label"]
+    return counted.groupBy(*others).agg(ranked.alias("categories"))
+
+
 def meeting_subsets(sets: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Each set once for every ``subset`` that it can share with a narrow set of its group.
 
-    Those of a wide set are grown: from its labels to the pairs that narrow sets have, and from
-    those to the longer subsets that begin with such a pair.
+    The narrow sets' subsets are filed under a ``handle`` of their labels that the fewest wide sets
+    have. So a common label does not bring every wide set to every subset that holds it.
     """
-    narrow = with_subsets(sets)
-    catalogue = narrow.select(*on, "subset").distinct()
-
-    def grown(found: DataFrame, length: int, is_next: Column) -> DataFrame:
-        options = catalogue.where(is_next).withColumn("prefix", F.slice("subset", 1, length))
-        candidates = found.withColumnRenamed("subset", "prefix").join(options, [*on, "prefix"])
-        is_inside = F.forall("subset", lambda label: F.array_contains("categories", label))
-        return candidates.where(is_inside).select(narrow.columns)
-
-    labels = sets.where(~is_narrow()).withColumn("subset", F.explode("categories"))
-    singles = labels.withColumn("subset", F.array("subset"))
-    doubles = grown(singles, 1, F.size("subset") == 2)
-    return narrow.union(singles).union(doubles).union(grown(doubles, 2, F.size("subset") > 2))
+    narrow, wide = with_subsets(sets), sets.where(~is_narrow())
+    named = sets.where(is_narrow()).select(*on, "categories", F.col("categories").alias("whole"))
+    ranked = with_subsets(rarest_first(named, wide, on)).where(F.size("subset") > 1)
+    handles = F.array(*(F.sort_array(F.slice("subset", 1, length)) for length in (1, 2)))
+    catalogue = ranked.select(*on, "subset").distinct().withColumn("handle", F.explode(handles))
+    catalogue = catalogue.withColumn("subset", F.sort_array("subset"))
+
+    labels = wide.select("*", F.posexplode("categories").alias("place", "label"))
+    size, single = F.size("categories"), F.array("label")
+    later = F.slice("categories", F.col("place") + 2, size)
+    pairs = F.transform(later, lambda other: F.array("label", other))
+    own = F.explode(F.when(size <= PAIRED_LABELS, pairs).otherwise(F.array(single)))
+    candidates = lookup(labels.withColumn("handle", own), catalogue, [*on, "handle"])
+    is_inside = F.forall("subset", lambda label: F.array_contains("categories", label))
+    longer = candidates.where(is_inside).select(narrow.columns)
+    return narrow.union(labels.select(*sets.columns, single)).union(longer)
 
 
 def shared_labels() -> Column:

@@ -22,6 +22,7 @@ from poiscape.operators.overlaps import (
     label_pairs,
     meeting_subsets,
     pair_value,
+    rarest_first,
     shared_labels,
     with_subsets,
 )
@@ -126,11 +127,7 @@ def _wide_candidates(sets: DataFrame, min_similarity: float) -> DataFrame:
     Labels are ordered rarest first, so one that very many sets have is in hardly any prefix.
     """
     near_wide = sets.where(F.size("categories") > overlaps.NARROW_LABELS * min_similarity)
-    carried = near_wide.select("set_id", F.explode("categories").alias("label"))
-    counted = lookup(carried, carried.groupBy("label").count(), ["label"])
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "label")))["label"]
-    ranked = materialize(counted.groupBy("set_id").agg(rarest_first.alias("categories")))
-
+    ranked = materialize(rarest_first(near_wide.select("set_id", "categories"), among=near_wide))
     # Sizes that are close enough for the threshold lie in the same band or in neighbouring ones.
     band = F.floor(F.log(1 / min_similarity + 0.01, F.size("categories"))).alias("band")
     left, right = _sides(ranked.select("*", band, _prefix_labels(min_similarity)), "set_id")

@@ -32,6 +32,7 @@ def everything_crowded() -> Iterator[None]:
         patch.setattr(visit_pairs, "BUSY_VISITS", 50)
         patch.setattr(visit_pairs, "MANY_PLACES", 5)
         patch.setattr(overlaps, "NARROW_LABELS", 3)
+        patch.setattr(overlaps, "PAIRED_LABELS", 5)
         patch.setattr(cluster_json, "PAGE_ENTRIES", 5)
         yield
 

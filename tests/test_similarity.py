@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard_of_sizes
-from poiscape.operators import frequent_subsets, similarity, skew
+from poiscape.operators import frequent_subsets, overlaps, similarity, skew
 from poiscape.operators.clusters import silhouettes
 from poiscape.operators.overlaps import OverlapSums
 from tests import dense
@@ -62,15 +62,21 @@ def test_most_similar_is_exact_with_ties_and_copies(spark, sets, k):
     assert_exact_top(spark, sets + copies, k)
 
 
-def test_searches_do_not_pair_the_wide_sets_of_a_common_label(spark, monkeypatch):
-    joins = []
+def recorded(monkeypatch, join, *modules):
+    """The list that will get the results of a kind of join in these modules."""
+    results = []
+
+    def recording(*arguments):
+        results.append(join(*arguments))
+        return results[-1]
+
+    for module in modules:
+        monkeypatch.setattr(module, join.__name__, recording)
+    return results
 
-    def recorded(*arguments):
-        joins.append(skew.tiled_join(*arguments))
-        return joins[-1]
 
-    for module in (similarity, frequent_subsets):
-        monkeypatch.setattr(module, "tiled_join", recorded)
+def test_searches_do_not_pair_the_wide_sets_of_a_common_label(spark, monkeypatch):
+    joins = recorded(monkeypatch, skew.tiled_join, similarity, frequent_subsets)
     pois = [
         (i, sorted(["common", f"town {i % 5}", *own_labels(i, 1 + i % 4), *own_labels(~i // 3, 6)]))
         for i in range(600)
@@ -90,8 +96,8 @@ def test_overlap_sums_equal_the_sum_over_all_pairs(spark, sets, kernel):
     sums = OverlapSums(frame(spark, SCHEMA, sets), "poi_id").of(held, kernel, total=F.col("poi_id"))
 
     def total(labels):
-        overlaps = ((poi, len({*labels} & {*theirs}), len(theirs)) for poi, theirs in sets[40:])
-        return sum(weight * kernel(n, len(labels), size) for weight, n, size in overlaps if n)
+        met = ((poi, len({*labels} & {*theirs}), len(theirs)) for poi, theirs in sets[40:])
+        return sum(weight * kernel(n, len(labels), size) for weight, n, size in met if n)
 
     expected = [(poi, float(total(labels))) for poi, labels in sets if total(labels)]
     assert_same_rows(sums.select("poi_id", "total"), expected)
@@ -104,6 +110,17 @@ def test_wide_sets_are_not_paired_with_the_narrow_sets_they_overlap(spark):
     assert links.count() == 2_000 * 3 + 100 * (31 + 30) + 100 * 100
 
 
+@pytest.mark.parametrize("n_rare", [7, 40], ids=["by pairs", "by labels"])
+def test_common_labels_do_not_make_every_narrow_subset_a_candidate(spark, monkeypatch, n_rare):
+    joins = recorded(monkeypatch, skew.lookup, overlaps)
+    narrow = [["a", "b", f"rare {i}"] for i in range(1_000)]
+    wide = [sorted(["a", "b", *(f"rare {i + k}" for k in range(n_rare))]) for i in range(200)]
+    met = overlaps.meeting_subsets(frame(spark, SCHEMA, enumerate(narrow + wide)))
+    n_longer = 200 * (1 + 3 * n_rare)
+    assert met.count() == 1_000 * 7 + 200 * (2 + n_rare) + n_longer
+    assert joins[-1].count() == n_longer
+
+
 def own_labels(owner, count):
     return [f"rare {owner}-{k}" for k in range(count)]
 
