@@ -33,7 +33,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -51,7 +51,7 @@ from poiscape.llm.batches import (
 )
 from poiscape.llm.columns import texts
 from poiscape.llm.word_cache import ID_LISTS, WordCache, encode_batch, use_threads
-from poiscape.operators.skew import lookup, shuffle_partitions
+from poiscape.operators.skew import lookup, numbered, shuffle_partitions
 from poiscape.task_files import create_file, open_file
 from poiscape.workspace import discard, scratch_path, staged
 
@@ -61,6 +61,10 @@ PART_KEYS = 1_000_000
 _ADDRESS = ("shard", "offset", "length")
 _SPARK_HASH_SEED = 42
 _TEXTS_PER_CALL = 64
+# Shard bounds come from this many draws per shard, which evens shards out to some three percent.
+_DRAWS_PER_SHARD = 1_024
+# Every kind of white space that a tokenizer must drop if it is to be used word by word.
+_SPACED_WORDS = " Some words,\twith\nall\r\nkinds  of\x0bspaces\x0c"
 
 ABSENT = -1
 
@@ -186,11 +190,12 @@ def write_token_store(
     """Encode all rows, add ``end_id`` to each, and write a store to a folder that does not exist.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library. ``by_word`` is several times faster
-    and gives the same ids for tokenizers that drop white space; a text of every block is checked
-    against that claim. A shard holds about ``shard_bytes`` of text.
+    and gives the same ids for tokenizers that drop white space. That claim is tried on every kind
+    of space, and on a text of every block. A shard holds about ``shard_bytes`` of text.
 
-    A null or empty text is just the end id. Null ids come first, rows of one id are ordered by a
-    hash of their text, repeated rows are all stored, and other columns are ignored.
+    A null or empty text is just the end id, and a long one is stored whole. Null ids come first,
+    rows of one id are ordered by a hash of their text, and repeated rows are all stored. Other
+    columns are ignored, and an empty table gives an empty store.
     """
     spark, docs = docs.sparkSession, texts(docs)
     files = FileSystem(spark, folder)
@@ -201,16 +206,8 @@ def write_token_store(
     dtype = "<u2" if largest_id < 2**16 else "<u4"
     writer = _ShardWriter(folder, definition, end_id, by_word, dtype)
 
-    text_bytes = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    n_shards = max(math.ceil(text_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
-    # The last column lets the sort split even a run of identical rows.
-    order = {"digest": F.xxhash64("text"), "origin": F.spark_partition_id()}
-    ordered = docs.withColumns(order).repartitionByRange(n_shards, "doc_id", *order)
-    records = staged(
-        ordered.sortWithinPartitions("doc_id", *order).mapInArrow(
-            writer.write, "doc_id long, shard long, row long, offset long, length long"
-        )
-    )
+    schema = "doc_id long, shard long, row long, offset long, length long"
+    records = staged(_in_shards(docs, shard_bytes).mapInArrow(writer.write, schema))
 
     sizes = records.groupBy("shard").agg(F.count("*"), F.sum("length")).toArrow()
     per_shard = np.zeros((2, sizes["shard"].to_numpy().max(initial=0) + 1), np.int64)
@@ -229,6 +226,40 @@ def write_token_store(
     return store
 
 
+def _in_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    """The rows in order, cut into partitions of equally many bytes rather than rows."""
+    order = {
+        "has_id": F.col("doc_id").isNotNull().cast("long"),
+        "id": F.coalesce("doc_id", F.lit(0)),
+        "digest": F.xxhash64("text"),
+        # This lets a bound fall even within a run of identical rows.
+        "origin": F.spark_partition_id().cast("long"),
+    }
+    docs = docs.withColumns(order)
+    sizes = staged(docs.select(*order, (F.octet_length("text") + 1).alias("size")))
+    total = sizes.agg(F.sum("size")).first()[0] or 1
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(total / shard_bytes), cores)
+
+    times = F.col("size") * (n_shards * _DRAWS_PER_SHARD / total) + F.rand(0)
+    draws = sizes.select(*order, F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
+    draws = numbered(draws, list(order))
+    step = draws.count() // n_shards + 1
+    bounds = draws.where((F.col("position") + 1) % step == 0).toArrow().sort_by("position")
+    discard(sizes)
+
+    def bisect(passed: Column, stride: Column) -> Column:
+        listed = (number_array([0, *bounds[name].to_pylist()]) for name in order)
+        bound = F.array(*(F.get(values, passed + stride) for values in listed))
+        is_beyond = (passed + stride <= len(bounds)) & (bound < F.array(*order))
+        return F.when(is_beyond, passed + stride).otherwise(passed)
+
+    strides = [2**power for power in reversed(range(n_shards.bit_length()))]
+    shard = F.aggregate(F.lit(strides), F.lit(0), bisect)
+    placed = docs.withColumn("shard", shard).repartitionById(n_shards, "shard")
+    return placed.sortWithinPartitions("doc_id", "digest").select("doc_id", "text")
+
+
 @dataclass(frozen=True)
 class _ShardWriter:
     folder: str
@@ -261,11 +292,18 @@ class _ShardWriter:
         use_threads(TaskContext.get().cpus())
         encode = partial(encode_batch, Tokenizer.from_str(self.definition))
         cache = WordCache(encode)
+
+        def word_by_word(some: pa.Array) -> pa.ListArray:
+            ids = cache.encode(split_words(some))
+            if ids[:1].to_pylist() != encode(some[:1].to_pylist()):
+                raise ValueError("this tokenizer cannot be used word by word")
+            return ids
+
+        if self.by_word:
+            word_by_word(pa.array([_SPACED_WORDS]))
         for block in text_blocks(batches):
             if self.by_word:
-                ids = cache.encode(split_words(block["text"]))
-                if ids[:1].to_pylist() != encode(block["text"][:1].to_pylist()):
-                    raise ValueError("this tokenizer cannot be used word by word")
+                ids = word_by_word(block["text"])
             else:
                 calls = batched(block["text"].to_pylist(), _TEXTS_PER_CALL)
                 ids = pa.concat_arrays([pa.array(encode(some), ID_LISTS) for some in calls])

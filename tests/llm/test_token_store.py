@@ -7,9 +7,16 @@ import pytest
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
-from poiscape.llm import batches, token_store, word_cache
+from poiscape.llm import array_files, batches, token_store, word_cache
 from poiscape.llm.token_store import TokenStore, token_files, write_token_store
-from tests.llm.corpora import ODD_ROWS, documents, sample_rows, tokenizer_file
+from tests.llm.corpora import (
+    ODD_ROWS,
+    documents,
+    losing_first_attempts,
+    prose,
+    sample_rows,
+    tokenizer_file,
+)
 from tests.support import assert_same_rows, frame, tuples
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -69,8 +76,22 @@ def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tmp_
         write_token_store(*arguments)
 
 
-def test_a_tokenizer_that_keeps_spaces_is_not_used_word_by_word(spark, tmp_path):
-    docs = documents(spark, [(1, "two words")])
+def test_shards_are_even_in_bytes_and_whole_after_lost_tasks(spark, tmp_path, monkeypatch):
+    for module in (token_store, array_files):
+        monkeypatch.setattr(module, "create_file", losing_first_attempts(tmp_path))
+    rows = [(i, prose(i, 300 if i < 400 else 2)) for i in range(4_000)]
+    folder, tokenizer = str(tmp_path / "store"), tokenizer_file(WORDS)
+    store = write_token_store(documents(spark, rows), folder, tokenizer, 2, shard_bytes=80_000)
+    found = store.fetch(store.keys(spark)).select("doc_id", "ids")
+    assert_same_rows(found, enumerate(encoded(WORDS, [text for _, text in rows])))
+    sizes = np.diff(store.starts)
+    assert len(list(tmp_path.glob("lost-shard-*"))) == len(sizes) > 8
+    assert list(tmp_path.glob("lost-part-*")) and sizes.max() < 1.2 * sizes.mean()
+
+
+@pytest.mark.parametrize("text", ["two words", "one"])
+def test_a_tokenizer_that_keeps_spaces_is_not_used_word_by_word(spark, tmp_path, text):
+    docs = documents(spark, [(1, text)])
     with pytest.raises(PySparkException, match="word by word"):
         write_token_store(docs, str(tmp_path / "store"), tokenizer_file(BYTES), 2, by_word=True)
 
