@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from poiscape.llm.batches import Batches, whole_groups
 from poiscape.operators.skew import numbered, shuffle_partitions, top_k
 from poiscape.workspace import staged
 
@@ -135,28 +136,29 @@ class _Grid:
         def every(count: int) -> Column:
             return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
 
+        def search(batches: Batches) -> Batches:
+            return (_search(tile, width, k, same_label) for tile in whole_groups(batches, "tile"))
+
         width, shard = self._width, F.pmod(F.xxhash64("vec_id"), F.lit(self._shards))
         candidates = self._rows.withColumn("shard", shard).withColumn("block", every(self._blocks))
         copies = anchors.withColumn("shard", every(self._shards))
-        usual = shuffle_partitions(anchors)
-        tasks = min(max(self._blocks * self._shards, usual), _MAX_WAVES * usual)
+        tasks = min(self._blocks * self._shards, _MAX_WAVES * shuffle_partitions(anchors))
         found = (
             copies.unionByName(candidates, allowMissingColumns=True)
-            .repartition(tasks, "block", "shard")
-            .groupBy("block", "shard")
-            .applyInArrow(
-                lambda tile: _search(tile, width, k, same_label),
-                ", ".join(f"{name} long" for name in _FOUND),
-            )
+            .withColumn("tile", F.col("block") * self._shards + F.col("shard"))
+            .drop("block", "shard")
+            .repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+            .sortWithinPartitions("tile", "vec_id")
+            .mapInArrow(search, ", ".join(f"{name} long" for name in _FOUND))
         )
         return top_k(found, ["anchor_id", "positive_id"], [F.desc("score"), "vec_id"], k)
 
 
-def _search(tile: pa.Table, width: int, k: int, same_label: bool) -> pa.Table:
-    tile = tile.sort_by("vec_id")
-    is_anchor = pc.is_valid(tile["windows"]).to_numpy()
+def _search(tile: pa.RecordBatch, width: int, k: int, same_label: bool) -> pa.RecordBatch:
+    """The ``k`` best candidates per window of a tile, whose rows are sorted by id."""
+    is_anchor = np.array(pc.is_valid(tile["windows"]))
     ids, vectors = tile["vec_id"].to_numpy(), _matrix(tile["vector"], width)
-    labels = tile["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+    labels = tile["label"].dictionary_encode().indices.to_numpy()
     anchor_ids, anchor_labels = ids[is_anchor], labels[is_anchor]
     ids, labels = ids[~is_anchor], labels[~is_anchor]
     windows = tile["windows"].drop_null().to_pylist()
@@ -174,7 +176,7 @@ def _search(tile: pa.Table, width: int, k: int, same_label: bool) -> pa.Table:
             best = inside[np.argsort(-scores[inside], kind="stable")[:k]]
             asked = anchor_ids[anchor], window["id"], window["score"]
             found.append(np.array(np.broadcast_arrays(*asked, ids[rows[best]], scores[best])))
-    return pa.table(list(np.hstack(found)), _FOUND)
+    return pa.record_batch(list(np.hstack(found)), _FOUND)
 
 
 def may_be_among_best(
@@ -207,18 +209,28 @@ def scores_along_tree(
     """
     edges, children = spanning_tree(anchors.astype(float))
     lengths = np.linalg.norm(candidates, axis=1)
-    edges += _SLACK * np.linalg.norm(anchors, axis=1).max(initial=0)
+    longest_anchor = np.linalg.norm(anchors, axis=1).max(initial=0)
+    edges += _SLACK * longest_anchor
+    exact = _exact_type(longest_anchor * lengths.max(initial=0))
+    anchors, candidates = anchors.astype(exact), candidates.astype(exact)
     pending = [(0, 0.0, 0.0)][: len(anchors)]
     while pending:
         anchor, lower, upper = pending.pop()
         reach = edges[anchor] * lengths
         lower, upper = lower - reach, upper + reach
         rows = np.flatnonzero(wanted(anchor, lower, upper))
-        lower[rows] = upper[rows] = scores = candidates[rows] @ anchors[anchor]
+        scores = (candidates.take(rows, axis=0) @ anchors[anchor]).astype(np.int64)
+        lower[rows] = upper[rows] = scores
         yield anchor, rows, scores
         pending += [(child, lower, upper) for child in children[anchor]]
 
 
+def _exact_type(greatest_sum: float) -> type:
+    """The fastest type in which whole numbers up to this size add up without rounding."""
+    floats = (kind for kind in (np.float32, np.float64) if greatest_sum < 2 ** np.finfo(kind).nmant)
+    return next(floats, np.int64)
+
+
 def spanning_tree(points: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
     """Per point, the distance to its parent, and its children with the largest subtree first.
 
@@ -248,7 +260,7 @@ def _kth_greatest(values: np.ndarray, k: int, default: int) -> float:
     return np.partition(values, -k)[-k] if len(values) >= k else default
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.int64)
     is_given = np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, np.newaxis]
     matrix[is_given] = pc.list_flatten(vectors).to_numpy()

@@ -72,6 +72,13 @@ def test_bounds_hold_and_spare_most_scores_where_anchors_lie_close():
     assert sum(len(rows) for _, rows, _ in visited) < 0.1 * exact.size
 
 
+@pytest.mark.parametrize("bits", [9, 12, 24, 29])
+def test_scores_are_exact_for_components_of_any_size(bits):
+    vectors = np.random.default_rng(bits).integers(2 ** (bits - 1), 2**bits, size=(40, 8))
+    visited = scores_along_tree(vectors[:5], vectors, lambda *_: np.ones(40, bool))
+    assert all((scores == vectors @ vectors[anchor]).all() for anchor, _, scores in visited)
+
+
 def test_the_tree_is_the_shortest_that_spans_the_anchors():
     edges, children = spanning_tree(np.array([[3.0, 4], [3, 14], [3, 5], [0, 0], [3, 5], [3, 7]]))
     assert list(edges) == [5, 7, 1, 5, 0, 2]
