@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from poiscape.llm.batches import mix
 from poiscape.operators.skew import lookup, numbered
 from poiscape.sources.files import publish
+from poiscape.workspace import as_table
 
 _NOWHERE = -1
 
@@ -40,7 +41,7 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     grown = assign_shards(summaries, regular_tree(N_SHARDS + 1))
     placed = assign_shards(grown.withColumnRenamed("shard", "grown_shard"), regular_tree(N_SHARDS))
-    return with_slots(placed).select(
+    return with_slots(as_table(placed)).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
 
@@ -132,7 +133,8 @@ def with_slots(sharded: DataFrame) -> DataFrame:
     """Add or replace ``slot``: each row's number in its shard, gapless from 0, by ``doc_id``.
 
     Null ids come first, and repeated rows get a slot each. The numbering is a range sort over all
-    shards at once, so no shard, and no id, has to pass through a single task.
+    shards at once, so no shard, and no id, has to pass through a single task. That reads the rows
+    twice, so store them first. An empty table gives no rows.
     """
     rows = sharded.drop("slot").select(
         "shard", "doc_id", F.spark_partition_id().alias("origin"), F.struct("*").alias("row")
