@@ -5,6 +5,9 @@ again, until every leaf is small or a single position. The levels are ordinary D
 sites descend through them by joins. A box wholly inside a site's circle is answered from its
 totals, and a box out of reach is dropped, so only the points along the edge are looked at one by
 one. Where nothing is crowded there are no levels, and a search is one equi-join.
+
+Splitting bounds the points of a box, but any number of sites can gather around it. Such a box is
+salted at each step, so that its sites are shared among tasks and only its few rows are copied.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poiscape.functions.geo import cartesian, chord_m
-from poiscape.operators.skew import balanced_join, shuffle_partitions
+from poiscape.operators.skew import any_is_small, balanced_join, shuffle_partitions
 from poiscape.operators.spatial import OTHER_POSITION, Grid, distance_to_other
 from poiscape.workspace import as_table, materialize
 
@@ -50,6 +53,7 @@ class PointTree:
     ) -> None:
         self._radius_m = radius_m
         self._grid = Grid(radius_m)
+        self._on = list(on)
         # A box is named by its grid cell and a path with one character per level.
         self.address = [*on, "cell", "path"]
         self._levels: list[DataFrame] = []
@@ -76,31 +80,50 @@ class PointTree:
             *(F.max(value).alias(f"{axis}_max") for axis, value in cartesian().items()),
         )
 
-    def _descend(self, frontier: DataFrame, level: DataFrame, wanted: Column) -> DataFrame:
+    def _join_boxes(
+        self,
+        sites: DataFrame,
+        frontier: DataFrame,
+        stored: DataFrame,
+        how: str = "inner",
+        also_on: Sequence[str] = (),
+    ) -> DataFrame:
+        """Join the ``frontier`` of boxes that ``sites`` have reached to a few rows per box."""
+        on = [*self.address, *also_on]
+        if any_is_small(sites, stored):
+            return frontier.join(stored, on, how)
+        return balanced_join(materialize(frontier), stored, on, how)
+
+    def _descend(
+        self, sites: DataFrame, frontier: DataFrame, level: DataFrame, wanted: Column
+    ) -> DataFrame:
         """Replace each wanted box that was split by its children, with bounds on their distance."""
-        parent = F.left("path", F.length("path") - 1)
         children = level.select(
-            F.struct(*self.address[:-1], parent.alias("path")).alias("parent"),
+            *self.address[:-1],
+            F.left("path", F.length("path") - 1).alias("path"),
             F.col("path").alias("child"),
+            F.lit(True).alias("is_wanted"),
             *(f"{axis}_{end}" for axis in _AXES for end in ("min", "max")),
         )
-        is_child = [F.col(name) == F.col(f"parent.{name}") for name in self.address]
+        marked = frontier.withColumn("is_wanted", wanted)
         found = {"path": F.col("child"), "least_m": _least_gap(), "most_m": _greatest_gap()}
         was_split = F.col("child").isNotNull()
         return (
-            frontier.join(children, [*is_child, wanted], "left")
+            self._join_boxes(sites, marked, children, "left", also_on=["is_wanted"])
             .withColumns({k: F.when(was_split, v).otherwise(F.col(k)) for k, v in found.items()})
             .select(*frontier.columns)
         )
 
     def _roots(self, sites: DataFrame) -> DataFrame:
         unbounded = {"path": F.lit(""), "least_m": F.lit(0.0), "most_m": F.lit(math.inf)}
+        for name in self._on:
+            sites = sites.where(F.col(name).isNotNull())
         sites = sites.repartition(shuffle_partitions(sites), *sites.columns)
         return self._grid.with_cells_in_reach(sites.withColumns(cartesian())).withColumns(unbounded)
 
-    def _points_in_reach(self, frontier: DataFrame) -> DataFrame:
+    def _points_in_reach(self, sites: DataFrame, frontier: DataFrame) -> DataFrame:
         return (
-            frontier.join(self.points.withColumnsRenamed(OTHER_POSITION), self.address)
+            self._join_boxes(sites, frontier, self.points.withColumnsRenamed(OTHER_POSITION))
             .where(F.abs(F.col("lat") - F.col("other_lat")) <= self._grid.reach)
             .withColumn("distance_m", distance_to_other())
             .where(F.col("distance_m") < self._radius_m)
@@ -110,14 +133,15 @@ class PointTree:
         """Pair sites with the single points and the whole boxes strictly inside their radius."""
         frontier = self._roots(sites)
         if not self._levels:
-            return Cover(self._points_in_reach(frontier), None)
+            return Cover(self._points_in_reach(sites, frontier), None)
         radius = chord_m(self._radius_m)
         is_inside = F.col("most_m") < radius
         for level in self._levels:
-            frontier = self._descend(frontier, level, ~is_inside).where(F.col("least_m") <= radius)
+            frontier = self._descend(sites, frontier, level, ~is_inside)
+            frontier = frontier.where(F.col("least_m") <= radius)
         frontier = materialize(frontier.select(*sites.columns, "cell", "path", "most_m"))
         boxes = frontier.where(is_inside).drop("most_m")
-        return Cover(self._points_in_reach(frontier.where(~is_inside)), boxes)
+        return Cover(self._points_in_reach(sites, frontier.where(~is_inside)), boxes)
 
     def contents(self) -> DataFrame:
         """Each point once for every box that holds it, under that box's ``address``."""
@@ -135,7 +159,7 @@ class PointTree:
         parts = points.select(*columns)
         if boxes is not None:
             box_totals = as_table(self.contents().groupBy(*self.address, *by).agg(*sums))
-            parts = parts.union(boxes.join(box_totals, self.address).select(*columns))
+            parts = parts.union(self._join_boxes(sites, boxes, box_totals).select(*columns))
         return parts.groupBy(*sites.columns, *by).agg(*sums)
 
     def nearest(self, sites: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -157,9 +181,9 @@ class PointTree:
             F.min("most_m").over(Window.partitionBy(*sites.columns)), F.lit(chord_m(self._radius_m))
         )
         for level in self._levels:
-            frontier = self._descend(frontier, level, F.lit(True)).withColumn("best_m", best)
+            frontier = self._descend(sites, frontier, level, F.lit(True)).withColumn("best_m", best)
             frontier = frontier.where(F.col("least_m") <= F.col("best_m")).drop("best_m")
-        return self._points_in_reach(frontier)
+        return self._points_in_reach(sites, frontier)
 
 
 def _longest_side() -> Column:

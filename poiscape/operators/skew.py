@@ -65,9 +65,7 @@ def balanced_join(
         # Equal values have equal hashes only if they are of one type.
         types = dict(rows.dtypes)
         hashed = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in on)).alias("_key")
-        share = min(_HOT_DRAWS / SALT_ROWS, 1.0)
-        drawn = rows.select(hashed).sample(share, seed=0).groupBy("_key")
-        hot = HotKeys(drawn.agg((F.count("*") / share).alias("count")), "_key")
+        hot = HotKeys.sampled(rows.select(hashed), "_key")
         rows = hot.dealt(rows.select("*", hashed), F.spark_partition_id()).drop("_key")
         stored, salt = hot.copied(stored.select("*", hashed)).drop("_key"), hot.on[1:]
     renamed = {key: f"_lookup_{key}" for key in (*on, *salt)}
@@ -76,6 +74,11 @@ def balanced_join(
     return joined.drop(*renamed.values(), *salt)
 
 
+def any_is_small(*tables: DataFrame) -> bool:
+    """Whether the planner knows one of the tables to be small enough to broadcast."""
+    return any(map(_is_broadcast, tables))
+
+
 def _is_broadcast(stored: DataFrame) -> bool:
     settings = stored.sparkSession._jsparkSession.sessionState().conf()
     size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -99,6 +102,13 @@ class HotKeys:
         if listed:
             self._parts = F.broadcast(sizes.sparkSession.createDataFrame(listed, parts.schema))
 
+    @classmethod
+    def sampled(cls, rows: DataFrame, key: str) -> HotKeys:
+        """Salts from estimated counts, for one pass over ``rows`` that shuffles few of them."""
+        share = min(_HOT_DRAWS / SALT_ROWS, 1.0)
+        drawn = rows.select(key).sample(share, seed=0).groupBy(key)
+        return cls(drawn.agg((F.count("*") / share).alias("count")), key)
+
     def dealt(self, rows: DataFrame, by: Column) -> DataFrame:
         """Give each row the one salt of its key that a hash of ``by`` picks."""
         return self._salted(rows, lambda parts: F.pmod(F.xxhash64(by), parts))

@@ -11,7 +11,7 @@ from poiscape.operators.overlaps import OverlapSums
 from poiscape.operators.point_tree import PointTree
 from poiscape.operators.skew import lookup, numbered, top_k
 from poiscape.operators.visits import dwell_seconds
-from poiscape.workspace import as_table, materialize
+from poiscape.workspace import materialize
 
 
 def venue_neighbourhoods(venues: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
@@ -93,7 +93,7 @@ def _box_parts(tree: PointTree, boxes: DataFrame) -> DataFrame:
     own_bits = F.when(is_home, F.map_from_entries("own_bitmap")[F.col("word")])
     only_own = F.coalesce(own_bits, F.lit(0)).bitwiseAND(F.col("carried_once"))
     others = F.col("n") - is_home.cast("long")
-    neighbours = boxes.join(as_table(_box_bitmaps(held, box)), box).select(
+    neighbours = lookup(boxes, _box_bitmaps(held, box), box).select(
         "own_place", others.alias("n"), "word", F.col("bits").bitwiseXOR(only_own).alias("bits")
     )
 

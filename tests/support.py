@@ -19,6 +19,9 @@ from poiscape.operators import overlaps, point_tree, skew, visit_pairs
 from poiscape.sources import cluster_json
 from poiscape.sources.tables import SCHEMAS
 
+# With these settings Spark neither avoids a shuffle nor mends a skewed one.
+PLAIN_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+
 
 @contextmanager
 def everything_crowded() -> Iterator[None]:

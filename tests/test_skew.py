@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from poiscape.operators import graphs, skew
 from poiscape.workspace import as_table
-from tests.support import assert_same_rows, frame, sql_settings, tuples
+from tests.support import PLAIN_SHUFFLES, assert_same_rows, frame, sql_settings, tuples
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -56,8 +56,7 @@ def test_a_large_lookup_salts_hot_and_null_keys_without_adaptive_execution(spark
     keys = [(0, None, i)[i % 3] for i in range(30_000)]
     rows = frame(spark, "a long, key int", enumerate(keys)).repartition(64)
     table = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
-    plain = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
-    with sql_settings(spark, plain):
+    with sql_settings(spark, PLAIN_SHUFFLES):
         joined = skew.lookup(rows, table, ["key"], how)
         found = joined.withColumn("task", F.spark_partition_id()).toArrow()
     known = [(a, key, -key) for a, key in enumerate(keys) if key is not None and key % 2 == 0]

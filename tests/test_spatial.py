@@ -5,11 +5,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from poiscape.operators import skew
 from poiscape.operators.point_tree import PointTree
 from poiscape.operators.sites import clusters_near, site_verdicts
 from poiscape.operators.spatial import radius_join
-from tests.support import assert_same_rows, frame, haversine
+from tests.support import PLAIN_SHUFFLES, assert_same_rows, frame, haversine, sql_settings
 
 SITES = "site long, lat double, lon double"
 POINTS = "point long, lat double, lon double"
@@ -82,6 +84,24 @@ def test_a_crowd_inside_the_radius_is_counted_without_pairing(spark):
     assert_same_rows(tree.totals(crowd, ["n"]).groupBy("n").count(), [(40_000, 40_000)])
 
 
+def test_a_crowd_of_sites_around_one_point_is_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SALT_ROWS", 400)
+    sites = [(site, 48.2 + site * 1e-8, 16.4) for site in range(20_000)]
+    with sql_settings(spark, PLAIN_SHUFFLES):
+        tree = PointTree(frame(spark, POINTS, [(1, 48.2, 16.4), (2, 10.0, 10.0)]), 200)
+        pairs = tree.cover(frame(spark, SITES, sites)).points
+        found = pairs.select("site", "point", F.spark_partition_id().alias("task")).toArrow()
+    assert_same_rows(found.drop_columns("task"), [(site, 1) for site, *_ in sites])
+    assert max(Counter(found["task"].to_pylist()).values()) < len(sites) / 2
+
+
+def test_a_null_kind_agrees_with_nothing(spark, crowded):
+    rows = [(1, 0.0, 0.0, "bar"), (2, 0.0, 0.0, None)]
+    tree = PointTree(frame(spark, f"{POINTS}, kind string", rows), on=["kind"])
+    nearest = tree.nearest(frame(spark, f"{SITES}, kind string", rows), ["point"])
+    assert_same_rows(nearest.select("site", "point"), [(1, 1)])
+
+
 @pytest.mark.parametrize("half_width", [0.05, 0.0012])
 def test_boxes_equal_brute_force_on_and_around_their_edges(spark, half_width):
     chance = random.Random(8)
