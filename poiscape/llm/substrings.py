@@ -14,6 +14,9 @@ smaller id. Words are split at ASCII white space and compared exactly.
    So the windows around a seed that its match did not cover are compared among themselves, which
    makes the result exact.
 5. Matches that overlap or touch are merged into maximal repeats.
+
+A passage that much of the corpus shares makes its anchors, its first stretch and its windows hot
+keys. The joins on all three are salted.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from pyspark.sql import functions as F
 
 from poiscape.llm.batches import Batches, mix, ranges, run_starts, split_words, text_blocks
 from poiscape.llm.columns import KEY, find_all, keyed_texts
+from poiscape.operators.skew import HotKeys, salted_lookup
 from poiscape.workspace import discard, staged
 
 # Seeds are extended together if they lie in the same stretch of this many words on both sides.
@@ -79,10 +83,12 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 6) ->
 
     unsettled = outcomes.where(F.col("window").isNotNull())
     holders = unsettled.groupBy("window").agg(
-        F.min("key.doc_id").alias("first"), F.max("key.doc_id").alias("last")
+        F.min("key.doc_id").alias("first"),
+        F.max("key.doc_id").alias("last"),
+        F.count("*").alias("count"),
     )
     holders = staged(holders.where(F.col("first") < F.col("last")))
-    late = unsettled.join(holders, "window").where(F.col("key.doc_id") > F.col("first"))
+    late = salted_lookup(unsettled, holders, "window").where(F.col("key.doc_id") > F.col("first"))
     matches = outcomes.where(F.col("window").isNull()).union(late.select(outcomes.columns))
     span = F.struct("start", "end")
     spans = staged(matches.groupBy("key").agg(F.collect_set(span).alias("spans")))
@@ -98,25 +104,28 @@ def _seed_pairs(docs: DataFrame, lengths: _Lengths) -> DataFrame:
     def once_per_text(batches: Batches) -> Batches:
         for block in text_blocks(batches):
             rows, _, anchors = _winnow(block["text"], lengths)
-            _, firsts = np.unique(anchors + rows, return_index=True)
-            yield pa.record_batch({"anchor": anchors[firsts]})
+            _, firsts, counts = np.unique(anchors + rows, return_index=True, return_counts=True)
+            yield pa.record_batch({"anchor": anchors[firsts], "n": counts.astype(np.int32)})
 
     def located(batches: Batches) -> Batches:
         for block in text_blocks(batches):
             rows, places, anchors = _winnow(block["text"], lengths)
             yield pa.record_batch({"key": block["key"].take(rows), "at": places, "anchor": anchors})
 
-    uses = docs.select("text").mapInArrow(once_per_text, "anchor long").groupBy("anchor").count()
-    shared = staged(uses.where(F.col("count") > 1).select("anchor"))
+    uses = docs.select("text").mapInArrow(once_per_text, "anchor long, n int")
+    uses = uses.groupBy("anchor").agg(F.count("*").alias("n_texts"), F.sum("n").alias("count"))
+    shared = staged(uses.where(F.col("n_texts") > 1).drop("n_texts"))
+    hot = HotKeys(shared, "anchor")
     anchors = docs.mapInArrow(located, f"key {KEY}, at int, anchor long")
-    seeds = staged(anchors.join(shared, "anchor", "left_semi"))
+    anchors = hot.dealt(anchors, F.struct("key", "at", F.spark_partition_id()))
+    seeds = staged(anchors.join(hot.copied(shared), hot.on, "left_semi"))
     first = F.min(F.struct(F.col("key").alias("source"), F.col("at").alias("source_at")))
     sources = staged(seeds.groupBy("anchor").agg(first.alias("first")).select("anchor", "first.*"))
 
     is_source = (F.col("key") == F.col("source")) & (F.col("at") == F.col("source_at"))
     own, other = (F.floor(F.col(name) / STRETCH_WORDS).cast("int") for name in ("at", "source_at"))
     pairs = (
-        seeds.join(sources, "anchor")
+        seeds.join(hot.copied(sources), hot.on)
         .where(~is_source)
         .groupBy("key", own.alias("own_stretch"), "source", other.alias("stretch"))
         .agg(F.sort_array(F.collect_set(F.struct("at", "source_at"))).alias("seeds"))
@@ -162,9 +171,6 @@ def _extended(docs: DataFrame, pairs: DataFrame, lengths: _Lengths) -> DataFrame
         _quote, f"key {KEY}, span struct<start: int, end: int>, words binary"
     )
     quotes = staged(quoted.distinct())
-    both_sides = pairs.join(quotes, ["key", "span"]).join(
-        quotes.toDF("source", "source_span", "source_words"), ["source", "source_span"]
-    )
 
     def extend(batches: Batches) -> Batches:
         for batch in batches:
@@ -179,7 +185,7 @@ def _extended(docs: DataFrame, pairs: DataFrame, lengths: _Lengths) -> DataFrame
                 columns += [pa.array(places, pa.int32()) for places in (starts, ends)]
                 yield pa.record_batch(columns, ["key", "window", "start", "end"])
 
-    jobs = both_sides.select(
+    jobs = _with_both_quotes(pairs, quotes).select(
         *("key", "words", "at", "source_words", "source_at"),
         F.col("span.start").alias("offset"),
         F.col("source_span.start").alias("source_offset"),
@@ -190,6 +196,16 @@ def _extended(docs: DataFrame, pairs: DataFrame, lengths: _Lengths) -> DataFrame
     return outcomes
 
 
+def _with_both_quotes(pairs: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add the ``words`` of each pair's own span, and the ``source_words`` of its source's."""
+    source = ["source", "source_span"]
+    origin = F.xxhash64(*source).alias("origin")
+    hot = HotKeys.sampled(pairs.select(origin), "origin")
+    own = hot.dealt(pairs.join(quotes, ["key", "span"]).select("*", origin), F.col("key"))
+    others = hot.copied(quotes.toDF(*source, "source_words").select("*", origin))
+    return own.drop("origin").join(others.drop("origin"), [*source, *hot.on[1:]])
+
+
 def _quote(batches: Batches) -> Batches:
     for block in text_blocks(batches):
         quotes = []

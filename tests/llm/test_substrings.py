@@ -1,11 +1,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from poiscape.llm import substrings
 from poiscape.llm.substrings import SUBSTRING_DEDUP_SQL, remove_repeats, substring_dedup
+from poiscape.operators import skew
 from tests.llm.corpora import ODD_ROWS, corpus_sql, documents, prose, words
-from tests.support import assert_same_rows, tuples
+from tests.support import PLAIN_SHUFFLES, assert_same_rows, sql_settings, tuples
 
 
 def window_by_window(rows, size):
@@ -23,9 +25,15 @@ def window_by_window(rows, size):
         yield doc_id, len(words(text)), len(removed), kept
 
 
-@pytest.mark.parametrize("size, seed_words, stretch", [(13, 6, 128), (9, 2, 5)])
-def test_the_result_equals_comparing_every_window(spark, monkeypatch, size, seed_words, stretch):
+@pytest.mark.parametrize(
+    "size, seed_words, stretch, salt_rows",
+    [(13, 6, 128, skew.SALT_ROWS), (9, 2, 5, skew.SALT_ROWS), (13, 6, 128, 3)],
+)
+def test_the_result_equals_comparing_every_window(
+    spark, monkeypatch, size, seed_words, stretch, salt_rows
+):
     monkeypatch.setattr(substrings, "STRETCH_WORDS", stretch)
+    monkeypatch.setattr(skew, "SALT_ROWS", salt_rows)
     rng = random.Random(size)
     original = prose(6, 400).split()
     texts = [" ".join(rng.choices("ab", k=rng.randrange(200))) for _ in range(25)]
@@ -46,6 +54,25 @@ def test_repeats_are_maximal_and_the_other_text_keeps_its_layout(spark):
     assert second == (2, 314, 300, [{"start": 1, "end": 301}], f"Intro:\n\nthen\t{short}")
 
 
+def test_a_passage_that_all_documents_share_is_split_at_every_step(spark, monkeypatch):
+    staged, shares = substrings.staged, []
+
+    def measured(rows):
+        table = staged(rows)
+        sizes = [size for _, size in table.groupBy(F.input_file_name()).count().collect()]
+        if sum(sizes) > 1_000:
+            shares.append(max(sizes) / sum(sizes))
+        return table
+
+    monkeypatch.setattr(skew, "SALT_ROWS", 50)
+    monkeypatch.setattr(substrings, "staged", measured)
+    docs = documents(spark, list(enumerate([prose(1, 13)] * 3_000)))
+    with sql_settings(spark, PLAIN_SHUFFLES):
+        removed = remove_repeats(docs).groupBy("n_removed").count()
+        assert_same_rows(removed, [(0, 1), (13, 2_999)])
+    assert max(shares) < 0.4
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
