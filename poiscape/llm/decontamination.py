@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from poiscape.functions.columns import once
 from poiscape.llm.columns import find_all, keyed_rows, row_key, shingles, text_of
-from poiscape.operators.skew import lookup
+from poiscape.operators.skew import balanced_join, lookup
 from poiscape.workspace import as_table
 
 # Tables of at most three numbers per row are broadcast up to this many rows, and shuffled beyond.
@@ -106,24 +106,25 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
     index = as_table(_item_shingles(items, rule))
     partitions = _partitions(index, rule)
     is_small = sum(each.n_shingles for each in partitions) <= BROADCAST_SHINGLES
-    hinted = F.broadcast(index) if is_small else index
     widths = sorted({each.width for each in partitions}) or [rule.shingle_words]
 
-    def probing(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        return rows if is_small else rows.where(_may_be_among(wanted))
+    def probe(rows: DataFrame, wanted: DataFrame, on: list[str], how: str) -> DataFrame:
+        """Join to part of the index. If it is large, filter first, and salt the common hashes."""
+        if is_small:
+            return rows.join(F.broadcast(wanted), on, how)
+        return balanced_join(as_table(rows.where(_may_be_among(wanted))), wanted, on, how)
 
     signed = ["partition", "hash"]
-    signatures = hinted.where(F.col("in_signature")).select(*signed, "item")
-    offered = _document_signatures(docs, partitions, widths)
-    meetings = probing(offered, signatures).join(signatures, signed)
+    signatures = index.where(F.col("in_signature")).select(*signed, "item")
+    meetings = probe(_document_signatures(docs, partitions, widths), signatures, signed, "inner")
     candidates = as_table(meetings.select("key", "item").distinct())
 
     suspects = docs.join(candidates, "key", "left_semi").select("key", once(_words()))
     every = F.concat(*(F.array_distinct(shingles(F.col("words"), width)) for width in widths))
     held = suspects.select("key", F.explode(every).alias("shingle"))
-    held = probing(held.withColumn("hash", F.xxhash64("shingle")), index)
-    held = held.join(hinted.select("hash"), "hash", "left_semi").drop("hash")
-    wanted = candidates.join(index.select("item", "size", "shingle"), "item")
+    held = held.withColumn("hash", F.xxhash64("shingle"))
+    held = probe(held, index.select("hash"), ["hash"], "left_semi").drop("hash")
+    wanted = balanced_join(candidates, index.select("item", "size", "shingle"), ["item"])
     shared = wanted.join(held.distinct(), ["key", "shingle"], "left_semi")
     shared = shared.groupBy("key", "item", "size").count()
     return shared.where(F.col("count") >= rule.needed(F.col("size"))).select(
