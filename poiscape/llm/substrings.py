@@ -21,7 +21,6 @@ keys. The joins on all three are salted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,22 +32,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiscape.llm.batches import Batches, mix, ranges, run_starts, split_words, text_blocks
-from poiscape.llm.columns import KEY, find_all, keyed_texts
+from poiscape.llm.columns import KEY, keyed_texts
 from poiscape.operators.skew import HotKeys, salted_lookup
 from poiscape.workspace import discard, staged
 
 # Seeds are extended together if they lie in the same stretch of this many words on both sides.
 STRETCH_WORDS = 128
 
-_WORD = re.compile(rb"(\S+)")
+# Any run of white space but a single space.
+_UNEVEN_SPACE = r"\s(?:\s+|(?<! ))"
 _SPANS = "array<struct<start: int, end: int>>"
-_ARROW_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many words lie in runs of 13 that an earlier one has, and what is left."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    kept_words = F.array_join(find_all(F.col("text"), r"\S+"), " ")
+    kept_words = F.trim(F.regexp_replace("text", _UNEVEN_SPACE, " "))
     return remove_repeats(docs, min_words=13).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
@@ -176,8 +175,8 @@ def _extended(docs: DataFrame, pairs: DataFrame, lengths: _Lengths) -> DataFrame
         for batch in batches:
             found = [
                 (row, *outcome)
-                for row, pair in enumerate(batch.drop_columns("key").to_pylist())
-                for outcome in _extend(lengths, **pair)
+                for row, pair in enumerate(zip(*map(_as_list, batch.columns[1:])))
+                for outcome in _extend(lengths, *pair)
             ]
             if found:
                 rows, starts, ends, windows = zip(*found)
@@ -203,16 +202,49 @@ def _with_both_quotes(pairs: DataFrame, quotes: DataFrame) -> DataFrame:
     hot = HotKeys.sampled(pairs.select(origin), "origin")
     own = hot.dealt(pairs.join(quotes, ["key", "span"]).select("*", origin), F.col("key"))
     others = hot.copied(quotes.toDF(*source, "source_words").select("*", origin))
-    return own.drop("origin").join(others.drop("origin"), [*source, *hot.on[1:]])
+    return own.join(others, [*hot.on, *source])
+
+
+def _as_list(column: pa.Array) -> list:
+    """The values of a column without nulls, by way of NumPy, which makes no Arrow scalars."""
+    values = column.to_numpy(zero_copy_only=False).tolist()
+    return [each.tolist() for each in values] if pa.types.is_list(column.type) else values
+
+
+class _Layout:
+    """A block of texts as one run of bytes, with the places where its texts and words begin."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        raw = _as_list(texts.cast(pa.binary()))
+        self.data = b"".join(raw)
+        self.text_starts = np.cumsum([0, *map(len, raw)])
+        codes = np.frombuffer(self.data, np.uint8)
+        is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+        may_begin = np.append(True, is_space)
+        may_begin[self.text_starts] = True
+        self._word_starts = np.append(np.flatnonzero(may_begin[:-1] & ~is_space), len(codes))
+        self.first_words = self._word_starts.searchsorted(self.text_starts)
+
+    def byte_of(self, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Where the word at each position of each row begins, or its text ends if it has fewer."""
+        words = np.minimum(self.first_words[rows] + positions, self.first_words[rows + 1])
+        return np.minimum(self._word_starts[words], self.text_starts[rows + 1])
+
+    def slices(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        return [self.data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+
+
+def _flat(spans: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """The row, start and end of every span."""
+    columns = spans.value_parent_indices(), *spans.flatten().flatten()
+    return tuple(column.to_numpy() for column in columns)
 
 
 def _quote(batches: Batches) -> Batches:
     for block in text_blocks(batches):
-        quotes = []
-        for text, spans in zip(block["text"].cast(pa.binary()), block["spans"].to_pylist()):
-            words = text.as_py().split()
-            quotes += [b" ".join(words[span["start"] : span["end"]]) for span in spans]
-        keys = block["key"].take(block["spans"].value_parent_indices())
+        layout, (rows, starts, ends) = _Layout(block["text"]), _flat(block["spans"])
+        quotes = layout.slices(layout.byte_of(rows, starts), layout.byte_of(rows, ends))
+        keys = block["key"].take(rows)
         yield pa.record_batch({"key": keys, "span": block["spans"].flatten(), "words": quotes})
 
 
@@ -220,67 +252,72 @@ def _extend(
     lengths: _Lengths,
     words: bytes,
     at: list[int],
-    offset: int,
     source_words: bytes,
     source_at: list[int],
+    offset: int,
     source_offset: int,
     source_is_earlier: bool,
 ) -> Iterator[tuple[int, int, bytes | None]]:
-    """Grow the seeds of two stretches into matches, then list the windows that none covers."""
+    """Grow the seeds of two stretches into matches, then list the windows that none covers.
+
+    A set of windows is an integer, with a bit for the position at which each starts.
+    """
     own, other = words.split(), source_words.split()
-    seeded, covered = set(), set()
+    reach, last_window = lengths.reach, len(own) - lengths.window
+    seeded = covered = 0
     for place, source_place in zip(at, source_at):
         start = end = place - offset
-        shift = source_place - source_offset - start
-        windows = range(max(start - lengths.reach, 0), min(start, len(own) - lengths.window) + 1)
-        seeded.update(windows)
-        if not source_is_earlier or covered.issuperset(windows):
+        windows = (2 << min(start, last_window)) - (1 << max(start - reach, 0))
+        seeded |= windows
+        if not source_is_earlier or windows & covered == windows:
             continue
+        shift = source_place - source_offset - start
         lowest, highest = max(0, -shift), min(len(own), len(other) - shift)
         while start > lowest and own[start - 1] == other[start - 1 + shift]:
             start -= 1
         while end < highest and own[end] == other[end + shift]:
             end += 1
         if end - start >= lengths.window:
-            covered.update(range(start, end - lengths.window + 1))
+            covered |= (2 << (end - lengths.window)) - (1 << start)
             yield offset + start, offset + end, None
-    for start in seeded - covered:
+    unsettled = seeded & ~covered
+    while unsettled:
+        start = unsettled.bit_length() - 1
+        unsettled ^= 1 << start
         end = start + lengths.window
         yield offset + start, offset + end, xxhash.xxh3_128_digest(b" ".join(own[start:end]))
 
 
 def _cut_out(batches: Batches) -> Batches:
     for block in text_blocks(batches):
-        texts = block["text"].cast(pa.binary()).to_pylist()
-        repeats = [_maximal(spans or []) for spans in block["spans"].to_pylist()]
+        layout = _Layout(block["text"])
+        rows, starts, ends = _maximal(*_flat(block["spans"]))
+        first_repeats = rows.searchsorted(np.arange(len(block) + 1)).astype(np.int32)
+        repeats = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+        cuts, resumptions = layout.byte_of(rows, starts), layout.byte_of(rows, ends)
+        kept = layout.slices(np.append(0, resumptions), np.append(cuts, len(layout.data)))
+        borders = layout.text_starts - np.append(0, np.cumsum(resumptions - cuts))[first_repeats]
+        buffers = pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(b"".join(kept))
         yield pa.record_batch(
             {
                 "doc_id": block["key"].field("doc_id"),
-                "n_words": [len(text.split()) for text in texts],
-                "n_removed": [sum(end - start for start, end in spans) for spans in repeats],
-                "repeats": pa.array(repeats, _ARROW_SPANS),
-                "text": pa.array(map(_without, texts, repeats), pa.string()),
+                "n_words": np.diff(layout.first_words),
+                "n_removed": np.diff(np.append(0, np.cumsum(ends - starts))[first_repeats]),
+                "repeats": pa.ListArray.from_arrays(first_repeats, repeats),
+                "text": pa.StringArray.from_buffers(len(block), *buffers),
             }
         )
 
 
-def _maximal(spans: list[dict[str, int]]) -> list[tuple[int, int]]:
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], end)
-        else:
-            merged.append((start, end))
-    return merged
-
-
-def _without(text: bytes, repeats: list[tuple[int, int]]) -> bytes:
-    if not repeats:
-        return text
-    parts = _WORD.split(text)
-    for start, end in repeats:
-        parts[2 * start + 1 : 2 * end + 1] = [b""] * (2 * (end - start))
-    return b"".join(parts)
+def _maximal(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Merge the spans of a row that overlap or touch, and sort them by row and start."""
+    # With its row in the upper half of each bound, one sweep serves all rows.
+    starts, ends = (rows.astype(np.int64) << 32 | bounds for bounds in (starts, ends))
+    order = starts.argsort()
+    starts, reached = starts[order], np.maximum.accumulate(ends[order])
+    opens = starts > np.append(-1, reached)[:-1]
+    starts, ends = starts[opens], reached[np.roll(opens, -1)]
+    return starts >> 32, starts.astype(np.int32), ends.astype(np.int32)
 
 
 # What substring_dedup returns, by brute force in DuckDB SQL.

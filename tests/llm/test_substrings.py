@@ -1,4 +1,5 @@
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,23 @@ def test_a_passage_that_all_documents_share_is_split_at_every_step(spark, monkey
     assert max(shares) < 0.4
 
 
+def test_the_digest_joins_kept_words_by_one_space_whatever_parted_them(spark, tmp_path):
+    rng = random.Random(5)
+    gaps = [" ", " ", "  ", "\t", "\n", "\x0b", "\x0c", " \r\n", "\n "]
+    passage = [*prose(3, 20).split(), "no\u00a0break", "\x1c\x85"]
+    rows = [*ODD_ROWS]
+    for doc_id in range(100, 130):
+        spelled = rng.choice([[*passage, f"w{doc_id}"], [f"w{doc_id}", *passage], passage])
+        text = "".join(rng.choice(gaps) + word for word in spelled)
+        rows.append((doc_id, rng.choice([text, text.lstrip(), text + rng.choice(gaps)])))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (*row[:3], sha256(" ".join(row[3]).encode()).hexdigest())
+        for row in window_by_window(rows, 13)
+    ]
+    assert_same_rows(substring_dedup(spark, str(tmp_path)), expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
