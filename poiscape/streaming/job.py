@@ -44,11 +44,11 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
         self.spark = spark
         self.folder = folder
-        self._buckets = _recorded_buckets(FileSystem(spark, folder), folder, buckets)
+        self.buckets = _recorded_buckets(FileSystem(spark, folder), folder, buckets)
 
     def bucket_of(self, *columns: str) -> Column:
         """The part of a row in a table that is split by a hash of these columns."""
-        return F.pmod(F.xxhash64(*columns), self._buckets)
+        return F.pmod(F.xxhash64(*columns), self.buckets)
 
     def table(self, name: str, schema: str, part: Column, key: Sequence[str] = ()) -> StoredTable:
         """One of the job's tables."""

@@ -32,6 +32,9 @@ from poiscape.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 from poiscape.workspace import as_table, materialize, side_by_side
 
 _DAY_SECONDS = 86_400
+# Visits are stored by the period in which they end. Its age counts back from beyond any timestamp.
+_PERIOD_SECONDS = 28 * _DAY_SECONDS
+_LAST_PERIOD = 2**22
 
 # A batch's own visits are new or lone. Earlier ones are counted, woken by the batch, or waiting.
 _NEW, _LONE, _COUNTED, _WOKEN, _WAITING = range(5)
@@ -105,9 +108,10 @@ def answer_targets(
 class StayPointUpdates(StreamingJob):
     """Keep a stay point table up to date as visits arrive.
 
-    Support only grows, so a batch adds just the pairs that it makes due. It reads only its own
-    users' buckets, and takes a user's visits singly only as far back as that user's earliest new
-    one. All that ended before then are known from a running count per place.
+    Support only grows, so a batch adds just the pairs that it makes due. It takes a user's visits
+    singly only as far back as that user's earliest new one. All that ended before then are known
+    from a running count per place. Visits are stored by user bucket and by period, so a batch opens
+    no file of an earlier period, and a late visit reaches back only in its own bucket.
 
     A route between two positions that were each visited once has at most one pair, and is no stay
     point. So the first visit to a position *waits*, and is not paired with other waiting visits
@@ -133,7 +137,8 @@ class StayPointUpdates(StreamingJob):
         times = "start_ts timestamp, end_ts timestamp, end_second long"
         by_user, by_position = self.bucket_of("user_id"), self.bucket_of(*self._POSITION)
         visits = f"visit_id long, {self._PLACE_SCHEMA}, {times}"
-        self._visits = self.table("visits", visits, by_user)
+        age = _LAST_PERIOD - F.floor(F.col("end_second") / _PERIOD_SECONDS)
+        self._visits = self.table("visits", visits, age * self.buckets + by_user)
         # Every position so far, with the user whose visit waits there, if any.
         self._positions = self.table("positions", self._PLACE_SCHEMA, by_position, self._POSITION)
         # A user's counted and waiting visits at a position, and the seconds of one that waits.
@@ -150,10 +155,7 @@ class StayPointUpdates(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         users = batch.groupBy("user_id").agg(F.min(F.unix_seconds("start_ts")).alias("since"))
         users = as_table(users)
-        earliest = users.agg(F.min("since")).first()[0] or 0
-        stored = self._visits.read(batch_id, self._visits.parts_of(users))
-        recent = stored.where(F.col("end_second") >= earliest).join(users, "user_id")
-        recent = recent.where(F.col("end_second") >= F.col("since"))
+        recent = self._recent_visits(users, batch_id)
         new = self._visits.write(batch.distinct().join(recent, "visit_id", "left_anti"), batch_id)
 
         changed = as_table(self._changed_positions(new, batch_id))
@@ -166,6 +168,15 @@ class StayPointUpdates(StreamingJob):
             lambda: self._positions.write(changed.withColumnRenamed("waits", "user_id"), batch_id),
         )
 
+    def _recent_visits(self, users: DataFrame, batch_id: int) -> DataFrame:
+        """The stored visits of each user that had not ended before that user's second ``since``."""
+        reached = self._visits.parts_of(users.withColumnRenamed("since", "end_second"))
+        oldest = {part % self.buckets: part for part in sorted(reached)}
+        parts = [p for p in self._visits.parts() if p <= oldest.get(p % self.buckets, -1)]
+        earliest = users.agg(F.min("since")).first()[0] or 0
+        stored = self._visits.read(batch_id, parts).where(F.col("end_second") >= earliest)
+        return stored.join(users, "user_id").where(F.col("end_second") >= F.col("since"))
+
     def _changed_positions(self, new: DataFrame, batch_id: int) -> DataFrame:
         """The positions with a first or second visit: who ``waits``, and who is ``woken``."""
         arrivals = new.groupBy(*self._POSITION).agg(

@@ -57,6 +57,10 @@ class StoredTable:
         both = gains.select(*self._columns).union(earlier)
         self.write(both.groupBy(*self._key).agg(*sums), batch_id)
 
+    def parts(self) -> list[int]:
+        """The parts that hold rows."""
+        return list(self._folders(math.inf))
+
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that these rows belong in."""
         return rows.agg(F.collect_set(self._part)).first()[0]

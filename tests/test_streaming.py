@@ -19,6 +19,7 @@ from poiscape.streaming.graphs import (
     ingest_triples,
     upsert_reviews,
 )
+from poiscape.streaming.job import BUCKETS
 from poiscape.streaming.mobility import (
     StayPointUpdates,
     TargetFootfall,
@@ -164,7 +165,33 @@ def test_a_small_late_batch_reads_only_its_own_parts(spark, tmp_path, monkeypatc
     monkeypatch.setattr(tables.StoredTable, "_scan", recording)
     assert_same_rows(run(spark, *paths), run_sql(data_dir, sql))
     assert len(list(tmp_path.glob("out/visits/batch-0/part=*"))) > 10
-    assert len({folder for folder in scanned if "/visits/batch-0" in folder}) == 1
+    parts = {int(folder.rpartition("=")[2]) for folder in scanned if "/visits/batch-0" in folder}
+    assert len({part % BUCKETS for part in parts} if job is StayPointUpdates else parts) == 1
+
+
+def test_a_late_visit_reaches_back_only_in_its_own_bucket(spark, tmp_path, monkeypatch):
+    def visit(number, user, day, days=0.1):
+        start = datetime(1969, 1, 1, tzinfo=UTC) + timedelta(days=day)
+        return number, user, number % 3 / 1_000, 0.0, start, start + timedelta(days=days), start
+
+    history = [visit(i, user, 30 * (i // 2)) for i, user in enumerate(["ann", "bo"] * 20)]
+    history.append(visit(40, "ann", 1, days=900))
+    arriving = [visit(41, "ann", 600), visit(42, "bo", 301), history[21]]
+    scan, scanned = tables.StoredTable._scan, set()
+
+    def recording(self, folders):
+        scanned.update(folder for folder in folders if "/visits/batch-0/part=" in folder)
+        return scan(self, folders)
+
+    monkeypatch.setattr(tables.StoredTable, "_scan", recording)
+    (tmp_path / "in").mkdir()
+    for number, rows in enumerate([history, arriving]):
+        pq.write_table(arrow_table(VISITS, rows), tmp_path / "in" / f"{number}.parquet")
+        points = update_stay_points(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    whole_feed = write_tables(tmp_path, {"visits": history + arriving})
+    assert_same_rows(points, run_sql(whole_feed, mobility_sql.STAY_POINTS))
+    opened = spark.read.parquet(*scanned, recursiveFileLookup=True).select("visit_id")
+    assert_same_rows(opened, [(40,), *((number,) for number in range(21, 40, 2))])
 
 
 def test_a_track_stores_no_routes_until_its_positions_are_visited_again(spark, tmp_path):
