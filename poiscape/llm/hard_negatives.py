@@ -9,7 +9,8 @@ that much, as bounds on its own. Only the candidates whose bounds overlap a wind
 afresh. The nearer the anchors lie to each other, the fewer those are; the result is always exact.
 
 Anchors are sorted into blocks of similar ones and candidates are dealt into shards. A task takes
-one block and one shard, and passes on only its best few rows per window.
+one block and one shard, and passes on only its best few rows per window. Blocks follow the labels,
+so in the search for positives a candidate travels only to those that hold its own label.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.llm.batches import Batches, whole_groups
-from poiscape.operators.skew import numbered, shuffle_partitions, top_k
+from poiscape.operators.skew import lookup, numbered, shuffle_partitions, top_k
 from poiscape.workspace import staged
 
 BLOCK_ANCHORS = 4_096
@@ -121,6 +122,10 @@ def _window(positive_id: Column, positive_score: Column, low: Column, high: Colu
     return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
 
 
+def _every(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
+
+
 class _Grid:
     """All candidates, laid out so that each shard of them meets each block of anchors in a task."""
 
@@ -130,18 +135,21 @@ class _Grid:
         to_fill_cores = rows.sparkSession.sparkContext.defaultParallelism / self._blocks
         self._shards = math.ceil(max(n_rows * self._width / SHARD_NUMBERS, to_fill_cores))
 
+    def candidates(self, anchors: DataFrame, *, same_label: bool) -> DataFrame:
+        """Each row once for every ``block`` of anchors that it has to meet."""
+        if same_label:
+            return lookup(self._rows, anchors.select("label", "block").distinct(), ["label"])
+        return self._rows.withColumn("block", _every(self._blocks))
+
     def best(self, anchors: DataFrame, k: int, *, same_label: bool) -> DataFrame:
         """The ``k`` best other rows in each of an anchor's ``windows``, with their ``rank``."""
 
-        def every(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
-
         def search(batches: Batches) -> Batches:
             return (_search(tile, width, k, same_label) for tile in whole_groups(batches, "tile"))
 
         width, shard = self._width, F.pmod(F.xxhash64("vec_id"), F.lit(self._shards))
-        candidates = self._rows.withColumn("shard", shard).withColumn("block", every(self._blocks))
-        copies = anchors.withColumn("shard", every(self._shards))
+        candidates = self.candidates(anchors, same_label=same_label).withColumn("shard", shard)
+        copies = anchors.withColumn("shard", _every(self._shards))
         tasks = min(self._blocks * self._shards, _MAX_WAVES * shuffle_partitions(anchors))
         found = (
             copies.unionByName(candidates, allowMissingColumns=True)

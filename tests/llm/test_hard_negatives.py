@@ -56,6 +56,22 @@ def test_the_result_is_that_of_scoring_all_rows(spark, monkeypatch, noise, rule)
     assert_same_rows(mined(spark, rows, 5, rule), expected)
 
 
+def test_a_possible_positive_travels_only_to_the_blocks_of_its_label(spark, monkeypatch, crowded):
+    candidates, sent = hard_negatives._Grid.candidates, {}
+
+    def recording(grid, anchors, *, same_label):
+        sent[same_label] = candidates(grid, anchors, same_label=same_label)
+        return sent[same_label]
+
+    monkeypatch.setattr(hard_negatives._Grid, "candidates", recording)
+    monkeypatch.setattr(hard_negatives, "BLOCK_ANCHORS", 6)
+    # Label 0 has a third of the rows and fills three blocks. Label 99 has no anchor.
+    labels = [99 if i % 30 == 1 else max(i // 30 - 2, 0) for i in range(270)]
+    rows = [(i, list(v), labels[i]) for i, v in enumerate(clustered(270, 0.3))]
+    assert_same_rows(mined(spark, rows, 5), scoring_all(rows, 5))
+    assert sent[True].count() == 3 * 87 + 6 * 29
+
+
 def test_bounds_hold_and_spare_most_scores_where_anchors_lie_close():
     anchors = np.floor(256 * clustered(300, 0.01)).astype(int)
     candidates = np.floor(256 * clustered(3_000, 1.0)).astype(int)
