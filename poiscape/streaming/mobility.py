@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from poiscape.functions.geo import is_located
 from poiscape.operators.neighbourhoods import FIGURES, RADIUS_M, AmenityMap, count_map_pois
+from poiscape.operators.skew import balanced_join
 from poiscape.operators.spatial import radius_join
 from poiscape.operators.stay_points import supported
 from poiscape.operators.visit_pairs import MAX_STEP_M, ROUTE, Wanted, count_pairs
@@ -175,7 +176,8 @@ class StayPointUpdates(StreamingJob):
         parts = [p for p in self._visits.parts() if p <= oldest.get(p % self.buckets, -1)]
         earliest = users.agg(F.min("since")).first()[0] or 0
         stored = self._visits.read(batch_id, parts).where(F.col("end_second") >= earliest)
-        return stored.join(users, "user_id").where(F.col("end_second") >= F.col("since"))
+        own = balanced_join(stored, users, ["user_id"])
+        return own.where(F.col("end_second") >= F.col("since"))
 
     def _changed_positions(self, new: DataFrame, batch_id: int) -> DataFrame:
         """The positions with a first or second visit: who ``waits``, and who is ``woken``."""
@@ -203,11 +205,10 @@ class StayPointUpdates(StreamingJob):
             F.timestamp_seconds("end").alias("end_ts"),
             F.col("n_waiting").alias("n"),
         )
-        recent = recent.join(waiting, list(self._PLACE), "left_anti")
+        recent = balanced_join(recent, waiting, self._PLACE, "left_anti")
         long_ago = F.timestamp_seconds(F.max("since") - 1)
         settled = (
-            places.select(*self._PLACE, "n")
-            .join(users, "user_id")
+            balanced_join(places.select(*self._PLACE, "n"), users, ["user_id"])
             .union(recent.select(*self._PLACE, F.lit(-1), "since"))
             .groupBy(*self._PLACE)
             .agg(F.sum("n").alias("n"), long_ago.alias("start_ts"), long_ago.alias("end_ts"))
@@ -225,7 +226,7 @@ class StayPointUpdates(StreamingJob):
             .when(F.col("woken").isNotNull() & (F.col("kind") == _WAITING), _WOKEN)
             .otherwise(F.col("kind"))
         )
-        marked = arrived.union(history).join(turning, list(self._PLACE), "left")
+        marked = balanced_join(arrived.union(history), turning, self._PLACE, "left")
         return marked.withColumn("kind", kind).select(history.columns)
 
     def _add_pairs(self, visits: DataFrame, batch_id: int) -> None:
