@@ -30,7 +30,7 @@ from poiscape.functions.vectors import as_lists, as_matrix
 from poiscape.operators.encoders import SEED
 from poiscape.operators.graphs import both_ways
 from poiscape.operators.overlaps import OverlapSums
-from poiscape.operators.set_blocks import in_blocks, solve_in_blocks
+from poiscape.operators.set_blocks import SetBlocks
 from poiscape.operators.skew import BucketedRows
 from poiscape.workspace import discard, materialize, side_by_side
 
@@ -43,11 +43,16 @@ MAX_ITERATIONS = 300
 _SPARE_VECTORS = 6
 # Relative to the greatest, smaller lengths and eigenvalues than this are rounding noise.
 _NOISE = 1e-7
+# The constant has settled if, at its pace over the last few iterations, many more would not raise
+# it by the tolerance.
+_PACE_ITERATIONS = 3
+_FORESEEN_ITERATIONS = 12
 
 # Given rows of a key and named vectors: the key, then each vector times each matrix in turn.
 Product = Callable[[DataFrame, Sequence[str]], DataFrame]
-# Given the points, a number of their last terms and the constant: better directions in their place.
-Preconditioner = Callable[[DataFrame, int, float], DataFrame]
+# Given the points, a number of their last terms, the constant and how much a point weighs in the
+# vectors that decide it: better directions in the place of those terms.
+Preconditioner = Callable[[DataFrame, int, float, Column], DataFrame]
 
 
 def encode_mds(
@@ -63,17 +68,18 @@ def encode_mds(
         distance = 1 - jaccard_of_sizes(*sizes)
         return 1 - (distance if power == 1 else distance**power)
 
-    sums, points = side_by_side(
+    sums, blocks = side_by_side(
         sets.sparkSession,
         lambda: OverlapSums(sets),
-        lambda: in_blocks(sets) if add_constant else sets.select("set_id", "n"),
+        lambda: SetBlocks(sets) if add_constant else None,
     )
+    points, solve = (blocks.points, blocks.solve) if blocks else (sets.select("set_id", "n"), None)
     kernels = {f"power{power}": partial(nearness, power) for power in _powers(add_constant)}
 
     def multiply(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
         return sums.of_each(vectors, kernels, **{name: F.col(name) for name in names})
 
-    placed = scale(points, "set_id", multiply, dimensions, add_constant, solve_in_blocks, **options)
+    placed = scale(points, "set_id", multiply, dimensions, add_constant, solve, **options)
     return sets.join(placed.drop("n"), "set_id")
 
 
@@ -124,10 +130,16 @@ class NotConvergedError(RuntimeError):
 
 
 class _Estimate(NamedTuple):
-    """What one iteration finds. The matrices turn a point's ``terms`` into other values."""
+    """What one iteration finds. The matrices turn a point's ``terms`` into other values.
+
+    ``candidates`` are the constants that the least eigenvalues each call for, greatest first.
+    ``error`` covers the residuals of the axes, like ``axis_error``, and that of the constant.
+    """
 
     constant: float
+    candidates: np.ndarray
     error: float
+    axis_error: float
     coordinates: np.ndarray
     kept: np.ndarray
     fresh: np.ndarray
@@ -151,6 +163,10 @@ def scale(
     ``add_constant`` it also applies that of m - distance, and all distances are first lengthened by
     the least constant that makes them Euclidean (Cailliez 1983). That is found in the same
     iterations, from the least eigenvalue, whose slow convergence ``precondition`` can speed up.
+
+    Preconditioned directions leave that eigenvalue a residual which grows with the points' weights,
+    but lies along the greatest eigenvalues, where it hardly moves the constant. Such a search
+    therefore also ends when the axes have converged and the constant itself has settled.
     """
     n_products = len(_powers(add_constant))
     width = dimensions + _SPARE_VECTORS * n_products
@@ -158,8 +174,11 @@ def scale(
     noise = [F.xxhash64(key, F.lit(seed), F.lit(name)) / 2.0**63 for name in names]
     state = _centred(points.withColumn("terms", F.array(F.lit(1.0), *noise)), width)
     fresh = [term.alias(name) for name, term in zip(names, _weighted_last(width))]
+    least = (F.col("n") * F.col("terms")[width - rank] for rank in range(_SPARE_VECTORS))
+    share = sum(value * value / rank for rank, value in enumerate(least, start=1))
 
     superseded: list[DataFrame] = []
+    candidates: list[np.ndarray] = []
     for _ in range(max_iterations):
         images = multiply(state.select(key, *fresh), names)
         images = images.select(key, F.array(*images.columns[1:]).alias("images"))
@@ -169,17 +188,28 @@ def scale(
         superseded = [state]
 
         estimate = _estimate(_inner_products(state), width, n_products, dimensions)
-        if estimate.error <= tolerance:
+        if estimate.error <= tolerance or _has_settled(estimate, candidates, tolerance):
             placed = state.select(key, "n", _times(estimate.coordinates).alias("coordinates"))
             features, constant = array_to_vector("coordinates"), F.lit(estimate.constant)
             return placed.withColumns({"features": features, "added_constant": constant})
         state = state.withColumn("terms", _times(np.hstack([estimate.kept, estimate.fresh])))
         if add_constant and precondition:
-            superseded.append(materialize(precondition(state, _SPARE_VECTORS, estimate.constant)))
+            candidates.append(estimate.candidates)
+            state = precondition(state, _SPARE_VECTORS, estimate.constant, share)
+            superseded.append(materialize(state))
             state = _centred(superseded[-1], _SPARE_VECTORS)
     raise NotConvergedError(f"scaling did not converge in {max_iterations} iterations")
 
 
+def _has_settled(estimate: _Estimate, earlier: Sequence[np.ndarray], tolerance: float) -> bool:
+    """Whether the axes have converged, and no candidate is on its way past the constant."""
+    if len(earlier) <= _PACE_ITERATIONS or estimate.axis_error > tolerance:
+        return False
+    pace = np.abs(estimate.candidates - earlier[-_PACE_ITERATIONS]) / _PACE_ITERATIONS
+    foreseen = np.max(estimate.candidates + _FORESEEN_ITERATIONS * pace)
+    return foreseen - estimate.constant <= tolerance * (1 + estimate.constant)
+
+
 def _weighted_last(width: int) -> list[Column]:
     return [F.col("n") * F.element_at("terms", place) for place in range(-width, 0)]
 
@@ -224,13 +254,15 @@ def _estimate(gram: np.ndarray, width: int, n_products: int, dimensions: int) ->
     one, kept, fresh = np.hsplit(terms, [1, max(len(gram) - n_blocks * width, 1)])
     blocks = list(map(np.hstack, zip(np.hsplit(kept, n_blocks), np.hsplit(fresh, n_blocks))))
     basis = _orthonormal(blocks[0].T @ gram @ blocks[0])
+    candidates = np.zeros(_SPARE_VECTORS)
     if not basis.size:
-        return _Estimate(0.0, 0.0, np.zeros((len(gram), dimensions)), kept, fresh)
+        return _Estimate(0.0, candidates, 0.0, 0.0, np.zeros((len(gram), dimensions)), kept, fresh)
 
     vectors, *images = (block @ basis for block in blocks)
     image, constant = images[0] / 2, 0.0
     if n_products > 1:
-        constant = _additive_constant(*(vectors.T @ gram @ each for each in images))
+        candidates = _singular_constants(*(vectors.T @ gram @ each for each in images))
+        constant = float(candidates[0])
         image = image + constant * images[1] + constant**2 / 2 * vectors
     values, mixes = np.linalg.eigh(vectors.T @ gram @ image)
     # The greatest eigenvalues give the axes. The least one, which the constant lifts to 0, is last.
@@ -242,7 +274,7 @@ def _estimate(gram: np.ndarray, width: int, n_products: int, dimensions: int) ->
     residuals = image @ mixes - vectors @ mixes * values
     residuals -= one * (gram[0] @ residuals / gram[0, 0])
     sizes = np.sqrt(np.abs(np.sum(residuals * (gram @ residuals), axis=0)))
-    error = sizes[:dimensions].max() / max(greatest, _NOISE)
+    error = axis_error = sizes[:dimensions].max() / max(greatest, _NOISE)
     if n_products > 1:
         error = max(error, 2 * sizes[-1] / (1 + constant) ** 2)
 
@@ -251,7 +283,9 @@ def _estimate(gram: np.ndarray, width: int, n_products: int, dimensions: int) ->
     steps = best * (np.arange(len(best)) >= width)[:, np.newaxis]
     return _Estimate(
         constant,
+        candidates,
         error,
+        axis_error,
         coordinates=_padded(vectors @ mixes * lengths, dimensions),
         kept=np.hstack([one, *(block @ np.hstack([best, steps]) for block in blocks)]),
         fresh=_padded(residuals / greatest, width),
@@ -270,8 +304,9 @@ def _orthonormal(gram: np.ndarray) -> np.ndarray:
     return inverse[:, np.newaxis] * rotation[:, spans > _NOISE] / np.sqrt(spans[spans > _NOISE])
 
 
-def _additive_constant(squared: np.ndarray, plain: np.ndarray) -> float:
-    """The greatest c, or else 0, at which ``squared + 2 c plain + c^2`` is singular."""
+def _singular_constants(squared: np.ndarray, plain: np.ndarray) -> np.ndarray:
+    """The greatest few c, or else 0, at which ``squared + 2 c plain + c^2`` is singular."""
     identity = np.eye(len(plain))
     roots = np.linalg.eigvals(np.block([[0 * identity, identity], [-squared, -2 * plain]]))
-    return float(roots.real[np.abs(roots.imag) < _NOISE].max(initial=0.0))
+    real = np.append(roots.real[np.abs(roots.imag) < _NOISE], np.zeros(_SPARE_VECTORS))
+    return np.sort(real)[::-1][:_SPARE_VECTORS]

@@ -5,43 +5,89 @@ matrix. Many others lie close to it, so plain residuals lead there very slowly.
 contrasts sets that differ in a label or two, and those mostly lie in one block. Solving each
 block's own part of the matrix against the residuals therefore points almost straight at it (block
 Jacobi preconditioning). Blocks choose only the directions to search in, never the result.
+
+The more blocks there are, the more of those contrasts their borders cut. So the sets that weigh
+most in the eigenvectors so far form a *core*, and every block is solved together with that core.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard_of_sizes
 from poiscape.functions.vectors import as_lists, as_matrix
-from poiscape.operators.skew import numbered
+from poiscape.operators.skew import lookup, numbered
 
-# A block's matrix takes 32 MB.
+# A block's matrix takes 32 MB. If there are several blocks, half of each is the core.
 BLOCK_SETS = 2_048
 # A block is solved at a constant about this far above the one that makes its matrix singular.
 _MARGIN = 0.02
 
 
-def in_blocks(sets: DataFrame) -> DataFrame:
-    """``set_id``, ``n`` and ``categories``, with a ``block`` of sets that begin alike."""
-    block = F.floor(F.col("position") / BLOCK_SETS).alias("block")
-    return numbered(sets, ["categories"]).select("set_id", "n", "categories", block)
-
-
-def solve_in_blocks(points: DataFrame, width: int, constant: float) -> DataFrame:
-    """Replace the last ``width`` of the ``terms`` by what their block's matrix maps onto them."""
-
-    def solve(block: pa.Table) -> pa.Table:
-        terms, weights = as_matrix(block["terms"]).copy(), block["n"].to_numpy()
-        matrix = _definite_matrix(_similarities(block["categories"]), weights, constant)
-        terms[:, -width:] = np.linalg.solve(matrix, terms[:, -width:]) / weights[:, np.newaxis]
-        return block.drop_columns("terms").append_column("terms", as_lists(terms))
-
-    schema = "set_id long, n long, categories array<string>, block long, terms array<double>"
-    return points.groupBy("block").applyInArrow(solve, schema)
+class SetBlocks:
+    """Stored category sets as ``points``: ``set_id``, ``n``, ``categories`` and a ``block``."""
+
+    def __init__(self, sets: DataFrame) -> None:
+        sets, n_sets = sets.select("set_id", "n", "categories"), sets.count()
+        self._n_core = BLOCK_SETS // 2 if n_sets > BLOCK_SETS else 0
+        n_own = BLOCK_SETS - self._n_core
+        self._n_blocks = math.ceil(n_sets / n_own)
+        if self._n_core:
+            block = F.floor(F.col("position") / n_own).alias("block")
+            self.points = _by_rarest_labels(sets).select(*sets.columns, block)
+        else:
+            self.points = sets.withColumn("block", F.lit(0))
+
+    def solve(self, points: DataFrame, width: int, constant: float, share: Column) -> DataFrame:
+        """Replace the last ``width`` of the ``terms`` by what the blocks' matrices map onto them.
+
+        The points with the greatest ``share`` are the core. Every block adds a correction to them.
+        """
+        last = F.slice("terms", -width, width).alias("residuals")
+        rows = points.select("block", "set_id", "n", "categories", last, share.alias("share"))
+        core = rows.orderBy(F.desc("share"), "set_id").limit(self._n_core).toArrow()
+
+        def in_task(block: pa.Table) -> pa.Table:
+            return _solve_with_core(block, core.cast(block.schema), constant)
+
+        # Blocks have few bytes but take long, so their number of tasks must not go by size.
+        blocks = rows.repartition(self._n_blocks, "block").groupBy("block")
+        parts = blocks.applyInArrow(in_task, "set_id long, part array<double>")
+        total = F.array(*(F.sum(F.col("part")[place]) for place in range(width)))
+        solved = points.join(parts.groupBy("set_id").agg(total.alias("solved")), "set_id")
+        others = F.slice("terms", 1, F.size("terms") - width)
+        return solved.withColumn("terms", F.concat(others, "solved")).drop("solved")
+
+
+def _by_rarest_labels(sets: DataFrame) -> DataFrame:
+    """Add a ``position`` that keeps rare labels together, since the core links only common ones."""
+    labelled = sets.withColumn("label", F.explode_outer("categories"))
+    counted = lookup(labelled, labelled.groupBy("label").count(), ["label"])
+    rarity = F.sort_array(F.collect_list(F.struct("count", "label"))).alias("rarity")
+    return numbered(counted.groupBy(*sets.columns).agg(rarity), ["rarity"])
+
+
+def _solve_with_core(block: pa.Table, core: pa.Table, constant: float) -> pa.Table:
+    """The block's ``part`` of the solution. What the core gives alone is left to the first."""
+    own = block.filter(pc.invert(pc.is_in(block["set_id"], core["set_id"].combine_chunks())))
+    both, n_core = pa.concat_tables([core, own]).combine_chunks(), len(core)
+    residuals, weights = as_matrix(both["residuals"]), both["n"].to_numpy()
+    similarities = _similarities(both["categories"])
+    if n_core:
+        constant = _definite_constant(similarities[:n_core, :n_core], weights[:n_core], constant)
+        constant -= _MARGIN / 2
+    constant = _definite_constant(similarities, weights, constant) + _MARGIN / 2
+    matrix = _matrix(similarities, weights, constant)
+    solved = np.linalg.solve(matrix, residuals)
+    if block["block"][0].as_py() > 0:
+        solved[:n_core] -= np.linalg.solve(matrix[:n_core, :n_core], residuals[:n_core])
+    return pa.table({"set_id": both["set_id"], "part": as_lists(solved / weights[:, np.newaxis])})
 
 
 def _similarities(sets: pa.ChunkedArray) -> np.ndarray:
@@ -52,26 +98,27 @@ def _similarities(sets: pa.ChunkedArray) -> np.ndarray:
     return jaccard_of_sizes(shared, shared.diagonal()[:, np.newaxis], shared.diagonal())
 
 
-def _definite_matrix(similarities: np.ndarray, weights: np.ndarray, constant: float) -> np.ndarray:
-    """Scaling's matrix, for a constant just above the given one and above what the block needs."""
-    without_constant = similarities - similarities**2 / 2
+def _matrix(similarities: np.ndarray, weights: np.ndarray, constant: float) -> np.ndarray:
+    """Scaling's matrix for distances that are lengthened by the constant."""
+    matrix = similarities * (1 + constant - similarities / 2)
+    matrix[np.diag_indices_from(matrix)] += constant**2 / 2 / weights
+    return matrix
+
 
-    def matrix(added: float) -> np.ndarray:
-        shifted = without_constant + added * similarities
-        shifted[np.diag_indices_from(shifted)] += added**2 / 2 / weights
-        return shifted
+def _definite_constant(similarities: np.ndarray, weights: np.ndarray, constant: float) -> float:
+    """A constant just above the given one, and above what these sets need."""
 
     def is_definite(added: float) -> bool:
         try:
-            np.linalg.cholesky(matrix(added))
+            np.linalg.cholesky(_matrix(similarities, weights, added))
         except np.linalg.LinAlgError:
             return False
         return True
 
     low, high = constant, constant + _MARGIN / 2
     while not is_definite(high):
-        low, high = high, 2 * high + 1
+        low, high = high, high + 3 * (high - constant)
     while high - low > 2 * _MARGIN:
         middle = (low + high) / 2
         low, high = (low, middle) if is_definite(middle) else (middle, high)
-    return matrix(high + _MARGIN / 2)
+    return high
