@@ -7,7 +7,8 @@ If all but a few pairs have the same greatest distance, the matrix that scaling
 sparse one, centred. Its extreme eigenvectors are found by LOBPCG (Knyazev 2001), which only needs
 that matrix times a block of vectors. A vector has one number per point and stays in a DataFrame;
 only inner products between vectors are collected. The matrix is stored in buckets of the key that
-vectors are joined on, so an iteration shuffles vectors alone.
+vectors are joined on, so an iteration shuffles vectors alone. For a large pair table the vectors
+are stored in the same way, packed into the blocks of :mod:`poiscape.operators.link_blocks`.
 
 The search runs in the ``best`` vectors so far, the ``steps`` that led to them, and their residuals,
 which are the ``fresh`` vectors. The matrix times a vector is its *image*, and is kept beside it.
@@ -15,7 +16,7 @@ which are the ``fresh`` vectors. The matrix times a vector is its *image*, and i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -27,12 +28,13 @@ from pyspark.sql import functions as F
 
 from poiscape.functions.categories import jaccard_of_sizes
 from poiscape.functions.vectors import as_lists, as_matrix
+from poiscape.operators import link_blocks
 from poiscape.operators.encoders import SEED
 from poiscape.operators.graphs import both_ways
 from poiscape.operators.overlaps import OverlapSums
 from poiscape.operators.set_blocks import SetBlocks
 from poiscape.operators.skew import BucketedRows
-from poiscape.workspace import discard, materialize, side_by_side
+from poiscape.workspace import as_table, discard, materialize, side_by_side
 
 DIMENSIONS = 2
 # An axis has converged when its residual is this small beside the greatest eigenvalue.
@@ -41,6 +43,10 @@ MAX_ITERATIONS = 300
 
 # Searching for more vectors than are needed speeds up convergence when eigenvalues lie close.
 _SPARE_VECTORS = 6
+# In a large graph every vector crosses every link, and further ones cost more than they save.
+_SPARE_VECTORS_IN_BLOCKS = 2
+# From this tolerance up, blocks store and send vectors in single precision. Sums stay in double.
+_SINGLE_PRECISION_TOLERANCE = 1e-3
 # Relative to the greatest, smaller lengths and eigenvalues than this are rounding noise.
 _NOISE = 1e-7
 # The constant has settled if, at its pace over the last few iterations, many more would not raise
@@ -92,16 +98,22 @@ def mds_from_pairs(
     **options: float,
 ) -> DataFrame:
     """Place both ends, as ``poi_id``, of distinct rows of ``src``, ``dst`` and ``distance``."""
-    links = both_ways(pairs.select("src", "dst", "distance"))
+    nearness = {
+        f"power{power}": missing_distance**power - F.col("distance") ** power
+        for power in _powers(add_constant)
+    }
+    pairs = as_table(pairs.select("src", "dst", "distance"))
+    if 2 * (n_pairs := pairs.count()) > link_blocks.BLOCK_LINKS:
+        diagonals = [missing_distance**power for power in _powers(add_constant)]
+        return _scale_in_blocks(pairs, n_pairs, nearness.values(), diagonals, dimensions, **options)
+
+    links = both_ways(pairs)
     loops = links.select("src").distinct().select("src", "src", F.lit(0.0))
     links = materialize(links.union(loops))
+    discard(pairs)
     points = links.where(F.col("src") == F.col("dst")).select(
         F.col("src").alias("poi_id"), F.lit(1).cast("long").alias("n")
     )
-    nearness = {
-        f"power{power}": missing_distance**power - F.col("distance") ** power
-        for power in _powers(add_constant)
-    }
     matrix = BucketedRows(links.withColumns(nearness).drop("distance"), "dst", salt_by=F.col("src"))
 
     def multiply(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -190,8 +202,7 @@ def scale(
         estimate = _estimate(_inner_products(state), width, n_products, dimensions)
         if estimate.error <= tolerance or _has_settled(estimate, candidates, tolerance):
             placed = state.select(key, "n", _times(estimate.coordinates).alias("coordinates"))
-            features, constant = array_to_vector("coordinates"), F.lit(estimate.constant)
-            return placed.withColumns({"features": features, "added_constant": constant})
+            return _with_features(placed, estimate.constant)
         state = state.withColumn("terms", _times(np.hstack([estimate.kept, estimate.fresh])))
         if add_constant and precondition:
             candidates.append(estimate.candidates)
@@ -201,6 +212,48 @@ def scale(
     raise NotConvergedError(f"scaling did not converge in {max_iterations} iterations")
 
 
+def _scale_in_blocks(
+    pairs: DataFrame,
+    n_pairs: int,
+    nearness: Iterable[Column],
+    diagonals: Sequence[float],
+    dimensions: int,
+    *,
+    tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
+    seed: int = SEED,
+) -> DataFrame:
+    """The search of :func:`scale` for a large stored pair table, which is discarded once read."""
+    # A pair with one end only still names a point, but brings it nearer to no other.
+    is_whole = F.col("src").isNotNull() & F.col("dst").isNotNull()
+    ends = {"src": F.coalesce("src", "dst"), "dst": F.coalesce("dst", "src")}
+    edges = pairs.withColumns({**ends, "distance": F.when(is_whole, F.col("distance"))})
+    edges, weights = edges.dropna(subset="src"), list(map(F.zeroifnull, nearness))
+    dtype = np.float32 if tolerance >= _SINGLE_PRECISION_TOLERANCE else np.float64
+    blocks = link_blocks.LinkBlocks(edges, n_pairs, weights, diagonals, dtype)
+    discard(pairs)
+
+    width = dimensions + _SPARE_VECTORS_IN_BLOCKS * len(diagonals)
+    state = blocks.random_state(width, seed)
+    totals, mix = _block_products(state)[0], np.eye(1 + width)
+    mix[0, 1:] = -totals[1:] / totals[0]
+    for _ in range(max_iterations):
+        superseded, state = state, blocks.advance(state, mix, width)
+        discard(superseded)
+        estimate = _estimate(_block_products(state), width, len(diagonals), dimensions)
+        if estimate.error <= tolerance:
+            placed = blocks.values(state, estimate.coordinates).toDF("poi_id", "coordinates")
+            placed = placed.select("poi_id", F.lit(1).cast("long").alias("n"), "coordinates")
+            return _with_features(placed, estimate.constant)
+        mix = np.hstack([estimate.kept, estimate.fresh])
+    raise NotConvergedError(f"scaling did not converge in {max_iterations} iterations")
+
+
+def _with_features(placed: DataFrame, constant: float) -> DataFrame:
+    features = array_to_vector("coordinates")
+    return placed.withColumns({"features": features, "added_constant": F.lit(constant)})
+
+
 def _has_settled(estimate: _Estimate, earlier: Sequence[np.ndarray], tolerance: float) -> bool:
     """Whether the axes have converged, and no candidate is on its way past the constant."""
     if len(earlier) <= _PACE_ITERATIONS or estimate.axis_error > tolerance:
@@ -239,8 +292,15 @@ def _inner_products(state: DataFrame) -> np.ndarray:
         if np.ndim(total):
             yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    cells = state.mapInArrow(per_task, "cell long, value double").groupBy("cell").sum("value")
-    values = cells.toArrow().sort_by("cell")[1].to_numpy()
+    return _summed_matrix(state.mapInArrow(per_task, "cell long, value double"))
+
+
+def _block_products(state: DataFrame) -> np.ndarray:
+    return _summed_matrix(state.select(F.posexplode("products").alias("cell", "value")))
+
+
+def _summed_matrix(cells: DataFrame) -> np.ndarray:
+    values = cells.groupBy("cell").sum("value").toArrow().sort_by("cell")[1].to_numpy()
     return values.reshape(2 * [round(len(values) ** 0.5)])
 
 
@@ -267,7 +327,7 @@ def _estimate(gram: np.ndarray, width: int, n_products: int, dimensions: int) ->
     values, mixes = np.linalg.eigh(vectors.T @ gram @ image)
     # The greatest eigenvalues give the axes. The least one, which the constant lifts to 0, is last.
     ranking = np.arange(len(values))[::-1]
-    n_greatest = dimensions + _SPARE_VECTORS
+    n_greatest = dimensions + (width - dimensions) // n_products
     chosen = np.delete(ranking, slice(n_greatest, max(len(values) - width, 0) + n_greatest))
     values, mixes, greatest = values[chosen], mixes[:, chosen], np.abs(values).max() or 1.0
 

@@ -85,17 +85,24 @@ def as_table(rows: DataFrame) -> DataFrame:
     return table
 
 
-def as_buckets(rows: DataFrame, n_buckets: int, key: Sequence[str]) -> DataFrame:
+def as_buckets(
+    rows: DataFrame, n_buckets: int, key: Sequence[str], *, is_partitioned: bool = False
+) -> DataFrame:
     """Like :func:`as_table`, but in buckets of ``key``, so that no join on it shuffles these rows.
 
     Spark learns of buckets only from its catalog. The entry is needed just to open the table, and
-    dropping it leaves the files in place.
+    dropping it leaves the files in place. With ``is_partitioned``, each task holds one bucket's
+    rows already, and they are written without a shuffle.
     """
     spark, name = rows.sparkSession, f"poiscape_{uuid.uuid4().hex}"
-    writer = rows.repartition(n_buckets, *key).write.bucketBy(n_buckets, *key).sortBy(*key)
-    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "buckets"))
+    path = scratch_path(spark, "buckets")
+    placed = rows if is_partitioned else rows.repartition(n_buckets, *key)
+    writer = placed.write.bucketBy(n_buckets, *key).sortBy(*key)
+    writer.saveAsTable(name, format="parquet", path=path)
     try:
-        return spark.table(name)
+        table = spark.table(name)
+        _TABLE_PATHS[table] = path
+        return table
     finally:
         spark.sql(f"DROP TABLE {name}")
 
@@ -116,7 +123,7 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 def discard(*tables: DataFrame) -> None:
-    """Remove results of :func:`as_table` or :func:`materialize` that nothing will read again."""
+    """Remove tables and checkpoints that this module made and that nothing will read again."""
     for table in tables:
         path = _TABLE_PATHS.pop(table)
         FileSystem(table.sparkSession, path).delete(path)
