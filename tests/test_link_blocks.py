@@ -1,5 +1,7 @@
 """Scaling of graphs whose links fill several blocks."""
 
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -54,3 +56,20 @@ def test_a_graph_in_blocks_gets_the_least_constant(spark, monkeypatch):
     assert dense.is_euclidean(distances + 1.001 * constant * apart)
     assert not dense.is_euclidean(distances + 0.999 * constant * apart)
     assert dense.scaling_quality(distances + constant * apart, points, np.ones(300)) > 0.99
+
+
+def test_a_graph_in_blocks_shuffles_few_bytes_per_link_and_keeps_one_state(spark, monkeypatch):
+    monkeypatch.setattr(link_blocks, "BLOCK_LINKS", 2_000)
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def shuffle_files() -> set[Path]:
+        return {file for each in disks.localDirsString() for file in Path(each).rglob("*.data")}
+
+    distances = landmarks(1_500)
+    old_files, old_tables = shuffle_files(), set(shared.glob("*/*"))
+    points = np.stack(scaled(spark, distances).coordinates)
+    shuffled = sum(file.stat().st_size for file in shuffle_files() - old_files)
+    assert shuffled < 150 * np.sum(distances < 1)
+    assert len(set(shared.glob("*/*")) - old_tables) == 2
+    assert dense.scaling_quality(distances, points, np.ones(1_500)) > 0.99
