@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from poiscape.functions.geo import distance_m
 from poiscape.operators.skew import lookup, with_successor
 from poiscape.operators.spatial import radius_join
+from poiscape.operators.timelines import with_n_pairs, with_running_counts
 from poiscape.operators.visits import VISIT_COLUMNS
 from poiscape.workspace import materialize
 
@@ -30,6 +31,7 @@ BUSY_VISITS = 4_096
 MANY_PLACES = 512
 
 _PER_USER = ("user_id",)
+_ONE_KIND = ((0, 0),)
 _USER_BUCKETS = 2**22
 _DAY_SECONDS = 86_400
 _ALL_TIME = -(2**62)
@@ -53,33 +55,48 @@ def count_pairs(
 ) -> DataFrame:
     """Count the pairs on each route without listing them.
 
-    The work is done per place rather than per visit: nearby places of a user are joined, and one
-    pass over their merged timelines counts the ends at the first that precede each start at the
-    second. Rows hold ``per``, the route, ``distance_m`` and ``n_pairs``. A user's route can have
-    several rows, so sum them.
+    The work is done per place rather than per visit: nearby places of a user are joined, and a
+    search in their timelines counts the ends at the first that precede each start at the second.
+    Rows hold ``per``, the route, ``distance_m`` and ``n_pairs``. A user's route can have several
+    rows, so sum them.
 
     A row of ``visits`` stands for ``weight`` visits, and is read more than once. Visits of kinds
     that are not ``wanted`` together never meet, so they cost nothing. ``heavy_users`` saves a pass
     for a caller that has profiled the users already.
     """
-    events = _with_is_busy(visits, per, heavy_users or _heavy_users(visits, per))
-    events = events.select(*per, "is_busy", "lat", "lon", _events(F.lit(weight), wanted))
-    routes = _routes(materialize(_timelines(events, per)), max_metres, per)
+    visits = _with_is_busy(visits, per, heavy_users or _heavy_users(visits, per))
+    kind, couples = wanted or Wanted(F.lit(0), _ONE_KIND)
+    timelines = materialize(_timelines(visits, per, F.lit(weight), kind))
+    routes = _routes(timelines, max_metres, per, couples)
     return routes.select(*per, *ROUTE, "distance_m", "n_pairs")
 
 
-def _routes(timelines: DataFrame, max_metres: float, per: Sequence[str]) -> DataFrame:
+def _routes(
+    timelines: DataFrame,
+    max_metres: float,
+    per: Sequence[str],
+    couples: Collection[tuple[int, int]] = _ONE_KIND,
+) -> DataFrame:
+    """The routes that have pairs, with their number ``n_pairs``.
+
+    Timelines only meet within a ``lane``. Visits end in the lane of their own kind, and start in
+    the lanes of all kinds that theirs is coupled with.
+    """
+    both_ways = sorted({*couples, *((other, one) for one, other in couples)})
+    lanes = F.array(*(F.when(F.col("kind") == kind, lane) for kind, lane in both_ways))
+    ending = timelines.where(F.size("ends") > 0).withColumnRenamed("kind", "lane")
+    starting = timelines.where(F.size("starts") > 0).withColumn("lane", F.explode(lanes))
     routes = radius_join(
-        timelines.where(F.size("ends") > 0).drop("starts", "has_last_start"),
-        timelines.where(F.size("starts") > 0).drop("ends", "has_first_end"),
+        ending.drop("starts", "n_started", "has_last_start"),
+        starting.dropna(subset="lane").drop("kind", "ends", "n_ended", "has_first_end"),
         max_metres,
         on=[*per, "lane", "period"],
         inclusive=True,
         earth_radius=STEP_EARTH_RADIUS_M,
     ).withColumnsRenamed(dict(zip(("lat", "lon", "other_lat", "other_lon"), ROUTE)))
-    has_pairs = F.get("ends", 0)["tick"] < F.get("starts", F.size("starts") - 1)["tick"]
+    has_pairs = F.get("ends", 0) < F.get("starts", F.size("starts") - 1)
     with_pairs = routes.where((F.col("lat1") != F.col("lat2")) & has_pairs)
-    return with_pairs.withColumn("n_pairs", _ends_before_starts())
+    return with_n_pairs(with_pairs.drop("lane", "period"))
 
 
 def _heavy_users(visits: DataFrame, per: Sequence[str]) -> DataFrame:
@@ -104,79 +121,38 @@ def _with_is_busy(visits: DataFrame, per: Sequence[str], heavy_users: DataFrame)
     return marked.fillna({"is_busy": False})
 
 
-def _events(weight: Column, wanted: Wanted | None = None) -> Column:
-    """A generator of a visit's ``starts`` and ``ends``, each at the second ``tick``.
-
-    Events only meet within a ``lane``. A visit ends in the lane of its own kind, and starts in the
-    lanes of all kinds that it is coupled with.
-    """
-
-    def event(lane: int, time: str, ends: Column | int, starts: Column | int) -> Column:
-        return F.struct(
-            F.lit(lane).alias("lane"),
-            F.unix_seconds(time).alias("tick"),
-            F.lit(ends).cast("long").alias("ends"),
-            F.lit(starts).cast("long").alias("starts"),
-        )
-
-    def of_kind(kind: int, partners: Collection[int]) -> Column:
-        starts = (event(lane, "start_ts", 0, weight) for lane in sorted(partners))
-        return F.array(*starts, event(kind, "end_ts", weight, 0))
-
-    if wanted is None:
-        return F.inline(of_kind(0, [0]))
-    partners: dict[int, set[int]] = {}
-    for one, other in wanted.couples:
-        partners.setdefault(one, set()).add(other)
-        partners.setdefault(other, set()).add(one)
-    cases = (F.when(wanted.kind == kind, of_kind(kind, partners[kind])) for kind in partners)
-    return F.inline(F.coalesce(*cases))
-
-
-def _timelines(events: DataFrame, per: Sequence[str]) -> DataFrame:
-    """The sorted ``ends`` and ``starts`` of each user, place and ``period``, of bounded length.
+def _timelines(visits: DataFrame, per: Sequence[str], weight: Column, kind: Column) -> DataFrame:
+    """The ``ends`` and ``starts`` of each user, ``kind``, place and ``period``, of bounded length.
 
     Most users have one period. A busy user has one per day, with events counted by the second,
     which finds the pairs within a day; and one more with events counted by the day, which finds
     the pairs across days. So no array grows with the number of visits.
     """
-    day, all_time = F.floor(F.col("tick") / _DAY_SECONDS), F.lit(_ALL_TIME)
-    clocks = F.array(
-        F.struct(day.alias("period"), F.col("tick")),
-        F.struct(all_time.alias("period"), day.alias("tick")),
-    )
-    place = [*per, "lane", "lat", "lon"]
-    single = events.where(~F.col("is_busy")).drop("is_busy").withColumn("period", all_time)
+    place, all_time = [*per, "kind", "lat", "lon"], F.lit(_ALL_TIME).alias("period")
+    times = {"end": F.unix_seconds("end_ts"), "start": F.unix_seconds("start_ts")}
+    visits = visits.withColumns({"kind": kind, "n": weight.cast("long")}).where(F.col("n") > 0)
+
+    def clocks(name: str) -> list[Column]:
+        day, is_end = F.floor(times[name] / _DAY_SECONDS), F.lit(name == "end").alias("is_end")
+        return [
+            F.struct(day.alias("period"), times[name].alias("tick"), is_end),
+            F.struct(all_time, day.alias("tick"), is_end),
+        ]
+
+    both = (F.struct(time.alias("tick"), "n").alias(name) for name, time in times.items())
+    single = visits.where(~F.col("is_busy")).select(*place, all_time, *both)
+    event, is_end = F.struct("tick", "n"), F.col("is_end")
     counted = (
-        events.where(F.col("is_busy"))
-        .select(*place, "ends", "starts", F.inline(clocks))
-        .groupBy(*place, "period", "tick", (F.col("ends") > 0).alias("is_end"))
-        .agg(F.sum("ends").alias("ends"), F.sum("starts").alias("starts"))
-        .drop("is_end")
+        visits.where(F.col("is_busy"))
+        .select(*place, "n", F.inline(F.array(*clocks("end"), *clocks("start"))))
+        .groupBy(*place, "period", "tick", "is_end")
+        .agg(F.sum("n").alias("n"))
+        .select(*place, "period", F.when(is_end, event), F.when(~is_end, event))
+    )
+    events = single.union(counted).groupBy(*place, "period")
+    return with_running_counts(
+        events.agg(F.collect_list("end").alias("ends"), F.collect_list("start").alias("starts"))
     )
-
-    def timeline(kind: str) -> Column:
-        event = F.when(F.col(kind) > 0, F.struct("tick", "ends", "starts"))
-        return F.sort_array(F.collect_list(event)).alias(kind)
-
-    ticks = single.unionByName(counted)
-    return ticks.groupBy(*place, "period").agg(timeline("ends"), timeline("starts"))
-
-
-def _ends_before_starts() -> Column:
-    """The pairs on a route that has any. Starts sort before the ends of the same tick."""
-
-    def step(so_far: Column, event: Column) -> Column:
-        return F.struct(
-            (so_far["ended"] + event["ends"]).alias("ended"),
-            (so_far["pairs"] + so_far["ended"] * event["starts"]).alias("pairs"),
-        )
-
-    zero = F.lit(0).cast("long")
-    nothing = F.struct(zero.alias("ended"), zero.alias("pairs"))
-    merged = F.aggregate(F.sort_array(F.concat("ends", "starts")), nothing, step)["pairs"]
-    is_single = F.size("ends") + F.size("starts") == 2
-    return F.when(is_single, F.col("ends.ends")[0] * F.col("starts.starts")[0]).otherwise(merged)
 
 
 def stored_visits(visits: DataFrame) -> DataFrame:
@@ -222,15 +198,14 @@ def pairs_per_user(visits: DataFrame, max_metres: float = MAX_STEP_M) -> DataFra
     place and the last start at its second.
     """
     visits = stored_visits(visits)
-    events = _with_is_busy(visits, _PER_USER, _heavy_users(visits, _PER_USER))
-    events = events.select("user_id", "is_busy", "lat", "lon", _events(F.lit(1)))
+    marked = _with_is_busy(visits, _PER_USER, _heavy_users(visits, _PER_USER))
     period, n_pairs = F.col("period"), F.col("n_pairs")
     place = Window.partitionBy("user_id", "lat", "lon", period == _ALL_TIME)
     extremes = {
         "has_first_end": period == F.min(F.when(F.size("ends") > 0, period)).over(place),
         "has_last_start": period == F.max(F.when(F.size("starts") > 0, period)).over(place),
     }
-    timelines = materialize(_timelines(events, _PER_USER).withColumns(extremes))
+    timelines = materialize(_timelines(marked, _PER_USER, F.lit(1), F.lit(0)).withColumns(extremes))
     moves = (
         _routes(timelines, max_metres, _PER_USER)
         .groupBy("user_id")
