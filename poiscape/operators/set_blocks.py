@@ -80,10 +80,11 @@ def _solve_with_core(block: pa.Table, core: pa.Table, constant: float) -> pa.Tab
     residuals, weights = as_matrix(both["residuals"]), both["n"].to_numpy()
     similarities = _similarities(both["categories"])
     if n_core:
-        constant = _definite_constant(similarities[:n_core, :n_core], weights[:n_core], constant)
-        constant -= _MARGIN / 2
-    constant = _definite_constant(similarities, weights, constant) + _MARGIN / 2
-    matrix = _matrix(similarities, weights, constant)
+        # The core is quicker to search, and a block seldom needs much more than its core does.
+        of_core = similarities[:n_core, :n_core], weights[:n_core]
+        constant = _definite_constant(*of_core, constant, short_steps=True) - _MARGIN / 2
+    constant = _definite_constant(similarities, weights, constant, short_steps=n_core > 0)
+    matrix = _matrix(similarities, weights, constant + _MARGIN / 2)
     solved = np.linalg.solve(matrix, residuals)
     if block["block"][0].as_py() > 0:
         solved[:n_core] -= np.linalg.solve(matrix[:n_core, :n_core], residuals[:n_core])
@@ -105,7 +106,9 @@ def _matrix(similarities: np.ndarray, weights: np.ndarray, constant: float) -> n
     return matrix
 
 
-def _definite_constant(similarities: np.ndarray, weights: np.ndarray, constant: float) -> float:
+def _definite_constant(
+    similarities: np.ndarray, weights: np.ndarray, constant: float, *, short_steps: bool
+) -> float:
     """A constant just above the given one, and above what these sets need."""
 
     def is_definite(added: float) -> bool:
@@ -117,7 +120,7 @@ def _definite_constant(similarities: np.ndarray, weights: np.ndarray, constant:
 
     low, high = constant, constant + _MARGIN / 2
     while not is_definite(high):
-        low, high = high, high + 3 * (high - constant)
+        low, high = high, high + 3 * (high - constant) if short_steps else 2 * high + 1
     while high - low > 2 * _MARGIN:
         middle = (low + high) / 2
         low, high = (low, middle) if is_definite(middle) else (middle, high)

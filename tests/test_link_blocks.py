@@ -1,5 +1,6 @@
 """Scaling of graphs whose links fill several blocks."""
 
+from contextlib import suppress
 from pathlib import Path
 
 import numpy as np
@@ -69,7 +70,11 @@ def test_a_graph_in_blocks_shuffles_few_bytes_per_link_and_keeps_one_state(spark
     distances = landmarks(1_500)
     old_files, old_tables = shuffle_files(), set(shared.glob("*/*"))
     points = np.stack(scaled(spark, distances).coordinates)
-    shuffled = sum(file.stat().st_size for file in shuffle_files() - old_files)
+    shuffled = 0
+    for file in shuffle_files() - old_files:
+        # Spark may clean up a finished shuffle at any time.
+        with suppress(FileNotFoundError):
+            shuffled += file.stat().st_size
     assert shuffled < 150 * np.sum(distances < 1)
     assert len(set(shared.glob("*/*")) - old_tables) == 2
     assert dense.scaling_quality(distances, points, np.ones(1_500)) > 0.99

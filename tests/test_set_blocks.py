@@ -32,3 +32,17 @@ def test_popular_sets_in_many_blocks_need_few_iterations(spark, monkeypatch):
     margin = 0.002 * (1 + constant)
     assert least_eigenvalue(*given, constant + margin) > -1e-6
     assert least_eigenvalue(*given, constant - margin) < -1e-6
+
+
+def test_the_constant_has_not_settled_while_anything_may_still_raise_it():
+    def has_settled(history, axis_error=0.0):
+        *earlier, latest = np.array(history)
+        estimate = mds._Estimate(latest[0], latest, 0.5, axis_error, None, None, None)
+        return mds._has_settled(estimate, earlier, mds.TOLERANCE)
+
+    steady = [(1.2, 0.9)] * 5
+    assert has_settled(steady)
+    assert not has_settled(steady[:4])
+    assert not has_settled(steady, axis_error=0.02)
+    assert not has_settled([(1.2 + 0.003 * step, 0.9) for step in range(5)])
+    assert not has_settled([(1.2, 0.9 + 0.03 * step) for step in range(5)])
