@@ -7,6 +7,9 @@ those vertices in the same order, so a parcel holds bare numbers and no ids.
 
 A *hub* has too many links for one block. Its neighbours' blocks add up their shares of its product
 and send it the sums. In place of those links, the hub's own block has one *stub* for each peer.
+
+Most steps store only their *images*, the matrices times the vectors. All other terms follow from
+the block's earlier ones, so it works them out again instead of writing them every time.
 """
 
 from __future__ import annotations
@@ -14,7 +17,9 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +40,45 @@ _HUB_SHARE = 1 / 8
 # A sample draws a vertex about this often if it has just enough links to be a hub.
 _HUB_DRAWS = 200
 _MAX_BUCKETS = 50_000
+# After this many steps all terms are stored again, which bounds what a block reads and repeats.
+_REPEATED_STEPS = 7
 
 _SENDING, _RECEIVING = "sending", "receiving"
 _PARCEL = "block long, sender long, vectors binary, sums binary"
 _STATE = "block long, terms binary, products array<double>"
 
 
+class _Step(NamedTuple):
+    """Turns terms into those that are kept and the last ``width``, which are to be multiplied."""
+
+    mix: np.ndarray
+    width: int
+
+    def kept(self, terms: np.ndarray) -> np.ndarray:
+        return (terms @ self.mix[:, : -self.width]).astype(terms.dtype)
+
+    def vectors(self, terms: np.ndarray) -> np.ndarray:
+        return (terms @ self.mix[:, -self.width :]).astype(terms.dtype)
+
+
+class State(NamedTuple):
+    """Stored ``tables``: one of ``n_terms`` terms, then the images of each of the ``steps``."""
+
+    tables: tuple[DataFrame, ...]
+    n_terms: int
+    steps: tuple[_Step, ...] = ()
+
+    @property
+    def products(self) -> DataFrame:
+        """Each block's inner ``products`` of every two of its latest terms."""
+        return self.tables[-1].select("products")
+
+
 class LinkBlocks:
     """Symmetric matrices over the ends of ``n_edges`` stored rows of ``src`` and ``dst``.
 
     There is a matrix for each of the ``weights``, with the matching number of ``diagonals`` between
-    a vertex and itself. A *state* is a stored table with the blocks' ``terms``, as numbers of type
-    ``dtype``, and each block's inner ``products`` of every two terms.
+    a vertex and itself. A :class:`State` holds the blocks' terms, as numbers of type ``dtype``.
     """
 
     def __init__(
@@ -67,10 +99,10 @@ class LinkBlocks:
         schema = f"block long, vertices array<{self._id_type}>, {indexes}"
         dealt = _dealt(links, hubs, n_blocks).repartition(self._n_buckets, "block")
         indexed = dealt.groupBy("block").applyInArrow(_indexed, schema)
-        self._blocks = as_buckets(indexed, self._n_buckets, ["block"])
+        self._blocks = self._stored(indexed)
         discard(hubs)
 
-    def random_state(self, width: int, seed: int) -> DataFrame:
+    def random_state(self, width: int, seed: int) -> State:
         """A state whose terms are a constant 1 and ``width`` random vectors."""
         dtype = self._dtype
 
@@ -81,46 +113,85 @@ class LinkBlocks:
             return _state_row(row["block"], terms)
 
         sizes = self._blocks.select("block", F.size("vertices").alias("size"))
-        return self._stored(_per_block(sizes.repartition(self._n_buckets, "block"), draw, _STATE))
+        drawn = _per_block(sizes.repartition(self._n_buckets, "block"), draw, _STATE)
+        return State((self._stored(drawn),), 1 + width)
+
+    def advance(self, state: State, mix: np.ndarray, width: int) -> State:
+        """The next state: the terms times ``mix``, then each matrix times their last ``width``.
 
-    def advance(self, state: DataFrame, mix: np.ndarray, width: int) -> DataFrame:
-        """The next state: the terms times ``mix``, then each matrix times their last ``width``."""
-        dtype, diagonals = self._dtype, self._diagonals
+        It may share tables with the given one.
+        """
+        terms_of, step, diagonals = self._reader(state), _Step(mix, width), self._diagonals
+        stores_all, n_mixed = len(state.steps) >= _REPEATED_STEPS, mix.shape[1]
 
         def send(row: dict[str, pa.Scalar]) -> pa.RecordBatch:
-            vectors = _mixed(row["terms"], dtype, mix[:, -width:])
+            vectors = step.vectors(terms_of(row["parts"]))
             return _parcels(row["block"].as_py(), vectors, **_unpacked(row[_SENDING]))
 
         def receive(row: dict[str, pa.Scalar]) -> pa.RecordBatch:
-            kept, vectors = (_mixed(row["terms"], dtype, part) for part in np.hsplit(mix, [-width]))
-            index = _unpacked(row[_RECEIVING])
+            terms = terms_of(row["parts"])
+            vectors, index = step.vectors(terms), _unpacked(row[_RECEIVING])
             images = _images(row["parcels"].values, vectors, diagonals, **index)
-            return _state_row(row["block"], np.hstack([kept, vectors, images], dtype=dtype))
+            terms = np.hstack([step.kept(terms), vectors, images], dtype=terms.dtype)
+            return _state_row(row["block"], terms, first_stored=0 if stores_all else n_mixed)
 
-        held = self._with_links(state)
-        parcels = _per_block(held.select("block", "terms", _SENDING), send, _PARCEL)
+        held = self._with_links(_parts(state))
+        parcels = _per_block(held.select("block", "parts", _SENDING), send, _PARCEL)
         by_sender = F.sort_array(F.collect_list(F.struct("sender", "vectors", "sums")))
         arrived = parcels.repartition(self._n_buckets, "block").groupBy("block")
         met = held.join(arrived.agg(by_sender.alias("parcels")).hint("merge"), "block")
-        met = met.select("block", "terms", "parcels", _RECEIVING)
-        return self._stored(_per_block(met, receive, _STATE))
+        met = met.select("block", "parts", "parcels", _RECEIVING)
+        table = self._stored(_per_block(met, receive, _STATE))
+        if stores_all:
+            return State((table,), n_mixed + width * len(diagonals))
+        return State((*state.tables, table), state.n_terms, (*state.steps, step))
 
-    def values(self, state: DataFrame, mix: np.ndarray) -> DataFrame:
-        """Each ``vertex`` with the ``values`` of its terms times ``mix``."""
-        dtype = self._dtype
+    def values(self, state: State, mix: np.ndarray) -> DataFrame:
+        """Each ``vertex`` with the ``values`` of its terms times ``mix``, stored on their own."""
+        terms_of = self._reader(state)
+
+        def work_out(row: dict[str, pa.Scalar]) -> pa.RecordBatch:
+            values = np.matmul(terms_of(row["parts"]), mix, dtype=float)
+            return pa.record_batch({"block": [row["block"].as_py()], "values": [values.tobytes()]})
 
         def read(row: dict[str, pa.Scalar]) -> pa.RecordBatch:
-            values = _numbers([row["terms"]], dtype, len(mix)) @ mix
+            values = _numbers([row["values"]], float, mix.shape[1])
             return pa.record_batch({"vertex": row["vertices"].values, "values": as_lists(values)})
 
-        held = self._with_links(state).select("vertices", "terms")
+        stored = self._stored(_per_block(_parts(state), work_out, "block long, values binary"))
+        held = self._with_links(stored).select("vertices", "values")
         return _per_block(held, read, f"vertex {self._id_type}, values array<double>")
 
-    def _with_links(self, state: DataFrame) -> DataFrame:
-        return self._blocks.hint("merge").join(state, "block")
+    def _reader(self, state: State) -> Callable[[pa.Scalar], np.ndarray]:
+        return partial(_terms, dtype=self._dtype, n_terms=state.n_terms, steps=state.steps)
+
+    def _with_links(self, rows: DataFrame) -> DataFrame:
+        return self._blocks.hint("merge").join(rows, "block")
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return as_buckets(rows, self._n_buckets, ["block"], is_partitioned=True)
+
 
-    def _stored(self, state: DataFrame) -> DataFrame:
-        return as_buckets(state, self._n_buckets, ["block"], is_partitioned=True)
+def _parts(state: State) -> DataFrame:
+    """Each ``block`` with its ``parts`` of all tables, in order."""
+    names = [f"part{place}" for place in range(len(state.tables))]
+    joined, *later = (
+        table.select("block", F.col("terms").alias(name))
+        for table, name in zip(state.tables, names)
+    )
+    for table in later:
+        joined = joined.join(table.hint("merge"), "block")
+    return joined.select("block", F.array(*names).alias("parts"))
+
+
+def _terms(parts: pa.Scalar, dtype: DTypeLike, n_terms: int, steps: Sequence[_Step]) -> np.ndarray:
+    """A block's latest terms, by repeating the steps with their stored images."""
+    first, *later = parts.values
+    terms = _numbers([first], dtype, n_terms)
+    for step, part in zip(steps, later, strict=True):
+        images = np.frombuffer(part.as_buffer(), dtype).reshape(len(terms), -1)
+        terms = np.hstack([step.kept(terms), step.vectors(terms), images])
+    return terms
 
 
 def _hubs(links: DataFrame) -> DataFrame:
@@ -236,15 +307,11 @@ def _per_block(
     return blocks.mapInArrow(each, schema)
 
 
-def _state_row(block: pa.Scalar, terms: np.ndarray) -> pa.RecordBatch:
+def _state_row(block: pa.Scalar, terms: np.ndarray, first_stored: int = 0) -> pa.RecordBatch:
     precise = terms.astype(float)
     products = as_lists((precise.T @ precise).reshape(1, -1))
-    row = {"block": [block.as_py()], "terms": [terms.tobytes()], "products": products}
-    return pa.record_batch(row)
-
-
-def _mixed(terms: pa.Scalar, dtype: DTypeLike, mix: np.ndarray) -> np.ndarray:
-    return (_numbers([terms], dtype, len(mix)) @ mix).astype(dtype)
+    stored = terms[:, first_stored:].tobytes()
+    return pa.record_batch({"block": [block.as_py()], "terms": [stored], "products": products})
 
 
 def _numbers(parts: Iterable[pa.Scalar], dtype: DTypeLike, width: int) -> np.ndarray:

@@ -239,10 +239,11 @@ def _scale_in_blocks(
     mix[0, 1:] = -totals[1:] / totals[0]
     for _ in range(max_iterations):
         superseded, state = state, blocks.advance(state, mix, width)
-        discard(superseded)
+        discard(*set(superseded.tables) - set(state.tables))
         estimate = _estimate(_block_products(state), width, len(diagonals), dimensions)
         if estimate.error <= tolerance:
             placed = blocks.values(state, estimate.coordinates).toDF("poi_id", "coordinates")
+            discard(*state.tables)
             placed = placed.select("poi_id", F.lit(1).cast("long").alias("n"), "coordinates")
             return _with_features(placed, estimate.constant)
         mix = np.hstack([estimate.kept, estimate.fresh])
@@ -295,8 +296,8 @@ def _inner_products(state: DataFrame) -> np.ndarray:
     return _summed_matrix(state.mapInArrow(per_task, "cell long, value double"))
 
 
-def _block_products(state: DataFrame) -> np.ndarray:
-    return _summed_matrix(state.select(F.posexplode("products").alias("cell", "value")))
+def _block_products(state: link_blocks.State) -> np.ndarray:
+    return _summed_matrix(state.products.select(F.posexplode("products").alias("cell", "value")))
 
 
 def _summed_matrix(cells: DataFrame) -> np.ndarray:

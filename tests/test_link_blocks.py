@@ -78,3 +78,35 @@ def test_a_graph_in_blocks_shuffles_few_bytes_per_link_and_keeps_one_state(spark
     assert shuffled < 150 * np.sum(distances < 1)
     assert len(set(shared.glob("*/*")) - old_tables) == 2
     assert dense.scaling_quality(distances, points, np.ones(1_500)) > 0.99
+
+
+def test_many_steps_stay_exact_and_move_less_than_half_of_their_terms(spark, monkeypatch):
+    monkeypatch.setattr(link_blocks, "BLOCK_LINKS", 8_000)
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(spark.conf.get("spark.checkpoint.dir")), *map(Path, disks.localDirsString())]
+
+    def files() -> set[Path]:
+        kinds = ("*.parquet", "*.data")
+        return {file for folder in folders for kind in kinds for file in folder.rglob(kind)}
+
+    def terms_of(state) -> np.ndarray:
+        return np.stack(blocks.values(state, np.eye(16)).toArrow().sort_by("vertex")[1].to_numpy())
+
+    n_points, n_steps, chance = 10_000, 14, np.random.default_rng(3)
+    ring = [(point, (point + 1) % n_points) for point in range(n_points)]
+    edges = as_table(frame(spark, "src long, dst long", ring))
+    blocks = link_blocks.LinkBlocks(edges, n_points, [F.lit(0.25)], [1], np.float64)
+    state = blocks.random_state(15, seed=1)
+    expected, old_files, sizes = terms_of(state), files(), {}
+    for _ in range(n_steps):
+        mix = np.linalg.qr(chance.normal(size=(16, 14))).Q
+        state, mixed = blocks.advance(state, mix, 2), expected @ mix
+        images = mixed + 0.25 * (np.roll(mixed, 1, axis=0) + np.roll(mixed, -1, axis=0))
+        expected = np.hstack([mixed, images[:, -2:]])
+        for file in files() - old_files:
+            # Spark may clean up a finished shuffle at any time.
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    assert np.allclose(terms_of(state), expected, rtol=0, atol=1e-12)
+    assert sum(sizes.values()) < n_steps * expected.nbytes / 2
+    assert len(state.tables) < n_steps
